@@ -1,0 +1,127 @@
+"""Walk a JSON document to any depth inside one column expression.
+
+A walk opens one level of the document per step, until nothing is left to open. It needs no
+shuffle and no loop over jobs, so it also works on streams. Values are marked values, as described
+in :mod:`courseloom.functions.json_text`.
+"""
+
+import operator
+import re
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from courseloom.functions import json_text
+from courseloom.functions.arrays import flat_map, with_value
+
+# ``aggregate`` cannot stop early and copies its state at every step, so steps come in growing
+# bursts that a finished walk skips. They add up to the deepest nesting that Spark parses.
+_BURSTS = (8, 4, 20, 968)
+
+Step = Callable[[Column], Column]
+
+
+def _repeat_while(start: Column, unfinished: Step, step: Step) -> Column:
+    def one_step(state: Column, _: Column) -> Column:
+        return F.when(unfinished(state), step(state)).otherwise(state)
+
+    def burst(state: Column, steps: Column) -> Column:
+        stepped = F.aggregate(F.sequence(F.lit(1), steps), state, one_step)
+        return F.when(unfinished(state), stepped).otherwise(state)
+
+    return F.aggregate(F.lit(list(_BURSTS)), start, burst)
+
+
+def _pending(value: Column) -> Column:
+    """A search item that is still to be opened. Matches are the items that have a key."""
+    return F.struct(F.lit(None).cast("string").alias("key"), value.alias("value"))
+
+
+def _search(root: Column, open_value: Step) -> Column:
+    """Replace pending items by what ``open_value`` finds in them, in place, which keeps order."""
+
+    def open_item(item: Column) -> Column:
+        return F.when(item["key"].isNull(), open_value(item["value"])).otherwise(F.array(item))
+
+    return _repeat_while(
+        F.array(_pending(root)).cast("array<struct<key:string,value:string>>"),
+        lambda state: F.exists(state, lambda item: item["key"].isNull()),
+        lambda state: flat_map(state, open_item),
+    )
+
+
+def _may_hold(value: Column, keys: Sequence[str]) -> Column:
+    """A cheap test that is true for every nested value with one of the keys somewhere in it.
+
+    Nested values have been rewritten by the parser, which never escapes letters or digits.
+    """
+    needles = ['"' + re.match(r"[A-Za-z0-9_]*", key).group() for key in keys]
+    return reduce(operator.or_, [value.contains(needle) for needle in needles])
+
+
+def find_in_objects(root: Column, keys: Sequence[str]) -> Column:
+    """Every ``(key, value)`` entry with one of the keys, descending through objects only.
+
+    The search goes on inside a match. Matches are ordered by where the object that has them opens.
+    """
+
+    def matches_then_children(pairs: Column) -> Column:
+        children = F.filter(
+            pairs["value"], lambda child: json_text.is_object(child) & _may_hold(child, keys)
+        )
+        matches = F.filter(pairs, lambda pair: pair["key"].isin(*keys))
+        return F.concat(matches, F.transform(children, _pending))
+
+    return _search(root, lambda value: with_value(json_text.entries(value), matches_then_children))
+
+
+def find_outermost(root: Column, key: str) -> Column:
+    """The values under ``key`` in text order, through objects and arrays, never inside a match."""
+
+    def open_value(value: Column) -> Column:
+        pairs = F.concat(json_text.entries(value), F.transform(json_text.items(value), _pending))
+        leads = F.filter(pairs, lambda pair: (pair["key"] == key) | _may_hold(pair["value"], [key]))
+        return F.transform(
+            leads, lambda pair: F.when(pair["key"] == key, pair).otherwise(_pending(pair["value"]))
+        )
+
+    return _search(root, open_value)["value"]
+
+
+def entries_at_depth(root: Column, depth: int) -> Column:
+    """The entries of all objects at ``depth``, in text order. The root is at 0; arrays are shut."""
+
+    def descend(objects: Column, _: Column) -> Column:
+        return flat_map(
+            objects, lambda parent: F.filter(json_text.entries(parent)["value"], json_text.is_object)
+        )
+
+    objects = F.aggregate(F.array_repeat(F.lit(0), depth), F.array(root), descend)
+    return flat_map(objects, json_text.entries)
+
+
+def levels(root: Column) -> Column:
+    """For each depth from 1, the ``(key, kind)`` of every value there; array items have no key."""
+
+    def children(value: Column) -> Column:
+        return F.when(json_text.is_object(value), json_text.entries(value)).otherwise(
+            F.transform(json_text.items(value), _pending)
+        )
+
+    def describe(pair: Column) -> Column:
+        return F.struct(pair["key"].alias("key"), json_text.kind(pair["value"]).alias("kind"))
+
+    def descend(state: Column) -> Column:
+        def next_state(pairs: Column) -> Column:
+            nested = F.filter(pairs["value"], json_text.is_nested)
+            seen = F.concat(state["seen"], F.array(F.transform(pairs, describe)))
+            return F.struct(nested.alias("open"), seen.alias("seen"))
+
+        return with_value(flat_map(state["open"], children), next_state)
+
+    start = F.struct(F.array(root), F.array()).cast(
+        "struct<open:array<string>,seen:array<array<struct<key:string,kind:string>>>>"
+    )
+    return _repeat_while(start, lambda state: F.array_size(state["open"]) > 0, descend)["seen"]
