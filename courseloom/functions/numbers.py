@@ -49,6 +49,11 @@ def read_decimal(text: Column, precision: int, scale: int) -> Column:
     return digits.try_cast(f"decimal({precision},{scale})")
 
 
+def or_fail(number: Column, text: Column) -> Column:
+    """Make a reading strict: fail the job, naming the text, where it gave null."""
+    return F.coalesce(number, F.raise_error(F.format_string("Not a readable number: %s", text)))
+
+
 def percent_change(base: Column, other: Column) -> Column:
     """How much larger ``other`` is than ``base``, in percent of it; null if ``base`` is 0."""
     return F.try_divide(other - base, base) * 100

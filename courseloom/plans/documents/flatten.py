@@ -79,6 +79,25 @@ def semesters(documents: DataFrame) -> DataFrame:
     return nodes.select(*DOCUMENT, "semester_seq", "programme_id", "level_name", "semester_no")
 
 
+def groups(documents: DataFrame) -> DataFrame:
+    """One row per group, numbered by ``group_no``, with its flag and its number of ``courses``."""
+
+    def groups_in(semester: Column) -> Column:
+        return F.transform(
+            shape.groups_of(semester),
+            lambda group: F.struct(
+                semester["programme_id"].alias("programme_id"),
+                semester["semester_no"].alias("semester_no"),
+                group["mandatory"].alias("mandatory"),
+                json_text.text(group["groupID"]).alias("group_id"),
+                F.array_size(json_text.records(group["predmeti"], shape.COURSE)).alias("courses"),
+            ),
+        )
+
+    nodes = flat_map(F.col("semesters"), groups_in)
+    return unnest(parse(documents, "semesters"), nodes, "group_no", *DOCUMENT)
+
+
 def placement_records(documents: DataFrame) -> DataFrame:
     """One row per placement, numbered by ``placement_no``, with its ``course`` record unread."""
     return unnest(parse(documents), "placements", "placement_no", *DOCUMENT)

@@ -26,6 +26,27 @@ def split_catalog_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame
     return screening.read_programme_lines(spark, folder)
 
 
+def json_grandchildren(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List whatever stands where programmes should, two levels down, with its kind of value."""
+    entries = flatten.grandchildren(read_documents(spark, data_dir))
+    return entries.withColumn("value_kind", json_text.kind(F.col("value"))).drop("value")
+
+
+def unnest_programmes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the documents to one row per programme, under the store's column names."""
+    return flatten.programmes(read_documents(spark, data_dir))
+
+
+def unnest_semesters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the documents to one row per semester of a programme."""
+    return flatten.semesters(read_documents(spark, data_dir)).drop("level_name")
+
+
+def unnest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each semester's mandatory groups and then its elective groups, tagged as such."""
+    return flatten.groups(read_documents(spark, data_dir))
+
+
 def unnest_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the documents to one row per course in a semester of a programme."""
     return flatten.placements(read_documents(spark, data_dir)).select(

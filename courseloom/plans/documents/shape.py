@@ -168,3 +168,9 @@ def holders_of(course: Column) -> Column:
         return F.struct(entry["key"].alias("holder_key"), *values)
 
     return F.transform(json_text.records(course["nositelji"], HOLDER), holder)
+
+
+def is_held_by(course: Column, surname: str) -> Column:
+    """Whether any holder of a course record has exactly this surname."""
+    holders = json_text.records(course["nositelji"], _struct_of(("lastName",)))["value"]
+    return F.exists(holders, lambda holder: text(holder["lastName"]).eqNullSafe(surname))

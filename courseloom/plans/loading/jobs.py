@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom import defaults
+from courseloom.operators.joins import lookup_or_fail
 from courseloom.operators.multisets import union_all
 from courseloom.plans import views
 from courseloom.plans.documents import flatten
 from courseloom.plans.loading import lookups
 from courseloom.plans.loading.integrity import Added
-from courseloom.plans.loading.loader import load_documents
+from courseloom.plans.loading.loader import add_rows, load_documents, load_folder
 from courseloom.plans.loading.quarantine import Quarantine
+from courseloom.plans.loading.staging import Incoming
 from courseloom.plans.views import OFFERING_KEY, PLACEMENT_KEY, SEMESTER_KEY, TAUGHT_SEMESTER_KEY
 from courseloom.schema import TABLE_NAMES, TABLES
-from courseloom.sources import appending
 from courseloom.sources.jdbc import JdbcStore, configured_url
 from courseloom.sources.json_files import read_document_files, write_document_files
 from courseloom.sources.snapshot import Snapshot, read_documents
@@ -53,20 +54,14 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_folder(spark: SparkSession, folder: str, year: int, target: str) -> DataFrame:
-    """Load a folder of one year's JSON files into the store at ``target``; count its rows."""
-    store = ParquetStore(spark, target)
-    _load(read_document_files(spark, folder, year), store)
-    return row_counts(store)
-
-
 def load_catalog_from_files(
     spark: SparkSession, data_dir: str, year: int = defaults.YEAR
 ) -> DataFrame:
     """Restore one year's deliveries as files, and make a first load from that folder."""
-    folder = fresh_path(spark, "files")
+    folder, target = fresh_path(spark, "files"), fresh_path(spark, "store")
     write_document_files(views.of_year(read_documents(spark, data_dir), year), folder)
-    return load_folder(spark, folder, year, fresh_path(spark, "store"))
+    load_folder(spark, folder, year, target)
+    return row_counts(ParquetStore(spark, target))
 
 
 def _rows_per_year(catalog: Catalog) -> DataFrame:
@@ -208,16 +203,11 @@ def join_lookup_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def append_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow a programme register year by year with every mention of an id that it did not have."""
-    columns = ["programme_id", "programme_name", "acronym", "module_name"]
-    stored = Snapshot(spark, data_dir).read("programme")
-    register = stored.select(*columns, F.lit(None).cast("int").alias("added_in"))
-    path = fresh_path(spark, "programme-register")
-    register.write.parquet(path)
-
-    delivered = flatten.programmes(read_documents(spark, data_dir))
-    batches = materialize(delivered.select(*columns, F.col("academic_year").alias("added_in")), "batches")
-    for (year,) in sorted(batches.select("added_in").distinct().collect()):
-        appending.append_if_absent(batches.where(F.col("added_in") == year), path, ["programme_id"])
-    return spark.read.schema(register.schema).parquet(path)
+def resolve_delivered_semesters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the semesters, then give each delivered one its id. A miss would fail the job."""
+    documents, store = read_documents(spark, data_dir), working_copy(spark, data_dir)
+    semesters = materialize(flatten.semesters(documents).dropna(subset=SEMESTER_KEY), "semesters")
+    store.create(["semester"])
+    add_rows(Incoming(semesters=semesters), store, ["semester"])
+    resolved = lookup_or_fail(semesters, store.read("semester"), SEMESTER_KEY, "semester_id")
+    return resolved.select("doc_seq", "semester_seq", *TAUGHT_SEMESTER_KEY, "semester_id")

@@ -8,7 +8,7 @@ load adds nothing, and a load that stopped anywhere is completed by running it a
 from collections.abc import Sequence
 from concurrent.futures import Future
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.operators.numbering import highest_id, number_rows
 from courseloom.plans.loading import rules, staging
@@ -16,7 +16,8 @@ from courseloom.plans.loading.integrity import Added, check_new_rows
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.schema import TABLE_NAMES, TABLES, children_of, generations
 from courseloom.sources.filesystem import scratch_folder
-from courseloom.sources.store import Catalog, Store
+from courseloom.sources.json_files import read_document_files
+from courseloom.sources.store import Catalog, ParquetStore, Store
 from courseloom.workspace import background, materialize
 
 # Each table's rule, and the incoming rows that the rule takes.
@@ -113,3 +114,9 @@ def load_documents(
         start(quarantine.keep_findings, staged, tables)
         creation.result()
         return add_rows(staging.incoming_rows(staged), store, tables)
+
+
+def load_folder(spark: SparkSession, folder: str, year: int, target: str) -> dict[str, Added]:
+    """Load a folder of one academic year's JSON files into the Parquet store at ``target``."""
+    store = ParquetStore(spark, target)
+    return load_documents(read_document_files(spark, folder, year), store, Quarantine.beside(store))

@@ -8,7 +8,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courseloom.schema import TABLE_NAMES, TABLES, Field, Table, with_ancestors
+from courseloom.schema import TABLE_NAMES, TABLES, Field, Table
 from courseloom.workspace import is_local
 
 URL_SETTING = "spark.courseloom.jdbc.url"
@@ -53,7 +53,7 @@ class JdbcStore:
 
     def create(self, names: Sequence[str] = TABLE_NAMES) -> None:
         existing = self._table_names()
-        missing = [TABLES[name] for name in with_ancestors(*names) if name not in existing]
+        missing = [table for table in TABLES.values() if table.name not in existing]
         self._execute(*map(self._definition, missing))
 
     def read(self, name: str) -> DataFrame:

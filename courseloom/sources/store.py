@@ -26,7 +26,7 @@ class Store(Catalog, Protocol):
     """The twelve tables, for loading into. There is one writer at a time."""
 
     def create(self, names: Sequence[str] = TABLE_NAMES) -> None:
-        """Create those of the tables that do not exist yet."""
+        """Create missing tables, so that all can be read and those in ``names`` written."""
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table. Columns that the table does not have are ignored."""
@@ -47,7 +47,7 @@ class ParquetStore:
     def create(self, names: Sequence[str] = TABLE_NAMES) -> None:
         first_rows = self.base.read if self.base else self._no_rows
         with background(self.spark) as start:
-            for name in names:
+            for name in names if self.base else TABLE_NAMES:
                 if self._current_folder(name) is None:
                     start(self.replace, name, first_rows(name))
 
