@@ -57,3 +57,12 @@ def or_fail(number: Column, text: Column) -> Column:
 def percent_change(base: Column, other: Column) -> Column:
     """How much larger ``other`` is than ``base``, in percent of it; null if ``base`` is 0."""
     return F.try_divide(other - base, base) * 100
+
+
+def fixed(number: Column, decimals: int) -> Column:
+    """A double as text with so many decimals.
+
+    This rounds the exact binary value, as C and Python do. ``format_string`` rounds its shortest
+    decimal form instead, which differs in the last place.
+    """
+    return F.replace(F.format_number(number, decimals), F.lit(","))

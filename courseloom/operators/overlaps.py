@@ -128,7 +128,7 @@ def count_partners(rows: DataFrame, group: str, member: str, crowd_size: int = 1
     Only small groups are expanded into pairs. The largest groups above ``crowd_size`` are crowds:
     members who are in the same crowds reach the same people through them, which is counted once.
     """
-    members = materialize(rows.select(group, member).toDF("group", "member"), "members")
+    members = materialize(rows.select(group, member).toDF("group", "member").distinct(), "members")
     large = members.groupBy("group").count().where(F.col("count") > crowd_size)
     crowds = large.orderBy(F.desc("count"), "group").limit(_MOST_CROWDS).select("group")
     crowds = materialize(crowds, "crowds")

@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courseloom.functions import arrays
 from courseloom.operators.dedup import keep_first
 from courseloom.operators.joins import summarize_for_join
 from courseloom.sources.store import Catalog
@@ -21,10 +22,9 @@ _TEST_EVERY = 5
 
 def _hours_by_offering(hours: DataFrame) -> DataFrame:
     """Each offering's ``hours`` as a map from teaching type, and their ``total_hours``."""
-    entries = F.sort_array(F.collect_list(F.struct("type_acronym", "contact_hours")))
-    return hours.groupBy("course_year_id").agg(
-        F.map_from_entries(entries).alias("hours"), F.sum("contact_hours").alias("total_hours")
-    )
+    entries = F.sort_array(F.collect_set(F.struct("type_acronym", "contact_hours")))
+    by_type = hours.groupBy("course_year_id").agg(F.map_from_entries(entries).alias("hours"))
+    return by_type.withColumn("total_hours", arrays.total(F.map_values("hours")))
 
 
 def _common_types(rows: DataFrame, by_type: Column, least_rows: int = 1) -> list[str]:

@@ -15,7 +15,8 @@ SELECT *,
     CASE WHEN type NOT IN ('OBJECT', 'ARRAY') THEN value ->> '$' END AS text,
     CASE WHEN regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
         THEN trim(text) END AS numeral,
-    TRY_CAST(trunc(TRY_CAST(numeral AS DECIMAL(38, 18))) AS BIGINT) AS as_id,
+    CASE WHEN regexp_full_match(numeral, '[0-9]+') THEN TRY_CAST(numeral AS BIGINT)
+        ELSE TRY_CAST(trunc(TRY_CAST(numeral AS DECIMAL(38, 19))) AS BIGINT) END AS as_id,
     TRY_CAST(as_id AS INT) AS as_count,
     TRY_CAST(numeral AS DECIMAL(3, 1)) AS as_credits
 FROM walk

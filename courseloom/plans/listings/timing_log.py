@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courseloom.functions.numbers import fixed
 from courseloom.plans.reports import timings
 from courseloom.sources.snapshot import read_timings
 
@@ -20,5 +21,5 @@ def timing_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def timing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each usable measurement once as a line of text, its time to the microsecond."""
     measurements = timings.usable(read_timings(spark, data_dir))
-    line = F.format_string("%s: %.6f s", "query_name", "elapsed_s")
+    line = F.format_string("%s: %s s", "query_name", fixed(F.col("elapsed_s"), 6))
     return measurements.select("timing_id", line.alias("line")).distinct()

@@ -26,7 +26,8 @@ def _json(value: Column) -> Column:
 
 
 def _collect_map(key: str, value: Column) -> Column:
-    return F.map_from_entries(F.sort_array(F.collect_list(F.struct(key, value))))
+    """A group's entries in key order. A row that is stored twice gives one entry."""
+    return F.map_from_entries(F.sort_array(F.collect_set(F.struct(key, value))))
 
 
 def _collect_members(member: Column) -> Column:
@@ -36,8 +37,7 @@ def _collect_members(member: Column) -> Column:
 
 def _offerings(catalog: Catalog) -> DataFrame:
     hours = catalog.read("course_hours").groupBy("course_year_id").agg(
-        _collect_map("type_acronym", F.col("contact_hours")).alias("hours"),
-        F.count("*").alias("hour_entries"),
+        _collect_map("type_acronym", F.col("contact_hours")).alias("hours")
     )
     holder = _record(
         userID="staff_id",
@@ -50,7 +50,7 @@ def _offerings(catalog: Catalog) -> DataFrame:
         catalog.read("course_holder")
         .join(catalog.read("staff"), "staff_id")
         .groupBy("course_year_id")
-        .agg(_collect_map("staff_id", holder).alias("holders"), F.count("*").alias("holder_entries"))
+        .agg(_collect_map("staff_id", holder).alias("holders"))
     )
     course = _record(
         ISVU="course_id",
@@ -58,18 +58,20 @@ def _offerings(catalog: Catalog) -> DataFrame:
         naziv="course_name",
         ECTS="ects",
         erasmus="erasmus_students",
-        satnica=F.coalesce("hours", F.create_map()),
-        nositelji=F.coalesce("holders", F.create_map()),
+        satnica="hours",
+        nositelji="holders",
     )
     return (
         catalog.read("course_year")
         .join(hours, "course_year_id", "left")
         .join(holders, "course_year_id", "left")
         .join(catalog.read("course"), "course_id")
+        .withColumns({name: F.coalesce(name, F.create_map()) for name in ("hours", "holders")})
         .select(
             "course_year_id",
             F.concat(F.format_string('"%d":', "course_id"), _json(course)).alias("course"),
-            *[F.zeroifnull(count).alias(count) for count in _ENTRY_COUNTS],
+            F.size("hours").alias("hour_entries"),
+            F.size("holders").alias("holder_entries"),
         )
     )
 

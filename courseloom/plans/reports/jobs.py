@@ -8,6 +8,7 @@ from courseloom.operators.multisets import union_all
 from courseloom.plans.loading.loader import load_documents
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.plans.reports import differences, from_documents, relational, timings
+from courseloom.plans.reports.standard import Parameters
 from courseloom.sources.snapshot import Snapshot, read_documents, read_timings
 from courseloom.sources.sql import CatalogSql
 from courseloom.sources.store import empty_store
@@ -135,9 +136,8 @@ def compare_report_forms(
     credits: float = CREDITS,
 ) -> DataFrame:
     """Run the five reports over the tables and over the documents, and say which was faster."""
-    catalog, documents = _both_sources(spark, data_dir)
-    reports = timings.standard_reports(catalog, documents, year, surname, acronym, credits)
-    return timings.race(spark, reports)
+    parameters = Parameters(year, surname, acronym, credits)
+    return timings.race(*_both_sources(spark, data_dir), parameters)
 
 
 def compare_paired_timings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,11 @@ import time
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from courseloom.functions.numbers import percent_change
-from courseloom.plans.reports import from_documents, relational
-from courseloom.plans.views import of_year
+from courseloom.functions.numbers import fixed, percent_change
+from courseloom.plans.reports.standard import Parameters, Report, document_forms, relational_forms
 from courseloom.sources.store import Catalog
 
 DOCUMENT_TAG = "(JSON)"
@@ -20,8 +19,6 @@ DOCUMENT_SUFFIX = f" {DOCUMENT_TAG}"
 
 _QUANTILES = {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}
 
-Report = Callable[[], DataFrame]
-
 
 def usable(timings: DataFrame) -> DataFrame:
     """The measurements that have a name and a finite time."""
@@ -51,11 +48,12 @@ def with_verdict(pairs: DataFrame) -> DataFrame:
 
 def summary_line() -> Column:
     """A judged pair as a line for people to read."""
-    times = F.format_string(
-        "%s: SQL %.6f s, JSON %.6f s, %s is faster", "query_name", "sql_s", "json_s", "faster"
+    sql_s, json_s = fixed(F.col("sql_s"), 6), fixed(F.col("json_s"), 6)
+    verdict = F.format_string(
+        "%s: SQL %s s, JSON %s s, %s is faster", "query_name", sql_s, json_s, "faster"
     )
-    margin = F.format_string("by %.2f%% of the SQL time", F.abs("pct_diff"))
-    return F.concat_ws(" ", times, F.when(F.col("pct_diff").isNotNull(), margin))
+    margin = F.concat(F.lit("by "), fixed(F.abs("pct_diff"), 2), F.lit("% of the SQL time"))
+    return F.concat_ws(" ", verdict, margin)
 
 
 def pair_forms(timings: DataFrame) -> DataFrame:
@@ -83,35 +81,6 @@ def quantiles(timings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def standard_reports(
-    catalog: Catalog, documents: DataFrame, year: int, surname: str, acronym: str, credits: float
-) -> dict[str, tuple[Report, Report]]:
-    """Each standard report's relational and document form, ready to be run for one year."""
-    delivered = of_year(documents, year)
-    return {
-        "courses_per_holder": (
-            lambda: relational.courses_per_holder(catalog, year),
-            lambda: from_documents.courses_per_holder(delivered),
-        ),
-        "holder_courses": (
-            lambda: relational.holder_courses(catalog, year, surname),
-            lambda: from_documents.holder_courses(delivered, surname),
-        ),
-        "hours_per_credit": (
-            lambda: relational.hours_per_credit(catalog, year, credits),
-            lambda: from_documents.hours_per_credit(delivered),
-        ),
-        "programme_curriculum": (
-            lambda: relational.programme_curriculum(catalog, year, acronym),
-            lambda: from_documents.programme_curriculum(delivered, acronym),
-        ),
-        "full_curriculum": (
-            lambda: relational.full_curriculum(catalog, year),
-            lambda: from_documents.full_curriculum(delivered),
-        ),
-    }
-
-
 def measure(query_name: str, report: Report) -> dict[str, object]:
     """Time a report from planning to its last row, which is produced and then discarded."""
     observation = Observation()
@@ -122,14 +91,13 @@ def measure(query_name: str, report: Report) -> dict[str, object]:
     return {"query_name": query_name, "elapsed_s": elapsed, "row_count": observation.get["rows"]}
 
 
-def race(spark: SparkSession, reports: dict[str, tuple[Report, Report]]) -> DataFrame:
+def race(catalog: Catalog, documents: DataFrame, parameters: Parameters) -> DataFrame:
     """Run both forms of each report, one after the other, and compare their sizes and times."""
-    measurements = [
-        measure(query_name, report)
-        for name, forms in reports.items()
-        for query_name, report in zip((name, name + DOCUMENT_SUFFIX), forms)
-    ]
-    log = spark.createDataFrame(pa.Table.from_pylist(measurements))
+    reports = relational_forms(catalog, parameters)
+    for query_name, report in document_forms(documents, parameters).items():
+        reports[query_name + DOCUMENT_SUFFIX] = report
+    measurements = [measure(query_name, report) for query_name, report in reports.items()]
+    log = catalog.spark.createDataFrame(pa.Table.from_pylist(measurements))
     name = F.col("query_name")
     by_form = [
         F.max(F.when(is_form(name), F.col(value))).alias(f"{form}_{unit}")
