@@ -1,14 +1,14 @@
-"""Small additions to Spark's higher-order array functions."""
+"""Small additions to Spark's array and map functions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def flat_map(array: Column, expand: Callable[[Column], Column]) -> Column:
-    """Replace each element by the array that ``expand`` makes of it."""
-    return F.flatten(F.transform(array, expand))
+def map_of(values: Mapping[str, object]) -> Column:
+    """A map from the names to their columns or literals."""
+    return F.create_map(*[F.lit(part) for entry in values.items() for part in entry])
 
 
 def count_where(array: Column, condition: Callable[[Column], Column]) -> Column:
@@ -21,11 +21,6 @@ def total(array: Column) -> Column:
     return F.aggregate(array, F.lit(0).cast("bigint"), lambda so_far, element: so_far + element)
 
 
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``use``. Inside lambdas Spark shares no subexpressions."""
-    return F.transform(F.array(value), use)[0]
-
-
 def count_repeated(array: Column) -> Column:
     """The number of distinct elements that occur more than once."""
 
@@ -36,4 +31,5 @@ def count_repeated(array: Column) -> Column:
 
         return F.array_size(F.filter(ordered, is_second)).cast("bigint")
 
-    return with_value(F.sort_array(array), second_occurrences)
+    # Passing the sorted array through a lambda keeps it from being sorted anew for each element.
+    return F.transform(F.array(F.sort_array(array)), second_occurrences)[0]

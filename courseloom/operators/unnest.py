@@ -8,7 +8,7 @@ def unnest(rows: DataFrame, array: Column | str, number: str, *carried: str) ->
     """One row per struct of ``array``: the ``carried`` columns, its ``number`` from 1, its fields.
 
     For a plain ``posexplode`` Spark infers a non-empty filter and pushes it below the projection
-    that built the array, which would parse every document three times. The outer form has none.
+    that built the array, which would parse every document twice. The outer form has none.
     """
     exploded = rows.select(*carried, F.posexplode_outer(array).alias("_index", "_element"))
     return exploded.where(F.col("_index").isNotNull()).select(

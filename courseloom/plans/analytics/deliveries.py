@@ -19,8 +19,8 @@ def estimate_counts(documents: DataFrame) -> DataFrame:
 
     The documents are read once. The overall figures merge the yearly HyperLogLog sketches.
     """
-    staff_ids = shape.holders_of(F.col("course"))["staff_id"]
-    mentions = flatten.placement_records(documents).select(
+    staff_ids = shape.staff_ids_of(F.col("course"))
+    mentions = flatten.placement_records(documents, shape.HOLDERS).select(
         "academic_year",
         "programme_id",
         "course_id",
@@ -39,11 +39,10 @@ def estimate_counts(documents: DataFrame) -> DataFrame:
 
 def course_identity_groups(documents: DataFrame) -> DataFrame:
     """Group the course ids that chains of shared course keys tie together."""
-    records = search.course_records(documents)
-    ties = records.select("key", shape.read_id(F.col("value.ISVU")).alias("course_id"))
+    ties = search.course_records(documents).select("course_key", "course_id")
     ties = materialize(ties.dropna().distinct(), "ties")
-    groups = connect(ties, "key", "course_id")
-    keys = ties.groupBy("key").agg(F.min("course_id").alias("course_id")).groupBy("course_id").count()
+    groups = connect(ties, "course_key", "course_id")
+    keys = ties.groupBy("course_key").agg(F.min("course_id").alias("course_id")).groupBy("course_id").count()
     key_counts = summarize_for_join(keys.join(groups, "course_id"), ["component"], group_keys=F.sum("count"))
     return groups.join(key_counts, "component").select(
         "course_id",

@@ -2,17 +2,13 @@
 
 ``documents`` is a batch or a stream with the columns ``doc_seq``, ``academic_year`` and ``doc``.
 Flattening is one narrow pass: nothing is shuffled, merged or dropped, except that a document which
-is not valid JSON has no nodes.
+is not valid has no nodes.
 """
 
-from collections.abc import Callable
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions import json_text
-from courseloom.functions.arrays import flat_map
+from courseloom.functions.json_reader import Path, read_json
 from courseloom.operators.unnest import unnest
 from courseloom.plans.documents import shape
 
@@ -22,119 +18,92 @@ DOCUMENT = ("academic_year", "doc_seq")
 LOAD_ORDER = (*DOCUMENT, "placement_no")
 
 
-@cache
-def _parsing_steps() -> dict[str, Column]:
-    """The columns that :func:`parse` adds, each from those before. Built once: they are large."""
-    return {
-        "rejection": json_text.rejection_reason(F.col("doc")),
-        "root": F.when(F.col("rejection").isNull(), json_text.mark(F.col("doc"))),
-        "programmes": shape.programmes_of(F.col("root")),
-        "semesters": flat_map(F.col("programmes"), shape.semesters_of),
-        "placements": flat_map(F.col("semesters"), shape.placements_of),
-    }
-
+def parse(documents: DataFrame, **paths: Path) -> DataFrame:
+    """Add each document's ``rejection``, null if it is valid, and an array for each path."""
+    parsed = documents.withColumn("_parsed", read_json(F.col("doc"), **paths))
+    return parsed.select(*documents.columns, "_parsed.*")
 
-def parse(documents: DataFrame, up_to: str = "placements") -> DataFrame:
-    """Add these columns to each document, in order, stopping after ``up_to``.
 
-    - ``rejection``: why the document is not valid, else null; the others are null if it is set
-    - ``root``: the document as a marked value
-    - ``programmes``, ``semesters``, ``placements``: its nodes, as arrays in load order
+def nodes(documents: DataFrame, name: str, path: Path, number: str) -> DataFrame:
+    """One row for each value that a path reaches, with its ``number`` in the document.
 
-    Parsing resumes after the last of these that is already there, so documents can be parsed and
-    stored once and then passed to any function of this module.
+    Documents that were parsed earlier, and have the array ``name``, are not parsed again.
     """
-    steps = _parsing_steps()
-    if up_to in documents.columns:
-        return documents
-    position = list(steps).index(up_to)
-    before = parse(documents, list(steps)[position - 1]) if position else documents
-    return before.withColumn(up_to, steps[up_to])
-
-
-def keep_programmes(documents: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
-    """Reduce each document to the programmes that pass, before their semesters are parsed."""
-    return parse(documents, "programmes").withColumn("programmes", F.filter("programmes", wanted))
-
-
-def with_acronym(documents: DataFrame, acronym: str) -> DataFrame:
-    """Reduce the documents to the programmes with exactly this acronym."""
-    # A text without escapes that does not spell the acronym out need not be parsed at all.
-    may_match = F.col("doc").contains(acronym) | F.col("doc").contains("\\")
-    return keep_programmes(
-        documents.where(may_match),
-        lambda programme: json_text.text(programme["info"]["akronim"]) == acronym,
-    )
+    parsed = documents if name in documents.columns else parse(documents, **{name: path})
+    return unnest(parsed, name, number, *DOCUMENT)
+
+
+def _read_programme(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(shape.info_columns(F.col("programme.Info"))).drop("programme")
+
+
+def _read_semester(rows: DataFrame) -> DataFrame:
+    number = shape.read_count(F.col("semester.semester"))
+    return _read_programme(rows).withColumn("semester_no", number).drop("semester")
+
+
+def _read_group(rows: DataFrame) -> DataFrame:
+    group = {"mandatory": F.col("group_kind") == shape.MANDATORY, "group_id": F.col("group.groupID")}
+    return _read_semester(rows).withColumns(group).drop("group_kind", "group")
 
 
 def programmes(documents: DataFrame) -> DataFrame:
     """One row per programme, numbered by ``programme_no`` within its document."""
-    nodes = unnest(parse(documents, "programmes"), "programmes", "programme_no", *DOCUMENT)
-    return nodes.withColumns(shape.info_columns(F.col("info"))).drop("info", "children")
+    return _read_programme(nodes(documents, "programmes", shape.PROGRAMMES, "programme_no"))
 
 
 def semesters(documents: DataFrame) -> DataFrame:
-    """One row per semester, with or without courses, numbered by ``semester_seq``."""
-    nodes = unnest(parse(documents, "semesters"), "semesters", "semester_seq", *DOCUMENT)
-    return nodes.select(*DOCUMENT, "semester_seq", "programme_id", "level_name", "semester_no")
+    """One row per semester, numbered by ``semester_seq``, with its programme's columns."""
+    return _read_semester(nodes(documents, "semesters", shape.SEMESTERS, "semester_seq"))
 
 
 def groups(documents: DataFrame) -> DataFrame:
-    """One row per group, numbered by ``group_no``, with its flag and its number of ``courses``."""
-
-    def groups_in(semester: Column) -> Column:
-        return F.transform(
-            shape.groups_of(semester),
-            lambda group: F.struct(
-                semester["programme_id"].alias("programme_id"),
-                semester["semester_no"].alias("semester_no"),
-                group["mandatory"].alias("mandatory"),
-                json_text.text(group["groupID"]).alias("group_id"),
-                F.array_size(json_text.records(group["predmeti"], shape.COURSE)).alias("courses"),
-            ),
-        )
+    """One row per group, numbered by ``group_no``, with its flag and its semester's columns."""
+    return _read_group(nodes(documents, "groups", shape.GROUPS, "group_no"))
 
-    nodes = flat_map(F.col("semesters"), groups_in)
-    return unnest(parse(documents, "semesters"), nodes, "group_no", *DOCUMENT)
 
+def placement_records(documents: DataFrame, *keys: str) -> DataFrame:
+    """One row per placement, numbered by ``placement_no``, with its group's columns.
 
-def placement_records(documents: DataFrame) -> DataFrame:
-    """One row per placement, numbered by ``placement_no``, with its ``course`` record unread."""
-    return unnest(parse(documents), "placements", "placement_no", *DOCUMENT)
+    It also has the ``course_key``, the ``course_id``, and a ``course`` record of the JSON ``keys``.
+    """
+    rows = _read_group(nodes(documents, "placements", shape.placements(*keys), "placement_no"))
+    return rows.withColumn("course_id", shape.read_id(F.col("course.ISVU")))
 
 
 def placements(documents: DataFrame) -> DataFrame:
     """:func:`placement_records` with the course's own values as columns."""
-    return placement_records(documents).withColumns(shape.course_columns(F.col("course")))
+    records = placement_records(documents, *shape.COURSE_VALUES)
+    return records.withColumns(shape.course_columns(F.col("course"))).drop("course")
+
+
+def mentioning(documents: DataFrame, text: str) -> DataFrame:
+    """The documents that can hold a text, so that the others need not be parsed."""
+    return documents.where(F.col("doc").contains(text) | F.col("doc").contains("\\"))
+
+
+def placements_with_acronym(documents: DataFrame, acronym: str) -> DataFrame:
+    """The :func:`placements` of the programmes with exactly this acronym."""
+    return placements(mentioning(documents, acronym)).where(F.col("acronym") == acronym)
 
 
 def hours(courses: DataFrame, *carried: str) -> DataFrame:
-    """One row per teaching type of each row's ``course`` record."""
-    return courses.select(*carried, F.inline(shape.hours_of(F.col("course"))))
+    """One row per teaching type of each row's ``course`` record; unreadable hours are null."""
+    return courses.select(*carried, F.inline(F.col("course")[shape.HOURS])).select(
+        *carried,
+        F.col("key").alias("type_acronym"),
+        shape.read_count(F.col("value")).alias("contact_hours"),
+    )
 
 
 def holders(courses: DataFrame, *carried: str) -> DataFrame:
     """One row per holder of each row's ``course`` record, numbered by ``holder_no``."""
-    return unnest(courses, shape.holders_of(F.col("course")), "holder_no", *carried)
+    listed = unnest(courses, shape.holders_of(F.col("course")), "holder_no", *carried)
+    described = listed.withColumns(shape.holder_columns(F.col("value")))
+    return described.withColumnRenamed("key", "holder_key").drop("value")
 
 
 def identified_holders(documents: DataFrame) -> DataFrame:
     """Every mention of a lecturer with a readable id, by any placement."""
-    return holders(placement_records(documents), *LOAD_ORDER).dropna(subset="staff_id")
-
-
-def grandchildren(documents: DataFrame) -> DataFrame:
-    """Every marked ``value`` two levels below the root, of any kind, numbered by ``entry_no``."""
-
-    def entries_of(section: Column) -> Column:
-        return F.transform(
-            json_text.entries(section["value"]),
-            lambda entry: F.struct(
-                section["key"].alias("section_key"),
-                entry["key"].alias("programme_key"),
-                entry["value"].alias("value"),
-            ),
-        )
-
-    values = flat_map(json_text.entries(F.col("root")), entries_of)
-    return unnest(parse(documents, "root"), values, "entry_no", *DOCUMENT)
+    mentions = holders(placement_records(documents, shape.HOLDERS), *LOAD_ORDER)
+    return mentions.dropna(subset="staff_id")

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courseloom.functions import json_text
 from courseloom.operators.numbering import number_rows
 from courseloom.plans.documents import flatten, screening, search, shape
 from courseloom.sources.snapshot import read_documents
@@ -28,8 +27,8 @@ def split_catalog_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame
 
 def json_grandchildren(spark: SparkSession, data_dir: str) -> DataFrame:
     """List whatever stands where programmes should, two levels down, with its kind of value."""
-    entries = flatten.grandchildren(read_documents(spark, data_dir))
-    return entries.withColumn("value_kind", json_text.kind(F.col("value"))).drop("value")
+    entries = screening.grandchildren(read_documents(spark, data_dir))
+    return entries.withColumn("value_kind", F.col("value._kind")).drop("value")
 
 
 def unnest_programmes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +38,15 @@ def unnest_programmes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnest_semesters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the documents to one row per semester of a programme."""
-    return flatten.semesters(read_documents(spark, data_dir)).drop("level_name")
+    semesters = flatten.semesters(read_documents(spark, data_dir))
+    return semesters.select(*flatten.DOCUMENT, "semester_seq", "programme_id", "semester_no")
 
 
 def unnest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each semester's mandatory groups and then its elective groups, tagged as such."""
-    return flatten.groups(read_documents(spark, data_dir))
+    return flatten.groups(read_documents(spark, data_dir)).select(
+        *flatten.DOCUMENT, "group_no", "programme_id", "semester_no", "mandatory", "group_id"
+    )
 
 
 def unnest_placements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +71,7 @@ def unnest_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the contact hours of every placement, one row per teaching type."""
-    placements = flatten.placement_records(read_documents(spark, data_dir))
+    placements = flatten.placement_records(read_documents(spark, data_dir), shape.HOURS)
     return flatten.hours(placements, *flatten.LOAD_ORDER, "course_id").select(
         "doc_seq", "placement_no", "type_acronym", "academic_year", "course_id", "contact_hours"
     )
@@ -77,7 +79,7 @@ def unnest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnest_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lecturers that every placement names, one row each."""
-    placements = flatten.placement_records(read_documents(spark, data_dir))
+    placements = flatten.placement_records(read_documents(spark, data_dir), shape.HOLDERS)
     return flatten.holders(placements, *flatten.LOAD_ORDER, "course_id").select(
         "doc_seq",
         "placement_no",
@@ -109,37 +111,36 @@ def json_child_keys(
 
 def json_merge_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all of a year's holder lists into one directory; the last entry for a key wins."""
-    merged = search.merge_children(read_documents(spark, data_dir), "nositelji")
-    holders = merged.withColumn("holder", json_text.record(F.col("value"), shape.HOLDER))
-    return holders.withColumns(shape.holder_columns(F.col("holder"))).select(
+    merged = search.merge_children(read_documents(spark, data_dir), shape.HOLDERS, shape.HOLDER_KEYS)
+    return merged.withColumns(shape.holder_columns(F.col("value"))).select(
         "academic_year",
         F.col("key").alias("child_key"),
         "doc_seq",
         "staff_id",
         "first_name",
         "teaching_title",
-        json_text.unmark(F.col("value")).alias("value_json"),
+        F.col("value._json").alias("value_json"),
     )
 
 
 def json_entries_at_depth(spark: SparkSession, data_dir: str, depth: int = 8) -> DataFrame:
     """Merge a year's objects at one depth, by default that of hours maps and holder lists."""
-    value = F.col("value")
-    is_scalar = value.isNotNull() & ~json_text.is_nested(value)
+    kind = F.col("value._kind")
     return search.merge_at_depth(read_documents(spark, data_dir), depth).select(
         "academic_year",
         F.col("key").alias("entry_key"),
         "doc_seq",
-        F.when(is_scalar, "scalar").otherwise(json_text.kind(value)).alias("value_kind"),
-        json_text.text(value).alias("value_text"),
-        json_text.unmark(value).alias("value_json"),
+        F.when(kind.isin(*search.NESTED_KINDS, "null"), kind).otherwise("scalar").alias("value_kind"),
+        F.col("value._text").alias("value_text"),
+        F.col("value._json").alias("value_json"),
     )
 
 
 def json_collect_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index each year's course records by key: the last content, at the first position."""
     content = ["copies", "doc_seq", "course_id", "course_name"]
-    index = search.course_index(read_documents(spark, data_dir))
+    index = search.course_index(read_documents(spark, data_dir), "naziv")
+    index = index.withColumn("course_name", F.col("course.naziv"))
     index = index.select("academic_year", "course_key", "first_seen", *content)
     numbered = number_rows(index, ["first_seen"], "row_no", per=["academic_year"])
     return numbered.select("academic_year", "course_key", "row_no", *content)

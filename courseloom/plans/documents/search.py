@@ -9,77 +9,75 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions import json_text, json_walk
-from courseloom.functions.arrays import flat_map
+from courseloom.functions.json_reader import CENSUS, EACH, Step, outermost, owners_of, record, under
 from courseloom.operators.dedup import keep_last
-from courseloom.operators.unnest import unnest
-from courseloom.plans.documents import shape
-from courseloom.plans.documents.flatten import DOCUMENT, parse
+from courseloom.plans.documents import flatten, shape
 
+NESTED_KINDS = ("object", "array")
 
-def _found(documents: DataFrame, entries: Column) -> DataFrame:
-    return unnest(parse(documents, "root"), entries, "entry_no", *DOCUMENT)
 
+def _found(documents: DataFrame, *path: Step) -> DataFrame:
+    return flatten.nodes(documents, "found", path, "entry_no")
 
-def _last_per_key(found: DataFrame, **aggregates: Column) -> DataFrame:
-    return keep_last(found, ["academic_year", "key"], ["doc_seq", "entry_no"], **aggregates)
+
+def _last_per_key(found: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    return keep_last(found, ["academic_year", key], ["doc_seq", "entry_no"], **aggregates)
+
+
+def _each_entry(fields: Sequence[str]) -> Step:
+    value = record("_kind", "_text", "_json", *fields)
+    return EACH.of_any_kind().key_as("key").value_as("value", value)
 
 
 def deep_values(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How often each scalar, JSON null included, stands under each key. Arrays are not entered."""
-    matches = _found(documents, json_walk.find_in_objects(F.col("root"), keys))
-    scalars = matches.where(~json_text.is_nested(F.col("value")))
-    return scalars.groupBy(
-        F.col("key").alias("search_key"), json_text.text(F.col("value")).alias("value_text")
-    ).agg(F.count("*").alias("occurrences"))
+    values = under(*keys).of_any_kind().key_as("search_key").value_as("value", record("_kind", "_text"))
+    scalars = _found(documents, owners_of(*keys), values).where(~F.col("value._kind").isin(*NESTED_KINDS))
+    by_value = scalars.groupBy("search_key", F.col("value._text").alias("value_text"))
+    return by_value.agg(F.count("*").alias("occurrences"))
 
 
 def child_keys(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many of the objects under each key have each child key. Arrays are not entered."""
-    matches = _found(documents, json_walk.find_in_objects(F.col("root"), keys))
-    children = matches.where(json_text.is_object(F.col("value"))).select(
-        F.col("key").alias("search_key"), F.explode(F.json_object_keys("value")).alias("child_key")
+    children = _found(
+        documents,
+        owners_of(*keys),
+        under(*keys).key_as("search_key"),
+        EACH.of_any_kind().key_as("child_key"),
     )
     return children.groupBy("search_key", "child_key").agg(F.count("*").alias("occurrences"))
 
 
-def merge_children(documents: DataFrame, key: str) -> DataFrame:
-    """Merge each year's objects under ``key`` into one map of ``key`` and marked ``value`` rows.
+def merge_children(documents: DataFrame, key: str, fields: Sequence[str] = ()) -> DataFrame:
+    """Merge each year's objects under ``key`` into one map, as rows of ``key`` and ``value``.
 
-    The last entry wins, going by where the object that owns it opens.
+    The last entry wins, going by where the object that owns it opens. A value has its ``_kind``,
+    ``_text`` and ``_json``, and the texts of any ``fields`` that are asked for.
     """
-    owned = json_walk.find_in_objects(F.col("root"), [key])["value"]
-    return _last_per_key(_found(documents, flat_map(owned, json_text.entries)))
+    return _last_per_key(_found(documents, owners_of(key), under(key), _each_entry(fields)), "key")
 
 
-def merge_at_depth(documents: DataFrame, depth: int) -> DataFrame:
+def merge_at_depth(documents: DataFrame, depth: int, fields: Sequence[str] = ()) -> DataFrame:
     """Merge each year's objects at one depth in the same way; the root has depth 0."""
-    return _last_per_key(_found(documents, json_walk.entries_at_depth(F.col("root"), depth)))
+    return _last_per_key(_found(documents, *[EACH] * depth, _each_entry(fields)), "key")
 
 
-def course_records(documents: DataFrame) -> DataFrame:
-    """Every course record, placed or not, as its ``key`` and its unread ``value``."""
-    collections = json_walk.find_outermost(F.col("root"), "predmeti")
-    return _found(
-        documents, flat_map(collections, lambda courses: json_text.records(courses, shape.COURSE))
-    )
+def course_records(documents: DataFrame, *keys: str) -> DataFrame:
+    """Every course record, placed or not: ``course_key``, ``course_id`` and ``course``."""
+    records = _found(documents, outermost("predmeti"), shape.each_course(*keys))
+    return records.withColumn("course_id", shape.read_id(F.col("course.ISVU")))
 
 
-def course_index(documents: DataFrame) -> DataFrame:
-    """Per year and ``course_key``: the last ``course`` record, its ``copies`` and ``first_seen``.
+def course_index(documents: DataFrame, *keys: str) -> DataFrame:
+    """Per year and course key: the last of its :func:`course_records`, and their ``copies``.
 
     ``first_seen`` sorts the keys by their first appearance.
     """
-    index = _last_per_key(
-        course_records(documents),
+    return _last_per_key(
+        course_records(documents, *keys),
+        "course_key",
         copies=F.count("*"),
         first_seen=F.min(F.struct("doc_seq", "entry_no")),
-    ).withColumnsRenamed({"key": "course_key", "value": "course"})
-    return index.withColumns(
-        {
-            "course_id": shape.read_id(F.col("course.ISVU")),
-            "course_name": json_text.text(F.col("course.naziv")),
-        }
     )
 
 
@@ -88,15 +86,15 @@ def shape_profile(documents: DataFrame) -> DataFrame:
 
     Array items are labelled ``[]``, and keys that are all digits ``#``.
     """
-    levels = parse(documents, "root").select(
-        "doc_seq", F.posexplode(json_walk.levels(F.col("root"))).alias("index", "values")
-    )
+    census = CENSUS.key_as("key").value_as("values", record("depth", "kind", "count"))
     key = F.col("key")
     label = F.when(key.isNull(), "[]").when(key.rlike(r"\A[0-9]+\z"), "#").otherwise(key)
-    values = levels.select("doc_seq", (F.col("index") + 1).alias("node_depth"), F.inline("values"))
-    per_document = values.groupBy(
-        "doc_seq", "node_depth", label.alias("key_label"), F.col("kind").alias("value_kind")
-    ).count()
-    return per_document.groupBy("node_depth", "key_label", "value_kind").agg(
-        F.sum("count").alias("nodes"), F.count("*").alias("documents")
+    by_place = _found(documents, census).groupBy(
+        F.col("values.depth").cast("int").alias("node_depth"),
+        label.alias("key_label"),
+        F.col("values.kind").alias("value_kind"),
+    )
+    return by_place.agg(
+        F.sum(F.col("values.count").cast("bigint")).alias("nodes"),
+        F.count_distinct("doc_seq").alias("documents"),
     )

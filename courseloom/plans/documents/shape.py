@@ -1,4 +1,4 @@
-"""The declared shape of a catalogue document, as column expressions.
+"""The declared shape of a catalogue document, and how its values are read.
 
 ::
 
@@ -12,128 +12,90 @@
               nositelji.<key>      a holder: userID, firstName, lastName, title, teachingTitle
 
 Every node is an object; anything else in its place counts as absent. Keys are data, so the schema
-is never inferred. Leaves are kept as marked values (see :mod:`courseloom.functions.json_text`)
-until they are read, because numbers come quoted as often as not.
+is never inferred. Leaves arrive as text, because numbers come quoted as often as not.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from courseloom.functions import json_text, numbers
-from courseloom.functions.arrays import flat_map
-from courseloom.functions.json_text import text
+from courseloom.functions import arrays, numbers
+from courseloom.functions.json_reader import (
+    EACH,
+    EACH_NUMBERED,
+    TEXT,
+    Path,
+    Step,
+    entries,
+    record,
+    under,
+)
 
 # The JSON keys of each kind of node.
 INFO_KEYS = ("ISVU", "akronim", "razina", "studij", "modul")
-GROUP_KEYS = ("groupID", "predmeti")
-COURSE_KEYS = ("subjectID", "PMkod", "ISVU", "naziv", "ECTS", "satnica", "nositelji", "erasmus")
+MANDATORY, ELECTIVE = "obvezni", "izborni"
+COURSE_VALUES = ("subjectID", "PMkod", "ISVU", "naziv", "ECTS", "erasmus")
+HOURS, HOLDERS = "satnica", "nositelji"
 HOLDER_KEYS = ("userID", "firstName", "lastName", "title", "teachingTitle")
 
+_COURSE_FIELDS = {
+    **dict.fromkeys(COURSE_VALUES, TEXT),
+    HOURS: entries(TEXT),
+    HOLDERS: entries(record(*HOLDER_KEYS)),
+}
 
-def _struct_of(keys: tuple[str, ...]) -> str:
-    return "struct<" + ",".join(f"{key}:string" for key in keys) + ">"
+PROGRAMMES: Path = (EACH, EACH.value_as("programme", record(Info=record(*INFO_KEYS))))
+SEMESTERS: Path = (*PROGRAMMES, EACH_NUMBERED.value_as("semester", record("semester")))
+GROUPS: Path = (
+    *SEMESTERS,
+    under(MANDATORY, ELECTIVE).key_as("group_kind"),
+    EACH.value_as("group", record("groupID")),
+)
+COURSE_LISTS: Path = (*GROUPS, under("predmeti"))
 
 
-GROUP, COURSE, HOLDER = _struct_of(GROUP_KEYS), _struct_of(COURSE_KEYS), _struct_of(HOLDER_KEYS)
+def each_course(*keys: str) -> Step:
+    """From a course list to each ``course_key`` and ``course`` record, with its id and ``keys``."""
+    fields = {key: _COURSE_FIELDS[key] for key in ("ISVU", *keys)}
+    return EACH.key_as("course_key").value_as("course", record(**fields))
 
 
-def read_id(value: Column) -> Column:
+def placements(*keys: str) -> Path:
+    """The placements in load order: as written, but a semester's mandatory groups first."""
+    return (*COURSE_LISTS, each_course(*keys))
+
+
+def read_id(text: Column) -> Column:
     """A programme, course or staff id."""
-    return numbers.read_integer(text(value), "bigint")
+    return numbers.read_integer(text, "bigint")
 
 
-def read_count(value: Column) -> Column:
+def read_count(text: Column) -> Column:
     """A semester number, or a number of hours or students."""
-    return numbers.read_integer(text(value), "int")
+    return numbers.read_integer(text, "int")
 
 
-def read_credits(value: Column) -> Column:
+def read_credits(text: Column) -> Column:
     """Credits, rounded to one decimal."""
-    return numbers.read_decimal(text(value), precision=3, scale=1)
-
-
-def programmes_of(root: Column) -> Column:
-    """A document's programmes: ``programme_id``, the ``info`` map and all ``children``."""
-
-    def programme(children: Column) -> Column:
-        return F.struct(
-            read_id(children["Info"]["ISVU"]).alias("programme_id"),
-            children["Info"].alias("info"),
-            children.alias("children"),
-        )
-
-    sections = F.array_compact(F.map_values(json_text.fields(root, levels=4)))
-    return F.transform(F.array_compact(flat_map(sections, F.map_values)), programme)
-
-
-def semesters_of(programme: Column) -> Column:
-    """A programme's semesters, each with the programme's id, name and level and its ``fields``."""
-
-    def semester(fields: Column) -> Column:
-        return F.struct(
-            programme["programme_id"].alias("programme_id"),
-            text(programme["info"]["studij"]).alias("programme_name"),
-            text(programme["info"]["razina"]).alias("level_name"),
-            read_count(fields["semester"]).alias("semester_no"),
-            fields["semester"].alias("semester"),
-            F.map_contains_key(fields, "semester").alias("has_number"),
-            fields.alias("fields"),
-        )
-
-    numbered = F.map_filter(
-        programme["children"], lambda key, child: child.isNotNull() & numbers.is_digits(key)
-    )
-    return F.transform(F.map_values(numbered), semester)
-
-
-def groups_of(semester: Column) -> Column:
-    """A semester's groups, mandatory before elective, whichever is written first."""
-
-    def tagged(key: str, mandatory: bool) -> Column:
-        groups = json_text.records(semester["fields"][key], GROUP)["value"]
-        return F.transform(groups, lambda group: group.withField("mandatory", F.lit(mandatory)))
-
-    return F.concat(tagged("obvezni", True), tagged("izborni", False))
-
-
-def placements_of(semester: Column) -> Column:
-    """A semester's placements in load order, each with its unread ``course`` record."""
-
-    def placement(group: Column, entry: Column) -> Column:
-        return F.struct(
-            semester["programme_id"].alias("programme_id"),
-            semester["programme_name"].alias("programme_name"),
-            semester["semester_no"].alias("semester_no"),
-            group["mandatory"].alias("mandatory"),
-            text(group["groupID"]).alias("group_id"),
-            entry["key"].alias("course_key"),
-            read_id(entry["value"]["ISVU"]).alias("course_id"),
-            entry["value"].alias("course"),
-        )
-
-    def placements_in(group: Column) -> Column:
-        courses = json_text.records(group["predmeti"], COURSE)
-        return F.transform(courses, lambda entry: placement(group, entry))
-
-    return flat_map(groups_of(semester), placements_in)
+    return numbers.read_decimal(text, precision=3, scale=1)
 
 
 def info_columns(info: Column) -> dict[str, Column]:
-    """A programme's texts, as written."""
+    """A programme's id and texts."""
     return {
-        "programme_name": text(info["studij"]),
-        "acronym": text(info["akronim"]),
-        "module_name": text(info["modul"]),
-        "level_name": text(info["razina"]),
+        "programme_id": read_id(info["ISVU"]),
+        "programme_name": info["studij"],
+        "acronym": info["akronim"],
+        "module_name": info["modul"],
+        "level_name": info["razina"],
     }
 
 
 def course_columns(course: Column) -> dict[str, Column]:
     """A course record's own values, apart from its id."""
     return {
-        "subject_id": text(course["subjectID"]),
-        "course_code": text(course["PMkod"]),
-        "course_name": text(course["naziv"]),
+        "subject_id": course["subjectID"],
+        "course_code": course["PMkod"],
+        "course_name": course["naziv"],
         "ects": read_credits(course["ECTS"]),
         "erasmus_students": read_count(course["erasmus"]),
     }
@@ -143,34 +105,29 @@ def holder_columns(holder: Column) -> dict[str, Column]:
     """A holder record's values."""
     return {
         "staff_id": read_id(holder["userID"]),
-        "first_name": text(holder["firstName"]),
-        "last_name": text(holder["lastName"]),
-        "title": text(holder["title"]),
-        "teaching_title": text(holder["teachingTitle"]),
+        "first_name": holder["firstName"],
+        "last_name": holder["lastName"],
+        "title": holder["title"],
+        "teaching_title": holder["teachingTitle"],
     }
 
 
-def hours_of(course: Column) -> Column:
-    """A course record's ``(type_acronym, contact_hours)`` entries; unreadable hours are null."""
-    return F.transform(
-        json_text.entries(course["satnica"]),
-        lambda entry: F.struct(
-            entry["key"].alias("type_acronym"), read_count(entry["value"]).alias("contact_hours")
-        ),
-    )
-
-
 def holders_of(course: Column) -> Column:
-    """A course record's holders as written: ``holder_key`` and the :func:`holder_columns`."""
+    """Those ``(key, value)`` entries of a course record's holder list that are objects."""
+    return F.filter(course[HOLDERS], lambda entry: entry["value"].isNotNull())
 
-    def holder(entry: Column) -> Column:
-        values = [value.alias(name) for name, value in holder_columns(entry["value"]).items()]
-        return F.struct(entry["key"].alias("holder_key"), *values)
 
-    return F.transform(json_text.records(course["nositelji"], HOLDER), holder)
+def staff_ids_of(course: Column) -> Column:
+    """The distinct readable ids of a course record's holders."""
+    ids = F.transform(course[HOLDERS]["value"]["userID"], read_id)
+    return F.array_distinct(F.array_compact(ids))
 
 
 def is_held_by(course: Column, surname: str) -> Column:
     """Whether any holder of a course record has exactly this surname."""
-    holders = json_text.records(course["nositelji"], _struct_of(("lastName",)))["value"]
-    return F.exists(holders, lambda holder: text(holder["lastName"]).eqNullSafe(surname))
+    return F.array_contains(course[HOLDERS]["value"]["lastName"], surname).eqNullSafe(True)
+
+
+def total_hours(course: Column) -> Column:
+    """A course record's hours: 0 if it lists none, null if any entry is null or unreadable."""
+    return arrays.total(F.transform(course[HOURS]["value"], read_count))

@@ -1,5 +1,3 @@
--- uses: course_groups, placements
-SELECT g.academic_year, doc_seq, group_no, g.programme_id, g.semester_no, g.mandatory, g.group_id,
-    count(p.id)::INT AS courses
-FROM course_groups g LEFT JOIN placements p USING (doc_seq, group_no)
-GROUP BY ALL
+-- uses: course_groups
+SELECT academic_year, doc_seq, group_no, programme_id, semester_no, mandatory, group_id
+FROM course_groups

@@ -1,10 +1,11 @@
 """Listings of what the delivered documents say, for looking into a delivery before its load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.defaults import ACRONYM, SURNAME
-from courseloom.functions import arrays, json_text, numbers
+from courseloom.functions import numbers
+from courseloom.functions.json_reader import EACH, TEXT, Step, entries, record
 from courseloom.operators.dedup import keep_first, keep_last
 from courseloom.operators.joins import absent_from
 from courseloom.operators.numbering import number_rows
@@ -22,8 +23,12 @@ def _programmes(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.programmes(read_documents(spark, data_dir))
 
 
-def _placements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten.placements(read_documents(spark, data_dir))
+def _placements(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    return flatten.placement_records(read_documents(spark, data_dir), *keys)
+
+
+def _nodes(spark: SparkSession, data_dir: str, *path: Step) -> DataFrame:
+    return flatten.nodes(read_documents(spark, data_dir), "nodes", path, "node_no")
 
 
 def _occurrences(values: DataFrame) -> DataFrame:
@@ -32,8 +37,8 @@ def _occurrences(values: DataFrame) -> DataFrame:
 
 def programmes_with_acronym(spark: SparkSession, data_dir: str, acronym: str = ACRONYM) -> DataFrame:
     """Show in which documents, and how, the programmes with an acronym were delivered."""
-    documents = flatten.with_acronym(read_documents(spark, data_dir), acronym)
-    return flatten.programmes(documents).drop("programme_no")
+    programmes = flatten.programmes(flatten.mentioning(read_documents(spark, data_dir), acronym))
+    return programmes.where(F.col("acronym") == acronym).drop("programme_no")
 
 
 def unknown_programmes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,25 +65,22 @@ def info_field_usage(
     spark: SparkSession, data_dir: str, key: str = "modul", default: str = "(not sent)"
 ) -> DataFrame:
     """Count the values of one ``Info`` field. A missing key gives the default; JSON null does not."""
-    values = F.transform(
-        "programmes.info",
-        lambda info: F.when(F.map_contains_key(info, key), json_text.text(info[key])).otherwise(default),
-    )
-    documents = flatten.parse(read_documents(spark, data_dir), "programmes")
-    return _occurrences(documents.select(F.explode(values).alias("value_text")))
+    programmes = _nodes(spark, data_dir, EACH, EACH.value_as("programme", record(Info=entries(TEXT))))
+    info = F.map_from_entries("programme.Info")
+    value = F.when(F.map_contains_key(info, key), info[key]).otherwise(default)
+    return _occurrences(programmes.select(value.alias("value_text")))
 
 
 def programme_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the keys inside programmes, to spot near misses like ``1a`` that hold no semester."""
-    documents = flatten.parse(read_documents(spark, data_dir), "programmes")
-    keys = F.explode(arrays.flat_map(F.col("programmes.children"), F.map_keys))
-    counted = _occurrences(documents.select(keys.alias("child_key")))
+    keys = _nodes(spark, data_dir, EACH, EACH, EACH.of_any_kind().key_as("child_key"))
+    counted = _occurrences(keys.select("child_key"))
     return counted.withColumn("is_semester_key", numbers.is_digits(F.col("child_key")))
 
 
 def first_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the values that a load would take for each course and year."""
-    placements = flatten.placement_records(read_documents(spark, data_dir))
+    placements = _placements(spark, data_dir, *shape.COURSE_VALUES)
     return rules.course_rows(rules.first_placements(placements))
 
 
@@ -97,44 +99,46 @@ def mandatory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def placements_held_by(spark: SparkSession, data_dir: str, surname: str = SURNAME) -> DataFrame:
     """List each placement that names a holder with the surname, once however many match."""
-    held = _placements(spark, data_dir).where(shape.is_held_by(F.col("course"), surname))
-    return held.select(*LOAD_ORDER, *SEMESTER_KEY, "course_id", "course_name")
+    placements = _placements(spark, data_dir, "naziv", shape.HOLDERS)
+    return placements.where(shape.is_held_by(F.col("course"), surname)).select(
+        *LOAD_ORDER, *SEMESTER_KEY, "course_id", F.col("course.naziv").alias("course_name")
+    )
 
 
 def exchange_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each placement's exchange students, 0 where none are stated, and whether they were."""
-    return _placements(spark, data_dir).select(
+    students = shape.read_count(F.col("course.erasmus"))
+    return _placements(spark, data_dir, "erasmus").select(
         *LOAD_ORDER,
         "course_id",
-        F.zeroifnull("erasmus_students").alias("erasmus_students"),
-        F.col("erasmus_students").isNotNull().alias("is_stated"),
+        F.coalesce(students, F.lit(0)).alias("erasmus_students"),
+        students.isNotNull().alias("is_stated"),
     )
 
 
 def placement_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each placement's hours: 0 if it lists none, null if any entry is unreadable."""
-    total = arrays.total(shape.hours_of(F.col("course"))["contact_hours"])
-    return _placements(spark, data_dir).select(*LOAD_ORDER, "course_id", total.alias("total_hours"))
+    total = shape.total_hours(F.col("course")).alias("total_hours")
+    return _placements(spark, data_dir, shape.HOURS).select(*LOAD_ORDER, "course_id", total)
 
 
 def collection_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what senders write for a placement's hours and holders. Only objects have entries."""
-    collections = _placements(spark, data_dir).select("course.satnica", "course.nositelji")
-    value = F.col("value")
+    collections = dict.fromkeys((shape.HOURS, shape.HOLDERS), record("_kind", "_size"))
+    courses = _nodes(spark, data_dir, *shape.COURSE_LISTS, EACH.value_as("course", record(**collections)))
+    size = F.zeroifnull(F.col("value._size").cast("bigint"))
     return (
-        collections.unpivot([], collections.columns, "field_name", "value")
-        .groupBy("field_name", json_text.kind(value).alias("value_kind"))
-        .agg(
-            F.count("*").alias("placements"),
-            F.sum(F.array_size(json_text.entries(value))).alias("entries"),
-        )
+        courses.select("course.*")
+        .unpivot([], list(collections), "field_name", "value")
+        .groupBy("field_name", F.col("value._kind").alias("value_kind"))
+        .agg(F.count("*").alias("placements"), F.sum(size).alias("entries"))
     )
 
 
 def credit_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ways in which credits are written, with the unrounded number that each reads as."""
-    written = json_text.text(F.col("course.ECTS")).alias("value_text")
-    spellings = _occurrences(_placements(spark, data_dir).select(written))
+    written = F.col("course.ECTS").alias("value_text")
+    spellings = _occurrences(_placements(spark, data_dir, "ECTS").select(written))
     return spellings.withColumn("ects", numbers.read_double(F.col("value_text")))
 
 
@@ -143,8 +147,8 @@ def hour_spellings(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
     With ``strict``, a null or unreadable value fails the job instead of reading as null.
     """
-    entries = _placements(spark, data_dir).select(F.inline(json_text.entries(F.col("course.satnica"))))
-    spellings = _occurrences(entries.select(json_text.text(F.col("value")).alias("value_text")))
+    written = F.explode(F.col("course")[shape.HOURS]["value"]).alias("value_text")
+    spellings = _occurrences(_placements(spark, data_dir, shape.HOURS).select(written))
     text = F.col("value_text")
     hours = numbers.read_integer(text, "int")
     return spellings.withColumn("contact_hours", numbers.or_fail(hours, text) if strict else hours)
@@ -152,12 +156,14 @@ def hour_spellings(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def holder_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each indexed course its holders as a JSON array of ids and names, in written order."""
-    holders = F.transform(
-        shape.holders_of(F.col("course")),
-        lambda holder: holder.dropFields("holder_key", "title", "teaching_title"),
-    )
+
+    def named(entry: Column) -> Column:
+        holder = shape.holder_columns(entry["value"])
+        return F.struct(*[holder[name].alias(name) for name in ("staff_id", "first_name", "last_name")])
+
+    holders = F.transform(shape.holders_of(F.col("course")), named)
     as_json = F.to_json(holders, {"ignoreNullFields": "false"})
-    index = search.course_index(read_documents(spark, data_dir))
+    index = search.course_index(read_documents(spark, data_dir), shape.HOLDERS)
     return index.select("academic_year", "course_key", "course_id", as_json.alias("holders_json"))
 
 
@@ -179,5 +185,5 @@ def lecturer_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teaching_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the teaching titles that the delivered holders use."""
-    placements = flatten.placement_records(read_documents(spark, data_dir))
+    placements = _placements(spark, data_dir, shape.HOLDERS)
     return flatten.holders(placements).select("teaching_title").distinct()

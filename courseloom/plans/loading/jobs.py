@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom import defaults
+from courseloom.functions.arrays import map_of
 from courseloom.operators.joins import lookup_or_fail
 from courseloom.operators.multisets import union_all
 from courseloom.plans import views
@@ -44,8 +45,8 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all documents on top of the store, and count each table's rows before and after."""
     store = working_copy(spark, data_dir)
     added = _load(read_documents(spark, data_dir), store)
-    before = F.map_from_arrays(F.lit(list(added)), F.lit([a.rows_before for a in added.values()]))
-    gained = F.map_from_arrays(F.lit(list(added)), F.lit([a.count for a in added.values()]))
+    before = map_of({name: table.rows_before for name, table in added.items()})
+    gained = map_of({name: table.count for name, table in added.items()})
     return row_counts(store).select(
         "table_name",
         before[F.col("table_name")].cast("bigint").alias("rows_before"),

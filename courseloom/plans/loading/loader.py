@@ -30,7 +30,7 @@ _RULES = {
     "semester_year": (rules.new_semester_years, "semesters"),
     "course": (rules.new_courses, "offerings"),
     "course_year": (rules.new_offerings, "offerings"),
-    "staff": (rules.new_staff, "holder_entries"),
+    "staff": (rules.new_staff, "holders"),
     "course_hours": (rules.new_hours, "offerings"),
     "course_holder": (rules.new_holders, "offerings"),
     "semester_course": (rules.new_placements, "placements"),
@@ -111,9 +111,10 @@ def load_documents(
         creation = start(store.create, tables)
         staged = staging.stage(documents, tables, scratch)
         start(quarantine.keep_rejected_documents, staged)
-        start(quarantine.keep_findings, staged, tables)
+        incoming = staging.incoming_rows(staged)
+        start(quarantine.keep_findings, staged, incoming, tables)
         creation.result()
-        return add_rows(staging.incoming_rows(staged), store, tables)
+        return add_rows(incoming, store, tables)
 
 
 def load_folder(spark: SparkSession, folder: str, year: int, target: str) -> dict[str, Added]:

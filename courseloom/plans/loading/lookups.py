@@ -10,7 +10,7 @@ from courseloom.plans.documents import flatten
 from courseloom.plans.loading import staging
 from courseloom.plans.views import OFFERING_KEY, SEMESTER_KEY, TAUGHT_SEMESTER_KEY
 from courseloom.sources.store import Catalog
-from courseloom.workspace import fresh_path, materialize
+from courseloom.workspace import materialize
 
 
 def resolve_placements(documents: DataFrame, catalog: Catalog) -> DataFrame:
@@ -40,7 +40,7 @@ def resolve_semesters(documents: DataFrame, catalog: Catalog, report_path: str)
     of its failures and one key that failed.
     """
     spark = documents.sparkSession
-    staged = staging.stage(documents, ["programme", "semester"], fresh_path(spark, "staging"))
+    staged = staging.stage(documents, ["programme", "semester"])
     levels = catalog.read("level")
     programmes = lookup(flatten.programmes(staged), levels, ["level_name"], "level_id", "left")
     semesters = lookup(flatten.semesters(staged), levels, ["level_name"], "level_id", "left")

@@ -1,98 +1,63 @@
 """Keep what a load could not use, so that dirty input neither stops it nor goes unnoticed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courseloom.functions.arrays import flat_map
+from courseloom.operators.constraints import any_null
 from courseloom.operators.multisets import union_all
-from courseloom.plans.documents import flatten, shape
-from courseloom.plans.loading.staging import NODES_OF
+from courseloom.plans.documents.flatten import DOCUMENT
+from courseloom.plans.loading.staging import NODES_OF, Incoming
 from courseloom.plans.quality import misfits
-from courseloom.plans.views import PLACEMENT_KEY
+from courseloom.plans.views import SEMESTER_KEY
 from courseloom.sources.appending import append_if_absent
 from courseloom.sources.store import ParquetStore
 
-_FINDING = [*flatten.DOCUMENT, "table_name", "field_name", "value_text", "problem"]
-
-
-def _without_key(key: dict[str, Column], **details: Column) -> Column:
-    """A finding that spells out the row if any part of its key is null."""
-    row = F.struct(*[value.alias(name) for name, value in {**key, **details}.items()])
-    finding = misfits.finding(
-        ", ".join(key), F.to_json(row, {"ignoreNullFields": "false"}), "null_key"
-    )
-    incomplete = F.array_contains(F.array(*[part.isNull() for part in key.values()]), True)
-    return F.when(incomplete, F.array(finding)).otherwise(F.array())
-
-
-def _programme_without_key(programme: Column) -> Column:
-    key = {"programme_id": programme["programme_id"]}
-    return _without_key(key, **shape.info_columns(programme["info"]))
-
-
-def _semester_without_key(semester: Column) -> Column:
-    key = {part: semester[part] for part in ("programme_id", "semester_no")}
-    return _without_key(key, programme_name=semester["programme_name"])
-
-
-def _course_without_key(placement: Column) -> Column:
-    key = {"course_id": placement["course_id"]}
-    name = shape.course_columns(placement["course"])["course_name"]
-    return _without_key(key, course_key=placement["course_key"], course_name=name)
-
-
-def _holder_without_key(entry: Column) -> Column:
-    details = shape.holder_columns(entry["value"])
-    return _without_key({"staff_id": details.pop("staff_id")}, holder_key=entry["key"], **details)
-
-
-def _placement_without_key(placement: Column) -> Column:
-    key = {part: placement[part] for part in ("programme_id", "semester_no", "course_id")}
-    return _without_key(key, course_key=placement["course_key"], mandatory=placement["mandatory"])
-
-
-_NODE_CHECKS = {
-    "level": [misfits.of_level],
-    "teaching_type": [misfits.of_teaching_type],
-    "programme": [_programme_without_key, misfits.of_programme],
-    "semester": [_semester_without_key, misfits.of_semester],
-    "course": [_course_without_key, misfits.of_course],
-    "course_year": [misfits.of_offering],
-    "staff": [_holder_without_key, misfits.of_holder],
-    "course_hours": [misfits.of_hours],
-    "semester_course": [_placement_without_key],
+_FINDING = [*DOCUMENT, "table_name", "field_name", "value_text", "problem"]
+_PLACEMENT_IN_YEAR = [*SEMESTER_KEY, "course_id"]
+
+_BINDINGS = (
+    *misfits.BINDINGS,
+    misfits.Binding("razina", "levels.level._text", "level", "level_name"),
+    misfits.Binding("satnica.key", "teaching_types.type_acronym", "teaching_type", "type_acronym"),
+)
+
+# The key that a table's incoming rows need, and what else tells the sender which row is meant.
+_KEYS_AND_DETAILS = {
+    "programme": (["programme_id"], ["programme_name", "acronym", "module_name", "level_name"]),
+    "semester": (SEMESTER_KEY, ["programme_name", "semester_seq"]),
+    "course": (["course_id"], ["course_key", "course"]),
+    "staff": (["staff_id"], ["holder_key", "first_name", "last_name", "title", "teaching_title"]),
+    "semester_course": (_PLACEMENT_IN_YEAR, ["course_key", "mandatory"]),
 }
 
 
-def _node_findings(staged: DataFrame, tables: Sequence[str]) -> DataFrame:
-    per_table = [
-        F.concat(*[flat_map(F.col(NODES_OF[name]), check) for check in _NODE_CHECKS[name]])
-        for name in tables
+def _finding(table: str, key: list[str], details: list[str], problem: str) -> list[Column | str]:
+    return [
+        *DOCUMENT,
+        F.lit(table).alias("table_name"),
+        F.lit(", ".join(key)).alias("field_name"),
+        F.to_json(F.struct(*key, *details), {"ignoreNullFields": "false"}).alias("value_text"),
+        F.lit(problem).alias("problem"),
     ]
-    by_name = F.map_from_arrays(F.lit(list(tables)), F.array(*per_table))
-    return (
-        staged.select(*flatten.DOCUMENT, F.explode(by_name).alias("table_name", "findings"))
-        .select(*flatten.DOCUMENT, "table_name", F.inline("findings"))
-        .groupBy(_FINDING)
-        .agg(F.count("*").alias("occurrences"))
-    )
-
-
-def _repeated_placements(staged: DataFrame) -> DataFrame:
-    """One finding per repeated key, under the last document that has it."""
-    counted = (
-        flatten.placement_records(staged)
-        .dropna(subset=PLACEMENT_KEY)
-        .groupBy(PLACEMENT_KEY)
-        .agg(F.max("doc_seq").alias("doc_seq"), (F.count("*") - 1).alias("occurrences"))
-    )
-    key = PLACEMENT_KEY[1:]
-    finding = misfits.finding(", ".join(key), F.to_json(F.struct(*key)), "repeated_key")
-    repeated = counted.where(F.col("occurrences") > 0).withColumn("finding", finding)
-    table_name = F.lit("semester_course").alias("table_name")
-    return repeated.select(*flatten.DOCUMENT, table_name, "finding.*", "occurrences")
+
+
+def _findings(staged: DataFrame, incoming: Incoming, tables: Sequence[str]) -> Iterator[DataFrame]:
+    once = F.lit(1).alias("occurrences")
+    bindings = [binding for binding in _BINDINGS if binding.table in tables]
+    if bindings:
+        yield misfits.find(staged, bindings).select("*", once)
+    for table, (key, details) in _KEYS_AND_DETAILS.items():
+        if table in tables:
+            rows = getattr(incoming, NODES_OF[table]).where(any_null(key))
+            yield rows.select(*_finding(table, key, details, "null_key"), once)
+    if "semester_course" in tables:
+        # A repeated key is one finding, under the last document that has it.
+        keyed = incoming.placements.groupBy("academic_year", *_PLACEMENT_IN_YEAR)
+        counted = keyed.agg(F.max("doc_seq").alias("doc_seq"), (F.count("*") - 1).alias("occurrences"))
+        finding = _finding("semester_course", _PLACEMENT_IN_YEAR, [], "repeated_key")
+        yield counted.dropna().where(F.col("occurrences") > 0).select(*finding, "occurrences")
 
 
 class Quarantine:
@@ -118,13 +83,10 @@ class Quarantine:
 
     def keep_rejected_documents(self, staged: DataFrame) -> None:
         rejected = staged.where(F.col("rejection").isNotNull()).drop(*NODES_OF.values())
-        append_if_absent(rejected, self._documents, flatten.DOCUMENT)
-
-    def keep_findings(self, staged: DataFrame, tables: Sequence[str]) -> None:
-        checked = [name for name in tables if name in _NODE_CHECKS]
-        if not checked:
-            return
-        findings = [_node_findings(staged, checked)]
-        if "semester_course" in tables:
-            findings.append(_repeated_placements(staged))
-        append_if_absent(union_all(findings), self._findings, _FINDING)
+        append_if_absent(rejected, self._documents, DOCUMENT)
+
+    def keep_findings(self, staged: DataFrame, incoming: Incoming, tables: Sequence[str]) -> None:
+        findings = list(_findings(staged, incoming, tables))
+        if findings:
+            totals = union_all(findings).groupBy(_FINDING).agg(F.sum("occurrences").alias("occurrences"))
+            append_if_absent(totals, self._findings, _FINDING)

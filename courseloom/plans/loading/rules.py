@@ -83,13 +83,12 @@ def new_offerings(offerings: DataFrame, stored: Catalog, planned: Catalog) -> Da
     return counted.join(stored.read("course_year"), OFFERING_KEY, "anti")
 
 
-def new_staff(entries: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
+def new_staff(holders: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
     """Each year keeps the last entry per holder key. The earliest year describes the lecturer."""
-    survivors = keep_last(entries, ["academic_year", "key"], ["doc_seq", "entry_no"])
-    details = shape.holder_columns(F.col("value"))
-    people = survivors.withColumns({**details, "earliness": -F.col("academic_year").cast("bigint")})
+    survivors = keep_last(holders, ["academic_year", "holder_key"], ["doc_seq", "entry_no"])
+    earliness = -F.col("academic_year").cast("bigint")
+    identified = survivors.dropna(subset="staff_id").withColumn("earliness", earliness)
     order = ["earliness", "doc_seq", "entry_no"]
-    identified = people.select(*details, *order).dropna(subset="staff_id")
     described = keep_last(identified, ["staff_id"], order).drop(*order)
     return null_if_too_long(described.join(stored.read("staff"), "staff_id", "anti"))
 
@@ -107,8 +106,8 @@ def new_hours(offerings: DataFrame, stored: Catalog, planned: Catalog) -> DataFr
 def new_holders(offerings: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
     """A holder who is not on the staff, even after this load, is left out."""
     key = [*OFFERING_KEY, "staff_id"]
-    staff_ids = F.array_distinct(shape.holders_of(F.col("course"))["staff_id"])
-    named = offerings.select(*OFFERING_KEY, F.explode(staff_ids).alias("staff_id")).dropna()
+    staff_ids = shape.staff_ids_of(F.col("course"))
+    named = offerings.select(*OFFERING_KEY, F.explode(staff_ids).alias("staff_id"))
     absent = named.join(views.held_offerings(stored), key, "anti")
     return _with_offering_id(absent.join(planned.read("staff"), "staff_id", "semi"), planned)
 

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions import json_text, json_walk
-from courseloom.functions.arrays import flat_map
+from courseloom.functions.json_reader import EACH, Path, owners_of, record, under
 from courseloom.operators.unnest import unnest
 from courseloom.plans.documents import flatten, shape
+from courseloom.plans.documents.search import NESTED_KINDS
 from courseloom.workspace import materialize
 
 # The kind of node that each table is filled from: an array column of the staged documents.
@@ -21,14 +21,19 @@ NODES_OF = {
     "semester_year": "semesters",
     "course": "placements",
     "course_year": "placements",
-    "staff": "holder_entries",
+    "staff": "holders",
     "course_hours": "placements",
     "course_holder": "placements",
     "semester_course": "placements",
 }
 
-# These nodes count wherever their JSON key stands, also in drafts and prerequisites.
-_SEARCHED_KEYS = {"levels": "razina", "teaching_types": "satnica", "holder_entries": "nositelji"}
+# What a table takes from a placement's course record, besides the id.
+_COURSE_KEYS_OF = {
+    "course": shape.COURSE_VALUES,
+    "course_year": ("erasmus",),
+    "course_hours": (shape.HOURS,),
+    "course_holder": (shape.HOLDERS,),
+}
 
 
 @dataclass(frozen=True)
@@ -41,55 +46,59 @@ class Incoming:
     programmes: DataFrame | None = None
     semesters: DataFrame | None = None
     placements: DataFrame | None = None
-    holder_entries: DataFrame | None = None
+    holders: DataFrame | None = None
+
+
+def _paths(tables: Sequence[str]) -> dict[str, Path]:
+    # Levels, teaching types and staff count wherever they stand, also in drafts and prerequisites.
+    anywhere = owners_of("razina", shape.HOURS, shape.HOLDERS)
+    entry = EACH.of_any_kind()
+    holder = entry.key_as("holder_key").value_as("holder", record(*shape.HOLDER_KEYS))
+    paths = {
+        "levels": (anywhere, under("razina").of_any_kind().value_as("level", record("_kind", "_text"))),
+        "teaching_types": (anywhere, under(shape.HOURS), entry.key_as("type_acronym")),
+        "holders": (anywhere, under(shape.HOLDERS), holder),
+        "programmes": shape.PROGRAMMES,
+        "semesters": shape.SEMESTERS,
+        "placements": shape.placements(*[k for name in tables for k in _COURSE_KEYS_OF.get(name, ())]),
+    }
+    return {NODES_OF[name]: paths[NODES_OF[name]] for name in tables if name in NODES_OF}
 
 
-def _matches(nodes: str) -> Column:
-    return F.filter("matches", lambda match: match["key"] == _SEARCHED_KEYS[nodes])["value"]
+def stage(documents: DataFrame, tables: Sequence[str], folder: str | None = None) -> DataFrame:
+    """One row per document with the nodes that the tables need. Only rejected texts are kept."""
+    parsed = flatten.parse(documents, **_paths(tables))
+    rejected_text = F.when(F.col("rejection").isNotNull(), F.col("doc"))
+    return materialize(parsed.withColumn("doc", rejected_text), "documents", folder)
 
 
-def _node_arrays() -> dict[str, Column]:
-    level_values = F.filter(_matches("levels"), lambda value: ~json_text.is_nested(value))
-    hours_maps = F.array_distinct(F.filter(_matches("teaching_types"), json_text.is_object))
-    return {
-        "levels": F.array_distinct(F.transform(level_values, json_text.text)),
-        "teaching_types": F.array_distinct(flat_map(hours_maps, F.json_object_keys)),
-        "programmes": F.transform("programmes", lambda node: node.dropFields("children")),
-        "semesters": F.transform("semesters", lambda node: node.dropFields("fields")),
-        "placements": F.col("placements"),
-        "holder_entries": flat_map(
-            _matches("holder_entries"), lambda value: json_text.record_entries(value, shape.HOLDER)
-        ),
-    }
+def _levels(staged: DataFrame) -> DataFrame:
+    scalars = staged.select(F.inline("levels")).where(~F.col("level._kind").isin(*NESTED_KINDS))
+    return scalars.select(F.col("level._text").alias("level_name"))
 
 
-def stage(documents: DataFrame, tables: Sequence[str], folder: str) -> DataFrame:
-    """One row per document with the nodes that the tables need. Only rejected texts are kept."""
-    needed = {NODES_OF[name] for name in tables if name in NODES_OF}
-    parsed = flatten.parse(documents)
-    keys = [key for nodes, key in _SEARCHED_KEYS.items() if nodes in needed]
-    if keys:
-        parsed = parsed.withColumn("matches", json_walk.find_in_objects(F.col("root"), keys))
-    staged = parsed.select(
-        *documents.drop("doc").columns,
-        "rejection",
-        F.when(F.col("rejection").isNotNull(), F.col("doc")).alias("doc"),
-        *[array.alias(nodes) for nodes, array in _node_arrays().items() if nodes in needed],
-    )
-    return materialize(staged, "documents", folder)
+def _teaching_types(staged: DataFrame) -> DataFrame:
+    return staged.select(F.inline("teaching_types"))
+
+
+def _holders(staged: DataFrame) -> DataFrame:
+    listed = unnest(staged, "holders", "entry_no", *flatten.DOCUMENT)
+    return listed.withColumns(shape.holder_columns(F.col("holder"))).drop("holder")
+
+
+_ROWS_OF = {
+    "levels": _levels,
+    "teaching_types": _teaching_types,
+    "holders": _holders,
+    "programmes": flatten.programmes,
+    "semesters": flatten.semesters,
+    "placements": flatten.placement_records,
+}
 
 
 def incoming_rows(staged: DataFrame) -> Incoming:
     """Flatten whatever nodes were staged."""
-    readers = {
-        "levels": lambda: staged.select(F.explode("levels").alias("level_name")),
-        "teaching_types": lambda: staged.select(F.explode("teaching_types").alias("type_acronym")),
-        "programmes": lambda: flatten.programmes(staged),
-        "semesters": lambda: flatten.semesters(staged),
-        "placements": lambda: flatten.placement_records(staged),
-        "holder_entries": lambda: unnest(staged, "holder_entries", "entry_no", *flatten.DOCUMENT),
-    }
     return Incoming(
         years=staged.where(F.col("rejection").isNull()).select("academic_year"),
-        **{nodes: read() for nodes, read in readers.items() if nodes in staged.columns},
+        **{nodes: rows(staged) for nodes, rows in _ROWS_OF.items() if nodes in staged.columns},
     )

@@ -61,7 +61,7 @@ def replace_placements(documents: DataFrame, store: ParquetStore, year: int) ->
     ``operation``. Running again after a failure applies what is left; after success, nothing.
     """
     with scratch_folder(store.spark, "reload") as scratch:
-        staged = staging.stage(views.of_year(documents, year), ["programme", "semester_course"], scratch)
+        staged = staging.stage(views.of_year(documents, year), ["programme", "course"], scratch)
         programmes = flatten.programmes(staged)
         newest = summarize_for_join(programmes, ["programme_id"], doc_seq=F.max("doc_seq"))
         delivered = flatten.placement_records(staged).join(newest, newest.columns, "semi")

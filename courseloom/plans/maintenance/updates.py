@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseloom.operators.dedup import keep_first, keep_last
-from courseloom.plans.documents import flatten
+from courseloom.plans.documents import flatten, shape
 from courseloom.plans.loading import rules
 from courseloom.sources.store import ParquetStore
 from courseloom.workspace import materialize
@@ -15,7 +15,7 @@ def upsert_courses(documents: DataFrame, store: ParquetStore) -> DataFrame:
 
     Returns the merged table with each row's ``outcome`` and ``source_year``.
     """
-    placements = flatten.placement_records(documents).dropna(subset="course_id")
+    placements = flatten.placement_records(documents, *shape.COURSE_VALUES).dropna(subset="course_id")
     age = (-F.col("academic_year").cast("bigint")).alias("age")
     records = placements.select("course_id", "course", *flatten.LOAD_ORDER, age)
     newest = rules.course_rows(keep_first(records, ["course_id"], ["age", "doc_seq", "placement_no"]))

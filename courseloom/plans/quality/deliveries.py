@@ -3,85 +3,116 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions import json_text
-from courseloom.functions.arrays import count_repeated, count_where, flat_map
+from courseloom.functions.arrays import count_repeated, count_where, map_of
+from courseloom.functions.json_reader import (
+    EACH,
+    EACH_NUMBERED,
+    TEXT,
+    entries,
+    record,
+    under,
+    without_columns,
+)
 from courseloom.operators.constraints import key_violations
 from courseloom.plans.documents import flatten, shape
 from courseloom.plans.quality import misfits
 from courseloom.plans.views import OFFERING_KEY
 
-_KEY_PARTS = {"programme_id": "bigint", "semester_no": "int", "course_id": "bigint"}
+_BINDINGS = (
+    *misfits.BINDINGS,
+    misfits.Binding("Info.razina", "programmes.programme.Info.razina", "level", "level_name"),
+)
 
+_HOLDER_LISTS = (*without_columns(shape.placements()), under(shape.HOLDERS))
 
-def _misfits() -> Column:
-    return F.concat(
-        flat_map(F.col("programmes"), misfits.of_programme),
-        flat_map(F.col("semesters"), misfits.of_semester),
-        flat_map(F.col("placements"), misfits.of_placement),
+# A key is an array of ids. Its length says whose key it is.
+_TABLE_BY_KEY_LENGTH = ["programme", "semester", "semester_course"]
+
+
+def _parse_values(documents: DataFrame) -> DataFrame:
+    return flatten.parse(
+        documents,
+        programmes=shape.PROGRAMMES,
+        semesters=shape.SEMESTERS,
+        placements=shape.placements(*shape.COURSE_VALUES, shape.HOURS),
+        holders=(*_HOLDER_LISTS, EACH.value_as("holder", record(*shape.HOLDER_KEYS))),
     )
 
 
-def _keys_of(nodes: str, table_name: str, parts: list[str]) -> Column:
-    def key(node: Column) -> Column:
-        values = [
-            (node[part] if part in parts else F.lit(None).cast(data_type)).alias(part)
-            for part, data_type in _KEY_PARTS.items()
-        ]
-        incomplete = F.array_contains(F.array(*[node[part].isNull() for part in parts]), True)
-        return F.struct(F.lit(table_name).alias("table_name"), *values, incomplete.alias("incomplete"))
+def _programme_key(node: Column) -> Column:
+    return F.array(shape.read_id(node["programme"]["Info"]["ISVU"]))
+
+
+def _semester_key(node: Column) -> Column:
+    return F.array_append(_programme_key(node), shape.read_count(node["semester"]["semester"]))
 
-    return F.transform(nodes, key)
+
+def _placement_key(node: Column) -> Column:
+    return F.array_append(_semester_key(node), shape.read_id(node["course"]["ISVU"]))
 
 
 def _keys() -> Column:
-    """The key of every programme, semester and placement of a document."""
+    """The key of every programme, semester and placement of a parsed document."""
     return F.concat(
-        _keys_of("programmes", "programme", ["programme_id"]),
-        _keys_of("semesters", "semester", ["programme_id", "semester_no"]),
-        _keys_of("placements", "semester_course", ["programme_id", "semester_no", "course_id"]),
+        F.transform("programmes", _programme_key),
+        F.transform("semesters", _semester_key),
+        F.transform("placements", _placement_key),
     )
 
 
+def _is_incomplete(key: Column) -> Column:
+    return F.exists(key, F.isnull)
+
+
 def misfit_values(documents: DataFrame) -> DataFrame:
     """Per document, field and value: the unreadable numbers and the overlong texts."""
-    found = flatten.parse(documents).select("doc_seq", F.inline(_misfits()))
-    return found.groupBy(found.columns).agg(F.count("*").alias("occurrences"))
+    found = misfits.find(_parse_values(documents), _BINDINGS)
+    by_value = found.groupBy("doc_seq", "field_name", "value_text", "problem")
+    return by_value.agg(F.count("*").alias("occurrences"))
 
 
 def broken_keys(documents: DataFrame) -> DataFrame:
     """The programme, semester and placement keys that hold a null or occur twice in a year."""
-    keys = flatten.parse(documents).select("academic_year", F.inline(_keys()))
-    key = ["table_name", "academic_year", *_KEY_PARTS, "incomplete"]
-    return key_violations(keys, key, incomplete=F.col("incomplete")).drop("incomplete")
+    parsed = flatten.parse(
+        documents,
+        programmes=shape.PROGRAMMES,
+        semesters=shape.SEMESTERS,
+        placements=shape.placements(),
+    )
+    keys, key = parsed.select("academic_year", F.explode(_keys()).alias("key")), F.col("key")
+    return key_violations(keys, keys.columns, incomplete=_is_incomplete(key)).select(
+        F.element_at(F.lit(_TABLE_BY_KEY_LENGTH), F.array_size(key)).alias("table_name"),
+        "academic_year",
+        F.get(key, 0).alias("programme_id"),
+        F.get(key, 1).cast("int").alias("semester_no"),
+        F.get(key, 2).alias("course_id"),
+        "problem",
+        "row_count",
+    )
 
 
 def missing_fields(documents: DataFrame) -> DataFrame:
     """Per document, how many nodes lack each required key. A null value is not a missing key."""
+    fields = entries(TEXT)
+    parsed = flatten.parse(
+        documents,
+        programmes=(EACH, EACH.key_as("key")),
+        infos=(EACH, EACH, under("Info").value_as("fields", fields)),
+        semesters=(EACH, EACH, EACH_NUMBERED.value_as("fields", fields)),
+        holders=(*_HOLDER_LISTS, EACH.value_as("fields", fields)),
+    )
 
-    def missing(required: tuple[str, ...], fields: Column) -> Column:
-        return F.array_except(F.lit(list(required)), F.map_keys(fields))
-
-    def of_programme(programme: Column) -> Column:
-        inside = F.transform(
-            missing(shape.INFO_KEYS, programme["info"]), lambda key: F.concat(F.lit("Info."), key)
-        )
-        return F.coalesce(inside, F.lit(["Info"]))
-
-    def of_semester(semester: Column) -> Column:
-        return F.when(semester["has_number"], F.array()).otherwise(F.lit(["semester"]))
-
-    def of_placement(placement: Column) -> Column:
-        listed = F.map_values(json_text.fields(placement["course"]["nositelji"], levels=2))
-        holders = F.coalesce(F.array_compact(listed), F.array())
-        return flat_map(holders, lambda holder: missing(shape.HOLDER_KEYS, holder))
+    def lacking(nodes: str, key: str) -> Column:
+        return count_where(F.col(nodes), lambda node: ~F.array_contains(node["fields"]["key"], key))
 
-    names = F.concat(
-        flat_map(F.col("programmes"), of_programme),
-        flat_map(F.col("semesters"), of_semester),
-        flat_map(F.col("placements"), of_placement),
-    )
-    found = flatten.parse(documents).select("doc_seq", F.explode(names).alias("field_name"))
-    return found.groupBy("doc_seq", "field_name").agg(F.count("*").alias("missing_count"))
+    counts = {
+        "Info": F.array_size("programmes") - F.array_size("infos"),
+        **{f"Info.{key}": lacking("infos", key) for key in shape.INFO_KEYS},
+        "semester": lacking("semesters", "semester"),
+        **{key: lacking("holders", key) for key in shape.HOLDER_KEYS},
+    }
+    missing = parsed.select("doc_seq", F.explode(map_of(counts)).alias("field_name", "missing_count"))
+    return missing.where(F.col("missing_count") > 0)
 
 
 def judge(documents: DataFrame) -> DataFrame:
@@ -89,13 +120,12 @@ def judge(documents: DataFrame) -> DataFrame:
 
     Each document is judged alone, inside its own row, so nothing is shuffled.
     """
-    keys = F.col("keys")
     counts = {
-        "null_keys": count_where(keys, lambda key: key["incomplete"]),
-        "repeated_keys": count_repeated(F.filter(keys, lambda key: ~key["incomplete"])),
-        "misfit_values": F.array_size(_misfits()).cast("bigint"),
+        "null_keys": count_where(F.col("keys"), _is_incomplete),
+        "repeated_keys": count_repeated(F.filter("keys", lambda key: ~_is_incomplete(key))),
+        "misfit_values": misfits.count(_BINDINGS),
     }
-    counted = flatten.parse(documents).withColumn("keys", _keys()).withColumns(counts)
+    counted = _parse_values(documents).withColumn("keys", _keys()).withColumns(counts)
     is_valid = F.col("rejection").isNull()
     accepted = is_valid & (F.greatest(*counts) == 0)
     return counted.select(
@@ -106,21 +136,23 @@ def judge(documents: DataFrame) -> DataFrame:
 def copy_conflicts(documents: DataFrame) -> DataFrame:
     """The fields on which a year's copies of a course disagree, which first-wins would hide."""
     course = F.col("course")
-    staff_ids = F.array_distinct(F.array_compact(shape.holders_of(course)["staff_id"]))
+    hours = F.transform(
+        course[shape.HOURS], lambda entry: entry.withField("value", shape.read_count(entry["value"]))
+    )
     comparable = {
-        "naziv": F.col("course_name"),
-        "ECTS": F.col("ects").cast("string"),
-        "satnica": F.to_json(F.sort_array(shape.hours_of(course))),
-        "nositelji": F.to_json(F.sort_array(staff_ids)),
+        "naziv": course["naziv"],
+        "ECTS": shape.read_credits(course["ECTS"]).cast("string"),
+        shape.HOURS: F.to_json(F.sort_array(hours)),
+        shape.HOLDERS: F.to_json(F.sort_array(shape.staff_ids_of(course))),
     }
-    values = F.map_from_arrays(F.lit(list(comparable)), F.array(*comparable.values()))
-    fields = (
-        flatten.placements(documents)
-        .dropna(subset="course_id")
-        .select("course_id", *flatten.LOAD_ORDER, F.explode(values).alias("field_name", "value"))
+    # Most copies are identical, so they are merged before their fields are read and compared.
+    placements = flatten.placement_records(documents, *comparable).dropna(subset="course_id")
+    spellings = placements.groupBy(*OFFERING_KEY, "course").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_seq", "placement_no")).alias("first_seen")
     )
+    fields = spellings.select("*", F.explode(map_of(comparable)).alias("field_name", "value"))
     variants = fields.groupBy(*OFFERING_KEY, "field_name", "value").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_seq", "placement_no")).alias("first_seen")
+        F.sum("copies").alias("copies"), F.min("first_seen").alias("first_seen")
     )
     conflicts = variants.groupBy(*OFFERING_KEY, "field_name").agg(
         F.count("*").alias("variants"),

@@ -1,104 +1,81 @@
-"""Find the values of a document node that do not fit the column they are bound for.
+"""Find delivered values that do not fit the column they are bound for. A null always fits."""
 
-Each function takes one node and returns an array of ``(field_name, value_text, problem)``. A
-missing or null value always fits.
-"""
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions import json_text
-from courseloom.functions.arrays import flat_map
-from courseloom.functions.json_text import text
-from courseloom.plans.documents import shape
-from courseloom.schema import WIDTHS
+from courseloom.plans.documents import flatten, shape
+from courseloom.schema import TABLES, WIDTHS, Field
 
+_READERS = {"bigint": shape.read_id, "int": shape.read_count, "decimal(3,1)": shape.read_credits}
 
-def finding(field_name: str, value_text: Column, problem: str) -> Column:
-    """One element of the arrays that this module returns."""
-    return F.struct(
-        F.lit(field_name).alias("field_name"),
-        value_text.alias("value_text"),
-        F.lit(problem).alias("problem"),
-    )
 
+@dataclass(frozen=True)
+class Binding:
+    """A JSON field, the array of its ``values`` in a parsed document, and its target column."""
 
-def _unreadable(field_name: str, value: Column, number: Column) -> Column:
-    misfit = number.isNull() & text(value).isNotNull()
-    return F.when(misfit, finding(field_name, text(value), "unreadable"))
+    field_name: str
+    values: str
+    table: str
+    column: str
 
+    @property
+    def target(self) -> Field:
+        return next(field for field in TABLES[self.table].fields if field.name == self.column)
 
-def _too_long(field_name: str, content: Column, column: str) -> Column:
-    return F.when(F.length(content) > WIDTHS[column], finding(field_name, content, "too_long"))
 
+BINDINGS = (
+    Binding("Info.ISVU", "programmes.programme.Info.ISVU", "programme", "programme_id"),
+    Binding("Info.studij", "programmes.programme.Info.studij", "programme", "programme_name"),
+    Binding("Info.akronim", "programmes.programme.Info.akronim", "programme", "acronym"),
+    Binding("Info.modul", "programmes.programme.Info.modul", "programme", "module_name"),
+    Binding("semester", "semesters.semester.semester", "semester", "semester_no"),
+    Binding("ISVU", "placements.course.ISVU", "course", "course_id"),
+    Binding("PMkod", "placements.course.PMkod", "course", "course_code"),
+    Binding("naziv", "placements.course.naziv", "course", "course_name"),
+    Binding("ECTS", "placements.course.ECTS", "course", "ects"),
+    Binding("erasmus", "placements.course.erasmus", "course_year", "erasmus_students"),
+    Binding("satnica.key", "flatten(placements.course.satnica).key", "course_hours", "type_acronym"),
+    Binding("satnica.value", "flatten(placements.course.satnica).value", "course_hours", "contact_hours"),
+    Binding("userID", "holders.holder.userID", "staff", "staff_id"),
+    Binding("firstName", "holders.holder.firstName", "staff", "first_name"),
+    Binding("lastName", "holders.holder.lastName", "staff", "last_name"),
+    Binding("title", "holders.holder.title", "staff", "title"),
+    Binding("teachingTitle", "holders.holder.teachingTitle", "staff", "teaching_title"),
+)
 
-def _found(*checks: Column) -> Column:
-    return F.array_compact(F.array(*checks))
 
+def _misfits_among(binding: Binding) -> Column:
+    target = binding.target
 
-def of_level(level_name: Column) -> Column:
-    return _found(_too_long("razina", level_name, "level_name"))
+    def is_misfit(text: Column) -> Column:
+        if target.width:
+            return F.length(text) > target.width
+        return text.isNotNull() & _READERS[target.data_type](text).isNull()
 
+    return F.filter(F.expr(binding.values), is_misfit)
 
-def of_teaching_type(type_acronym: Column) -> Column:
-    return _found(_too_long("satnica.key", type_acronym, "type_acronym"))
 
+def count(bindings: Sequence[Binding]) -> Column:
+    """The number of a parsed document's values that do not fit."""
+    return F.array_size(F.concat(*map(_misfits_among, bindings))).cast("bigint")
 
-def of_programme(programme: Column) -> Column:
-    info = programme["info"]
-    return _found(
-        _unreadable("Info.ISVU", info["ISVU"], programme["programme_id"]),
-        _too_long("Info.studij", text(info["studij"]), "programme_name"),
-        _too_long("Info.akronim", text(info["akronim"]), "acronym"),
-        _too_long("Info.modul", text(info["modul"]), "module_name"),
-        _too_long("Info.razina", text(info["razina"]), "level_name"),
-    )
 
-
-def of_semester(semester: Column) -> Column:
-    return _found(_unreadable("semester", semester["semester"], semester["semester_no"]))
-
-
-def of_course(placement: Column) -> Column:
-    course = placement["course"]
-    return _found(
-        _unreadable("ISVU", course["ISVU"], placement["course_id"]),
-        _unreadable("ECTS", course["ECTS"], shape.read_credits(course["ECTS"])),
-        _too_long("naziv", text(course["naziv"]), "course_name"),
-        _too_long("PMkod", text(course["PMkod"]), "course_code"),
-    )
-
-
-def of_offering(placement: Column) -> Column:
-    students = placement["course"]["erasmus"]
-    return _found(_unreadable("erasmus", students, shape.read_count(students)))
-
-
-def of_hours(placement: Column) -> Column:
-    def of_entry(entry: Column) -> Column:
-        return _found(
-            _too_long("satnica.key", entry["key"], "type_acronym"),
-            _unreadable("satnica.value", entry["value"], shape.read_count(entry["value"])),
+def find(parsed: DataFrame, bindings: Sequence[Binding]) -> DataFrame:
+    """One row per value that does not fit, with the ``problem``: too long or unreadable."""
+    per_field = [
+        F.struct(
+            F.lit(binding.table).alias("table_name"),
+            F.lit(binding.field_name).alias("field_name"),
+            _misfits_among(binding).alias("value_text"),
+            F.lit("too_long" if binding.target.width else "unreadable").alias("problem"),
         )
-
-    return flat_map(json_text.entries(placement["course"]["satnica"]), of_entry)
-
-
-def of_holder(entry: Column) -> Column:
-    holder = entry["value"]
-    return _found(
-        _unreadable("userID", holder["userID"], shape.read_id(holder["userID"])),
-        _too_long("firstName", text(holder["firstName"]), "first_name"),
-        _too_long("lastName", text(holder["lastName"]), "last_name"),
-        _too_long("title", text(holder["title"]), "title"),
-        _too_long("teachingTitle", text(holder["teachingTitle"]), "teaching_title"),
-    )
-
-
-def of_placement(placement: Column) -> Column:
-    holders = json_text.records(placement["course"]["nositelji"], shape.HOLDER)
-    own = F.concat(of_course(placement), of_offering(placement), of_hours(placement))
-    return F.concat(own, flat_map(holders, of_holder))
+        for binding in bindings
+    ]
+    fields = parsed.select(*flatten.DOCUMENT, F.inline(F.array(per_field)))
+    return fields.withColumn("value_text", F.explode("value_text"))
 
 
 def fits(column: str) -> Column:

@@ -68,7 +68,7 @@ def programme_curriculum(
     return row_differences(
         _PLACEMENT_COLUMNS,
         sql=of_year(views.curriculum(catalog), year).where(F.col("acronym") == acronym),
-        json=flatten.placements(flatten.with_acronym(of_year(documents, year), acronym)),
+        json=flatten.placements_with_acronym(of_year(documents, year), acronym),
     )
 
 

@@ -10,7 +10,7 @@ described by its first placement. :mod:`courseloom.plans.reports.differences` sh
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions import arrays, json_text, numbers
+from courseloom.functions import numbers
 from courseloom.operators.dedup import keep_first, keep_last
 from courseloom.operators.numbering import number_rows
 from courseloom.plans.documents import flatten, shape
@@ -28,7 +28,7 @@ def _numbered(rows: DataFrame, order: list[Column | str], columns: list[str]) ->
 
 def holder_counts(documents: DataFrame) -> DataFrame:
     """Per year and lecturer: the ``course_count`` and the names of the last mention."""
-    mentions = flatten.holders(course_index(documents), "academic_year", "first_seen")
+    mentions = flatten.holders(course_index(documents, shape.HOLDERS), "academic_year", "first_seen")
     sequence = ["first_seen", "holder_no"]
     counted = keep_last(
         mentions.select("academic_year", "staff_id", "first_name", "last_name", *sequence),
@@ -42,8 +42,9 @@ def holder_counts(documents: DataFrame) -> DataFrame:
 
 def held_courses(documents: DataFrame, surname: str) -> DataFrame:
     """Per year and course id: the first record that has a holder with the surname."""
-    held = course_index(documents).where(shape.is_held_by(F.col("course"), surname))
-    records = held.select(*OFFERING_KEY, "course_name", "first_seen")
+    index = course_index(documents, "naziv", shape.HOLDERS)
+    held = index.where(shape.is_held_by(F.col("course"), surname))
+    records = held.select(*OFFERING_KEY, F.col("course.naziv").alias("course_name"), "first_seen")
     return keep_first(records, OFFERING_KEY, ["first_seen"])
 
 
@@ -52,10 +53,10 @@ def course_hours(documents: DataFrame) -> DataFrame:
 
     No hours are 0 hours, but one unreadable entry makes the total unknown.
     """
-    records = course_index(documents).select(
+    records = course_index(documents, "ECTS", shape.HOURS).select(
         *OFFERING_KEY,
-        numbers.read_double(json_text.text(F.col("course.ECTS"))).alias("ects"),
-        arrays.total(shape.hours_of(F.col("course"))["contact_hours"]).alias("total_hours"),
+        numbers.read_double(F.col("course.ECTS")).alias("ects"),
+        shape.total_hours(F.col("course")).alias("total_hours"),
         "first_seen",
     )
     return keep_first(records, OFFERING_KEY, ["first_seen"])
@@ -80,18 +81,18 @@ def hours_per_credit(documents: DataFrame) -> DataFrame:
     return _numbered(rated, order, ["course_id", "ects", "total_hours", "hours_per_ects"])
 
 
-def _curriculum(documents: DataFrame, *leading: str) -> DataFrame:
+def _curriculum(placements: DataFrame, *leading: str) -> DataFrame:
     columns = [*_PLACEMENT_COLUMNS, *leading]
-    placements = flatten.placements(documents).select(*flatten.LOAD_ORDER, *columns)
+    placements = placements.select(*flatten.LOAD_ORDER, *columns)
     order = [*leading, "semester_no", F.desc("mandatory"), "doc_seq", "placement_no"]
     return _numbered(materialize(placements, "placements"), order, columns)
 
 
 def programme_curriculum(documents: DataFrame, acronym: str) -> DataFrame:
     """The placements of all programmes with the acronym, by semester, mandatory first."""
-    return _curriculum(flatten.with_acronym(documents, acronym))
+    return _curriculum(flatten.placements_with_acronym(documents, acronym))
 
 
 def full_curriculum(documents: DataFrame) -> DataFrame:
     """All placements by programme name and semester, mandatory first. Nothing is merged."""
-    return _curriculum(documents, "programme_name")
+    return _curriculum(flatten.placements(documents), "programme_name")

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from courseloom.functions.json_reader import EACH, without_columns
 from courseloom.operators.dedup import keep_last
-from courseloom.plans.documents import flatten
+from courseloom.plans.documents import flatten, shape
 from courseloom.plans.loading.loader import load_documents
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.schema import TABLE_NAMES
 from courseloom.sources.store import Store
 
+_PLACEMENT_KEYS = (*without_columns(shape.COURSE_LISTS), EACH.key_as("course_key"))
 _COPY_SALTS = 64
 
 
@@ -41,7 +43,7 @@ def latest_staff(documents: DataFrame) -> DataFrame:
 
 def daily_intake(documents: DataFrame) -> DataFrame:
     """Per day of export and sender: the documents, the rejected ones, and the placements."""
-    dated = flatten.parse(documents.dropna(subset="exported_at"))
+    dated = flatten.parse(documents.dropna(subset="exported_at"), placements=_PLACEMENT_KEYS)
     return dated.groupBy(F.col("exported_at").cast("date").alias("export_day"), "faculty_code").agg(
         F.count("*").alias("documents"),
         F.count("rejection").alias("rejected"),
