@@ -11,6 +11,11 @@ def map_of(values: Mapping[str, object]) -> Column:
     return F.create_map(*[F.lit(part) for entry in values.items() for part in entry])
 
 
+def struct_of(columns: Mapping[str, Column]) -> Column:
+    """A struct of the columns, under their names."""
+    return F.struct(*[column.alias(name) for name, column in columns.items()])
+
+
 def count_where(array: Column, condition: Callable[[Column], Column]) -> Column:
     """The number of elements that meet the condition."""
     return F.array_size(F.filter(array, condition)).cast("bigint")

@@ -1,7 +1,6 @@
 """Combine and compare tables as multisets of rows."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +9,16 @@ _COPIES_PER_CHUNK = 100_000
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more tables that have the same columns."""
-    return reduce(DataFrame.unionByName, tables)
+    """All rows of one or more tables that have the same columns in the same order.
+
+    Halving the list keeps Spark from analysing an ever longer chain once for each table.
+    """
+    tables = list(tables)
+    if len(tables) <= 1:
+        (only,) = tables
+        return only
+    middle = len(tables) // 2
+    return union_all(tables[:middle]).union(union_all(tables[middle:]))
 
 
 def count_differences(columns: Sequence[str], **sides: DataFrame) -> DataFrame:

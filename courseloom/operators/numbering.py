@@ -1,50 +1,61 @@
-"""Number the rows of a table of any size, in order and without gaps."""
+"""Number the rows of a table of any size, in order and without gaps.
 
-from collections.abc import Sequence
+``row_number`` would sort each group, or the whole table, in one task. Here a range sort cuts the
+rows into runs that are numbered in parallel, and each run is then shifted by the sizes of the runs
+before it. The sorted rows are written down first, so a retried task cannot draw other range bounds.
+The sort samples its input: materialize that first if it is costly to compute.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseloom.operators.joins import broadcast_if_small
+from courseloom.operators.multisets import union_all
 from courseloom.workspace import materialize
 
 
+def _sorted_runs(rows: DataFrame, order: Sequence[Column | str], label: str) -> DataFrame:
+    position = {"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(position), label)
+
+
+def _run_sizes(runs: DataFrame, *keys: Column) -> DataFrame:
+    return runs.groupBy(*keys, "_run").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
+
+
 def number_rows(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    name: str,
-    per: Sequence[str] = (),
-    start: int = 1,
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+) -> DataFrame:
+    """Add the column ``name``, counting from ``start``. One number per task is collected."""
+    runs = _sorted_runs(rows, order, name)
+    shifts, last_number = {0: 0}, start - 1
+    for run, size, last_serial in sorted(_run_sizes(runs).collect()):
+        last_number += size
+        shifts[run] = last_number - last_serial
+    by_run = ", ".join(f"{shifts.get(run, 0)}L" for run in range(max(shifts) + 1))
+    return runs.select(*rows.columns, F.expr(f"_serial + array({by_run})[_run]").alias(name))
+
+
+def number_rows_per(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Add the column ``name``, counting from ``start`` by ``order`` within each ``per`` group.
-
-    ``row_number`` would sort each group, or the whole table, in one task. Here a range sort cuts
-    the groups into runs that are numbered in parallel, and each run is then shifted by the sizes
-    of the runs before it. The sorted rows are written down first, so a retried task cannot draw
-    other range bounds. The sort samples its input: materialize it first if it is costly to compute.
-    """
-    runs = materialize(
-        rows.orderBy(*per, *order).select(
-            "*",
-            F.struct(F.lit(True).alias("_any"), *per).alias("_group"),
-            F.spark_partition_id().alias("_run"),
-            F.monotonically_increasing_id().alias("_serial"),
-        ),
-        name,
-    )
-    sizes = runs.groupBy("_group", "_run").agg(
-        F.count("*").alias("size"), F.max("_serial").alias("last_serial")
-    )
-    last_position = F.sum("size").over(Window.partitionBy("_group").orderBy("_run"))
-    shifts = sizes.select("_group", "_run", (last_position - F.col("last_serial")).alias("_shift"))
-    return runs.join(broadcast_if_small(shifts), ["_group", "_run"]).select(
-        *rows.columns, (F.col("_serial") + F.col("_shift") + (start - 1)).alias(name)
-    )
-
-
-def highest_id(id_column: str, first: DataFrame, *others: DataFrame) -> int:
-    """The largest ``id_column`` in any of the tables, or 0 if they have none."""
-    ids = first.select(id_column)
-    for other in others:
-        ids = ids.union(other.select(id_column))
-    return ids.agg(F.coalesce(F.max(id_column), F.lit(0))).first()[0]
+    """Add the column ``name``, counting from 1 within each group, however large a group is."""
+    runs = _sorted_runs(rows, [*keys, *order], name)
+    group = F.struct(*keys).alias("_group")
+    last_number = F.sum("size").over(Window.partitionBy("_group").orderBy("_run"))
+    shifts = _run_sizes(runs, group).select("_group", "_run", (last_number - F.col("last")).alias("_shift"))
+    shifted = runs.select("*", group).join(broadcast_if_small(shifts), ["_group", "_run"])
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def next_ids(tables_by_id: Mapping[str, Sequence[DataFrame]]) -> dict[str, int]:
+    """For each id column, the id after the largest in any of its tables; 1 if they have none."""
+    ids = [
+        table.selectExpr(f"'{id_column}' AS id_column", f"{id_column} AS id")
+        for id_column, tables in tables_by_id.items()
+        for table in tables
+    ]
+    highest = dict(union_all(ids).groupBy("id_column").max("id").collect()) if ids else {}
+    return {id_column: (highest.get(id_column) or 0) + 1 for id_column in tables_by_id}

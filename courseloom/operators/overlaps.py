@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseloom.operators.joins import summarize_for_join
-from courseloom.operators.numbering import number_rows
+from courseloom.operators.numbering import number_rows_per
 from courseloom.workspace import materialize
 
 _ROUNDING_SLACK = 1e-9
@@ -80,7 +80,8 @@ def similar_pairs(
     """
     members = rows.select(*scope, set_id, element).toDF(*scope, "id", "element")
     members = materialize(members, "members")
-    ranked = number_rows(_with_sizes(members, scope), ["frequency", "element"], "rank", [*scope, "id"])
+    rarest_first = ["frequency", "element"]
+    ranked = number_rows_per(_with_sizes(members, scope), [*scope, "id"], rarest_first, "rank")
 
     def could_share(side: str, needed: Column) -> Column:
         remaining = F.col(f"size_{side}") - F.col(f"rank_{side}") + 1

@@ -5,7 +5,9 @@ Flattening is one narrow pass: nothing is shuffled, merged or dropped, except th
 is not valid has no nodes.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.json_reader import Path, read_json
@@ -24,42 +26,31 @@ def parse(documents: DataFrame, **paths: Path) -> DataFrame:
     return parsed.select(*documents.columns, "_parsed.*")
 
 
-def nodes(documents: DataFrame, name: str, path: Path, number: str) -> DataFrame:
-    """One row for each value that a path reaches, with its ``number`` in the document.
-
-    Documents that were parsed earlier, and have the array ``name``, are not parsed again.
-    """
-    parsed = documents if name in documents.columns else parse(documents, **{name: path})
-    return unnest(parsed, name, number, *DOCUMENT)
-
-
-def _read_programme(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(shape.info_columns(F.col("programme.Info"))).drop("programme")
-
-
-def _read_semester(rows: DataFrame) -> DataFrame:
-    number = shape.read_count(F.col("semester.semester"))
-    return _read_programme(rows).withColumn("semester_no", number).drop("semester")
+def nodes(documents: DataFrame, path: Path, number: str) -> DataFrame:
+    """One row for each value that a path reaches, with its ``number`` in the document."""
+    return unnest(parse(documents, nodes=path), "nodes", number, *DOCUMENT)
 
 
-def _read_group(rows: DataFrame) -> DataFrame:
-    group = {"mandatory": F.col("group_kind") == shape.MANDATORY, "group_id": F.col("group.groupID")}
-    return _read_semester(rows).withColumns(group).drop("group_kind", "group")
+def _read_nodes(
+    documents: DataFrame, path: Path, number: str, read: Callable[[DataFrame], dict[str, Column]]
+) -> DataFrame:
+    rows = nodes(documents, path, number)
+    return rows.select(*DOCUMENT, number, *[value.alias(name) for name, value in read(rows).items()])
 
 
 def programmes(documents: DataFrame) -> DataFrame:
     """One row per programme, numbered by ``programme_no`` within its document."""
-    return _read_programme(nodes(documents, "programmes", shape.PROGRAMMES, "programme_no"))
+    return _read_nodes(documents, shape.PROGRAMMES, "programme_no", shape.programme_columns)
 
 
 def semesters(documents: DataFrame) -> DataFrame:
     """One row per semester, numbered by ``semester_seq``, with its programme's columns."""
-    return _read_semester(nodes(documents, "semesters", shape.SEMESTERS, "semester_seq"))
+    return _read_nodes(documents, shape.SEMESTERS, "semester_seq", shape.semester_columns)
 
 
 def groups(documents: DataFrame) -> DataFrame:
     """One row per group, numbered by ``group_no``, with its flag and its semester's columns."""
-    return _read_group(nodes(documents, "groups", shape.GROUPS, "group_no"))
+    return _read_nodes(documents, shape.GROUPS, "group_no", shape.group_columns)
 
 
 def placement_records(documents: DataFrame, *keys: str) -> DataFrame:
@@ -67,8 +58,7 @@ def placement_records(documents: DataFrame, *keys: str) -> DataFrame:
 
     It also has the ``course_key``, the ``course_id``, and a ``course`` record of the JSON ``keys``.
     """
-    rows = _read_group(nodes(documents, "placements", shape.placements(*keys), "placement_no"))
-    return rows.withColumn("course_id", shape.read_id(F.col("course.ISVU")))
+    return _read_nodes(documents, shape.placements(*keys), "placement_no", shape.placement_columns)
 
 
 def placements(documents: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courseloom.operators.numbering import number_rows
+from courseloom.operators.numbering import number_rows_per
 from courseloom.plans.documents import flatten, screening, search, shape
 from courseloom.sources.snapshot import read_documents
 from courseloom.workspace import fresh_path
@@ -142,7 +142,7 @@ def json_collect_records(spark: SparkSession, data_dir: str) -> DataFrame:
     index = search.course_index(read_documents(spark, data_dir), "naziv")
     index = index.withColumn("course_name", F.col("course.naziv"))
     index = index.select("academic_year", "course_key", "first_seen", *content)
-    numbered = number_rows(index, ["first_seen"], "row_no", per=["academic_year"])
+    numbered = number_rows_per(index, ["academic_year"], ["first_seen"], "row_no")
     return numbered.select("academic_year", "course_key", "row_no", *content)
 
 

@@ -17,7 +17,7 @@ NESTED_KINDS = ("object", "array")
 
 
 def _found(documents: DataFrame, *path: Step) -> DataFrame:
-    return flatten.nodes(documents, "found", path, "entry_no")
+    return flatten.nodes(documents, path, "entry_no")
 
 
 def _last_per_key(found: DataFrame, key: str, **aggregates: Column) -> DataFrame:

@@ -15,7 +15,9 @@ Every node is an object; anything else in its place counts as absent. Keys are d
 is never inferred. Leaves arrive as text, because numbers come quoted as often as not.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions import arrays, numbers
@@ -37,12 +39,6 @@ COURSE_VALUES = ("subjectID", "PMkod", "ISVU", "naziv", "ECTS", "erasmus")
 HOURS, HOLDERS = "satnica", "nositelji"
 HOLDER_KEYS = ("userID", "firstName", "lastName", "title", "teachingTitle")
 
-_COURSE_FIELDS = {
-    **dict.fromkeys(COURSE_VALUES, TEXT),
-    HOURS: entries(TEXT),
-    HOLDERS: entries(record(*HOLDER_KEYS)),
-}
-
 PROGRAMMES: Path = (EACH, EACH.value_as("programme", record(Info=record(*INFO_KEYS))))
 SEMESTERS: Path = (*PROGRAMMES, EACH_NUMBERED.value_as("semester", record("semester")))
 GROUPS: Path = (
@@ -52,10 +48,14 @@ GROUPS: Path = (
 )
 COURSE_LISTS: Path = (*GROUPS, under("predmeti"))
 
+# What a path has reached: a struct of the keys and values it named, or a table with those columns.
+Node = Column | DataFrame
+
 
-def each_course(*keys: str) -> Step:
+def each_course(*keys: str, of_holders: Sequence[str] = HOLDER_KEYS) -> Step:
     """From a course list to each ``course_key`` and ``course`` record, with its id and ``keys``."""
-    fields = {key: _COURSE_FIELDS[key] for key in ("ISVU", *keys)}
+    collections = {HOURS: entries(TEXT), HOLDERS: entries(record(*of_holders))}
+    fields = {key: collections.get(key, TEXT) for key in ("ISVU", *keys)}
     return EACH.key_as("course_key").value_as("course", record(**fields))
 
 
@@ -79,8 +79,9 @@ def read_credits(text: Column) -> Column:
     return numbers.read_decimal(text, precision=3, scale=1)
 
 
-def info_columns(info: Column) -> dict[str, Column]:
-    """A programme's id and texts."""
+def programme_columns(node: Node) -> dict[str, Column]:
+    """The id and texts of a programme, or of the programme that a node stands in."""
+    info = node["programme"]["Info"]
     return {
         "programme_id": read_id(info["ISVU"]),
         "programme_name": info["studij"],
@@ -90,6 +91,24 @@ def info_columns(info: Column) -> dict[str, Column]:
     }
 
 
+def semester_columns(node: Node) -> dict[str, Column]:
+    """The programme's columns and the semester's number, which is not its key."""
+    return {**programme_columns(node), "semester_no": read_count(node["semester"]["semester"])}
+
+
+def group_columns(node: Node) -> dict[str, Column]:
+    """The semester's columns and the group's flag and id."""
+    group = {"mandatory": node["group_kind"] == MANDATORY, "group_id": node["group"]["groupID"]}
+    return {**semester_columns(node), **group}
+
+
+def placement_columns(node: Node) -> dict[str, Column]:
+    """The group's columns and the course's key, id and record."""
+    course = node["course"]
+    own = {"course_key": node["course_key"], "course_id": read_id(course["ISVU"]), "course": course}
+    return {**group_columns(node), **own}
+
+
 def course_columns(course: Column) -> dict[str, Column]:
     """A course record's own values, apart from its id."""
     return {

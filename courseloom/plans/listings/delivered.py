@@ -8,7 +8,7 @@ from courseloom.functions import numbers
 from courseloom.functions.json_reader import EACH, TEXT, Step, entries, record
 from courseloom.operators.dedup import keep_first, keep_last
 from courseloom.operators.joins import absent_from
-from courseloom.operators.numbering import number_rows
+from courseloom.operators.numbering import number_rows_per
 from courseloom.plans.documents import flatten, search, shape
 from courseloom.plans.documents.flatten import DOCUMENT, LOAD_ORDER
 from courseloom.plans.loading import rules
@@ -28,7 +28,7 @@ def _placements(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
 
 
 def _nodes(spark: SparkSession, data_dir: str, *path: Step) -> DataFrame:
-    return flatten.nodes(read_documents(spark, data_dir), "nodes", path, "node_no")
+    return flatten.nodes(read_documents(spark, data_dir), path, "node_no")
 
 
 def _occurrences(values: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def programmes_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each year's delivered programmes by name; namesakes stay in order of delivery."""
     programmes = _programmes(spark, data_dir).select(*DOCUMENT, "programme_no", "programme_name")
     order = ["programme_name", *_PROGRAMME_ORDER]
-    return number_rows(materialize(programmes, "programmes"), order, "row_no", ["academic_year"])
+    return number_rows_per(materialize(programmes, "programmes"), ["academic_year"], order, "row_no")
 
 
 def info_field_usage(

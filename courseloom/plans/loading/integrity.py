@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courseloom.operators.constraints import any_null
 from courseloom.operators.multisets import union_all
 from courseloom.schema import TABLES
 from courseloom.sources.store import Catalog
@@ -24,19 +25,26 @@ class Added:
     rows_before: int = 0
 
 
-def _keys(rows: DataFrame, columns: Sequence[str], table_name: str, role: str) -> DataFrame:
-    key = F.array(*[F.col(column).cast("bigint") for column in columns])
-    return rows.select(F.lit(table_name).alias("table_name"), key.alias("key"), F.lit(role).alias("role"))
+def _mention(table_name: str, key: Sequence[str], role: str) -> str:
+    """SQL for one mention of a table's primary key. Every key is one or two integers."""
+    first, second = (*key, "0")[:2]
+    return (
+        f"named_struct('table_name', '{table_name}', 'role', '{role}', "
+        f"'first', bigint({first}), 'second', bigint({second}))"
+    )
 
 
 def _mentions(added: Mapping[str, DataFrame], stored: Catalog) -> Iterator[DataFrame]:
     for name, rows in added.items():
         table = TABLES[name]
-        yield _keys(rows, table.primary_key, name, "new")
-        yield _keys(stored.read(name), table.primary_key, name, "stored")
-        for column, parent in table.references.items():
-            if parent in added:
-                yield _keys(rows.dropna(subset=column), [column], parent, "reference")
+        own = _mention(name, table.primary_key, "new")
+        references = [
+            _mention(parent, [column], "reference")
+            for column, parent in table.references.items()
+            if parent in added
+        ]
+        yield rows.selectExpr(f"inline(array({', '.join([own, *references])}))")
+        yield stored.read(name).selectExpr(f"inline(array({_mention(name, table.primary_key, 'stored')}))")
 
 
 def check_new_rows(added: Mapping[str, DataFrame], stored: Catalog) -> dict[str, Added]:
@@ -46,23 +54,26 @@ def check_new_rows(added: Mapping[str, DataFrame], stored: Catalog) -> dict[str,
     have a parent. Flaws among stored rows are not held against the load. All keys of all tables
     meet in one aggregation, where a join for each constraint would take two dozen shuffles.
     """
-    new, owners = F.col("new"), F.col("new") + F.col("stored")
-    per_key = union_all(_mentions(added, stored)).groupBy("table_name", "key").agg(
-        *[F.count_if(F.col("role") == role).alias(role) for role in ("new", "stored")]
+    per_key = (
+        union_all(_mentions(added, stored))
+        .groupBy("table_name", "first", "second")
+        .agg(*[F.count_if(F.col("role") == role).alias(role) for role in ("new", "stored")])
     )
+    new, owners = F.col("new"), F.col("new") + F.col("stored")
+    incomplete = any_null(["first", "second"])
     per_table = per_key.groupBy("table_name").agg(
         F.sum(new).alias("new_rows"),
         F.sum("stored").alias("stored_rows"),
-        F.count_if((new > 0) & ((owners > 1) | F.exists("key", F.isnull))).alias("bad_keys"),
-        F.count_if(owners == 0).alias("missing_keys"),
+        F.count_if((new > 0) & ((owners > 1) | incomplete)).alias("bad_keys"),
+        F.count_if((owners == 0) & ~incomplete).alias("missing_keys"),
     )
     census = per_table.collect()
     faults = [
-        f"{row.table_name} ({row.bad_keys} null or repeated, {row.missing_keys} referred to but missing)"
+        f"{row.table_name} ({row.bad_keys} null or repeated, {row.missing_keys} missing)"
         for row in census
         if row.bad_keys or row.missing_keys
     ]
     if faults:
-        raise IntegrityError("Nothing was written. Broken keys in " + "; ".join(sorted(faults)))
+        raise IntegrityError("No rows were added. Broken keys in " + "; ".join(sorted(faults)))
     sizes = {row.table_name: (row.new_rows, row.stored_rows) for row in census}
     return {name: Added(rows, *sizes.get(name, ())) for name, rows in added.items()}

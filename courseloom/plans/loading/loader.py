@@ -10,7 +10,7 @@ from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courseloom.operators.numbering import highest_id, number_rows
+from courseloom.operators.numbering import next_ids, number_rows
 from courseloom.plans.loading import rules, staging
 from courseloom.plans.loading.integrity import Added, check_new_rows
 from courseloom.plans.loading.quarantine import Quarantine
@@ -20,22 +20,24 @@ from courseloom.sources.json_files import read_document_files
 from courseloom.sources.store import Catalog, ParquetStore, Store
 from courseloom.workspace import background, materialize
 
-# Each table's rule, and the incoming rows that the rule takes.
 _RULES = {
-    "academic_year": (rules.new_years, "years"),
-    "level": (rules.new_levels, "levels"),
-    "teaching_type": (rules.new_teaching_types, "teaching_types"),
-    "programme": (rules.new_programmes, "programmes"),
-    "semester": (rules.new_semesters, "semesters"),
-    "semester_year": (rules.new_semester_years, "semesters"),
-    "course": (rules.new_courses, "offerings"),
-    "course_year": (rules.new_offerings, "offerings"),
-    "staff": (rules.new_staff, "holders"),
-    "course_hours": (rules.new_hours, "offerings"),
-    "course_holder": (rules.new_holders, "offerings"),
-    "semester_course": (rules.new_placements, "placements"),
+    "academic_year": rules.new_years,
+    "level": rules.new_levels,
+    "teaching_type": rules.new_teaching_types,
+    "programme": rules.new_programmes,
+    "semester": rules.new_semesters,
+    "semester_year": rules.new_semester_years,
+    "course": rules.new_courses,
+    "course_year": rules.new_offerings,
+    "staff": rules.new_staff,
+    "course_hours": rules.new_hours,
+    "course_holder": rules.new_holders,
+    "semester_course": rules.new_placements,
 }
 
+# These rules take only each offering's first placement, which is worked out once for all of them.
+_FROM_FIRST_PLACEMENTS = {"course", "course_year", "course_hours", "course_holder"}
+
 
 class _Planned:
     """The store as it will be. Reading a table waits until its new rows are worked out."""
@@ -52,31 +54,38 @@ class _Planned:
         return rows.union(self.new_rows[name].result().select(rows.columns))
 
 
-def _next_id(stored: Catalog, name: str) -> int:
+def _first_ids(stored: Catalog, tables: list[str]) -> dict[str, int]:
     """Ids that are only referred to are skipped too, or a new row would adopt their orphans."""
-    (id_column,) = TABLES[name].primary_key
-    return highest_id(id_column, *map(stored.read, [name, *children_of(name)])) + 1
-
-
-def _plan_table(name: str, incoming: DataFrame, planned: _Planned) -> DataFrame:
-    table, (rule, _) = TABLES[name], _RULES[name]
-    if not table.generated_id:
-        return materialize(rule(incoming, planned.stored, planned), name)
-    first_id = _next_id(planned.stored, name)
-    rows = rule(incoming, planned.stored, planned)
-    return number_rows(rows, rows.columns, *table.primary_key, start=first_id)
+    return next_ids(
+        {
+            TABLES[name].primary_key[0]: [stored.read(user) for user in (name, *children_of(name))]
+            for name in tables
+            if TABLES[name].generated_id
+        }
+    )
 
 
 def _plan(incoming: staging.Incoming, stored: Catalog, tables: list[str]) -> dict[str, DataFrame]:
-    inputs = {name: _RULES[name][1] for name in tables}
-    available = dict(vars(incoming))
+    """Write down each table's new rows. All tables start at once and wait for what they need."""
     planned = _Planned(stored)
+
+    def plan_table(name: str) -> DataFrame:
+        source = getattr(incoming, staging.SOURCE_OF[name])
+        if name in _FROM_FIRST_PLACEMENTS:
+            source = offerings.result()
+        rows = _RULES[name](source, stored, planned)
+        if not TABLES[name].generated_id:
+            return materialize(rows, name)
+        (id_column,) = TABLES[name].primary_key
+        return number_rows(rows, rows.columns, id_column, first_ids.result()[id_column])
+
     with scratch_folder(stored.spark, "planning") as scratch, background(stored.spark) as start:
-        if "offerings" in inputs.values():
+        first_ids = start(_first_ids, stored, tables)
+        if _FROM_FIRST_PLACEMENTS.intersection(tables):
             firsts = rules.first_placements(incoming.placements)
-            available["offerings"] = materialize(firsts, "offerings", scratch)
+            offerings = start(materialize, firsts, "offerings", scratch)
         for name in tables:
-            planned.new_rows[name] = start(_plan_table, name, available[inputs[name]], planned)
+            planned.new_rows[name] = start(plan_table, name)
     return {name: rows.result() for name, rows in planned.new_rows.items()}
 
 
@@ -109,10 +118,9 @@ def load_documents(
     tables = _parents_first(tables)
     with scratch_folder(store.spark, "staging") as scratch, background(store.spark) as start:
         creation = start(store.create, tables)
-        staged = staging.stage(documents, tables, scratch)
-        start(quarantine.keep_rejected_documents, staged)
-        incoming = staging.incoming_rows(staged)
-        start(quarantine.keep_findings, staged, incoming, tables)
+        incoming = staging.stage(documents, tables, scratch)
+        start(quarantine.keep_rejected_documents, incoming)
+        start(quarantine.keep_findings, incoming, tables)
         creation.result()
         return add_rows(incoming, store, tables)
 

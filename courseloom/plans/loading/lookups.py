@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courseloom.operators.dedup import keep_first
 from courseloom.operators.joins import lookup
-from courseloom.operators.numbering import highest_id, number_rows
+from courseloom.operators.numbering import next_ids, number_rows
 from courseloom.plans.documents import flatten
 from courseloom.plans.loading import staging
 from courseloom.plans.views import OFFERING_KEY, SEMESTER_KEY, TAUGHT_SEMESTER_KEY
@@ -42,8 +42,8 @@ def resolve_semesters(documents: DataFrame, catalog: Catalog, report_path: str)
     spark = documents.sparkSession
     staged = staging.stage(documents, ["programme", "semester"])
     levels = catalog.read("level")
-    programmes = lookup(flatten.programmes(staged), levels, ["level_name"], "level_id", "left")
-    semesters = lookup(flatten.semesters(staged), levels, ["level_name"], "level_id", "left")
+    programmes = lookup(staged.programmes, levels, ["level_name"], "level_id", "left")
+    semesters = lookup(staged.semesters, levels, ["level_name"], "level_id", "left")
     semesters = lookup(semesters, catalog.read("semester"), SEMESTER_KEY, "semester_id", "left")
     semesters = materialize(semesters, "resolved-semesters")
 
@@ -63,6 +63,6 @@ def number_new_offerings(documents: DataFrame, offerings: DataFrame) -> DataFram
     positions = placements.select("course_id", *flatten.LOAD_ORDER)
     firsts = keep_first(positions, OFFERING_KEY, flatten.LOAD_ORDER)
     absent = firsts.join(offerings, OFFERING_KEY, "anti")
-    first_id = highest_id("course_year_id", offerings) + 1
+    first_id = next_ids({"course_year_id": [offerings]})["course_year_id"]
     numbered = number_rows(absent, flatten.LOAD_ORDER, "course_year_id", start=first_id)
     return numbered.select(*OFFERING_KEY, "course_year_id")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from courseloom.operators.constraints import any_null
 from courseloom.operators.multisets import union_all
 from courseloom.plans.documents.flatten import DOCUMENT
-from courseloom.plans.loading.staging import NODES_OF, Incoming
-from courseloom.plans.quality import misfits
+from courseloom.plans.loading.staging import SOURCE_OF, Incoming
 from courseloom.plans.views import SEMESTER_KEY
 from courseloom.sources.appending import append_if_absent
 from courseloom.sources.store import ParquetStore
@@ -17,12 +16,6 @@ from courseloom.sources.store import ParquetStore
 _FINDING = [*DOCUMENT, "table_name", "field_name", "value_text", "problem"]
 _PLACEMENT_IN_YEAR = [*SEMESTER_KEY, "course_id"]
 
-_BINDINGS = (
-    *misfits.BINDINGS,
-    misfits.Binding("razina", "levels.level._text", "level", "level_name"),
-    misfits.Binding("satnica.key", "teaching_types.type_acronym", "teaching_type", "type_acronym"),
-)
-
 # The key that a table's incoming rows need, and what else tells the sender which row is meant.
 _KEYS_AND_DETAILS = {
     "programme": (["programme_id"], ["programme_name", "acronym", "module_name", "level_name"]),
@@ -43,14 +36,13 @@ def _finding(table: str, key: list[str], details: list[str], problem: str) -> li
     ]
 
 
-def _findings(staged: DataFrame, incoming: Incoming, tables: Sequence[str]) -> Iterator[DataFrame]:
+def _findings(incoming: Incoming, tables: Sequence[str]) -> Iterator[DataFrame]:
     once = F.lit(1).alias("occurrences")
-    bindings = [binding for binding in _BINDINGS if binding.table in tables]
-    if bindings:
-        yield misfits.find(staged, bindings).select("*", once)
+    if incoming.misfits is not None:
+        yield incoming.misfits.select(*_FINDING, once)
     for table, (key, details) in _KEYS_AND_DETAILS.items():
         if table in tables:
-            rows = getattr(incoming, NODES_OF[table]).where(any_null(key))
+            rows = getattr(incoming, SOURCE_OF[table]).where(any_null(key))
             yield rows.select(*_finding(table, key, details, "null_key"), once)
     if "semester_course" in tables:
         # A repeated key is one finding, under the last document that has it.
@@ -81,12 +73,11 @@ class Quarantine:
         """The rows left out for a null or repeated key, and the values that did not fit."""
         return self.spark.read.parquet(self._findings)
 
-    def keep_rejected_documents(self, staged: DataFrame) -> None:
-        rejected = staged.where(F.col("rejection").isNotNull()).drop(*NODES_OF.values())
-        append_if_absent(rejected, self._documents, DOCUMENT)
+    def keep_rejected_documents(self, incoming: Incoming) -> None:
+        append_if_absent(incoming.documents.dropna(subset="rejection"), self._documents, DOCUMENT)
 
-    def keep_findings(self, staged: DataFrame, incoming: Incoming, tables: Sequence[str]) -> None:
-        findings = list(_findings(staged, incoming, tables))
+    def keep_findings(self, incoming: Incoming, tables: Sequence[str]) -> None:
+        findings = list(_findings(incoming, tables))
         if findings:
             totals = union_all(findings).groupBy(_FINDING).agg(F.sum("occurrences").alias("occurrences"))
             append_if_absent(totals, self._findings, _FINDING)

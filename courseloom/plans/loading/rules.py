@@ -35,19 +35,21 @@ def _with_offering_id(rows: DataFrame, planned: Catalog) -> DataFrame:
     return lookup_or_fail(rows, planned.read("course_year"), OFFERING_KEY, "course_year_id")
 
 
-def new_years(years: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
-    return years.distinct().join(stored.read("academic_year"), "academic_year", "anti")
+def new_years(documents: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
+    """A year counts once it has a valid document, even an empty one."""
+    years = documents.where(F.col("rejection").isNull()).select("academic_year").distinct()
+    return years.join(stored.read("academic_year"), "academic_year", "anti")
 
 
 def new_levels(levels: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
     """A level without a name is a level too, and there is at most one."""
-    named = levels.where(fits("level_name")).distinct()
+    named = levels.select("level_name").where(fits("level_name")).distinct()
     return absent_from(named, stored.read("level"), ["level_name"])
 
 
 def new_teaching_types(types: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
     """Documents give a type's acronym but never its name."""
-    acronyms = types.where(fits("type_acronym")).distinct()
+    acronyms = types.select("type_acronym").where(fits("type_acronym")).distinct()
     absent = acronyms.join(stored.read("teaching_type"), "type_acronym", "anti")
     return absent.withColumn("type_name", F.lit(None).cast("string"))
 

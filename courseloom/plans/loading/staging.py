@@ -1,19 +1,42 @@
-"""Parse the documents of a load once, into a columnar table that all its steps read."""
+"""Parse the documents of a load once, into one columnar table that all its steps read.
 
-from collections.abc import Sequence
+The n-th programme, semester, placement and so on of a document share a row, each kind in a struct
+column of its own. So a single pass writes them all, and each step reads only the leaves it needs.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courseloom.functions.arrays import struct_of
 from courseloom.functions.json_reader import EACH, Path, owners_of, record, under
 from courseloom.operators.unnest import unnest
 from courseloom.plans.documents import flatten, shape
+from courseloom.plans.documents.flatten import DOCUMENT
 from courseloom.plans.documents.search import NESTED_KINDS
+from courseloom.plans.quality import misfits
 from courseloom.workspace import materialize
 
-# The kind of node that each table is filled from: an array column of the staged documents.
-NODES_OF = {
+
+@dataclass(frozen=True)
+class Incoming:
+    """The flattened rows of a load. Those that none of its tables needs may be left out."""
+
+    documents: DataFrame | None = None
+    misfits: DataFrame | None = None
+    levels: DataFrame | None = None
+    teaching_types: DataFrame | None = None
+    programmes: DataFrame | None = None
+    semesters: DataFrame | None = None
+    placements: DataFrame | None = None
+    holders: DataFrame | None = None
+
+
+# The incoming rows that each table is filled from.
+SOURCE_OF = {
+    "academic_year": "documents",
     "level": "levels",
     "teaching_type": "teaching_types",
     "programme": "programmes",
@@ -35,70 +58,78 @@ _COURSE_KEYS_OF = {
     "course_holder": (shape.HOLDERS,),
 }
 
-
-@dataclass(frozen=True)
-class Incoming:
-    """The flattened rows of a load. Those that none of its tables needs may be left out."""
-
-    years: DataFrame | None = None
-    levels: DataFrame | None = None
-    teaching_types: DataFrame | None = None
-    programmes: DataFrame | None = None
-    semesters: DataFrame | None = None
-    placements: DataFrame | None = None
-    holders: DataFrame | None = None
+_BINDINGS = (
+    *misfits.BINDINGS,
+    misfits.Binding("razina", "levels.level._text", "level", "level_name"),
+    misfits.Binding("satnica.key", "teaching_types.type_acronym", "teaching_type", "type_acronym"),
+)
+
+# How the nodes with typed values are read, and what their position in the document is called.
+_READERS: dict[str, tuple[Callable[[Column], dict[str, Column]], str]] = {
+    "levels": (lambda node: {"level_name": node["level"]["_text"]}, "level_no"),
+    "programmes": (shape.programme_columns, "programme_no"),
+    "semesters": (shape.semester_columns, "semester_seq"),
+    "placements": (shape.placement_columns, "placement_no"),
+    "holders": (
+        lambda node: {"holder_key": node["holder_key"], **shape.holder_columns(node["holder"])},
+        "entry_no",
+    ),
+}
 
 
 def _paths(tables: Sequence[str]) -> dict[str, Path]:
     # Levels, teaching types and staff count wherever they stand, also in drafts and prerequisites.
     anywhere = owners_of("razina", shape.HOURS, shape.HOLDERS)
+    level = under("razina").of_any_kind().value_as("level", record("_kind", "_text"))
     entry = EACH.of_any_kind()
     holder = entry.key_as("holder_key").value_as("holder", record(*shape.HOLDER_KEYS))
+    course_keys = [key for table in tables for key in _COURSE_KEYS_OF.get(table, ())]
     paths = {
-        "levels": (anywhere, under("razina").of_any_kind().value_as("level", record("_kind", "_text"))),
+        "levels": (anywhere, level),
         "teaching_types": (anywhere, under(shape.HOURS), entry.key_as("type_acronym")),
         "holders": (anywhere, under(shape.HOLDERS), holder),
         "programmes": shape.PROGRAMMES,
         "semesters": shape.SEMESTERS,
-        "placements": shape.placements(*[k for name in tables for k in _COURSE_KEYS_OF.get(name, ())]),
+        "placements": (*shape.COURSE_LISTS, shape.each_course(*course_keys, of_holders=["userID"])),
     }
-    return {NODES_OF[name]: paths[NODES_OF[name]] for name in tables if name in NODES_OF}
-
-
-def stage(documents: DataFrame, tables: Sequence[str], folder: str | None = None) -> DataFrame:
-    """One row per document with the nodes that the tables need. Only rejected texts are kept."""
-    parsed = flatten.parse(documents, **_paths(tables))
-    rejected_text = F.when(F.col("rejection").isNotNull(), F.col("doc"))
-    return materialize(parsed.withColumn("doc", rejected_text), "documents", folder)
-
-
-def _levels(staged: DataFrame) -> DataFrame:
-    scalars = staged.select(F.inline("levels")).where(~F.col("level._kind").isin(*NESTED_KINDS))
-    return scalars.select(F.col("level._text").alias("level_name"))
-
-
-def _teaching_types(staged: DataFrame) -> DataFrame:
-    return staged.select(F.inline("teaching_types"))
-
-
-def _holders(staged: DataFrame) -> DataFrame:
-    listed = unnest(staged, "holders", "entry_no", *flatten.DOCUMENT)
-    return listed.withColumns(shape.holder_columns(F.col("holder"))).drop("holder")
-
-
-_ROWS_OF = {
-    "levels": _levels,
-    "teaching_types": _teaching_types,
-    "holders": _holders,
-    "programmes": flatten.programmes,
-    "semesters": flatten.semesters,
-    "placements": flatten.placement_records,
-}
+    needed = {SOURCE_OF[table] for table in tables}
+    return {name: path for name, path in paths.items() if name in needed}
+
+
+def _arrays(documents: DataFrame, paths: dict[str, Path], tables: Sequence[str]) -> dict[str, Column]:
+    """Each kind of incoming row as an array in the parsed document's row."""
+    arrays = {name: F.col(name) for name in paths}
+    if "levels" in paths:
+        scalars = F.filter("levels", lambda node: ~node["level"]["_kind"].isin(*NESTED_KINDS))
+        arrays["levels"] = F.array_distinct(scalars)
+    if "teaching_types" in paths:
+        acronyms = F.array_distinct("teaching_types.type_acronym")
+        arrays["teaching_types"] = F.arrays_zip(acronyms.alias("type_acronym"))
+    bindings = [binding for binding in _BINDINGS if binding.table in tables]
+    if bindings:
+        arrays["misfits"] = misfits.among(bindings)
+    rejected_text = F.when(F.col("rejection").isNotNull(), F.col("doc")).alias("doc")
+    details = documents.drop(*DOCUMENT, "doc").columns
+    return {**arrays, "documents": F.array(F.struct(*details, "rejection", rejected_text))}
+
+
+def stage(documents: DataFrame, tables: Sequence[str], folder: str | None = None) -> Incoming:
+    """Flatten and write down what the tables need. Only rejected documents keep their text."""
+    paths = _paths(tables)
+    arrays = _arrays(documents, paths, tables)
+    side_by_side = F.arrays_zip(
+        *[F.coalesce(array, F.array()).alias(name) for name, array in arrays.items()]
+    )
+    nodes = unnest(flatten.parse(documents, **paths), side_by_side, "node_no", *DOCUMENT)
+    typed = {
+        name: F.when(F.col(name).isNotNull(), struct_of(read(F.col(name))))
+        for name, (read, _) in _READERS.items()
+        if name in arrays
+    }
+    staged = materialize(nodes.withColumns(typed), "nodes", folder)
 
+    def rows(name: str) -> DataFrame:
+        position = [F.col("node_no").alias(_READERS[name][1])] if name in _READERS else []
+        return staged.where(F.col(name).isNotNull()).select(*DOCUMENT, *position, f"{name}.*")
 
-def incoming_rows(staged: DataFrame) -> Incoming:
-    """Flatten whatever nodes were staged."""
-    return Incoming(
-        years=staged.where(F.col("rejection").isNull()).select("academic_year"),
-        **{nodes: rows(staged) for nodes, rows in _ROWS_OF.items() if nodes in staged.columns},
-    )
+    return Incoming(**{name: rows(name) for name in arrays})

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from courseloom.operators.joins import summarize_for_join
 from courseloom.plans import views
-from courseloom.plans.documents import flatten
 from courseloom.plans.loading import staging
 from courseloom.plans.loading.loader import add_rows
 from courseloom.plans.views import PLACEMENT_KEY
@@ -43,7 +42,7 @@ def _insert(
     inserts = changes.where(F.col("operation") == "insert")
     needed = programmes.join(inserts, "programme_id", "semi")
     incoming = staging.Incoming(
-        years=inserts.select("academic_year"),
+        documents=inserts.withColumn("rejection", F.lit(None)),
         levels=needed.select("level_name").dropna(),
         programmes=needed,
         semesters=inserts,
@@ -62,9 +61,9 @@ def replace_placements(documents: DataFrame, store: ParquetStore, year: int) ->
     """
     with scratch_folder(store.spark, "reload") as scratch:
         staged = staging.stage(views.of_year(documents, year), ["programme", "course"], scratch)
-        programmes = flatten.programmes(staged)
+        programmes = staged.programmes
         newest = summarize_for_join(programmes, ["programme_id"], doc_seq=F.max("doc_seq"))
-        delivered = flatten.placement_records(staged).join(newest, newest.columns, "semi")
+        delivered = staged.placements.join(newest, newest.columns, "semi")
         stored = views.of_year(views.stored_placements(store), year)
 
         changes = _changes(delivered, stored.join(newest, "programme_id", "semi"))

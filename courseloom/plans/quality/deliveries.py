@@ -66,7 +66,7 @@ def _is_incomplete(key: Column) -> Column:
 
 def misfit_values(documents: DataFrame) -> DataFrame:
     """Per document, field and value: the unreadable numbers and the overlong texts."""
-    found = misfits.find(_parse_values(documents), _BINDINGS)
+    found = _parse_values(documents).select("doc_seq", F.inline(misfits.among(_BINDINGS)))
     by_value = found.groupBy("doc_seq", "field_name", "value_text", "problem")
     return by_value.agg(F.count("*").alias("occurrences"))
 
@@ -123,7 +123,7 @@ def judge(documents: DataFrame) -> DataFrame:
     counts = {
         "null_keys": count_where(F.col("keys"), _is_incomplete),
         "repeated_keys": count_repeated(F.filter("keys", lambda key: ~_is_incomplete(key))),
-        "misfit_values": misfits.count(_BINDINGS),
+        "misfit_values": F.array_size(misfits.among(_BINDINGS)).cast("bigint"),
     }
     counted = _parse_values(documents).withColumn("keys", _keys()).withColumns(counts)
     is_valid = F.col("rejection").isNull()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.plans.documents import flatten, shape
+from courseloom.plans.documents import shape
 from courseloom.schema import TABLES, WIDTHS, Field
 
 _READERS = {"bigint": shape.read_id, "int": shape.read_count, "decimal(3,1)": shape.read_credits}
@@ -25,6 +25,10 @@ class Binding:
     def target(self) -> Field:
         return next(field for field in TABLES[self.table].fields if field.name == self.column)
 
+    @property
+    def problem(self) -> str:
+        return "too_long" if self.target.width else "unreadable"
+
 
 BINDINGS = (
     Binding("Info.ISVU", "programmes.programme.Info.ISVU", "programme", "programme_id"),
@@ -47,7 +51,7 @@ BINDINGS = (
 )
 
 
-def _misfits_among(binding: Binding) -> Column:
+def _misfits_of(binding: Binding) -> Column:
     target = binding.target
 
     def is_misfit(text: Column) -> Column:
@@ -58,24 +62,19 @@ def _misfits_among(binding: Binding) -> Column:
     return F.filter(F.expr(binding.values), is_misfit)
 
 
-def count(bindings: Sequence[Binding]) -> Column:
-    """The number of a parsed document's values that do not fit."""
-    return F.array_size(F.concat(*map(_misfits_among, bindings))).cast("bigint")
+def among(bindings: Sequence[Binding]) -> Column:
+    """A parsed document's misfits: ``table_name``, ``field_name``, ``problem``, ``value_text``."""
+    labels = ", ".join(
+        f"named_struct('table_name', '{binding.table}', 'field_name', '{binding.field_name}', "
+        f"'problem', '{binding.problem}')"
+        for binding in bindings
+    )
 
+    def labelled(label: Column, texts: Column) -> Column:
+        return F.transform(texts, lambda text: label.withField("value_text", text))
 
-def find(parsed: DataFrame, bindings: Sequence[Binding]) -> DataFrame:
-    """One row per value that does not fit, with the ``problem``: too long or unreadable."""
-    per_field = [
-        F.struct(
-            F.lit(binding.table).alias("table_name"),
-            F.lit(binding.field_name).alias("field_name"),
-            _misfits_among(binding).alias("value_text"),
-            F.lit("too_long" if binding.target.width else "unreadable").alias("problem"),
-        )
-        for binding in bindings
-    ]
-    fields = parsed.select(*flatten.DOCUMENT, F.inline(F.array(per_field)))
-    return fields.withColumn("value_text", F.explode("value_text"))
+    per_binding = F.array(*map(_misfits_of, bindings))
+    return F.flatten(F.zip_with(F.expr(f"array({labels})"), per_binding, labelled))
 
 
 def fits(column: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courseloom.functions import numbers
 from courseloom.operators.dedup import keep_first, keep_last
-from courseloom.operators.numbering import number_rows
+from courseloom.operators.numbering import number_rows_per
 from courseloom.plans.documents import flatten, shape
 from courseloom.plans.documents.search import course_index
 from courseloom.plans.views import OFFERING_KEY
@@ -22,7 +22,7 @@ _PLACEMENT_COLUMNS = ["semester_no", "course_name", "ects", "mandatory"]
 
 
 def _numbered(rows: DataFrame, order: list[Column | str], columns: list[str]) -> DataFrame:
-    numbered = number_rows(rows, order, "row_no", per=["academic_year"])
+    numbered = number_rows_per(rows, ["academic_year"], order, "row_no")
     return numbered.select("academic_year", "row_no", *columns)
 
 

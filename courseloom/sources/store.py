@@ -104,7 +104,7 @@ def working_copy(spark: SparkSession, data_dir: str) -> ParquetStore:
 
 def row_counts(catalog: Catalog, names: Sequence[str] = TABLE_NAMES) -> DataFrame:
     """``table_name`` and ``row_count`` of each table."""
-    return union_all(
-        catalog.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name in names
-    )
+    ones = [catalog.read(name).selectExpr(f"'{name}'", "1") for name in names]
+    zeros = catalog.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))), F.lit(0))
+    rows = union_all([zeros, *ones]).toDF("table_name", "rows")
+    return rows.groupBy("table_name").agg(F.sum("rows").alias("row_count"))

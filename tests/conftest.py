@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from courseloom.session import build_session
+from tests.builders import copy_folder
+from tests.odd_rows import ODD_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +32,24 @@ def sample_dir():
 def larger_dir():
     """A data folder with enough rows to judge estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(sample_dir, tmp_path_factory):
+    """The sample data with malformed documents and inconsistent rows added."""
+    return copy_folder(sample_dir, tmp_path_factory.mktemp("odd"), ODD_ROWS)
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes SQL settings until the end of the test."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
