@@ -88,7 +88,10 @@ def _assign_clusters(mixes: DataFrame, clusters: int, seed: int) -> DataFrame:
     shares = F.map_from_entries("mix")
     features = array_to_vector(F.array(_coordinates(shares, _common_types(mixes, shares))))
     points = mixes.withColumn("features", features)
-    k_means = KMeans(k=clusters, seed=seed, weightCol="offerings", predictionCol="cluster_id")
+    # The default block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(
+        k=clusters, seed=seed, solver="row", weightCol="offerings", predictionCol="cluster_id"
+    )
     return materialize(k_means.fit(points).transform(points).drop("features"), "clusters")
 
 

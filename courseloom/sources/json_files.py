@@ -10,7 +10,9 @@ from courseloom.sources import filesystem
 
 
 def _file_name(uri: Column) -> Column:
-    return F.substring_index(uri, "/", -1)
+    """The last part of a URI, unescaped. A plus sign in a path is no space."""
+    escaped = F.substring_index(uri, "/", -1)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
 def read_document_files(spark: SparkSession, folder: str, year: int) -> DataFrame:
@@ -21,7 +23,7 @@ def read_document_files(spark: SparkSession, folder: str, year: int) -> DataFram
     first, in an arbitrary but fixed order.
     """
     files = spark.read.text(folder, wholetext=True)
-    texts = files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("doc"))
+    texts = files.select(_file_name(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("doc"))
 
     # A scan skips files of zero bytes, though they are failed deliveries that must be reported.
     listing = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})

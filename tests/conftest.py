@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from courseloom.plans.loading.loader import load_documents
+from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.session import build_session
-from tests.builders import copy_folder
+from courseloom.sources.store import ParquetStore
+from tests.builders import TWO_PROGRAMMES, copy_folder, documents
 from tests.odd_rows import ODD_ROWS
 
 
@@ -53,3 +56,11 @@ def settings(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def loaded_store(spark, tmp_path_factory):
+    """A store with the two-programme catalogue as 2023. Tests that write work on a copy."""
+    store = ParquetStore(spark, str(tmp_path_factory.mktemp("store")))
+    load_documents(documents(spark, TWO_PROGRAMMES), store, Quarantine.beside(store))
+    return store
