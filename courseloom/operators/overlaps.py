@@ -30,10 +30,20 @@ def _with_count(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     return rows.join(summarize_for_join(rows, keys, **{name: F.count("*")}), keys)
 
 
-def _with_sizes(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add each set's ``size`` and each element's ``frequency``."""
-    sizes = summarize_for_join(rows, [*scope, "id"], size=F.count("*"))
-    return _with_count(rows, [*scope, "element"], "frequency").join(sizes, [*scope, "id"])
+def _sizes_and_tails(members: DataFrame, at_least: int) -> DataFrame:
+    """The ``size`` of each large enough set, and its ``at_least - 1`` commonest elements."""
+    # Spark applies the rank limit within each task too, so a hot set is never sorted in one place.
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), F.desc("element"))
+    in_tail = F.when(F.col("rank") < at_least, F.struct("frequency", "element"))
+    tails = (
+        _with_count(members, ["element"], "frequency")
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(F.col("rank") <= at_least)
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(in_tail)).alias("tail"))
+    )
+    sizes = members.groupBy("id").agg(F.count("*").alias("size"))
+    return sizes.where(F.col("size") >= at_least).join(tails, "id")
 
 
 def pairs_sharing(rows: DataFrame, set_id: str, element: str, at_least: int) -> DataFrame:
@@ -43,13 +53,7 @@ def pairs_sharing(rows: DataFrame, set_id: str, element: str, at_least: int) ->
     ``at_least - 1`` commonest elements, its tail, make no candidates and are looked up afterwards.
     """
     members = materialize(rows.select(set_id, element).toDF("id", "element"), "members")
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), F.desc("element"))
-    sized = _with_sizes(members).where(F.col("size") >= at_least)
-    # Spark applies the rank limit within each task too, so a hot set is never sorted in one place.
-    top = sized.withColumn("rank", F.row_number().over(commonest_first)).where(F.col("rank") <= at_least)
-    in_tail = F.when(F.col("rank") < at_least, F.struct("frequency", "element"))
-    sets = top.groupBy("id", "size").agg(F.sort_array(F.collect_list(in_tail)).alias("tail"))
-    sets = materialize(sets, "sets")
+    sets = materialize(_sizes_and_tails(members, at_least), "sets")
 
     heads = members.join(sets, "id").where(~F.array_contains("tail.element", F.col("element")))
     left, right = _sides(heads.select("id", "element"), "element")
@@ -80,8 +84,9 @@ def similar_pairs(
     """
     members = rows.select(*scope, set_id, element).toDF(*scope, "id", "element")
     members = materialize(members, "members")
-    rarest_first = ["frequency", "element"]
-    ranked = number_rows_per(_with_sizes(members, scope), [*scope, "id"], rarest_first, "rank")
+    sizes = summarize_for_join(members, [*scope, "id"], size=F.count("*"))
+    sized = _with_count(members, [*scope, "element"], "frequency").join(sizes, [*scope, "id"])
+    ranked = number_rows_per(sized, [*scope, "id"], ["frequency", "element"], "rank")
 
     def could_share(side: str, needed: Column) -> Column:
         remaining = F.col(f"size_{side}") - F.col(f"rank_{side}") + 1

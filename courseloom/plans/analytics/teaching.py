@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courseloom.operators.components import connect
 from courseloom.operators.joins import summarize_for_join
+from courseloom.operators.multisets import union_all
 from courseloom.operators.overlaps import count_partners
 from courseloom.sources.store import Catalog
 from courseloom.workspace import materialize
@@ -48,7 +49,7 @@ def teaching_load(catalog: Catalog) -> DataFrame:
 
 def co_teaching_groups(catalog: Catalog) -> DataFrame:
     """Each lecturer's group of those connected by shared offerings, and direct ``colleagues``."""
-    holders = _known_holders(catalog)
+    holders = materialize(_known_holders(catalog), "holders")
     return (
         catalog.read("staff")
         .join(connect(holders, "course_year_id", "staff_id"), "staff_id", "left")
@@ -67,44 +68,57 @@ def _best(scored: DataFrame, per: str, top: int) -> DataFrame:
     return scored.withColumn("rank_no", F.row_number().over(ranking)).where(F.col("rank_no") <= top)
 
 
-def _leading_holders(weighted: DataFrame, per: str, top: int) -> DataFrame:
-    """The lecturers with the largest share (``score``) of each group's ``weight``."""
-    totals = summarize_for_join(weighted, [per], total=F.sum("weight"))
-    leaders = _best(weighted.groupBy(per, "staff_id").agg(F.sum("weight").alias("score")), per, top)
-    share = (F.col("score") / F.col("total")).alias("score")
-    return materialize(leaders.join(totals, per).select(per, "staff_id", share), "leading-holders")
+def _leaders(weighted: DataFrame, per: str, top: int) -> DataFrame:
+    """The lecturers with the most ``weight`` in each group."""
+    scored = weighted.groupBy(per, "staff_id").agg(F.sum("weight").alias("score"))
+    return materialize(_best(scored, per, top).drop("rank_no"), "leaders")
 
 
-def suggest_holders(catalog: Catalog, top: int) -> DataFrame:
-    """The best lecturers for each offering without a known holder, with the ``reason`` for each.
+def _course_leaders(catalog: Catalog, top: int) -> DataFrame:
+    """Who has held each course most, recent years counting more."""
+    offerings = catalog.read("course_year")
+    age = offerings.agg(F.max("academic_year")).scalar().cast("double") - F.col("academic_year")
+    held = _known_holders(catalog).join(offerings, "course_year_id")
+    return _leaders(held.withColumn("weight", F.zeroifnull(_YEARLY_DECAY**age)), "course_id", top)
+
+
+def _semester_leaders(catalog: Catalog, top: int) -> DataFrame:
+    """Who holds most of each taught semester, an offering in many semesters counting less.
 
-    Those who hold the same course in other offerings come first, scored 1 plus their share of it,
-    recent years counting most. Then come those who hold other offerings of one of its semesters,
-    scored by their largest share of any such semester. As a score is a maximum over sources, the
-    overall best are always among each source's best, and no other pairs are formed.
+    An offering votes for its holder with the smallest id, so that its holders are never crossed
+    with its semesters.
     """
-    holders, offerings = _known_holders(catalog), catalog.read("course_year")
     placements = catalog.read("semester_course")
-    vacant = offerings.join(holders.select("course_year_id").distinct(), "course_year_id", "anti")
-
-    held = holders.join(offerings, "course_year_id")
-    latest = summarize_for_join(held, ["course_id"], latest_year=F.max("academic_year"))
-    age = F.coalesce(F.col("latest_year").cast("double") - F.col("academic_year"), F.lit(1))
-    history = held.join(latest, "course_id").withColumn("weight", F.pow(F.lit(_YEARLY_DECAY), age))
-    same_course = vacant.join(_leading_holders(history, "course_id", top), "course_id")
-
-    # An offering speaks through one holder, so its holders are never crossed with its semesters.
-    speakers = summarize_for_join(holders, ["course_year_id"], staff_id=F.min("staff_id"))
-    spread = summarize_for_join(placements, ["course_year_id"], weight=1 / F.count("*"))
-    presence = placements.join(materialize(speakers.join(spread, "course_year_id"), "voices"), "course_year_id")
-    same_semester = vacant.join(placements, "course_year_id").join(
-        _leading_holders(presence, "semester_year_id", top), "semester_year_id"
+    votes = summarize_for_join(
+        placements.unionByName(_known_holders(catalog), allowMissingColumns=True),
+        ["course_year_id"],
+        staff_id=F.min("staff_id"),
+        weight=F.try_divide(F.lit(1), F.count("semester_year_id")),
+    )
+    return _leaders(placements.join(votes.dropna(), "course_year_id"), "semester_year_id", top)
+
+
+def suggest_holders(catalog: Catalog, top: int) -> DataFrame:
+    """The best lecturers for each offering without a known holder, with ``reason`` and ``score``.
+
+    Those who have held the same course come first, then those who hold most in any one of the
+    offering's semesters. A lecturer's best source decides, so the best overall are always among
+    the best of some source, and no other pairs of offering and lecturer need be formed.
+    """
+    held = _known_holders(catalog).select("course_year_id").distinct()
+    vacant = materialize(catalog.read("course_year").join(held, "course_year_id", "anti"), "vacant")
+    same_course = vacant.join(_course_leaders(catalog, top), "course_id")
+    same_semester = vacant.join(catalog.read("semester_course"), "course_year_id").join(
+        _semester_leaders(catalog, top), "semester_year_id"
     )
 
     suggestion = ["course_year_id", "course_id", "academic_year", "staff_id"]
-    candidates = same_semester.select(*suggestion, "score").union(
-        same_course.select(*suggestion, 1 + F.col("score"))
+    candidates = union_all(
+        rows.select(*suggestion, F.struct(F.lit(direct).alias("direct"), "score").alias("score"))
+        for direct, rows in ((True, same_course), (False, same_semester))
+    )
+    scored = candidates.groupBy(suggestion).agg(F.max("score").alias("score"))
+    reason = F.when(F.col("score.direct"), "same_course").otherwise("same_semester")
+    return _best(scored, "course_year_id", top).select(
+        *suggestion, "rank_no", reason.alias("reason"), "score.score"
     )
-    best = _best(candidates.groupBy(suggestion).agg(F.max("score").alias("score")), "course_year_id", top)
-    reason = F.when(F.col("score") > 1, "same_course").otherwise("same_semester")
-    return best.select(*suggestion, "rank_no", "score", reason.alias("reason"))
