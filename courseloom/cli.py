@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courseloom import defaults
 from courseloom.plans.loading.loader import load_documents
 from courseloom.plans.loading.quarantine import Quarantine
+from courseloom.plans.quality.deliveries import judge
 from courseloom.plans.reports import standard, timings
 from courseloom.registry import JOBS
 from courseloom.session import build_session
@@ -60,6 +61,11 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return row_counts(store)
 
 
+def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    judged = judge(read_document_files(spark, options.files, options.year))
+    return judged.drop("doc", "academic_year")
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store = _store(spark, options.store)
     store.create()
@@ -111,6 +117,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="courseloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
+    validate = commands.add_parser("validate", parents=[common], help="count each file's faults")
+    validate.add_argument("--files", required=True, help=files_help)
+    validate.set_defaults(action=_validate, year=defaults.YEAR)
+
     load = commands.add_parser("load", parents=[common, loading], help="load a year's JSON files")
     load.add_argument("--files", required=True, help=files_help)
     load.add_argument("--year", required=True, type=int, help="the year in which it starts")

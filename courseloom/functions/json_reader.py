@@ -33,6 +33,7 @@ _DEEPEST_NESTING = 20_000
 _KINDS = {dict: "object", list: "array", str: "string", bytes: "number", bool: "boolean"}
 
 Pairs = Iterable[tuple[str | None, object]]
+_Reached = tuple[list, pa.RecordBatch]
 
 TEXT = pa.string()
 
@@ -204,7 +205,7 @@ def _conform(values: list, shape: pa.DataType) -> pa.Array:
     return pa.StructArray.from_arrays(columns, type=shape, mask=absent)
 
 
-def _follow(path: Path, reached: dict[Path, tuple[list, pa.RecordBatch]]) -> tuple[list, pa.RecordBatch]:
+def _follow(path: Path, reached: dict[Path, _Reached]) -> _Reached:
     """The values at the end of a path and what its steps kept. Paths share their common start."""
     if path not in reached:
         step, (nodes, kept) = path[-1], _follow(path[:-1], reached)

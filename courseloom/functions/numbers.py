@@ -45,7 +45,8 @@ def read_decimal(text: Column, precision: int, scale: int) -> Column:
     """The number as a decimal, halves rounded away from zero."""
     # Extreme exponents are settled as doubles: a decimal cast would write out all their digits.
     size = F.abs(read_double(text))
-    digits = F.when(size < 10.0 ** -(scale + 1), "0").when(size <= 10.0 ** (precision - scale), text)
+    tiny, huge = 10.0 ** -(scale + 1), 10.0 ** (precision - scale)
+    digits = F.when(size < tiny, "0").when(size <= huge, text)
     return digits.try_cast(f"decimal({precision},{scale})")
 
 

@@ -9,12 +9,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Order = Sequence[Column | str]
+
+
+def descending(column: str) -> Column:
+    """An integer column, reversed for use in an order."""
+    return F.bitwise_not(column)
+
 
 def _keep(
     choose: Callable[[Column, Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Order,
     aggregates: dict[str, Column],
 ) -> DataFrame:
     payload = F.struct(*[column for column in rows.columns if column not in keys])
@@ -24,14 +31,14 @@ def _keep(
 
 
 def keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Order, **aggregates: Column
 ) -> DataFrame:
     """The whole first row of each key, plus any ``aggregates`` over all of the key's rows."""
     return _keep(F.min_by, rows, keys, order, aggregates)
 
 
 def keep_last(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Order, **aggregates: Column
 ) -> DataFrame:
     """The whole last row of each key, plus any ``aggregates`` over all of the key's rows."""
     return _keep(F.max_by, rows, keys, order, aggregates)

@@ -7,16 +7,6 @@ from pyspark.sql import functions as F
 
 from courseloom.operators.constraints import any_null
 
-BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(rows: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Narrow rows, marked for broadcast if there prove to be few; else left to a shuffle join."""
-    head = rows.limit(most_rows + 1).toArrow()
-    if head.num_rows > most_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-
 
 def summarize_for_join(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """One row per key, to be joined to a table in which some keys are hot.

@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courseloom.operators.joins import broadcast_if_small
 from courseloom.operators.multisets import union_all
 from courseloom.workspace import materialize
 
@@ -22,7 +21,8 @@ def _sorted_runs(rows: DataFrame, order: Sequence[Column | str], label: str) ->
 
 
 def _run_sizes(runs: DataFrame, *keys: Column) -> DataFrame:
-    return runs.groupBy(*keys, "_run").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
+    by_run = runs.groupBy(*keys, "_run")
+    return by_run.agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
 
 
 def number_rows(
@@ -45,8 +45,9 @@ def number_rows_per(
     runs = _sorted_runs(rows, [*keys, *order], name)
     group = F.struct(*keys).alias("_group")
     last_number = F.sum("size").over(Window.partitionBy("_group").orderBy("_run"))
-    shifts = _run_sizes(runs, group).select("_group", "_run", (last_number - F.col("last")).alias("_shift"))
-    shifted = runs.select("*", group).join(broadcast_if_small(shifts), ["_group", "_run"])
+    shift = (last_number - F.col("last_serial")).alias("_shift")
+    shifts = materialize(_run_sizes(runs, group).select("_group", "_run", shift), "shifts")
+    shifted = runs.select("*", group).join(shifts, ["_group", "_run"])
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 

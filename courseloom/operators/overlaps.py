@@ -26,8 +26,8 @@ def _sides(rows: DataFrame, *shared: str) -> tuple[DataFrame, DataFrame]:
     return left, right
 
 
-def _with_count(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return rows.join(summarize_for_join(rows, keys, **{name: F.count("*")}), keys)
+def _with_count(rows: DataFrame, counted: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return rows.join(summarize_for_join(counted, keys, **{name: F.count("*")}), keys)
 
 
 def _sizes_and_tails(members: DataFrame, at_least: int) -> DataFrame:
@@ -36,7 +36,7 @@ def _sizes_and_tails(members: DataFrame, at_least: int) -> DataFrame:
     commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), F.desc("element"))
     in_tail = F.when(F.col("rank") < at_least, F.struct("frequency", "element"))
     tails = (
-        _with_count(members, ["element"], "frequency")
+        _with_count(members, members, ["element"], "frequency")
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") <= at_least)
         .groupBy("id")
@@ -46,6 +46,21 @@ def _sizes_and_tails(members: DataFrame, at_least: int) -> DataFrame:
     return sizes.where(F.col("size") >= at_least).join(tails, "id")
 
 
+def _meet_before_tails(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of sets with a common element that is in neither tail, and how many such."""
+    heads = members.join(sets, "id").where(~F.array_contains("tail.element", F.col("element")))
+    heads_a, heads_b = _sides(heads.select("id", "element"), "element")
+    sets_a, sets_b = _sides(sets)
+    return (
+        heads_a.join(heads_b, "element")
+        .where(F.col("id_a") < F.col("id_b"))
+        .groupBy("id_a", "id_b")
+        .agg(F.count("*").alias("before_tails"))
+        .join(sets_a, "id_a")
+        .join(sets_b, "id_b")
+    )
+
+
 def pairs_sharing(rows: DataFrame, set_id: str, element: str, at_least: int) -> DataFrame:
     """The pairs of sets with at least so many common elements.
 
@@ -55,77 +70,94 @@ def pairs_sharing(rows: DataFrame, set_id: str, element: str, at_least: int) ->
     members = materialize(rows.select(set_id, element).toDF("id", "element"), "members")
     sets = materialize(_sizes_and_tails(members, at_least), "sets")
 
-    heads = members.join(sets, "id").where(~F.array_contains("tail.element", F.col("element")))
-    left, right = _sides(heads.select("id", "element"), "element")
-    met = left.join(right, "element").where(F.col("id_a") < F.col("id_b"))
-    sets_a, sets_b = _sides(sets)
-    candidates = met.groupBy("id_a", "id_b").agg(F.count("*").alias("in_heads"))
-    candidates = candidates.join(sets_a, "id_a").join(sets_b, "id_b")
-
-    # Any other common element lies in the tail that starts at the rarer element.
+    # Any other common element lies in whichever tail starts at the rarer element.
     use_a = F.col("tail_a") <= F.col("tail_b")
-    pair = ["id_a", "id_b", "size_a", "size_b", "in_heads"]
-    probes = candidates.select(
-        *pair,
-        F.when(use_a, F.col("id_b")).otherwise(F.col("id_a")).alias("id"),
-        F.explode_outer(F.when(use_a, F.col("tail_a")).otherwise(F.col("tail_b"))["element"]).alias("element"),
+    tail = F.when(use_a, F.col("tail_a")).otherwise(F.col("tail_b"))
+    other_set = F.when(use_a, F.col("id_b")).otherwise(F.col("id_a"))
+    pair = ["id_a", "id_b", "size_a", "size_b", "before_tails"]
+    return (
+        _meet_before_tails(members, sets)
+        .select(*pair, other_set.alias("id"), F.explode_outer(tail["element"]).alias("element"))
+        .join(members.withColumn("hit", F.lit(True)), ["id", "element"], "left")
+        .groupBy(pair)
+        .agg((F.col("before_tails") + F.count("hit")).alias("shared"))
+        .where(F.col("shared") >= at_least)
+        .select("id_a", "id_b", "shared", "size_a", "size_b")
     )
-    probed = probes.join(members.withColumn("hit", F.lit(True)), ["id", "element"], "left")
-    counted = probed.groupBy(pair).agg((F.col("in_heads") + F.count("hit")).alias("shared"))
-    return counted.where(F.col("shared") >= at_least).select("id_a", "id_b", "shared", "size_a", "size_b")
 
 
-def similar_pairs(
-    rows: DataFrame, set_id: str, element: str, threshold: float, scope: Sequence[str] = ()
-) -> DataFrame:
-    """The pairs of sets in one ``scope`` whose Jaccard similarity reaches a positive threshold.
+def _similar_candidates(members: DataFrame, threshold: float, scope: Sequence[str]) -> DataFrame:
+    """The pairs that meet while both sets still have enough elements left to reach the threshold.
 
-    Returns the scope, ``id_a`` below ``id_b``, ``shared`` and ``similarity``.
+    Side ``a`` is the smaller set, which has to share a larger part of its elements than side ``b``.
     """
-    members = rows.select(*scope, set_id, element).toDF(*scope, "id", "element")
-    members = materialize(members, "members")
-    sizes = summarize_for_join(members, [*scope, "id"], size=F.count("*"))
-    sized = _with_count(members, [*scope, "element"], "frequency").join(sizes, [*scope, "id"])
+    counted = _with_count(members, members, [*scope, "element"], "frequency")
+    sized = _with_count(counted, members, [*scope, "id"], "size")
     ranked = number_rows_per(sized, [*scope, "id"], ["frequency", "element"], "rank")
+    smaller, larger = _sides(ranked, *scope, "element")
 
-    def could_share(side: str, needed: Column) -> Column:
-        remaining = F.col(f"size_{side}") - F.col(f"rank_{side}") + 1
-        return remaining >= needed - _ROUNDING_SLACK
+    def has_left(side: str, needed: Column) -> Column:
+        return F.col(f"size_{side}") - F.col(f"rank_{side}") + 1 >= needed - _ROUNDING_SLACK
 
-    # Side a is the smaller set, which has to share more of its elements than side b.
     size_a, size_b = F.col("size_a"), F.col("size_b")
     share = threshold / (1 + threshold)
-    smaller, larger = _sides(ranked, *scope, "element")
-    pair = [*scope, "id_a", "id_b", "size_a", "size_b"]
-    candidates = (
-        smaller.where(could_share("a", 2 * share * size_a))
-        .join(larger.where(could_share("b", threshold * size_b)), [*scope, "element"])
+    overlap = share * (size_a + size_b)
+    return (
+        smaller.where(has_left("a", 2 * share * size_a))
+        .join(larger.where(has_left("b", threshold * size_b)), [*scope, "element"])
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b"))))
-        .where(could_share("a", share * (size_a + size_b)) & could_share("b", share * (size_a + size_b)))
-        .select(pair)
+        .where(has_left("a", overlap) & has_left("b", overlap))
+        .select(*scope, "id_a", "id_b", (size_a + size_b).alias("sizes"))
         .distinct()
     )
 
+
+def similar_pairs(
+    rows: DataFrame, set_id: str, element: str, threshold: float, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The pairs of sets in one ``scope`` whose Jaccard similarity reaches a positive threshold.
+
+    Returns the scope, ``id_a`` below ``id_b``, ``shared`` and ``similarity``.
+    """
+    members = rows.select(*scope, set_id, element).toDF(*scope, "id", "element")
+    members = materialize(members, "members")
     members_a, members_b = _sides(members, *scope, "element")
-    common = candidates.join(members_a, [*scope, "id_a"]).join(members_b, [*scope, "id_b", "element"], "semi")
-    scored = common.groupBy(pair).agg(F.count("*").alias("shared")).select(
-        *scope,
-        F.least("id_a", "id_b").alias("id_a"),
-        F.greatest("id_a", "id_b").alias("id_b"),
-        "shared",
-        (F.col("shared") / (size_a + size_b - F.col("shared"))).alias("similarity"),
+    candidates = _similar_candidates(members, threshold, scope)
+    return (
+        candidates.join(members_a, [*scope, "id_a"])
+        .join(members_b, [*scope, "id_b", "element"], "semi")
+        .groupBy(candidates.columns)
+        .agg(F.count("*").alias("shared"))
+        .select(
+            *scope,
+            F.least("id_a", "id_b").alias("id_a"),
+            F.greatest("id_a", "id_b").alias("id_b"),
+            "shared",
+            (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"),
+        )
+        .where(F.col("similarity") >= threshold)
     )
-    return scored.where(F.col("similarity") >= threshold)
 
 
-def _reach_through_crowds(profiles: DataFrame) -> DataFrame:
-    """For each distinct list of ``crowds``, how many members are in any of them."""
+def _partners_in_crowds(profiles: DataFrame) -> DataFrame:
+    """Count once for each distinct list of ``crowds`` how many members are in any of them."""
     kinds = profiles.groupBy("crowds").agg(F.count("*").alias("members"))
     left, right = _sides(kinds.withColumn("group", F.explode("crowds")), "group")
     first_common = F.array_min(F.array_intersect("crowds_a", "crowds_b"))
     met = left.join(right, "group").where(F.col("group") == first_common)
-    reach = summarize_for_join(met, ["crowds_a"], reach=F.sum("members_b"))
-    return reach.withColumnRenamed("crowds_a", "crowds")
+    reach = summarize_for_join(met, ["crowds_a"], partners=F.sum("members_b") - 1)
+    return profiles.join(reach.toDF("crowds", "partners"), "crowds").select("member", "partners")
+
+
+def _partners_elsewhere(in_small_groups: DataFrame, profiles: DataFrame) -> DataFrame:
+    left, right = _sides(in_small_groups.join(profiles, "member", "left"), "group")
+    met_in_crowd = F.arrays_overlap("crowds_a", "crowds_b").eqNullSafe(True)
+    return (
+        left.join(right, "group")
+        .where((F.col("member_a") != F.col("member_b")) & ~met_in_crowd)
+        .groupBy(F.col("member_a").alias("member"))
+        .agg(F.count_distinct("member_b").alias("partners"))
+    )
 
 
 def count_partners(rows: DataFrame, group: str, member: str, crowd_size: int = 100) -> DataFrame:
@@ -138,17 +170,12 @@ def count_partners(rows: DataFrame, group: str, member: str, crowd_size: int = 1
     large = members.groupBy("group").count().where(F.col("count") > crowd_size)
     crowds = large.orderBy(F.desc("count"), "group").limit(_MOST_CROWDS).select("group")
     crowds = materialize(crowds, "crowds")
-    profiles = members.join(crowds, "group").groupBy("member").agg(
-        F.sort_array(F.collect_list("group")).alias("crowds")
-    )
+    own_crowds = F.sort_array(F.collect_list("group")).alias("crowds")
+    profiles = members.join(crowds, "group").groupBy("member").agg(own_crowds)
     profiles = materialize(profiles, "crowd-profiles")
-    in_crowds = profiles.join(_reach_through_crowds(profiles), "crowds").select(
-        "member", (F.col("reach") - 1).alias("partners")
+    return (
+        _partners_in_crowds(profiles)
+        .union(_partners_elsewhere(members.join(crowds, "group", "anti"), profiles))
+        .groupBy(F.col("member").alias(member))
+        .agg(F.sum("partners").alias("partners"))
     )
-
-    left, right = _sides(members.join(crowds, "group", "anti").join(profiles, "member", "left"), "group")
-    met_in_crowd = F.arrays_overlap("crowds_a", "crowds_b").eqNullSafe(True)
-    others = left.join(right, "group").where((F.col("member_a") != F.col("member_b")) & ~met_in_crowd)
-    elsewhere = others.groupBy("member_a").agg(F.count_distinct("member_b"))
-    totals = in_crowds.union(elsewhere).groupBy("member").agg(F.sum("partners").alias("partners"))
-    return totals.withColumnRenamed("member", member)

@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courseloom.operators import overlaps
 from courseloom.operators.joins import summarize_for_join
 from courseloom.operators.numbering import number_rows
+from courseloom.operators.overlaps import pairs_sharing, similar_pairs
 from courseloom.plans import views
 from courseloom.sources.store import Catalog
 
 _PROGRAMME_YEAR = ["programme_id", "academic_year"]
 
 
-def _programme_offerings(catalog: Catalog, *columns: str) -> DataFrame:
-    """The distinct stored offerings of each programme and year, with more of their columns."""
-    placed = catalog.read("semester_course").join(views.taught_semesters(catalog), "semester_year_id")
-    distinct = placed.select(*_PROGRAMME_YEAR, "course_year_id").dropna().distinct()
-    offerings = catalog.read("course_year").select("course_year_id", *columns)
-    return distinct.join(offerings, "course_year_id")
+def _programme_offerings(catalog: Catalog) -> DataFrame:
+    """The distinct stored offerings of each programme and year."""
+    return (
+        catalog.read("semester_course")
+        .join(views.taught_semesters(catalog), "semester_year_id")
+        .select(*_PROGRAMME_YEAR, "course_year_id")
+        .dropna()
+        .distinct()
+        .join(catalog.read("course_year").drop("academic_year"), "course_year_id")
+    )
 
 
 def changes(catalog: Catalog) -> DataFrame:
@@ -25,15 +29,18 @@ def changes(catalog: Catalog) -> DataFrame:
 
     A course stands in its lowest semester. Only programmes with placements in both years count.
     """
-    placed = views.stored_placements(catalog).select(views.PLACEMENT_KEY).dropna()
     # Each placement is the new state of its own year and the old state of the next.
-    twice = placed.withColumn("years_back", F.explode(F.lit([0, 1]))).withColumn(
-        "academic_year", F.try_add("academic_year", "years_back")
-    )
     is_old = F.col("years_back") == 1
-    courses = twice.groupBy(*_PROGRAMME_YEAR, "course_id").agg(
-        F.min(F.when(is_old, F.col("semester_no"))).alias("old_semester_no"),
-        F.min(F.when(~is_old, F.col("semester_no"))).alias("new_semester_no"),
+    courses = (
+        views.stored_placements(catalog)
+        .dropna(subset=views.PLACEMENT_KEY)
+        .withColumn("years_back", F.explode(F.lit([0, 1])))
+        .withColumn("academic_year", F.try_add("academic_year", "years_back"))
+        .groupBy(*_PROGRAMME_YEAR, "course_id")
+        .agg(
+            F.min(F.when(is_old, F.col("semester_no"))).alias("old_semester_no"),
+            F.min(F.when(~is_old, F.col("semester_no"))).alias("new_semester_no"),
+        )
     )
     old, new = F.col("old_semester_no"), F.col("new_semester_no")
     in_both = F.least(F.count(old), F.count(new)) > 0
@@ -45,13 +52,21 @@ def changes(catalog: Catalog) -> DataFrame:
 
 def semester_credits(catalog: Catalog) -> DataFrame:
     """The mandatory and the elective courses and credits of every taught semester."""
-    kinds = {"mandatory": F.col("mandatory"), "elective": ~F.col("mandatory")}
-    counts = {f"{kind}_courses": F.count_if(is_kind) for kind, is_kind in kinds.items()}
-    credits = {f"{kind}_ects": F.sum(F.when(is_kind, F.col("ects"))) for kind, is_kind in kinds.items()}
-    totals = counts | credits
-    placed = catalog.read("semester_course").join(views.offered_courses(catalog), "course_year_id", "left")
-    summed = placed.groupBy("semester_year_id").agg(*[total.alias(name) for name, total in totals.items()])
-    return views.taught_semesters(catalog).join(summed, "semester_year_id", "left").select(
+    mandatory, credits = F.col("mandatory"), F.col("ects")
+    totals = {
+        "mandatory_courses": F.count_if(mandatory),
+        "elective_courses": F.count_if(~mandatory),
+        "mandatory_ects": F.sum(F.when(mandatory, credits)),
+        "elective_ects": F.sum(F.when(~mandatory, credits)),
+    }
+    summed = (
+        catalog.read("semester_course")
+        .join(views.offered_courses(catalog), "course_year_id", "left")
+        .groupBy("semester_year_id")
+        .agg(*[total.alias(name) for name, total in totals.items()])
+    )
+    semesters = views.taught_semesters(catalog).join(summed, "semester_year_id", "left")
+    return semesters.select(
         "semester_year_id",
         *views.TAUGHT_SEMESTER_KEY,
         *[F.zeroifnull(name).alias(name) for name in totals],
@@ -70,13 +85,15 @@ def hours_by_teaching_type(catalog: Catalog) -> DataFrame:
 
 def top_exchange_courses(catalog: Catalog, top: int) -> DataFrame:
     """The offerings with the most exchange students in each programme and year."""
-    offerings = _programme_offerings(catalog, "course_id", "erasmus_students")
-    ranking = Window.partitionBy(_PROGRAMME_YEAR).orderBy(F.desc("erasmus_students"), "course_year_id")
-    ranked = offerings.where(F.col("erasmus_students") > 0).withColumn("rank_no", F.row_number().over(ranking))
+    students = F.col("erasmus_students")
+    ranking = Window.partitionBy(_PROGRAMME_YEAR).orderBy(students.desc(), "course_year_id")
     return (
-        ranked.where(F.col("rank_no") <= top)
+        _programme_offerings(catalog)
+        .where(students > 0)
+        .withColumn("rank_no", F.row_number().over(ranking))
+        .where(F.col("rank_no") <= top)
         .join(catalog.read("course"), "course_id", "left")
-        .select(*_PROGRAMME_YEAR, "rank_no", "course_year_id", "course_name", "erasmus_students")
+        .select(*_PROGRAMME_YEAR, "rank_no", "course_year_id", "course_name", students)
     )
 
 
@@ -85,17 +102,17 @@ def courses_placed_together(catalog: Catalog, at_least: int) -> DataFrame:
     placed = catalog.read("semester_course").join(catalog.read("course_year"), "course_year_id")
     baskets = placed.select("course_id", "semester_year_id").dropna().distinct()
     all_baskets = baskets.agg(F.count_distinct("semester_year_id")).scalar()
-    pairs = overlaps.pairs_sharing(baskets, "course_id", "semester_year_id", at_least).toDF(
-        "course_a", "course_b", "together", "baskets_a", "baskets_b"
-    )
+    pairs = pairs_sharing(baskets, "course_id", "semester_year_id", at_least)
+    pairs = pairs.toDF("course_a", "course_b", "together", "baskets_a", "baskets_b")
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return pairs.withColumn("lift", F.col("together").cast("double") * all_baskets / by_chance)
 
 
 def similar_programmes(catalog: Catalog, threshold: float) -> DataFrame:
     """All pairs of programmes whose sets of courses in a year reach a Jaccard similarity."""
-    courses = views.stored_placements(catalog).select(*_PROGRAMME_YEAR, "course_id").dropna().distinct()
-    pairs = overlaps.similar_pairs(courses, "programme_id", "course_id", threshold, ["academic_year"])
+    placements = views.stored_placements(catalog)
+    courses = placements.select(*_PROGRAMME_YEAR, "course_id").dropna().distinct()
+    pairs = similar_pairs(courses, "programme_id", "course_id", threshold, ["academic_year"])
     return pairs.toDF("academic_year", "programme_a", "programme_b", "shared_courses", "similarity")
 
 

@@ -28,10 +28,11 @@ def estimate_counts(documents: DataFrame) -> DataFrame:
     )
     yearly = mentions.groupBy("academic_year").agg(
         F.count_if(F.zeroifnull("holder_index") == 0).alias("placements"),
-        *[F.hll_sketch_agg(column, _SKETCH_BITS).alias(name) for name, column in _COUNTED_IDS.items()],
+        *[F.hll_sketch_agg(ids, _SKETCH_BITS).alias(name) for name, ids in _COUNTED_IDS.items()],
     )
     scopes = F.explode(F.array(F.col("academic_year").cast("string"), F.lit("all")))
-    return yearly.withColumn("scope", scopes).groupBy("scope").agg(
+    by_scope = yearly.withColumn("scope", scopes).groupBy("scope")
+    return by_scope.agg(
         F.sum("placements").alias("placements"),
         *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _COUNTED_IDS],
     )
@@ -42,8 +43,10 @@ def course_identity_groups(documents: DataFrame) -> DataFrame:
     ties = search.course_records(documents).select("course_key", "course_id")
     ties = materialize(ties.dropna().distinct(), "ties")
     groups = connect(ties, "course_key", "course_id")
-    keys = ties.groupBy("course_key").agg(F.min("course_id").alias("course_id")).groupBy("course_id").count()
-    key_counts = summarize_for_join(keys.join(groups, "course_id"), ["component"], group_keys=F.sum("count"))
+    # All ids of a key are in one group, so each key is counted under just one of them.
+    owners = ties.groupBy("course_key").agg(F.min("course_id").alias("course_id"))
+    owned = owners.groupBy("course_id").count().join(groups, "course_id")
+    key_counts = summarize_for_join(owned, ["component"], group_keys=F.sum("count"))
     return groups.join(key_counts, "component").select(
         "course_id",
         F.col("component").alias("group_id"),

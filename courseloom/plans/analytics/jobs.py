@@ -54,7 +54,7 @@ def co_teaching_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_holders(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """Suggest lecturers for the offerings that have none, from the same and neighbouring courses."""
+    """Suggest lecturers for offerings that have none, from the same and neighbouring courses."""
     return teaching.suggest_holders(Snapshot(spark, data_dir), top)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions import arrays
-from courseloom.operators.dedup import keep_first
+from courseloom.operators.dedup import descending, keep_first
 from courseloom.operators.joins import summarize_for_join
 from courseloom.sources.store import Catalog
 from courseloom.workspace import materialize
@@ -44,9 +44,8 @@ def _coordinates(by_type: Column, types: list[str]) -> list[Column]:
 
 
 def _course_features(catalog: Catalog) -> DataFrame:
-    age = (-F.col("academic_year").cast("bigint")).alias("age")
-    offerings = catalog.read("course_year").select("course_id", "course_year_id", age).dropna()
-    latest = keep_first(offerings, ["course_id"], ["age", "course_year_id"])
+    offerings = catalog.read("course_year").drop("erasmus_students").dropna()
+    latest = keep_first(offerings, ["course_id"], [descending("academic_year"), "course_year_id"])
     hours = _hours_by_offering(catalog.read("course_hours").where(F.col("contact_hours") != 0))
     data_split = (
         F.when(F.col("ects").isNull(), "unlabelled")
@@ -99,8 +98,8 @@ def _fill_empty_clusters(assigned: DataFrame, clusters: int) -> DataFrame:
     """Give each cluster that k-means left empty one mix from a cluster that can spare it."""
     used = {row.cluster_id for row in assigned.select("cluster_id").distinct().collect()}
     for empty in sorted(set(range(clusters)) - used):
-        spare = assigned.groupBy("cluster_id").agg(F.count("*").alias("mixes"), F.max("mix").alias("mix"))
-        moved = spare.where(F.col("mixes") > 1).agg(F.max("mix")).scalar()
+        spare = F.when(F.count("*") > 1, F.max("mix")).alias("spare")
+        moved = assigned.groupBy("cluster_id").agg(spare).agg(F.max("spare")).scalar()
         cluster_id = F.when(F.col("mix") == moved, empty).otherwise(F.col("cluster_id"))
         assigned = materialize(assigned.withColumn("cluster_id", cluster_id), "clusters")
     return assigned
@@ -121,7 +120,8 @@ def _with_distance(assigned: DataFrame) -> DataFrame:
         "centre",
         lambda _, share, centre: (F.zeroifnull(share) - centre) ** 2,
     )
-    return assigned.join(centres, "cluster_id").withColumn("distance", F.sqrt(_sum(F.map_values(squares))))
+    distance = F.sqrt(_sum(F.map_values(squares)))
+    return assigned.join(centres, "cluster_id").withColumn("distance", distance)
 
 
 def cluster_teaching_mix(catalog: Catalog, clusters: int, seed: int = 0) -> DataFrame:

@@ -6,7 +6,8 @@ WITH placed AS (
     SELECT * REPLACE (academic_year + 1 AS academic_year) FROM placed
 )
 SELECT programme_id, academic_year, course_id,
-    CASE WHEN earlier.semester_no IS NULL THEN 'added' WHEN placed.semester_no IS NULL THEN 'dropped'
+    CASE WHEN earlier.semester_no IS NULL THEN 'added'
+        WHEN placed.semester_no IS NULL THEN 'dropped'
         ELSE 'moved' END AS change_kind,
     earlier.semester_no AS old_semester_no, placed.semester_no AS new_semester_no
 FROM earlier FULL JOIN placed USING (programme_id, academic_year, course_id)

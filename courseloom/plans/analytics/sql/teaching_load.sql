@@ -5,6 +5,7 @@ WITH shares AS (
     WHERE academic_year IS NOT NULL
 )
 SELECT staff_id, academic_year, count(holders) AS offerings,
-    count(*) FILTER (holders = 1) AS sole_offerings, coalesce(sum(hours / holders), 0) AS shared_hours
+    count(*) FILTER (holders = 1) AS sole_offerings,
+    coalesce(sum(hours / holders), 0) AS shared_hours
 FROM db_staff LEFT JOIN shares USING (staff_id)
 GROUP BY ALL

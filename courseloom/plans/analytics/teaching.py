@@ -7,6 +7,7 @@ from courseloom.operators.components import connect
 from courseloom.operators.joins import summarize_for_join
 from courseloom.operators.multisets import union_all
 from courseloom.operators.overlaps import count_partners
+from courseloom.plans.views import known_holders
 from courseloom.sources.store import Catalog
 from courseloom.workspace import materialize
 
@@ -14,10 +15,6 @@ from courseloom.workspace import materialize
 _YEARLY_DECAY = 0.5
 
 
-def _known_holders(catalog: Catalog) -> DataFrame:
-    return catalog.read("course_holder").join(catalog.read("staff"), "staff_id", "semi")
-
-
 def teaching_load(catalog: Catalog) -> DataFrame:
     """Each lecturer's offerings and hours per year, an offering's hours shared among its holders.
 
@@ -38,7 +35,8 @@ def teaching_load(catalog: Catalog) -> DataFrame:
         holders=F.count("staff_id"),
         hours=F.zeroifnull(F.sum("contact_hours")),
     ).dropna(subset="academic_year")
-    loads = holders.join(offerings, "course_year_id").groupBy("staff_id", "academic_year").agg(
+    held = holders.join(offerings, "course_year_id")
+    loads = held.groupBy("staff_id", "academic_year").agg(
         F.count("*").alias("offerings"),
         F.count_if(F.col("holders") == 1).alias("sole_offerings"),
         F.sum(F.col("hours") / F.col("holders")).alias("shared_hours"),
@@ -49,7 +47,7 @@ def teaching_load(catalog: Catalog) -> DataFrame:
 
 def co_teaching_groups(catalog: Catalog) -> DataFrame:
     """Each lecturer's group of those connected by shared offerings, and direct ``colleagues``."""
-    holders = materialize(_known_holders(catalog), "holders")
+    holders = materialize(known_holders(catalog), "holders")
     return (
         catalog.read("staff")
         .join(connect(holders, "course_year_id", "staff_id"), "staff_id", "left")
@@ -78,7 +76,7 @@ def _course_leaders(catalog: Catalog, top: int) -> DataFrame:
     """Who has held each course most, recent years counting more."""
     offerings = catalog.read("course_year")
     age = offerings.agg(F.max("academic_year")).scalar().cast("double") - F.col("academic_year")
-    held = _known_holders(catalog).join(offerings, "course_year_id")
+    held = known_holders(catalog).join(offerings, "course_year_id")
     return _leaders(held.withColumn("weight", F.zeroifnull(_YEARLY_DECAY**age)), "course_id", top)
 
 
@@ -90,7 +88,7 @@ def _semester_leaders(catalog: Catalog, top: int) -> DataFrame:
     """
     placements = catalog.read("semester_course")
     votes = summarize_for_join(
-        placements.unionByName(_known_holders(catalog), allowMissingColumns=True),
+        placements.unionByName(known_holders(catalog), allowMissingColumns=True),
         ["course_year_id"],
         staff_id=F.min("staff_id"),
         weight=F.try_divide(F.lit(1), F.count("semester_year_id")),
@@ -105,7 +103,7 @@ def suggest_holders(catalog: Catalog, top: int) -> DataFrame:
     offering's semesters. A lecturer's best source decides, so the best overall are always among
     the best of some source, and no other pairs of offering and lecturer need be formed.
     """
-    held = _known_holders(catalog).select("course_year_id").distinct()
+    held = known_holders(catalog).select("course_year_id").distinct()
     vacant = materialize(catalog.read("course_year").join(held, "course_year_id", "anti"), "vacant")
     same_course = vacant.join(_course_leaders(catalog, top), "course_id")
     same_semester = vacant.join(catalog.read("semester_course"), "course_year_id").join(

@@ -18,6 +18,7 @@ DOCUMENT = ("academic_year", "doc_seq")
 
 # Decides which of several copies is the first: the order of the text, mandatory before elective.
 LOAD_ORDER = (*DOCUMENT, "placement_no")
+HOLDER_ORDER = (*LOAD_ORDER, "holder_no")
 
 
 def parse(documents: DataFrame, **paths: Path) -> DataFrame:
@@ -35,7 +36,8 @@ def _read_nodes(
     documents: DataFrame, path: Path, number: str, read: Callable[[DataFrame], dict[str, Column]]
 ) -> DataFrame:
     rows = nodes(documents, path, number)
-    return rows.select(*DOCUMENT, number, *[value.alias(name) for name, value in read(rows).items()])
+    values = [value.alias(name) for name, value in read(rows).items()]
+    return rows.select(*DOCUMENT, number, *values)
 
 
 def programmes(documents: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def scan_json_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_catalog_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the deliveries as one JSON line per programme, so that tasks can share a large file."""
+    """Rewrite the deliveries as one JSON line per programme, so tasks can share a large file."""
     folder = fresh_path(spark, "programme-lines")
     screening.write_programme_lines(read_documents(spark, data_dir), folder)
     return screening.read_programme_lines(spark, folder)
@@ -111,7 +111,8 @@ def json_child_keys(
 
 def json_merge_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all of a year's holder lists into one directory; the last entry for a key wins."""
-    merged = search.merge_children(read_documents(spark, data_dir), shape.HOLDERS, shape.HOLDER_KEYS)
+    documents = read_documents(spark, data_dir)
+    merged = search.merge_children(documents, shape.HOLDERS, shape.HOLDER_KEYS)
     return merged.withColumns(shape.holder_columns(F.col("value"))).select(
         "academic_year",
         F.col("key").alias("child_key"),
@@ -126,11 +127,12 @@ def json_merge_children(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_entries_at_depth(spark: SparkSession, data_dir: str, depth: int = 8) -> DataFrame:
     """Merge a year's objects at one depth, by default that of hours maps and holder lists."""
     kind = F.col("value._kind")
+    rough_kind = F.when(kind.isin(*search.NESTED_KINDS, "null"), kind).otherwise("scalar")
     return search.merge_at_depth(read_documents(spark, data_dir), depth).select(
         "academic_year",
         F.col("key").alias("entry_key"),
         "doc_seq",
-        F.when(kind.isin(*search.NESTED_KINDS, "null"), kind).otherwise("scalar").alias("value_kind"),
+        rough_kind.alias("value_kind"),
         F.col("value._text").alias("value_text"),
         F.col("value._json").alias("value_json"),
     )

@@ -31,10 +31,13 @@ def _each_entry(fields: Sequence[str]) -> Step:
 
 def deep_values(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How often each scalar, JSON null included, stands under each key. Arrays are not entered."""
-    values = under(*keys).of_any_kind().key_as("search_key").value_as("value", record("_kind", "_text"))
-    scalars = _found(documents, owners_of(*keys), values).where(~F.col("value._kind").isin(*NESTED_KINDS))
-    by_value = scalars.groupBy("search_key", F.col("value._text").alias("value_text"))
-    return by_value.agg(F.count("*").alias("occurrences"))
+    matches = under(*keys).of_any_kind().key_as("search_key")
+    return (
+        _found(documents, owners_of(*keys), matches.value_as("value", record("_kind", "_text")))
+        .where(~F.col("value._kind").isin(*NESTED_KINDS))
+        .groupBy("search_key", F.col("value._text").alias("value_text"))
+        .agg(F.count("*").alias("occurrences"))
+    )
 
 
 def child_keys(documents: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from courseloom.defaults import ACRONYM, SURNAME
 from courseloom.functions import numbers
+from courseloom.functions.arrays import struct_of
 from courseloom.functions.json_reader import EACH, TEXT, Step, entries, record
 from courseloom.operators.dedup import keep_first, keep_last
 from courseloom.operators.joins import absent_from
 from courseloom.operators.numbering import number_rows_per
 from courseloom.plans.documents import flatten, search, shape
-from courseloom.plans.documents.flatten import DOCUMENT, LOAD_ORDER
+from courseloom.plans.documents.flatten import DOCUMENT, HOLDER_ORDER, LOAD_ORDER
 from courseloom.plans.loading import rules
 from courseloom.plans.views import OFFERING_KEY, SEMESTER_KEY
 from courseloom.sources.snapshot import Snapshot, read_documents
@@ -35,7 +36,9 @@ def _occurrences(values: DataFrame) -> DataFrame:
     return values.groupBy(values.columns).agg(F.count("*").alias("occurrences"))
 
 
-def programmes_with_acronym(spark: SparkSession, data_dir: str, acronym: str = ACRONYM) -> DataFrame:
+def programmes_with_acronym(
+    spark: SparkSession, data_dir: str, acronym: str = ACRONYM
+) -> DataFrame:
     """Show in which documents, and how, the programmes with an acronym were delivered."""
     programmes = flatten.programmes(flatten.mentioning(read_documents(spark, data_dir), acronym))
     return programmes.where(F.col("acronym") == acronym).drop("programme_no")
@@ -57,15 +60,17 @@ def latest_programmes(spark: SparkSession, data_dir: str) -> DataFrame:
 def programmes_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each year's delivered programmes by name; namesakes stay in order of delivery."""
     programmes = _programmes(spark, data_dir).select(*DOCUMENT, "programme_no", "programme_name")
+    programmes = materialize(programmes, "programmes")
     order = ["programme_name", *_PROGRAMME_ORDER]
-    return number_rows_per(materialize(programmes, "programmes"), ["academic_year"], order, "row_no")
+    return number_rows_per(programmes, ["academic_year"], order, "row_no")
 
 
 def info_field_usage(
     spark: SparkSession, data_dir: str, key: str = "modul", default: str = "(not sent)"
 ) -> DataFrame:
-    """Count the values of one ``Info`` field. A missing key gives the default; JSON null does not."""
-    programmes = _nodes(spark, data_dir, EACH, EACH.value_as("programme", record(Info=entries(TEXT))))
+    """Count the values of one Info field. A missing key gives the default; JSON null does not."""
+    with_info = EACH.value_as("programme", record(Info=entries(TEXT)))
+    programmes = _nodes(spark, data_dir, EACH, with_info)
     info = F.map_from_entries("programme.Info")
     value = F.when(F.map_contains_key(info, key), info[key]).otherwise(default)
     return _occurrences(programmes.select(value.alias("value_text")))
@@ -87,7 +92,8 @@ def first_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_mandatory_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each course's home in a year: the first semester in which it is mandatory."""
     mandatory = _placements(spark, data_dir).where("mandatory")
-    return keep_first(mandatory.select(*LOAD_ORDER, "course_id", *SEMESTER_KEY), OFFERING_KEY, LOAD_ORDER)
+    places = mandatory.select(*LOAD_ORDER, "course_id", *SEMESTER_KEY)
+    return keep_first(places, OFFERING_KEY, LOAD_ORDER)
 
 
 def mandatory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +131,8 @@ def placement_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what senders write for a placement's hours and holders. Only objects have entries."""
     collections = dict.fromkeys((shape.HOURS, shape.HOLDERS), record("_kind", "_size"))
-    courses = _nodes(spark, data_dir, *shape.COURSE_LISTS, EACH.value_as("course", record(**collections)))
+    each_course = EACH.value_as("course", record(**collections))
+    courses = _nodes(spark, data_dir, *shape.COURSE_LISTS, each_course)
     size = F.zeroifnull(F.col("value._size").cast("bigint"))
     return (
         courses.select("course.*")
@@ -159,7 +166,7 @@ def holder_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def named(entry: Column) -> Column:
         holder = shape.holder_columns(entry["value"])
-        return F.struct(*[holder[name].alias(name) for name in ("staff_id", "first_name", "last_name")])
+        return struct_of({name: holder[name] for name in ("staff_id", "first_name", "last_name")})
 
     holders = F.transform(shape.holders_of(F.col("course")), named)
     as_json = F.to_json(holders, {"ignoreNullFields": "false"})
@@ -176,11 +183,11 @@ def known_holder_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lecturer_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each lecturer's mentions in a year, under the names of the last one."""
-    order = ["doc_seq", "placement_no", "holder_no"]
-    key = ["academic_year", "staff_id"]
+    key, names = ["academic_year", "staff_id"], ["first_name", "last_name"]
     mentions = flatten.identified_holders(read_documents(spark, data_dir))
-    named = mentions.select(*key, "first_name", "last_name", *order)
-    return keep_last(named, key, order, mentions=F.count("*")).drop(*order)
+    named = mentions.select(*HOLDER_ORDER, "staff_id", *names)
+    counted = keep_last(named, key, HOLDER_ORDER, mentions=F.count("*"))
+    return counted.select(*key, *names, "mentions")
 
 
 def teaching_titles(spark: SparkSession, data_dir: str) -> DataFrame:

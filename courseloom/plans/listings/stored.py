@@ -62,14 +62,16 @@ def draft_next_offerings(spark: SparkSession, data_dir: str, year: int = YEAR) -
     """Draft the following year's offerings: this year's courses that are not yet offered then."""
     offerings = Snapshot(spark, data_dir).read("course_year")
     courses = of_year(offerings, year).select("course_id").dropna().distinct()
-    return courses.withColumn("academic_year", F.lit(year + 1)).join(offerings, OFFERING_KEY, "anti")
+    drafts = courses.withColumn("academic_year", F.lit(year + 1))
+    return drafts.join(offerings, OFFERING_KEY, "anti")
 
 
 def career_offerings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each lecturer's holdings over all years. Namesakes stay separate rows."""
     catalog = Snapshot(spark, data_dir)
     counts = catalog.read("course_holder").groupBy("staff_id").agg(F.count("*").alias("offerings"))
-    return counts.join(catalog.read("staff"), "staff_id").select("first_name", "last_name", "offerings")
+    named = counts.join(catalog.read("staff"), "staff_id")
+    return named.select("first_name", "last_name", "offerings")
 
 
 def hours_by_credits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,17 +34,20 @@ def _mention(table_name: str, key: Sequence[str], role: str) -> str:
     )
 
 
+def _each_of(rows: DataFrame, *mentions: str) -> DataFrame:
+    return rows.selectExpr(f"inline(array({', '.join(mentions)}))")
+
+
 def _mentions(added: Mapping[str, DataFrame], stored: Catalog) -> Iterator[DataFrame]:
     for name, rows in added.items():
         table = TABLES[name]
-        own = _mention(name, table.primary_key, "new")
         references = [
             _mention(parent, [column], "reference")
             for column, parent in table.references.items()
             if parent in added
         ]
-        yield rows.selectExpr(f"inline(array({', '.join([own, *references])}))")
-        yield stored.read(name).selectExpr(f"inline(array({_mention(name, table.primary_key, 'stored')}))")
+        yield _each_of(rows, _mention(name, table.primary_key, "new"), *references)
+        yield _each_of(stored.read(name), _mention(name, table.primary_key, "stored"))
 
 
 def check_new_rows(added: Mapping[str, DataFrame], stored: Catalog) -> dict[str, Added]:

@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 from courseloom import defaults
 from courseloom.functions.arrays import map_of
 from courseloom.operators.joins import lookup_or_fail
-from courseloom.operators.multisets import union_all
 from courseloom.plans import views
 from courseloom.plans.documents import flatten
 from courseloom.plans.loading import lookups
 from courseloom.plans.loading.integrity import Added
-from courseloom.plans.loading.loader import add_rows, load_documents, load_folder
+from courseloom.plans.loading.loader import Load, load_documents, load_folder
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.plans.loading.staging import Incoming
+from courseloom.plans.quality.stored import rows_per_year
 from courseloom.plans.views import OFFERING_KEY, PLACEMENT_KEY, SEMESTER_KEY, TAUGHT_SEMESTER_KEY
 from courseloom.schema import TABLE_NAMES, TABLES
-from courseloom.sources.jdbc import JdbcStore, configured_url
-from courseloom.sources.json_files import read_document_files, write_document_files
+from courseloom.sources.jdbc import open_database
+from courseloom.sources.json_files import write_document_files
 from courseloom.sources.snapshot import Snapshot, read_documents
-from courseloom.sources.store import Catalog, ParquetStore, empty_store, row_counts, working_copy
+from courseloom.sources.store import ParquetStore, row_counts, working_copy
 from courseloom.workspace import fresh_path, materialize
 
 
@@ -65,27 +65,6 @@ def load_catalog_from_files(
     return row_counts(ParquetStore(spark, target))
 
 
-def _rows_per_year(catalog: Catalog) -> DataFrame:
-    children = {
-        "hour_rows": catalog.read("course_hours"),
-        "holder_rows": catalog.read("course_holder").withColumn("contact_hours", F.lit(0)),
-        "placement_rows": catalog.read("semester_course").withColumn("contact_hours", F.lit(0)),
-    }
-    tagged = union_all(
-        rows.select("course_year_id", "contact_hours", F.lit(name).alias("counted_in"))
-        for name, rows in children.items()
-    )
-    per_offering = tagged.groupBy("course_year_id").agg(
-        *[F.count_if(F.col("counted_in") == name).alias(name) for name in children],
-        F.sum("contact_hours").alias("total_hours"),
-    )
-    offerings = catalog.read("course_year").join(per_offering, "course_year_id", "left")
-    return offerings.groupBy("academic_year").agg(
-        F.count("*").alias("offering_rows"),
-        *[F.zeroifnull(F.sum(name)).alias(name) for name in (*children, "total_hours")],
-    )
-
-
 def load_catalog_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: stop a load before the holders, finish it, and run it once more.
 
@@ -97,17 +76,18 @@ def load_catalog_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     grown = [name for name, added in _load(documents, store).items() if added.count]
     if grown:
         raise RuntimeError(f"A repeated load added rows to {grown}.")
-    return _rows_per_year(store)
+    return rows_per_year(store)
 
 
-def load_catalog_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def load_catalog_to_database(
+    spark: SparkSession, data_dir: str, url: str | None = None
+) -> DataFrame:
     """Load all documents into a database with enforced keys, and read its offerings back."""
-    database = JdbcStore(spark, url or configured_url(spark))
     quarantine = Quarantine(spark, fresh_path(spark, "quarantine"))
-    load_documents(read_documents(spark, data_dir), database, quarantine)
-    return views.offered_courses(database).select(
-        *OFFERING_KEY, "course_name", "ects", "erasmus_students"
-    )
+    with open_database(spark, url) as database:
+        load_documents(read_documents(spark, data_dir), database, quarantine)
+        offerings = views.offered_courses(database)
+    return offerings.select(*OFFERING_KEY, "course_name", "ects", "erasmus_students")
 
 
 def load_academic_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +178,8 @@ def join_lookup_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_lookup_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve placements to stored ids, dropping those that the store cannot resolve."""
-    resolved = lookups.resolve_placements(read_documents(spark, data_dir), Snapshot(spark, data_dir))
+    documents = read_documents(spark, data_dir)
+    resolved = lookups.resolve_placements(documents, Snapshot(spark, data_dir))
     return resolved.select(
         "doc_seq", "placement_no", "course_year_id", "semester_id", "semester_year_id", "mandatory"
     )
@@ -208,7 +189,6 @@ def resolve_delivered_semesters(spark: SparkSession, data_dir: str) -> DataFrame
     """Load the semesters, then give each delivered one its id. A miss would fail the job."""
     documents, store = read_documents(spark, data_dir), working_copy(spark, data_dir)
     semesters = materialize(flatten.semesters(documents).dropna(subset=SEMESTER_KEY), "semesters")
-    store.create(["semester"])
-    add_rows(Incoming(semesters=semesters), store, ["semester"])
+    Load(store, ["semester"]).add(Incoming(semesters=semesters))
     resolved = lookup_or_fail(semesters, store.read("semester"), SEMESTER_KEY, "semester_id")
     return resolved.select("doc_seq", "semester_seq", *TAUGHT_SEMESTER_KEY, "semester_id")

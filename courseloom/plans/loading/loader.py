@@ -5,19 +5,20 @@ appends them, parents first. Since a table only gains the natural keys that it l
 load adds nothing, and a load that stopped anywhere is completed by running it again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.operators.numbering import next_ids, number_rows
-from courseloom.plans.loading import rules, staging
+from courseloom.plans.loading import rules
 from courseloom.plans.loading.integrity import Added, check_new_rows
 from courseloom.plans.loading.quarantine import Quarantine
+from courseloom.plans.loading.staging import SOURCE_OF, Incoming, stage
 from courseloom.schema import TABLE_NAMES, TABLES, children_of, generations
 from courseloom.sources.filesystem import scratch_folder
 from courseloom.sources.json_files import read_document_files
-from courseloom.sources.store import Catalog, ParquetStore, Store
+from courseloom.sources.store import Catalog, ParquetStore, ReadOnce, Store
 from courseloom.workspace import background, materialize
 
 _RULES = {
@@ -42,87 +43,91 @@ _FROM_FIRST_PLACEMENTS = {"course", "course_year", "course_hours", "course_holde
 class _Planned:
     """The store as it will be. Reading a table waits until its new rows are worked out."""
 
-    def __init__(self, stored: Catalog):
+    def __init__(self, stored: Catalog, new_rows: Mapping[str, Future]):
         self.spark = stored.spark
-        self.stored = stored
-        self.new_rows: dict[str, Future] = {}
+        self._stored = stored
+        self._new_rows = new_rows
 
     def read(self, name: str) -> DataFrame:
-        rows = self.stored.read(name)
-        if name not in self.new_rows:
+        rows = self._stored.read(name)
+        if name not in self._new_rows:
             return rows
-        return rows.union(self.new_rows[name].result().select(rows.columns))
-
-
-def _first_ids(stored: Catalog, tables: list[str]) -> dict[str, int]:
-    """Ids that are only referred to are skipped too, or a new row would adopt their orphans."""
-    return next_ids(
-        {
-            TABLES[name].primary_key[0]: [stored.read(user) for user in (name, *children_of(name))]
-            for name in tables
+        return rows.union(self._new_rows[name].result().select(rows.columns))
+
+
+class Load:
+    """One load of some ``tables``. Making it creates them and notes the state of the store."""
+
+    def __init__(self, store: Store, tables: Sequence[str]):
+        self._store = store
+        self._tables = sorted(set(tables), key=TABLE_NAMES.index)
+        store.create(self._tables)
+        self._stored = ReadOnce(store)
+        self._first_ids = self._find_first_ids()
+
+    def add(self, incoming: Incoming) -> dict[str, Added]:
+        """Work out, check and append the new rows."""
+        added = check_new_rows(self._plan(incoming), self._stored)
+        for generation in generations(name for name in added if added[name].count):
+            with background(self._store.spark) as start:
+                for name in generation:
+                    start(self._store.append, name, added[name].rows)
+        return added
+
+    def _find_first_ids(self) -> dict[str, int]:
+        """Ids that are only referred to are passed too, or a new row would adopt their orphans."""
+        users = {
+            TABLES[name].primary_key[0]: list(map(self._stored.read, [name, *children_of(name)]))
+            for name in self._tables
             if TABLES[name].generated_id
         }
-    )
-
-
-def _plan(incoming: staging.Incoming, stored: Catalog, tables: list[str]) -> dict[str, DataFrame]:
-    """Write down each table's new rows. All tables start at once and wait for what they need."""
-    planned = _Planned(stored)
-
-    def plan_table(name: str) -> DataFrame:
-        source = getattr(incoming, staging.SOURCE_OF[name])
-        if name in _FROM_FIRST_PLACEMENTS:
-            source = offerings.result()
-        rows = _RULES[name](source, stored, planned)
+        return next_ids(users)
+
+    def _plan(self, incoming: Incoming) -> dict[str, DataFrame]:
+        """Work out each table's new rows. All tables start at once and wait for what they need."""
+        spark = self._store.spark
+        new_rows: dict[str, Future] = {}
+        planned = _Planned(self._stored, new_rows)
+
+        def plan_table(name: str, offerings: Future | None) -> DataFrame:
+            from_offerings = name in _FROM_FIRST_PLACEMENTS
+            source = offerings.result() if from_offerings else getattr(incoming, SOURCE_OF[name])
+            return self._write_down(name, _RULES[name](source, self._stored, planned))
+
+        with scratch_folder(spark, "planning") as scratch, background(spark) as start:
+            offerings = None
+            if _FROM_FIRST_PLACEMENTS.intersection(self._tables):
+                firsts = rules.first_placements(incoming.placements)
+                offerings = start(materialize, firsts, "offerings", scratch)
+            for name in self._tables:
+                new_rows[name] = start(plan_table, name, offerings)
+        return {name: rows.result() for name, rows in new_rows.items()}
+
+    def _write_down(self, name: str, rows: DataFrame) -> DataFrame:
+        """Fix a table's new rows. Generated ids follow the natural key, so they are repeatable."""
         if not TABLES[name].generated_id:
             return materialize(rows, name)
         (id_column,) = TABLES[name].primary_key
-        return number_rows(rows, rows.columns, id_column, first_ids.result()[id_column])
-
-    with scratch_folder(stored.spark, "planning") as scratch, background(stored.spark) as start:
-        first_ids = start(_first_ids, stored, tables)
-        if _FROM_FIRST_PLACEMENTS.intersection(tables):
-            firsts = rules.first_placements(incoming.placements)
-            offerings = start(materialize, firsts, "offerings", scratch)
-        for name in tables:
-            planned.new_rows[name] = start(plan_table, name)
-    return {name: rows.result() for name, rows in planned.new_rows.items()}
-
-
-def _parents_first(tables: Sequence[str]) -> list[str]:
-    unknown = set(tables) - set(TABLE_NAMES)
-    if unknown or not tables:
-        raise ValueError(f"Expected some of the tables {TABLE_NAMES}, got {tuple(tables)}.")
-    return [name for name in TABLE_NAMES if name in tables]
-
-
-def add_rows(incoming: staging.Incoming, store: Store, tables: Sequence[str]) -> dict[str, Added]:
-    """Load rows that are already flattened into tables that exist."""
-    added = check_new_rows(_plan(incoming, store, _parents_first(tables)), store)
-    for generation in generations(name for name in added if added[name].count):
-        with background(store.spark) as start:
-            for name in generation:
-                start(store.append, name, added[name].rows)
-    return added
+        return number_rows(rows, rows.columns, id_column, self._first_ids[id_column])
 
 
 def load_documents(
     documents: DataFrame, store: Store, quarantine: Quarantine, tables: Sequence[str] = TABLE_NAMES
 ) -> dict[str, Added]:
-    """Load documents of any number of years, as if one year at a time in ascending order.
+    """Load documents of any number of years, the earlier years first.
 
     Missing tables are created. Dirty input never stops the load; it goes to the quarantine. Name
     ``tables`` to load only those. References to tables that are left out are not checked, so use
     :func:`courseloom.schema.with_ancestors` unless the parents are loaded separately.
     """
-    tables = _parents_first(tables)
+    if not tables or not set(tables) <= set(TABLE_NAMES):
+        raise ValueError(f"Expected some of the tables {TABLE_NAMES}, got {tuple(tables)}.")
     with scratch_folder(store.spark, "staging") as scratch, background(store.spark) as start:
-        creation = start(store.create, tables)
-        incoming = staging.stage(documents, tables, scratch)
+        load = start(Load, store, tables)
+        incoming = stage(documents, tables, scratch)
         start(quarantine.keep_rejected_documents, incoming)
         start(quarantine.keep_findings, incoming, tables)
-        creation.result()
-        return add_rows(incoming, store, tables)
+        return load.result().add(incoming)
 
 
 def load_folder(spark: SparkSession, folder: str, year: int, target: str) -> dict[str, Added]:

@@ -58,7 +58,7 @@ def resolve_semesters(documents: DataFrame, catalog: Catalog, report_path: str)
 
 
 def number_new_offerings(documents: DataFrame, offerings: DataFrame) -> DataFrame:
-    """Give the offerings that are not stored the next ids, in the order of their first placement."""
+    """Give the offerings that are not stored the next ids, in order of their first placement."""
     placements = flatten.placement_records(documents).dropna(subset="course_id")
     positions = placements.select("course_id", *flatten.LOAD_ORDER)
     firsts = keep_first(positions, OFFERING_KEY, flatten.LOAD_ORDER)

@@ -36,6 +36,15 @@ def _finding(table: str, key: list[str], details: list[str], problem: str) -> li
     ]
 
 
+def _repeated_placements(placements: DataFrame) -> DataFrame:
+    """One finding per repeated key, under the last document that has it."""
+    counted = placements.groupBy("academic_year", *_PLACEMENT_IN_YEAR).agg(
+        F.max("doc_seq").alias("doc_seq"), (F.count("*") - 1).alias("occurrences")
+    )
+    finding = _finding("semester_course", _PLACEMENT_IN_YEAR, [], "repeated_key")
+    return counted.dropna().where(F.col("occurrences") > 0).select(*finding, "occurrences")
+
+
 def _findings(incoming: Incoming, tables: Sequence[str]) -> Iterator[DataFrame]:
     once = F.lit(1).alias("occurrences")
     if incoming.misfits is not None:
@@ -45,11 +54,7 @@ def _findings(incoming: Incoming, tables: Sequence[str]) -> Iterator[DataFrame]:
             rows = getattr(incoming, SOURCE_OF[table]).where(any_null(key))
             yield rows.select(*_finding(table, key, details, "null_key"), once)
     if "semester_course" in tables:
-        # A repeated key is one finding, under the last document that has it.
-        keyed = incoming.placements.groupBy("academic_year", *_PLACEMENT_IN_YEAR)
-        counted = keyed.agg(F.max("doc_seq").alias("doc_seq"), (F.count("*") - 1).alias("occurrences"))
-        finding = _finding("semester_course", _PLACEMENT_IN_YEAR, [], "repeated_key")
-        yield counted.dropna().where(F.col("occurrences") > 0).select(*finding, "occurrences")
+        yield _repeated_placements(incoming.placements)
 
 
 class Quarantine:
@@ -79,5 +84,6 @@ class Quarantine:
     def keep_findings(self, incoming: Incoming, tables: Sequence[str]) -> None:
         findings = list(_findings(incoming, tables))
         if findings:
-            totals = union_all(findings).groupBy(_FINDING).agg(F.sum("occurrences").alias("occurrences"))
+            occurrences = F.sum("occurrences").alias("occurrences")
+            totals = union_all(findings).groupBy(_FINDING).agg(occurrences)
             append_if_absent(totals, self._findings, _FINDING)

@@ -9,7 +9,7 @@ generated id.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.operators.dedup import keep_first, keep_last
+from courseloom.operators.dedup import descending, keep_first, keep_last
 from courseloom.operators.joins import absent_from, lookup_or_fail
 from courseloom.plans import views
 from courseloom.plans.documents import flatten, shape
@@ -88,10 +88,8 @@ def new_offerings(offerings: DataFrame, stored: Catalog, planned: Catalog) -> Da
 def new_staff(holders: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
     """Each year keeps the last entry per holder key. The earliest year describes the lecturer."""
     survivors = keep_last(holders, ["academic_year", "holder_key"], ["doc_seq", "entry_no"])
-    earliness = -F.col("academic_year").cast("bigint")
-    identified = survivors.dropna(subset="staff_id").withColumn("earliness", earliness)
-    order = ["earliness", "doc_seq", "entry_no"]
-    described = keep_last(identified, ["staff_id"], order).drop(*order)
+    order = [descending("academic_year"), "doc_seq", "entry_no"]
+    described = keep_last(survivors.dropna(subset="staff_id"), ["staff_id"], order)
     return null_if_too_long(described.join(stored.read("staff"), "staff_id", "anti"))
 
 
@@ -117,7 +115,7 @@ def new_holders(offerings: DataFrame, stored: Catalog, planned: Catalog) -> Data
 def new_placements(placements: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
     """A course that stands twice in a semester takes the flag of its first placement."""
     keyed = placements.select(*PLACEMENT_KEY, "doc_seq", "placement_no", "mandatory").dropna()
-    firsts = keep_first(keyed, PLACEMENT_KEY, flatten.LOAD_ORDER).select(*PLACEMENT_KEY, "mandatory")
+    firsts = keep_first(keyed, PLACEMENT_KEY, flatten.LOAD_ORDER).drop("doc_seq", "placement_no")
     absent = firsts.join(views.stored_placements(stored), PLACEMENT_KEY, "anti")
     semesters = views.taught_semesters(planned)
     return lookup_or_fail(

@@ -96,7 +96,9 @@ def _paths(tables: Sequence[str]) -> dict[str, Path]:
     return {name: path for name, path in paths.items() if name in needed}
 
 
-def _arrays(documents: DataFrame, paths: dict[str, Path], tables: Sequence[str]) -> dict[str, Column]:
+def _arrays(
+    documents: DataFrame, paths: dict[str, Path], tables: Sequence[str]
+) -> dict[str, Column]:
     """Each kind of incoming row as an array in the parsed document's row."""
     arrays = {name: F.col(name) for name in paths}
     if "levels" in paths:

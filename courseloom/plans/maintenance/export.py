@@ -36,8 +36,10 @@ def _collect_members(member: Column) -> Column:
 
 
 def _offerings(catalog: Catalog) -> DataFrame:
-    hours = catalog.read("course_hours").groupBy("course_year_id").agg(
-        _collect_map("type_acronym", F.col("contact_hours")).alias("hours")
+    hours = (
+        catalog.read("course_hours")
+        .groupBy("course_year_id")
+        .agg(_collect_map("type_acronym", F.col("contact_hours")).alias("hours"))
     )
     holder = _record(
         userID="staff_id",
@@ -96,7 +98,8 @@ def _semesters(catalog: Catalog) -> DataFrame:
         group(1, is_mandatory),
         group(2, ~is_mandatory),
     )
-    return kept.join(_offerings(catalog), "course_year_id").groupBy(TAUGHT_SEMESTER_KEY).agg(
+    rendered = kept.join(_offerings(catalog), "course_year_id")
+    return rendered.groupBy(TAUGHT_SEMESTER_KEY).agg(
         semester.alias("semester"),
         F.count("*").alias("placement_count"),
         *[F.sum(count).alias(count) for count in _ENTRY_COUNTS],
@@ -109,7 +112,8 @@ def catalog_documents(catalog: Catalog) -> DataFrame:
     Placements whose year, semester number, programme or course is unknown cannot be written. Of
     several placements of a course in one semester, that of the smallest ids is.
     """
-    contents = _semesters(catalog).groupBy("academic_year", "programme_id").agg(
+    by_document = _semesters(catalog).groupBy("academic_year", "programme_id")
+    contents = by_document.agg(
         F.count("*").alias("semester_count"),
         *[F.sum(count).alias(count) for count in ("placement_count", *_ENTRY_COUNTS)],
         _collect_members(F.col("semester")).alias("semesters"),

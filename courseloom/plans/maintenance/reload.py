@@ -1,56 +1,74 @@
 """Reload a corrected year: make stored curricula match their programmes' newest documents."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.operators.joins import summarize_for_join
-from courseloom.plans import views
-from courseloom.plans.loading import staging
-from courseloom.plans.loading.loader import add_rows
-from courseloom.plans.views import PLACEMENT_KEY
+from courseloom.plans.loading.loader import Load
+from courseloom.plans.loading.staging import Incoming, stage
+from courseloom.plans.views import PLACEMENT_KEY, of_year, stored_placements
 from courseloom.schema import TABLES, with_ancestors
 from courseloom.sources.filesystem import scratch_folder
 from courseloom.sources.store import ParquetStore
 from courseloom.workspace import materialize
 
 
-def _changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Compare by natural key. Repeats on a side collapse, and are mandatory if any of them is."""
-    flag, absent = F.coalesce("mandatory", F.lit(False)), F.lit(None).cast("boolean")
-    sides = delivered.select(*PLACEMENT_KEY, flag.alias("new"), absent.alias("old")).union(
-        stored.select(*PLACEMENT_KEY, absent, flag)
+def _newest_editions(incoming: Incoming) -> Incoming:
+    """Keep of each programme only what its last document says."""
+    newest = summarize_for_join(incoming.programmes, ["programme_id"], doc_seq=F.max("doc_seq"))
+    return replace(
+        incoming,
+        programmes=incoming.programmes.join(newest, newest.columns, "semi"),
+        placements=incoming.placements.join(newest, newest.columns, "semi"),
     )
+
+
+def _changes(delivered: Incoming, stored: DataFrame) -> DataFrame:
+    """Compare by natural key. Repeats on a side collapse, and are mandatory if any of them is."""
+    flag = F.coalesce("mandatory", F.lit(False))
+    new_side = delivered.placements.select(*PLACEMENT_KEY, flag.alias("new"))
+    old_side = stored.join(delivered.programmes, "programme_id", "semi")
+    old_side = old_side.select(*PLACEMENT_KEY, flag.alias("old"))
     new, old = F.bool_or("new"), F.bool_or("old")
-    operation = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(new != old, "update")
-    compared = sides.dropna(subset=PLACEMENT_KEY).groupBy(PLACEMENT_KEY)
-    return compared.agg(operation.alias("operation"), new.alias("mandatory")).dropna(subset="operation")
+    operation = (
+        F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(new != old, "update")
+    )
+    return (
+        new_side.unionByName(old_side, allowMissingColumns=True)
+        .dropna(subset=PLACEMENT_KEY)
+        .groupBy(PLACEMENT_KEY)
+        .agg(operation.alias("operation"), new.alias("mandatory"))
+        .dropna(subset="operation")
+    )
 
 
 def _update_and_delete(store: ParquetStore, stored: DataFrame, changes: DataFrame) -> None:
     key = list(TABLES["semester_course"].primary_key)
     edits = stored.drop("mandatory").join(changes, PLACEMENT_KEY)
     edits = edits.select(*key, "operation", F.col("mandatory").alias("new_flag"))
-    edited = store.read("semester_course").join(edits, key, "left")
-    kept = edited.where(~F.col("operation").eqNullSafe("delete"))
-    store.replace("semester_course", kept.withColumn("mandatory", F.coalesce("new_flag", "mandatory")))
+    edited = (
+        store.read("semester_course")
+        .join(edits, key, "left")
+        .where(~F.col("operation").eqNullSafe("delete"))
+        .withColumn("mandatory", F.coalesce("new_flag", "mandatory"))
+    )
+    store.replace("semester_course", edited)
 
 
-def _insert(
-    store: ParquetStore, programmes: DataFrame, delivered: DataFrame, changes: DataFrame
-) -> None:
+def _insert(store: ParquetStore, delivered: Incoming, changes: DataFrame) -> None:
     """Load the new placements, together with whatever parents they need."""
     inserts = changes.where(F.col("operation") == "insert")
-    needed = programmes.join(inserts, "programme_id", "semi")
-    incoming = staging.Incoming(
-        documents=inserts.withColumn("rejection", F.lit(None)),
-        levels=needed.select("level_name").dropna(),
-        programmes=needed,
+    programmes = delivered.programmes.join(inserts, "programme_id", "semi")
+    needed = replace(
+        delivered,
+        levels=programmes.dropna(subset="level_name"),
+        programmes=programmes,
         semesters=inserts,
-        placements=delivered.drop("mandatory").join(inserts, PLACEMENT_KEY),
+        placements=delivered.placements.drop("mandatory").join(inserts, PLACEMENT_KEY),
     )
-    tables = with_ancestors("semester_course")
-    store.create(tables)
-    add_rows(incoming, store, tables)
+    Load(store, with_ancestors("semester_course")).add(needed)
 
 
 def replace_placements(documents: DataFrame, store: ParquetStore, year: int) -> DataFrame:
@@ -60,15 +78,10 @@ def replace_placements(documents: DataFrame, store: ParquetStore, year: int) ->
     ``operation``. Running again after a failure applies what is left; after success, nothing.
     """
     with scratch_folder(store.spark, "reload") as scratch:
-        staged = staging.stage(views.of_year(documents, year), ["programme", "course"], scratch)
-        programmes = staged.programmes
-        newest = summarize_for_join(programmes, ["programme_id"], doc_seq=F.max("doc_seq"))
-        delivered = staged.placements.join(newest, newest.columns, "semi")
-        stored = views.of_year(views.stored_placements(store), year)
-
-        changes = _changes(delivered, stored.join(newest, "programme_id", "semi"))
-        changes = materialize(changes, "placement-changes")
+        incoming = stage(of_year(documents, year), ["programme", "course"], scratch)
+        delivered, stored = _newest_editions(incoming), of_year(stored_placements(store), year)
+        changes = materialize(_changes(delivered, stored), "placement-changes")
         if not changes.isEmpty():
             _update_and_delete(store, stored, changes)
-            _insert(store, programmes.join(newest, newest.columns, "semi"), delivered, changes)
+            _insert(store, delivered, changes)
     return changes

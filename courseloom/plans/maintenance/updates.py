@@ -3,30 +3,37 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courseloom.operators.dedup import keep_first, keep_last
+from courseloom.operators.dedup import descending, keep_first, keep_last
 from courseloom.plans.documents import flatten, shape
+from courseloom.plans.documents.flatten import HOLDER_ORDER
 from courseloom.plans.loading import rules
 from courseloom.sources.store import ParquetStore
 from courseloom.workspace import materialize
 
 
+def _newest_courses(documents: DataFrame) -> DataFrame:
+    placements = flatten.placement_records(documents, *shape.COURSE_VALUES)
+    records = placements.select("course_id", "course", *flatten.LOAD_ORDER).dropna()
+    order = [descending("academic_year"), "doc_seq", "placement_no"]
+    return rules.course_rows(keep_first(records, ["course_id"], order))
+
+
 def upsert_courses(documents: DataFrame, store: ParquetStore) -> DataFrame:
     """Describe each delivered course by its latest offering, nulls included; delete nothing.
 
     Returns the merged table with each row's ``outcome`` and ``source_year``.
     """
-    placements = flatten.placement_records(documents, *shape.COURSE_VALUES).dropna(subset="course_id")
-    age = (-F.col("academic_year").cast("bigint")).alias("age")
-    records = placements.select("course_id", "course", *flatten.LOAD_ORDER, age)
-    newest = rules.course_rows(keep_first(records, ["course_id"], ["age", "doc_seq", "placement_no"]))
-
     values = F.struct("course_code", "course_name", "ects")
-    delivered = newest.select("course_id", values.alias("new"), "academic_year")
-    both = store.read("course").select("course_id", values.alias("old")).join(delivered, "course_id", "full")
+    stored = store.read("course").select("course_id", values.alias("old"))
+    delivered = _newest_courses(documents).select(
+        "course_id", values.alias("new"), F.col("academic_year").alias("source_year")
+    )
     old, new = F.col("old"), F.col("new")
     outcome = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
-    merged = both.withColumn("current", F.coalesce(new, old)).select(
-        "course_id", "current.*", outcome.alias("outcome"), F.col("academic_year").alias("source_year")
+    merged = (
+        stored.join(delivered, "course_id", "full")
+        .withColumn("current", F.coalesce(new, old))
+        .select("course_id", "current.*", outcome.alias("outcome"), "source_year")
     )
     merged = materialize(merged, "merged-courses")
     store.replace("course", merged)
@@ -39,16 +46,17 @@ def title_history(documents: DataFrame) -> DataFrame:
     A year's last mention counts. A year without a mention does not end a run, and ``until_year``
     is the start of the next one.
     """
-    order = ["doc_seq", "placement_no", "holder_no"]
     state = F.struct("last_name", "teaching_title").alias("state")
-    mentions = flatten.identified_holders(documents).select("staff_id", "academic_year", state, *order)
-    yearly = keep_last(mentions, ["staff_id", "academic_year"], order)
-
+    mentions = flatten.identified_holders(documents).select("staff_id", state, *HOLDER_ORDER)
     years = Window.partitionBy("staff_id").orderBy("academic_year")
-    changed = ~F.col("state").eqNullSafe(F.lag("state").over(years))
-    return yearly.withColumn("changed", changed).where("changed").select(
-        "staff_id",
-        F.col("academic_year").alias("from_year"),
-        F.lead("academic_year").over(years).alias("until_year"),
-        "state.*",
+    return (
+        keep_last(mentions, ["staff_id", "academic_year"], HOLDER_ORDER)
+        .withColumn("changed", ~F.col("state").eqNullSafe(F.lag("state").over(years)))
+        .where("changed")
+        .select(
+            "staff_id",
+            F.col("academic_year").alias("from_year"),
+            F.lead("academic_year").over(years).alias("until_year"),
+            "state.*",
+        )
     )

@@ -111,8 +111,8 @@ def missing_fields(documents: DataFrame) -> DataFrame:
         "semester": lacking("semesters", "semester"),
         **{key: lacking("holders", key) for key in shape.HOLDER_KEYS},
     }
-    missing = parsed.select("doc_seq", F.explode(map_of(counts)).alias("field_name", "missing_count"))
-    return missing.where(F.col("missing_count") > 0)
+    per_field = F.explode(map_of(counts)).alias("field_name", "missing_count")
+    return parsed.select("doc_seq", per_field).where(F.col("missing_count") > 0)
 
 
 def judge(documents: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def copy_conflicts(documents: DataFrame) -> DataFrame:
     """The fields on which a year's copies of a course disagree, which first-wins would hide."""
     course = F.col("course")
     hours = F.transform(
-        course[shape.HOURS], lambda entry: entry.withField("value", shape.read_count(entry["value"]))
+        course[shape.HOURS], lambda pair: pair.withField("value", shape.read_count(pair["value"]))
     )
     comparable = {
         "naziv": course["naziv"],

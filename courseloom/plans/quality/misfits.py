@@ -30,24 +30,27 @@ class Binding:
         return "too_long" if self.target.width else "unreadable"
 
 
+_INFO, _COURSE, _HOLDER = "programmes.programme.Info", "placements.course", "holders.holder"
+_HOURS = f"flatten({_COURSE}.satnica)"
+
 BINDINGS = (
-    Binding("Info.ISVU", "programmes.programme.Info.ISVU", "programme", "programme_id"),
-    Binding("Info.studij", "programmes.programme.Info.studij", "programme", "programme_name"),
-    Binding("Info.akronim", "programmes.programme.Info.akronim", "programme", "acronym"),
-    Binding("Info.modul", "programmes.programme.Info.modul", "programme", "module_name"),
+    Binding("Info.ISVU", f"{_INFO}.ISVU", "programme", "programme_id"),
+    Binding("Info.studij", f"{_INFO}.studij", "programme", "programme_name"),
+    Binding("Info.akronim", f"{_INFO}.akronim", "programme", "acronym"),
+    Binding("Info.modul", f"{_INFO}.modul", "programme", "module_name"),
     Binding("semester", "semesters.semester.semester", "semester", "semester_no"),
-    Binding("ISVU", "placements.course.ISVU", "course", "course_id"),
-    Binding("PMkod", "placements.course.PMkod", "course", "course_code"),
-    Binding("naziv", "placements.course.naziv", "course", "course_name"),
-    Binding("ECTS", "placements.course.ECTS", "course", "ects"),
-    Binding("erasmus", "placements.course.erasmus", "course_year", "erasmus_students"),
-    Binding("satnica.key", "flatten(placements.course.satnica).key", "course_hours", "type_acronym"),
-    Binding("satnica.value", "flatten(placements.course.satnica).value", "course_hours", "contact_hours"),
-    Binding("userID", "holders.holder.userID", "staff", "staff_id"),
-    Binding("firstName", "holders.holder.firstName", "staff", "first_name"),
-    Binding("lastName", "holders.holder.lastName", "staff", "last_name"),
-    Binding("title", "holders.holder.title", "staff", "title"),
-    Binding("teachingTitle", "holders.holder.teachingTitle", "staff", "teaching_title"),
+    Binding("ISVU", f"{_COURSE}.ISVU", "course", "course_id"),
+    Binding("PMkod", f"{_COURSE}.PMkod", "course", "course_code"),
+    Binding("naziv", f"{_COURSE}.naziv", "course", "course_name"),
+    Binding("ECTS", f"{_COURSE}.ECTS", "course", "ects"),
+    Binding("erasmus", f"{_COURSE}.erasmus", "course_year", "erasmus_students"),
+    Binding("satnica.key", f"{_HOURS}.key", "course_hours", "type_acronym"),
+    Binding("satnica.value", f"{_HOURS}.value", "course_hours", "contact_hours"),
+    Binding("userID", f"{_HOLDER}.userID", "staff", "staff_id"),
+    Binding("firstName", f"{_HOLDER}.firstName", "staff", "first_name"),
+    Binding("lastName", f"{_HOLDER}.lastName", "staff", "last_name"),
+    Binding("title", f"{_HOLDER}.title", "staff", "title"),
+    Binding("teachingTitle", f"{_HOLDER}.teachingTitle", "staff", "teaching_title"),
 )
 
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.operators.constraints import orphans
 from courseloom.operators.multisets import union_all
+from courseloom.plans import views
 from courseloom.schema import TABLE_NAMES, TABLES
 from courseloom.sources.store import Catalog
 
@@ -23,19 +24,44 @@ def broken_references(catalog: Catalog, tables: Sequence[str] = TABLE_NAMES) ->
     )
 
 
+def _with_totals(catalog: Catalog, **children: tuple[DataFrame, Column]) -> DataFrame:
+    """Each offering with, for each keyword, a value summed over some rows that refer to it.
+
+    All are summed before the one join, so an offering with very many rows is no hot key.
+    """
+    amounts = union_all(
+        rows.select("course_year_id", F.lit(name).alias("total"), amount.alias("amount"))
+        for name, (rows, amount) in children.items()
+    )
+    totals = amounts.groupBy("course_year_id").agg(
+        *[F.sum(F.when(F.col("total") == name, F.col("amount"))).alias(name) for name in children]
+    )
+    return catalog.read("course_year").join(totals, "course_year_id", "left").fillna(0, [*children])
+
+
 def incomplete_offerings(catalog: Catalog) -> DataFrame:
     """The offerings without a known holder, without positive hours or without a placement."""
-    evidence = {
-        "no_holder": catalog.read("course_holder").join(catalog.read("staff"), "staff_id", "semi"),
-        "no_hours": catalog.read("course_hours").where(F.col("contact_hours") > 0),
-        "no_placement": catalog.read("semester_course"),
-    }
-    tagged = union_all(
-        rows.select("course_year_id", F.lit(flag).alias("refutes")) for flag, rows in evidence.items()
-    )
-    flags = tagged.groupBy("course_year_id").agg(
-        *[F.every(F.col("refutes") != flag).alias(flag) for flag in evidence]
+    one = F.lit(1)
+    counted = _with_totals(
+        catalog,
+        holder=(views.known_holders(catalog), one),
+        hours=(catalog.read("course_hours").where(F.col("contact_hours") > 0), one),
+        placement=(catalog.read("semester_course"), one),
     )
-    offerings = catalog.read("course_year").select("course_year_id", "course_id", "academic_year")
-    flagged = offerings.join(flags, "course_year_id", "left").fillna(True, list(evidence))
-    return flagged.where(F.greatest(*evidence))
+    flags = {f"no_{kind}": F.col(kind) == 0 for kind in ("holder", "hours", "placement")}
+    incomplete = counted.withColumns(flags).where(F.greatest(*flags))
+    return incomplete.select("course_year_id", "course_id", "academic_year", *flags)
+
+
+def rows_per_year(catalog: Catalog) -> DataFrame:
+    """Count each year's offerings, the rows that refer to them, and their contact hours."""
+    hours, one = catalog.read("course_hours"), F.lit(1)
+    children = {
+        "hour_rows": (hours, one),
+        "holder_rows": (catalog.read("course_holder"), one),
+        "placement_rows": (catalog.read("semester_course"), one),
+        "total_hours": (hours, F.col("contact_hours")),
+    }
+    sums = [F.sum(name).alias(name) for name in children]
+    by_year = _with_totals(catalog, **children).groupBy("academic_year")
+    return by_year.agg(F.count("*").alias("offering_rows"), *sums)

@@ -50,7 +50,9 @@ def hours_per_credit(catalog: Catalog, documents: DataFrame, year: int) -> DataF
         delivered.select("course_id", values.alias("json")), "course_id", "full"
     )
     sql, json = F.col("sql"), F.col("json")
-    status = F.when(json.isNull(), "sql_only").when(sql.isNull(), "json_only").otherwise("different")
+    status = (
+        F.when(json.isNull(), "sql_only").when(sql.isNull(), "json_only").otherwise("different")
+    )
     return both.where(~sql.eqNullSafe(json)).select(
         "course_id",
         status.alias("status"),

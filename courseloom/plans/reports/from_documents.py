@@ -28,7 +28,8 @@ def _numbered(rows: DataFrame, order: list[Column | str], columns: list[str]) ->
 
 def holder_counts(documents: DataFrame) -> DataFrame:
     """Per year and lecturer: the ``course_count`` and the names of the last mention."""
-    mentions = flatten.holders(course_index(documents, shape.HOLDERS), "academic_year", "first_seen")
+    index = course_index(documents, shape.HOLDERS)
+    mentions = flatten.holders(index, "academic_year", "first_seen")
     sequence = ["first_seen", "holder_no"]
     counted = keep_last(
         mentions.select("academic_year", "staff_id", "first_name", "last_name", *sequence),
@@ -76,7 +77,8 @@ def holder_courses(documents: DataFrame, surname: str) -> DataFrame:
 
 def hours_per_credit(documents: DataFrame) -> DataFrame:
     """All courses by hours per credit, highest first and unknown last; ties in document order."""
-    rated = course_hours(documents).withColumn("hours_per_ects", F.try_divide("total_hours", "ects"))
+    ratio = F.try_divide("total_hours", "ects")
+    rated = course_hours(documents).withColumn("hours_per_ects", ratio)
     order = [F.desc_nulls_last("hours_per_ects"), "first_seen"]
     return _numbered(rated, order, ["course_id", "ects", "total_hours", "hours_per_ects"])
 

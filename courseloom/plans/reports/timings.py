@@ -63,7 +63,8 @@ def pair_forms(timings: DataFrame) -> DataFrame:
     def latest(is_form: Callable[[Column], Column]) -> Column:
         return F.max_by("elapsed_s", F.when(is_form(name), F.col("timing_id")))
 
-    pairs = usable(timings).groupBy("run_id", report_name(name).alias("query_name")).agg(
+    by_report = usable(timings).groupBy("run_id", report_name(name).alias("query_name"))
+    pairs = by_report.agg(
         latest(is_relational_form).alias("sql_s"), latest(is_document_form).alias("json_s")
     )
     return with_verdict(pairs.dropna())

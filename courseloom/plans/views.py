@@ -30,6 +30,11 @@ def offered_courses(catalog: Catalog) -> DataFrame:
     return catalog.read("course_year").join(catalog.read("course"), "course_id", "left")
 
 
+def known_holders(catalog: Catalog) -> DataFrame:
+    """The holder rows whose lecturer exists."""
+    return catalog.read("course_holder").join(catalog.read("staff"), "staff_id", "semi")
+
+
 def held_offerings(catalog: Catalog) -> DataFrame:
     """Each holder row whose offering exists, with that offering's columns."""
     return catalog.read("course_holder").join(catalog.read("course_year"), "course_year_id")

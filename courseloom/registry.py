@@ -1,4 +1,4 @@
-"""Every runnable job by name: the public ``(spark, data_dir, ...)`` functions of the job modules."""
+"""Every job by name: the public ``(spark, data_dir, ...)`` functions of the job modules."""
 
 import inspect
 from collections.abc import Callable

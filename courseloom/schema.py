@@ -180,7 +180,8 @@ def generations(names: Iterable[str]) -> list[list[str]]:
     """The tables in groups, so that each refers only to tables of earlier groups."""
     waiting, groups = list(names), []
     while waiting:
-        ready = [name for name in waiting if not set(TABLES[name].references.values()) & set(waiting)]
+        blocked = {child for name in waiting for child in children_of(name)}
+        ready = [name for name in waiting if name not in blocked]
         groups.append(ready)
         waiting = [name for name in waiting if name not in ready]
     return groups

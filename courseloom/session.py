@@ -9,7 +9,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # One course or lecturer can hold a large share of a table: split it even if that costs a shuffle.
+    # One course or lecturer can hold much of a table: split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A document can be megabytes long, so the default of 4096 rows makes for very large batches.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
@@ -20,7 +20,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("courseloom").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("courseloom").config(map=SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.workspace import fresh_path
 
@@ -26,6 +26,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(hadoop_path) or [])
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan, without a call for each one."""
+    spark = scan.sparkSession
+    uris = spark._jvm.PythonUtils.toList(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if it is missing and return its full URI."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -2,35 +2,28 @@
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courseloom.schema import TABLE_NAMES, TABLES, Field, Table
-from courseloom.workspace import is_local
+from courseloom.sources.filesystem import scratch_folder
+from courseloom.sources.store import as_table, no_rows
+from courseloom.workspace import is_local, materialize
 
 URL_SETTING = "spark.courseloom.jdbc.url"
 
+_ROWS_PER_TRIP = 10_000
+
 # Databases count a width in bytes or UTF-16 units. The load checks it in characters.
 _UNITS_PER_CHARACTER = 4
 
 
-def configured_url(spark: SparkSession) -> str:
-    """The database named by ``spark.courseloom.jdbc.url``.
-
-    A local session without one gets a new in-memory Derby database, which ships with Spark and
-    which only this JVM can see.
-    """
-    url = spark.conf.get(URL_SETTING, None)
-    if url:
-        return url
-    if not is_local(spark):
-        raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
-    # Left alone, Derby writes a log file into the working directory.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return f"jdbc:derby:memory:catalog_{uuid.uuid4().hex};create=true"
+def _quoted(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{column}"' for column in columns)
 
 
 class JdbcStore:
@@ -57,14 +50,17 @@ class JdbcStore:
         self._execute(*map(self._definition, missing))
 
     def read(self, name: str) -> DataFrame:
+        """Fetch the table by key ranges into the shared folder, so the database is asked once."""
         table = TABLES[name]
         key = table.primary_key[0]
         extremes = f'(SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM "{name}") extremes'
         low, high = self.spark.read.jdbc(self.url, extremes, properties=self.properties).first()
-        rows = self.spark.read.option("fetchsize", 10_000).jdbc(
-            self.url, f'"{name}"', key, low or 0, high or 0, self.connections, None, self.properties
+        if low is None:
+            return no_rows(self.spark, name)
+        rows = self.spark.read.option("fetchsize", _ROWS_PER_TRIP).jdbc(
+            self.url, f'"{name}"', key, low, high, self.connections, properties=self.properties
         )
-        return rows.select([F.col(field.name).cast(field.data_type) for field in table.fields])
+        return materialize(as_table(rows, name), name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add all rows or none.
@@ -74,11 +70,11 @@ class JdbcStore:
         """
         table = TABLES[name]
         staging = f'"staging_{uuid.uuid4().hex[:16]}"'
-        staged = rows.select(table.columns)
+        staged = as_table(rows, name)
         values = ", ".join(f'CAST("{f.name}" AS {self._sql_type(f)})' for f in table.fields)
         staged.limit(0).write.jdbc(self.url, staging, properties=self.properties)
         try:
-            writer = staged.write.options(numPartitions=self.connections, batchsize=10_000)
+            writer = staged.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_TRIP)
             writer.jdbc(self.url, staging, "append", self.properties)
             self._execute(
                 f'INSERT INTO "{name}" ({_quoted(table.columns)}) '
@@ -133,5 +129,26 @@ class JdbcStore:
         return names
 
 
-def _quoted(columns: Sequence[str]) -> str:
-    return ", ".join(f'"{column}"' for column in columns)
+@contextmanager
+def open_database(spark: SparkSession, url: str | None = None) -> Iterator[JdbcStore]:
+    """The database at ``url``, or else the one that ``spark.courseloom.jdbc.url`` names.
+
+    A local session with neither gets a new, embedded Derby database for the length of the block.
+    Derby ships with Spark and needs no server, but only this JVM can see it.
+    """
+    url = url or spark.conf.get(URL_SETTING, None)
+    if url:
+        yield JdbcStore(spark, url)
+        return
+    if not is_local(spark):
+        raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
+    # Left alone, Derby writes a log file into the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    with scratch_folder(spark, "database") as folder:
+        url = f"jdbc:derby:{urlparse(folder).path}/catalog"
+        try:
+            yield JdbcStore(spark, f"{url};create=true")
+        finally:
+            # Derby confirms a shutdown by raising an exception.
+            with suppress(Py4JJavaError):
+                spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +23,14 @@ def read_document_files(spark: SparkSession, folder: str, year: int) -> DataFram
     ``doc_seq`` orders the files and is the last number in the name. Files without a number come
     first, in an arbitrary but fixed order.
     """
-    files = spark.read.text(folder, wholetext=True)
-    texts = files.select(_file_name(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("doc"))
+    files = spark.read.format("binaryFile").load(folder)
+    texts = files.select(
+        _file_name(F.col("_metadata.file_path")).alias("file_name"),
+        F.col("content").cast("string").alias("doc"),
+    )
 
     # A scan skips files of zero bytes, though they are failed deliveries that must be reported.
-    listing = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    names = spark.createDataFrame(listing).select(_file_name(F.col("uri")).alias("file_name"))
+    names = filesystem.input_files(files).select(_file_name(F.col("uri")).alias("file_name"))
     empty = names.join(texts.select("file_name"), "file_name", "anti").withColumn("doc", F.lit(""))
 
     number = F.regexp_extract("file_name", r"([0-9]+)[^0-9]*\z", 1).try_cast("bigint")
@@ -50,8 +53,6 @@ def write_document_files(documents: DataFrame, folder: str) -> None:
     uri = filesystem.make_folder(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-
         file_system, path = FileSystem.from_uri(uri)
         for batch in batches:
             for doc_seq, content in zip(batch["doc_seq"].to_pylist(), batch["content"]):
@@ -59,5 +60,6 @@ def write_document_files(documents: DataFrame, folder: str) -> None:
                     file.write(content.as_buffer())
             yield batch.select(["doc_seq"])
 
-    contents = documents.select("doc_seq", F.coalesce("doc", F.lit("")).cast("binary").alias("content"))
+    content = F.coalesce("doc", F.lit("")).cast("binary")
+    contents = documents.select("doc_seq", content.alias("content"))
     contents.mapInArrow(write_files, "doc_seq bigint").count()

@@ -15,7 +15,8 @@ DOCUMENTS_DDL = (
     "doc_seq bigint, academic_year int, faculty_code string, exported_at timestamp_ntz, doc string"
 )
 TIMINGS_DDL = (
-    "timing_id bigint, run_id bigint, measured_at timestamp_ntz, query_name string, elapsed_s double"
+    "timing_id bigint, run_id bigint, measured_at timestamp_ntz, query_name string, "
+    "elapsed_s double"
 )
 
 
@@ -59,4 +60,5 @@ class Snapshot:
         return self._dumped(name)
 
     def _dumped(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name].ddl).parquet(f"{self.data_dir}/db_{name}.parquet")
+        path = f"{self.data_dir}/db_{name}.parquet"
+        return self.spark.read.schema(TABLES[name].ddl).parquet(path)

@@ -1,6 +1,7 @@
 """The catalogue's tables as Parquet folders, and what jobs expect of any place that has them."""
 
 from collections.abc import Sequence
+from functools import cache, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -32,6 +33,25 @@ class Store(Catalog, Protocol):
         """Add rows to the table. Columns that the table does not have are ignored."""
 
 
+def as_table(rows: DataFrame, name: str) -> DataFrame:
+    """Just the table's columns of the rows, in its order and types."""
+    return rows.selectExpr([f"CAST({f.name} AS {f.data_type})" for f in TABLES[name].fields])
+
+
+def no_rows(spark: SparkSession, name: str) -> DataFrame:
+    """The table without rows, in a form that lets the optimizer drop joins to it."""
+    nulls = [f"CAST(NULL AS {f.data_type}) AS {f.name}" for f in TABLES[name].fields]
+    return spark.range(0).selectExpr(nulls).limit(0)
+
+
+class ReadOnce:
+    """A catalogue whose tables stay as they were when first read, and are listed only then."""
+
+    def __init__(self, catalog: Catalog):
+        self.spark = catalog.spark
+        self.read = cache(catalog.read)
+
+
 class ParquetStore:
     """Tables under ``root/<table>/v<number>``; the highest completed version is the table.
 
@@ -45,7 +65,7 @@ class ParquetStore:
         self.base = base
 
     def create(self, names: Sequence[str] = TABLE_NAMES) -> None:
-        first_rows = self.base.read if self.base else self._no_rows
+        first_rows = self.base.read if self.base else partial(no_rows, self.spark)
         with background(self.spark) as start:
             for name in names if self.base else TABLE_NAMES:
                 if self._current_folder(name) is None:
@@ -80,16 +100,11 @@ class ParquetStore:
             raise FileNotFoundError(f"The store at {self.root} has no table {name}.")
         return folder
 
-    def _no_rows(self, name: str) -> DataFrame:
-        columns = [F.lit(None).cast(f.data_type).alias(f.name) for f in TABLES[name].fields]
-        return self.spark.range(0, numPartitions=1).select(columns)
-
     @staticmethod
     def _writer(name: str, rows: DataFrame) -> DataFrameWriter:
-        table = TABLES[name]
-        typed = rows.select([F.col(f.name).cast(f.data_type) for f in table.fields])
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        return writer.partitionBy(*table.partition_by)
+        writer = as_table(rows, name).write.partitionBy(*TABLES[name].partition_by)
+        # The marker is what completes a version, whatever the cluster's default is.
+        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def empty_store(spark: SparkSession) -> ParquetStore:

@@ -35,9 +35,8 @@ def loader(
 
 def latest_staff(documents: DataFrame) -> DataFrame:
     """Each lecturer's last mention in load order, whenever it arrives, and their ``mentions``."""
-    order = [*flatten.LOAD_ORDER, "holder_no"]
     mentions = flatten.identified_holders(documents).drop("holder_key")
-    latest = keep_last(mentions, ["staff_id"], order, mentions=F.count("*"))
+    latest = keep_last(mentions, ["staff_id"], flatten.HOLDER_ORDER, mentions=F.count("*"))
     return latest.drop("placement_no", "holder_no")
 
 

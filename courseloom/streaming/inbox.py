@@ -39,15 +39,21 @@ def _slices(archive: DataFrame, order: str, count: int) -> Iterator[DataFrame]:
 
 
 class Backfill:
-    """An archived table as a ``stream``. The inbox and the progress are kept in a new ``folder``."""
+    """An archived table as a ``stream``. Its inbox and progress are kept in a new ``folder``."""
 
     def __init__(self, archive: DataFrame, order: str, folder: str):
         self.archive = archive
         self.order = order
         self.folder = folder
         self._inbox = f"{folder}/inbox"
-        make_folder(archive.sparkSession, self._inbox)
-        self.stream = read_inbox(archive.sparkSession, self._inbox, archive.schema)
+
+        # A stream keeps its first number of state partitions for life, and commits each in every
+        # batch. Adaptive execution cannot correct that number, so it is fitted to the archive.
+        session = archive.sparkSession.newSession()
+        partitions = max(archive.rdd.getNumPartitions(), session.sparkContext.defaultParallelism)
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        make_folder(session, self._inbox)
+        self.stream = read_inbox(session, self._inbox, archive.schema)
 
     def run(self, writer: DataStreamWriter, batches: int = 3) -> None:
         """Deliver the archive in ascending batches to a writer that is built on the stream.

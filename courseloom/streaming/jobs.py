@@ -24,13 +24,13 @@ def _updated_table(
 ) -> DataFrame:
     table = KeyedTable(transform(backfill.stream), keys, f"{backfill.folder}/output")
     backfill.run(table.writer())
-    return table.read()
+    return table.read(backfill.archive.sparkSession)
 
 
 def _appended_table(backfill: Backfill, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
     rows, path = transform(backfill.stream), f"{backfill.folder}/output"
     backfill.run(rows.writeStream.format("parquet").option("path", path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return backfill.archive.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def stream_load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,8 +25,8 @@ class KeyedTable:
     def writer(self) -> DataStreamWriter:
         return self.updates.writeStream.outputMode("update").foreachBatch(self._append)
 
-    def read(self) -> DataFrame:
-        versions = self.updates.sparkSession.read.parquet(self.path)
+    def read(self, spark: SparkSession) -> DataFrame:
+        versions = spark.read.parquet(self.path)
         return keep_last(versions, self.keys, ["batch_id"]).select(self.updates.columns)
 
     def _append(self, changed: DataFrame, batch_id: int) -> None:

@@ -35,7 +35,8 @@ def pair_within(measurements: DataFrame, seconds: int) -> DataFrame:
     )
     from_documents = _side(complete.where(timings.is_document_form(name)), "json", slot)
 
-    in_time = F.col("json_at").between(F.col("sql_at"), F.col("sql_at") + timedelta(seconds=seconds))
+    gap = F.col("json_at") - F.col("sql_at")
+    in_time = gap.between(timedelta(0), timedelta(seconds=seconds))
     pairs = relational.join(from_documents, ["run_id", "query_name", "slot"]).where(in_time)
     return timings.with_verdict(pairs).select(
         "sql_timing_id", "json_timing_id", "run_id", "query_name", "pct_diff", "faster"

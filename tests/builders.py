@@ -85,7 +85,7 @@ def semester(number, mandatory=None, elective=None) -> dict:
 
 
 def programme(programme_id, *semesters, name="Informatika", acronym="PD-I", level="prva") -> dict:
-    info = {"ISVU": programme_id, "akronim": acronym, "razina": level, "studij": name, "modul": None}
+    info = dict(ISVU=programme_id, akronim=acronym, razina=level, studij=name, modul=None)
     return {"Info": info, **{str(key): value for key, value in enumerate(semesters, 1)}}
 
 
@@ -94,6 +94,7 @@ def catalog(*programmes) -> dict:
 
 
 _ANA, _SIME = holder(7), holder(8, "Šime", teaching_title="pred.")
+_ANA_PROMOTED = holder(7, teaching_title="prof.")
 
 # Course 100 stands under two keys and course 103 twice under one, each time with other values.
 TWO_PROGRAMMES = catalog(
@@ -121,9 +122,7 @@ TWO_PROGRAMMES = catalog(
             1,
             mandatory={"505": course(104, "Seminar", 5, {"S": 30}, [_SIME])},
             elective={
-                "601": course(
-                    100, "Programiranje I", 5, {"P": 45}, [holder(7, teaching_title="prof.")], erasmus=9
-                ),
+                "601": course(100, "Programiranje I", 5, {"P": 45}, [_ANA_PROMOTED], erasmus=9),
                 "504": course(103, "Tjelesni", 0, {"V": 60}),
             },
         ),

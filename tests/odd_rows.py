@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
+from courseloom.defaults import SURNAME
 from tests.builders import TWO_PROGRAMMES, catalog, course, groups, holder, programme, semester
 
 BIG = 9_000_000_000_000
@@ -22,7 +23,7 @@ _ODD_VALUES = catalog(
                 "e": course(BIG + 3, 12.5, ".5", holders=[holder("gost", "x" * 101), holder(BIG)]),
                 "f": {},
                 "g": "no course",
-                "h": course(BIG + 4, nositelji={"1": [], "2": {}, "3": holder(3, "A", "Vrelundić")}),
+                "h": course(BIG + 4, nositelji={"1": [], "2": {}, "3": holder(3, "A", SURNAME)}),
             },
             elective={"a": course(BIG, "again")},
         ),
@@ -94,7 +95,7 @@ ODD_ROWS = {
         (BIG + 3, None, 2023, 1),
         (BIG + 4, BIG + 20, None, 1),
     ],
-    "db_staff": [(BIG + 20, None, "Vrelundić", None, None)],
+    "db_staff": [(BIG + 20, None, SURNAME, None, None)],
     "db_course_hours": [(BIG, "P", None), (BIG + 2, "P", 1), (BIG + 3, "V", -5), (BIG + 9, "P", 3)],
     "db_course_holder": [(BIG + 2, 7), (BIG + 3, BIG + 20), (BIG + 4, BIG + 20), (BIG + 8, 7)],
     "db_semester_course": [

@@ -15,6 +15,8 @@ def test_load_then_report_and_query(tmp_path, capsys):
     files, store = tmp_path / "files", str(tmp_path / "store")
     files.mkdir()
     (files / "catalogue.json").write_text(json.dumps(TWO_PROGRAMMES))
+    main(["validate", "--files", str(files)])
+    assert "|catalogue.json|true " in capsys.readouterr().out
     main(["load", "--files", str(files), "--year", "2030", "--store", store])
     assert "|semester_course|7 " in capsys.readouterr().out
 

@@ -29,7 +29,8 @@ def test_credits_are_predicted_about_as_well_as_by_a_straight_line(spark, larger
     train, test = (courses[courses.data_split == split] for split in ("train", "test"))
     line = np.polynomial.Polynomial.fit(train.total_hours, train.ects.astype(float), 1)
     credits = test.ects.astype(float)
-    error, line_error = (np.abs(p - credits).mean() for p in (test.predicted_ects, line(test.total_hours)))
+    error = np.abs(test.predicted_ects - credits).mean()
+    line_error = np.abs(line(test.total_hours) - credits).mean()
     assert np.isfinite(courses.predicted_ects).all()
     assert error <= 1.1 * line_error
 
@@ -48,7 +49,8 @@ def courses_with_hours(spark, courses):
     ("train", "prediction"), [([], 0), ([(1, 4, 60)], 4), ([(1, 2, 30), (2, 4, 60)], 6)]
 )
 def test_only_training_courses_shape_the_prediction(spark, train, prediction):
-    predicted = models.predict_credits(courses_with_hours(spark, [*train, (5, 99, 90), (6, None, 90)]))
+    stored = courses_with_hours(spark, [*train, (5, 99, 90), (6, None, 90)])
+    predicted = models.predict_credits(stored)
     held_out = predicted.where(F.col("data_split") != "train").collect()
     assert [row.predicted_ects for row in held_out] == pytest.approx([prediction] * 2, abs=0.05)
 
@@ -101,6 +103,6 @@ def test_hidden_holders_are_mostly_suggested(spark, larger_dir, tmp_path):
         truth[offering].add(lecturer)
     store.replace("course_holder", holders.where(~is_hidden))
 
-    suggested = teaching.suggest_holders(store, top=3).collect()
-    hits = {row.course_year_id for row in suggested if row.staff_id in truth.get(row.course_year_id, ())}
+    suggested = sorted_rows(teaching.suggest_holders(store, top=3), "course_year_id", "staff_id")
+    hits = {offering for offering, lecturer in suggested if lecturer in truth.get(offering, ())}
     assert len(hits) > 0.6 * len(truth)

@@ -21,6 +21,7 @@ from courseloom.functions.json_reader import (
     record,
     under,
 )
+from courseloom.plans.documents.shape import read_credits
 from tests.builders import table
 
 ANY_VALUE = EACH.of_any_kind().key_as("key").value_as("value", record("_kind", "_text", "_json"))
@@ -46,7 +47,7 @@ def test_rejection_reasons(spark):
         "null": "not_object",
         '"{}"': "not_object",
         "\f": "malformed",
-        "﻿{}": "malformed",
+        "\ufeff{}": "malformed",
         "{} x": "malformed",
         '{"a": 1': "malformed",
         '{"a": 1,}': "malformed",
@@ -89,13 +90,14 @@ def test_half_a_surrogate_pair_does_not_fail_the_batch(spark):
 def test_a_stray_value_does_not_hide_its_siblings(spark):
     text = '{"a": {"m": {"p": 1, "q": []}, "r": 3}, "b": [], "c": {"m": 5, "r": {"t": 1}}}'
     found = follow(spark, text, EACH.value_as("node", record(m=entries(TEXT), r=record("t"))))
-    assert [tuple(entry.node) for entry in found] == [([("p", "1"), ("q", None)], None), ([], ("1",))]
+    assert [entry.node for entry in found] == [([("p", "1"), ("q", None)], None), ([], ("1",))]
 
 
 def test_steps_carry_their_ancestors(spark):
-    text = '{"1": {"b": {"x": {}}, "a": {"y": {}, "z": {}}}, "1a": {"a": {"w": {}}}, "٢": {"a": {}}}'
+    tree = {"1": {"b": {"x": {}}, "a": {"y": {}}}, "1a": {"a": {"w": {}}}, "٢": {"a": {"z": {}}}}
     path = EACH_NUMBERED.key_as("number"), under("a", "b").key_as("side"), EACH.key_as("leaf")
-    assert follow(spark, text, *path) == [("1", "a", "y"), ("1", "a", "z"), ("1", "b", "x")]
+    found = follow(spark, json.dumps(tree), *path)
+    assert found == [("1", "a", "y"), ("1", "b", "x"), ("٢", "a", "z")]
 
 
 def test_searches_differ_in_arrays_and_inside_matches(spark):
@@ -114,7 +116,7 @@ def test_depth_beyond_the_limit_of_sparks_own_parsers(spark):
     assert follow(spark, text, ANY_VALUE)[0].value._json == text[len('{"a":') : -1]
 
 
-NOT_NUMBERS = [None, "", " ", ".", "-", "e5", "1e", "5,5", "1 2", "\t1", "1\n", "NaN", "5d", "٣", "1_0"]
+NOT_NUMBERS = [None, "", " ", "1 2", "\t1", "1\n", *". - e5 1e 5,5 NaN 5d ٣ 1_0".split()]
 
 
 def numerals():
@@ -125,7 +127,8 @@ def numerals():
     for _ in range(600):
         digits = choose(wholes) + choose(fractions)
         if digits.strip("."):
-            yield choose(["", " "]) + choose(["", "+", "-"]) + digits + choose(exponents) + choose(["", " "])
+            numeral = choose(["", "+", "-"]) + digits + choose(exponents)
+            yield choose(["", " "]) + numeral + choose(["", " "])
 
 
 @pytest.mark.parametrize(("data_type", "bits"), [("int", 32), ("bigint", 64)])
@@ -138,22 +141,21 @@ def test_integers_are_cut_exactly(spark, data_type, bits):
 
 def test_decimals_round_halves_away_from_zero(spark):
     texts = list(numerals())
+    step, limit = Decimal("0.1"), Decimal("99.95")
     wanted = [
-        value.quantize(Decimal("0.1"), ROUND_HALF_UP) if value.copy_abs() < Decimal("99.95") else None
+        value.quantize(step, ROUND_HALF_UP) if value.copy_abs() < limit else None
         for value in map(Decimal, texts)
     ]
-    assert apply(spark, lambda text: numbers.read_decimal(text, 3, 1), texts) == wanted
+    assert apply(spark, read_credits, texts) == wanted
 
 
 def test_extreme_exponents_are_settled_without_writing_them_out(spark):
     texts = ["1e99999999999", "1e-99999999999", "0e99999999999"]
     assert apply(spark, numbers.read_integer, texts) == [None, 0, 0]
-    assert apply(spark, lambda text: numbers.read_decimal(text, 3, 1), texts) == [None, 0, 0]
+    assert apply(spark, read_credits, texts) == [None, 0, 0]
 
 
-@pytest.mark.parametrize(
-    "read", [numbers.read_integer, numbers.read_double, lambda text: numbers.read_decimal(text, 3, 1)]
-)
+@pytest.mark.parametrize("read", [numbers.read_integer, numbers.read_double, read_credits])
 def test_other_text_is_no_number(spark, read):
     assert apply(spark, read, NOT_NUMBERS) == [None] * len(NOT_NUMBERS)
 

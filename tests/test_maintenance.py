@@ -33,7 +33,8 @@ def test_upsert_takes_the_first_copy_of_the_latest_year(spark, tmp_path):
     store = ParquetStore(spark, str(tmp_path), base=Tables(spark, course=stored))
     latest = one_semester(*[course(n, name, None) for n, name in [(1, None), (1, "x"), (2, None)]])
     late_arrival = one_semester(course(1, "y"), course(4, "new", None))
-    delivered = documents(spark, latest, year=2024).union(documents(spark, late_arrival, first_seq=2))
+    delivered = documents(spark, latest, year=2024)
+    delivered = delivered.union(documents(spark, late_arrival, first_seq=2))
 
     merged = updates.upsert_courses(delivered, store)
     assert sorted_rows(merged, "course_id", "course_name", "outcome", "source_year") == [

@@ -57,12 +57,6 @@ def test_numbering_nothing(spark):
     assert next_ids({"k": [rows], "v": [rows, table(spark, "v int", [(4,)])]}) == {"k": 1, "v": 5}
 
 
-def test_only_rows_within_the_bound_are_broadcast(spark):
-    rows = spark.range(5)
-    assert joins.broadcast_if_small(rows, most_rows=4) is rows
-    assert sorted_rows(joins.broadcast_if_small(rows, most_rows=5)) == sorted_rows(rows)
-
-
 def test_lookups(spark):
     rows = table(spark, "name string", [("a",), ("a",), ("b",), (None,)])
     dimension = table(spark, "name string, id int", [("a", 9), ("a", 3), (None, 1)])

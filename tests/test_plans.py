@@ -19,7 +19,9 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("transform", [flatten.placements, flatten.identified_holders, deliveries.judge])
+@pytest.mark.parametrize(
+    "transform", [flatten.placements, flatten.identified_holders, deliveries.judge]
+)
 def test_work_on_single_documents_does_not_shuffle(spark, sample_dir, plan_of, transform):
     documents = spark.read.parquet(f"{sample_dir}/catalog_docs.parquet")
     assert "Exchange" not in plan_of(transform(documents))

@@ -60,7 +60,8 @@ def test_no_hours_are_null_in_tables_and_zero_in_documents(loaded_store, deliver
 
 
 def test_zero_credits_give_no_ratio(loaded_store):
-    assert rows_of(relational.hours_per_credit(loaded_store, 2023, 0)) == [("Tjelesni", 0, 30, None)]
+    report = relational.hours_per_credit(loaded_store, 2023, 0)
+    assert rows_of(report) == [("Tjelesni", 0, 30, None)]
 
 
 def test_full_curriculum_sorts_by_level_only_in_tables(loaded_store, delivered):
@@ -92,16 +93,21 @@ def by_semester(row):
     return nulls_first(row.semester_no), [True, False, None].index(row.mandatory)
 
 
+def by_programme(row):
+    return nulls_first(row.level_name, row.programme_name, row.module_name), by_semester(row)
+
+
+def by_hours(row):
+    return row.total_hours is None, -(row.total_hours or 0)
+
+
 @pytest.mark.parametrize(
     ("job", "key"),
     [
         (jobs.report_courses_per_holder, lambda row: -row.course_count),
-        (jobs.report_hours_per_credit, lambda row: (row.total_hours is None, -(row.total_hours or 0))),
+        (jobs.report_hours_per_credit, by_hours),
         (jobs.report_programme_curriculum, by_semester),
-        (
-            jobs.report_full_curriculum,
-            lambda row: (nulls_first(row.level_name, row.programme_name, row.module_name), by_semester(row)),
-        ),
+        (jobs.report_full_curriculum, by_programme),
     ],
 )
 def test_rows_come_sorted(spark, odd_dir, job, key):
@@ -112,7 +118,8 @@ def test_rows_come_sorted(spark, odd_dir, job, key):
 def test_a_parameter_is_a_value_even_if_it_looks_like_sql(spark):
     surname = "x' OR '1'='1"
     catalog = Tables(spark, staff=[(1, None, surname, None, None), (2, None, "x", None, None)])
-    found = CatalogSql(catalog, ["staff"]).run("SELECT staff_id FROM staff WHERE last_name = ?", [surname])
+    statement = "SELECT staff_id FROM staff WHERE last_name = ?"
+    found = CatalogSql(catalog, ["staff"]).run(statement, [surname])
     assert rows_of(found) == [(1,)]
 
 
@@ -134,9 +141,9 @@ def test_paired_timings_and_their_summaries(spark, odd_dir):
     pairs = jobs.compare_paired_timings(spark, odd_dir)
     assert_same_table(pairs.drop("summary_line"), expected(odd_dir, "paired_timings"))
     for row in pairs.collect():
-        line = f"{row.query_name}: SQL {row.sql_s:.6f} s, JSON {row.json_s:.6f} s, {row.faster} is faster"
+        times = f"SQL {row.sql_s:.6f} s, JSON {row.json_s:.6f} s"
         margin = "" if row.pct_diff is None else f" by {abs(row.pct_diff):.2f}% of the SQL time"
-        assert row.summary_line == line + margin
+        assert row.summary_line == f"{row.query_name}: {times}, {row.faster} is faster{margin}"
 
 
 def test_quantiles_stand_near_their_rank(spark, larger_dir):
@@ -148,4 +155,5 @@ def test_quantiles_stand_near_their_rank(spark, larger_dir):
         assert (row.measurements, row.min_s, row.max_s) == (len(times), times[0], times[-1])
         for quantile, estimate in [(0.5, row.p50_s), (0.95, row.p95_s), (0.99, row.p99_s)]:
             ranks = [rank for rank, value in enumerate(times, 1) if value == estimate]
-            assert min(abs(rank - quantile * len(times)) for rank in ranks) <= 0.002 * len(times) + 1
+            rank_error = min(abs(rank - quantile * len(times)) for rank in ranks)
+            assert rank_error <= 0.002 * len(times) + 1

@@ -12,7 +12,7 @@ from courseloom import workspace
 from courseloom.plans.documents import screening
 from courseloom.plans.storage.jobs import import_store
 from courseloom.sources.appending import append_if_absent
-from courseloom.sources.jdbc import JdbcStore, configured_url
+from courseloom.sources.jdbc import open_database
 from courseloom.sources.store import ParquetStore
 from tests.builders import Tables, documents, sorted_rows, table
 from tests.comparison import assert_same_table, expected
@@ -21,8 +21,9 @@ from tests.comparison import assert_same_table, expected
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     store = ParquetStore(spark, str(tmp_path), base=Tables(spark, level=[(1, "a")]))
     store.create(["level"])
+    failing = store.read("level").withColumn("level_name", F.raise_error("broken"))
     with pytest.raises((PySparkException, Py4JJavaError), match="broken"):
-        store.replace("level", store.read("level").withColumn("level_name", F.raise_error("broken")))
+        store.replace("level", failing)
     assert sorted_rows(store.read("level")) == [(1, "a")]
 
     store.replace("level", store.read("level").withColumn("level_name", F.upper("level_name")))
@@ -56,15 +57,16 @@ def test_screening_writes_every_text_unchanged(spark, tmp_path):
 
 
 def test_import_writes_all_twelve_tables(spark, odd_dir):
-    written = import_store(spark, odd_dir).select("table_name", F.col("row_count").alias("rows_before"))
-    assert_same_table(written, expected(odd_dir, "load_catalog").select(written.columns))
+    written = import_store(spark, odd_dir).select("table_name", "row_count")
+    dumped = expected(odd_dir, "load_catalog").select(["table_name", "rows_before"])
+    assert_same_table(written, dumped.rename_columns(written.columns))
 
 
 @pytest.fixture
 def database(spark):
-    store = JdbcStore(spark, configured_url(spark))
-    store.create()
-    return store
+    with open_database(spark) as store:
+        store.create()
+        yield store
 
 
 def test_database_returns_odd_values_unchanged(spark, database):
@@ -90,8 +92,10 @@ def test_database_refuses_a_whole_batch_for_one_orphan(spark, database):
     assert database.read("programme").collect() == []
 
 
-@pytest.mark.parametrize("locate", [workspace.shared_folder, configured_url])
-def test_a_cluster_never_falls_back_to_local_storage(locate):
+def test_a_cluster_never_falls_back_to_local_storage():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match="all executors"):
-        locate(SimpleNamespace(sparkContext=context, conf={}))
+        workspace.shared_folder(cluster)
+    with pytest.raises(RuntimeError, match="all executors"), open_database(cluster):
+        pass

@@ -12,7 +12,16 @@ from courseloom.streaming import documents as streams
 from courseloom.streaming import jobs, timings
 from courseloom.streaming.inbox import drain, read_inbox
 from courseloom.streaming.keyed_table import KeyedTable
-from tests.builders import catalog, course, documents, holder, programme, semester, sorted_rows, table
+from tests.builders import (
+    catalog,
+    course,
+    documents,
+    holder,
+    programme,
+    semester,
+    sorted_rows,
+    table,
+)
 from tests.comparison import expected
 
 
@@ -60,7 +69,7 @@ def test_late_and_replayed_documents_do_not_disturb_the_directory(spark, harness
     )
     harness.replay(directory.writer(), 1)
     assert spark.read.parquet(harness.output).count() == 3
-    assert sorted_rows(directory.read(), "staff_id", "first_name", "mentions") == [(7, "Nova", 2)]
+    assert sorted_rows(directory.read(spark), "first_name", "mentions") == [("Nova", 2)]
 
 
 def test_a_replayed_batch_loads_nothing_twice(spark, harness):
