@@ -1,6 +1,7 @@
 -- uses: programmes, placements, stored_placements
 WITH newest AS (
-    SELECT programme_id, max(doc_seq) AS doc_seq FROM programmes WHERE academic_year = 2023 GROUP BY ALL
+    SELECT programme_id, max(doc_seq) AS doc_seq
+    FROM programmes WHERE academic_year = 2023 GROUP BY ALL
 ), delivered AS (
     SELECT programme_id, semester_no, course_id, bool_or(mandatory) AS mandatory
     FROM placements JOIN newest USING (programme_id, doc_seq) GROUP BY ALL

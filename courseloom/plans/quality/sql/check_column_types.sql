@@ -1,6 +1,7 @@
 -- uses: checked_nodes, nodes, placements, hour_entries
 WITH widths(role, key, width) AS (VALUES
-    ('info', 'studij', 100), ('info', 'modul', 100), ('info', 'razina', 100), ('info', 'akronim', 20),
+    ('info', 'studij', 100), ('info', 'modul', 100), ('info', 'razina', 100),
+    ('info', 'akronim', 20),
     ('course', 'naziv', 100), ('course', 'PMkod', 10),
     ('holder', 'firstName', 100), ('holder', 'lastName', 100),
     ('holder', 'title', 50), ('holder', 'teachingTitle', 50)

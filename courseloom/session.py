@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A document can be megabytes long, so the default of 4096 rows makes for very large batches.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # A load generates several hundred classes, and a stream needs the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
