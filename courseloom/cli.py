@@ -3,25 +3,32 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courseloom import defaults
 from courseloom.plans.loading.loader import load_documents
 from courseloom.plans.loading.quarantine import Quarantine
+from courseloom.plans.maintenance.export import export_documents
 from courseloom.plans.quality.deliveries import judge
 from courseloom.plans.reports import standard, timings
 from courseloom.registry import JOBS
 from courseloom.session import build_session
 from courseloom.sources.jdbc import JdbcStore
-from courseloom.sources.json_files import read_document_files
+from courseloom.sources.json_files import read_document_files, read_document_lines
 from courseloom.sources.snapshot import DOCUMENTS_DDL
 from courseloom.sources.sql import CatalogSql
 from courseloom.sources.store import ParquetStore, Store, row_counts
 from courseloom.streaming.documents import loader
 from courseloom.streaming.inbox import drain, read_inbox
 
+Action = Callable[[SparkSession, argparse.Namespace], DataFrame]
+
+_STORE_HELP = "a folder of Parquet tables, or a jdbc: address"
+_FILES_HELP = "a folder with one academic year's JSON files"
+_LINES_HELP = "the files hold one document per line"
+
 
 def _value(text: str) -> object:
     """A parameter from the command line: JSON where it parses, else plain text."""
@@ -42,6 +49,11 @@ def _store(spark: SparkSession, location: str) -> Store:
     return (JdbcStore if location.startswith("jdbc:") else ParquetStore)(spark, location)
 
 
+def _documents(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    read = read_document_lines if options.lines else read_document_files
+    return read(spark, options.files, options.year)
+
+
 def _quarantine(store: Store, folder: str | None) -> Quarantine:
     if folder:
         return Quarantine(store.spark, folder)
@@ -56,13 +68,13 @@ def _report_parameters(options: argparse.Namespace) -> standard.Parameters:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store = _store(spark, options.store)
-    documents = read_document_files(spark, options.files, options.year)
+    documents = _documents(spark, options)
     load_documents(documents, store, _quarantine(store, options.quarantine))
     return row_counts(store)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    judged = judge(read_document_files(spark, options.files, options.year))
+    judged = judge(_documents(spark, options))
     return judged.drop("doc", "academic_year")
 
 
@@ -78,15 +90,19 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     parameters = _report_parameters(options)
     if options.store:
         return standard.relational_forms(_store(spark, options.store), parameters)[options.name]()
-    documents = read_document_files(spark, options.files, options.year)
+    documents = _documents(spark, options)
     return standard.document_forms(documents, parameters)[options.name]()
 
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    documents = read_document_files(spark, options.files, options.year)
+    documents = _documents(spark, options)
     return timings.race(_store(spark, options.store), documents, _report_parameters(options))
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return export_documents(_store(spark, options.store), options.to).drop("doc")
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return CatalogSql(_store(spark, options.store)).run(options.statement, options.values)
 
@@ -95,68 +111,76 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return JOBS[options.job](spark, options.data_dir, **dict(options.parameters))
 
 
-def _parser() -> argparse.ArgumentParser:
-    store_help = "a folder of Parquet tables, or a jdbc: address"
-    files_help = "a folder with one academic year's JSON files"
+def _add_files(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--files", required=True, help=_FILES_HELP)
+    command.add_argument("--lines", action="store_true", help=_LINES_HELP)
 
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--master", help="Spark master; by default spark-submit decides")
-    common.add_argument("--output", help="write the whole result to this new Parquet folder")
-    common.add_argument("--rows", type=int, default=20, help="rows to print without --output")
 
-    loading = argparse.ArgumentParser(add_help=False)
-    loading.add_argument("--store", required=True, help=store_help)
-    loading.add_argument("--quarantine", help="folder for dirty input; by default in the store")
+def _add_target(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--store", required=True, help=_STORE_HELP)
+    command.add_argument("--quarantine", help="folder for dirty input; by default in the store")
 
-    reporting = argparse.ArgumentParser(add_help=False)
-    reporting.add_argument("--year", type=int, default=defaults.YEAR)
-    reporting.add_argument("--surname", default=defaults.SURNAME)
-    reporting.add_argument("--acronym", default=defaults.ACRONYM)
-    reporting.add_argument("--credits", type=float, default=defaults.CREDITS)
 
+def _add_report_parameters(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--year", type=int, default=defaults.YEAR)
+    command.add_argument("--surname", default=defaults.SURNAME)
+    command.add_argument("--acronym", default=defaults.ACRONYM)
+    command.add_argument("--credits", type=float, default=defaults.CREDITS)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="courseloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    validate = commands.add_parser("validate", parents=[common], help="count each file's faults")
-    validate.add_argument("--files", required=True, help=files_help)
-    validate.set_defaults(action=_validate, year=defaults.YEAR)
-
-    load = commands.add_parser("load", parents=[common, loading], help="load a year's JSON files")
-    load.add_argument("--files", required=True, help=files_help)
+    def add_command(name: str, action: Action, description: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=description, description=description)
+        command.add_argument("--master", help="Spark master; by default spark-submit decides")
+        command.add_argument("--output", help="write the whole result to this new Parquet folder")
+        command.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+        command.set_defaults(action=action)
+        return command
+
+    validate = add_command("validate", _validate, "count the faults of each document")
+    _add_files(validate)
+    validate.set_defaults(year=defaults.YEAR)
+
+    load = add_command("load", _load, "load one academic year's JSON files")
+    _add_files(load)
+    _add_target(load)
     load.add_argument("--year", required=True, type=int, help="the year in which it starts")
-    load.set_defaults(action=_load)
 
-    ingest = commands.add_parser("ingest", parents=[common, loading], help="load new arrivals")
+    ingest = add_command("ingest", _ingest, "load what has arrived since the last run")
+    _add_target(ingest)
     ingest.add_argument("--inbox", required=True, help="a folder of Parquet files of documents")
     ingest.add_argument("--progress", required=True, help="the stream's checkpoint folder")
     ingest.add_argument("--bytes-per-batch", type=int)
-    ingest.set_defaults(action=_ingest)
 
-    report = commands.add_parser("report", parents=[common, reporting], help="run a report")
+    report = add_command("report", _report, "run a standard report over a store or over files")
     report.add_argument("name", choices=standard.NAMES)
     source = report.add_mutually_exclusive_group(required=True)
-    source.add_argument("--store", help=store_help)
-    source.add_argument("--files", help=files_help)
-    report.set_defaults(action=_report)
-
-    compare = commands.add_parser(
-        "compare", parents=[common, reporting], help="time both forms of every report"
-    )
-    compare.add_argument("--store", required=True, help=store_help)
-    compare.add_argument("--files", required=True, help=files_help)
-    compare.set_defaults(action=_compare)
-
-    sql = commands.add_parser("sql", parents=[common], help="run SQL over a store's tables")
+    source.add_argument("--store", help=_STORE_HELP)
+    source.add_argument("--files", help=_FILES_HELP)
+    report.add_argument("--lines", action="store_true", help=_LINES_HELP)
+    _add_report_parameters(report)
+
+    compare = add_command("compare", _compare, "time both forms of every standard report")
+    compare.add_argument("--store", required=True, help=_STORE_HELP)
+    _add_files(compare)
+    _add_report_parameters(compare)
+
+    export = add_command("export", _export, "write a store as JSON Lines, one folder per year")
+    export.add_argument("--store", required=True, help=_STORE_HELP)
+    export.add_argument("--to", required=True, help="a new folder")
+
+    sql = add_command("sql", _sql, "run SQL over a store's tables")
     sql.add_argument("statement")
     sql.add_argument("values", nargs="*", type=_value, help="values for its ? markers")
-    sql.add_argument("--store", required=True, help=store_help)
-    sql.set_defaults(action=_sql)
+    sql.add_argument("--store", required=True, help=_STORE_HELP)
 
-    run = commands.add_parser("run", parents=[common], help="run a job over a data folder")
+    run = add_command("run", _run, "run a job over a data folder")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")
     run.add_argument("parameters", nargs="*", type=_assignment, metavar="NAME=VALUE")
-    run.set_defaults(action=_run)
 
     commands.add_parser("jobs", help="list the jobs")
     return parser

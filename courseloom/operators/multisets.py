@@ -48,7 +48,9 @@ def row_differences(columns: Sequence[str], **sides: DataFrame) -> DataFrame:
 def repeat_rows(rows: DataFrame, copies: str, chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
     """Each row as often as its positive ``copies`` column says, a hot row spread over tasks."""
     starts = F.explode(F.sequence(F.lit(1), copies, F.lit(chunk)))
-    chunks = rows.withColumn("_start", starts).repartition(*rows.columns, "_start")
+    # The number of tasks is stated, or Spark would merge them for how little they read.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    chunks = rows.withColumn("_start", starts).repartition(tasks, *rows.columns, "_start")
     size = F.least(F.col(copies) - F.col("_start") + 1, F.lit(chunk)).cast("int")
     repeated = chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size)))
     return repeated.drop(copies, "_start", "_copy")

@@ -15,9 +15,9 @@ from courseloom.operators.multisets import union_all
 from courseloom.workspace import materialize
 
 
-def _sorted_runs(rows: DataFrame, order: Sequence[Column | str], label: str) -> DataFrame:
+def _sorted_runs(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     position = {"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return materialize(rows.orderBy(*order).withColumns(position), label)
+    return rows.orderBy(*order).withColumns(position)
 
 
 def _run_sizes(runs: DataFrame, *keys: Column) -> DataFrame:
@@ -26,10 +26,14 @@ def _run_sizes(runs: DataFrame, *keys: Column) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 1,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Add the column ``name``, counting from ``start``. One number per task is collected."""
-    runs = _sorted_runs(rows, order, name)
+    """Add the column ``name``, counting from ``start``. One row per sort task is collected."""
+    runs = materialize(_sorted_runs(rows, order), name, folder)
     shifts, last_number = {0: 0}, start - 1
     for run, size, last_serial in sorted(_run_sizes(runs).collect()):
         last_number += size
@@ -42,7 +46,7 @@ def number_rows_per(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Add the column ``name``, counting from 1 within each group, however large a group is."""
-    runs = _sorted_runs(rows, [*keys, *order], name)
+    runs = materialize(_sorted_runs(rows, [*keys, *order]), name)
     group = F.struct(*keys).alias("_group")
     last_number = F.sum("size").over(Window.partitionBy("_group").orderBy("_run"))
     shift = (last_number - F.col("last_serial")).alias("_shift")

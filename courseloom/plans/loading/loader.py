@@ -58,8 +58,9 @@ class _Planned:
 class Load:
     """One load of some ``tables``. Making it creates them and notes the state of the store."""
 
-    def __init__(self, store: Store, tables: Sequence[str]):
+    def __init__(self, store: Store, tables: Sequence[str], work_folder: str | None = None):
         self._store = store
+        self._work_folder = work_folder
         self._tables = sorted(set(tables), key=TABLE_NAMES.index)
         store.create(self._tables)
         self._stored = ReadOnce(store)
@@ -106,24 +107,31 @@ class Load:
     def _write_down(self, name: str, rows: DataFrame) -> DataFrame:
         """Fix a table's new rows. Generated ids follow the natural key, so they are repeatable."""
         if not TABLES[name].generated_id:
-            return materialize(rows, name)
+            return materialize(rows, name, self._work_folder)
         (id_column,) = TABLES[name].primary_key
-        return number_rows(rows, rows.columns, id_column, self._first_ids[id_column])
+        first_id = self._first_ids[id_column]
+        return number_rows(rows, rows.columns, id_column, first_id, self._work_folder)
 
 
 def load_documents(
-    documents: DataFrame, store: Store, quarantine: Quarantine, tables: Sequence[str] = TABLE_NAMES
+    documents: DataFrame,
+    store: Store,
+    quarantine: Quarantine,
+    tables: Sequence[str] = TABLE_NAMES,
+    work_folder: str | None = None,
 ) -> dict[str, Added]:
     """Load documents of any number of years, the earlier years first.
 
     Missing tables are created. Dirty input never stops the load; it goes to the quarantine. Name
     ``tables`` to load only those. References to tables that are left out are not checked, so use
     :func:`courseloom.schema.with_ancestors` unless the parents are loaded separately.
+
+    The added rows that are returned are kept in the shared folder, or in an empty ``work_folder``.
     """
     if not tables or not set(tables) <= set(TABLE_NAMES):
         raise ValueError(f"Expected some of the tables {TABLE_NAMES}, got {tuple(tables)}.")
     with scratch_folder(store.spark, "staging") as scratch, background(store.spark) as start:
-        load = start(Load, store, tables)
+        load = start(Load, store, tables, work_folder)
         incoming = stage(documents, tables, scratch)
         start(quarantine.keep_rejected_documents, incoming)
         start(quarantine.keep_findings, incoming, tables)

@@ -4,7 +4,7 @@ The n-th programme, semester, placement and so on of a document share a row, eac
 column of its own. So a single pass writes them all, and each step reads only the leaves it needs.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -64,16 +64,34 @@ _BINDINGS = (
     misfits.Binding("satnica.key", "teaching_types.type_acronym", "teaching_type", "type_acronym"),
 )
 
-# How the nodes with typed values are read, and what their position in the document is called.
-_READERS: dict[str, tuple[Callable[[Column], dict[str, Column]], str]] = {
-    "levels": (lambda node: {"level_name": node["level"]["_text"]}, "level_no"),
-    "programmes": (shape.programme_columns, "programme_no"),
-    "semesters": (shape.semester_columns, "semester_seq"),
-    "placements": (shape.placement_columns, "placement_no"),
-    "holders": (
-        lambda node: {"holder_key": node["holder_key"], **shape.holder_columns(node["holder"])},
-        "entry_no",
-    ),
+
+def _level_columns(node: Column) -> dict[str, Column]:
+    return {"level_name": node["level"]["_text"]}
+
+
+def _placement_columns(node: Column) -> dict[str, Column]:
+    columns = shape.placement_columns(node)
+    needed = ("programme_id", "semester_no", "mandatory", "course_key", "course_id", "course")
+    return {name: columns[name] for name in needed}
+
+
+def _holder_columns(node: Column) -> dict[str, Column]:
+    return {"holder_key": node["holder_key"], **shape.holder_columns(node["holder"])}
+
+
+# How each kind of node is read, and what its position in the document is called.
+_READERS = {
+    "levels": _level_columns,
+    "programmes": shape.programme_columns,
+    "semesters": shape.semester_columns,
+    "placements": _placement_columns,
+    "holders": _holder_columns,
+}
+_POSITIONS = {
+    "programmes": "programme_no",
+    "semesters": "semester_seq",
+    "placements": "placement_no",
+    "holders": "entry_no",
 }
 
 
@@ -125,13 +143,13 @@ def stage(documents: DataFrame, tables: Sequence[str], folder: str | None = None
     nodes = unnest(flatten.parse(documents, **paths), side_by_side, "node_no", *DOCUMENT)
     typed = {
         name: F.when(F.col(name).isNotNull(), struct_of(read(F.col(name))))
-        for name, (read, _) in _READERS.items()
+        for name, read in _READERS.items()
         if name in arrays
     }
     staged = materialize(nodes.withColumns(typed), "nodes", folder)
 
     def rows(name: str) -> DataFrame:
-        position = [F.col("node_no").alias(_READERS[name][1])] if name in _READERS else []
+        position = [F.col("node_no").alias(_POSITIONS[name])] if name in _POSITIONS else []
         return staged.where(F.col(name).isNotNull()).select(*DOCUMENT, *position, f"{name}.*")
 
     return Incoming(**{name: rows(name) for name in arrays})

@@ -1,4 +1,4 @@
-"""Documents as a folder of UTF-8 files, one document per file, named by delivery number."""
+"""Documents as folders of UTF-8 files: one document per file, or one per line."""
 
 from collections.abc import Iterator
 
@@ -7,6 +7,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courseloom.operators.numbering import number_rows
 from courseloom.sources import filesystem
 
 
@@ -43,6 +44,23 @@ def read_document_files(spark: SparkSession, folder: str, year: int) -> DataFram
     )
 
 
+def read_document_lines(spark: SparkSession, folder: str, year: int) -> DataFrame:
+    """One row per line of a folder of JSON Lines files, of any size, such as a year of an export.
+
+    ``doc_seq`` numbers the lines from 1, file by file in the order of their paths.
+    """
+    position = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
+    lines = spark.read.text(folder).select(
+        F.lit(year).alias("academic_year"),
+        _file_name(F.col("_metadata.file_path")).alias("file_name"),
+        F.col("value").alias("doc"),
+        position.alias("position"),
+    )
+    return number_rows(lines, ["position"], "doc_seq").drop("position")
+
+
 def write_document_files(documents: DataFrame, folder: str) -> None:
     """Write each ``doc`` to ``<doc_seq>.json`` in a new folder; a null text is an empty file.
 
@@ -51,7 +69,7 @@ def write_document_files(documents: DataFrame, folder: str) -> None:
     spark = documents.sparkSession
     if filesystem.exists(spark, folder):
         raise FileExistsError(folder)
-    uri = filesystem.make_folder(spark, folder)
+    uri = filesystem.make_folder(spark, folder).replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = FileSystem.from_uri(uri)

@@ -16,6 +16,7 @@ from courseloom.plans.documents import flatten, shape
 from courseloom.plans.loading.loader import load_documents
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.schema import TABLE_NAMES
+from courseloom.sources.filesystem import scratch_folder
 from courseloom.sources.store import Store
 
 _PLACEMENT_KEYS = (*without_columns(shape.COURSE_LISTS), EACH.key_as("course_key"))
@@ -28,7 +29,8 @@ def loader(
     """Load each batch into the store. A load adds only absent keys, so replays are harmless."""
 
     def load_batch(batch: DataFrame, _: int) -> None:
-        load_documents(batch, store, quarantine, tables)
+        with scratch_folder(store.spark, "batch") as scratch:
+            load_documents(batch, store, quarantine, tables, scratch)
 
     return documents.writeStream.foreachBatch(load_batch)
 

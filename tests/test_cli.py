@@ -6,6 +6,8 @@ import pytest
 
 from courseloom.cli import main
 from courseloom.registry import JOBS
+from courseloom.schema import TABLE_NAMES
+from courseloom.sources.store import ParquetStore
 from tests.builders import TWO_PROGRAMMES, sorted_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -30,6 +32,16 @@ def test_load_then_report_and_query(tmp_path, capsys):
     assert "Šime" in capsys.readouterr().out
 
 
+def test_an_export_loads_back_into_the_same_tables(spark, loaded_store, tmp_path):
+    export, copy = str(tmp_path / "export"), str(tmp_path / "copy")
+    main(["export", "--store", loaded_store.root, "--to", export])
+    lines = f"{export}/academic_year=2023"
+    main(["load", "--files", lines, "--lines", "--year", "2023", "--store", copy])
+    for name in TABLE_NAMES:
+        reloaded = ParquetStore(spark, copy).read(name)
+        assert sorted_rows(reloaded) == sorted_rows(loaded_store.read(name))
+
+
 def test_run_passes_parameters_and_writes_the_result(spark, sample_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["run", "top_exchange_courses", sample_dir, "top=1", "--output", output])

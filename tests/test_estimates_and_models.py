@@ -11,7 +11,7 @@ from courseloom.plans.analytics import jobs, models, teaching
 from courseloom.sources.snapshot import Snapshot
 from courseloom.sources.store import ParquetStore
 from tests.builders import Tables, sorted_rows
-from tests.comparison import expected
+from tests.comparison import assert_same_table, expected
 
 
 def test_distinct_counts_are_within_five_percent(spark, larger_dir):
@@ -25,7 +25,9 @@ def test_distinct_counts_are_within_five_percent(spark, larger_dir):
 
 
 def test_credits_are_predicted_about_as_well_as_by_a_straight_line(spark, larger_dir):
-    courses = jobs.predict_credits(spark, larger_dir).toArrow().to_pandas()
+    predicted = jobs.predict_credits(spark, larger_dir)
+    assert_same_table(predicted.drop("predicted_ects"), expected(larger_dir, "modelled_courses"))
+    courses = predicted.toArrow().to_pandas()
     train, test = (courses[courses.data_split == split] for split in ("train", "test"))
     line = np.polynomial.Polynomial.fit(train.total_hours, train.ects.astype(float), 1)
     credits = test.ects.astype(float)

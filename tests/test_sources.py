@@ -13,6 +13,8 @@ from courseloom.plans.documents import screening
 from courseloom.plans.storage.jobs import import_store
 from courseloom.sources.appending import append_if_absent
 from courseloom.sources.jdbc import open_database
+from courseloom.sources.json_files import read_document_lines
+from courseloom.sources.sql import CROATIAN_NAMES, CatalogSql
 from courseloom.sources.store import ParquetStore
 from tests.builders import Tables, documents, sorted_rows, table
 from tests.comparison import assert_same_table, expected
@@ -47,6 +49,25 @@ def test_append_if_absent_keeps_repeats_and_matches_null(spark, tmp_path):
     assert sorted_rows(spark.read.parquet(str(path))) == [(None, "b"), (1, "a"), (2, "e"), (2, "e")]
 
 
+def test_lines_are_numbered_across_files_and_splits(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": 40})
+    (tmp_path / "b.jsonl").write_text("".join(f"{n}\n" for n in range(31, 101)))
+    (tmp_path / "a.jsonl").write_text("".join(f"{n}\n" for n in range(1, 31)))
+    lines = read_document_lines(spark, str(tmp_path), 2023)
+    assert sorted_rows(lines, "doc_seq", "doc") == [(n, str(n)) for n in range(1, 101)]
+
+
+def test_tables_have_their_croatian_names_too(loaded_store):
+    statement = """
+        SELECT t.akronim, max(n.brojSati)
+        FROM TipNastave t JOIN KolegijNastava n ON n.tipNastaveId = t.id
+        GROUP BY t.akronim
+    """
+    assert sorted_rows(CatalogSql(loaded_store).run(statement)) == [("P", 30), ("S", 30), ("V", 30)]
+    for name, (_, columns) in CROATIAN_NAMES.items():
+        assert set(columns) <= set(loaded_store.read(name).columns)
+
+
 def test_screening_writes_every_text_unchanged(spark, tmp_path):
     folder = str(tmp_path / "screened")
     screening.screen(documents(spark, " { } ", "[ ]"), folder)
