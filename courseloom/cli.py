@@ -70,7 +70,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store = _store(spark, options.store)
     documents = _documents(spark, options)
     load_documents(documents, store, _quarantine(store, options.quarantine))
-    return row_counts(store)
+    return row_counts(store).orderBy("table_name")
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -83,7 +83,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store.create()
     arriving = read_inbox(spark, options.inbox, DOCUMENTS_DDL, options.bytes_per_batch)
     drain(loader(arriving, store, _quarantine(store, options.quarantine)), options.progress)
-    return row_counts(store)
+    return row_counts(store).orderBy("table_name")
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -91,7 +91,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.store:
         return standard.relational_forms(_store(spark, options.store), parameters)[options.name]()
     documents = _documents(spark, options)
-    return standard.document_forms(documents, parameters)[options.name]()
+    return standard.document_forms(documents, parameters)[options.name]().orderBy("row_no")
 
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
