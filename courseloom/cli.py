@@ -11,7 +11,7 @@ from courseloom import defaults
 from courseloom.plans.loading.loader import load_documents
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.plans.maintenance.export import export_documents
-from courseloom.plans.quality.deliveries import judge
+from courseloom.plans.quality.deliveries import assess
 from courseloom.plans.reports import standard, timings
 from courseloom.registry import JOBS
 from courseloom.session import build_session
@@ -74,8 +74,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    judged = judge(_documents(spark, options))
-    return judged.drop("doc", "academic_year")
+    assessed = assess(_documents(spark, options))
+    return assessed.drop("doc", "academic_year")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -43,6 +43,14 @@ def lookup_or_fail(
 
 
 def absent_from(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key ``target`` lacks. Null matches null; repeats among ``rows`` all stay."""
-    known = target.select([F.col(key).alias(f"_known_{key}") for key in keys])
-    return rows.join(known, [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys], "anti")
+    """The rows whose key ``target`` lacks. Null matches null; repeats among ``rows`` all stay.
+
+    Spark can split a hot key only on the left of an anti join, so the right is made distinct.
+    """
+    known = target.select(F.struct(*keys).alias("_known")).distinct()
+    return rows.join(known, [F.col(key).eqNullSafe(F.col("_known")[key]) for key in keys], "anti")
+
+
+def new_keys(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`absent_from` for rows whose keys are unique and not null, with fewer shuffles."""
+    return rows.join(target.select(*keys).distinct(), list(keys), "anti")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from courseloom.defaults import CREDITS, YEAR
 from courseloom.functions.numbers import percent_change
 from courseloom.operators.dedup import keep_first
+from courseloom.operators.joins import new_keys
 from courseloom.operators.numbering import number_rows
 from courseloom.plans import views
 from courseloom.plans.views import OFFERING_KEY, SEMESTER_KEY, of_year
@@ -63,7 +64,7 @@ def draft_next_offerings(spark: SparkSession, data_dir: str, year: int = YEAR) -
     offerings = Snapshot(spark, data_dir).read("course_year")
     courses = of_year(offerings, year).select("course_id").dropna().distinct()
     drafts = courses.withColumn("academic_year", F.lit(year + 1))
-    return drafts.join(offerings, OFFERING_KEY, "anti")
+    return new_keys(drafts, offerings, OFFERING_KEY)
 
 
 def career_offerings(spark: SparkSession, data_dir: str) -> DataFrame:

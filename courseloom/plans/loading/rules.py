@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.operators.dedup import descending, keep_first, keep_last
-from courseloom.operators.joins import absent_from, lookup_or_fail
+from courseloom.operators.joins import absent_from, lookup_or_fail, new_keys
 from courseloom.plans import views
 from courseloom.plans.documents import flatten, shape
 from courseloom.plans.quality.misfits import fits, null_if_too_long
@@ -64,12 +64,12 @@ def new_programmes(programmes: DataFrame, stored: Catalog, planned: Catalog) ->
 
 def new_semesters(semesters: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
     keys = semesters.select(SEMESTER_KEY).dropna().distinct()
-    return keys.join(stored.read("semester"), SEMESTER_KEY, "anti")
+    return new_keys(keys, stored.read("semester"), SEMESTER_KEY)
 
 
 def new_semester_years(semesters: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
     keys = semesters.select(TAUGHT_SEMESTER_KEY).dropna().distinct()
-    absent = keys.join(views.taught_semesters(stored), TAUGHT_SEMESTER_KEY, "anti")
+    absent = new_keys(keys, views.taught_semesters(stored), TAUGHT_SEMESTER_KEY)
     return lookup_or_fail(absent, planned.read("semester"), SEMESTER_KEY, "semester_id")
 
 
@@ -82,7 +82,7 @@ def new_courses(offerings: DataFrame, stored: Catalog, planned: Catalog) -> Data
 def new_offerings(offerings: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
     students = F.coalesce(shape.read_count(F.col("course.erasmus")), F.lit(0))
     counted = offerings.select(*OFFERING_KEY, students.alias("erasmus_students"))
-    return counted.join(stored.read("course_year"), OFFERING_KEY, "anti")
+    return new_keys(counted, stored.read("course_year"), OFFERING_KEY)
 
 
 def new_staff(holders: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
@@ -96,7 +96,7 @@ def new_staff(holders: DataFrame, stored: Catalog, planned: Catalog) -> DataFram
 def new_hours(offerings: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
     hours = flatten.hours(offerings, *OFFERING_KEY).where(fits("type_acronym"))
     known = stored.read("course_hours").join(stored.read("course_year"), "course_year_id")
-    absent = hours.join(known, [*OFFERING_KEY, "type_acronym"], "anti")
+    absent = new_keys(hours, known, [*OFFERING_KEY, "type_acronym"])
     types = planned.read("teaching_type")
     return lookup_or_fail(
         _with_offering_id(absent, planned), types, ["type_acronym"], "teaching_type_id"
@@ -108,7 +108,7 @@ def new_holders(offerings: DataFrame, stored: Catalog, planned: Catalog) -> Data
     key = [*OFFERING_KEY, "staff_id"]
     staff_ids = shape.staff_ids_of(F.col("course"))
     named = offerings.select(*OFFERING_KEY, F.explode(staff_ids).alias("staff_id"))
-    absent = named.join(views.held_offerings(stored), key, "anti")
+    absent = new_keys(named, views.held_offerings(stored), key)
     return _with_offering_id(absent.join(planned.read("staff"), "staff_id", "semi"), planned)
 
 
@@ -116,7 +116,7 @@ def new_placements(placements: DataFrame, stored: Catalog, planned: Catalog) ->
     """A course that stands twice in a semester takes the flag of its first placement."""
     keyed = placements.select(*PLACEMENT_KEY, "doc_seq", "placement_no", "mandatory").dropna()
     firsts = keep_first(keyed, PLACEMENT_KEY, flatten.LOAD_ORDER).drop("doc_seq", "placement_no")
-    absent = firsts.join(views.stored_placements(stored), PLACEMENT_KEY, "anti")
+    absent = new_keys(firsts, views.stored_placements(stored), PLACEMENT_KEY)
     semesters = views.taught_semesters(planned)
     return lookup_or_fail(
         _with_offering_id(absent, planned), semesters, TAUGHT_SEMESTER_KEY, "semester_year_id"

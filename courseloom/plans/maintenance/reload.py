@@ -15,6 +15,12 @@ from courseloom.sources.store import ParquetStore
 from courseloom.workspace import materialize
 
 
+def _of_programmes(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose programme is among those of the others."""
+    programmes = summarize_for_join(others, ["programme_id"], mentions=F.count("*"))
+    return rows.join(programmes, "programme_id", "semi")
+
+
 def _newest_editions(incoming: Incoming) -> Incoming:
     """Keep of each programme only what its last document says."""
     newest = summarize_for_join(incoming.programmes, ["programme_id"], doc_seq=F.max("doc_seq"))
@@ -29,7 +35,7 @@ def _changes(delivered: Incoming, stored: DataFrame) -> DataFrame:
     """Compare by natural key. Repeats on a side collapse, and are mandatory if any of them is."""
     flag = F.coalesce("mandatory", F.lit(False))
     new_side = delivered.placements.select(*PLACEMENT_KEY, flag.alias("new"))
-    old_side = stored.join(delivered.programmes, "programme_id", "semi")
+    old_side = _of_programmes(stored, delivered.programmes)
     old_side = old_side.select(*PLACEMENT_KEY, flag.alias("old"))
     new, old = F.bool_or("new"), F.bool_or("old")
     operation = (
@@ -60,7 +66,7 @@ def _update_and_delete(store: ParquetStore, stored: DataFrame, changes: DataFram
 def _insert(store: ParquetStore, delivered: Incoming, changes: DataFrame) -> None:
     """Load the new placements, together with whatever parents they need."""
     inserts = changes.where(F.col("operation") == "insert")
-    programmes = delivered.programmes.join(inserts, "programme_id", "semi")
+    programmes = _of_programmes(delivered.programmes, inserts)
     needed = replace(
         delivered,
         levels=programmes.dropna(subset="level_name"),

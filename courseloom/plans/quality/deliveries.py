@@ -115,10 +115,10 @@ def missing_fields(documents: DataFrame) -> DataFrame:
     return parsed.select("doc_seq", per_field).where(F.col("missing_count") > 0)
 
 
-def judge(documents: DataFrame) -> DataFrame:
+def assess(documents: DataFrame) -> DataFrame:
     """Add to each document whether a strict load would accept it, and its counts of faults.
 
-    Each document is judged alone, inside its own row, so nothing is shuffled.
+    Each document is assessed alone, inside its own row, so nothing is shuffled.
     """
     counts = {
         "null_keys": count_where(F.col("keys"), _is_incomplete),

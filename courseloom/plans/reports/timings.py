@@ -47,7 +47,7 @@ def with_verdict(pairs: DataFrame) -> DataFrame:
 
 
 def summary_line() -> Column:
-    """A judged pair as a line for people to read."""
+    """A pair and its verdict as a line for people to read."""
     sql_s, json_s = fixed(F.col("sql_s"), 6), fixed(F.col("json_s"), 6)
     verdict = F.format_string(
         "%s: SQL %s s, JSON %s s, %s is faster", "query_name", sql_s, json_s, "faster"

@@ -33,7 +33,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    """A data folder with enough rows to judge estimates and models."""
+    """A data folder with enough rows to assess estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

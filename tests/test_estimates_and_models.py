@@ -1,4 +1,4 @@
-"""Jobs without one right answer, judged by their error bounds and on held-out data."""
+"""Jobs without one right answer, assessed by their error bounds and on held-out data."""
 
 from collections import defaultdict
 from decimal import Decimal

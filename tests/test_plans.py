@@ -20,7 +20,7 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    "transform", [flatten.placements, flatten.identified_holders, deliveries.judge]
+    "transform", [flatten.placements, flatten.identified_holders, deliveries.assess]
 )
 def test_work_on_single_documents_does_not_shuffle(spark, sample_dir, plan_of, transform):
     documents = spark.read.parquet(f"{sample_dir}/catalog_docs.parquet")
