@@ -15,11 +15,12 @@ from courseloom.plans.quality.deliveries import assess
 from courseloom.plans.reports import standard, timings
 from courseloom.registry import JOBS
 from courseloom.session import build_session
+from courseloom.sources.catalog import Store
 from courseloom.sources.jdbc import JdbcStore
 from courseloom.sources.json_files import read_document_files, read_document_lines
 from courseloom.sources.snapshot import DOCUMENTS_DDL
 from courseloom.sources.sql import CatalogSql
-from courseloom.sources.store import ParquetStore, Store, row_counts
+from courseloom.sources.store import ParquetStore, row_counts
 from courseloom.streaming.documents import loader
 from courseloom.streaming.inbox import drain, read_inbox
 

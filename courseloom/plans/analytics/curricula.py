@@ -7,7 +7,7 @@ from courseloom.operators.joins import summarize_for_join
 from courseloom.operators.numbering import number_rows
 from courseloom.operators.overlaps import pairs_sharing, similar_pairs
 from courseloom.plans import views
-from courseloom.sources.store import Catalog
+from courseloom.sources.catalog import Catalog
 
 _PROGRAMME_YEAR = ["programme_id", "academic_year"]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from courseloom.functions import arrays
 from courseloom.operators.dedup import descending, keep_first
 from courseloom.operators.joins import summarize_for_join
-from courseloom.sources.store import Catalog
+from courseloom.sources.catalog import Catalog
 from courseloom.workspace import materialize
 
 # The commonest types each have a coordinate of their own. All others share the last one.

@@ -8,7 +8,7 @@ from courseloom.operators.joins import summarize_for_join
 from courseloom.operators.multisets import union_all
 from courseloom.operators.overlaps import count_partners
 from courseloom.plans.views import known_holders
-from courseloom.sources.store import Catalog
+from courseloom.sources.catalog import Catalog
 from courseloom.workspace import materialize
 
 # What an offering's holders count for, relative to those of the same course one year later.

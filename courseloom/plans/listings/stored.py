@@ -10,8 +10,8 @@ from courseloom.operators.joins import new_keys
 from courseloom.operators.numbering import number_rows
 from courseloom.plans import views
 from courseloom.plans.views import OFFERING_KEY, SEMESTER_KEY, of_year
+from courseloom.sources.catalog import Catalog
 from courseloom.sources.snapshot import Snapshot
-from courseloom.sources.store import Catalog
 
 
 def _offerings_with_hours(catalog: Catalog) -> DataFrame:
@@ -46,7 +46,7 @@ def offering_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def lecturer_offerings(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """List who holds which offering in a year."""
     catalog = Snapshot(spark, data_dir)
-    held = catalog.read("staff").join(of_year(views.held_offerings(catalog), year), "staff_id")
+    held = catalog.read("staff").join(views.held_offerings(catalog, year), "staff_id")
     return held.select("staff_id", "first_name", "last_name", "course_year_id", "course_id")
 
 

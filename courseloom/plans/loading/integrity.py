@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from courseloom.operators.constraints import any_null
 from courseloom.operators.multisets import union_all
 from courseloom.schema import TABLES
-from courseloom.sources.store import Catalog
+from courseloom.sources.catalog import Catalog
 
 
 class IntegrityError(Exception):

@@ -16,9 +16,10 @@ from courseloom.plans.loading.integrity import Added, check_new_rows
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.plans.loading.staging import SOURCE_OF, Incoming, stage
 from courseloom.schema import TABLE_NAMES, TABLES, children_of, generations
+from courseloom.sources.catalog import Catalog, ReadOnce, Store
 from courseloom.sources.filesystem import scratch_folder
 from courseloom.sources.json_files import read_document_files
-from courseloom.sources.store import Catalog, ParquetStore, ReadOnce, Store
+from courseloom.sources.store import ParquetStore
 from courseloom.workspace import background, materialize
 
 _RULES = {
@@ -40,7 +41,7 @@ _RULES = {
 _FROM_FIRST_PLACEMENTS = {"course", "course_year", "course_hours", "course_holder"}
 
 
-class _Planned:
+class _Planned(Catalog):
     """The store as it will be. Reading a table waits until its new rows are worked out."""
 
     def __init__(self, stored: Catalog, new_rows: Mapping[str, Future]):

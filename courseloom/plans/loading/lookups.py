@@ -9,7 +9,7 @@ from courseloom.operators.numbering import next_ids, number_rows
 from courseloom.plans.documents import flatten
 from courseloom.plans.loading import staging
 from courseloom.plans.views import OFFERING_KEY, SEMESTER_KEY, TAUGHT_SEMESTER_KEY
-from courseloom.sources.store import Catalog
+from courseloom.sources.catalog import Catalog
 from courseloom.workspace import materialize
 
 

@@ -15,7 +15,7 @@ from courseloom.plans import views
 from courseloom.plans.documents import flatten, shape
 from courseloom.plans.quality.misfits import fits, null_if_too_long
 from courseloom.plans.views import OFFERING_KEY, PLACEMENT_KEY, SEMESTER_KEY, TAUGHT_SEMESTER_KEY
-from courseloom.sources.store import Catalog
+from courseloom.sources.catalog import Catalog
 
 
 def first_placements(placements: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courseloom.operators.dedup import keep_first
 from courseloom.plans import views
 from courseloom.plans.views import PLACEMENT_KEY, TAUGHT_SEMESTER_KEY
-from courseloom.sources.store import Catalog
+from courseloom.sources.catalog import Catalog
 from courseloom.workspace import materialize
 
 _ENTRY_COUNTS = ("hour_entries", "holder_entries")

@@ -85,7 +85,7 @@ def replace_placements(documents: DataFrame, store: ParquetStore, year: int) ->
     """
     with scratch_folder(store.spark, "reload") as scratch:
         incoming = stage(of_year(documents, year), ["programme", "course"], scratch)
-        delivered, stored = _newest_editions(incoming), of_year(stored_placements(store), year)
+        delivered, stored = _newest_editions(incoming), stored_placements(store, year)
         changes = materialize(_changes(delivered, stored), "placement-changes")
         if not changes.isEmpty():
             _update_and_delete(store, stored, changes)

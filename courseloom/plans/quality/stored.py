@@ -9,7 +9,7 @@ from courseloom.operators.constraints import orphans
 from courseloom.operators.multisets import union_all
 from courseloom.plans import views
 from courseloom.schema import TABLE_NAMES, TABLES
-from courseloom.sources.store import Catalog
+from courseloom.sources.catalog import Catalog
 
 
 def broken_references(catalog: Catalog, tables: Sequence[str] = TABLE_NAMES) -> DataFrame:

@@ -11,7 +11,7 @@ from courseloom.plans import views
 from courseloom.plans.documents import flatten
 from courseloom.plans.reports import from_documents, relational
 from courseloom.plans.views import of_year
-from courseloom.sources.store import Catalog
+from courseloom.sources.catalog import Catalog
 
 _PLACEMENT_COLUMNS = ["semester_no", "course_name", "ects", "mandatory"]
 
@@ -69,7 +69,7 @@ def programme_curriculum(
     """The placement rows of the programmes with the acronym that one ``side`` has in surplus."""
     return row_differences(
         _PLACEMENT_COLUMNS,
-        sql=of_year(views.curriculum(catalog), year).where(F.col("acronym") == acronym),
+        sql=views.curriculum(catalog, year).where(F.col("acronym") == acronym),
         json=flatten.placements_with_acronym(of_year(documents, year), acronym),
     )
 
@@ -78,6 +78,6 @@ def full_curriculum(catalog: Catalog, documents: DataFrame, year: int) -> DataFr
     """The placement rows that one ``side`` has in surplus."""
     return row_differences(
         ["programme_name", *_PLACEMENT_COLUMNS],
-        sql=of_year(views.curriculum(catalog), year),
+        sql=views.curriculum(catalog, year),
         json=flatten.placements(of_year(documents, year)),
     )

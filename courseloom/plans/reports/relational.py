@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courseloom.plans import views
 from courseloom.plans.views import of_year
-from courseloom.sources.store import Catalog
+from courseloom.sources.catalog import Catalog
 
 HOLDINGS_BY_YEAR_AND_SURNAME = """
     SELECT staff_id, course_year_id, course_id
@@ -26,7 +26,7 @@ def _semester_order() -> list[Column | str]:
 
 def offerings_per_holder(catalog: Catalog, year: int) -> DataFrame:
     """Each lecturer who holds an offering in the year, with the ``course_count``."""
-    held = of_year(views.held_offerings(catalog), year)
+    held = views.held_offerings(catalog, year)
     counts = held.groupBy("staff_id").agg(F.count("*").alias("course_count"))
     return counts.join(catalog.read("staff"), "staff_id")
 
@@ -41,7 +41,7 @@ def holder_courses(catalog: Catalog, year: int, surname: str) -> DataFrame:
     """One row for each lecturer with the surname and each offering that they hold."""
     lecturers = catalog.read("staff").where(F.col("last_name") == surname)
     return (
-        lecturers.join(catalog.read("course_holder"), "staff_id")
+        lecturers.join(catalog.read_for_year("course_holder", year), "staff_id")
         .join(of_year(catalog.read("course_year"), year), "course_year_id")
         .join(catalog.read("course"), "course_id", "left")
         .select("first_name", "last_name", "course_name")
@@ -52,7 +52,7 @@ def hours_per_credit(catalog: Catalog, year: int, credits: float) -> DataFrame:
     """Hours in total and per credit, highest first. Courses that share a name are merged."""
     offerings = of_year(views.offered_courses(catalog), year).where(F.col("ects") == credits)
     totals = (
-        offerings.join(catalog.read("course_hours"), "course_year_id", "left")
+        offerings.join(catalog.read_for_year("course_hours", year), "course_year_id", "left")
         .groupBy("course_name", "ects")
         .agg(F.sum("contact_hours").alias("total_hours"))
     )
@@ -64,7 +64,7 @@ def hours_per_credit(catalog: Catalog, year: int, credits: float) -> DataFrame:
 
 def programme_curriculum(catalog: Catalog, year: int, acronym: str) -> DataFrame:
     """The placements of all programmes with the acronym, by semester, mandatory first."""
-    placements = of_year(views.curriculum(catalog), year).where(F.col("acronym") == acronym)
+    placements = views.curriculum(catalog, year).where(F.col("acronym") == acronym)
     return placements.orderBy(_semester_order()).select(_PLACEMENT_COLUMNS)
 
 
@@ -77,7 +77,7 @@ def full_curriculum(catalog: Catalog, year: int, collation: str | None = None) -
         F.collate(name, collation) if collation else name
         for name in ("level_name", "programme_name", "module_name")
     ]
-    placements = of_year(views.curriculum(catalog), year).orderBy(*names, *_semester_order())
+    placements = views.curriculum(catalog, year).orderBy(*names, *_semester_order())
     return placements.select(*_PLACEMENT_COLUMNS, "programme_name", "module_name", "level_name")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from courseloom.plans.reports import from_documents, relational
 from courseloom.plans.views import of_year
-from courseloom.sources.store import Catalog
+from courseloom.sources.catalog import Catalog
 
 NAMES = (
     "courses_per_holder",

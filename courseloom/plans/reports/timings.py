@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courseloom.functions.numbers import fixed, percent_change
 from courseloom.plans.reports.standard import Parameters, Report, document_forms, relational_forms
-from courseloom.sources.store import Catalog
+from courseloom.sources.catalog import Catalog
 
 DOCUMENT_TAG = "(JSON)"
 DOCUMENT_SUFFIX = f" {DOCUMENT_TAG}"

@@ -7,7 +7,7 @@ A null or broken reference makes the columns behind it null and never drops a ro
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.sources.store import Catalog
+from courseloom.sources.catalog import Catalog
 
 OFFERING_KEY = ["academic_year", "course_id"]
 SEMESTER_KEY = ["programme_id", "semester_no"]
@@ -15,9 +15,13 @@ TAUGHT_SEMESTER_KEY = ["academic_year", *SEMESTER_KEY]
 PLACEMENT_KEY = [*TAUGHT_SEMESTER_KEY, "course_id"]
 
 
-def of_year(rows: DataFrame, year: int) -> DataFrame:
-    """The rows of one academic year."""
-    return rows.where(F.col("academic_year") == year)
+def of_year(rows: DataFrame, year: int | None) -> DataFrame:
+    """The rows of one academic year, or all rows if none is given."""
+    return rows if year is None else rows.where(F.col("academic_year") == year)
+
+
+def _links(catalog: Catalog, name: str, year: int | None) -> DataFrame:
+    return catalog.read(name) if year is None else catalog.read_for_year(name, year)
 
 
 def taught_semesters(catalog: Catalog) -> DataFrame:
@@ -35,27 +39,27 @@ def known_holders(catalog: Catalog) -> DataFrame:
     return catalog.read("course_holder").join(catalog.read("staff"), "staff_id", "semi")
 
 
-def held_offerings(catalog: Catalog) -> DataFrame:
+def held_offerings(catalog: Catalog, year: int | None = None) -> DataFrame:
     """Each holder row whose offering exists, with that offering's columns."""
-    return catalog.read("course_holder").join(catalog.read("course_year"), "course_year_id")
+    offerings = of_year(catalog.read("course_year"), year)
+    return _links(catalog, "course_holder", year).join(offerings, "course_year_id")
+
+
+def _placed(
+    catalog: Catalog, semesters: DataFrame, offerings: DataFrame, year: int | None
+) -> DataFrame:
+    placements = _links(catalog, "semester_course", year)
+    dated = of_year(placements.join(semesters, "semester_year_id", "left"), year)
+    return dated.join(offerings.drop("academic_year"), "course_year_id", "left")
 
 
-def stored_placements(catalog: Catalog) -> DataFrame:
+def stored_placements(catalog: Catalog, year: int | None = None) -> DataFrame:
     """Each placement with its natural key. Its year is the semester's, not the offering's."""
-    offerings = catalog.read("course_year").drop("academic_year")
-    return (
-        catalog.read("semester_course")
-        .join(taught_semesters(catalog), "semester_year_id", "left")
-        .join(offerings, "course_year_id", "left")
-    )
+    return _placed(catalog, taught_semesters(catalog), catalog.read("course_year"), year)
 
 
-def curriculum(catalog: Catalog) -> DataFrame:
-    """Each placement with its course, semester, programme and level."""
+def curriculum(catalog: Catalog, year: int | None = None) -> DataFrame:
+    """:func:`stored_placements` with their course, programme and level."""
     programmes = catalog.read("programme").join(catalog.read("level"), "level_id", "left")
     semesters = taught_semesters(catalog).join(programmes, "programme_id", "left")
-    return (
-        catalog.read("semester_course")
-        .join(semesters, "semester_year_id", "left")
-        .join(offered_courses(catalog).drop("academic_year"), "course_year_id", "left")
-    )
+    return _placed(catalog, semesters, offered_courses(catalog), year)

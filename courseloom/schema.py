@@ -20,13 +20,17 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table. With ``generated_id``, loads assign the primary key instead of reading it."""
+    """A table.
+
+    With ``generated_id``, loads assign the primary key instead of reading it. If each row belongs
+    to one academic year, ``year_from`` is the table that states it: this one or a parent.
+    """
 
     name: str
     fields: tuple[Field, ...]
     primary_key: tuple[str, ...]
     generated_id: bool = False
-    partition_by: tuple[str, ...] = ()
+    year_from: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -90,7 +94,7 @@ _TABLES = (
         ),
         primary_key=("semester_year_id",),
         generated_id=True,
-        partition_by=("academic_year",),
+        year_from="semester_year",
     ),
     Table(
         "course",
@@ -112,7 +116,7 @@ _TABLES = (
         ),
         primary_key=("course_year_id",),
         generated_id=True,
-        partition_by=("academic_year",),
+        year_from="course_year",
     ),
     Table(
         "staff",
@@ -135,6 +139,7 @@ _TABLES = (
             Field("contact_hours", "int"),
         ),
         primary_key=("course_year_id", "teaching_type_id"),
+        year_from="course_year",
     ),
     Table(
         "course_holder",
@@ -143,6 +148,7 @@ _TABLES = (
             Field("staff_id", "bigint", parent="staff"),
         ),
         primary_key=("course_year_id", "staff_id"),
+        year_from="course_year",
     ),
     Table(
         "semester_course",
@@ -152,6 +158,7 @@ _TABLES = (
             Field("mandatory", "boolean"),
         ),
         primary_key=("course_year_id", "semester_year_id"),
+        year_from="semester_year",
     ),
 )
 

@@ -10,8 +10,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.schema import TABLE_NAMES, TABLES, Field, Table
+from courseloom.sources.catalog import Store, as_table, no_rows
 from courseloom.sources.filesystem import scratch_folder
-from courseloom.sources.store import as_table, no_rows
 from courseloom.workspace import is_local, materialize
 
 URL_SETTING = "spark.courseloom.jdbc.url"
@@ -26,7 +26,7 @@ def _quoted(columns: Sequence[str]) -> str:
     return ", ".join(f'"{column}"' for column in columns)
 
 
-class JdbcStore:
+class JdbcStore(Store):
     """Tables behind a JDBC address, read and written over up to ``connections`` at once.
 
     The statements are standard SQL, with identifiers in double quotes.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.schema import TABLES
+from courseloom.sources.catalog import Catalog
 
 DUMPED_TABLES = tuple(name for name in TABLES if name not in ("academic_year", "teaching_type"))
 
@@ -38,7 +39,7 @@ def read_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TIMINGS_DDL).parquet(f"{data_dir}/query_timings.parquet")
 
 
-class Snapshot:
+class Snapshot(Catalog):
     """The dumped store, seen as all twelve tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str):

@@ -1,60 +1,32 @@
-"""The catalogue's tables as Parquet folders, and what jobs expect of any place that has them."""
+"""The catalogue's tables as Parquet folders."""
 
 from collections.abc import Sequence
-from functools import cache, partial
-from typing import Protocol
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.operators.multisets import union_all
-from courseloom.schema import TABLE_NAMES, TABLES
+from courseloom.schema import TABLE_NAMES, TABLES, Table
 from courseloom.sources import filesystem
+from courseloom.sources.catalog import Catalog, Store, as_table, no_rows
 from courseloom.sources.snapshot import Snapshot
 from courseloom.workspace import background, fresh_path
 
+_YEAR = "academic_year"
 
-class Catalog(Protocol):
-    """The twelve tables, for reading."""
 
-    spark: SparkSession
+def _is_link(table: Table) -> bool:
+    """Whether the table's rows have their year only through a parent."""
+    return table.year_from not in (None, table.name)
 
-    def read(self, name: str) -> DataFrame:
-        """The table, with the columns that :mod:`courseloom.schema` declares."""
-
-
-class Store(Catalog, Protocol):
-    """The twelve tables, for loading into. There is one writer at a time."""
-
-    def create(self, names: Sequence[str] = TABLE_NAMES) -> None:
-        """Create missing tables, so that all can be read and those in ``names`` written."""
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to the table. Columns that the table does not have are ignored."""
-
-
-def as_table(rows: DataFrame, name: str) -> DataFrame:
-    """Just the table's columns of the rows, in its order and types."""
-    return rows.selectExpr([f"CAST({f.name} AS {f.data_type})" for f in TABLES[name].fields])
-
-
-def no_rows(spark: SparkSession, name: str) -> DataFrame:
-    """The table without rows, in a form that lets the optimizer drop joins to it."""
-    nulls = [f"CAST(NULL AS {f.data_type}) AS {f.name}" for f in TABLES[name].fields]
-    return spark.range(0).selectExpr(nulls).limit(0)
-
-
-class ReadOnce:
-    """A catalogue whose tables stay as they were when first read, and are listed only then."""
-
-    def __init__(self, catalog: Catalog):
-        self.spark = catalog.spark
-        self.read = cache(catalog.read)
 
-
-class ParquetStore:
+class ParquetStore(Store):
     """Tables under ``root/<table>/v<number>``; the highest completed version is the table.
 
+    The five yearly tables are partitioned by year, also those that have no year among their
+    columns. A row that is written without its year is read for every year.
+
     With a ``base`` the store is a working copy of it: tables are created with the base's rows,
     and those that have not been created are read from the base.
     """
@@ -69,14 +41,15 @@ class ParquetStore:
         with background(self.spark) as start:
             for name in names if self.base else TABLE_NAMES:
                 if self._current_folder(name) is None:
-                    start(self.replace, name, first_rows(name))
+                    start(self._write_version, name, first_rows(name))
 
     def read(self, name: str) -> DataFrame:
-        if self.base and self._current_folder(name) is None:
-            return self.base.read(name)
-        table = TABLES[name]
-        rows = self.spark.read.schema(table.ddl).parquet(self._existing_folder(name))
-        return rows.select(table.columns)
+        return self._read(name, F.lit(True))
+
+    def read_for_year(self, name: str, year: int) -> DataFrame:
+        if TABLES[name].year_from is None:
+            return self.read(name)
+        return self._read(name, (F.col(_YEAR) == year) | F.col(_YEAR).isNull())
 
     def append(self, name: str, rows: DataFrame) -> None:
         self._writer(name, rows).mode("append").parquet(self._existing_folder(name))
@@ -86,6 +59,22 @@ class ParquetStore:
 
         The rows may be derived from the table itself, and a failed write changes nothing.
         """
+        table = TABLES[name]
+        if _is_link(table):
+            key = list(TABLES[table.year_from].primary_key)
+            years = self.read(table.year_from).select(*key, _YEAR)
+            rows = as_table(rows, name).join(years, key, "left")
+        self._write_version(name, rows)
+
+    def _read(self, name: str, partitions: Column) -> DataFrame:
+        if self.base and self._current_folder(name) is None:
+            return self.base.read(name)
+        table = TABLES[name]
+        ddl = f"{table.ddl}, {_YEAR} int" if _is_link(table) else table.ddl
+        rows = self.spark.read.schema(ddl).parquet(self._existing_folder(name))
+        return as_table(rows.where(partitions), name)
+
+    def _write_version(self, name: str, rows: DataFrame) -> None:
         versions = filesystem.glob(self.spark, f"{self.root}/{name}/v[0-9]*")
         number = int(versions[-1].rpartition("/v")[2]) + 1 if versions else 1
         self._writer(name, rows).parquet(f"{self.root}/{name}/v{number:06d}")
@@ -102,7 +91,11 @@ class ParquetStore:
 
     @staticmethod
     def _writer(name: str, rows: DataFrame) -> DataFrameWriter:
-        writer = as_table(rows, name).write.partitionBy(*TABLES[name].partition_by)
+        table = TABLES[name]
+        year = _YEAR if _YEAR in rows.columns else f"CAST(NULL AS int) AS {_YEAR}"
+        writer = (as_table(rows, name, year) if _is_link(table) else as_table(rows, name)).write
+        if table.year_from:
+            writer = writer.partitionBy(_YEAR)
         # The marker is what completes a version, whatever the cluster's default is.
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 

@@ -16,8 +16,8 @@ from courseloom.plans.documents import flatten, shape
 from courseloom.plans.loading.loader import load_documents
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.schema import TABLE_NAMES
+from courseloom.sources.catalog import Store
 from courseloom.sources.filesystem import scratch_folder
-from courseloom.sources.store import Store
 
 _PLACEMENT_KEYS = (*without_columns(shape.COURSE_LISTS), EACH.key_as("course_key"))
 _COPY_SALTS = 64

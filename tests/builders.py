@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from courseloom.schema import TABLES
+from courseloom.sources.catalog import Catalog
 
 
 def table(spark: SparkSession, ddl: str, rows) -> DataFrame:
@@ -35,7 +36,7 @@ def documents(spark: SparkSession, *contents, year: int = 2023, first_seq: int =
     return table(spark, "doc_seq bigint, academic_year int, doc string", rows)
 
 
-class Tables:
+class Tables(Catalog):
     """A catalogue held in memory. Tables that are not given are empty."""
 
     def __init__(self, spark: SparkSession, **rows):

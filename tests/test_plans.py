@@ -58,7 +58,8 @@ def test_the_year_is_filtered_before_documents_are_decoded(spark, sample_dir, pl
 def test_reports_prune_years_and_columns(loaded_store, plan_of):
     plan = plan_of(relational.programme_curriculum(loaded_store, 2023, "PD-I"))
     assert "EqualTo(acronym,PD-I)" in plan
-    assert any("PartitionFilters" in line and "2023" in line for line in plan.splitlines())
+    pruned = [line for line in plan.splitlines() if "PartitionFilters" in line and "2023" in line]
+    assert len(pruned) == len(["semester_year", "semester_course"])
     assert "course_code" not in plan
 
 

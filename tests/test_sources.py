@@ -32,6 +32,17 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     assert sorted_rows(store.read("level")) == [(1, "A")]
 
 
+def test_a_year_reads_its_own_links_and_those_of_unknown_year(spark, tmp_path):
+    offerings = [(1, 5, 2022, 0), (2, 5, 2023, 0)]
+    base = Tables(spark, course_year=offerings, course_holder=[(1, 7), (2, 7), (404, 7)])
+    store = ParquetStore(spark, str(tmp_path), base)
+    store.create(["course_holder"])
+    assert sorted_rows(store.read_for_year("course_holder", 2023)) == [(1, 7), (2, 7), (404, 7)]
+
+    store.replace("course_holder", store.read("course_holder"))
+    assert sorted_rows(store.read_for_year("course_holder", 2023)) == [(2, 7), (404, 7)]
+
+
 def test_reading_a_missing_store_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="has no table course"):
         ParquetStore(spark, str(tmp_path)).read("course")
