@@ -1,12 +1,29 @@
 """Every job that has a SQL statement returns exactly what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from courseloom import expected_sql
 from courseloom.registry import JOBS
 from tests.comparison import assert_same_table, expected
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """The selected comparisons, a few running at a time: on tiny tables a job leaves cores idle."""
+
+    def compare(name):
+        assert_same_table(JOBS[name](spark, odd_dir), expected(odd_dir, name))
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(inheritable_thread_target(spark)(compare), name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if expected_sql.has_statement(name)])
-def test_job_matches_its_statement(spark, odd_dir, name):
-    assert_same_table(JOBS[name](spark, odd_dir), expected(odd_dir, name))
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
