@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from courseloom import defaults
 from courseloom.plans.loading.loader import load_documents
 from courseloom.plans.loading.quarantine import Quarantine
+from courseloom.plans.maintenance import compaction, reload, repair, updates
 from courseloom.plans.maintenance.export import export_documents
 from courseloom.plans.quality.deliveries import assess
+from courseloom.plans.quality.stored import broken_references
 from courseloom.plans.reports import standard, timings
 from courseloom.registry import JOBS
 from courseloom.session import build_session
@@ -26,7 +28,9 @@ from courseloom.streaming.inbox import drain, read_inbox
 
 Action = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
-_STORE_HELP = "a folder of Parquet tables, or a jdbc: address"
+_PARQUET_HELP = "a folder of Parquet tables"
+_STORE_HELP = f"{_PARQUET_HELP}, or a jdbc: address"
+_YEAR_HELP = "the calendar year in which the academic year starts"
 _FILES_HELP = "a folder with one academic year's JSON files"
 _LINES_HELP = "the files hold one document per line"
 
@@ -104,6 +108,24 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return export_documents(_store(spark, options.store), options.to).drop("doc")
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return broken_references(_store(spark, options.store))
+
+
+def _upkeep(change: Callable[[ParquetStore], DataFrame]) -> Action:
+    return lambda spark, options: change(ParquetStore(spark, options.store))
+
+
+def _reload(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store = ParquetStore(spark, options.store)
+    return reload.replace_placements(_documents(spark, options), store, options.year)
+
+
+def _upsert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    merged = updates.upsert_courses(_documents(spark, options), ParquetStore(spark, options.store))
+    return merged.where("outcome != 'unchanged'")
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return CatalogSql(_store(spark, options.store)).run(options.statement, options.values)
 
@@ -148,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     load = add_command("load", _load, "load one academic year's JSON files")
     _add_files(load)
     _add_target(load)
-    load.add_argument("--year", required=True, type=int, help="the year in which it starts")
+    load.add_argument("--year", required=True, type=int, help=_YEAR_HELP)
 
     ingest = add_command("ingest", _ingest, "load what has arrived since the last run")
     _add_target(ingest)
@@ -173,6 +195,26 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--store", required=True, help=_STORE_HELP)
     export.add_argument("--to", required=True, help="a new folder")
 
+    audit = add_command("audit", _audit, "list the references that have no parent")
+    audit.add_argument("--store", required=True, help=_STORE_HELP)
+
+    for name, change, description in (
+        ("merge", repair.merge_duplicate_keys, "merge the rows that are stored under several ids"),
+        ("mend", repair.set_aside_orphans, "clear or remove the references that have no parent"),
+        ("compact", compaction.compact, "rewrite the tables as few files, by year and key"),
+    ):
+        upkeep = add_command(name, _upkeep(change), description)
+        upkeep.add_argument("--store", required=True, help=_PARQUET_HELP)
+
+    for name, action, description in (
+        ("reload", _reload, "make a year's stored placements match corrected files"),
+        ("upsert", _upsert, "update the stored courses from a year's files"),
+    ):
+        correction = add_command(name, action, description)
+        _add_files(correction)
+        correction.add_argument("--store", required=True, help=_PARQUET_HELP)
+        correction.add_argument("--year", required=True, type=int, help=_YEAR_HELP)
+
     sql = add_command("sql", _sql, "run SQL over a store's tables")
     sql.add_argument("statement")
     sql.add_argument("values", nargs="*", type=_value, help="values for its ? markers")

@@ -1 +1 @@
-"""Column expressions, built from Spark's own functions only."""
+"""Column expressions: reading JSON, reading numbers, and small additions for arrays."""

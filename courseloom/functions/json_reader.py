@@ -8,6 +8,7 @@ So each text is decoded once, in an Arrow batch, and the values along the reques
 handed back as arrays of strings. Reading numbers, checking and merging are left to Spark.
 """
 
+import gc
 import json
 import sys
 from collections import Counter
@@ -251,6 +252,11 @@ def read_json(text: Column, **paths: Path) -> Column:
         sys.setrecursionlimit(max(sys.getrecursionlimit(), _DEEPEST_NESTING))
         starts = range(0, max(len(texts), 1), _TEXTS_AT_ONCE)
         chunks = (texts.slice(start, _TEXTS_AT_ONCE).to_pylist() for start in starts)
-        return pa.concat_arrays([_read(chunk, paths) for chunk in chunks])
+        # Decoded JSON has no cycles, and looking for them takes a seventh of the time.
+        gc.disable()
+        try:
+            return pa.concat_arrays([_read(chunk, paths) for chunk in chunks])
+        finally:
+            gc.enable()
 
     return decode_json(text.cast("binary"))

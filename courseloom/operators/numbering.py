@@ -55,12 +55,22 @@ def number_rows_per(
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
+def _largest_ids(tables: Sequence[tuple[str, DataFrame]]) -> dict[str, int]:
+    ids = [rows.selectExpr(f"'{column}' AS name", f"{column} AS id") for column, rows in tables]
+    return dict(union_all(ids).groupBy("name").max("id").dropna().collect()) if ids else {}
+
+
 def next_ids(tables_by_id: Mapping[str, Sequence[DataFrame]]) -> dict[str, int]:
-    """For each id column, the id after the largest in any of its tables; 1 if they have none."""
-    ids = [
-        table.selectExpr(f"'{id_column}' AS id_column", f"{id_column} AS id")
-        for id_column, tables in tables_by_id.items()
-        for table in tables
+    """For each id column, the id after the largest in any of its tables; 1 if they have none.
+
+    Name the table that owns the ids first. The others are searched only for larger ids, which
+    Parquet's statistics rule out for most files without reading them.
+    """
+    owned = _largest_ids([(column, tables[0]) for column, tables in tables_by_id.items()])
+    larger = [
+        (column, rows.where(F.col(column) > owned[column]) if column in owned else rows)
+        for column, tables in tables_by_id.items()
+        for rows in tables[1:]
     ]
-    highest = dict(union_all(ids).groupBy("id_column").max("id").collect()) if ids else {}
-    return {id_column: (highest.get(id_column) or 0) + 1 for id_column in tables_by_id}
+    largest = owned | _largest_ids(larger)
+    return {column: largest.get(column, 0) + 1 for column in tables_by_id}

@@ -1,4 +1,8 @@
-"""Learn from how contact hours divide among the teaching types."""
+"""Learn from how contact hours divide among the teaching types.
+
+Senders invent their own types, so there is no bound on how many an offering has. Hours stay one
+row per type, and are only ever summed into vectors of a fixed length.
+"""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -6,7 +10,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions import arrays
 from courseloom.operators.dedup import descending, keep_first
 from courseloom.operators.joins import summarize_for_join
 from courseloom.sources.catalog import Catalog
@@ -19,43 +22,37 @@ _LEAST_ROWS_PER_COEFFICIENT = 30
 _RIDGE = 1e-3
 _TEST_EVERY = 5
 
-
-def _hours_by_offering(hours: DataFrame) -> DataFrame:
-    """Each offering's ``hours`` as a map from teaching type, and their ``total_hours``."""
-    entries = F.sort_array(F.collect_set(F.struct("type_acronym", "contact_hours")))
-    by_type = hours.groupBy("course_year_id").agg(F.map_from_entries(entries).alias("hours"))
-    return by_type.withColumn("total_hours", arrays.total(F.map_values("hours")))
-
-
-def _common_types(rows: DataFrame, by_type: Column, least_rows: int = 1) -> list[str]:
-    counts = rows.select(F.explode(F.map_keys(by_type)).alias("type")).groupBy("type").count()
-    common = counts.where(F.col("count") >= least_rows).orderBy(F.desc("count"), "type")
-    return [row.type for row in common.limit(_MOST_TYPES).collect()]
+_TYPE_WEIGHTS = 2**16
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+def _common_types(hours: DataFrame, least_rows: int = 1) -> list[str]:
+    counts = hours.groupBy("type_acronym").count().where(F.col("count") >= least_rows)
+    common = counts.orderBy(F.desc("count"), "type_acronym").limit(_MOST_TYPES)
+    return [row.type_acronym for row in common.collect()]
 
 
-def _coordinates(by_type: Column, types: list[str]) -> list[Column]:
-    others = F.map_filter(by_type, lambda acronym, _: ~acronym.isin(types))
-    own = [F.zeroifnull(by_type[acronym]).cast("double") for acronym in types]
-    return [*own, _sum(F.map_values(others))]
+def _hour_totals(types: list[str]) -> list[Column]:
+    """Aggregates: ``total_hours``, and an array of the hours ``by_type`` with all others last."""
+    acronym, hours = F.col("type_acronym"), F.col("contact_hours")
+    coordinates = [*(acronym == name for name in types), ~acronym.isin(types)]
+    by_type = [F.sum(F.when(belongs, hours).otherwise(0)) for belongs in coordinates]
+    return [F.sum(hours).alias("total_hours"), F.array(by_type).alias("by_type")]
 
 
-def _course_features(catalog: Catalog) -> DataFrame:
+def _latest_hours(catalog: Catalog) -> DataFrame:
+    """The hours of each course's latest offering, with the course's credits and ``data_split``."""
     offerings = catalog.read("course_year").drop("erasmus_students").dropna()
     latest = keep_first(offerings, ["course_id"], [descending("academic_year"), "course_year_id"])
-    hours = _hours_by_offering(catalog.read("course_hours").where(F.col("contact_hours") != 0))
     data_split = (
         F.when(F.col("ects").isNull(), "unlabelled")
         .when(F.col("course_id") % _TEST_EVERY == 0, "test")
         .otherwise("train")
     )
     return (
-        latest.join(hours.where(F.col("total_hours") > 0), "course_year_id")
-        .join(catalog.read("course"), "course_id")
-        .select("course_id", data_split.alias("data_split"), "total_hours", "ects", "hours")
+        latest.join(catalog.read("course"), "course_id")
+        .join(catalog.read("course_hours").where(F.col("contact_hours") != 0), "course_year_id")
+        .withColumn("data_split", data_split)
+        .select("course_id", "data_split", "ects", "type_acronym", "contact_hours")
     )
 
 
@@ -65,28 +62,43 @@ def predict_credits(catalog: Catalog) -> DataFrame:
     Every fifth course id is held out as ``test``. Teaching types that too few courses have to
     learn from share one coefficient. With nothing to learn from, the prediction is 0.
     """
-    courses = materialize(_course_features(catalog), "course-features")
-    train = courses.where(F.col("data_split") == "train")
+    hours = materialize(_latest_hours(catalog), "latest-hours")
+    is_train = F.col("data_split") == "train"
+    types = _common_types(hours.where(is_train), _LEAST_ROWS_PER_COEFFICIENT)
+    courses = hours.groupBy("course_id", "data_split", "ects").agg(*_hour_totals(types))
+    courses = materialize(courses.where(F.col("total_hours") > 0), "course-features")
+
+    examples = courses.where(is_train).withColumn("features", array_to_vector(F.col("by_type")))
     prediction = F.lit(0.0)
-    if not train.isEmpty():
-        types = _common_types(train, F.col("hours"), _LEAST_ROWS_PER_COEFFICIENT)
-        features = _coordinates(F.col("hours"), types)
-        examples = train.select(
-            array_to_vector(F.array(features)).alias("features"), F.col("ects").alias("label")
-        )
-        model = LinearRegression(regParam=_RIDGE, solver="normal").fit(examples)
-        terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients)]
-        prediction = _sum(F.array(terms)) + model.intercept
-    return courses.withColumn("predicted_ects", prediction).drop("hours")
+    if not examples.isEmpty():
+        model = LinearRegression(labelCol="ects", regParam=_RIDGE, solver="normal").fit(examples)
+        weights = F.lit(model.coefficients.toArray().tolist())
+        terms = F.zip_with("by_type", weights, lambda amount, weight: amount * weight)
+        prediction = F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)
+    return courses.select(
+        "course_id", "data_split", "total_hours", "ects", prediction.alias("predicted_ects")
+    )
+
+
+def _offering_mixes(hours: DataFrame) -> DataFrame:
+    """Each offering's ``mix``: its ``shares``, and a checksum that tells rare types apart."""
+    weighted = F.col("contact_hours") * F.pmod(F.xxhash64("type_acronym"), _TYPE_WEIGHTS)
+    totals = hours.groupBy("course_year_id").agg(
+        *_hour_totals(_common_types(hours)), F.try_sum(weighted).alias("weighted")
+    )
+    total = F.col("total_hours")
+    mix = F.struct(
+        F.transform("by_type", lambda amount: amount / total).alias("shares"),
+        (F.col("weighted") / total).alias("checksum"),
+    )
+    return totals.select("course_year_id", total, mix.alias("mix"))
 
 
 def _assign_clusters(mixes: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add a ``cluster_id`` to distinct mixes, by k-means weighted with their ``offerings``."""
     if clusters == 1 or mixes.isEmpty():
         return mixes.withColumn("cluster_id", F.lit(0))
-    shares = F.map_from_entries("mix")
-    features = array_to_vector(F.array(_coordinates(shares, _common_types(mixes, shares))))
-    points = mixes.withColumn("features", features)
+    points = mixes.withColumn("features", array_to_vector(F.col("mix.shares")))
     # The default block solver fails when there are fewer distinct points than clusters.
     k_means = KMeans(
         k=clusters, seed=seed, solver="row", weightCol="offerings", predictionCol="cluster_id"
@@ -105,23 +117,31 @@ def _fill_empty_clusters(assigned: DataFrame, clusters: int) -> DataFrame:
     return assigned
 
 
-def _with_distance(assigned: DataFrame) -> DataFrame:
-    """Add each mix's distance from the mean of its cluster's offerings, over all teaching types."""
-    sums = (
-        assigned.select("cluster_id", "offerings", F.inline("mix"))
-        .groupBy("cluster_id", "key")
-        .agg(F.sum(F.col("value") * F.col("offerings")).alias("total"))
+def _centres(shares: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Per cluster and type: the mean share, its ``square``, and the cluster's ``all_squares``."""
+    sizes = summarize_for_join(assigned, ["cluster_id"], size=F.sum("offerings"))
+    centre = F.col("total") / F.col("size")
+    centres = (
+        shares.groupBy("cluster_id", "type_acronym")
+        .agg(F.sum("share").alias("total"))
+        .join(sizes, "cluster_id")
+        .withColumns({"centre": centre, "square": (centre * centre).cast("decimal(28,26)")})
     )
-    sizes = assigned.groupBy("cluster_id").agg(F.sum("offerings").alias("size"))
-    mean = F.map_from_entries(F.collect_list(F.struct("key", F.col("total") / F.col("size"))))
-    centres = summarize_for_join(sums.join(sizes, "cluster_id"), ["cluster_id"], centre=mean)
-    squares = F.map_zip_with(
-        F.map_from_entries("mix"),
-        "centre",
-        lambda _, share, centre: (F.zeroifnull(share) - centre) ** 2,
+    centres = materialize(centres, "centres")
+    lengths = summarize_for_join(centres, ["cluster_id"], all_squares=F.sum("square"))
+    return centres.join(lengths, "cluster_id")
+
+
+def _distances(shares: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each offering's distance from its cluster's centre, over all teaching types."""
+    own_types = F.sum((F.col("share") - F.col("centre")) ** 2)
+    # The types that an offering lacks add what is left of the centre. Decimals subtract exactly.
+    other_types = (F.max("all_squares") - F.sum("square")).cast("double")
+    return (
+        shares.join(centres, ["cluster_id", "type_acronym"])
+        .groupBy("course_year_id", "total_hours", "cluster_id")
+        .agg(F.sqrt(own_types + other_types).alias("distance"))
     )
-    distance = F.sqrt(_sum(F.map_values(squares)))
-    return assigned.join(centres, "cluster_id").withColumn("distance", distance)
 
 
 def cluster_teaching_mix(catalog: Catalog, clusters: int, seed: int = 0) -> DataFrame:
@@ -129,12 +149,14 @@ def cluster_teaching_mix(catalog: Catalog, clusters: int, seed: int = 0) -> Data
 
     Offerings repeat few mixes, so only the distinct ones are clustered.
     """
-    hours = _hours_by_offering(catalog.read("course_hours").where(F.col("contact_hours") > 0))
-    shares = F.transform_values("hours", lambda _, type_hours: type_hours / F.col("total_hours"))
-    offerings = hours.select("course_year_id", "total_hours", F.map_entries(shares).alias("mix"))
-    offerings = materialize(offerings, "offering-mixes")
+    hours = catalog.read("course_hours").where(F.col("contact_hours") > 0)
+    offerings = materialize(_offering_mixes(hours), "offering-mixes")
     mixes = materialize(offerings.groupBy("mix").agg(F.count("*").alias("offerings")), "mixes")
     assigned = _fill_empty_clusters(_assign_clusters(mixes, clusters, seed), clusters)
-    return offerings.join(_with_distance(assigned), "mix").select(
-        "course_year_id", "total_hours", "cluster_id", "distance"
+
+    share = (F.col("contact_hours") / F.col("total_hours")).alias("share")
+    shares = hours.join(offerings.join(assigned, "mix"), "course_year_id").select(
+        "course_year_id", "total_hours", "cluster_id", "type_acronym", share
     )
+    shares = materialize(shares, "shares")
+    return _distances(shares, _centres(shares, assigned))

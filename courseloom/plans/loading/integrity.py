@@ -21,8 +21,7 @@ class Added:
     """What a table gains. The ``rows`` have their natural key beside the table's columns."""
 
     rows: DataFrame
-    count: int = 0
-    rows_before: int = 0
+    count: int
 
 
 def _mention(table_name: str, key: Sequence[str], role: str) -> str:
@@ -66,7 +65,6 @@ def check_new_rows(added: Mapping[str, DataFrame], stored: Catalog) -> dict[str,
     incomplete = any_null(["first", "second"])
     per_table = per_key.groupBy("table_name").agg(
         F.sum(new).alias("new_rows"),
-        F.sum("stored").alias("stored_rows"),
         F.count_if((new > 0) & ((owners > 1) | incomplete)).alias("bad_keys"),
         F.count_if((owners == 0) & ~incomplete).alias("missing_keys"),
     )
@@ -78,5 +76,5 @@ def check_new_rows(added: Mapping[str, DataFrame], stored: Catalog) -> dict[str,
     ]
     if faults:
         raise IntegrityError("No rows were added. Broken keys in " + "; ".join(sorted(faults)))
-    sizes = {row.table_name: (row.new_rows, row.stored_rows) for row in census}
-    return {name: Added(rows, *sizes.get(name, ())) for name, rows in added.items()}
+    sizes = {row.table_name: row.new_rows for row in census}
+    return {name: Added(rows, sizes.get(name, 0)) for name, rows in added.items()}

@@ -13,12 +13,11 @@ from courseloom import defaults
 from courseloom.functions.arrays import map_of
 from courseloom.operators.joins import lookup_or_fail
 from courseloom.plans import views
-from courseloom.plans.documents import flatten
 from courseloom.plans.loading import lookups
 from courseloom.plans.loading.integrity import Added
-from courseloom.plans.loading.loader import Load, load_documents, load_folder
+from courseloom.plans.loading.loader import Load, dry_run, load_documents, load_folder
 from courseloom.plans.loading.quarantine import Quarantine
-from courseloom.plans.loading.staging import Incoming
+from courseloom.plans.loading.staging import stage
 from courseloom.plans.quality.stored import rows_per_year
 from courseloom.plans.views import OFFERING_KEY, PLACEMENT_KEY, SEMESTER_KEY, TAUGHT_SEMESTER_KEY
 from courseloom.schema import TABLE_NAMES, TABLES
@@ -26,7 +25,7 @@ from courseloom.sources.jdbc import open_database
 from courseloom.sources.json_files import write_document_files
 from courseloom.sources.snapshot import Snapshot, read_documents
 from courseloom.sources.store import ParquetStore, row_counts, working_copy
-from courseloom.workspace import fresh_path, materialize
+from courseloom.workspace import background, fresh_path
 
 
 def _load(
@@ -44,8 +43,10 @@ def _added_rows(spark: SparkSession, data_dir: str, table: str, *parents: str) -
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all documents on top of the store, and count each table's rows before and after."""
     store = working_copy(spark, data_dir)
-    added = _load(read_documents(spark, data_dir), store)
-    before = map_of({name: table.rows_before for name, table in added.items()})
+    with background(spark) as start:
+        dumped = start(lambda: dict(row_counts(store.base).collect()))
+        added = _load(read_documents(spark, data_dir), store)
+    before = map_of(dumped.result())
     gained = map_of({name: table.count for name, table in added.items()})
     return row_counts(store).select(
         "table_name",
@@ -90,6 +91,14 @@ def load_catalog_to_database(
     return offerings.select(*OFFERING_KEY, "course_name", "ects", "erasmus_students")
 
 
+def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for each sender the documents, rows and values that a load would set aside."""
+    documents = read_documents(spark, data_dir)
+    quarantine = Quarantine(spark, fresh_path(spark, "quarantine"))
+    dry_run(documents, quarantine)
+    return documents.select("doc_seq", "faculty_code").join(quarantine.faults(), "doc_seq")
+
+
 def load_academic_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the years of the deliveries; list all years and whether each is new."""
     store = working_copy(spark, data_dir)
@@ -187,8 +196,9 @@ def join_lookup_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_delivered_semesters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the semesters, then give each delivered one its id. A miss would fail the job."""
-    documents, store = read_documents(spark, data_dir), working_copy(spark, data_dir)
-    semesters = materialize(flatten.semesters(documents).dropna(subset=SEMESTER_KEY), "semesters")
-    Load(store, ["semester"]).add(Incoming(semesters=semesters))
+    store = working_copy(spark, data_dir)
+    incoming = stage(read_documents(spark, data_dir), ["semester"])
+    Load(store, ["semester"]).add(incoming)
+    semesters = incoming.semesters.dropna(subset=SEMESTER_KEY)
     resolved = lookup_or_fail(semesters, store.read("semester"), SEMESTER_KEY, "semester_id")
     return resolved.select("doc_seq", "semester_seq", *TAUGHT_SEMESTER_KEY, "semester_id")

@@ -3,6 +3,9 @@
 A load stages the documents, works out every table's new rows, checks their keys, and only then
 appends them, parents first. Since a table only gains the natural keys that it lacks, a repeated
 load adds nothing, and a load that stopped anywhere is completed by running it again.
+
+Offerings, taught semesters and their links are compared with the delivered years only, so the
+years that a store has gathered do not weigh on the next load.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,8 +18,9 @@ from courseloom.plans.loading import rules
 from courseloom.plans.loading.integrity import Added, check_new_rows
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.plans.loading.staging import SOURCE_OF, Incoming, stage
+from courseloom.plans.views import years_of
 from courseloom.schema import TABLE_NAMES, TABLES, children_of, generations
-from courseloom.sources.catalog import Catalog, ReadOnce, Store
+from courseloom.sources.catalog import Catalog, Store, YearSlice
 from courseloom.sources.filesystem import scratch_folder
 from courseloom.sources.json_files import read_document_files
 from courseloom.sources.store import ParquetStore
@@ -57,19 +61,20 @@ class _Planned(Catalog):
 
 
 class Load:
-    """One load of some ``tables``. Making it creates them and notes the state of the store."""
+    """One load of some ``tables``. Making it creates them and notes the ids that are taken."""
 
     def __init__(self, store: Store, tables: Sequence[str], work_folder: str | None = None):
         self._store = store
         self._work_folder = work_folder
         self._tables = sorted(set(tables), key=TABLE_NAMES.index)
         store.create(self._tables)
-        self._stored = ReadOnce(store)
         self._first_ids = self._find_first_ids()
 
     def add(self, incoming: Incoming) -> dict[str, Added]:
         """Work out, check and append the new rows."""
-        added = check_new_rows(self._plan(incoming), self._stored)
+        is_yearly = any(TABLES[name].year_from for name in self._tables)
+        stored = YearSlice(self._store, years_of(incoming.documents) if is_yearly else [])
+        added = check_new_rows(self._plan(incoming, stored), stored)
         for generation in generations(name for name in added if added[name].count):
             with background(self._store.spark) as start:
                 for name in generation:
@@ -79,22 +84,23 @@ class Load:
     def _find_first_ids(self) -> dict[str, int]:
         """Ids that are only referred to are passed too, or a new row would adopt their orphans."""
         users = {
-            TABLES[name].primary_key[0]: list(map(self._stored.read, [name, *children_of(name)]))
+            column: [self._store.read_largest(user, column) for user in [name, *children_of(name)]]
             for name in self._tables
             if TABLES[name].generated_id
+            for column in TABLES[name].primary_key
         }
         return next_ids(users)
 
-    def _plan(self, incoming: Incoming) -> dict[str, DataFrame]:
+    def _plan(self, incoming: Incoming, stored: YearSlice) -> dict[str, DataFrame]:
         """Work out each table's new rows. All tables start at once and wait for what they need."""
         spark = self._store.spark
         new_rows: dict[str, Future] = {}
-        planned = _Planned(self._stored, new_rows)
+        planned = _Planned(stored, new_rows)
 
         def plan_table(name: str, offerings: Future | None) -> DataFrame:
             from_offerings = name in _FROM_FIRST_PLACEMENTS
             source = offerings.result() if from_offerings else getattr(incoming, SOURCE_OF[name])
-            return self._write_down(name, _RULES[name](source, self._stored, planned))
+            return self._write_down(name, _RULES[name](source, stored, planned))
 
         with scratch_folder(spark, "planning") as scratch, background(spark) as start:
             offerings = None
@@ -139,6 +145,15 @@ def load_documents(
         return load.result().add(incoming)
 
 
+def dry_run(documents: DataFrame, quarantine: Quarantine) -> None:
+    """Fill the quarantine as a load of the documents would, but touch no store."""
+    spark = documents.sparkSession
+    with scratch_folder(spark, "staging") as scratch, background(spark) as start:
+        incoming = stage(documents, TABLE_NAMES, scratch)
+        start(quarantine.keep_rejected_documents, incoming)
+        start(quarantine.keep_findings, incoming, TABLE_NAMES)
+
+
 def load_folder(spark: SparkSession, folder: str, year: int, target: str) -> dict[str, Added]:
     """Load a folder of one academic year's JSON files into the Parquet store at ``target``."""
     store = ParquetStore(spark, target)

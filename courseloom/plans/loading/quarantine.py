@@ -78,6 +78,13 @@ class Quarantine:
         """The rows left out for a null or repeated key, and the values that did not fit."""
         return self.spark.read.parquet(self._findings)
 
+    def faults(self) -> DataFrame:
+        """The findings, and one more for each invalid document, with its reason as ``problem``."""
+        rejected = self.documents().select(
+            *DOCUMENT, F.col("rejection").alias("problem"), F.lit(1).alias("occurrences")
+        )
+        return self.findings().unionByName(rejected, allowMissingColumns=True)
+
     def keep_rejected_documents(self, incoming: Incoming) -> None:
         append_if_absent(incoming.documents.dropna(subset="rejection"), self._documents, DOCUMENT)
 

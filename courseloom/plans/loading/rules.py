@@ -1,8 +1,8 @@
 """Which rows a load adds to each table.
 
 A table gains each natural key that it lacks, once; stored rows never change. Every rule takes the
-incoming rows, the tables as ``stored``, and the ``planned`` tables, which already hold what the
-load adds to the rule's parents. It returns the new rows with their natural key, without a
+incoming rows, the delivered years as ``stored``, and the ``planned`` tables, which already hold
+what the load adds to the rule's parents. It returns the new rows with their natural key, without a
 generated id.
 """
 
@@ -15,7 +15,7 @@ from courseloom.plans import views
 from courseloom.plans.documents import flatten, shape
 from courseloom.plans.quality.misfits import fits, null_if_too_long
 from courseloom.plans.views import OFFERING_KEY, PLACEMENT_KEY, SEMESTER_KEY, TAUGHT_SEMESTER_KEY
-from courseloom.sources.catalog import Catalog
+from courseloom.sources.catalog import Catalog, YearSlice
 
 
 def first_placements(placements: DataFrame) -> DataFrame:
@@ -75,8 +75,10 @@ def new_semester_years(semesters: DataFrame, stored: Catalog, planned: Catalog)
 
 def new_courses(offerings: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
     """A course is described by its earliest offering."""
-    firsts = keep_first(offerings, ["course_id"], ["academic_year"])
-    return course_rows(firsts.join(stored.read("course"), "course_id", "anti"))
+    own_values = F.struct(*[f"course.{key}" for key in shape.COURSE_VALUES])
+    records = offerings.withColumn("course", own_values)
+    absent = records.join(stored.read("course"), "course_id", "anti")
+    return course_rows(keep_first(absent, ["course_id"], ["academic_year"]))
 
 
 def new_offerings(offerings: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
@@ -112,11 +114,17 @@ def new_holders(offerings: DataFrame, stored: Catalog, planned: Catalog) -> Data
     return _with_offering_id(absent.join(planned.read("staff"), "staff_id", "semi"), planned)
 
 
-def new_placements(placements: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
+def new_placements(placements: DataFrame, stored: YearSlice, planned: Catalog) -> DataFrame:
     """A course that stands twice in a semester takes the flag of its first placement."""
     keyed = placements.select(*PLACEMENT_KEY, "doc_seq", "placement_no", "mandatory").dropna()
     firsts = keep_first(keyed, PLACEMENT_KEY, flatten.LOAD_ORDER).drop("doc_seq", "placement_no")
-    absent = new_keys(firsts, views.stored_placements(stored), PLACEMENT_KEY)
+    # A stored placement has the year of its semester, even if its offering is of another year.
+    known = (
+        stored.read("semester_course")
+        .join(views.taught_semesters(stored), "semester_year_id")
+        .join(stored.whole.read("course_year").drop("academic_year"), "course_year_id")
+    )
+    absent = new_keys(firsts, known, PLACEMENT_KEY)
     semesters = views.taught_semesters(planned)
     return lookup_or_fail(
         _with_offering_id(absent, planned), semesters, TAUGHT_SEMESTER_KEY, "semester_year_id"

@@ -24,7 +24,7 @@ from courseloom.workspace import materialize
 class Incoming:
     """The flattened rows of a load. Those that none of its tables needs may be left out."""
 
-    documents: DataFrame | None = None
+    documents: DataFrame
     misfits: DataFrame | None = None
     levels: DataFrame | None = None
     teaching_types: DataFrame | None = None

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.defaults import YEAR
-from courseloom.plans.maintenance import export, reload, repair, updates
+from courseloom.plans.maintenance import compaction, export, reload, repair, updates
 from courseloom.sources.snapshot import Snapshot, read_documents
 from courseloom.sources.store import working_copy
 from courseloom.workspace import fresh_path, materialize
@@ -31,6 +31,21 @@ def merge_duplicate_semester_years(spark: SparkSession, data_dir: str) -> DataFr
     return repair.merge_duplicate_semester_years(working_copy(spark, data_dir))
 
 
+def merge_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all levels, semesters and offerings that are stored under several ids; list the ids."""
+    return repair.merge_duplicate_keys(working_copy(spark, data_dir))
+
+
+def set_aside_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clear the references that have no parent, or remove their rows, and list those rows."""
+    return repair.set_aside_orphans(working_copy(spark, data_dir))
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the tables in key order and by year, and count what is filed under each year."""
+    return compaction.compact(working_copy(spark, data_dir))
+
+
 def export_catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the store as nested documents, one JSON line per programme and year."""
     return export.export_documents(Snapshot(spark, data_dir), fresh_path(spark, "export"))

@@ -1,33 +1,124 @@
-"""Repair what loads without an existence check have left behind."""
+"""Repair what loads without an existence check, and dumps taken table by table, leave behind.
+
+Each repair can be run again after a failure, and changes nothing once it has succeeded.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.operators.joins import lookup
+from courseloom.operators.multisets import union_all
+from courseloom.plans.quality.stored import broken_references
+from courseloom.schema import TABLES, Table, children_of
+from courseloom.sources.appending import append_if_absent
 from courseloom.sources.store import ParquetStore
-from courseloom.workspace import materialize
+from courseloom.workspace import background, materialize
+
+
+def _duplicates(store: ParquetStore, table: Table) -> DataFrame:
+    """The ids whose natural key, if it holds no null, a smaller ``survivor`` has too."""
+    (id_column,) = table.primary_key
+    rows = store.read(table.name)
+    candidates = rows.withColumnRenamed(id_column, "survivor")
+    resolved = lookup(rows, candidates, table.natural_key, "survivor").select(id_column, "survivor")
+    return materialize(resolved.where(F.col("survivor") != F.col(id_column)), "duplicates")
+
+
+def _moved_to_survivors(rows: DataFrame, table: Table, duplicates: DataFrame) -> DataFrame:
+    """Where rows come to share a key, the one with the smallest original id gives the values."""
+    id_column = duplicates.columns[0]
+    moved = rows.join(duplicates, id_column, "left").withColumns(
+        {id_column: F.coalesce("survivor", id_column), "original": F.col(id_column)}
+    )
+    values = [column for column in table.columns if column not in table.primary_key]
+    merged = moved.groupBy(*table.primary_key).agg(
+        *[F.min_by(column, "original").alias(column) for column in values],
+        F.count("*").alias("source_rows"),
+    )
+    return materialize(merged, table.name)
+
+
+def _merge(store: ParquetStore, name: str, duplicates: DataFrame) -> dict[str, DataFrame]:
+    """Rewrite and return the table's children, and only then remove their former parents."""
+
+    def rewrite(child: str) -> DataFrame:
+        rows = _moved_to_survivors(store.read(child), TABLES[child], duplicates)
+        store.replace(child, rows)
+        return rows
+
+    with background(store.spark) as start:
+        children = {child: start(rewrite, child) for child in children_of(name)}
+    store.replace(name, store.read(name).join(duplicates, duplicates.columns[0], "anti"))
+    return {child: rows.result() for child, rows in children.items()}
 
 
 def merge_duplicate_semester_years(store: ParquetStore) -> DataFrame:
     """Keep the smallest id of each semester and year, and move the others' placements to it.
 
-    Where placements collide, the flag comes from the smallest original id. Returns the repaired
-    placements, each with its number of ``source_rows``. They are written before the duplicates
-    are removed, so no placement is ever without its parent.
+    Returns the repaired placements, each with the number of ``source_rows`` merged into it.
     """
-    links = store.read("semester_year")
-    candidates = links.withColumnRenamed("semester_year_id", "survivor")
-    resolved = lookup(links, candidates, ["semester_id", "academic_year"], "survivor")
-    duplicates = resolved.where(F.col("survivor") != F.col("semester_year_id"))
-
-    moved = store.read("semester_course").join(duplicates, "semester_year_id", "left")
-    repaired = moved.groupBy(
-        "course_year_id", F.coalesce("survivor", "semester_year_id").alias("semester_year_id")
-    ).agg(
-        F.min_by("mandatory", "semester_year_id").alias("mandatory"),
-        F.count("*").alias("source_rows"),
+    duplicates = _duplicates(store, TABLES["semester_year"])
+    return _merge(store, "semester_year", duplicates)["semester_course"]
+
+
+def merge_duplicate_keys(store: ParquetStore) -> DataFrame:
+    """Leave one row for each natural key, and return each ``merged_id`` with its ``survivor``.
+
+    Parents go first, since merging two semesters makes duplicates of their semester-years.
+    """
+    merges = []
+    for name, table in TABLES.items():
+        if table.generated_id:
+            duplicates = _duplicates(store, table)
+            if not duplicates.isEmpty():
+                _merge(store, name, duplicates)
+            merges.append(duplicates.select(F.lit(name), "*"))
+    return union_all(merges).toDF("table_name", "merged_id", "survivor")
+
+
+def _with_broken_columns(rows: DataFrame, table: Table, missing: DataFrame) -> DataFrame:
+    """Add the names of the columns whose reference is ``broken``."""
+    for column in table.references:
+        is_own = (F.col("table_name") == table.name) & (F.col("column_name") == column)
+        ids = missing.where(is_own).select("missing_id", "column_name").toDF(column, f"_{column}")
+        rows = rows.join(ids, column, "left")
+    broken = F.array_compact(F.array(*[f"_{column}" for column in table.references]))
+    return rows.select(*table.columns, broken.alias("broken"))
+
+
+def _orphan_log(marked: DataFrame, table: Table) -> DataFrame:
+    in_key = F.arrays_overlap("broken", F.lit(list(table.primary_key)))
+    return marked.where(F.array_size("broken") > 0).select(
+        F.lit(table.name).alias("table_name"),
+        F.array_join("broken", ", ").alias("broken_columns"),
+        F.when(in_key, "removed").otherwise("cleared").alias("remedy"),
+        F.to_json(F.struct(table.columns), {"ignoreNullFields": "false"}).alias("row_json"),
     )
-    repaired = materialize(repaired, "repaired-placements")
-    store.replace("semester_course", repaired)
-    store.replace("semester_year", links.join(duplicates, "semester_year_id", "anti"))
-    return repaired
+
+
+def _mended(marked: DataFrame, table: Table) -> DataFrame:
+    sound = {c: F.when(~F.array_contains("broken", c), F.col(c)) for c in table.references}
+    return marked.withColumns(sound).dropna(subset=list(table.primary_key))
+
+
+def set_aside_orphans(store: ParquetStore) -> DataFrame:
+    """Make every reference sound, so that a database which enforces them would take the tables.
+
+    A broken reference becomes null; if it is part of the row's key, the row is removed. The
+    affected rows are first saved as they were, in ``quarantine/orphans``, and are returned.
+    """
+    missing = materialize(broken_references(store), "missing-ids")
+    marked = {
+        table: _with_broken_columns(store.read(name), table, missing)
+        for name, table in TABLES.items()
+        if table.references
+    }
+    log = union_all(_orphan_log(rows, table) for table, rows in marked.items())
+    damaged = [name for (name,) in missing.select("table_name").distinct().collect()]
+    log = materialize(log.where(F.col("table_name").isin(damaged)), "orphans")
+    append_if_absent(log, f"{store.root}/quarantine/orphans", ["table_name", "row_json"])
+    with background(store.spark) as start:
+        for table, rows in marked.items():
+            if table.name in damaged:
+                start(store.replace, table.name, _mended(rows, table))
+    return log

@@ -146,6 +146,11 @@ def compare_paired_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumn("summary_line", timings.summary_line())
 
 
+def weigh_report_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say over all logged runs which form of each report is faster, by how much and how surely."""
+    return timings.weigh_forms(read_timings(spark, data_dir))
+
+
 def approx_timing_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail times of each report form over the whole log."""
     return timings.quantiles(read_timings(spark, data_dir))

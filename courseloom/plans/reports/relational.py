@@ -41,7 +41,7 @@ def holder_courses(catalog: Catalog, year: int, surname: str) -> DataFrame:
     """One row for each lecturer with the surname and each offering that they hold."""
     lecturers = catalog.read("staff").where(F.col("last_name") == surname)
     return (
-        lecturers.join(catalog.read_for_year("course_holder", year), "staff_id")
+        lecturers.join(catalog.read_for_years("course_holder", year), "staff_id")
         .join(of_year(catalog.read("course_year"), year), "course_year_id")
         .join(catalog.read("course"), "course_id", "left")
         .select("first_name", "last_name", "course_name")
@@ -52,7 +52,7 @@ def hours_per_credit(catalog: Catalog, year: int, credits: float) -> DataFrame:
     """Hours in total and per credit, highest first. Courses that share a name are merged."""
     offerings = of_year(views.offered_courses(catalog), year).where(F.col("ects") == credits)
     totals = (
-        offerings.join(catalog.read_for_year("course_hours", year), "course_year_id", "left")
+        offerings.join(catalog.read_for_years("course_hours", year), "course_year_id", "left")
         .groupBy("course_name", "ects")
         .agg(F.sum("contact_hours").alias("total_hours"))
     )

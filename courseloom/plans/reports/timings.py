@@ -19,6 +19,10 @@ DOCUMENT_SUFFIX = f" {DOCUMENT_TAG}"
 
 _QUANTILES = {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}
 
+# A normal 95% interval reaches this many standard errors each way. Fewer pairs do not justify one.
+_STANDARD_ERRORS = 1.96
+_LEAST_PAIRS = 30
+
 
 def usable(timings: DataFrame) -> DataFrame:
     """The measurements that have a name and a finite time."""
@@ -70,6 +74,28 @@ def pair_forms(timings: DataFrame) -> DataFrame:
     return with_verdict(pairs.dropna())
 
 
+def weigh_forms(timings: DataFrame) -> DataFrame:
+    """Per report: how many times as long the document form takes, over all runs that have both.
+
+    ``json_ratio`` is the geometric mean, which a rare stall hardly moves; times of zero are left
+    out. A form is ``faster`` only if the ratio's 95% interval lies wholly on one side of 1.
+    """
+    sql_s, json_s = F.col("sql_s"), F.col("json_s")
+    log_ratio, pairs = F.log(json_s) - F.log(sql_s), F.count("*")
+    mean = F.avg(log_ratio)
+    margin = F.when(pairs >= _LEAST_PAIRS, _STANDARD_ERRORS * F.stddev(log_ratio) / F.sqrt(pairs))
+    faster = F.when(mean > margin, "SQL").when(mean < -margin, "JSON").otherwise("undecided")
+    timed = pair_forms(timings).where(F.least(sql_s, json_s) > 0)
+    return timed.groupBy("query_name").agg(
+        pairs.alias("pairs"),
+        F.count_if(json_s < sql_s).alias("json_wins"),
+        F.exp(mean).alias("json_ratio"),
+        F.exp(mean - margin).alias("ratio_low"),
+        F.exp(mean + margin).alias("ratio_high"),
+        faster.alias("faster"),
+    )
+
+
 def quantiles(timings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per name: count, extremes, and quantiles whose rank is off by at most 1 in ``accuracy``."""
     measurements = usable(timings).select("timing_id", "query_name", "elapsed_s").distinct()

@@ -20,8 +20,13 @@ def of_year(rows: DataFrame, year: int | None) -> DataFrame:
     return rows if year is None else rows.where(F.col("academic_year") == year)
 
 
+def years_of(rows: DataFrame) -> list[int]:
+    """The academic years that the rows belong to, in ascending order."""
+    return sorted(year for (year,) in rows.select("academic_year").dropna().distinct().collect())
+
+
 def _links(catalog: Catalog, name: str, year: int | None) -> DataFrame:
-    return catalog.read(name) if year is None else catalog.read_for_year(name, year)
+    return catalog.read(name) if year is None else catalog.read_for_years(name, year)
 
 
 def taught_semesters(catalog: Catalog) -> DataFrame:

@@ -22,16 +22,21 @@ class Field:
 class Table:
     """A table.
 
-    With ``generated_id``, loads assign the primary key instead of reading it. If each row belongs
-    to one academic year, ``year_from`` is the table that states it: this one or a parent.
+    Where loads assign the primary key instead of reading it, the ``natural_key`` says what a row
+    stands for. If each row belongs to one academic year, ``year_from`` is the table that states
+    it: this one or a parent.
     """
 
     name: str
     fields: tuple[Field, ...]
     primary_key: tuple[str, ...]
-    generated_id: bool = False
+    natural_key: tuple[str, ...] = ()
     year_from: str | None = None
 
+    @property
+    def generated_id(self) -> bool:
+        return bool(self.natural_key)
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -52,7 +57,7 @@ _TABLES = (
         "level",
         (Field("level_id", "bigint"), Field("level_name", "string", width=100)),
         primary_key=("level_id",),
-        generated_id=True,
+        natural_key=("level_name",),
     ),
     Table(
         "teaching_type",
@@ -62,7 +67,7 @@ _TABLES = (
             Field("type_name", "string", width=50),
         ),
         primary_key=("teaching_type_id",),
-        generated_id=True,
+        natural_key=("type_acronym",),
     ),
     Table(
         "programme",
@@ -83,7 +88,7 @@ _TABLES = (
             Field("semester_no", "int"),
         ),
         primary_key=("semester_id",),
-        generated_id=True,
+        natural_key=("programme_id", "semester_no"),
     ),
     Table(
         "semester_year",
@@ -93,7 +98,7 @@ _TABLES = (
             Field("academic_year", "int", parent="academic_year"),
         ),
         primary_key=("semester_year_id",),
-        generated_id=True,
+        natural_key=("semester_id", "academic_year"),
         year_from="semester_year",
     ),
     Table(
@@ -115,7 +120,7 @@ _TABLES = (
             Field("erasmus_students", "int"),
         ),
         primary_key=("course_year_id",),
-        generated_id=True,
+        natural_key=("course_id", "academic_year"),
         year_from="course_year",
     ),
     Table(

@@ -17,10 +17,14 @@ class Catalog(Protocol):
     def read(self, name: str) -> DataFrame:
         """The table, with the columns that :mod:`courseloom.schema` declares."""
 
-    def read_for_year(self, name: str, year: int) -> DataFrame:
-        """At least the table's rows that belong to the year, if possible not many more."""
+    def read_for_years(self, name: str, *years: int) -> DataFrame:
+        """At least the table's rows that belong to the years, if possible not many more."""
         return self.read(name)
 
+    def read_largest(self, name: str, column: str) -> DataFrame:
+        """At least the largest value of one of the table's columns, if possible no others."""
+        return self.read(name).select(column)
+
 
 class Store(Catalog, Protocol):
     """The twelve tables, for loading into. There is one writer at a time."""
@@ -44,9 +48,22 @@ def no_rows(spark: SparkSession, name: str) -> DataFrame:
     return spark.range(0).selectExpr(nulls).limit(0)
 
 
-class ReadOnce(Catalog):
-    """A catalogue whose tables stay as they were when first read, and are listed only then."""
+class YearSlice(Catalog):
+    """The part of the ``whole`` catalogue that concerns some academic years.
+
+    It has exactly those years' offerings and taught semesters, at least the rows that link them,
+    and all of every table that has no year. A table stays as it was when it was first read.
+    """
+
+    def __init__(self, whole: Catalog, years: Sequence[int]):
+        self.spark = whole.spark
+        self.whole = whole
+        self.years = years
+        self.read = cache(self._read)
 
-    def __init__(self, catalog: Catalog):
-        self.spark = catalog.spark
-        self.read = cache(catalog.read)
+    def _read(self, name: str) -> DataFrame:
+        year_from = TABLES[name].year_from
+        if year_from is None:
+            return self.whole.read(name)
+        rows = self.whole.read_for_years(name, *self.years)
+        return rows.where(rows["academic_year"].isin(*self.years)) if year_from == name else rows

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from courseloom.workspace import fresh_path
 
+# Writer options that mark a folder once a write into it is complete, whatever the cluster's default.
+MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,6 +29,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(hadoop_path) or [])
 
 
+def last_completed(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the matching folders into which a write has completed."""
+    markers = glob(spark, f"{pattern}/_SUCCESS")
+    return markers[-1].removesuffix("/_SUCCESS") if markers else None
+
+
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below the matching paths."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    matches = file_system.globStatus(hadoop_path) or []
+    return sum(file_system.getContentSummary(found.getPath()).getLength() for found in matches)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if it is missing and return its full URI."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -21,6 +21,15 @@ _ROWS_PER_TRIP = 10_000
 # Databases count a width in bytes or UTF-16 units. The load checks it in characters.
 _UNITS_PER_CHARACTER = 4
 
+# For an embedded database that is thrown away: no log file in the working directory, no waiting
+# for the disk, and a cache of about 130 MB instead of 4 MB.
+_DERBY_PROPERTIES = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.system.durability": "test",
+    "derby.storage.pageSize": "32768",
+    "derby.storage.pageCacheSize": "4000",
+}
+
 
 def _quoted(columns: Sequence[str]) -> str:
     return ", ".join(f'"{column}"' for column in columns)
@@ -50,17 +59,23 @@ class JdbcStore(Store):
         self._execute(*map(self._definition, missing))
 
     def read(self, name: str) -> DataFrame:
-        """Fetch the table by key ranges into the shared folder, so the database is asked once."""
-        table = TABLES[name]
-        key = table.primary_key[0]
-        extremes = f'(SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM "{name}") extremes'
-        low, high = self.spark.read.jdbc(self.url, extremes, properties=self.properties).first()
-        if low is None:
+        return self._fetch(name, f'"{name}"')
+
+    def read_for_years(self, name: str, *years: int) -> DataFrame:
+        dated = TABLES[name].year_from
+        if dated is None:
+            return self.read(name)
+        if not years:
             return no_rows(self.spark, name)
-        rows = self.spark.read.option("fetchsize", _ROWS_PER_TRIP).jdbc(
-            self.url, f'"{name}"', key, low, high, self.connections, properties=self.properties
-        )
-        return materialize(as_table(rows, name), name)
+        listed = ", ".join(f"{year:d}" for year in years)
+        source = f'"{dated}" WHERE "academic_year" IN ({listed})'
+        if dated != name:
+            key = _quoted(TABLES[dated].primary_key)
+            source = f'"{name}" WHERE {key} IN (SELECT {key} FROM {source})'
+        return self._fetch(name, source)
+
+    def read_largest(self, name: str, column: str) -> DataFrame:
+        return self._query(f'SELECT MAX("{column}") AS "{column}" FROM "{name}"')
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add all rows or none.
@@ -83,6 +98,21 @@ class JdbcStore(Store):
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def _query(self, statement: str, **options: object) -> DataFrame:
+        reader = self.spark.read.options(fetchsize=_ROWS_PER_TRIP, **options)
+        return reader.jdbc(self.url, f"({statement}) answer", properties=self.properties)
+
+    def _fetch(self, name: str, source: str) -> DataFrame:
+        """Copy rows of a table by key ranges into the shared folder, so they are asked for once."""
+        key = TABLES[name].primary_key[0]
+        extremes = f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {source}'
+        low, high = self._query(extremes).first()
+        if low is None:
+            return no_rows(self.spark, name)
+        ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        rows = self._query(f"SELECT * FROM {source}", partitionColumn=key, **ranges)
+        return materialize(as_table(rows, name), name)
+
     def _sql_type(self, field: Field) -> str:
         is_sql_server = self.url.startswith("jdbc:sqlserver:")
         if field.data_type == "string":
@@ -142,8 +172,8 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[JdbcS
         return
     if not is_local(spark):
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
-    # Left alone, Derby writes a log file into the working directory.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    for key, value in _DERBY_PROPERTIES.items():
+        spark._jvm.System.setProperty(key, value)
     with scratch_folder(spark, "database") as folder:
         url = f"jdbc:derby:{urlparse(folder).path}/catalog"
         try:

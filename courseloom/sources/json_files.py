@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from courseloom.operators.numbering import number_rows
 from courseloom.sources import filesystem
 
+_FILES_PER_TASK = 2_000
+_BYTES_PER_TASK = 128 * 2**20
+
 
 def _file_name(uri: Column) -> Column:
     """The last part of a URI, unescaped. A plus sign in a path is no space."""
@@ -25,13 +28,20 @@ def read_document_files(spark: SparkSession, folder: str, year: int) -> DataFram
     first, in an arbitrary but fixed order.
     """
     files = spark.read.format("binaryFile").load(folder)
+    listing = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+
+    # Spark reckons megabytes for opening a file, and would give a task only a few dozen documents.
+    tasks = max(
+        spark.sparkContext.defaultParallelism,
+        len(listing) // _FILES_PER_TASK,
+        filesystem.total_bytes(spark, folder) // _BYTES_PER_TASK,
+    )
     texts = files.select(
         _file_name(F.col("_metadata.file_path")).alias("file_name"),
         F.col("content").cast("string").alias("doc"),
-    )
+    ).coalesce(tasks)
 
     # A scan skips files of zero bytes, though they are failed deliveries that must be reported.
-    listing = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
     names = spark.createDataFrame(listing).select(_file_name(F.col("uri")).alias("file_name"))
     empty = names.join(texts.select("file_name"), "file_name", "anti").withColumn("doc", F.lit(""))
 

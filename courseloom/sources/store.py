@@ -46,10 +46,10 @@ class ParquetStore(Store):
     def read(self, name: str) -> DataFrame:
         return self._read(name, F.lit(True))
 
-    def read_for_year(self, name: str, year: int) -> DataFrame:
+    def read_for_years(self, name: str, *years: int) -> DataFrame:
         if TABLES[name].year_from is None:
             return self.read(name)
-        return self._read(name, (F.col(_YEAR) == year) | F.col(_YEAR).isNull())
+        return self._read(name, F.col(_YEAR).isin(*years) | F.col(_YEAR).isNull())
 
     def append(self, name: str, rows: DataFrame) -> None:
         self._writer(name, rows).mode("append").parquet(self._existing_folder(name))
@@ -59,20 +59,32 @@ class ParquetStore(Store):
 
         The rows may be derived from the table itself, and a failed write changes nothing.
         """
+        self._write_version(name, self._with_year(name, rows))
+
+    def compact(self, name: str) -> None:
+        """Rewrite the table as few files in key order, with each row filed under its year."""
+        table = TABLES[name]
+        order = [_YEAR, *table.primary_key] if table.year_from else table.primary_key
+        self._write_version(name, self._with_year(name, self.read(name)).orderBy(*order))
+
+    def read_as_filed(self, name: str) -> DataFrame:
+        """The written table; a yearly one has the ``academic_year`` that a row is filed under."""
+        table = TABLES[name]
+        ddl = f"{table.ddl}, {_YEAR} int" if _is_link(table) else table.ddl
+        return self.spark.read.schema(ddl).parquet(self._existing_folder(name))
+
+    def _with_year(self, name: str, rows: DataFrame) -> DataFrame:
         table = TABLES[name]
-        if _is_link(table):
-            key = list(TABLES[table.year_from].primary_key)
-            years = self.read(table.year_from).select(*key, _YEAR)
-            rows = as_table(rows, name).join(years, key, "left")
-        self._write_version(name, rows)
+        if not _is_link(table):
+            return rows
+        key = list(TABLES[table.year_from].primary_key)
+        years = self.read(table.year_from).select(*key, _YEAR)
+        return as_table(rows, name).join(years, key, "left")
 
     def _read(self, name: str, partitions: Column) -> DataFrame:
         if self.base and self._current_folder(name) is None:
             return self.base.read(name)
-        table = TABLES[name]
-        ddl = f"{table.ddl}, {_YEAR} int" if _is_link(table) else table.ddl
-        rows = self.spark.read.schema(ddl).parquet(self._existing_folder(name))
-        return as_table(rows.where(partitions), name)
+        return as_table(self.read_as_filed(name).where(partitions), name)
 
     def _write_version(self, name: str, rows: DataFrame) -> None:
         versions = filesystem.glob(self.spark, f"{self.root}/{name}/v[0-9]*")
@@ -80,8 +92,7 @@ class ParquetStore(Store):
         self._writer(name, rows).parquet(f"{self.root}/{name}/v{number:06d}")
 
     def _current_folder(self, name: str) -> str | None:
-        markers = filesystem.glob(self.spark, f"{self.root}/{name}/v[0-9]*/_SUCCESS")
-        return markers[-1].removesuffix("/_SUCCESS") if markers else None
+        return filesystem.last_completed(self.spark, f"{self.root}/{name}/v[0-9]*")
 
     def _existing_folder(self, name: str) -> str:
         folder = self._current_folder(name)
@@ -96,8 +107,7 @@ class ParquetStore(Store):
         writer = (as_table(rows, name, year) if _is_link(table) else as_table(rows, name)).write
         if table.year_from:
             writer = writer.partitionBy(_YEAR)
-        # The marker is what completes a version, whatever the cluster's default is.
-        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        return writer.options(**filesystem.MARK_COMPLETION)
 
 
 def empty_store(spark: SparkSession) -> ParquetStore:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from courseloom.session import STATE_SETTINGS
 from courseloom.sources.filesystem import make_folder
 
 _CUT_POINT_ERROR = 0.01
@@ -52,6 +53,8 @@ class Backfill:
         session = archive.sparkSession.newSession()
         partitions = max(archive.rdd.getNumPartitions(), session.sparkContext.defaultParallelism)
         session.conf.set("spark.sql.shuffle.partitions", partitions)
+        for key, value in STATE_SETTINGS.items():
+            session.conf.set(key, archive.sparkSession.conf.get(key, value))
         make_folder(session, self._inbox)
         self.stream = read_inbox(session, self._inbox, archive.schema)
 

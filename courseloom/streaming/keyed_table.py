@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from courseloom.operators.dedup import keep_last
+from courseloom.sources import filesystem
 
 
 class KeyedTable:
@@ -15,20 +16,36 @@ class KeyedTable:
     Parquet cannot be updated in place, so each batch appends the rows that it changed, with its
     batch number, and a read keeps the last for each key. A replayed batch appends the same rows
     under the same number, which changes nothing.
+
+    Every ``batches_per_folder`` batches a new folder is started with the current rows, so a read
+    does not get slower as the stream ages. Earlier folders are no longer read and can be expired.
     """
 
-    def __init__(self, updates: DataFrame, keys: Sequence[str], path: str):
+    def __init__(
+        self, updates: DataFrame, keys: Sequence[str], path: str, batches_per_folder: int = 50
+    ):
         self.updates = updates
         self.keys = keys
         self.path = path
+        self.batches_per_folder = batches_per_folder
 
     def writer(self) -> DataStreamWriter:
         return self.updates.writeStream.outputMode("update").foreachBatch(self._append)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        versions = spark.read.parquet(self.path)
-        return keep_last(versions, self.keys, ["batch_id"]).select(self.updates.columns)
+        return self._latest(spark).select(self.updates.columns)
+
+    def _latest(self, spark: SparkSession) -> DataFrame:
+        folder = filesystem.last_completed(spark, f"{self.path}/from_batch=*")
+        schema = f"{self.updates.schema.toNullable().toDDL()}, batch_id bigint"
+        if folder is None:
+            return spark.createDataFrame([], schema).limit(0)
+        return keep_last(spark.read.schema(schema).parquet(folder), self.keys, ["batch_id"])
 
     def _append(self, changed: DataFrame, batch_id: int) -> None:
-        numbered = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        numbered.write.mode("append").parquet(self.path)
+        spark = changed.sparkSession
+        rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        folder = f"{self.path}/from_batch={batch_id - batch_id % self.batches_per_folder:012d}"
+        if filesystem.last_completed(spark, folder) is None:
+            rows = rows.unionByName(self._latest(spark))
+        rows.write.options(**filesystem.MARK_COMPLETION).mode("append").parquet(folder)

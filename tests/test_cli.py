@@ -1,6 +1,7 @@
 """The command line, run in this process against the tests' session."""
 
 import json
+import shutil
 
 import pytest
 
@@ -8,7 +9,7 @@ from courseloom.cli import main
 from courseloom.registry import JOBS
 from courseloom.schema import TABLE_NAMES
 from courseloom.sources.store import ParquetStore
-from tests.builders import TWO_PROGRAMMES, sorted_rows
+from tests.builders import TWO_PROGRAMMES, catalog, course, programme, semester, sorted_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -42,6 +43,26 @@ def test_an_export_loads_back_into_the_same_tables(spark, loaded_store, tmp_path
         assert sorted_rows(reloaded) == sorted_rows(loaded_store.read(name))
 
 
+def test_corrections_and_upkeep_change_the_named_store(spark, loaded_store, tmp_path, capsys):
+    files, root = tmp_path / "files", str(shutil.copytree(loaded_store.root, tmp_path / "store"))
+    files.mkdir()
+    corrected = catalog(programme(20, semester(1, {"a": course(104, "Radionica")})))
+    (files / "1.json").write_text(json.dumps(corrected))
+    for command in ("upsert", "reload"):
+        main([command, "--files", str(files), "--year", "2023", "--store", root])
+    assert "|Radionica" in capsys.readouterr().out
+
+    store = ParquetStore(spark, root)
+    store.append("course_holder", spark.sql("SELECT 1 AS course_year_id, 404 AS staff_id"))
+    store.append("level", spark.sql("SELECT 505 AS level_id, 'diplomski' AS level_name"))
+    for command, printed in [("audit", "|404"), ("mend", "|removed"), ("merge", "|505")]:
+        main([command, "--store", root])
+        assert printed in capsys.readouterr().out
+    main(["compact", "--store", root])
+    sizes = [store.read(name).count() for name in ("level", "course_holder", "semester_course")]
+    assert sizes == [2, 4, 5]
+
+
 def test_run_passes_parameters_and_writes_the_result(spark, sample_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["run", "top_exchange_courses", sample_dir, "top=1", "--output", output])

@@ -80,6 +80,18 @@ def test_fewer_mixes_than_clusters(spark):
     assert found[0][2] == found[1][2] != found[2][2]
 
 
+def test_mixes_that_differ_only_in_rare_types_fill_all_clusters(spark):
+    common = [(1, 1, f"a{n}", 1) for n in range(250)]
+    rare = [(n, 1, f"z{n}", n) for n in range(2, 9)]
+    found = models.cluster_teaching_mix(Tables(spark, course_hours=common + rare), 5)
+    found = found.toArrow().to_pandas().set_index("course_year_id").sort_index()
+
+    assert set(found.cluster_id) == set(range(5))
+    assert found.distance[1] == 0
+    sizes = found.groupby("cluster_id").distance.transform("size")
+    assert np.allclose(found.distance, np.sqrt(1 - 1 / sizes))
+
+
 def test_same_course_is_suggested_before_same_semester(spark):
     stored = Tables(
         spark,

@@ -4,13 +4,14 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from courseloom.plans import views
 from courseloom.plans.loading import jobs
 from courseloom.plans.loading.integrity import IntegrityError, check_new_rows
-from courseloom.plans.loading.loader import load_documents, load_folder
+from courseloom.plans.loading.loader import dry_run, load_documents, load_folder
 from courseloom.plans.loading.lookups import resolve_semesters
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.plans.quality.stored import broken_references
@@ -119,6 +120,60 @@ def test_new_ids_pass_those_that_orphans_refer_to(spark, tmp_path):
     assert sorted_rows(store.read("course_year"), "course_year_id") == [(5,), (2**40 + 1,)]
 
 
+def test_a_load_does_not_read_the_links_of_other_years(spark, loaded_store, tmp_path):
+    class GuardedStore(ParquetStore):
+        def read(self, name):
+            assert TABLES[name].year_from in (None, name), f"all years of {name} were read"
+            return super().read(name)
+
+        def read_largest(self, name, column):
+            return super().read(name).select(column)
+
+    store = GuardedStore(spark, loaded_store.root)
+    quarantine = Quarantine(spark, str(tmp_path))
+    added = load_documents(documents(spark, "[]", year=2030), store, quarantine)
+    assert not any(gain.count for gain in added.values())
+
+
+def test_a_placement_of_another_years_offering_counts_as_stored(spark, tmp_path):
+    base = Tables(
+        spark,
+        semester=[(1, 10, 1)],
+        semester_year=[(2, 1, 2023)],
+        course_year=[(3, 100, 2020, 0)],
+        semester_course=[(3, 2, False)],
+    )
+    store = ParquetStore(spark, str(tmp_path), base)
+    content = catalog(programme(10, semester(1, {"a": course(100)})))
+    assert load(store, content, tables=["course_year", "semester_course"]) == {"course_year": 1}
+
+
+def test_a_dry_run_lists_documents_rows_and_values(spark, tmp_path):
+    courses = {"a": course(1, credits="5,5", hours={"predavanja": 30}), "b": course("x")}
+    quarantine = Quarantine(spark, str(tmp_path))
+    dry_run(documents(spark, None, catalog(programme(1, semester(1, courses)))), quarantine)
+    assert sorted_rows(quarantine.faults(), "doc_seq", "table_name", "field_name", "problem") == [
+        (1, None, None, "empty"),
+        (2, "course", "ECTS", "unreadable"),
+        (2, "course", "ISVU", "unreadable"),
+        (2, "course", "course_id", "null_key"),
+        (2, "course_hours", "satnica.key", "too_long"),
+        (2, "semester_course", "programme_id, semester_no, course_id", "null_key"),
+        (2, "teaching_type", "satnica.key", "too_long"),
+    ]
+
+
+def test_senders_are_told_of_every_invalid_document_and_unreadable_credit(spark, odd_dir):
+    faults = jobs.load_quarantine(spark, odd_dir)
+    invalid = expected(odd_dir, "scan_json_malformed").select(["doc_seq", "reason"])
+    whole = faults.where("table_name IS NULL").selectExpr("doc_seq", "problem AS reason")
+    assert_same_table(whole, invalid)
+
+    misfits = expected(odd_dir, "check_column_types")
+    credits = faults.where("field_name = 'ECTS'").select(misfits.column_names)
+    assert_same_table(credits, misfits.filter(pc.field("field_name") == "ECTS"))
+
+
 def test_dirty_input_is_quarantined_once(spark, tmp_path):
     courses = {
         "a": course(1, credits="5,5", holders=[holder("gost")]),

@@ -1,14 +1,16 @@
 """Corrections change the written tables as they report, and find nothing to do a second time."""
 
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from courseloom.plans import views
 from courseloom.plans.documents import flatten, shape
-from courseloom.plans.maintenance import export, reload, repair, updates
+from courseloom.plans.maintenance import compaction, export, reload, repair, updates
 from courseloom.plans.quality import deliveries
 from courseloom.plans.quality.stored import broken_references
+from courseloom.schema import TABLE_NAMES
 from courseloom.sources.snapshot import Snapshot
 from courseloom.sources.store import ParquetStore
 from tests.builders import (
@@ -102,6 +104,81 @@ def test_repair_rewrites_both_tables(spark, tmp_path):
         assert sorted_rows(store.read("semester_course")) == repaired
 
 
+def test_merging_semesters_and_offerings_carries_through_to_their_links(spark, tmp_path):
+    damaged = Tables(
+        spark,
+        semester=[(1, 10, 1), (2, 10, 1), (3, None, 1), (4, None, 1)],
+        semester_year=[(5, 2, 2023), (6, 1, 2023), (7, 2, 2022)],
+        course_year=[(8, 100, 2023, 1), (9, 100, 2023, 2)],
+        course_hours=[(8, 1, "P", None), (9, 1, "P", 30), (9, 2, "V", 15)],
+        course_holder=[(8, 70), (9, 70), (9, 71), (404, 71)],
+        semester_course=[(8, 6, False), (9, 5, True)],
+    )
+    store = ParquetStore(spark, str(tmp_path), base=damaged)
+    merges = [("course_year", 9, 8), ("semester", 2, 1), ("semester_year", 6, 5)]
+    assert sorted_rows(repair.merge_duplicate_keys(store)) == merges
+    assert {name: sorted_rows(store.read(name)) for name in damaged.rows} == {
+        "semester": [(1, 10, 1), (3, None, 1), (4, None, 1)],
+        "semester_year": [(5, 1, 2023), (7, 1, 2022)],
+        "course_year": [(8, 100, 2023, 1)],
+        "course_hours": [(8, 1, "P", None), (8, 2, "V", 15)],
+        "course_holder": [(8, 70), (8, 71), (404, 71)],
+        "semester_course": [(8, 5, False)],
+    }
+    files = sorted(tmp_path.rglob("*"))
+    assert repair.merge_duplicate_keys(store).collect() == []
+    assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_an_orphan_loses_its_reference_or_if_that_is_its_key_its_row(spark, tmp_path):
+    damaged = Tables(
+        spark,
+        academic_year=[(2023,)],
+        staff=[(7, None, None, None, None)],
+        course_year=[(1, 404, 2023, 5), (2, None, None, None)],
+        course_holder=[(1, 7), (1, 404), (404, 404), (404, 404)],
+    )
+    store = ParquetStore(spark, str(tmp_path), base=damaged)
+    offering = '{"course_year_id":1,"course_id":404,"academic_year":2023,"erasmus_students":5}'
+    lost = '{"course_year_id":404,"staff_id":404}'
+    wanted = [
+        *[("course_holder", "course_year_id, staff_id", "removed", lost)] * 2,
+        ("course_holder", "staff_id", "removed", '{"course_year_id":1,"staff_id":404}'),
+        ("course_year", "course_id", "cleared", offering),
+    ]
+    assert sorted_rows(repair.set_aside_orphans(store)) == wanted
+    assert sorted_rows(store.read("course_year")) == [(1, None, 2023, 5), (2, None, None, None)]
+    assert sorted_rows(store.read("course_holder")) == [(1, 7)]
+
+    assert repair.set_aside_orphans(store).collect() == []
+    assert sorted_rows(spark.read.parquet(f"{tmp_path}/quarantine/orphans")) == wanted
+
+
+def test_every_broken_reference_of_a_dump_is_saved_and_mended(spark, odd_dir, tmp_path):
+    store = ParquetStore(spark, str(tmp_path), base=Snapshot(spark, odd_dir))
+    saved = Counter(
+        (f"db_{row.table_name}", column, json.loads(row.row_json)[column])
+        for row in repair.set_aside_orphans(store).collect()
+        for column in row.broken_columns.split(", ")
+    )
+    audit = [tuple(row.values()) for row in expected(odd_dir, "check_foreign_key").to_pylist()]
+    assert saved and saved == {row[:3]: row[3] for row in audit}
+    assert broken_references(store).collect() == []
+
+
+def test_compaction_keeps_the_rows_in_fewer_files(spark, loaded_store, tmp_path):
+    store = ParquetStore(spark, str(tmp_path), base=loaded_store)
+    store.create(["course_holder"])
+    for link in [(3, 7), (3, 8), (404, 7)]:
+        store.append("course_holder", Tables(spark, course_holder=[link]).read("course_holder"))
+    before = {name: sorted_rows(store.read(name)) for name in TABLE_NAMES}
+
+    filed = compaction.compact(store).where(F.col("table_name") == "course_holder")
+    assert sorted_rows(filed, "academic_year", "row_count") == [(None, 1), (2023, 6)]
+    assert len(store.read("course_holder").inputFiles()) == 2
+    assert {name: sorted_rows(store.read(name)) for name in TABLE_NAMES} == before
+
+
 def test_exported_lines_flatten_to_the_stored_placements(spark, odd_dir, tmp_path):
     folder = str(tmp_path / "export")
     summary = export.export_documents(Snapshot(spark, odd_dir), folder)

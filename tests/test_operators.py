@@ -57,6 +57,12 @@ def test_numbering_nothing(spark):
     assert next_ids({"k": [rows], "v": [rows, table(spark, "v int", [(4,)])]}) == {"k": 1, "v": 5}
 
 
+def test_next_ids_pass_owned_and_referred_ids(spark):
+    owner = table(spark, "a int, b int, c int", [(5, 5, -9)])
+    user = table(spark, "a int, b int, c int", [(3, 8, None), (None, 6, -20)])
+    assert next_ids(dict.fromkeys("abc", [owner, user])) == {"a": 6, "b": 9, "c": -8}
+
+
 def test_lookups(spark):
     rows = table(spark, "name string", [("a",), ("a",), ("b",), (None,)])
     dimension = table(spark, "name string, id int", [("a", 9), ("a", 3), (None, 1)])

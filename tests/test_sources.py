@@ -13,7 +13,7 @@ from courseloom.plans.documents import screening
 from courseloom.plans.storage.jobs import import_store
 from courseloom.sources.appending import append_if_absent
 from courseloom.sources.jdbc import open_database
-from courseloom.sources.json_files import read_document_lines
+from courseloom.sources.json_files import read_document_files, read_document_lines
 from courseloom.sources.sql import CROATIAN_NAMES, CatalogSql
 from courseloom.sources.store import ParquetStore
 from tests.builders import Tables, documents, sorted_rows, table
@@ -37,10 +37,10 @@ def test_a_year_reads_its_own_links_and_those_of_unknown_year(spark, tmp_path):
     base = Tables(spark, course_year=offerings, course_holder=[(1, 7), (2, 7), (404, 7)])
     store = ParquetStore(spark, str(tmp_path), base)
     store.create(["course_holder"])
-    assert sorted_rows(store.read_for_year("course_holder", 2023)) == [(1, 7), (2, 7), (404, 7)]
+    assert sorted_rows(store.read_for_years("course_holder", 2023)) == [(1, 7), (2, 7), (404, 7)]
 
     store.replace("course_holder", store.read("course_holder"))
-    assert sorted_rows(store.read_for_year("course_holder", 2023)) == [(2, 7), (404, 7)]
+    assert sorted_rows(store.read_for_years("course_holder", 2023)) == [(2, 7), (404, 7)]
 
 
 def test_reading_a_missing_store_says_so(spark, tmp_path):
@@ -124,6 +124,32 @@ def test_database_refuses_a_whole_batch_for_one_orphan(spark, database):
     assert database.read("programme").collect() == []
 
 
+def test_database_sends_only_the_asked_years_and_the_largest_id(spark, database):
+    stored = Tables(
+        spark,
+        academic_year=[(2022,), (2023,)],
+        staff=[(7, None, None, None, None)],
+        course_year=[(1, None, 2022, 0), (2, None, 2023, 0), (3, None, None, 0)],
+        course_holder=[(1, 7), (2, 7), (3, 7)],
+    )
+    for name in stored.rows:
+        database.append(name, stored.read(name))
+    assert sorted_rows(database.read_for_years("course_year", 2023, 2024)) == [(2, None, 2023, 0)]
+    assert sorted_rows(database.read_for_years("course_holder", 2022)) == [(1, 7)]
+    assert sorted_rows(database.read_for_years("course_holder", 2030)) == []
+    assert sorted_rows(database.read_largest("course_holder", "course_year_id")) == [(3,)]
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        (tmp_path / f"{number}.json").write_text("{}")
+    files = read_document_files(spark, str(tmp_path), 2023)
+    found = sorted_rows(files.select("doc_seq", F.spark_partition_id()))
+    assert [doc_seq for doc_seq, _ in found] == list(range(100 * cores))
+    assert len({task for _, task in found}) == cores
+
+
 def test_a_cluster_never_falls_back_to_local_storage():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

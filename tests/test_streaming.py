@@ -2,6 +2,7 @@
 
 import hashlib
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -72,6 +73,19 @@ def test_late_and_replayed_documents_do_not_disturb_the_directory(spark, harness
     assert sorted_rows(directory.read(spark), "first_name", "mentions") == [("Nova", 2)]
 
 
+def test_a_keyed_table_reads_only_its_latest_folder(spark, harness):
+    counts = harness.stream("k int").groupBy("k").count()
+    totals = KeyedTable(counts, ["k"], harness.output, batches_per_folder=2)
+    assert totals.read(spark).collect() == []
+
+    batches = [[(None,), (1,)], [(1,), (2,)], [(2,)]]
+    harness.deliver(totals.writer(), *[table(spark, "k int", rows) for rows in batches])
+    harness.replay(totals.writer(), 2)
+    assert sorted_rows(totals.read(spark)) == [(None, 1), (1, 2), (2, 2)]
+    folders = {Path(file).parent.name for file in totals.read(spark).inputFiles()}
+    assert folders == {"from_batch=000000000002"}
+
+
 def test_a_replayed_batch_loads_nothing_twice(spark, harness):
     store = ParquetStore(spark, harness.output)
     arriving = harness.stream(DOCUMENTS_DDL)
