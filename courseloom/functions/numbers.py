@@ -5,6 +5,8 @@ exponent. Spark's own casts accept more (``NaN``, ``5d``, tabs) and less (``7.5`
 so the grammar is checked first. Whatever is no number, or out of range, reads as null.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,10 @@ from pyspark.sql import functions as F
 _NUMBER = r"\A *([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *\z"
 _EXPONENT = 4
 
+# How nearly all numbers are written. Spark's casts read these as they stand.
+_PLAIN_INTEGER = r"\A[0-9]+\z"
+_PLAIN_DECIMAL = r"\A[0-9]{1,9}(?:\.[0-9]{1,9})?\z"
+
 # More zeros than this behind any other digit overflow a 64-bit integer.
 _MOST_ZEROS = 20
 
@@ -21,8 +27,18 @@ def is_digits(text: Column) -> Column:
     return text.rlike(r"\A\p{Nd}+\z")
 
 
-def read_integer(text: Column, data_type: str = "bigint") -> Column:
-    """The number cut toward zero.
+def _castable(text: Column, plain: str, respell: Callable[[Column], Column]) -> Column:
+    """The text if it is ``plain``, and otherwise what ``respell`` makes of it.
+
+    Passing the rare case through a lambda keeps it out of the generated code. Inlined, a few
+    numbers make a stage's main method too long for the JVM to compile.
+    """
+    respelt = F.transform(F.array(text), respell)[0]
+    return F.when(text.rlike(plain), text).when(text.isNotNull(), respelt)
+
+
+def _whole_part(text: Column) -> Column:
+    """The sign and digits before a number's decimal point, once its exponent is applied.
 
     The decimal point is moved in the text itself: going through a double or a decimal would round
     long ids and fractions such as ``0.99999999999999999999``.
@@ -32,8 +48,12 @@ def read_integer(text: Column, data_type: str = "bigint") -> Column:
     exponent = F.coalesce(F.regexp_extract(text, _NUMBER, _EXPONENT).try_cast("double"), F.lit(0))
     width = F.greatest(F.least(before_point + exponent, F.length(text) + _MOST_ZEROS), F.lit(0))
     whole = F.regexp_replace(F.rpad(signed_digits, width.cast("int"), "0"), r"\A[+-]?\z", "0")
-    digits = F.when(text.rlike(r"\A[0-9]+\z"), text).when(text.rlike(_NUMBER), whole)
-    return digits.try_cast(data_type)
+    return F.when(text.rlike(_NUMBER), whole)
+
+
+def read_integer(text: Column, data_type: str = "bigint") -> Column:
+    """The number cut toward zero."""
+    return _castable(text, _PLAIN_INTEGER, _whole_part).try_cast(data_type)
 
 
 def read_double(text: Column) -> Column:
@@ -43,11 +63,14 @@ def read_double(text: Column) -> Column:
 
 def read_decimal(text: Column, precision: int, scale: int) -> Column:
     """The number as a decimal, halves rounded away from zero."""
-    # Extreme exponents are settled as doubles: a decimal cast would write out all their digits.
-    size = F.abs(read_double(text))
     tiny, huge = 10.0 ** -(scale + 1), 10.0 ** (precision - scale)
-    digits = F.when(size < tiny, "0").when(size <= huge, text)
-    return digits.try_cast(f"decimal({precision},{scale})")
+
+    # Extreme exponents are settled as doubles: a decimal cast would write out all their digits.
+    def within_reach(written: Column) -> Column:
+        size = F.abs(read_double(written))
+        return F.when(size < tiny, "0").when(size <= huge, written)
+
+    return _castable(text, _PLAIN_DECIMAL, within_reach).try_cast(f"decimal({precision},{scale})")
 
 
 def or_fail(number: Column, text: Column) -> Column:

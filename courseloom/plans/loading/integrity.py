@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courseloom.operators.constraints import any_null
 from courseloom.operators.multisets import union_all
-from courseloom.schema import TABLES
+from courseloom.schema import TABLE_NAMES, TABLES
 from courseloom.sources.catalog import Catalog
 
 
@@ -28,8 +28,9 @@ def _mention(table_name: str, key: Sequence[str], role: str) -> str:
     """SQL for one mention of a table's primary key. Every key is one or two integers."""
     first, second = (*key, "0")[:2]
     return (
-        f"named_struct('table_name', '{table_name}', 'role', '{role}', "
-        f"'first', bigint({first}), 'second', bigint({second}))"
+        f"named_struct('table_no', {TABLE_NAMES.index(table_name)}, "
+        f"'first', bigint({first}), 'second', bigint({second}), "
+        f"'new', {int(role == 'new')}, 'stored', {int(role == 'stored')})"
     )
 
 
@@ -58,23 +59,23 @@ def check_new_rows(added: Mapping[str, DataFrame], stored: Catalog) -> dict[str,
     """
     per_key = (
         union_all(_mentions(added, stored))
-        .groupBy("table_name", "first", "second")
-        .agg(*[F.count_if(F.col("role") == role).alias(role) for role in ("new", "stored")])
+        .groupBy("table_no", "first", "second")
+        .agg(F.sum("new").alias("new"), F.sum("stored").alias("stored"))
     )
     new, owners = F.col("new"), F.col("new") + F.col("stored")
     incomplete = any_null(["first", "second"])
-    per_table = per_key.groupBy("table_name").agg(
+    per_table = per_key.groupBy("table_no").agg(
         F.sum(new).alias("new_rows"),
         F.count_if((new > 0) & ((owners > 1) | incomplete)).alias("bad_keys"),
         F.count_if((owners == 0) & ~incomplete).alias("missing_keys"),
     )
-    census = per_table.collect()
+    census = {TABLE_NAMES[row.table_no]: row for row in per_table.collect()}
     faults = [
-        f"{row.table_name} ({row.bad_keys} null or repeated, {row.missing_keys} missing)"
-        for row in census
+        f"{name} ({row.bad_keys} null or repeated, {row.missing_keys} missing)"
+        for name, row in census.items()
         if row.bad_keys or row.missing_keys
     ]
     if faults:
         raise IntegrityError("No rows were added. Broken keys in " + "; ".join(sorted(faults)))
-    sizes = {row.table_name: row.new_rows for row in census}
+    sizes = {name: row.new_rows for name, row in census.items()}
     return {name: Added(rows, sizes.get(name, 0)) for name, rows in added.items()}

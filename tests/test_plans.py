@@ -1,5 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from courseloom.registry import JOBS
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(result):
-        result.explain("formatted")
+    def explain(result, mode="formatted"):
+        result.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -77,3 +79,10 @@ def test_a_lookup_splits_a_hot_key(spark, settings, plan_of):
     joined = lookup(rows, spark.range(100).withColumn("key", F.col("id") * 7), ["key"], "id")
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+def test_flattening_has_no_method_too_long_to_be_compiled(spark, settings, sample_dir, plan_of):
+    settings({"spark.sql.adaptive.enabled": False})
+    placements = flatten.placements(spark.read.parquet(f"{sample_dir}/catalog_docs.parquet"))
+    generated = plan_of(placements, "codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) < 8000
