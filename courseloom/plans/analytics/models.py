@@ -1,7 +1,7 @@
 """Learn from how contact hours divide among the teaching types.
 
-Senders invent their own types, so there is no bound on how many an offering has. Hours stay one
-row per type, and are only ever summed into vectors of a fixed length.
+Senders invent their own types, so there is no bound on how many an offering has. Its hours are
+gathered into one row only after they are summed into a bounded number of coordinates.
 """
 
 from pyspark.ml.clustering import KMeans
@@ -15,7 +15,7 @@ from courseloom.operators.joins import summarize_for_join
 from courseloom.sources.catalog import Catalog
 from courseloom.workspace import materialize
 
-# The commonest types each have a coordinate of their own. All others share the last one.
+# The commonest types each have a coordinate of their own. All others share coordinate 0.
 _MOST_TYPES = 200
 
 _LEAST_ROWS_PER_COEFFICIENT = 30
@@ -31,12 +31,29 @@ def _common_types(hours: DataFrame, least_rows: int = 1) -> list[str]:
     return [row.type_acronym for row in common.collect()]
 
 
-def _hour_totals(types: list[str]) -> list[Column]:
-    """Aggregates: ``total_hours``, and an array of the hours ``by_type`` with all others last."""
-    acronym, hours = F.col("type_acronym"), F.col("contact_hours")
-    coordinates = [*(acronym == name for name in types), ~acronym.isin(types)]
-    by_type = [F.sum(F.when(belongs, hours).otherwise(0)) for belongs in coordinates]
-    return [F.sum(hours).alias("total_hours"), F.array(by_type).alias("by_type")]
+def _hour_totals(hours: DataFrame, keys: list[str], types: list[str]) -> DataFrame:
+    """Per key: ``total_hours``, their ``entries`` by coordinate, and a ``checksum`` by type."""
+    acronym, amount = F.col("type_acronym"), F.col("contact_hours")
+    coordinate = F.array_position(F.lit(types).cast("array<string>"), acronym).cast("int")
+    summed = hours.groupBy(*keys, coordinate.alias("coordinate")).agg(
+        F.sum(amount).alias("amount"),
+        F.try_sum(amount * F.pmod(F.xxhash64(acronym), _TYPE_WEIGHTS)).alias("checksum"),
+    )
+    return summed.groupBy(keys).agg(
+        F.sum("amount").alias("total_hours"),
+        F.sort_array(F.collect_list(F.struct("coordinate", "amount"))).alias("entries"),
+        F.try_sum("checksum").alias("checksum"),
+    )
+
+
+def _vector(entries: str, types: list[str]) -> Column:
+    coordinates = F.sequence(F.lit(0), F.lit(len(types)))
+    dense = F.map_zip_with(
+        F.map_from_arrays(coordinates, coordinates),
+        F.map_from_entries(entries),
+        lambda coordinate, _, amount: F.zeroifnull(amount),
+    )
+    return array_to_vector(F.map_values(dense))
 
 
 def _latest_hours(catalog: Catalog) -> DataFrame:
@@ -65,40 +82,35 @@ def predict_credits(catalog: Catalog) -> DataFrame:
     hours = materialize(_latest_hours(catalog), "latest-hours")
     is_train = F.col("data_split") == "train"
     types = _common_types(hours.where(is_train), _LEAST_ROWS_PER_COEFFICIENT)
-    courses = hours.groupBy("course_id", "data_split", "ects").agg(*_hour_totals(types))
+    courses = _hour_totals(hours, ["course_id", "data_split", "ects"], types)
     courses = materialize(courses.where(F.col("total_hours") > 0), "course-features")
 
-    examples = courses.where(is_train).withColumn("features", array_to_vector(F.col("by_type")))
+    examples = courses.where(is_train).withColumn("features", _vector("entries", types))
     prediction = F.lit(0.0)
     if not examples.isEmpty():
         model = LinearRegression(labelCol="ects", regParam=_RIDGE, solver="normal").fit(examples)
         weights = F.lit(model.coefficients.toArray().tolist())
-        terms = F.zip_with("by_type", weights, lambda amount, weight: amount * weight)
+        terms = F.transform("entries", lambda entry: entry["amount"] * weights[entry["coordinate"]])
         prediction = F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)
     return courses.select(
         "course_id", "data_split", "total_hours", "ects", prediction.alias("predicted_ects")
     )
 
 
-def _offering_mixes(hours: DataFrame) -> DataFrame:
+def _offering_mixes(hours: DataFrame, types: list[str]) -> DataFrame:
     """Each offering's ``mix``: its ``shares``, and a checksum that tells rare types apart."""
-    weighted = F.col("contact_hours") * F.pmod(F.xxhash64("type_acronym"), _TYPE_WEIGHTS)
-    totals = hours.groupBy("course_year_id").agg(
-        *_hour_totals(_common_types(hours)), F.try_sum(weighted).alias("weighted")
-    )
     total = F.col("total_hours")
-    mix = F.struct(
-        F.transform("by_type", lambda amount: amount / total).alias("shares"),
-        (F.col("weighted") / total).alias("checksum"),
-    )
+    shares = F.transform("entries", lambda entry: entry.withField("amount", entry.amount / total))
+    mix = F.struct(shares.alias("shares"), (F.col("checksum") / total).alias("checksum"))
+    totals = _hour_totals(hours, ["course_year_id"], types)
     return totals.select("course_year_id", total, mix.alias("mix"))
 
 
-def _assign_clusters(mixes: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _assign_clusters(mixes: DataFrame, types: list[str], clusters: int, seed: int) -> DataFrame:
     """Add a ``cluster_id`` to distinct mixes, by k-means weighted with their ``offerings``."""
     if clusters == 1 or mixes.isEmpty():
         return mixes.withColumn("cluster_id", F.lit(0))
-    points = mixes.withColumn("features", array_to_vector(F.col("mix.shares")))
+    points = mixes.withColumn("features", _vector("mix.shares", types))
     # The default block solver fails when there are fewer distinct points than clusters.
     k_means = KMeans(
         k=clusters, seed=seed, solver="row", weightCol="offerings", predictionCol="cluster_id"
@@ -150,9 +162,10 @@ def cluster_teaching_mix(catalog: Catalog, clusters: int, seed: int = 0) -> Data
     Offerings repeat few mixes, so only the distinct ones are clustered.
     """
     hours = catalog.read("course_hours").where(F.col("contact_hours") > 0)
-    offerings = materialize(_offering_mixes(hours), "offering-mixes")
+    types = _common_types(hours)
+    offerings = materialize(_offering_mixes(hours, types), "offering-mixes")
     mixes = materialize(offerings.groupBy("mix").agg(F.count("*").alias("offerings")), "mixes")
-    assigned = _fill_empty_clusters(_assign_clusters(mixes, clusters, seed), clusters)
+    assigned = _fill_empty_clusters(_assign_clusters(mixes, types, clusters, seed), clusters)
 
     share = (F.col("contact_hours") / F.col("total_hours")).alias("share")
     shares = hours.join(offerings.join(assigned, "mix"), "course_year_id").select(

@@ -12,6 +12,9 @@ from courseloom.sources.filesystem import make_folder
 
 _CUT_POINT_ERROR = 0.01
 
+# A slice of a sorted archive is written by few tasks. Small row groups let many tasks read it.
+_ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
+
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType | str, bytes_per_batch: int | None = None
@@ -64,5 +67,5 @@ class Backfill:
         The query stops after each batch and restarts from its checkpoint, as it does on a schedule.
         """
         for rows in _slices(self.archive, self.order, batches):
-            rows.write.mode("append").parquet(self._inbox)
+            rows.write.options(**_ROW_GROUPS).mode("append").parquet(self._inbox)
             drain(writer, f"{self.folder}/progress")
