@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from courseloom.workspace import fresh_path
 
-# Writer options that mark a folder once a write into it is complete, whatever the cluster's default.
+# Writer options that mark a folder when a write completes, whatever the cluster's default is.
 MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
