@@ -34,14 +34,12 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
-def connect(memberships: DataFrame, group: str, member: str) -> DataFrame:
-    """Each ``member`` with the smallest member (``component``) and ``size`` of its component.
+def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each of the distinct ``nodes`` (one column) as ``node``, with a ``label``.
 
-    Members are connected by sharing a group. A group is represented by links from its smallest
-    member to the others, never by all its pairs.
+    Two nodes have the same label if ``edges`` (two columns) hold a path between them.
     """
-    hubs = summarize_for_join(memberships, [group], hub=F.min(member))
-    links = _links(memberships.join(hubs, group), member, "hub")
+    links = _links(edges, *edges.columns)
     passes = []
     while not links.isEmpty():
         labels = _labels(links, seed=len(passes))
@@ -49,11 +47,21 @@ def connect(memberships: DataFrame, group: str, member: str) -> DataFrame:
         links = _links(_relabel(_relabel(links, "low", labels), "high", labels), "low", "high")
 
     # Composing from the last pass backwards joins small tables first.
-    members = memberships.select(F.col(member).alias("node"), F.col(member).alias("label"))
-    passes.insert(0, members.distinct())
+    passes.insert(0, nodes.toDF("node").withColumn("label", F.col("node")))
     final = passes.pop()
     for labels in reversed(passes):
         final = _relabel(labels, "label", final)
-    final = materialize(final, "components")
+    return materialize(final, "components")
+
+
+def connect(memberships: DataFrame, group: str, member: str) -> DataFrame:
+    """Each ``member`` with the smallest member (``component``) and ``size`` of its component.
+
+    Members are connected by sharing a group. A group is represented by links from its smallest
+    member to the others, never by all its pairs.
+    """
+    hubs = summarize_for_join(memberships, [group], hub=F.min(member))
+    spokes = memberships.join(hubs, group).select(member, "hub")
+    final = label_components(memberships.select(member).distinct(), spokes)
     smallest = summarize_for_join(final, ["label"], component=F.min("node"), size=F.count("*"))
     return final.join(smallest, "label").select(F.col("node").alias(member), "component", "size")
