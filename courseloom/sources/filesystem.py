@@ -42,11 +42,17 @@ def total_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(file_system.getContentSummary(found.getPath()).getLength() for found in matches)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, escaped."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if it is missing and return its full URI."""
     file_system, hadoop_path = _resolve(spark, path)
     file_system.mkdirs(hadoop_path)
-    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+    return full_uri(spark, path)
 
 
 @contextmanager
