@@ -1,0 +1,40 @@
+"""Running totals over a table, or over groups, of any size.
+
+A window would sort each group in one task. Here a range sort cuts the rows into runs, a window
+over the runs' totals (one row per sort task) gives what is carried into each run, and the runs are
+then scanned in parallel. They are written down first, so a retry cannot draw other range bounds.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from courseloom.workspace import materialize
+
+Total = tuple[Callable[[str], Column], str]
+
+
+def exclusive_scan(
+    rows: DataFrame, order: Sequence[str], per: Sequence[str] = (), **totals: Total
+) -> DataFrame:
+    """Add, for each ``name=(F.sum or F.max, column)``, the total of the group's earlier rows.
+
+    It is 0 where there is nothing to total. The sort samples its input: materialize that first if
+    it is costly to compute.
+    """
+    place = {"_group": F.struct(*per) if per else F.lit(0), "_run": F.spark_partition_id()}
+    runs = materialize(rows.repartitionByRange(*per, *order).withColumns(place), "runs")
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+
+    by_run = runs.groupBy(*place).agg(*[total(of).alias(of) for total, of in totals.values()])
+    across = earlier.partitionBy("_group").orderBy("_run")
+    carried = by_run.withColumns({of: total(of).over(across) for total, of in totals.values()})
+
+    # What a run inherits is put in front of it as one more row, which saves a join.
+    both = runs.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
+    within = earlier.partitionBy(*place).orderBy(F.desc("_carried"), *order)
+    scanned = both.withColumns(
+        {name: F.coalesce(total(of).over(within), F.lit(0)) for name, (total, of) in totals.items()}
+    )
+    return scanned.where(F.col("_carried").isNull()).select(*rows.columns, *totals)
