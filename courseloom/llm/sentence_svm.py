@@ -9,7 +9,7 @@ from courseloom.llm.string_kernel import Landmarks
 # The intercept is fixed, so that a sentence without any evidence lies on the clean margin.
 BIAS = -1.0
 
-_REGULARIZATION = 0.05
+_REGULARIZATION = 0.02
 _MOST_NEWTON_STEPS = 30
 _SENTENCES_AT_ONCE = 512
 
@@ -23,19 +23,6 @@ def _look_alikes(suspects: list[str], clean: pa.Array, most: int) -> list[str]:
     return [word for word in words.take(order).to_pylist() if word not in suspects]
 
 
-def _disguised(toxic: pa.Array, suspects: list[str]) -> pa.Array:
-    """The sentences again, with a stray letter put into each suspect word."""
-    random, suspected = np.random.default_rng(0), set(suspects)
-    letters = sorted(set("".join(suspects)))
-
-    def disguise(word: str) -> str:
-        place = random.integers(1, len(word) + 1)
-        return word[:place] + letters[random.integers(len(letters))] + word[place:]
-
-    sentences = toxic.to_pylist()
-    return pa.array([[disguise(w) if w in suspected else w for w in s] for s in sentences], toxic.type)
-
-
 def _features(sentences: pa.Array, landmarks: Landmarks, whitening: np.ndarray) -> np.ndarray:
     features = np.empty((len(sentences), whitening.shape[1]), whitening.dtype)
     for first in range(0, len(sentences), _SENTENCES_AT_ONCE):
@@ -63,7 +50,7 @@ def _solve(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
         descent = (signs * slacks).astype(features.dtype) @ features - _REGULARIZATION * weights
         step = np.linalg.solve(curvature, descent)
         weights = min((weights + size * step for size in (1, 0.5, 0.25, 0.1, 0.01, 0)), key=loss)
-        if before - loss(weights) <= 1e-4 * before:
+        if before - loss(weights) <= 1e-3 * before:
             break
     return weights
 
@@ -78,6 +65,6 @@ def fit(
     words = suspects + _look_alikes(suspects, clean, most_landmarks - len(suspects))
     landmarks = Landmarks(words)
     whitening = landmarks.whitening().astype(np.float32)
-    sentences = pa.concat_arrays([toxic, _disguised(toxic, suspects), clean])
-    signs = np.repeat([1.0, -1.0], [2 * len(toxic), len(clean)])
-    return words, (whitening @ _solve(_features(sentences, landmarks, whitening), signs)).tolist()
+    features = _features(pa.concat_arrays([toxic, clean]), landmarks, whitening)
+    weights = _solve(features, np.repeat([1.0, -1.0], [len(toxic), len(clean)]))
+    return words, (whitening @ weights).tolist()

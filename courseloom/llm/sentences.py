@@ -67,8 +67,7 @@ class Sentences:
         """For each sentence, the sum of its words' values, which follow the vocabulary."""
         return np.add.reduceat(values[self.indices], self.word_offsets[:-1])
 
-    def words(self, sentences: np.ndarray) -> pa.Array:
-        """The lists of words of some sentences."""
-        sizes = np.diff(self.word_offsets)[sentences]
-        words = self.vocabulary.take(self.indices[ranges_of(self.word_offsets[sentences], sizes)])
-        return pa.ListArray.from_arrays(offsets_of(sizes), words)
+    def nested(self) -> pa.Array:
+        """Each text as a list of sentences, which are lists of words."""
+        sentences = pa.ListArray.from_arrays(self.word_offsets, self.vocabulary.take(self.indices))
+        return pa.ListArray.from_arrays(self.sentence_offsets, sentences)

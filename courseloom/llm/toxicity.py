@@ -4,10 +4,10 @@ The kernel of two sentences is the sum of the string kernel over their pairs of
 landmarks the machine is linear, and a sentence's margin is a sum of one number per word, which is
 computed once for each distinct word. A text is as toxic as its worst sentence.
 
-Labels are given for documents, but the machine learns from sentences (Andrews et al., "Support
-vector machines for multiple-instance learning", NIPS 2002). Every sentence of a clean document is
-clean, and a toxic document's most suspect sentence is toxic. Spark picks the sentences, first by
-word statistics and then by the machine so far, which keeps adding the hardest clean ones.
+Labels are given for documents, but the machine learns from labelled sentences. Every sentence of a
+clean document is clean. Of a toxic document, the sentences with the words that best explain its
+label are toxic, and the others are left unlabelled. There are far too many clean sentences to fit
+on, so Spark searches them all for those that the machine so far gets most wrong, and adds these.
 """
 
 from collections.abc import Callable
@@ -16,8 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courseloom.llm import sentence_svm
@@ -37,6 +36,10 @@ _STEEPNESS = 3.0
 _STEM_LETTERS = 5
 # Evidence is discounted as if every word had been seen in so many more clean documents.
 _DOUBT = 3
+# A toxic text is blamed on a few words only, or one with many near copies would taint all its
+# rare words. They need this share of the log-odds by which nine in ten toxic texts are explained.
+_WORDS_BLAMED = 3
+_SHARE_OF_USUAL_GUILT = 0.6
 
 
 def _word_scores(landmarks: list[str], coefficients: list[float]) -> WordCache:
@@ -59,32 +62,23 @@ class ToxicityModel:
     landmarks: list[str]
     coefficients: list[float]
 
-    def score(self, spark: SparkSession, text: Column) -> Column:
-        """From 0 to 1 for the whole text. One without letters, or null, scores about 0.05."""
+    def margin(self, spark: SparkSession, text: Column) -> Column:
+        """The machine's output for the worst sentence of the whole text; toxic from 0 on."""
         scores = per_worker(spark, _word_scores, self.landmarks, self.coefficients)
 
-        def worst_margins(sentences: Sentences) -> pa.Array:
+        def worst(sentences: Sentences) -> pa.Array:
             sums = sentences.sums(scores()(sentences.vocabulary).to_numpy())
             return pa.array(np.maximum.reduceat(sums, sentences.sentence_offsets[:-1]))
 
-        margin = F.round(_per_text(worst_margins, "double", text), 6) + sentence_svm.BIAS
-        return 1 / (1 + F.exp(-_STEEPNESS * margin))
-
-    def worst_sentence(self, spark: SparkSession, text: Column) -> Column:
-        """The normalized words of the sentence that decides a text's score."""
-        scores = per_worker(spark, _word_scores, self.landmarks, self.coefficients)
+        return F.round(_per_text(worst, "double", text), 6) + sentence_svm.BIAS
 
-        def worst(sentences: Sentences) -> pa.Array:
-            sums = sentences.sums(scores()(sentences.vocabulary).to_numpy()).round(6)
-            offsets = sentences.sentence_offsets
-            owners = np.repeat(offsets[:-1], np.diff(offsets))
-            return sentences.words(np.lexsort((-sums, owners))[offsets[:-1]])
-
-        return _per_text(worst, "array<string>", text)
+    def score(self, spark: SparkSession, text: Column) -> Column:
+        """The margin on a scale from 0 to 1. A text without letters, or null, has about 0.05."""
+        return 1 / (1 + F.exp(-_STEEPNESS * self.margin(spark, text)))
 
 
-def _sample(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """Up to ``per_label`` distinct texts of each label, as ``example``, ``toxic`` and ``text``."""
+def _sample_sentences(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """The ``words`` of each sentence of the sampled texts, with its ``example`` and label."""
     verdicts = labels.where("doc_id IS NOT NULL").groupBy("doc_id")
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     known = verdicts.join(documents.select("doc_id").distinct(), "doc_id", "semi")
@@ -95,34 +89,39 @@ def _sample(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFram
     texts = documents.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
     examples = texts.select(F.xxhash64("text", "toxic").alias("example"), "toxic", "text")
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return materialize(examples.distinct().repartition(cores), "examples")
+    words = F.explode_outer(_per_text(Sentences.nested, "array<array<string>>", F.col("text")))
+    sentences = examples.distinct().repartition(cores, "example").withColumn("words", words)
+    return materialize(sentences.drop("text"), "sentences")
 
 
-def _words_of_texts(sentences: Sentences) -> pa.Array:
-    offsets = sentences.word_offsets[sentences.sentence_offsets]
-    return pa.ListArray.from_arrays(offsets, sentences.vocabulary.take(sentences.indices))
+def _guilt(uses: DataFrame) -> DataFrame:
+    """For the words that are mostly used by toxic examples, the cautious log-odds of that."""
+    counts = uses.groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count("*").alias("all"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("word") - _STEM_LETTERS + 1, F.lit(1)))
+    stems = F.transform(starts, lambda start: F.substring("word", start, _STEM_LETTERS))
+    whole = F.array(F.concat("word", F.lit(" ")))
+    signs = materialize(counts, "words").withColumn("sign", F.explode(F.array_union(stems, whole)))
+
+    shares = summarize_for_join(signs, ["sign"], share=F.sum("bad") / (F.sum("all") + _DOUBT))
+    pooled = signs.where("2 * bad > all").join(shares, "sign").groupBy("word", "bad", "all")
+    share = (F.col("bad") + _DOUBT * F.max("share")) / (F.col("all") + _DOUBT)
+    return pooled.agg(F.log(share / (1 - share)).alias("guilt")).select("word", "guilt")
 
 
-def _suspects(examples: DataFrame, most: int) -> list[str]:
-    """The words that best explain the toxic examples. Each example names just one, so that the
-    rare words of a toxic text with many near copies do not all become suspects."""
-    words = F.array_distinct(_per_text(_words_of_texts, "array<string>", F.col("text")))
-    uses = examples.select("example", "toxic", F.explode(words).alias("word"))
+def _blamed_words(sentences: DataFrame) -> DataFrame:
+    """Each toxic ``example`` with each ``word`` that its label is put down to."""
+    uses = sentences.select("example", "toxic", F.explode("words").alias("word")).distinct()
     uses = materialize(uses.where("word != ''"), "word-uses")
-    counts = uses.groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count("*").alias("all"))
+    guiltiest = Window.partitionBy("example").orderBy(F.desc("guilt"), "word")
+    ranked = uses.where("toxic").join(_guilt(uses).where("guilt > 0"), "word")
+    ranked = ranked.withColumn("rank", F.row_number().over(guiltiest))
+    accused = materialize(ranked.where(F.col("rank") <= _WORDS_BLAMED), "accused")
+    (usual,) = accused.where("rank = 1").agg(F.percentile("guilt", 0.1)).first()
+    return accused.where(F.col("guilt") >= _SHARE_OF_USUAL_GUILT * (usual or 0))
 
-    starts = F.sequence(F.lit(1), F.greatest(F.length("word") - _STEM_LETTERS + 1, F.lit(1)))
-    stems = F.transform(starts, lambda start: F.substring("word", start, _STEM_LETTERS))
-    signs = F.array_union(stems, F.array(F.concat("word", F.lit(" "))))
-    signed = counts.withColumn("sign", F.explode(signs))
-    evidence = summarize_for_join(signed, ["sign"], share=F.sum("bad") / (F.sum("all") + _DOUBT))
-    pooled = signed.where("2 * bad > all").join(evidence, "sign").groupBy("word", "bad", "all")
-    guilt = (F.col("bad") + _DOUBT * F.max("share")) / (F.col("all") + _DOUBT)
-    judged = pooled.agg(guilt.alias("guilt"))
 
-    named = uses.where("toxic").join(judged, "word").groupBy("example")
-    votes = named.agg(F.max(F.struct("guilt", "word"))["word"].alias("word")).groupBy("word")
-    return [row.word for row in votes.count().orderBy(F.desc("count"), "word").take(most)]
+def _collect(sentences: DataFrame) -> pa.Array:
+    return pa.array(sorted(row.words for row in sentences.collect()), pa.list_(pa.string()))
 
 
 def train_toxicity(
@@ -130,29 +129,38 @@ def train_toxicity(
     labels: DataFrame,
     documents_per_label: int = 5_000,
     landmarks: int = 640,
-    rounds: int = 3,
+    searches: int = 3,
+    sentences_per_search: int = 3_000,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``) and the texts of those documents alone.
 
     The model is fitted on a sample of at most ``documents_per_label`` ids of each label, chosen by
-    hash so that reruns agree. Each of the ``rounds`` collects one short sentence of each text.
+    hash so that reruns agree. What is collected is at most three short sentences of each toxic
+    text, and ``sentences_per_search`` clean ones in each of the ``searches``.
 
-    Null labels and ids are ignored, and a document with several labels is toxic if any says so. If
-    no word tells toxic texts from clean ones, or either kind is missing, all texts score alike and
-    below the threshold.
+    Null labels and ids are ignored, a text counts once however often it is repeated, and a document
+    with several labels is toxic if any says so. If no word tells toxic texts from clean ones, or
+    either kind is missing, all texts score alike and below the threshold.
     """
-    examples = _sample(documents, labels, documents_per_label)
-    both_labels = examples.select("toxic").distinct().count() == 2
-    suspects = _suspects(examples, landmarks // 2) if both_labels else []
-    model = ToxicityModel(suspects, [1.0] * len(suspects))
-    clean = pa.array([], pa.list_(pa.string()))
-    for _ in range(rounds if suspects else 0):
-        worst = model.worst_sentence(documents.sparkSession, F.col("text")).alias("words")
-        picked = examples.select("example", "toxic", worst).toArrow().sort_by("example")
-        words, is_toxic = picked["words"].combine_chunks().cast(clean.type), picked["toxic"]
-        is_toxic = is_toxic.combine_chunks()
-        clean = pa.concat_arrays([clean, words.filter(pc.invert(is_toxic))])
-        fitted = sentence_svm.fit(words.filter(is_toxic), clean, suspects, landmarks)
+    sentences = _sample_sentences(documents, labels, documents_per_label)
+    all_clean = sentences.where(~F.col("toxic")).select("words").distinct()
+    blamed = _blamed_words(sentences).select("example", "word")
+    votes = blamed.groupBy("word").count().orderBy(F.desc("count"), "word")
+    suspects = [row.word for row in votes.take(landmarks // 2)]
+    if not suspects or all_clean.isEmpty():
+        return ToxicityModel([], [])
+
+    witnesses = sentences.where("toxic").join(blamed.where(F.col("word").isin(suspects)), "example")
+    by_word = witnesses.where(F.array_contains("words", F.col("word"))).groupBy("example", "word")
+    toxic = _collect(by_word.agg(F.min("words").alias("words")).select("words").distinct())
+
+    spark = documents.sparkSession
+    all_clean = materialize(all_clean.repartition(spark.sparkContext.defaultParallelism), "clean")
+    model, clean = ToxicityModel(suspects, [1.0] * len(suspects)), []
+    for _ in range(searches):
+        scored = all_clean.withColumn("margin", model.margin(spark, F.array_join("words", " ")))
+        clean.append(_collect(scored.sort(F.desc("margin"), "words").limit(sentences_per_search)))
+        fitted = sentence_svm.fit(toxic, pa.concat_arrays(clean), suspects, landmarks)
         model = ToxicityModel(*fitted)
     return model
 
