@@ -7,7 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,6 +50,15 @@ def materialize(rows: DataFrame, label: str, folder: str | None = None) -> DataF
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observed(
+    rows: DataFrame, label: str, folder: str | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, and some aggregates of the rows that the write works out on its way."""
+    observation, named = Observation(), [value.alias(name) for name, value in aggregates.items()]
+    written = materialize(rows.observe(observation, *named), label, folder)
+    return written, observation.get
+
+
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Yield a function that starts a Spark action in a thread, so small jobs share the cluster.
