@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.llm.corpus import document_key, take_documents, text_or_empty
-from courseloom.llm.prefix_scan import exclusive_scan
 from courseloom.operators.joins import summarize_for_join
 from courseloom.operators.numbering import number_rows
+from courseloom.operators.prefix_scan import exclusive_scan
 from courseloom.workspace import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"

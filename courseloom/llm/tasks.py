@@ -1,4 +1,4 @@
-"""Helpers for the Python side of a task: bounded slices, state per worker, and shared files."""
+"""Helpers for the Python side of a task: bounded slices, and state per worker."""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -7,7 +7,6 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 Built = TypeVar("Built")
@@ -56,11 +55,6 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[start:stop] for start, stop in bounded_ranges(sizes, _SLICE_BYTES))
 
 
-def file_system_of(uri: str) -> tuple[FileSystem, str]:
-    """The PyArrow file system and path of a Hadoop URI."""
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 class WordCache:
     """Apply a costly function of words once per distinct word, remembering the most used ones."""
 

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courseloom.llm.prefix_scan import exclusive_scan
-from courseloom.llm.tasks import file_system_of
+from courseloom.operators.prefix_scan import exclusive_scan
+from courseloom.sources.task_files import file_system_of
 from courseloom.workspace import materialize
 
 _TOKENS_PER_TASK = 2**27

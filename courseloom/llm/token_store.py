@@ -24,10 +24,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from courseloom.llm import bit_packing
 from courseloom.llm.corpus import document_key, text_or_empty
-from courseloom.llm.prefix_scan import exclusive_scan
-from courseloom.llm.tasks import bounded_ranges, file_system_of, offsets_of
+from courseloom.llm.tasks import bounded_ranges, offsets_of
 from courseloom.llm.tokenizer import Encoder, Vocabulary
+from courseloom.operators.prefix_scan import exclusive_scan
 from courseloom.sources import filesystem
+from courseloom.sources.task_files import file_system_of
 from courseloom.workspace import materialize
 
 _TOKENS_PER_TASK = 2**26
