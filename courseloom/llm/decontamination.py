@@ -67,13 +67,13 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).T
 
 
-def _spans(text: bytes, hit: np.ndarray) -> list[tuple[int, ...]]:
+def _spans(text: bytes, hit: np.ndarray) -> list[dict]:
     """The runs of hit words, with their offsets in code points of the original text."""
     starts, ends = _runs(np.frombuffer(text.translate(_FOLDING), np.uint8) != 0x20)
     code_points = offsets_of(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
     firsts, stops = _runs(hit)
     columns = firsts, stops - firsts, code_points[starts[firsts]], code_points[ends[stops - 1]]
-    return list(zip(*[column.tolist() for column in columns]))
+    return pa.StructArray.from_arrays(columns, type=_SPAN).to_pylist()
 
 
 class _Scanner:
