@@ -1,4 +1,4 @@
-"""A lenient, order-preserving ``from_json``: the library's only Python UDF on data.
+"""A lenient, order-preserving ``from_json``: the only Python UDF on catalogue documents.
 
 No built-in reader fits documents whose keys are data and whose shape cannot be trusted.
 ``from_json`` voids a whole map for one stray value, respells numbers and cannot tell an object
@@ -9,12 +9,11 @@ handed back as arrays of strings. Reading numbers, checking and merging are left
 """
 
 import gc
-import json
 import sys
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate, chain, repeat
 
 import numpy as np
@@ -24,13 +23,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from courseloom.functions.json_text import decode, encode
+
 # Executors receive this module with the UDF, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TEXTS_AT_ONCE = 100
-_DEEPEST_NESTING = 20_000
 
-# Numbers are decoded to their own bytes, which keeps them as written and apart from strings.
 _KINDS = {dict: "object", list: "array", str: "string", bytes: "number", bool: "boolean"}
 
 Pairs = Iterable[tuple[str | None, object]]
@@ -113,12 +112,40 @@ def _census(root: dict) -> Pairs:
         depth, level = depth + 1, [value for value in values if type(value) in (dict, list)]
 
 
+def _leaves(root: dict) -> Pairs:
+    pending = [("", root)]
+    while pending:
+        pointer, node = pending.pop()
+        if node and type(node) is dict:
+            keys = [key.replace("~", "~0").replace("/", "~1") for key in node]
+            pending += zip([f"{pointer}/{key}" for key in keys], node.values())
+        elif node and type(node) is list:
+            pending += [(f"{pointer}/{index}", item) for index, item in enumerate(node)]
+        else:
+            yield pointer, node
+
+
+def _having(keys: tuple[str, ...], text: str, parent: dict) -> Pairs:
+    for key, child in parent.items():
+        value = reduce(lambda node, k: node.get(k) if type(node) is dict else None, keys, child)
+        if _text(value) == text.encode():
+            yield key, child
+
+
 EACH = Step(dict.items)
 EACH_NUMBERED = Step(lambda node: [pair for pair in node.items() if pair[0].isdecimal()])
 
 # How many values (``count``) of each key and ``kind`` there are at each ``depth`` below the object.
 CENSUS = Step(_census)
 
+# To all scalars and empty collections below the object. Their keys are JSON Pointers (RFC 6901).
+LEAVES = Step(_leaves, any_kind=True)
+
+
+def each_having(*keys: str, text: str) -> Step:
+    """Like ``EACH``, but only to the objects in which the keys lead to exactly this text."""
+    return Step(partial(_having, keys, text))
+
 
 def under(*keys: str) -> Step:
     """To the values under the keys, in the order given."""
@@ -135,50 +162,30 @@ def outermost(key: str) -> Step:
     return Step(partial(_outermost, key))
 
 
-def _unique_keys(pairs: list[tuple[str, object]]) -> dict:
-    node = dict(pairs)
-    if len(node) < len(pairs):
-        raise ValueError("repeated key")
-    return node
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
 def _decode(text: bytes | None) -> tuple[dict, str | None]:
     """The root object, empty if the text is rejected, and the reason for that."""
     if not text or not text.strip(b" \t\r\n"):
         return {}, "empty"
-    numbers = {"parse_int": str.encode, "parse_float": str.encode, "parse_constant": _refuse}
     try:
-        root = json.loads(text.decode(), object_pairs_hook=_unique_keys, **numbers)
-    except (ValueError, RecursionError):
+        root = decode(text.decode())
+    except ValueError:
         return {}, "malformed"
     return (root, None) if type(root) is dict else ({}, "not_object")
 
 
-def _encode(value: object) -> str:
-    if type(value) is dict:
-        return "{" + ",".join([f"{_encode(k)}:{_encode(v)}" for k, v in value.items()]) + "}"
-    if type(value) is list:
-        return "[" + ",".join([_encode(item) for item in value]) + "]"
-    if type(value) is str:
-        return json.encoder.encode_basestring(value)
-    return value.decode() if type(value) is bytes else json.dumps(value)
-
-
-def _text(value: object) -> bytes | str | None:
+def _text(value: object) -> bytes | None:
     if type(value) is str:
         return value.encode(errors="replace")
-    return _encode(value) if type(value) in (bytes, bool) else None
+    if type(value) is bool:
+        return b"true" if value else b"false"
+    return value if type(value) is bytes else None
 
 
 _DESCRIPTIONS = {
     "_kind": lambda value: _KINDS.get(type(value), "null"),
     "_text": lambda value: value,
     "_size": lambda value: str(len(value)) if type(value) is dict else None,
-    "_json": lambda value: _encode(value).encode(errors="backslashreplace"),
+    "_json": lambda value: encode(value).encode(errors="backslashreplace"),
 }
 
 
@@ -249,7 +256,6 @@ def read_json(text: Column, **paths: Path) -> Column:
 
     @F.arrow_udf(from_arrow_type(_read([], paths).type))
     def decode_json(texts: pa.Array) -> pa.Array:
-        sys.setrecursionlimit(max(sys.getrecursionlimit(), _DEEPEST_NESTING))
         starts = range(0, max(len(texts), 1), _TEXTS_AT_ONCE)
         chunks = (texts.slice(start, _TEXTS_AT_ONCE).to_pylist() for start in starts)
         # Decoded JSON has no cycles, and looking for them takes a seventh of the time.

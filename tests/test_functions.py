@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from courseloom.functions import arrays, numbers
+from courseloom.functions import arrays, json_text, numbers
 from courseloom.functions.json_reader import (
     CENSUS,
     EACH,
@@ -108,14 +108,31 @@ def test_searches_differ_in_arrays_and_inside_matches(spark):
     assert [row.match.n for row in follow(spark, json.dumps(tree), outer)] == ["1", "3", "4"]
 
 
-def test_depth_beyond_the_limit_of_sparks_own_parsers(spark):
-    depth = 1500
+@pytest.mark.parametrize("depth", [1500, 25_000])
+def test_depth_beyond_the_limit_of_sparks_own_parsers(spark, depth):
     text = '{"a":' * depth + '{"k":7}' + "}" * depth
     census = follow(spark, text, CENSUS.key_as("key").value_as("values", record("depth", "kind")))
     assert census[-1] == ("k", (str(depth + 1), "number"))
     assert follow(spark, text, ANY_VALUE)[0].value._json == text[len('{"a":') : -1]
 
 
+def test_a_text_is_judged_the_same_however_deep_it_stands():
+    def decoded(text):
+        try:
+            return json_text.encode(json_text.decode(text))
+        except ValueError:
+            return None
+
+    sound = ['{ "a" : [1.50, "x", {}, [ ]], "b": null }', "true, -0", ""]
+    broken = ['{"a"}', '{"a":}', '{"a":1,}', "{1:2}", '{"a",1}', '{"a":1,"a":2}', "[1,]", "1:2"]
+    opening, closing = "[" * 20_000, "]" * 20_000
+    for text in sound:
+        assert decoded(f"{opening}[{text}]{closing} ") == opening + decoded(f"[{text}]") + closing
+    for text in [*broken, "[}", "[", "1 2", ",", "NaN"]:
+        assert decoded(f"{opening}[{text}]{closing}") is None
+    assert decoded(f"{opening}{closing},1") is None
+
+
 NOT_NUMBERS = [None, "", " ", "1 2", "\t1", "1\n", *". - e5 1e 5,5 NaN 5d ٣ 1_0".split()]
 
 
