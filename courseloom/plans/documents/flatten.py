@@ -20,6 +20,9 @@ DOCUMENT = ("academic_year", "doc_seq")
 LOAD_ORDER = (*DOCUMENT, "placement_no")
 HOLDER_ORDER = (*LOAD_ORDER, "holder_no")
 
+# Patterns for JSON's short escapes, and for half a surrogate pair, which reads as a question mark.
+_OTHER_ESCAPES = dict(zip('"/\b\f\n\r\t', '"/bfnrt')) | {"\\": r"\\", "?": "u(?i:d[89a-f]..)"}
+
 
 def parse(documents: DataFrame, **paths: Path) -> DataFrame:
     """Add each document's ``rejection``, null if it is valid, and an array for each path."""
@@ -63,20 +66,40 @@ def placement_records(documents: DataFrame, *keys: str) -> DataFrame:
     return _read_nodes(documents, shape.placements(*keys), "placement_no", shape.placement_columns)
 
 
+def _with_course_columns(records: DataFrame) -> DataFrame:
+    return records.withColumns(shape.course_columns(F.col("course"))).drop("course")
+
+
 def placements(documents: DataFrame) -> DataFrame:
     """:func:`placement_records` with the course's own values as columns."""
-    records = placement_records(documents, *shape.COURSE_VALUES)
-    return records.withColumns(shape.course_columns(F.col("course"))).drop("course")
+    return _with_course_columns(placement_records(documents, *shape.COURSE_VALUES))
+
+
+def _escapes(character: str) -> str:
+    """A pattern for what can follow the backslash when JSON escapes a character."""
+    units = character.encode("utf-16-be").hex(" ", 2).split()
+    by_number = r"\\".join(f"u(?i:{unit})" for unit in units)
+    return f"{by_number}|{_OTHER_ESCAPES[character]}" if character in _OTHER_ESCAPES else by_number
 
 
 def mentioning(documents: DataFrame, text: str) -> DataFrame:
-    """The documents that can hold a text, so that the others need not be parsed."""
-    return documents.where(F.col("doc").contains(text) | F.col("doc").contains("\\"))
+    """The documents that spell a text, with or without escapes; the others need not be parsed."""
+    doc = F.col("doc")
+    spelled = "".join(rf"(?:\x{{{ord(char):x}}}|\\(?:{_escapes(char)}))" for char in text)
+    # That pattern is slow to search for, so it is tried only if one of its escapes occurs.
+    any_escape = rf"\\(?:{'|'.join(map(_escapes, text))})"
+    return documents.where(doc.contains(text) | doc.rlike(any_escape) & doc.rlike(spelled))
 
 
 def placements_with_acronym(documents: DataFrame, acronym: str) -> DataFrame:
-    """The :func:`placements` of the programmes with exactly this acronym."""
-    return placements(mentioning(documents, acronym)).where(F.col("acronym") == acronym)
+    """The :func:`placements` of the programmes with exactly this acronym.
+
+    No other programme is entered, so ``placement_no`` counts only these placements.
+    """
+    path = shape.of_acronym(shape.placements(*shape.COURSE_VALUES), acronym)
+    mentions = mentioning(documents, acronym)
+    records = _read_nodes(mentions, path, "placement_no", shape.placement_columns)
+    return _with_course_columns(records)
 
 
 def hours(courses: DataFrame, *carried: str) -> DataFrame:

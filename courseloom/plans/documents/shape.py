@@ -16,6 +16,7 @@ is never inferred. Leaves arrive as text, because numbers come quoted as often a
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from courseloom.functions.json_reader import (
     TEXT,
     Path,
     Step,
+    each_having,
     entries,
     record,
     under,
@@ -64,6 +66,13 @@ def placements(*keys: str) -> Path:
     return (*COURSE_LISTS, each_course(*keys))
 
 
+def of_acronym(path: Path, acronym: str) -> Path:
+    """A path that starts with :data:`PROGRAMMES`, limited to those with exactly this acronym."""
+    sections, programmes, *rest = path
+    matching = each_having("Info", "akronim", text=acronym)
+    return sections, replace(programmes, pick=matching.pick), *rest
+
+
 def read_id(text: Column) -> Column:
     """A programme, course or staff id."""
     return numbers.read_integer(text, "bigint")

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
+import json
 import re
 
 import pytest
@@ -10,6 +11,7 @@ from courseloom.plans.documents import flatten
 from courseloom.plans.quality import deliveries
 from courseloom.plans.reports import relational
 from courseloom.registry import JOBS
+from tests.builders import catalog, course, documents, programme, semester, sorted_rows
 
 
 @pytest.fixture
@@ -86,3 +88,22 @@ def test_flattening_has_no_method_too_long_to_be_compiled(spark, settings, sampl
     placements = flatten.placements(spark.read.parquet(f"{sample_dir}/catalog_docs.parquet"))
     generated = plan_of(placements, "codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) < 8000
+
+
+@pytest.mark.parametrize(
+    ("acronym", "spellings"),
+    [
+        ("PD-I", ["PD-I", r"PD\u002dI", r"\u0050\u0044\u002D\u0049"]),
+        ('ć/"\\😀', [r"ć/\"\\😀", r"\u0107\/\u0022\u005C\ud83d\uDE00"]),
+    ],
+)
+def test_only_documents_that_spell_an_acronym_are_decoded(spark, acronym, spellings):
+    def holding(spelling):
+        own, other = (programme(n, semester(1, {"a": course(n)}), acronym=f"<{n}>") for n in (1, 2))
+        return json.dumps(catalog(other, own)).replace("<1>", spelling)
+
+    delivered = documents(spark, *map(holding, [*spellings, r"\u0107 \u0050D-V"]))
+    wanted = [(doc_seq, 1) for doc_seq in range(1, len(spellings) + 1)]
+    assert flatten.mentioning(delivered, acronym).count() == len(spellings)
+    found = flatten.placements_with_acronym(delivered, acronym)
+    assert sorted_rows(found, "doc_seq", "course_id") == wanted
