@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.operators.constraints import any_null
+from courseloom.workspace import materialize
+
+BLOCK_ROWS = 256
+
+_PAIRS_PER_TASK = 20_000_000
 
 
 def summarize_for_join(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -54,3 +59,34 @@ def absent_from(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
 def new_keys(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`absent_from` for rows whose keys are unique and not null, with fewer shuffles."""
     return rows.join(target.select(*keys).distinct(), list(keys), "anti")
+
+
+def join_in_blocks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """An inner join in which a key with many rows on both sides is shared by many tasks.
+
+    Adaptive execution goes by the bytes that a task reads, and so misses a small key that makes
+    many pairs. Here each side of a key is cut into as many blocks as its size calls for, and each
+    pair of blocks is a key of its own. Both sides are read twice, and share only the ``keys``.
+    """
+    sides = {"_left": left, "_right": right}
+    tagged = left.select(*keys, F.lit("_left").alias("_side")).union(
+        right.select(*keys, F.lit("_right"))
+    )
+    sizes = tagged.groupBy(*keys).agg(*[F.count_if(F.col("_side") == s).alias(s) for s in sides])
+    sizes = materialize(sizes.where(F.least(*sides) > 0), "join-sizes")
+    (pairs,) = sizes.agg(F.sum(F.col("_left").cast("double") * F.col("_right"))).first()
+    # The number of tasks is stated, or Spark would merge them for how little they read.
+    usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, int((pairs or 0) / _PAIRS_PER_TASK))
+
+    def blocked(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        block = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col(own) / block_rows))
+        each_other = F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / block_rows) - 1))
+        dealt = rows.join(sizes, list(keys)).withColumns({own: block, other: each_other})
+        return dealt.repartition(tasks, *keys, *sides)
+
+    joined = blocked("_left", "_right").join(blocked("_right", "_left"), [*keys, *sides])
+    return joined.drop(*sides)

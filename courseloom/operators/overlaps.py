@@ -3,7 +3,8 @@
 Sets come as distinct rows of a set id and an element. The two joins use prefix filtering (Bayardo,
 Ma and Srikant, "Scaling up all pairs similarity search", WWW 2007): with elements ordered from
 rare to common, two sets that overlap enough must share one of their rarer elements, so the common
-ones are never used to make candidate pairs.
+ones are never used to make candidate pairs. The pairs that remain are made block by block, so that
+those of one element are shared by many tasks.
 """
 
 from collections.abc import Sequence
@@ -11,12 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courseloom.operators.joins import summarize_for_join
+from courseloom.operators.joins import BLOCK_ROWS, join_in_blocks, summarize_for_join
 from courseloom.operators.numbering import number_rows_per
 from courseloom.workspace import materialize
 
 _ROUNDING_SLACK = 1e-9
-_MOST_CROWDS = 10_000
 
 
 def _sides(rows: DataFrame, *shared: str) -> tuple[DataFrame, DataFrame]:
@@ -49,10 +49,10 @@ def _sizes_and_tails(members: DataFrame, at_least: int) -> DataFrame:
 def _meet_before_tails(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of sets with a common element that is in neither tail, and how many such."""
     heads = members.join(sets, "id").where(~F.array_contains("tail.element", F.col("element")))
-    heads_a, heads_b = _sides(heads.select("id", "element"), "element")
+    heads_a, heads_b = _sides(materialize(heads.select("id", "element"), "heads"), "element")
     sets_a, sets_b = _sides(sets)
     return (
-        heads_a.join(heads_b, "element")
+        join_in_blocks(heads_a, heads_b, ["element"])
         .where(F.col("id_a") < F.col("id_b"))
         .groupBy("id_a", "id_b")
         .agg(F.count("*").alias("before_tails"))
@@ -102,9 +102,10 @@ def _similar_candidates(members: DataFrame, threshold: float, scope: Sequence[st
     size_a, size_b = F.col("size_a"), F.col("size_b")
     share = threshold / (1 + threshold)
     overlap = share * (size_a + size_b)
+    smaller = smaller.where(has_left("a", 2 * share * size_a))
+    larger = larger.where(has_left("b", threshold * size_b))
     return (
-        smaller.where(has_left("a", 2 * share * size_a))
-        .join(larger.where(has_left("b", threshold * size_b)), [*scope, "element"])
+        join_in_blocks(smaller, larger, [*scope, "element"])
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b"))))
         .where(has_left("a", overlap) & has_left("b", overlap))
         .select(*scope, "id_a", "id_b", (size_a + size_b).alias("sizes"))
@@ -139,43 +140,28 @@ def similar_pairs(
     )
 
 
-def _partners_in_crowds(profiles: DataFrame) -> DataFrame:
-    """Count once for each distinct list of ``crowds`` how many members are in any of them."""
-    kinds = profiles.groupBy("crowds").agg(F.count("*").alias("members"))
-    left, right = _sides(kinds.withColumn("group", F.explode("crowds")), "group")
-    first_common = F.array_min(F.array_intersect("crowds_a", "crowds_b"))
-    met = left.join(right, "group").where(F.col("group") == first_common)
-    reach = summarize_for_join(met, ["crowds_a"], partners=F.sum("members_b") - 1)
-    return profiles.join(reach.toDF("crowds", "partners"), "crowds").select("member", "partners")
-
-
-def _partners_elsewhere(in_small_groups: DataFrame, profiles: DataFrame) -> DataFrame:
-    left, right = _sides(in_small_groups.join(profiles, "member", "left"), "group")
-    met_in_crowd = F.arrays_overlap("crowds_a", "crowds_b").eqNullSafe(True)
-    return (
-        left.join(right, "group")
-        .where((F.col("member_a") != F.col("member_b")) & ~met_in_crowd)
-        .groupBy(F.col("member_a").alias("member"))
-        .agg(F.count_distinct("member_b").alias("partners"))
-    )
-
-
-def count_partners(rows: DataFrame, group: str, member: str, crowd_size: int = 100) -> DataFrame:
+def count_partners(
+    rows: DataFrame, group: str, member: str, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """For each ``member`` that has any, the number of distinct others (``partners``) in its groups.
 
-    Only small groups are expanded into pairs. The largest groups above ``crowd_size`` are crowds:
-    members who are in the same crowds reach the same people through them, which is counted once.
+    A member's largest group, its home, is counted by its size and makes no pairs. Its other groups
+    add those whom it meets there and who are not in its home.
     """
     members = materialize(rows.select(group, member).toDF("group", "member").distinct(), "members")
-    large = members.groupBy("group").count().where(F.col("count") > crowd_size)
-    crowds = large.orderBy(F.desc("count"), "group").limit(_MOST_CROWDS).select("group")
-    crowds = materialize(crowds, "crowds")
-    own_crowds = F.sort_array(F.collect_list("group")).alias("crowds")
-    profiles = members.join(crowds, "group").groupBy("member").agg(own_crowds)
-    profiles = materialize(profiles, "crowd-profiles")
+    sized = _with_count(members, members, ["group"], "size")
+    homes = sized.groupBy("member").agg(F.max(F.struct("size", "group")).alias("home"))
+    homes = materialize(homes, "homes")
+    visits = members.join(homes.select("member", F.col("home.group").alias("home")), "member")
+    visits = materialize(visits.where(F.col("group") != F.col("home")), "visits")
+
+    met = join_in_blocks(visits, members.toDF("group", "other"), ["group"], block_rows)
+    met = met.select("member", "home", "other").distinct()
+    elsewhere = met.join(members.toDF("home", "other"), ["home", "other"], "anti")
     return (
-        _partners_in_crowds(profiles)
-        .union(_partners_elsewhere(members.join(crowds, "group", "anti"), profiles))
+        homes.select("member", (F.col("home.size") - 1).alias("partners"))
+        .union(elsewhere.select("member", F.lit(1)))
         .groupBy(F.col("member").alias(member))
         .agg(F.sum("partners").alias("partners"))
+        .where(F.col("partners") > 0)
     )

@@ -128,11 +128,42 @@ def test_similar_pairs(spark, threshold):
     assert wanted and sorted_rows(found) == wanted
 
 
-@pytest.mark.parametrize("crowd_size", [1, 6, 1000])
-def test_count_partners(spark, crowd_size):
+@pytest.mark.parametrize("block_rows", [1, 6, 1000])
+def test_count_partners(spark, block_rows):
     pairs = memberships(5)
     sets = groups_of_members(pairs)
     counts = {m: sum(bool(own & other) for other in sets.values()) - 1 for m, own in sets.items()}
     rows = table(spark, "g int, m int", pairs + pairs[-5:])
-    found = overlaps.count_partners(rows, "g", "m", crowd_size)
+    found = overlaps.count_partners(rows, "g", "m", block_rows)
     assert sorted_rows(found) == [(member, count) for member, count in counts.items() if count]
+
+
+def test_a_join_in_blocks_is_an_inner_join(spark):
+    left = table(spark, "k int, a int", [*memberships(6), (100, 1), (100, 1), (None, 1), (77, 1)])
+    right = table(spark, "k int, b int", [*memberships(7), (100, None), (None, 2)])
+    blocked = joins.join_in_blocks(left, right, ["k"], block_rows=4)
+    assert sorted_rows(blocked) == sorted_rows(left.join(right, "k"))
+
+
+@pytest.mark.parametrize(
+    "find_pairs",
+    [
+        lambda rows: overlaps.pairs_sharing(rows, "m", "g", 3),
+        lambda rows: overlaps.similar_pairs(rows, "m", "g", 0.9),
+        lambda rows: overlaps.count_partners(rows.where("g < 2"), "g", "m"),
+    ],
+    ids=["sharing", "similar", "partners"],
+)
+def test_no_task_makes_most_of_a_hot_groups_pairs(spark, settings, monkeypatch, find_pairs):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 16})
+    made = []
+
+    def counting_join(*arguments):
+        pairs = joins.join_in_blocks(*arguments)
+        made.extend(count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect())
+        return pairs
+
+    monkeypatch.setattr(overlaps, "join_in_blocks", counting_join)
+    find_pairs(spark.range(4500).selectExpr("id % 3 AS g", "id div 3 AS m"))
+    assert sum(made) == 1500**2
+    assert max(made) < sum(made) / 4
