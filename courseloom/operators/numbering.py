@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseloom.operators.multisets import union_all
-from courseloom.workspace import materialize
+from courseloom.workspace import materialize, materialize_observed
 
 
 def _sorted_runs(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -25,21 +25,36 @@ def _run_sizes(runs: DataFrame, *keys: Column) -> DataFrame:
     return by_run.agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
 
 
-def number_rows(
+def number_and_count(
     rows: DataFrame,
     order: Sequence[Column | str],
     name: str,
     start: int = 1,
     folder: str | None = None,
-) -> DataFrame:
-    """Add the column ``name``, counting from ``start``. One row per sort task is collected."""
-    runs = materialize(_sorted_runs(rows, order), name, folder)
+) -> tuple[DataFrame, int]:
+    """Add the column ``name``, counting from ``start``, and say how many rows there are.
+
+    At most one row per sort task is collected.
+    """
+    whole = {"run": F.min("_run"), "size": F.count("*"), "last_serial": F.max("_serial")}
+    runs, seen = materialize_observed(
+        _sorted_runs(rows, order), name, folder, several=F.max("_run") > F.min("_run"), **whole
+    )
+    sizes = _run_sizes(runs).collect() if seen["several"] else [[seen[key] or 0 for key in whole]]
     shifts, last_number = {0: 0}, start - 1
-    for run, size, last_serial in sorted(_run_sizes(runs).collect()):
+    for run, size, last_serial in sorted(sizes):
         last_number += size
         shifts[run] = last_number - last_serial
     by_run = ", ".join(f"{shifts.get(run, 0)}L" for run in range(max(shifts) + 1))
-    return runs.select(*rows.columns, F.expr(f"_serial + array({by_run})[_run]").alias(name))
+    number = F.expr(f"_serial + array({by_run})[_run]").alias(name)
+    return runs.select(*rows.columns, number), seen["size"]
+
+
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+) -> DataFrame:
+    """Add the column ``name``, counting from ``start``."""
+    return number_and_count(rows, order, name, start)[0]
 
 
 def number_rows_per(

@@ -3,24 +3,24 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courseloom.operators.joins import absent_from
 from courseloom.sources import filesystem
-from courseloom.workspace import materialize
+from courseloom.workspace import materialize_observed
 
 
 def append_rows(batch: DataFrame, path: str) -> int:
     """Append the batch and return its size. An empty batch leaves an existing table untouched."""
     spark = batch.sparkSession
     if not filesystem.exists(spark, path):
-        batch.write.parquet(path)
-        return spark.read.schema(batch.schema).parquet(path).count()
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return materialize_observed(batch, name, folder or ".", size=F.count("*"))[1]["size"]
     with filesystem.scratch_folder(spark, "batch") as scratch:
-        rows = materialize(batch, "rows", scratch)
-        size = rows.count()
-        if size:
+        rows, seen = materialize_observed(batch, "rows", scratch, size=F.count("*"))
+        if seen["size"]:
             rows.write.mode("append").parquet(path)
-    return size
+    return seen["size"]
 
 
 def append_if_absent(batch: DataFrame, path: str, keys: Sequence[str]) -> int:
