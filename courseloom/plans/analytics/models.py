@@ -1,59 +1,50 @@
 """Learn from how contact hours divide among the teaching types.
 
-Senders invent their own types, so there is no bound on how many an offering has. Its hours are
-gathered into one row only after they are summed into a bounded number of coordinates.
+Senders invent their own types, so there is no bound on how many there are. Each has a coordinate of
+its own, and vectors are sparse: an offering costs what its own hours do.
 """
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courseloom.operators.dedup import descending, keep_first
 from courseloom.operators.joins import summarize_for_join
+from courseloom.operators.numbering import number_rows
 from courseloom.sources.catalog import Catalog
-from courseloom.workspace import materialize
+from courseloom.workspace import fresh_path, materialize
 
-# The commonest types each have a coordinate of their own. All others share coordinate 0.
-_MOST_TYPES = 200
-
-_LEAST_ROWS_PER_COEFFICIENT = 30
-_RIDGE = 1e-3
+# A type's own rate of credits is shrunk as if so many more courses had shown the common rate.
+_PRIOR_COURSES = 5
 _TEST_EVERY = 5
 
-_TYPE_WEIGHTS = 2**16
-
-
-def _common_types(hours: DataFrame, least_rows: int = 1) -> list[str]:
-    counts = hours.groupBy("type_acronym").count().where(F.col("count") >= least_rows)
-    common = counts.orderBy(F.desc("count"), "type_acronym").limit(_MOST_TYPES)
-    return [row.type_acronym for row in common.collect()]
-
 
-def _hour_totals(hours: DataFrame, keys: list[str], types: list[str]) -> DataFrame:
-    """Per key: ``total_hours``, their ``entries`` by coordinate, and a ``checksum`` by type."""
-    acronym, amount = F.col("type_acronym"), F.col("contact_hours")
-    coordinate = F.array_position(F.lit(types).cast("array<string>"), acronym).cast("int")
-    summed = hours.groupBy(*keys, coordinate.alias("coordinate")).agg(
-        F.sum(amount).alias("amount"),
-        F.try_sum(amount * F.pmod(F.xxhash64(acronym), _TYPE_WEIGHTS)).alias("checksum"),
-    )
-    return summed.groupBy(keys).agg(
+def _hour_totals(hours: DataFrame, keys: list[str]) -> tuple[DataFrame, int]:
+    """Per key ``total_hours`` and their ``entries`` by coordinate; the number of coordinates."""
+    types = number_rows(hours.select("type_acronym").distinct(), ["type_acronym"], "coordinate", 0)
+    by_type = hours.join(types, "type_acronym").groupBy(*keys, "coordinate")
+    summed = by_type.agg(F.sum("contact_hours").alias("amount"))
+    totals = summed.groupBy(keys).agg(
         F.sum("amount").alias("total_hours"),
         F.sort_array(F.collect_list(F.struct("coordinate", "amount"))).alias("entries"),
-        F.try_sum("checksum").alias("checksum"),
     )
+    return totals, types.count()
 
 
-def _vector(entries: str, types: list[str]) -> Column:
-    coordinates = F.sequence(F.lit(0), F.lit(len(types)))
-    dense = F.map_zip_with(
-        F.map_from_arrays(coordinates, coordinates),
-        F.map_from_entries(entries),
-        lambda coordinate, _, amount: F.zeroifnull(amount),
-    )
-    return array_to_vector(F.map_values(dense))
+def _with_features(rows: DataFrame, entries: Column, size: int) -> DataFrame:
+    """Materialize the rows with their entries as a sparse vector, ``features``.
+
+    No built-in function makes one. So its stored form is written, and read back as a vector.
+    """
+    stored_form = F.struct(F.lit(0), F.lit(size), entries["coordinate"], entries["amount"])
+    vector = stored_form.cast(VectorUDT.sqlType().simpleString())
+    path = fresh_path(rows.sparkSession, "features")
+    rows.withColumn("features", vector).write.parquet(path)
+    schema = StructType(list(rows.schema)).add("features", VectorUDT())
+    return rows.sparkSession.read.schema(schema).parquet(path)
 
 
 def _latest_hours(catalog: Catalog) -> DataFrame:
@@ -74,48 +65,52 @@ def _latest_hours(catalog: Catalog) -> DataFrame:
 
 
 def predict_credits(catalog: Catalog) -> DataFrame:
-    """Predict each course's credits from the hours of its latest offering, by ridge regression.
+    """Predict each course's credits from the hours of its latest offering.
 
-    Every fifth course id is held out as ``test``. Teaching types that too few courses have to
-    learn from share one coefficient. With nothing to learn from, the prediction is 0.
+    A straight line through the total hours gives all teaching types a common rate, and a ridge
+    regression corrects it for each type, by less the rarer the type is. Every fifth course id is
+    held out as ``test``. With nothing to learn from, the prediction is 0.
     """
     hours = materialize(_latest_hours(catalog), "latest-hours")
-    is_train = F.col("data_split") == "train"
-    types = _common_types(hours.where(is_train), _LEAST_ROWS_PER_COEFFICIENT)
-    courses = _hour_totals(hours, ["course_id", "data_split", "ects"], types)
-    courses = materialize(courses.where(F.col("total_hours") > 0), "course-features")
-
-    examples = courses.where(is_train).withColumn("features", _vector("entries", types))
-    prediction = F.lit(0.0)
-    if not examples.isEmpty():
-        model = LinearRegression(labelCol="ects", regParam=_RIDGE, solver="normal").fit(examples)
-        weights = F.lit(model.coefficients.toArray().tolist())
-        terms = F.transform("entries", lambda entry: entry["amount"] * weights[entry["coordinate"]])
-        prediction = F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)
+    totals, types = _hour_totals(hours, ["course_id", "data_split", "ects"])
+    courses = _with_features(totals.where(F.col("total_hours") > 0), F.col("entries"), types)
+
+    is_train, credits = F.col("data_split") == "train", F.col("ects").cast("double")
+    slope = F.zeroifnull(F.regr_slope(credits, "total_hours"))
+    fit = F.zeroifnull(F.avg(credits) - slope * F.avg("total_hours")), slope
+    intercept, rate = courses.where(is_train).agg(*fit).first()
+    prediction = intercept + rate * F.col("total_hours")
+
+    examples = courses.where(is_train).withColumn("label", credits - prediction)
+    typical = F.avg((F.col("total_hours") / F.size("entries")) ** 2)
+    spread, penalty = examples.agg(F.stddev("label"), F.try_divide(typical, F.count("*"))).first()
+    if spread:
+        # Spark divides the penalty by the spread of the labels.
+        strength = _PRIOR_COURSES * penalty * spread
+        ridge = LinearRegression(regParam=strength, solver="l-bfgs", standardization=False)
+        courses = ridge.fit(examples).transform(courses)
+        prediction += F.col("prediction")
     return courses.select(
         "course_id", "data_split", "total_hours", "ects", prediction.alias("predicted_ects")
     )
 
 
-def _offering_mixes(hours: DataFrame, types: list[str]) -> DataFrame:
-    """Each offering's ``mix``: its ``shares``, and a checksum that tells rare types apart."""
+def _offering_mixes(totals: DataFrame) -> DataFrame:
+    """Each offering's ``mix``: its entries, with shares of the total as their amounts."""
     total = F.col("total_hours")
-    shares = F.transform("entries", lambda entry: entry.withField("amount", entry.amount / total))
-    mix = F.struct(shares.alias("shares"), (F.col("checksum") / total).alias("checksum"))
-    totals = _hour_totals(hours, ["course_year_id"], types)
+    mix = F.transform("entries", lambda entry: entry.withField("amount", entry.amount / total))
     return totals.select("course_year_id", total, mix.alias("mix"))
 
 
-def _assign_clusters(mixes: DataFrame, types: list[str], clusters: int, seed: int) -> DataFrame:
+def _assign_clusters(mixes: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add a ``cluster_id`` to distinct mixes, by k-means weighted with their ``offerings``."""
     if clusters == 1 or mixes.isEmpty():
-        return mixes.withColumn("cluster_id", F.lit(0))
-    points = mixes.withColumn("features", _vector("mix.shares", types))
+        return mixes.drop("features").withColumn("cluster_id", F.lit(0))
     # The default block solver fails when there are fewer distinct points than clusters.
     k_means = KMeans(
         k=clusters, seed=seed, solver="row", weightCol="offerings", predictionCol="cluster_id"
     )
-    return materialize(k_means.fit(points).transform(points).drop("features"), "clusters")
+    return materialize(k_means.fit(mixes).transform(mixes).drop("features"), "clusters")
 
 
 def _fill_empty_clusters(assigned: DataFrame, clusters: int) -> DataFrame:
@@ -162,10 +157,11 @@ def cluster_teaching_mix(catalog: Catalog, clusters: int, seed: int = 0) -> Data
     Offerings repeat few mixes, so only the distinct ones are clustered.
     """
     hours = catalog.read("course_hours").where(F.col("contact_hours") > 0)
-    types = _common_types(hours)
-    offerings = materialize(_offering_mixes(hours, types), "offering-mixes")
-    mixes = materialize(offerings.groupBy("mix").agg(F.count("*").alias("offerings")), "mixes")
-    assigned = _fill_empty_clusters(_assign_clusters(mixes, types, clusters, seed), clusters)
+    totals, types = _hour_totals(hours, ["course_year_id"])
+    offerings = materialize(_offering_mixes(totals), "offering-mixes")
+    mixes = offerings.groupBy("mix").agg(F.count("*").alias("offerings"))
+    assigned = _assign_clusters(_with_features(mixes, F.col("mix"), types), clusters, seed)
+    assigned = _fill_empty_clusters(assigned, clusters)
 
     share = (F.col("contact_hours") / F.col("total_hours")).alias("share")
     shares = hours.join(offerings.join(assigned, "mix"), "course_year_id").select(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseloom.operators.components import connect
-from courseloom.operators.joins import summarize_for_join
+from courseloom.operators.joins import join_in_blocks, summarize_for_join
 from courseloom.operators.multisets import union_all
 from courseloom.operators.overlaps import count_partners
 from courseloom.plans.views import known_holders
@@ -83,17 +83,17 @@ def _course_leaders(catalog: Catalog, top: int) -> DataFrame:
 def _semester_leaders(catalog: Catalog, top: int) -> DataFrame:
     """Who holds most of each taught semester, an offering in many semesters counting less.
 
-    An offering votes for its holder with the smallest id, so that its holders are never crossed
-    with its semesters.
+    An offering has one vote, which is shared equally among its semesters and among its holders.
     """
-    placements = catalog.read("semester_course")
-    votes = summarize_for_join(
-        placements.unionByName(known_holders(catalog), allowMissingColumns=True),
+    placements = catalog.read("semester_course").select("course_year_id", "semester_year_id")
+    holders = known_holders(catalog)
+    shares = summarize_for_join(
+        placements.unionByName(holders, allowMissingColumns=True),
         ["course_year_id"],
-        staff_id=F.min("staff_id"),
-        weight=F.try_divide(F.lit(1), F.count("semester_year_id")),
+        weight=F.try_divide(F.lit(1), F.count("semester_year_id") * F.count("staff_id")),
     )
-    return _leaders(placements.join(votes.dropna(), "course_year_id"), "semester_year_id", top)
+    votes = materialize(holders.join(shares, "course_year_id"), "votes")
+    return _leaders(join_in_blocks(placements, votes, ["course_year_id"]), "semester_year_id", top)
 
 
 def suggest_holders(catalog: Catalog, top: int) -> DataFrame:

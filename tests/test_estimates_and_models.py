@@ -87,9 +87,43 @@ def test_mixes_that_differ_only_in_rare_types_fill_all_clusters(spark):
     found = found.toArrow().to_pandas().set_index("course_year_id").sort_index()
 
     assert set(found.cluster_id) == set(range(5))
-    assert found.distance[1] == 0
+    # The best clustering joins the even mix, which lies near the origin, with three of the others.
     sizes = found.groupby("cluster_id").distance.transform("size")
-    assert np.allclose(found.distance, np.sqrt(1 - 1 / sizes))
+    assert sizes[1] == 4 and (found.distance[sizes == 1] == 0).sum() == 4
+    assert (found.distance**2).sum() == pytest.approx((3 + 1 / 250) * 3 / 4)
+
+
+def test_types_beyond_the_common_ones_decide_the_clusters(spark):
+    common = [(n, 1, f"a{kind}", 1) for n in range(50) for kind in range(200)]
+    main = [(n, 1, f"z{n % 5}", 1000 + 40 * (n // 5)) for n in range(50)]
+    found = models.cluster_teaching_mix(Tables(spark, course_hours=common + main), 5).collect()
+    assert len({(row.course_year_id % 5, row.cluster_id) for row in found}) == 5
+    assert sum(row.distance**2 for row in found) < 0.016
+
+
+def test_each_of_thousands_of_types_can_have_its_own_rate(spark):
+    rare, ids = range(10_000, 15_000), range(6000)
+    stored = Tables(
+        spark,
+        course=[(n, None, None, Decimal(2 if n % 301 % 2 else 8)) for n in [*ids, *rare]],
+        course_year=[(n, n, 2023, 0) for n in [*ids, *rare]],
+        course_hours=[(n, 1, str(n if n in rare else n % 301), 30) for n in [*ids, *rare]],
+    )
+    held_out = models.predict_credits(stored).where("data_split = 'test' AND course_id < 6000")
+    # A line through the total hours, which are all the same, is off by 3 credits.
+    assert held_out.agg(F.max(F.abs(F.col("predicted_ects") - F.col("ects")))).first()[0] < 1
+
+
+def test_a_co_holder_of_all_neighbours_is_suggested_first(spark):
+    stored = Tables(
+        spark,
+        staff=[(n, None, None, None, None) for n in (1, 2, 3, 9)],
+        course_year=[(n, n, 2023, 0) for n in (1, 2, 3, 4)],
+        course_holder=[(n, lecturer) for n in (1, 2, 3) for lecturer in (n, 9)],
+        semester_course=[(n, 50, True) for n in (1, 2, 3, 4)],
+    )
+    suggested = teaching.suggest_holders(stored, top=2)
+    assert sorted_rows(suggested, "rank_no", "staff_id", "score") == [(1, 9, 1.5), (2, 1, 0.5)]
 
 
 def test_same_course_is_suggested_before_same_semester(spark):
