@@ -129,15 +129,18 @@ def placement_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what senders write for a placement's hours and holders. Only objects have entries."""
-    collections = dict.fromkeys((shape.HOURS, shape.HOLDERS), record("_kind", "_size"))
-    each_course = EACH.value_as("course", record(**collections))
+    """Show what senders write for a placement's hours and holders. Only objects have entries.
+
+    A key that is left out has the kind ``missing``, which is not the same as a written null.
+    """
+    each_course = EACH.value_as("fields", entries(record("_kind", "_size")))
     courses = _nodes(spark, data_dir, *shape.COURSE_LISTS, each_course)
+    value = F.get(F.filter("fields", lambda field: field["key"] == F.col("field_name")), 0)["value"]
     size = F.zeroifnull(F.col("value._size").cast("bigint"))
     return (
-        courses.select("course.*")
-        .unpivot([], list(collections), "field_name", "value")
-        .groupBy("field_name", F.col("value._kind").alias("value_kind"))
+        courses.withColumn("field_name", F.explode(F.lit([shape.HOURS, shape.HOLDERS])))
+        .withColumn("value", value)
+        .groupBy("field_name", F.coalesce("value._kind", F.lit("missing")).alias("value_kind"))
         .agg(F.count("*").alias("placements"), F.sum(size).alias("entries"))
     )
 

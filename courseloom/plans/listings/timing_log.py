@@ -7,12 +7,15 @@ from courseloom.functions.numbers import fixed
 from courseloom.plans.reports import timings
 from courseloom.sources.snapshot import read_timings
 
+# The tag of the document form in any case, with any spacing, and with one bracket at least.
+_NEAR_SUFFIX = r"(?i)(\(\s*json\s*\)?|json\s*\))\s*\z"
+
 
 def timing_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the logged names with the name that each pairs with; null shows a misspelt suffix."""
     name = F.col("query_name")
     twin = F.when(timings.is_document_form(name), timings.report_name(name)).when(
-        timings.is_relational_form(name), F.concat(name, F.lit(timings.DOCUMENT_SUFFIX))
+        ~name.rlike(_NEAR_SUFFIX), F.concat(name, F.lit(timings.DOCUMENT_SUFFIX))
     )
     names = read_timings(spark, data_dir).select(name).dropna().distinct()
     return names.withColumn("twin_name", twin)

@@ -13,6 +13,12 @@ from tests.builders import TWO_PROGRAMMES, copy_folder, documents
 from tests.odd_rows import ODD_ROWS
 
 
+def _sample(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit(f"Set TEST_DATA_DIR to the folder that holds the sample data folder {name}.")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -28,13 +34,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest generated data folder."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
     """A data folder with enough rows to assess estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
