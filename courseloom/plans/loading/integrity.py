@@ -1,6 +1,6 @@
 """Check the keys of a load's new rows before any of them is written."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,11 @@ from courseloom.operators.multisets import union_all
 from courseloom.schema import TABLE_NAMES, TABLES
 from courseloom.sources.catalog import Catalog
 
+_KEY = ("table_no", "first", "second")
+
+# The keys of so many new rows are broadcast, and then no other stored key is shuffled.
+_BROADCAST_ROWS = 200_000
+
 
 class IntegrityError(Exception):
     """New rows would break a primary or a foreign key."""
@@ -38,34 +43,47 @@ def _each_of(rows: DataFrame, *mentions: str) -> DataFrame:
     return rows.selectExpr(f"inline(array({', '.join(mentions)}))")
 
 
-def _mentions(added: Mapping[str, DataFrame], stored: Catalog) -> Iterator[DataFrame]:
-    for name, rows in added.items():
-        table = TABLES[name]
-        references = [
-            _mention(parent, [column], "reference")
-            for column, parent in table.references.items()
-            if parent in added
-        ]
-        yield _each_of(rows, _mention(name, table.primary_key, "new"), *references)
-        yield _each_of(stored.read(name), _mention(name, table.primary_key, "stored"))
+def _new_mentions(added: Mapping[str, Added], name: str) -> DataFrame:
+    table = TABLES[name]
+    references = [
+        _mention(parent, [column], "reference")
+        for column, parent in table.references.items()
+        if parent in added
+    ]
+    return _each_of(added[name].rows, _mention(name, table.primary_key, "new"), *references)
 
 
-def check_new_rows(added: Mapping[str, DataFrame], stored: Catalog) -> dict[str, Added]:
-    """Count each table's new rows, or raise :class:`IntegrityError` if any key is unsound.
+def _mentions(added: Mapping[str, Added], growing: Sequence[str], stored: Catalog) -> DataFrame:
+    """The keys that new rows have or refer to, and the stored keys that may be among those."""
+    parents = {parent for name in growing for parent in TABLES[name].references.values()}
+    new = union_all(_new_mentions(added, name) for name in growing)
+    known = union_all(
+        _each_of(stored.read(name), _mention(name, TABLES[name].primary_key, "stored"))
+        for name in added
+        if name in growing or name in parents
+    )
+    if sum(added[name].count for name in growing) <= _BROADCAST_ROWS:
+        wanted = F.broadcast(new.select(F.xxhash64(*_KEY).alias("wanted")))
+        known = known.join(wanted, F.xxhash64(*_KEY) == F.col("wanted"), "semi")
+    return new.union(known)
+
+
+def check_new_rows(added: Mapping[str, Added], stored: Catalog) -> None:
+    """Raise :class:`IntegrityError` if any key of the new rows is unsound.
 
     New primary keys must be complete and unused, and references between the given tables must
-    have a parent. Flaws among stored rows are not held against the load. All keys of all tables
-    meet in one aggregation, where a join for each constraint would take two dozen shuffles.
+    have a parent. Flaws among stored rows are not held against the load, and a table that neither
+    grows nor is referred to is not read. The keys of all tables meet in one aggregation, where a
+    join for each constraint would take two dozen shuffles.
     """
-    per_key = (
-        union_all(_mentions(added, stored))
-        .groupBy("table_no", "first", "second")
-        .agg(F.sum("new").alias("new"), F.sum("stored").alias("stored"))
-    )
+    growing = [name for name in added if added[name].count]
+    if not growing:
+        return
+    mentions = _mentions(added, growing, stored).groupBy(*_KEY)
+    per_key = mentions.agg(F.sum("new").alias("new"), F.sum("stored").alias("stored"))
     new, owners = F.col("new"), F.col("new") + F.col("stored")
     incomplete = any_null(["first", "second"])
     per_table = per_key.groupBy("table_no").agg(
-        F.sum(new).alias("new_rows"),
         F.count_if((new > 0) & ((owners > 1) | incomplete)).alias("bad_keys"),
         F.count_if((owners == 0) & ~incomplete).alias("missing_keys"),
     )
@@ -77,5 +95,3 @@ def check_new_rows(added: Mapping[str, DataFrame], stored: Catalog) -> dict[str,
     ]
     if faults:
         raise IntegrityError("No rows were added. Broken keys in " + "; ".join(sorted(faults)))
-    sizes = {name: row.new_rows for name, row in census.items()}
-    return {name: Added(rows, sizes.get(name, 0)) for name, rows in added.items()}

@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 
 from courseloom import defaults
 from courseloom.functions.arrays import map_of
-from courseloom.operators.joins import lookup_or_fail
+from courseloom.operators.joins import lookup_or_fail, summarize_for_join
 from courseloom.plans import views
+from courseloom.plans.documents.flatten import DOCUMENT
 from courseloom.plans.loading import lookups
+from courseloom.plans.loading.files import (
+    contributions,
+    load_folder,
+    load_programme_lines,
+    split_documents,
+)
 from courseloom.plans.loading.integrity import Added
-from courseloom.plans.loading.loader import Load, dry_run, load_documents, load_folder
+from courseloom.plans.loading.loader import Load, dry_run, load_documents
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.plans.loading.staging import stage
 from courseloom.plans.quality.stored import rows_per_year
@@ -24,8 +31,8 @@ from courseloom.schema import TABLE_NAMES, TABLES
 from courseloom.sources.jdbc import open_database
 from courseloom.sources.json_files import write_document_files
 from courseloom.sources.snapshot import Snapshot, read_documents
-from courseloom.sources.store import ParquetStore, row_counts, working_copy
-from courseloom.workspace import background, fresh_path
+from courseloom.sources.store import ParquetStore, empty_store, row_counts, working_copy
+from courseloom.workspace import background, fresh_path, materialize
 
 
 def _load(
@@ -66,6 +73,41 @@ def load_catalog_from_files(
     return row_counts(ParquetStore(spark, target))
 
 
+def load_catalog_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the documents into programme lines, load those alone, and list what was placed."""
+    documents, store = read_documents(spark, data_dir), empty_store(spark)
+    folder = fresh_path(spark, "programme-lines")
+    split_documents(documents, folder, Quarantine.beside(store))
+    load_programme_lines(spark, folder, store.root)
+
+    hours, holders = store.read("course_hours"), store.read("course_holder")
+    totals = {"total_hours": F.sum("contact_hours"), "holder_count": F.count("staff_id")}
+    links = hours.unionByName(holders, allowMissingColumns=True)
+    offerings = summarize_for_join(links, ["course_year_id"], **totals)
+    placed = views.curriculum(store).join(offerings, "course_year_id", "left")
+    described = ["mandatory", "level_name", "course_name", "ects", "erasmus_students"]
+    return placed.select(*PLACEMENT_KEY, *described, *totals).fillna(0, list(totals))
+
+
+def load_catalog_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the flawless documents, and say of each why it was refused or what it added."""
+    documents, store = read_documents(spark, data_dir), working_copy(spark, data_dir)
+    quarantine = Quarantine.beside(store)
+    added = load_documents(documents, store, quarantine, strict=True)
+    judged = documents.select(*DOCUMENT).join(quarantine.documents(), list(DOCUMENT), "left")
+    outcome = F.coalesce("rejection", F.lit("loaded")).alias("outcome")
+    return contributions(
+        judged.select("doc_seq", "academic_year", outcome),
+        added,
+        programme_rows="programme",
+        course_rows="course",
+        offering_rows="course_year",
+        hour_rows="course_hours",
+        holder_rows="course_holder",
+        placement_rows="semester_course",
+    )
+
+
 def load_catalog_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: stop a load before the holders, finish it, and run it once more.
 
@@ -87,8 +129,8 @@ def load_catalog_to_database(
     quarantine = Quarantine(spark, fresh_path(spark, "quarantine"))
     with open_database(spark, url) as database:
         load_documents(read_documents(spark, data_dir), database, quarantine)
-        offerings = views.offered_courses(database)
-    return offerings.select(*OFFERING_KEY, "course_name", "ects", "erasmus_students")
+        columns = [*OFFERING_KEY, "course_name", "ects", "erasmus_students"]
+        return materialize(views.offered_courses(database).select(columns), "offerings")
 
 
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +138,8 @@ def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir)
     quarantine = Quarantine(spark, fresh_path(spark, "quarantine"))
     dry_run(documents, quarantine)
-    return documents.select("doc_seq", "faculty_code").join(quarantine.faults(), "doc_seq")
+    faults = quarantine.faults().drop("origin")
+    return documents.select("doc_seq", "faculty_code").join(faults, "doc_seq")
 
 
 def load_academic_year(spark: SparkSession, data_dir: str) -> DataFrame:

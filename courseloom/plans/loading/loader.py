@@ -11,20 +11,20 @@ years that a store has gathered do not weigh on the next load.
 from collections.abc import Mapping, Sequence
 from concurrent.futures import Future
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from courseloom.operators.numbering import next_ids, number_rows
+from courseloom.operators.numbering import next_ids, number_and_count
 from courseloom.plans.loading import rules
 from courseloom.plans.loading.integrity import Added, check_new_rows
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.plans.loading.staging import SOURCE_OF, Incoming, stage
+from courseloom.plans.quality.deliveries import with_refusals
 from courseloom.plans.views import years_of
 from courseloom.schema import TABLE_NAMES, TABLES, children_of, generations
 from courseloom.sources.catalog import Catalog, Store, YearSlice
 from courseloom.sources.filesystem import scratch_folder
-from courseloom.sources.json_files import read_document_files
-from courseloom.sources.store import ParquetStore
-from courseloom.workspace import background, materialize
+from courseloom.workspace import background, materialize, materialize_observed
 
 _RULES = {
     "academic_year": rules.new_years,
@@ -57,7 +57,7 @@ class _Planned(Catalog):
         rows = self._stored.read(name)
         if name not in self._new_rows:
             return rows
-        return rows.union(self._new_rows[name].result().select(rows.columns))
+        return rows.union(self._new_rows[name].result().rows.select(rows.columns))
 
 
 class Load:
@@ -74,7 +74,8 @@ class Load:
         """Work out, check and append the new rows."""
         is_yearly = any(TABLES[name].year_from for name in self._tables)
         stored = YearSlice(self._store, years_of(incoming.documents) if is_yearly else [])
-        added = check_new_rows(self._plan(incoming, stored), stored)
+        added = self._plan(incoming, stored)
+        check_new_rows(added, stored)
         for generation in generations(name for name in added if added[name].count):
             with background(self._store.spark) as start:
                 for name in generation:
@@ -91,13 +92,13 @@ class Load:
         }
         return next_ids(users)
 
-    def _plan(self, incoming: Incoming, stored: YearSlice) -> dict[str, DataFrame]:
+    def _plan(self, incoming: Incoming, stored: YearSlice) -> dict[str, Added]:
         """Work out each table's new rows. All tables start at once and wait for what they need."""
         spark = self._store.spark
         new_rows: dict[str, Future] = {}
         planned = _Planned(stored, new_rows)
 
-        def plan_table(name: str, offerings: Future | None) -> DataFrame:
+        def plan_table(name: str, offerings: Future | None) -> Added:
             from_offerings = name in _FROM_FIRST_PLACEMENTS
             source = offerings.result() if from_offerings else getattr(incoming, SOURCE_OF[name])
             return self._write_down(name, _RULES[name](source, stored, planned))
@@ -111,13 +112,14 @@ class Load:
                 new_rows[name] = start(plan_table, name, offerings)
         return {name: rows.result() for name, rows in new_rows.items()}
 
-    def _write_down(self, name: str, rows: DataFrame) -> DataFrame:
+    def _write_down(self, name: str, rows: DataFrame) -> Added:
         """Fix a table's new rows. Generated ids follow the natural key, so they are repeatable."""
         if not TABLES[name].generated_id:
-            return materialize(rows, name, self._work_folder)
+            rows, seen = materialize_observed(rows, name, self._work_folder, count=F.count("*"))
+            return Added(rows, seen["count"])
         (id_column,) = TABLES[name].primary_key
         first_id = self._first_ids[id_column]
-        return number_rows(rows, rows.columns, id_column, first_id, self._work_folder)
+        return Added(*number_and_count(rows, rows.columns, id_column, first_id, self._work_folder))
 
 
 def load_documents(
@@ -126,6 +128,7 @@ def load_documents(
     quarantine: Quarantine,
     tables: Sequence[str] = TABLE_NAMES,
     work_folder: str | None = None,
+    strict: bool = False,
 ) -> dict[str, Added]:
     """Load documents of any number of years, the earlier years first.
 
@@ -133,14 +136,17 @@ def load_documents(
     ``tables`` to load only those. References to tables that are left out are not checked, so use
     :func:`courseloom.schema.with_ancestors` unless the parents are loaded separately.
 
+    A ``strict`` load refuses whole, and quarantines, each document that lacks a required key or
+    breaks a key, type or width rule. The others load as if it had never been delivered.
+
     The added rows that are returned are kept in the shared folder, or in an empty ``work_folder``.
     """
     if not tables or not set(tables) <= set(TABLE_NAMES):
         raise ValueError(f"Expected some of the tables {TABLE_NAMES}, got {tuple(tables)}.")
     with scratch_folder(store.spark, "staging") as scratch, background(store.spark) as start:
         load = start(Load, store, tables, work_folder)
-        incoming = stage(documents, tables, scratch)
-        start(quarantine.keep_rejected_documents, incoming)
+        incoming = stage(with_refusals(documents) if strict else documents, tables, scratch)
+        start(quarantine.keep_rejected, incoming.documents)
         start(quarantine.keep_findings, incoming, tables)
         return load.result().add(incoming)
 
@@ -150,11 +156,5 @@ def dry_run(documents: DataFrame, quarantine: Quarantine) -> None:
     spark = documents.sparkSession
     with scratch_folder(spark, "staging") as scratch, background(spark) as start:
         incoming = stage(documents, TABLE_NAMES, scratch)
-        start(quarantine.keep_rejected_documents, incoming)
+        start(quarantine.keep_rejected, incoming.documents)
         start(quarantine.keep_findings, incoming, TABLE_NAMES)
-
-
-def load_folder(spark: SparkSession, folder: str, year: int, target: str) -> dict[str, Added]:
-    """Load a folder of one academic year's JSON files into the Parquet store at ``target``."""
-    store = ParquetStore(spark, target)
-    return load_documents(read_document_files(spark, folder, year), store, Quarantine.beside(store))

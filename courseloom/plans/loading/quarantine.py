@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.operators.constraints import any_null
+from courseloom.operators.joins import lookup
 from courseloom.operators.multisets import union_all
 from courseloom.plans.documents.flatten import DOCUMENT
 from courseloom.plans.loading.staging import SOURCE_OF, Incoming
@@ -13,7 +14,9 @@ from courseloom.plans.views import SEMESTER_KEY
 from courseloom.sources.appending import append_if_absent
 from courseloom.sources.store import ParquetStore
 
-_FINDING = [*DOCUMENT, "table_name", "field_name", "value_text", "problem"]
+_DOCUMENT_KEY = ["academic_year", "origin", "doc_sha256"]
+_FAULT = ["table_name", "field_name", "value_text", "problem"]
+_FINDING = [*DOCUMENT, *_FAULT]
 _PLACEMENT_IN_YEAR = [*SEMESTER_KEY, "course_id"]
 
 # The key that a table's incoming rows need, and what else tells the sender which row is meant.
@@ -57,8 +60,22 @@ def _findings(incoming: Incoming, tables: Sequence[str]) -> Iterator[DataFrame]:
         yield _repeated_placements(incoming.placements)
 
 
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """A file is known by its name, since each load numbers its files anew; others by number."""
+    names = ["file_name"] if "file_name" in rows.columns else []
+    return rows.withColumn("origin", F.coalesce(*names, F.col("doc_seq").cast("string")))
+
+
+def _identified(documents: DataFrame) -> DataFrame:
+    return _with_origin(documents).withColumn("doc_sha256", F.sha2("doc", 256))
+
+
 class Quarantine:
-    """Two Parquet tables in one folder. Loading the same documents again adds nothing to them."""
+    """Two Parquet tables in one folder. Loading the same documents again adds nothing to them.
+
+    Each row has its ``origin``: the name of its file, or else its delivery number. Other content
+    under a known origin is kept beside the earlier one.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -72,7 +89,7 @@ class Quarantine:
 
     def documents(self) -> DataFrame:
         """The invalid documents as they were delivered, with the ``rejection`` reason."""
-        return self.spark.read.parquet(self._documents)
+        return self.spark.read.parquet(self._documents, mergeSchema=True)
 
     def findings(self) -> DataFrame:
         """The rows left out for a null or repeated key, and the values that did not fit."""
@@ -80,17 +97,28 @@ class Quarantine:
 
     def faults(self) -> DataFrame:
         """The findings, and one more for each invalid document, with its reason as ``problem``."""
-        rejected = self.documents().select(
-            *DOCUMENT, F.col("rejection").alias("problem"), F.lit(1).alias("occurrences")
-        )
+        problem, once = F.col("rejection").alias("problem"), F.lit(1).alias("occurrences")
+        rejected = self.documents().select(*DOCUMENT, "origin", problem, once)
         return self.findings().unionByName(rejected, allowMissingColumns=True)
 
-    def keep_rejected_documents(self, incoming: Incoming) -> None:
-        append_if_absent(incoming.documents.dropna(subset="rejection"), self._documents, DOCUMENT)
+    def holds(self, documents: DataFrame) -> DataFrame:
+        """The documents without their text, and whether each is ``quarantined`` as it is."""
+        key = F.struct(*_DOCUMENT_KEY).alias("_key")
+        held = self.documents().select(key, F.lit(True).alias("quarantined")).distinct()
+        keyed = _identified(documents).select(*documents.drop("doc").columns, key)
+        return keyed.join(held, "_key", "left").drop("_key").fillna(False, ["quarantined"])
+
+    def keep_rejected(self, documents: DataFrame) -> None:
+        """Keep those of the documents that have a ``rejection``."""
+        rejected = _identified(documents.dropna(subset="rejection"))
+        append_if_absent(rejected, self._documents, _DOCUMENT_KEY)
 
     def keep_findings(self, incoming: Incoming, tables: Sequence[str]) -> None:
         findings = list(_findings(incoming, tables))
-        if findings:
-            occurrences = F.sum("occurrences").alias("occurrences")
-            totals = union_all(findings).groupBy(_FINDING).agg(occurrences)
-            append_if_absent(totals, self._findings, _FINDING)
+        if not findings:
+            return
+        totals = union_all(findings).groupBy(_FINDING).agg(F.sum("occurrences"))
+        totals = totals.toDF(*_FINDING, "occurrences")
+        if "file_name" in incoming.documents.columns:
+            totals = lookup(totals, incoming.documents, DOCUMENT, "file_name", "left")
+        append_if_absent(_with_origin(totals), self._findings, ["academic_year", "origin", *_FAULT])

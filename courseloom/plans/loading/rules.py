@@ -3,7 +3,7 @@
 A table gains each natural key that it lacks, once; stored rows never change. Every rule takes the
 incoming rows, the delivered years as ``stored``, and the ``planned`` tables, which already hold
 what the load adds to the rule's parents. It returns the new rows with their natural key, without a
-generated id.
+generated id. A row that one programme or placement supplies has that document's ``doc_seq`` too.
 """
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ def first_placements(placements: DataFrame) -> DataFrame:
     """The ``course`` record that describes each offering: its first placement of the year."""
     identified = placements.dropna(subset="course_id")
     records = identified.select(*flatten.LOAD_ORDER, "course_id", "course")
-    return keep_first(records, OFFERING_KEY, flatten.LOAD_ORDER).select(*OFFERING_KEY, "course")
+    return keep_first(records, OFFERING_KEY, flatten.LOAD_ORDER).drop("placement_no")
 
 
 def course_rows(records: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def new_courses(offerings: DataFrame, stored: Catalog, planned: Catalog) -> Data
 
 def new_offerings(offerings: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
     students = F.coalesce(shape.read_count(F.col("course.erasmus")), F.lit(0))
-    counted = offerings.select(*OFFERING_KEY, students.alias("erasmus_students"))
+    counted = offerings.select(*OFFERING_KEY, students.alias("erasmus_students"), "doc_seq")
     return new_keys(counted, stored.read("course_year"), OFFERING_KEY)
 
 
@@ -96,7 +96,7 @@ def new_staff(holders: DataFrame, stored: Catalog, planned: Catalog) -> DataFram
 
 
 def new_hours(offerings: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
-    hours = flatten.hours(offerings, *OFFERING_KEY).where(fits("type_acronym"))
+    hours = flatten.hours(offerings, *OFFERING_KEY, "doc_seq").where(fits("type_acronym"))
     known = stored.read("course_hours").join(stored.read("course_year"), "course_year_id")
     absent = new_keys(hours, known, [*OFFERING_KEY, "type_acronym"])
     types = planned.read("teaching_type")
@@ -109,7 +109,7 @@ def new_holders(offerings: DataFrame, stored: Catalog, planned: Catalog) -> Data
     """A holder who is not on the staff, even after this load, is left out."""
     key = [*OFFERING_KEY, "staff_id"]
     staff_ids = shape.staff_ids_of(F.col("course"))
-    named = offerings.select(*OFFERING_KEY, F.explode(staff_ids).alias("staff_id"))
+    named = offerings.select(*OFFERING_KEY, F.explode(staff_ids).alias("staff_id"), "doc_seq")
     absent = new_keys(named, views.held_offerings(stored), key)
     return _with_offering_id(absent.join(planned.read("staff"), "staff_id", "semi"), planned)
 
@@ -117,7 +117,7 @@ def new_holders(offerings: DataFrame, stored: Catalog, planned: Catalog) -> Data
 def new_placements(placements: DataFrame, stored: YearSlice, planned: Catalog) -> DataFrame:
     """A course that stands twice in a semester takes the flag of its first placement."""
     keyed = placements.select(*PLACEMENT_KEY, "doc_seq", "placement_no", "mandatory").dropna()
-    firsts = keep_first(keyed, PLACEMENT_KEY, flatten.LOAD_ORDER).drop("doc_seq", "placement_no")
+    firsts = keep_first(keyed, PLACEMENT_KEY, flatten.LOAD_ORDER).drop("placement_no")
     # A stored placement has the year of its semester, even if its offering is of another year.
     known = (
         stored.read("semester_course")

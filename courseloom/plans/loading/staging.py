@@ -114,9 +114,7 @@ def _paths(tables: Sequence[str]) -> dict[str, Path]:
     return {name: path for name, path in paths.items() if name in needed}
 
 
-def _arrays(
-    documents: DataFrame, paths: dict[str, Path], tables: Sequence[str]
-) -> dict[str, Column]:
+def _arrays(paths: dict[str, Path], tables: Sequence[str]) -> dict[str, Column]:
     """Each kind of incoming row as an array in the parsed document's row."""
     arrays = {name: F.col(name) for name in paths}
     if "levels" in paths:
@@ -128,19 +126,38 @@ def _arrays(
     bindings = [binding for binding in _BINDINGS if binding.table in tables]
     if bindings:
         arrays["misfits"] = misfits.among(bindings)
-    rejected_text = F.when(F.col("rejection").isNotNull(), F.col("doc")).alias("doc")
-    details = documents.drop(*DOCUMENT, "doc").columns
-    return {**arrays, "documents": F.array(F.struct(*details, "rejection", rejected_text))}
+    return arrays
+
+
+def _receipt(documents: DataFrame, refusal: Column) -> Column:
+    """What is kept of a parsed document itself. A refusal counts as a rejection."""
+    rejection = F.coalesce(refusal, "rejection")
+    return F.struct(
+        *documents.drop(*DOCUMENT, "doc", "refusal", "part_no").columns,
+        rejection.alias("rejection"),
+        F.when(rejection.isNotNull(), F.col("doc")).alias("doc"),
+    )
 
 
 def stage(documents: DataFrame, tables: Sequence[str], folder: str | None = None) -> Incoming:
-    """Flatten and write down what the tables need. Only rejected documents keep their text."""
+    """Flatten and write down what the tables need. Only rejected documents keep their text.
+
+    A document that comes with a ``refusal`` is rejected for that reason. One that has been cut up
+    comes as several rows, whose order is their ``part_no``.
+    """
     paths = _paths(tables)
-    arrays = _arrays(documents, paths, tables)
+    refusal = F.col("refusal") if "refusal" in documents.columns else F.lit(None).cast("string")
+    arrays = {name: F.when(refusal.isNull(), rows) for name, rows in _arrays(paths, tables).items()}
+    arrays["documents"] = F.array(_receipt(documents, refusal))
     side_by_side = F.arrays_zip(
         *[F.coalesce(array, F.array()).alias(name) for name, array in arrays.items()]
     )
-    nodes = unnest(flatten.parse(documents, **paths), side_by_side, "node_no", *DOCUMENT)
+    parsed = flatten.parse(documents, **paths)
+    if "part_no" in documents.columns:
+        nodes = unnest(parsed, side_by_side, "node_no", *DOCUMENT, "part_no")
+        nodes = nodes.withColumn("node_no", F.expr("shiftleft(bigint(part_no), 32) + node_no"))
+    else:
+        nodes = unnest(parsed, side_by_side, "node_no", *DOCUMENT)
     typed = {
         name: F.when(F.col(name).isNotNull(), struct_of(read(F.col(name))))
         for name, read in _READERS.items()

@@ -28,15 +28,18 @@ _HOLDER_LISTS = (*without_columns(shape.placements()), under(shape.HOLDERS))
 # A key is an array of ids. Its length says whose key it is.
 _TABLE_BY_KEY_LENGTH = ["programme", "semester", "semester_course"]
 
-
-def _parse_values(documents: DataFrame) -> DataFrame:
-    return flatten.parse(
-        documents,
-        programmes=shape.PROGRAMMES,
-        semesters=shape.SEMESTERS,
-        placements=shape.placements(*shape.COURSE_VALUES, shape.HOURS),
-        holders=(*_HOLDER_LISTS, EACH.value_as("holder", record(*shape.HOLDER_KEYS))),
-    )
+_VALUES = {
+    "programmes": shape.PROGRAMMES,
+    "semesters": shape.SEMESTERS,
+    "placements": shape.placements(*shape.COURSE_VALUES, shape.HOURS),
+    "holders": (*_HOLDER_LISTS, EACH.value_as("holder", record(*shape.HOLDER_KEYS))),
+}
+_WRITTEN_KEYS = {
+    "programme_keys": (EACH, EACH.key_as("key")),
+    "info_fields": (EACH, EACH, under("Info").value_as("fields", entries(TEXT))),
+    "semester_fields": (EACH, EACH, EACH_NUMBERED.value_as("fields", entries(TEXT))),
+    "holder_fields": (*_HOLDER_LISTS, EACH.value_as("fields", entries(TEXT))),
+}
 
 
 def _programme_key(node: Column) -> Column:
@@ -66,7 +69,8 @@ def _is_incomplete(key: Column) -> Column:
 
 def misfit_values(documents: DataFrame) -> DataFrame:
     """Per document, field and value: the unreadable numbers and the overlong texts."""
-    found = _parse_values(documents).select("doc_seq", F.inline(misfits.among(_BINDINGS)))
+    parsed = flatten.parse(documents, **_VALUES)
+    found = parsed.select("doc_seq", F.inline(misfits.among(_BINDINGS)))
     by_value = found.groupBy("doc_seq", "field_name", "value_text", "problem")
     return by_value.agg(F.count("*").alias("occurrences"))
 
@@ -91,41 +95,40 @@ def broken_keys(documents: DataFrame) -> DataFrame:
     )
 
 
-def missing_fields(documents: DataFrame) -> DataFrame:
-    """Per document, how many nodes lack each required key. A null value is not a missing key."""
-    fields = entries(TEXT)
-    parsed = flatten.parse(
-        documents,
-        programmes=(EACH, EACH.key_as("key")),
-        infos=(EACH, EACH, under("Info").value_as("fields", fields)),
-        semesters=(EACH, EACH, EACH_NUMBERED.value_as("fields", fields)),
-        holders=(*_HOLDER_LISTS, EACH.value_as("fields", fields)),
-    )
-
+def _missing_counts() -> dict[str, Column]:
     def lacking(nodes: str, key: str) -> Column:
         return count_where(F.col(nodes), lambda node: ~F.array_contains(node["fields"]["key"], key))
 
-    counts = {
-        "Info": F.array_size("programmes") - F.array_size("infos"),
-        **{f"Info.{key}": lacking("infos", key) for key in shape.INFO_KEYS},
-        "semester": lacking("semesters", "semester"),
-        **{key: lacking("holders", key) for key in shape.HOLDER_KEYS},
+    return {
+        "Info": F.array_size("programme_keys") - F.array_size("info_fields"),
+        **{f"Info.{key}": lacking("info_fields", key) for key in shape.INFO_KEYS},
+        "semester": lacking("semester_fields", "semester"),
+        **{key: lacking("holder_fields", key) for key in shape.HOLDER_KEYS},
     }
-    per_field = F.explode(map_of(counts)).alias("field_name", "missing_count")
-    return parsed.select("doc_seq", per_field).where(F.col("missing_count") > 0)
 
 
-def assess(documents: DataFrame) -> DataFrame:
-    """Add to each document whether a strict load would accept it, and its counts of faults.
+def missing_fields(documents: DataFrame) -> DataFrame:
+    """Per document, how many nodes lack each required key. A null value is not a missing key."""
+    per_field = F.explode(map_of(_missing_counts())).alias("field_name", "missing_count")
+    counted = flatten.parse(documents, **_WRITTEN_KEYS).select("doc_seq", per_field)
+    return counted.where(F.col("missing_count") > 0)
 
-    Each document is assessed alone, inside its own row, so nothing is shuffled.
-    """
-    counts = {
+
+def _fault_counts() -> dict[str, Column]:
+    return {
         "null_keys": count_where(F.col("keys"), _is_incomplete),
         "repeated_keys": count_repeated(F.filter("keys", lambda key: ~_is_incomplete(key))),
         "misfit_values": F.array_size(misfits.among(_BINDINGS)).cast("bigint"),
     }
-    counted = _parse_values(documents).withColumn("keys", _keys()).withColumns(counts)
+
+
+def assess(documents: DataFrame) -> DataFrame:
+    """Add to each document whether its keys and values are all sound, and its counts of faults.
+
+    Each document is assessed alone, inside its own row, so nothing is shuffled.
+    """
+    counts = _fault_counts()
+    counted = flatten.parse(documents, **_VALUES).withColumn("keys", _keys()).withColumns(counts)
     is_valid = F.col("rejection").isNull()
     accepted = is_valid & (F.greatest(*counts) == 0)
     return counted.select(
@@ -133,6 +136,19 @@ def assess(documents: DataFrame) -> DataFrame:
     )
 
 
+def with_refusals(documents: DataFrame) -> DataFrame:
+    """Add the first reason for a strict load's ``refusal`` of each document; null if it has none.
+
+    It is ``invalid``, ``missing_key``, ``null_key``, ``repeated_key`` or ``misfit_value``.
+    """
+    refusal = F.when(F.col("rejection").isNotNull(), "invalid")
+    refusal = refusal.when(F.greatest(*_missing_counts().values()) > 0, "missing_key")
+    for faults, count in _fault_counts().items():
+        refusal = refusal.when(count > 0, faults.removesuffix("s"))
+    parsed = flatten.parse(documents, **_VALUES, **_WRITTEN_KEYS).withColumn("keys", _keys())
+    return parsed.select(*documents.columns, refusal.alias("refusal"))
+
+
 def copy_conflicts(documents: DataFrame) -> DataFrame:
     """The fields on which a year's copies of a course disagree, which first-wins would hide."""
     course = F.col("course")

@@ -1,94 +1,139 @@
 """Documents as folders of UTF-8 files: one document per file, or one per line."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from courseloom.operators.numbering import number_rows
+from courseloom.operators.numbering import number_rows_per
+from courseloom.operators.prefix_scan import exclusive_scan
 from courseloom.sources import filesystem
+from courseloom.sources.task_files import file_system_of
+from courseloom.workspace import materialize, materialize_observed
 
 _FILES_PER_TASK = 2_000
 _BYTES_PER_TASK = 128 * 2**20
 
+# So many splits of JSON Lines, hundreds of terabytes, are broadcast as two numbers each.
+_BROADCAST_SPLITS = 2_000_000
 
-def _file_name(uri: Column) -> Column:
-    """The last part of a URI, unescaped. A plus sign in a path is no space."""
-    escaped = F.substring_index(uri, "/", -1)
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+_LISTING = pa.schema(
+    {"academic_year": pa.int32(), "uri": pa.string(), "file_name": pa.string(), "size": pa.int64()}
+)
 
 
-def read_document_files(spark: SparkSession, folder: str, year: int) -> DataFrame:
-    """One row per file, with ``doc_seq``, ``academic_year``, ``file_name`` and ``doc``.
+def _list_files(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
+    """Tasks list the folders, since Spark would hide empty files and names like ``_7.json``."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (row for batch in batches for row in batch.to_pylist()):
+            file_system, path = file_system_of(folder["uri"])
+            files = [info for info in file_system.get_file_info(FileSelector(path)) if info.is_file]
+            rows = [folder | {"file_name": file.base_name, "size": file.size} for file in files]
+            yield pa.RecordBatch.from_pylist(rows, _LISTING)
+
+    uris = [filesystem.full_uri(spark, folder) for folder in folders.values()]
+    wanted = pa.table([list(folders), uris], schema=pa.schema(list(_LISTING)[:2]))
+    return spark.createDataFrame(wanted).mapInArrow(list_folders, from_arrow_schema(_LISTING))
+
 
-    A file may span many lines. The year is not in the documents, so the caller states it.
-    ``doc_seq`` orders the files and is the last number in the name. Files without a number come
-    first, in an arbitrary but fixed order.
+def read_document_folders(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
+    """One row per file, whatever its name: ``doc_seq``, ``academic_year``, ``file_name``, ``doc``.
+
+    The year is not in the documents, so the caller gives each year's folder. ``doc_seq`` numbers a
+    folder's files from 1, by the last number in their name and then by name. A minus sign counts
+    only at the start of a name, and files without a number come first.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    listing = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-
-    # Spark reckons megabytes for opening a file, and would give a task only a few dozen documents.
-    tasks = max(
-        spark.sparkContext.defaultParallelism,
-        len(listing) // _FILES_PER_TASK,
-        filesystem.total_bytes(spark, folder) // _BYTES_PER_TASK,
-    )
-    texts = files.select(
-        _file_name(F.col("_metadata.file_path")).alias("file_name"),
-        F.col("content").cast("string").alias("doc"),
-    ).coalesce(tasks)
-
-    # A scan skips files of zero bytes, though they are failed deliveries that must be reported.
-    names = spark.createDataFrame(listing).select(_file_name(F.col("uri")).alias("file_name"))
-    empty = names.join(texts.select("file_name"), "file_name", "anti").withColumn("doc", F.lit(""))
-
-    number = F.regexp_extract("file_name", r"([0-9]+)[^0-9]*\z", 1).try_cast("bigint")
-    return texts.union(empty).select(
-        F.coalesce(number, -F.crc32(F.col("file_name").cast("binary"))).alias("doc_seq"),
-        F.lit(year).alias("academic_year"),
-        "file_name",
-        "doc",
-    )
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = {uri: file_system_of(uri) for uri in batch["uri"].unique().to_pylist()}
+            for index, row in enumerate(batch.to_pylist()):
+                file_system, path = places[row["uri"]]
+                with file_system.open_input_file(f"{path}/{row['file_name']}") as file:
+                    yield batch.slice(index, 1).append_column("content", pa.array([file.read()]))
+
+    enough = F.greatest(F.count("*") / _FILES_PER_TASK, F.sum("size") / _BYTES_PER_TASK)
+    listing, needs = materialize_observed(_list_files(spark, folders), "files", tasks=enough)
+    number = F.regexp_extract("file_name", r"((?:\A-)?[0-9]+)[^0-9]*\z", 1).try_cast("decimal(38)")
+    numbered = number_rows_per(listing, ["academic_year"], [number, "file_name"], "doc_seq")
+
+    tasks = max(spark.sparkContext.defaultParallelism, int(needs["tasks"]))
+    schema = numbered.withColumn("content", F.lit(None).cast("binary")).schema
+    files = numbered.repartition(tasks, "academic_year", "doc_seq").mapInArrow(read_files, schema)
+    doc = F.col("content").cast("string").alias("doc")
+    return files.select("doc_seq", "academic_year", "file_name", doc)
+
+
+def read_document_files(spark: SparkSession, folder: str, year: int) -> DataFrame:
+    """:func:`read_document_folders` for one year's folder."""
+    return read_document_folders(spark, {year: folder})
+
+
+def file_name() -> Column:
+    """The name of the file that a row is read from. A plus sign in a path is no space."""
+    escaped = F.substring_index("_metadata.file_path", "/", -1)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def read_document_lines(spark: SparkSession, folder: str, year: int) -> DataFrame:
     """One row per line of a folder of JSON Lines files, of any size, such as a year of an export.
 
-    ``doc_seq`` numbers the lines from 1, file by file in the order of their paths.
+    ``doc_seq`` numbers the lines from 1, file by file in the order of their paths. A first pass
+    counts the lines of each split, so their text is neither shuffled nor copied.
     """
-    position = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
+    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
     lines = spark.read.text(folder).select(
-        F.lit(year).alias("academic_year"),
-        _file_name(F.col("_metadata.file_path")).alias("file_name"),
+        "_metadata.file_path",
+        start.alias("start"),
+        F.xxhash64("_metadata.file_path", start, length, F.spark_partition_id()).alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        file_name(),
         F.col("value").alias("doc"),
-        position.alias("position"),
     )
-    return number_rows(lines, ["position"], "doc_seq").drop("position")
+    by_split = lines.groupBy("file_path", "start", "split")
+    counts = by_split.agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
+    counts, seen = materialize_observed(counts, "line-counts", splits=F.count("*"))
+    counts = exclusive_scan(counts, ["file_path", "start"], before=(F.sum, "lines"))
+    shifts = materialize(counts.selectExpr("split", "before + 1 - first AS shift"), "line-shifts")
+    if seen["splits"] <= _BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+
+    changed = F.raise_error(f"{folder} was split in another way when its lines were counted.")
+    return lines.join(shifts, "split", "left").select(
+        (F.col("serial") + F.coalesce("shift", changed)).alias("doc_seq"),
+        F.lit(year).alias("academic_year"),
+        "file_name",
+        "doc",
+    )
 
 
-def write_document_files(documents: DataFrame, folder: str) -> None:
-    """Write each ``doc`` to ``<doc_seq>.json`` in a new folder; a null text is an empty file.
+def write_document_files(documents: DataFrame, folder: str, path: Column | None = None) -> None:
+    """Write each ``doc`` to its ``path``, by default ``<doc_seq>.json``, in a new folder.
 
-    Spark's writers cannot name files, so the tasks write them. A retry writes the same bytes.
+    A null text is an empty file. Spark's writers cannot name files, so the tasks write them. A
+    retry writes the same bytes.
     """
     spark = documents.sparkSession
     if filesystem.exists(spark, folder):
         raise FileExistsError(folder)
-    uri = filesystem.make_folder(spark, folder).replace("s3a://", "s3://", 1)
+    uri = filesystem.make_folder(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = FileSystem.from_uri(uri)
+        file_system, root = file_system_of(uri)
         for batch in batches:
-            for doc_seq, content in zip(batch["doc_seq"].to_pylist(), batch["content"]):
-                with file_system.open_output_stream(f"{path}/{doc_seq}.json") as file:
+            paths = [f"{root}/{relative}" for relative in batch["path"].to_pylist()]
+            for parent in {file_path.rpartition("/")[0] for file_path in paths}:
+                file_system.create_dir(parent)
+            for file_path, content in zip(paths, batch["content"]):
+                with file_system.open_output_stream(file_path, compression=None) as file:
                     file.write(content.as_buffer())
-            yield batch.select(["doc_seq"])
+            yield batch.select(["path"])
 
+    path = F.concat("doc_seq", F.lit(".json")) if path is None else path
     content = F.coalesce("doc", F.lit("")).cast("binary")
-    contents = documents.select("doc_seq", content.alias("content"))
-    contents.mapInArrow(write_files, "doc_seq bigint").count()
+    contents = documents.select(path.alias("path"), content.alias("content"))
+    contents.mapInArrow(write_files, "path string").count()

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from courseloom.plans import views
 from courseloom.plans.loading import jobs
-from courseloom.plans.loading.integrity import IntegrityError, check_new_rows
-from courseloom.plans.loading.loader import dry_run, load_documents, load_folder
+from courseloom.plans.loading.files import load_folder
+from courseloom.plans.loading.integrity import Added, IntegrityError, check_new_rows
+from courseloom.plans.loading.loader import Load, dry_run, load_documents
 from courseloom.plans.loading.lookups import resolve_semesters
 from courseloom.plans.loading.quarantine import Quarantine
+from courseloom.plans.loading.staging import stage
 from courseloom.plans.quality.stored import broken_references
 from courseloom.schema import TABLE_NAMES, TABLES, generations, with_ancestors
 from courseloom.sources.store import ParquetStore, row_counts
@@ -135,6 +137,24 @@ def test_a_load_does_not_read_the_links_of_other_years(spark, loaded_store, tmp_
     assert not any(gain.count for gain in added.values())
 
 
+def test_a_load_into_an_imported_store_opens_no_links_of_other_years(spark, tmp_path):
+    dump = Tables(
+        spark,
+        semester_year=[(2, 1, 2020)],
+        course_year=[(3, 100, 2020, 0)],
+        course_hours=[(3, 1, "P", 30)],
+        course_holder=[(3, 7)],
+        semester_course=[(3, 2, True)],
+    )
+    prepared = Load(ParquetStore(spark, str(tmp_path), dump), TABLE_NAMES)
+    for name in ("course_hours", "course_holder", "semester_course"):
+        (old_links,) = tmp_path.glob(f"{name}/*/academic_year=2020/*.parquet")
+        # Made unreadable on purpose, so that opening it would fail the load.
+        old_links.write_text("no Parquet")
+    added = prepared.add(stage(documents(spark, TWO_PROGRAMMES, year=2024), TABLE_NAMES))
+    assert {name: gain.count for name, gain in added.items()} == ROW_COUNTS
+
+
 def test_a_placement_of_another_years_offering_counts_as_stored(spark, tmp_path):
     base = Tables(
         spark,
@@ -209,12 +229,11 @@ def test_dirty_input_is_quarantined_once(spark, tmp_path):
         ([(2, 8)], r"level \(0 null or repeated, 1 missing"),
     ],
 )
-def test_unsound_keys_are_refused(spark, new_programmes, complaint):
+@pytest.mark.parametrize("count", [2, 10**9], ids=["broadcast", "shuffled"])
+def test_unsound_keys_are_refused(spark, new_programmes, complaint, count):
     stored = Tables(spark, programme=[(1, None, None, None, 404)])
-    added = {
-        "level": stored.read("level"),
-        "programme": table(spark, "programme_id bigint, level_id bigint", new_programmes),
-    }
+    programmes = table(spark, "programme_id bigint, level_id bigint", new_programmes)
+    added = {"level": Added(stored.read("level"), 0), "programme": Added(programmes, count)}
     with pytest.raises(IntegrityError, match=complaint):
         check_new_rows(added, stored)
 
