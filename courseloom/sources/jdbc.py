@@ -2,17 +2,20 @@
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager, suppress
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courseloom.schema import TABLE_NAMES, TABLES, Field, Table
 from courseloom.sources.catalog import Store, as_table, no_rows
 from courseloom.sources.filesystem import scratch_folder
-from courseloom.workspace import is_local, materialize
+from courseloom.workspace import is_local
 
 URL_SETTING = "spark.courseloom.jdbc.url"
 
@@ -35,6 +38,17 @@ def _quoted(columns: Sequence[str]) -> str:
     return ", ".join(f'"{column}"' for column in columns)
 
 
+def _key_ranges(rows: DataFrame, key: str, size: int) -> list[str]:
+    """Conditions that cut the rows into ranges of about the size. Null goes with the first."""
+    ranges = rows.count() // size + 1
+    if ranges == 1:
+        return ["1 = 1"]
+    fractions = [step / ranges for step in range(1, ranges)]
+    cuts = sorted(set(rows.agg(F.approx_percentile(key, fractions)).first()[0] or [0]))
+    between = [f'"{key}" > {low} AND "{key}" <= {high}' for low, high in pairwise(cuts)]
+    return [f'"{key}" IS NULL OR "{key}" <= {cuts[0]}', *between, f'"{key}" > {cuts[-1]}']
+
+
 class JdbcStore(Store):
     """Tables behind a JDBC address, read and written over up to ``connections`` at once.
 
@@ -47,11 +61,13 @@ class JdbcStore(Store):
         url: str,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
+        rows_per_move: int = 500_000,
     ):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
         self.connections = connections
+        self.rows_per_move = rows_per_move
 
     def create(self, names: Sequence[str] = TABLE_NAMES) -> None:
         existing = self._table_names()
@@ -78,32 +94,37 @@ class JdbcStore(Store):
         return self._query(f'SELECT MAX("{column}") AS "{column}" FROM "{name}"')
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add all rows or none.
+        """Add the rows, by ranges of keys that are each added whole or not at all.
 
         Tasks commit one by one, and a retried task may repeat its rows. So they fill a staging
-        table, from which a single statement moves the distinct rows.
+        table, from which a statement for each range moves the distinct rows.
         """
         table = TABLES[name]
-        staging = f'"staging_{uuid.uuid4().hex[:16]}"'
+        staging, key = f"staging_{uuid.uuid4().hex[:16]}", table.primary_key[0]
         staged = as_table(rows, name)
         values = ", ".join(f'CAST("{f.name}" AS {self._sql_type(f)})' for f in table.fields)
-        staged.limit(0).write.jdbc(self.url, staging, properties=self.properties)
+        moves = [
+            f'INSERT INTO "{name}" ({_quoted(table.columns)}) '
+            f'SELECT DISTINCT {values} FROM "{staging}" WHERE {condition}'
+            for condition in _key_ranges(staged, key, self.rows_per_move)
+        ]
+        staged.limit(0).write.jdbc(self.url, f'"{staging}"', properties=self.properties)
         try:
             writer = staged.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_TRIP)
-            writer.jdbc(self.url, staging, "append", self.properties)
-            self._execute(
-                f'INSERT INTO "{name}" ({_quoted(table.columns)}) '
-                f"SELECT DISTINCT {values} FROM {staging}"
-            )
+            writer.jdbc(self.url, f'"{staging}"', "append", self.properties)
+            if len(moves) > 1:
+                self._execute(f'CREATE INDEX "{staging}_key" ON "{staging}" ("{key}")')
+            with ThreadPoolExecutor(self.connections) as pool:
+                list(pool.map(self._execute, moves))
         finally:
-            self._execute(f"DROP TABLE {staging}")
+            self._execute(f'DROP TABLE "{staging}"')
 
     def _query(self, statement: str, **options: object) -> DataFrame:
         reader = self.spark.read.options(fetchsize=_ROWS_PER_TRIP, **options)
         return reader.jdbc(self.url, f"({statement}) answer", properties=self.properties)
 
     def _fetch(self, name: str, source: str) -> DataFrame:
-        """Copy rows of a table by key ranges into the shared folder, so they are asked for once."""
+        """Rows of a table, by key ranges. Only the columns and rows that a plan uses are sent."""
         key = TABLES[name].primary_key[0]
         extremes = f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {source}'
         low, high = self._query(extremes).first()
@@ -111,7 +132,7 @@ class JdbcStore(Store):
             return no_rows(self.spark, name)
         ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
         rows = self._query(f"SELECT * FROM {source}", partitionColumn=key, **ranges)
-        return materialize(as_table(rows, name), name)
+        return as_table(rows, name)
 
     def _sql_type(self, field: Field) -> str:
         is_sql_server = self.url.startswith("jdbc:sqlserver:")
@@ -159,6 +180,21 @@ class JdbcStore(Store):
         return names
 
 
+@contextmanager
+def _system_properties(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Set properties of the JVM until the end of the block."""
+    system = spark._jvm.System
+    before = {key: system.setProperty(key, value) for key, value in values.items()}
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                system.clearProperty(key)
+            elif value != values[key]:
+                system.setProperty(key, value)
+
+
 @contextmanager
 def open_database(spark: SparkSession, url: str | None = None) -> Iterator[JdbcStore]:
     """The database at ``url``, or else the one that ``spark.courseloom.jdbc.url`` names.
@@ -172,9 +208,7 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[JdbcS
         return
     if not is_local(spark):
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
-    for key, value in _DERBY_PROPERTIES.items():
-        spark._jvm.System.setProperty(key, value)
-    with scratch_folder(spark, "database") as folder:
+    with _system_properties(spark, _DERBY_PROPERTIES), scratch_folder(spark, "database") as folder:
         url = f"jdbc:derby:{urlparse(folder).path}/catalog"
         try:
             yield JdbcStore(spark, f"{url};create=true")

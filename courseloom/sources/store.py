@@ -1,11 +1,11 @@
 """The catalogue's tables as Parquet folders."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from courseloom.operators.joins import lookup
 from courseloom.operators.multisets import union_all
 from courseloom.schema import TABLE_NAMES, TABLES, Table
 from courseloom.sources import filesystem
@@ -14,6 +14,7 @@ from courseloom.sources.snapshot import Snapshot
 from courseloom.workspace import background, fresh_path
 
 _YEAR = "academic_year"
+_NO_YEAR = "null"
 
 
 def _is_link(table: Table) -> bool:
@@ -21,11 +22,36 @@ def _is_link(table: Table) -> bool:
     return table.year_from not in (None, table.name)
 
 
+def _filed_columns(table: Table) -> list[str]:
+    return [*table.columns, _YEAR] if _is_link(table) else table.columns
+
+
+def _filed(name: str, rows: DataFrame) -> DataFrame:
+    """The rows as the table's files hold them. A link that has not been given a year has none."""
+    year = _YEAR if _YEAR in rows.columns else f"CAST(NULL AS int) AS {_YEAR}"
+    return as_table(rows, name, year) if _is_link(TABLES[name]) else as_table(rows, name)
+
+
+def _with_year(name: str, rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Give links the year of their parent in the catalogue."""
+    table = TABLES[name]
+    if not _is_link(table):
+        return rows
+    key = TABLES[table.year_from].primary_key
+    return lookup(as_table(rows, name), catalog.read(table.year_from), key, _YEAR, "left")
+
+
+def _writer(name: str, rows: DataFrame) -> DataFrameWriter:
+    writer = rows.write.options(**filesystem.MARK_COMPLETION)
+    return writer.partitionBy(_YEAR) if TABLES[name].year_from else writer
+
+
 class ParquetStore(Store):
     """Tables under ``root/<table>/v<number>``; the highest completed version is the table.
 
     The five yearly tables are partitioned by year, also those that have no year among their
-    columns. A row that is written without its year is read for every year.
+    columns. A row that is written without its year is read for every year. A year can have later
+    versions of its own, in ``_years/<year>/v<number>`` inside the table's, which take its place.
 
     With a ``base`` the store is a working copy of it: tables are created with the base's rows,
     and those that have not been created are read from the base.
@@ -37,11 +63,16 @@ class ParquetStore(Store):
         self.base = base
 
     def create(self, names: Sequence[str] = TABLE_NAMES) -> None:
-        first_rows = self.base.read if self.base else partial(no_rows, self.spark)
+        def first_version(name: str) -> None:
+            if self.base:
+                self._write_version(name, _with_year(name, self.base.read(name), self.base))
+            else:
+                self._write_version(name, no_rows(self.spark, name))
+
         with background(self.spark) as start:
             for name in names if self.base else TABLE_NAMES:
                 if self._current_folder(name) is None:
-                    start(self._write_version, name, first_rows(name))
+                    start(first_version, name)
 
     def read(self, name: str) -> DataFrame:
         return self._read(name, F.lit(True))
@@ -52,44 +83,73 @@ class ParquetStore(Store):
         return self._read(name, F.col(_YEAR).isin(*years) | F.col(_YEAR).isNull())
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._writer(name, rows).mode("append").parquet(self._existing_folder(name))
+        for folder, belongs in self._parts(name).items():
+            _writer(name, _filed(name, rows).where(belongs)).mode("append").parquet(folder)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Write the rows as the table's next version. Earlier versions stay where they are.
 
         The rows may be derived from the table itself, and a failed write changes nothing.
         """
-        self._write_version(name, self._with_year(name, rows))
+        self._write_version(name, _with_year(name, rows, self))
+
+    def rewrite(
+        self, name: str, change: Callable[[DataFrame], DataFrame], touching: DataFrame
+    ) -> None:
+        """Apply a change to the part of a table that holds the rows that it is ``touching``.
+
+        Of a yearly table, only the years that those rows are filed under get a new version.
+        """
+        if TABLES[name].year_from is None:
+            if not touching.isEmpty():
+                self.replace(name, change(self.read(name)))
+            return
+        for (year,) in touching.select(_YEAR).distinct().collect():
+            rows = change(self.read_as_filed(name).where(F.col(_YEAR).eqNullSafe(year)))
+            label = _NO_YEAR if year is None else year
+            self._write_version(name, rows, f"{self._existing_folder(name)}/_years/{label}")
 
     def compact(self, name: str) -> None:
         """Rewrite the table as few files in key order, with each row filed under its year."""
         table = TABLES[name]
         order = [_YEAR, *table.primary_key] if table.year_from else table.primary_key
-        self._write_version(name, self._with_year(name, self.read(name)).orderBy(*order))
+        self._write_version(name, _with_year(name, self.read(name), self).orderBy(*order))
 
     def read_as_filed(self, name: str) -> DataFrame:
         """The written table; a yearly one has the ``academic_year`` that a row is filed under."""
         table = TABLES[name]
         ddl = f"{table.ddl}, {_YEAR} int" if _is_link(table) else table.ddl
-        return self.spark.read.schema(ddl).parquet(self._existing_folder(name))
-
-    def _with_year(self, name: str, rows: DataFrame) -> DataFrame:
-        table = TABLES[name]
-        if not _is_link(table):
-            return rows
-        key = list(TABLES[table.year_from].primary_key)
-        years = self.read(table.year_from).select(*key, _YEAR)
-        return as_table(rows, name).join(years, key, "left")
+        return union_all(
+            self.spark.read.schema(ddl).parquet(folder).where(belongs).select(_filed_columns(table))
+            for folder, belongs in self._parts(name).items()
+        )
+
+    def written_types(self, name: str) -> dict[str, str]:
+        """The type of each column as the table's files state it; nothing if there are no files."""
+        rows = self.read_as_filed(name)
+        if TABLES[name].year_from and rows.isEmpty():
+            return {}
+        in_files = dict(self.spark.read.parquet(rows.inputFiles()[0]).dtypes)
+        return in_files | ({_YEAR: "int"} if TABLES[name].year_from == name else {})
 
     def _read(self, name: str, partitions: Column) -> DataFrame:
         if self.base and self._current_folder(name) is None:
             return self.base.read(name)
         return as_table(self.read_as_filed(name).where(partitions), name)
 
-    def _write_version(self, name: str, rows: DataFrame) -> None:
-        versions = filesystem.glob(self.spark, f"{self.root}/{name}/v[0-9]*")
+    def _parts(self, name: str) -> dict[str, str]:
+        """The folders that make up the table, each with the condition for a row to belong there."""
+        folder = self._existing_folder(name)
+        markers = filesystem.glob(self.spark, f"{folder}/_years/*/v[0-9]*/_SUCCESS")
+        latest = {marker.split("/")[-3]: marker.removesuffix("/_SUCCESS") for marker in markers}
+        parts = {path: f"{_YEAR} <=> {label}" for label, path in latest.items()}
+        return {folder: f"NOT ({' OR '.join(['false', *parts.values()])})", **parts}
+
+    def _write_version(self, name: str, rows: DataFrame, parent: str | None = None) -> None:
+        parent = parent or f"{self.root}/{name}"
+        versions = filesystem.glob(self.spark, f"{parent}/v[0-9]*")
         number = int(versions[-1].rpartition("/v")[2]) + 1 if versions else 1
-        self._writer(name, rows).parquet(f"{self.root}/{name}/v{number:06d}")
+        _writer(name, _filed(name, rows)).parquet(f"{parent}/v{number:06d}")
 
     def _current_folder(self, name: str) -> str | None:
         return filesystem.last_completed(self.spark, f"{self.root}/{name}/v[0-9]*")
@@ -100,15 +160,6 @@ class ParquetStore(Store):
             raise FileNotFoundError(f"The store at {self.root} has no table {name}.")
         return folder
 
-    @staticmethod
-    def _writer(name: str, rows: DataFrame) -> DataFrameWriter:
-        table = TABLES[name]
-        year = _YEAR if _YEAR in rows.columns else f"CAST(NULL AS int) AS {_YEAR}"
-        writer = (as_table(rows, name, year) if _is_link(table) else as_table(rows, name)).write
-        if table.year_from:
-            writer = writer.partitionBy(_YEAR)
-        return writer.options(**filesystem.MARK_COMPLETION)
-
 
 def empty_store(spark: SparkSession) -> ParquetStore:
     """A new store in the shared folder."""

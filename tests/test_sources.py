@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from courseloom import workspace
 from courseloom.plans.documents import screening
 from courseloom.plans.storage.jobs import import_store
+from courseloom.schema import TABLES
 from courseloom.sources.appending import append_if_absent
 from courseloom.sources.jdbc import open_database
 from courseloom.sources.json_files import read_document_files, read_document_lines
@@ -37,12 +38,24 @@ def test_a_year_reads_its_own_links_and_those_of_unknown_year(spark, tmp_path):
     base = Tables(spark, course_year=offerings, course_holder=[(1, 7), (2, 7), (404, 7)])
     store = ParquetStore(spark, str(tmp_path), base)
     store.create(["course_holder"])
-    assert sorted_rows(store.read_for_years("course_holder", 2023)) == [(1, 7), (2, 7), (404, 7)]
+    assert sorted_rows(store.read_for_years("course_holder", 2023)) == [(2, 7), (404, 7)]
 
     store.replace("course_holder", store.read("course_holder"))
     assert sorted_rows(store.read_for_years("course_holder", 2023)) == [(2, 7), (404, 7)]
 
 
+def test_a_rewritten_year_takes_later_appends(spark, tmp_path):
+    base = Tables(spark, course_year=[(1, 5, 2022, 0), (2, 5, 2023, 0), (3, 5, None, 0)])
+    store = ParquetStore(spark, str(tmp_path), base)
+    store.create(["course_year"])
+    touched = store.read("course_year").where("course_year_id > 1")
+    store.rewrite("course_year", lambda rows: rows.limit(0), touched)
+    assert sorted_rows(store.read("course_year")) == [(1, 5, 2022, 0)]
+
+    store.append("course_year", base.read("course_year"))
+    assert sorted_rows(store.read("course_year"), "course_year_id") == [(1,), (1,), (2,), (3,)]
+
+
 def test_reading_a_missing_store_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="has no table course"):
         ParquetStore(spark, str(tmp_path)).read("course")
@@ -89,7 +102,10 @@ def test_screening_writes_every_text_unchanged(spark, tmp_path):
 
 
 def test_import_writes_all_twelve_tables(spark, odd_dir):
-    written = import_store(spark, odd_dir).select("table_name", "row_count")
+    imported = import_store(spark, odd_dir)
+    for name, definition in imported.select("table_name", "definition").collect():
+        assert sorted(definition.split(", ")) == sorted(TABLES[name].ddl.split(", "))
+    written = imported.select("table_name", "row_count")
     dumped = expected(odd_dir, "load_catalog").select(["table_name", "rows_before"])
     assert_same_table(written, dumped.rename_columns(written.columns))
 
@@ -140,13 +156,34 @@ def test_database_sends_only_the_asked_years_and_the_largest_id(spark, database)
     assert sorted_rows(database.read_largest("course_holder", "course_year_id")) == [(3,)]
 
 
+def test_database_moves_a_large_batch_by_ranges_of_keys(spark, database):
+    levels = [(n * n - 50, str(n)) for n in range(40)]
+    database.rows_per_move = 10
+    database.append("level", Tables(spark, level=levels + levels[:5]).read("level"))
+    assert sorted_rows(database.read("level")) == levels
+
+
+def test_database_sends_only_the_columns_and_rows_that_are_used(spark, database, capsys):
+    database.append("course", Tables(spark, course=[(1, "a", "b", None)]).read("course"))
+    database.read("course").where("ects > 1").select("course_id").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<course_id:bigint>" in plan and "*GreaterThan(ects,1.0)" in plan
+    assert "parquet" not in plan
+
+
+def test_a_throwaway_database_leaves_no_setting_behind(spark):
+    with open_database(spark) as database:
+        database.create()
+    assert spark._jvm.System.getProperty("derby.system.durability") is None
+
+
 def test_small_files_share_tasks(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for number in range(100 * cores):
         (tmp_path / f"{number}.json").write_text("{}")
     files = read_document_files(spark, str(tmp_path), 2023)
     found = sorted_rows(files.select("doc_seq", F.spark_partition_id()))
-    assert [doc_seq for doc_seq, _ in found] == list(range(100 * cores))
+    assert [doc_seq for doc_seq, _ in found] == list(range(1, 100 * cores + 1))
     assert len({task for _, task in found}) == cores
 
 
