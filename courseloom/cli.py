@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from courseloom import defaults
+from courseloom.plans.documents import screening
+from courseloom.plans.loading.files import split_documents
 from courseloom.plans.loading.loader import load_documents
 from courseloom.plans.loading.quarantine import Quarantine
-from courseloom.plans.maintenance import compaction, reload, repair, updates
+from courseloom.plans.maintenance import compaction, reload, repair, updates, withdrawal
 from courseloom.plans.maintenance.export import export_documents
 from courseloom.plans.quality.deliveries import assess
 from courseloom.plans.quality.stored import broken_references
@@ -73,8 +75,21 @@ def _report_parameters(options: argparse.Namespace) -> standard.Parameters:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store = _store(spark, options.store)
-    documents = _documents(spark, options)
-    load_documents(documents, store, _quarantine(store, options.quarantine))
+    quarantine = _quarantine(store, options.quarantine)
+    load_documents(_documents(spark, options), store, quarantine, strict=options.strict)
+    return row_counts(store).orderBy("table_name")
+
+
+def _split(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    quarantine = Quarantine(spark, options.quarantine)
+    split_documents(_documents(spark, options), options.to, quarantine)
+    return screening.read_programme_lines(spark, options.to).drop("programme_json")
+
+
+def _load_split(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store = _store(spark, options.store)
+    parts = screening.read_programme_parts(spark, options.split)
+    load_documents(parts, store, _quarantine(store, options.quarantine))
     return row_counts(store).orderBy("table_name")
 
 
@@ -121,6 +136,10 @@ def _reload(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return reload.replace_placements(_documents(spark, options), store, options.year)
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return withdrawal.withdraw_year(ParquetStore(spark, options.store), options.year)
+
+
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     merged = updates.upsert_courses(_documents(spark, options), ParquetStore(spark, options.store))
     return merged.where("outcome != 'unchanged'")
@@ -171,6 +190,17 @@ def _parser() -> argparse.ArgumentParser:
     _add_files(load)
     _add_target(load)
     load.add_argument("--year", required=True, type=int, help=_YEAR_HELP)
+    load.add_argument("--strict", action="store_true", help="refuse each faulty document whole")
+
+    split = add_command("split", _split, "cut large files into one line per programme")
+    _add_files(split)
+    split.add_argument("--year", required=True, type=int, help=_YEAR_HELP)
+    split.add_argument("--to", required=True, help="a new folder")
+    split.add_argument("--quarantine", required=True, help="folder for the invalid files")
+
+    load_split = add_command("load-split", _load_split, "load the lines that split wrote")
+    load_split.add_argument("--split", required=True, help="the folder of lines")
+    _add_target(load_split)
 
     ingest = add_command("ingest", _ingest, "load what has arrived since the last run")
     _add_target(ingest)
@@ -215,6 +245,10 @@ def _parser() -> argparse.ArgumentParser:
         correction.add_argument("--store", required=True, help=_PARQUET_HELP)
         correction.add_argument("--year", required=True, type=int, help=_YEAR_HELP)
 
+    withdraw = add_command("withdraw", _withdraw, "remove a year with all that only it used")
+    withdraw.add_argument("--store", required=True, help=_PARQUET_HELP)
+    withdraw.add_argument("--year", required=True, type=int, help=_YEAR_HELP)
+
     sql = add_command("sql", _sql, "run SQL over a store's tables")
     sql.add_argument("statement")
     sql.add_argument("values", nargs="*", type=_value, help="values for its ? markers")

@@ -1,4 +1,4 @@
-"""Tidy the files of a store that many small loads, or an import, have written."""
+"""Tidy the files of a store that many small loads and corrections have written."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from courseloom.workspace import background
 def compact(store: ParquetStore) -> DataFrame:
     """Rewrite every table, and count its rows by the year that they are now filed under.
 
-    Imported hours, holders and placements have no year, so every load and report reads them.
-    Afterwards that is true only of those whose parent is missing or has no year itself.
+    Every load and report reads the hours, holders and placements that are filed under no year.
+    Afterwards these are only those whose parent is missing or has no year itself.
     """
     with background(store.spark) as start:
         for name in TABLES:

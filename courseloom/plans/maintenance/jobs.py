@@ -1,10 +1,11 @@
 """Entry points that correct or export the store of a data folder, on a working copy of it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courseloom.defaults import YEAR
-from courseloom.plans.maintenance import compaction, export, reload, repair, updates
-from courseloom.sources.snapshot import Snapshot, read_documents
+from courseloom.plans.maintenance import compaction, export, reload, repair, updates, withdrawal
+from courseloom.sources.snapshot import DUMPED_TABLES, Snapshot, read_documents
 from courseloom.sources.store import working_copy
 from courseloom.workspace import fresh_path, materialize
 
@@ -26,6 +27,13 @@ def replace_year_placements(spark: SparkSession, data_dir: str, year: int = YEAR
     return changes.drop("academic_year")
 
 
+def withdraw_academic_year(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Remove a year with all that only it used, and list the dumped rows that went."""
+    removed = withdrawal.withdraw_year(working_copy(spark, data_dir), year).drop("row_json")
+    dumped = removed.where(F.col("table_name").isin(*DUMPED_TABLES)).distinct()
+    return dumped.withColumn("table_name", F.concat(F.lit("db_"), "table_name"))
+
+
 def merge_duplicate_semester_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the semester-years that are stored twice, and return the repaired placements."""
     return repair.merge_duplicate_semester_years(working_copy(spark, data_dir))

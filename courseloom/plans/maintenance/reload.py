@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courseloom.operators.joins import summarize_for_join
 from courseloom.plans.loading.loader import Load
 from courseloom.plans.loading.staging import Incoming, stage
-from courseloom.plans.views import PLACEMENT_KEY, of_year, stored_placements
+from courseloom.plans.views import PLACEMENT_KEY, of_year, stored_placements, years_of
 from courseloom.schema import TABLES, with_ancestors
 from courseloom.sources.filesystem import scratch_folder
 from courseloom.sources.store import ParquetStore
@@ -51,16 +51,19 @@ def _changes(delivered: Incoming, stored: DataFrame) -> DataFrame:
 
 
 def _update_and_delete(store: ParquetStore, stored: DataFrame, changes: DataFrame) -> None:
-    key = list(TABLES["semester_course"].primary_key)
+    name, key = "semester_course", list(TABLES["semester_course"].primary_key)
     edits = stored.drop("mandatory").join(changes, PLACEMENT_KEY)
     edits = edits.select(*key, "operation", F.col("mandatory").alias("new_flag"))
-    edited = (
-        store.read("semester_course")
-        .join(edits, key, "left")
-        .where(~F.col("operation").eqNullSafe("delete"))
-        .withColumn("mandatory", F.coalesce("new_flag", "mandatory"))
-    )
-    store.replace("semester_course", edited)
+    edits = materialize(edits.distinct(), "placement-edits")
+
+    def edited(rows: DataFrame) -> DataFrame:
+        kept = rows.join(edits, key, "left").where(~F.col("operation").eqNullSafe("delete"))
+        return kept.withColumn("mandatory", F.coalesce("new_flag", "mandatory"))
+
+    store.create([name])
+    year = F.col("academic_year")
+    candidates = store.read_as_filed(name).where(year.isin(years_of(changes)) | year.isNull())
+    store.rewrite(name, edited, touching=candidates.join(edits, key, "semi"))
 
 
 def _insert(store: ParquetStore, delivered: Incoming, changes: DataFrame) -> None:
@@ -80,8 +83,9 @@ def _insert(store: ParquetStore, delivered: Incoming, changes: DataFrame) -> Non
 def replace_placements(documents: DataFrame, store: ParquetStore, year: int) -> DataFrame:
     """Insert, update and delete the year's placements of each delivered programme.
 
-    Other programmes and years stay as they are. Returns one row per change, with its
-    ``operation``. Running again after a failure applies what is left; after success, nothing.
+    Other programmes stay as they are, and other years' files are not touched. Returns one row per
+    change, with its ``operation``. Running again after a failure applies what is left; after
+    success, nothing.
     """
     with scratch_folder(store.spark, "reload") as scratch:
         incoming = stage(of_year(documents, year), ["programme", "course"], scratch)

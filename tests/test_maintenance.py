@@ -3,11 +3,13 @@
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from courseloom.plans import views
 from courseloom.plans.documents import flatten, shape
 from courseloom.plans.maintenance import compaction, export, reload, repair, updates
+from courseloom.plans.maintenance.withdrawal import withdraw_year
 from courseloom.plans.quality import deliveries
 from courseloom.plans.quality.stored import broken_references
 from courseloom.schema import TABLE_NAMES
@@ -90,6 +92,52 @@ def test_reload_applies_the_newest_document_and_adds_parents(spark, loaded_store
     assert reload.replace_placements(delivered, store, 2023).collect() == []
 
 
+def two_years(spark):
+    """Course 1 and lecturer 7 serve both years; all that is numbered 2 or 8 serves only 2023."""
+    return Tables(
+        spark,
+        academic_year=[(2022,), (2023,)],
+        level=[(1, "a"), (2, "b"), (3, "never used")],
+        programme=[(n, None, None, None, n) for n in (1, 2)],
+        semester=[(1, 1, 1), (2, 2, 1)],
+        semester_year=[(1, 1, 2022), (2, 2, 2023)],
+        course=[(n, None, None, None) for n in (1, 2)],
+        course_year=[(1, 1, 2022, 0), (2, 2, 2023, 0), (3, 1, 2023, 0)],
+        staff=[(n, None, None, None, None) for n in (7, 8)],
+        course_holder=[(1, 7), (2, 8), (3, 7)],
+        semester_course=[(1, 1, True), (2, 2, True), (3, 1, True)],
+    )
+
+
+def test_reload_leaves_the_files_of_other_years_in_place(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path), base=two_years(spark))
+    store.create()
+    other_years = sorted(tmp_path.glob("semester_course/**/academic_year=2022/*"))
+    reload.replace_placements(documents(spark, catalog(programme(2))), store, 2023)
+    assert sorted_rows(store.read("semester_course")) == [(1, 1, True), (3, 1, True)]
+    assert sorted(tmp_path.glob("semester_course/**/academic_year=2022/*")) == other_years != []
+
+
+def test_an_interrupted_withdrawal_is_finished_by_a_rerun(spark, tmp_path):
+    class FailingStore(ParquetStore):
+        def rewrite(self, name, change, touching):
+            if name == "semester":
+                raise OSError("disk full")
+            super().rewrite(name, change, touching)
+
+    with pytest.raises(OSError, match="disk full"):
+        withdraw_year(FailingStore(spark, str(tmp_path), base=two_years(spark)), 2023)
+    store = ParquetStore(spark, str(tmp_path))
+    withdraw_year(store, 2023)
+
+    before = two_years(spark).rows
+    left = {name: rows[:1] for name, rows in before.items()} | {"level": before["level"][::2]}
+    assert {name: sorted_rows(store.read(name)) for name in before} == left
+    saved = spark.read.parquet(f"{tmp_path}/quarantine/withdrawn").groupBy("table_name").count()
+    assert dict(saved.collect()) == {name: len(before[name]) - len(left[name]) for name in before}
+    assert withdraw_year(store, 2023).isEmpty()
+
+
 def test_repair_rewrites_both_tables(spark, tmp_path):
     damaged = Tables(
         spark,
