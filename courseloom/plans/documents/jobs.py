@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.operators.numbering import number_rows_per
-from courseloom.plans.documents import flatten, screening, search, shape
+from courseloom.plans.documents import changes, flatten, screening, search, shape
 from courseloom.sources.snapshot import read_documents
 from courseloom.workspace import fresh_path
 
@@ -25,6 +25,11 @@ def split_catalog_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame
     return screening.read_programme_lines(spark, folder)
 
 
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show value by value what each new delivery of a programme changed."""
+    return changes.delivery_changes(read_documents(spark, data_dir))
+
+
 def json_grandchildren(spark: SparkSession, data_dir: str) -> DataFrame:
     """List whatever stands where programmes should, two levels down, with its kind of value."""
     entries = screening.grandchildren(read_documents(spark, data_dir))
