@@ -5,8 +5,9 @@ one small row per key and never a document.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,16 +18,21 @@ from courseloom.plans.loading.loader import load_documents
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.schema import TABLE_NAMES
 from courseloom.sources.catalog import Store
-from courseloom.sources.filesystem import scratch_folder
+from courseloom.sources.filesystem import exists, make_folder, scratch_folder
+from courseloom.workspace import materialize
 
 _PLACEMENT_KEYS = (*without_columns(shape.COURSE_LISTS), EACH.key_as("course_key"))
+_COPY_KEY = ["academic_year", "doc_sha256"]
 _COPY_SALTS = 64
 
 
 def loader(
     documents: DataFrame, store: Store, quarantine: Quarantine, tables: Sequence[str] = TABLE_NAMES
 ) -> DataStreamWriter:
-    """Load each batch into the store. A load adds only absent keys, so replays are harmless."""
+    """Load each batch into the store. A load adds only absent keys, so replays are harmless.
+
+    For the same reason a lecturer, course or programme is described by the first batch that has it.
+    """
 
     def load_batch(batch: DataFrame, _: int) -> None:
         with scratch_folder(store.spark, "batch") as scratch:
@@ -52,19 +58,42 @@ def daily_intake(documents: DataFrame) -> DataFrame:
     )
 
 
-def drop_redeliveries(documents: DataFrame) -> DataFrame:
-    """Pass on one copy of each year's distinct texts, with its ``doc_sha256`` and ``doc_bytes``.
+def _locator() -> tuple[Column, Column]:
+    return F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+
+
+def first_copies(documents: DataFrame) -> DataFrame:
+    """Of a stream of files, the ``file`` and ``row`` of one copy of each year's distinct texts.
 
     Streaming deduplication does not combine rows before its shuffle. A first, salted pass keeps a
     text that is sent over and over from landing in one task.
     """
-    digest = F.sha2(F.col("doc").cast("binary"), 256)
-    salt = F.pmod(F.xxhash64("doc_seq"), _COPY_SALTS)
-    return (
-        documents.dropna(subset="doc")
-        .withColumns({"doc_sha256": digest, "salt": salt})
-        .dropDuplicates(["academic_year", "doc_sha256", "salt"])
-        .dropDuplicates(["academic_year", "doc_sha256"])
-        .withColumn("doc_bytes", F.octet_length("doc").cast("bigint"))
-        .drop("salt")
-    )
+    salt = F.pmod(F.xxhash64("doc_seq"), _COPY_SALTS).alias("salt")
+    digest = F.sha2("doc", 256).alias("doc_sha256")
+    digests = documents.dropna(subset="doc").select("academic_year", digest, salt, *_locator())
+    return digests.dropDuplicates([*_COPY_KEY, "salt"]).dropDuplicates(_COPY_KEY).drop("salt")
+
+
+def drop_redeliveries(documents: DataFrame, output: str) -> DataStreamWriter:
+    """Append the :func:`first_copies` to a table, each with its ``doc_sha256`` and ``doc_bytes``.
+
+    Only then is their text fetched, from the batch's own files. A replay adds what is missing.
+    """
+    spark = documents.sparkSession
+
+    def pass_on(batch: DataFrame, number: int) -> None:
+        folder = f"{output}/batch={number}"
+        with scratch_folder(spark, "batch") as scratch:
+            firsts = materialize(batch, "firsts", scratch)
+            if exists(spark, folder):
+                passed = spark.read.schema(firsts.schema).parquet(folder)
+                firsts = firsts.join(passed, _COPY_KEY, "anti")
+            files = [unquote(file) for (file,) in firsts.select("file").distinct().collect()]
+            if files:
+                texts = spark.read.schema(documents.schema).parquet(*files).select("*", *_locator())
+                found = texts.join(firsts, ["academic_year", "file", "row"]).drop("file", "row")
+                sized = found.withColumn("doc_bytes", F.octet_length("doc").cast("bigint"))
+                sized.write.mode("append").parquet(folder)
+
+    make_folder(spark, output)
+    return first_copies(documents).writeStream.foreachBatch(pass_on)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.plans import views
 from courseloom.plans.loading.quarantine import Quarantine
-from courseloom.schema import with_ancestors
 from courseloom.sources.snapshot import read_documents, read_timings
 from courseloom.sources.store import empty_store
 from courseloom.streaming import documents, timings
@@ -14,6 +13,8 @@ from courseloom.streaming.inbox import Backfill
 from courseloom.streaming.keyed_table import KeyedTable
 from courseloom.workspace import fresh_path
 
+_PASSED_DDL = "academic_year int, doc_sha256 string, doc_bytes bigint, doc_seq bigint"
+
 
 def _document_backfill(spark: SparkSession, data_dir: str) -> Backfill:
     return Backfill(read_documents(spark, data_dir), "doc_seq", fresh_path(spark, "stream"))
@@ -34,10 +35,9 @@ def _appended_table(backfill: Backfill, transform: Callable[[DataFrame], DataFra
 
 
 def stream_load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load curricula batch by batch into an empty store, and list the stored placements."""
+    """Load all twelve tables batch by batch into an empty store, and list the stored placements."""
     backfill, store = _document_backfill(spark, data_dir), empty_store(spark)
-    tables = with_ancestors("semester_course")
-    backfill.run(documents.loader(backfill.stream, store, Quarantine.beside(store), tables))
+    backfill.run(documents.loader(backfill.stream, store, Quarantine.beside(store)))
     placements = views.stored_placements(store)
     return placements.select(*views.PLACEMENT_KEY, "mandatory", "erasmus_students")
 
@@ -56,7 +56,10 @@ def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each distinct document of a year on once, however often and late it is sent again."""
-    passed = _appended_table(_document_backfill(spark, data_dir), documents.drop_redeliveries)
+    backfill = _document_backfill(spark, data_dir)
+    output = f"{backfill.folder}/output"
+    backfill.run(documents.drop_redeliveries(backfill.stream, output))
+    passed = spark.read.schema(_PASSED_DDL).parquet(output)
     return passed.select("academic_year", "doc_sha256", "doc_bytes", "doc_seq")
 
 

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from courseloom.plans.loading.quarantine import Quarantine
+from courseloom.schema import TABLE_NAMES
 from courseloom.sources.snapshot import DOCUMENTS_DDL, TIMINGS_DDL
-from courseloom.sources.store import ParquetStore
+from courseloom.sources.store import ParquetStore, row_counts
 from courseloom.streaming import documents as streams
 from courseloom.streaming import jobs, timings
 from courseloom.streaming.inbox import drain, read_inbox
@@ -96,13 +97,27 @@ def test_a_replayed_batch_loads_nothing_twice(spark, harness):
     assert Quarantine.beside(store).documents().count() == 1
 
 
+def test_a_stream_fills_all_twelve_tables_across_a_restart(spark, harness):
+    store = ParquetStore(spark, harness.output)
+    later = catalog(programme(1, semester(1, {"b": course(2, hours={"V": 1}, holders=[holder(8)])})))
+    harness.deliver(
+        streams.loader(harness.stream(DOCUMENTS_DDL), store, Quarantine.beside(store)),
+        documents(spark, holding(hours={"P": 30}, holders=[holder(7)])),
+        documents(spark, later, first_seq=2),
+    )
+    once = ["academic_year", "level", "programme", "semester", "semester_year"]
+    assert dict(row_counts(store).collect()) == {name: 2 - (name in once) for name in TABLE_NAMES}
+
+
 def test_copies_are_remembered_across_restarts(spark, harness):
-    passed = streams.drop_redeliveries(harness.stream(DOCUMENTS_DDL))
+    writer = streams.drop_redeliveries(harness.stream(DOCUMENTS_DDL), harness.output)
     harness.deliver(
-        passed.writeStream.option("path", harness.output),
+        writer,
         documents(spark, "ć", "ć", None),
         documents(spark, "ć", first_seq=4).union(documents(spark, "ć", year=2024, first_seq=5)),
     )
+    harness.replay(writer, 1)
+    assert "doc" not in streams.first_copies(harness.stream(DOCUMENTS_DDL)).columns
     digest = hashlib.sha256("ć".encode()).hexdigest()
     written = spark.read.parquet(harness.output)
     assert sorted_rows(written, "academic_year", "doc", "doc_sha256", "doc_bytes") == [
