@@ -47,16 +47,13 @@ class Tables(Catalog):
         return table(self.spark, TABLES[name].ddl, self.rows.get(name, []))
 
 
-def copy_folder(source: str, target: Path, extra_rows: dict | None) -> str:
-    """Copy a data folder with ``extra_rows`` added to its tables, or with no rows if None."""
+def copy_folder(source: str, target: Path, extra_rows: dict) -> str:
+    """Copy a data folder with ``extra_rows`` added to its tables."""
     for path in Path(source).glob("*.parquet"):
         if path.stem.startswith(("catalog_", "db_", "query_")):
             rows = pq.read_table(path)
-            if extra_rows is None:
-                rows = rows.slice(0, 0)
-            else:
-                extra = [dict(zip(rows.schema.names, row)) for row in extra_rows.get(path.stem, [])]
-                rows = pa.concat_tables([rows, pa.Table.from_pylist(extra, rows.schema)])
+            extra = [dict(zip(rows.schema.names, row)) for row in extra_rows.get(path.stem, [])]
+            rows = pa.concat_tables([rows, pa.Table.from_pylist(extra, rows.schema)])
             pq.write_table(rows, target / path.name)
     return str(target)
 
