@@ -4,7 +4,7 @@ WITH lines AS (
     FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
 ), ahead AS (
     SELECT doc_id, list(number) OVER next AS numbers, list(content) OVER next AS contents
-    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM lines)
+    FROM (SELECT *, trim(line, concat(' ', chr(9), chr(11), chr(12), chr(13))) content FROM lines)
     WHERE content != ''
     WINDOW next AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ), repeats AS (

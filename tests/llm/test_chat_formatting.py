@@ -40,7 +40,7 @@ def test_no_role_or_text_can_forge_a_turn(turns):
     ("template", "written"),
     [
         (json.dumps, lambda text: json.dumps(text)[1:-1]),
-        (lambda turns: "<s>" + "\n".join(f"{r}: {t.strip()}" for r, t in turns) + "</s>", str.strip),
+        (lambda turns: "\n".join(f"{r}: {t.strip()}" for r, t in turns) + "</s>", str.strip),
     ],
 )
 def test_a_closing_mark_that_moves_rewrites_no_history(template, written):

@@ -54,7 +54,8 @@ def test_spans_of_questions_and_answers_point_into_the_original(spark):
     items = [("q1", "who wrote čarobni brijeg", "Thomas Mann"), (None, None, "the end")]
     benchmark = table(spark, "item_id string, question string, answer string", items)
     text = f"😀 WHO  wrote: 'čarobni\nbrijeg'? {prose(1, 100_000)} (thomas-MANN) ba the end"
-    found = find_contamination(corpus(spark, [(1, text)]), benchmark, ["question", "answer"]).first()
+    fields = ["question", "answer"]
+    found = find_contamination(corpus(spark, [(1, text)]), benchmark, fields).first()
     passages = [text[span.start : span.end] for span in found.spans]
     assert passages == ["WHO  wrote: 'čarobni\nbrijeg", "thomas-MANN", "the end"]
     assert (found.n_hit, found["items"], found.contaminated) == (8, ["", "q1"], False)

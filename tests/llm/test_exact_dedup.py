@@ -13,7 +13,7 @@ from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
 @pytest.fixture
 def deliver(spark, settings, tmp_path):
-    """A function that adds rows to a source, runs a restarted deduplicator, and lists its result."""
+    """A function that adds rows to a source, and lists what a restarted deduplicator decides."""
     settings({"spark.sql.shuffle.partitions": 2})
     source = str(tmp_path / "the source")
 

@@ -50,6 +50,7 @@ def test_repeated_rows_do_not_delete_each_other_and_null_ids_come_last(spark, mo
 
 def test_very_long_texts_and_no_texts(spark):
     counting = "\n".join(map(str, range(30_000)))
-    found = remove_repeated_lines(corpus(spark, enumerate([counting, counting, "again\n" * 30_000])))
+    texts = [counting, counting, "again\n" * 30_000]
+    found = remove_repeated_lines(corpus(spark, enumerate(texts)))
     assert sorted_rows(found, "doc_id", "text") == [(0, counting), (1, ""), (2, "again\n")]
     assert remove_repeated_lines(corpus(spark, [])).collect() == []

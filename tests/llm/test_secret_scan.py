@@ -11,7 +11,8 @@ from tests.builders import sorted_rows
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, sample_rows
 
 DDL = "doc_id bigint, text string, source string, lang string"
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "(password|passwd|secret|token|api_?key)"
+ASSIGNMENT = NAMES + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = {
     "assign": (re.compile(ASSIGNMENT, re.ASCII | re.IGNORECASE), 2, 6),
     "access": (re.compile("AKIA[A-Z0-9]+"), 0, 20),

@@ -61,7 +61,8 @@ def test_sentences_undo_disguises_and_leave_nothing_out():
 
 def test_held_out_labels_are_predicted(spark, larger_dir, model):
     scored = toxicity.score_toxicity(read_table(spark, larger_dir, "documents"), model)
-    held_out = scored.where(jobs.is_held_out()).join(read_table(spark, larger_dir, "labels"), "doc_id")
+    labels = read_table(spark, larger_dir, "labels")
+    held_out = scored.where(jobs.is_held_out()).join(labels, "doc_id")
     flagged = dict(held_out.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] >= 0.8 and flagged[0] <= 0.05
 
