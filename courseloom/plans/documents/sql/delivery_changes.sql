@@ -15,8 +15,8 @@ WITH RECURSIVE deliveries AS (
     FROM walk JOIN nodes USING (doc_seq, id)
     ANTI JOIN (SELECT doc_seq, parent AS id FROM nodes) USING (doc_seq, id)
 ), newer AS (
-    SELECT l.*, previous, true AS present FROM leaves l JOIN deliveries USING (programme_id, doc_seq)
-    WHERE previous IS NOT NULL
+    SELECT l.*, previous, true AS present
+    FROM leaves l JOIN deliveries USING (programme_id, doc_seq) WHERE previous IS NOT NULL
 ), older AS (
     SELECT d.programme_id, d.doc_seq, value_path, value, previous, true AS present
     FROM leaves l JOIN deliveries d ON d.programme_id = l.programme_id AND d.previous = l.doc_seq

@@ -51,7 +51,7 @@ def test_every_broken_file_of_successive_deliveries_is_quarantined_once(spark, t
     first = {"arts2023.json": "{", "_7.json": placing(course(1), course(2))}
     second = {"law2023.json": "{", "arts2023.json": "[", "_7.json": placing(course(2), course(3))}
     third = {"arts2023.json": placing(course(1), programme_id=2)}
-    folders = [folder_of(tmp_path / str(n), batch) for n, batch in enumerate([first, second, third])]
+    folders = [folder_of(tmp_path / str(n), sent) for n, sent in enumerate([first, second, third])]
     target = str(tmp_path / "store")
     receipts = [
         sorted_rows(files.load_delivery(spark, {2023: folder}, target).drop("academic_year"))

@@ -15,7 +15,8 @@ def folder_with(spark, folder, courses):
 
 def test_a_near_miss_of_the_suffix_has_no_twin(spark, tmp_path):
     misspelt = ["q(JSON)", "q (json)", "q ( Json ) ", "q (JSON", "q JSON)"]
-    twins = {"q": "q (JSON)", "q (JSON)": "q", "to json": "to json (JSON)"} | dict.fromkeys(misspelt)
+    twins = {"q": "q (JSON)", "q (JSON)": "q", "to json": "to json (JSON)"}
+    twins |= dict.fromkeys(misspelt)
     names = table(spark, "query_name string", [(name,) for name in twins])
     names.write.parquet(f"{tmp_path}/query_timings.parquet")
     assert dict(timing_log.timing_names(spark, str(tmp_path)).collect()) == twins
@@ -23,7 +24,8 @@ def test_a_near_miss_of_the_suffix_has_no_twin(spark, tmp_path):
 
 def test_a_missing_key_is_not_a_written_null(spark, tmp_path):
     courses = {"a": {"satnica": None}, "b": {"satnica": {"P": 1, "V": 2}, "nositelji": []}, "c": {}}
-    assert sorted_rows(delivered.collection_shapes(spark, folder_with(spark, tmp_path, courses))) == [
+    shapes = delivered.collection_shapes(spark, folder_with(spark, tmp_path, courses))
+    assert sorted_rows(shapes) == [
         ("nositelji", "array", 1, 0),
         ("nositelji", "missing", 2, 0),
         ("satnica", "missing", 1, 0),

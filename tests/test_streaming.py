@@ -99,7 +99,8 @@ def test_a_replayed_batch_loads_nothing_twice(spark, harness):
 
 def test_a_stream_fills_all_twelve_tables_across_a_restart(spark, harness):
     store = ParquetStore(spark, harness.output)
-    later = catalog(programme(1, semester(1, {"b": course(2, hours={"V": 1}, holders=[holder(8)])})))
+    second_course = course(2, hours={"V": 1}, holders=[holder(8)])
+    later = catalog(programme(1, semester(1, {"b": second_course})))
     harness.deliver(
         streams.loader(harness.stream(DOCUMENTS_DDL), store, Quarantine.beside(store)),
         documents(spark, holding(hours={"P": 30}, holders=[holder(7)])),
