@@ -13,6 +13,7 @@ from courseloom.plans.loading.loader import load_documents
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.sources.json_files import read_document_files, read_document_folders
 from courseloom.sources.store import ParquetStore
+from courseloom.workspace import materialize
 
 
 def _load(documents: DataFrame, target: str, strict: bool = False) -> dict[str, Added]:
@@ -50,7 +51,8 @@ def load_delivery(spark: SparkSession, folders: Mapping[int, str], target: str)
     status = F.when(F.col("quarantined"), "quarantined").otherwise("loaded").alias("status")
     files = quarantine.holds(documents).select("academic_year", "file_name", "doc_seq", status)
     counted = {"offering_rows": "course_year", "placement_rows": "semester_course"}
-    return contributions(files, added, **counted).withColumnRenamed("doc_seq", "file_no")
+    receipt = contributions(files, added, **counted).withColumnRenamed("doc_seq", "file_no")
+    return materialize(receipt, "receipt")
 
 
 def split_documents(documents: DataFrame, folder: str, quarantine: Quarantine) -> None:
