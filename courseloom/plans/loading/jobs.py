@@ -32,7 +32,7 @@ from courseloom.sources.jdbc import open_database
 from courseloom.sources.json_files import write_document_files
 from courseloom.sources.snapshot import Snapshot, read_documents
 from courseloom.sources.store import ParquetStore, empty_store, row_counts, working_copy
-from courseloom.workspace import background, fresh_path, materialize
+from courseloom.workspace import fresh_path, materialize
 
 
 def _load(
@@ -50,10 +50,8 @@ def _added_rows(spark: SparkSession, data_dir: str, table: str, *parents: str) -
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all documents on top of the store, and count each table's rows before and after."""
     store = working_copy(spark, data_dir)
-    with background(spark) as start:
-        dumped = start(lambda: dict(row_counts(store.base).collect()))
-        added = _load(read_documents(spark, data_dir), store)
-    before = map_of(dumped.result())
+    added = _load(read_documents(spark, data_dir), store)
+    before = map_of(store.created_with)
     gained = map_of({name: table.count for name, table in added.items()})
     return row_counts(store).select(
         "table_name",

@@ -20,7 +20,6 @@ from courseloom.plans.loading.integrity import Added, check_new_rows
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.plans.loading.staging import SOURCE_OF, Incoming, stage
 from courseloom.plans.quality.deliveries import with_refusals
-from courseloom.plans.views import years_of
 from courseloom.schema import TABLE_NAMES, TABLES, children_of, generations
 from courseloom.sources.catalog import Catalog, Store, YearSlice
 from courseloom.sources.filesystem import scratch_folder
@@ -72,8 +71,7 @@ class Load:
 
     def add(self, incoming: Incoming) -> dict[str, Added]:
         """Work out, check and append the new rows."""
-        is_yearly = any(TABLES[name].year_from for name in self._tables)
-        stored = YearSlice(self._store, years_of(incoming.documents) if is_yearly else [])
+        stored = YearSlice(self._store, incoming.years)
         added = self._plan(incoming, stored)
         check_new_rows(added, stored)
         for generation in generations(name for name in added if added[name].count):

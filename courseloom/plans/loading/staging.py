@@ -17,13 +17,14 @@ from courseloom.plans.documents import flatten, shape
 from courseloom.plans.documents.flatten import DOCUMENT
 from courseloom.plans.documents.search import NESTED_KINDS
 from courseloom.plans.quality import misfits
-from courseloom.workspace import materialize
+from courseloom.workspace import materialize_observed
 
 
 @dataclass(frozen=True)
 class Incoming:
     """The flattened rows of a load. Those that none of its tables needs may be left out."""
 
+    years: list[int]
     documents: DataFrame
     misfits: DataFrame | None = None
     levels: DataFrame | None = None
@@ -163,10 +164,11 @@ def stage(documents: DataFrame, tables: Sequence[str], folder: str | None = None
         for name, read in _READERS.items()
         if name in arrays
     }
-    staged = materialize(nodes.withColumns(typed), "nodes", folder)
+    years = F.sort_array(F.collect_set("academic_year"))
+    staged, seen = materialize_observed(nodes.withColumns(typed), "nodes", folder, years=years)
 
     def rows(name: str) -> DataFrame:
         position = [F.col("node_no").alias(_POSITIONS[name])] if name in _POSITIONS else []
         return staged.where(F.col(name).isNotNull()).select(*DOCUMENT, *position, f"{name}.*")
 
-    return Incoming(**{name: rows(name) for name in arrays})
+    return Incoming(seen["years"], **{name: rows(name) for name in arrays})

@@ -2,10 +2,9 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from courseloom.operators.joins import lookup
 from courseloom.operators.multisets import union_all
 from courseloom.schema import TABLE_NAMES, TABLES, Table
 from courseloom.sources import filesystem
@@ -37,8 +36,9 @@ def _with_year(name: str, rows: DataFrame, catalog: Catalog) -> DataFrame:
     table = TABLES[name]
     if not _is_link(table):
         return rows
-    key = TABLES[table.year_from].primary_key
-    return lookup(as_table(rows, name), catalog.read(table.year_from), key, _YEAR, "left")
+    key = list(TABLES[table.year_from].primary_key)
+    years = catalog.read(table.year_from).select(*key, _YEAR)
+    return as_table(rows, name).join(years, key, "left")
 
 
 def _writer(name: str, rows: DataFrame) -> DataFrameWriter:
@@ -54,20 +54,22 @@ class ParquetStore(Store):
     versions of its own, in ``_years/<year>/v<number>`` inside the table's, which take its place.
 
     With a ``base`` the store is a working copy of it: tables are created with the base's rows,
-    and those that have not been created are read from the base.
+    whose number is noted in ``created_with``, and those not yet created are read from the base.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: Catalog | None = None):
         self.spark = spark
         self.root = root
         self.base = base
+        self.created_with: dict[str, int] = {}
 
     def create(self, names: Sequence[str] = TABLE_NAMES) -> None:
         def first_version(name: str) -> None:
+            rows, counter = no_rows(self.spark, name), Observation()
             if self.base:
-                self._write_version(name, _with_year(name, self.base.read(name), self.base))
-            else:
-                self._write_version(name, no_rows(self.spark, name))
+                rows = _with_year(name, self.base.read(name), self.base)
+            self._write_version(name, rows.observe(counter, F.count("*").alias("rows")))
+            self.created_with[name] = counter.get["rows"]
 
         with background(self.spark) as start:
             for name in names if self.base else TABLE_NAMES:
