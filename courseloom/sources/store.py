@@ -1,6 +1,7 @@
 """The catalogue's tables as Parquet folders."""
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -127,11 +128,11 @@ class ParquetStore(Store):
         )
 
     def written_types(self, name: str) -> dict[str, str]:
-        """The type of each column as the table's files state it; nothing if there are no files."""
-        rows = self.read_as_filed(name)
-        if TABLES[name].year_from and rows.isEmpty():
+        """The type of each column as a file of the table states it; nothing if it has no rows."""
+        first = self.read_as_filed(name).select(F.input_file_name()).first()
+        if first is None:
             return {}
-        in_files = dict(self.spark.read.parquet(rows.inputFiles()[0]).dtypes)
+        in_files = dict(self.spark.read.parquet(unquote(first[0])).dtypes)
         return in_files | ({_YEAR: "int"} if TABLES[name].year_from == name else {})
 
     def _read(self, name: str, partitions: Column) -> DataFrame:
