@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from courseloom.llm.corpus import document_key, text_or_empty
 from courseloom.operators.joins import summarize_for_join
-from courseloom.workspace import materialize
+from courseloom.workspace import materialize, materialize_observed
 
 _BLANKS = " \t\r\f\v"
 
+# Line numbers up to this size are sent to the texts. Beyond it, the texts are shuffled to them.
+_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_ROW = 160
+
 
 def _stretch(values: str, left: Column, right: Column) -> Column:
     """The seed's value with those of so many lines to its left and right."""
@@ -151,7 +155,11 @@ def remove_repeated_lines(
     if min_lines < 2:
         raise ValueError("A window has at least two lines.")
     texts = documents.select(document_key().alias("key"), text_or_empty().alias("text"))
-    removals = materialize(_repeated_lines(texts, _Winnowing(min_lines, min_chars)), "removals")
+    repeated = _repeated_lines(texts, _Winnowing(min_lines, min_chars))
+    size = F.zeroifnull(F.sum(_BYTES_PER_ROW + 4 * F.size("removed_lines")))
+    removals, seen = materialize_observed(repeated, "removals", size=size)
+    if seen["size"] <= _BROADCAST_BYTES:
+        removals = F.broadcast(removals)
     edits = texts.join(removals, "key", "left").select(
         "key.doc_id",
         F.split("text", "\n").alias("lines"),
