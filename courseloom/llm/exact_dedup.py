@@ -67,10 +67,9 @@ class ExactDeduplicator:
     def catch_up(self, bytes_per_batch: int | None = None) -> None:
         """Process the files that have arrived since the last call, by this or an earlier run."""
         session = self._stream_session()
-        digest = F.substring(F.unhex(F.sha2(_normalized_text(), 256)), 1, self.digest_bytes)
         identifier = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _locator())
         entries = read_inbox(session, self.source, _DOCUMENTS_DDL, bytes_per_batch).select(
-            digest.alias("digest"), identifier.alias("document"), F.now().alias("seen_at")
+            self._digest(_normalized_text()), identifier.alias("document"), F.now().alias("seen_at")
         )
         ledger = f"{self.folder}/ledger"
         drain(entries.writeStream.option("path", ledger), f"{self.folder}/hashing")
@@ -129,21 +128,29 @@ class ExactDeduplicator:
 
         with filesystem.scratch_folder(self.spark, "byte-check") as scratch:
             hits = materialize(hits.where("locator != original"), "hits", scratch)
-            wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
-            texts = materialize(self._fetch(wanted), "texts", scratch)
-            compared = hits.join(texts, "locator").join(texts.toDF("original", "known"), "original")
+            # Grouping by the bytes compares the copies within each task, and shuffles only one.
+            variants = self._fetch(hits).select("text").distinct()
+            shared = variants.groupBy(self._digest(F.col("text"))).count().where("count > 1")
+            doubtful = hits.join(materialize(shared, "shared", scratch), "digest", "semi")
+            texts = materialize(self._fetch(doubtful), "texts", scratch)
+            known = texts.toDF("original", "known")
+            compared = doubtful.join(texts, "locator").join(known, "original")
             collisions = compared.where("text != known").select("digest", "document", "text")
             collisions.write.options(**filesystem.MARK_COMPLETION).parquet(f"{attempt}/collisions")
 
-    def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """``locator`` and normalized ``text`` of at least the wanted rows of the source."""
+    def _digest(self, text: Column) -> Column:
+        return F.substring(F.unhex(F.sha2(text, 256)), 1, self.digest_bytes).alias("digest")
+
+    def _fetch(self, hits: DataFrame) -> DataFrame:
+        """``locator`` and normalized ``text`` of at least the hits and their originals."""
+        wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
         documents = self.spark.read.schema(_DOCUMENTS_DDL).parquet(self.source)
-        files = wanted.select("locator.file").distinct().take(_NAMED_FILES + 1)
-        if len(files) <= _NAMED_FILES:
-            documents = documents.where(F.col("_metadata.file_path").isin([f for (f,) in files]))
+        per_file = dict(wanted.groupBy("locator.file").count().take(_NAMED_FILES + 1))
         hashes = wanted.select(F.xxhash64("locator").alias("wanted")).distinct()
-        if wanted.count() <= _BROADCAST_LOCATORS:
-            hashes = F.broadcast(hashes)
+        if len(per_file) <= _NAMED_FILES:
+            documents = documents.where(F.col("_metadata.file_path").isin(*per_file))
+            if sum(per_file.values()) <= _BROADCAST_LOCATORS:
+                hashes = F.broadcast(hashes)
         located = documents.select(_locator(), "text")
         found = located.join(hashes, F.xxhash64("locator") == F.col("wanted"), "semi")
         return found.select("locator", _normalized_text().alias("text"))
