@@ -118,6 +118,8 @@ class ExactDeduplicator:
     def _record_batch(self, batch: DataFrame, number: int) -> None:
         """Save a batch's arrivals and state updates, then the hits that fail the byte check."""
         if self._completed(f"{number}-*"):
+            # A replayed batch has been recorded, but must run again for its state to be committed.
+            batch.write.format("noop").mode("append").save()
             return
         attempt = f"{self.folder}/batches/{number}-{uuid.uuid4().hex}"
         batch.write.parquet(f"{attempt}/changes")
