@@ -32,10 +32,12 @@ _COLLISIONS_DDL = f"digest binary, document {_IDENTIFIER}, text string"
 _BROADCAST_LOCATORS = 1_000_000
 _NAMED_FILES = 10_000
 
-# All state stores of an executor share one bounded block cache and write buffer.
+# All state stores of an executor share one bounded block cache and write buffer, and none
+# reserves megabytes of disk before it needs them.
 _BOUNDED_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
