@@ -26,6 +26,15 @@ def read_inbox(
     return reader.parquet(folder)
 
 
+def stream_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A new session for streams that keep their state on disk, in so many partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    for key, value in STATE_SETTINGS.items():
+        session.conf.set(key, spark.conf.get(key, value))
+    return session
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Go on from the saved progress, process all that has arrived, and stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -53,11 +62,8 @@ class Backfill:
 
         # A stream keeps its first number of state partitions for life, and commits each in every
         # batch. Adaptive execution cannot correct that number, so it is fitted to the archive.
-        session = archive.sparkSession.newSession()
-        partitions = max(archive.rdd.getNumPartitions(), session.sparkContext.defaultParallelism)
-        session.conf.set("spark.sql.shuffle.partitions", partitions)
-        for key, value in STATE_SETTINGS.items():
-            session.conf.set(key, archive.sparkSession.conf.get(key, value))
+        cores = archive.sparkSession.sparkContext.defaultParallelism
+        session = stream_session(archive.sparkSession, max(archive.rdd.getNumPartitions(), cores))
         make_folder(session, self._inbox)
         self.stream = read_inbox(session, self._inbox, archive.schema)
 
