@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from courseloom.llm.corpus import text_or_empty
 from courseloom.operators.joins import summarize_for_join
-from courseloom.session import STATE_SETTINGS
 from courseloom.sources import filesystem
-from courseloom.streaming.inbox import drain, read_inbox
+from courseloom.streaming.inbox import drain, read_inbox, stream_session
 from courseloom.workspace import materialize
 
 _DOCUMENTS_DDL = "doc_id bigint, text string"
@@ -32,14 +31,6 @@ _COLLISIONS_DDL = f"digest binary, document {_IDENTIFIER}, text string"
 _BROADCAST_LOCATORS = 1_000_000
 _NAMED_FILES = 10_000
 
-# All state stores of an executor share one bounded block cache and write buffer, and none
-# reserves megabytes of disk before it needs them.
-_BOUNDED_STATE = {
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
-
 
 def _normalized_text() -> Column:
     """Each run of ASCII white space as one space. A lone space is not matched, to save time."""
@@ -68,7 +59,8 @@ class ExactDeduplicator:
 
     def catch_up(self, bytes_per_batch: int | None = None) -> None:
         """Process the files that have arrived since the last call, by this or an earlier run."""
-        session = self._stream_session()
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        session = stream_session(self.spark, partitions)
         identifier = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _locator())
         entries = read_inbox(session, self.source, _DOCUMENTS_DDL, bytes_per_batch).select(
             self._digest(_normalized_text()), identifier.alias("document"), F.now().alias("seen_at")
@@ -109,14 +101,6 @@ class ExactDeduplicator:
             "digest",
         )
 
-    def _stream_session(self) -> SparkSession:
-        session = self.spark.newSession()
-        for key, value in (STATE_SETTINGS | _BOUNDED_STATE).items():
-            session.conf.set(key, self.spark.conf.get(key, value))
-        partitions = "spark.sql.shuffle.partitions"
-        session.conf.set(partitions, self.spark.conf.get(partitions))
-        return session
-
     def _record_batch(self, batch: DataFrame, number: int) -> None:
         """Save a batch's arrivals and state updates, then the hits that fail the byte check."""
         if self._completed(f"{number}-*"):
