@@ -63,8 +63,9 @@ def _mentions(added: Mapping[str, Added], growing: Sequence[str], stored: Catalo
         if name in growing or name in parents
     )
     if sum(added[name].count for name in growing) <= _BROADCAST_ROWS:
+        # Spark would plan a semi join once for each table. A key that is found twice does no harm.
         wanted = F.broadcast(new.select(F.xxhash64(*_KEY).alias("wanted")))
-        known = known.join(wanted, F.xxhash64(*_KEY) == F.col("wanted"), "semi")
+        known = known.join(wanted, F.xxhash64(*_KEY) == F.col("wanted")).drop("wanted")
     return new.union(known)
 
 

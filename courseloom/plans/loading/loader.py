@@ -69,16 +69,24 @@ class Load:
         store.create(self._tables)
         self._first_ids = self._find_first_ids()
 
-    def add(self, incoming: Incoming) -> dict[str, Added]:
-        """Work out, check and append the new rows."""
+    def add(self, incoming: Incoming, quarantine: Quarantine | None = None) -> dict[str, Added]:
+        """Work out, check and append the new rows, and quarantine what could not be used."""
         stored = YearSlice(self._store, incoming.years)
         added = self._plan(incoming, stored)
-        check_new_rows(added, stored)
+        with background(self._store.spark) as start:
+            # Planning keeps all cores busy, but the many small steps that follow it do not.
+            if quarantine:
+                start(quarantine.keep_rejected, incoming.documents)
+                start(quarantine.keep_findings, incoming, self._tables)
+            check_new_rows(added, stored)
+            self._append(added)
+        return added
+
+    def _append(self, added: Mapping[str, Added]) -> None:
         for generation in generations(name for name in added if added[name].count):
             with background(self._store.spark) as start:
                 for name in generation:
                     start(self._store.append, name, added[name].rows)
-        return added
 
     def _find_first_ids(self) -> dict[str, int]:
         """Ids that are only referred to are passed too, or a new row would adopt their orphans."""
@@ -144,9 +152,7 @@ def load_documents(
     with scratch_folder(store.spark, "staging") as scratch, background(store.spark) as start:
         load = start(Load, store, tables, work_folder)
         incoming = stage(with_refusals(documents) if strict else documents, tables, scratch)
-        start(quarantine.keep_rejected, incoming.documents)
-        start(quarantine.keep_findings, incoming, tables)
-        return load.result().add(incoming)
+        return load.result().add(incoming, quarantine)
 
 
 def dry_run(documents: DataFrame, quarantine: Quarantine) -> None:

@@ -1,9 +1,9 @@
 """The catalogue's tables as Parquet folders."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.operators.multisets import union_all
@@ -22,8 +22,12 @@ def _is_link(table: Table) -> bool:
     return table.year_from not in (None, table.name)
 
 
-def _filed_columns(table: Table) -> list[str]:
-    return [*table.columns, _YEAR] if _is_link(table) else table.columns
+def _filed_under(labels: Iterable[str]) -> str:
+    return " OR ".join(f"{_YEAR} <=> {label}" for label in labels)
+
+
+def _where(rows: DataFrame, condition: str | None) -> DataFrame:
+    return rows.where(condition) if condition else rows
 
 
 def _filed(name: str, rows: DataFrame) -> DataFrame:
@@ -78,16 +82,16 @@ class ParquetStore(Store):
                     start(first_version, name)
 
     def read(self, name: str) -> DataFrame:
-        return self._read(name, F.lit(True))
+        return self._read(name, None)
 
     def read_for_years(self, name: str, *years: int) -> DataFrame:
         if TABLES[name].year_from is None:
             return self.read(name)
-        return self._read(name, F.col(_YEAR).isin(*years) | F.col(_YEAR).isNull())
+        return self._read(name, _filed_under([*map("{:d}".format, years), _NO_YEAR]))
 
     def append(self, name: str, rows: DataFrame) -> None:
         for folder, belongs in self._parts(name).items():
-            _writer(name, _filed(name, rows).where(belongs)).mode("append").parquet(folder)
+            _writer(name, _where(_filed(name, rows), belongs)).mode("append").parquet(folder)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Write the rows as the table's next version. Earlier versions stay where they are.
@@ -122,10 +126,8 @@ class ParquetStore(Store):
         """The written table; a yearly one has the ``academic_year`` that a row is filed under."""
         table = TABLES[name]
         ddl = f"{table.ddl}, {_YEAR} int" if _is_link(table) else table.ddl
-        return union_all(
-            self.spark.read.schema(ddl).parquet(folder).where(belongs).select(_filed_columns(table))
-            for folder, belongs in self._parts(name).items()
-        )
+        reader, parts = self.spark.read.schema(ddl), self._parts(name).items()
+        return union_all(_where(reader.parquet(folder), belongs) for folder, belongs in parts)
 
     def written_types(self, name: str) -> dict[str, str]:
         """The type of each column as a file of the table states it; nothing if it has no rows."""
@@ -135,18 +137,18 @@ class ParquetStore(Store):
         in_files = dict(self.spark.read.parquet(unquote(first[0])).dtypes)
         return in_files | ({_YEAR: "int"} if TABLES[name].year_from == name else {})
 
-    def _read(self, name: str, partitions: Column) -> DataFrame:
+    def _read(self, name: str, partitions: str | None) -> DataFrame:
         if self.base and self._current_folder(name) is None:
             return self.base.read(name)
-        return as_table(self.read_as_filed(name).where(partitions), name)
+        return as_table(_where(self.read_as_filed(name), partitions), name)
 
-    def _parts(self, name: str) -> dict[str, str]:
-        """The folders that make up the table, each with the condition for a row to belong there."""
+    def _parts(self, name: str) -> dict[str, str | None]:
+        """The folders that make up the table, each with any condition for a row to belong there."""
         folder = self._existing_folder(name)
         markers = filesystem.glob(self.spark, f"{folder}/_years/*/v[0-9]*/_SUCCESS")
         latest = {marker.split("/")[-3]: marker.removesuffix("/_SUCCESS") for marker in markers}
-        parts = {path: f"{_YEAR} <=> {label}" for label, path in latest.items()}
-        return {folder: f"NOT ({' OR '.join(['false', *parts.values()])})", **parts}
+        years = {path: _filed_under([label]) for label, path in latest.items()}
+        return {folder: f"NOT ({_filed_under(latest)})" if latest else None, **years}
 
     def _write_version(self, name: str, rows: DataFrame, parent: str | None = None) -> None:
         parent = parent or f"{self.root}/{name}"
