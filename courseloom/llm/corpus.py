@@ -39,7 +39,9 @@ def take_documents(documents: DataFrame, chosen: DataFrame, *traits: str) -> Dat
 
     The columns stay as they are. Of the rows of one document, the same one is always taken.
     """
-    rows = documents.select(document_key(*traits).alias("key"), F.struct("*").alias("row"))
+    # With exactly the same type on both sides, the join reuses the window's shuffle of the texts.
+    key = document_key(*traits).cast(chosen.schema["key"].dataType)
+    rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
     deliveries = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
     once = rows.withColumn("delivery", F.row_number().over(deliveries)).where("delivery = 1")
     copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))

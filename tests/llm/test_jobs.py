@@ -6,9 +6,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from courseloom.llm import jobs
+from courseloom.llm import decontamination, jobs, toxicity
+from courseloom.llm.corpus import document_key, read_table, take_documents
 from courseloom.workspace import materialize
 from tests.builders import sorted_rows
 from tests.comparison import assert_same_table, expected
@@ -36,6 +38,22 @@ def test_job_matches_its_statement(spark, odd_corpus_dir, job):
     assert_same_table(job(spark, odd_corpus_dir), expected(odd_corpus_dir, job.__name__))
 
 
+def test_filters_shuffle_no_text_and_choosing_documents_shuffles_it_once(
+    spark, settings, sample_dir, capsys
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.files.maxPartitionBytes": 999})
+    documents, benchmark = (read_table(spark, sample_dir, t) for t in ("documents", "benchmark"))
+    chosen = documents.select(document_key().alias("key"), F.lit(1).alias("copies"))
+    results = [
+        toxicity.drop_toxic(documents, toxicity.ToxicityModel([], [])),
+        decontamination.drop_contaminated(documents, benchmark),
+        take_documents(documents, materialize(chosen, "chosen")),
+    ]
+    plans = [result.explain() or capsys.readouterr().out for result in results]
+    steps = [(plan.count("Exchange"), plan.count("ArrowEvalPython")) for plan in plans]
+    assert steps == [(0, 1), (0, 1), (2, 0)]
+
+
 def run_stages(spark, documents, data_dir):
     """How often each id is in each stage's result."""
     counts = []
