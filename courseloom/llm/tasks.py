@@ -52,7 +52,9 @@ def bounded_ranges(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """A batch in slices of a few megabytes, which bounds what vectorised work on it allocates."""
     sizes = pc.binary_length(texts).to_numpy()
-    return (texts[start:stop] for start, stop in bounded_ranges(sizes, _SLICE_BYTES))
+    for start, stop in bounded_ranges(sizes, _SLICE_BYTES):
+        yield texts[start:stop]
+    pa.default_memory_pool().release_unused()
 
 
 class WordCache:
