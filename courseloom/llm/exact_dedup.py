@@ -37,9 +37,10 @@ def _normalized_text() -> Column:
     return F.regexp_replace(text_or_empty(), r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " ")
 
 
-def _locator() -> Column:
-    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    return F.struct(file.alias("file"), row.alias("row")).alias("locator")
+def _locator(metadata: Column | None = None) -> Column:
+    metadata = F.col("_metadata") if metadata is None else metadata
+    file, row = metadata["file_path"].alias("file"), metadata["row_index"].alias("row")
+    return F.struct(file, row).alias("locator")
 
 
 class ExactDeduplicator:
@@ -79,7 +80,7 @@ class ExactDeduplicator:
         drain(writer, f"{self.folder}/state")
 
     def decisions(self) -> DataFrame:
-        """Per row so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
+        """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``locator``.
 
         Of equal texts exactly one row is kept: that with the smallest id, however late it came. A
         null id comes last, and among repeated rows the first in the files is kept.
@@ -99,8 +100,16 @@ class ExactDeduplicator:
             F.col("group.copies").alias("group_size"),
             (F.col("document") == F.col("group.keeper")).alias("kept"),
             "digest",
+            "document.locator",
         )
 
+    def kept_documents(self) -> DataFrame:
+        """The rows that are kept so far, with all the columns that the source has."""
+        documents = self.spark.read.parquet(self.source)
+        locator = _locator(documents.metadataColumn("_metadata"))
+        rows = documents.select(locator, F.struct("*").alias("row"))
+        return rows.join(self.decisions().where("kept"), "locator", "semi").select("row.*")
+
     def _record_batch(self, batch: DataFrame, number: int) -> None:
         """Save a batch's arrivals and state updates, then the hits that fail the byte check."""
         if self._completed(f"{number}-*"):

@@ -21,7 +21,7 @@ def deliver(spark, settings, tmp_path):
         corpus(spark, rows).write.mode("append").parquet(source)
         deduplicator = ExactDeduplicator(spark, source, str(tmp_path / "work"), digest_bytes)
         deduplicator.catch_up()
-        return sorted_rows(deduplicator.decisions().drop("digest"))
+        return sorted_rows(deduplicator.decisions().drop("digest", "locator"))
 
     return run
 
@@ -42,7 +42,7 @@ def test_a_smaller_id_that_comes_late_takes_over_and_a_replay_changes_nothing(de
     assert deliver([]) == wanted
 
 
-def test_one_of_repeated_rows_is_kept_and_a_null_id_comes_last(deliver):
+def test_one_of_repeated_rows_is_kept_and_a_null_id_comes_last(spark, deliver, tmp_path):
     long = prose(1, 200_000)
     assert deliver([(None, long), (3, long), (3, long), (None, None), (None, "")]) == [
         (None, None, 2, False),
@@ -51,6 +51,8 @@ def test_one_of_repeated_rows_is_kept_and_a_null_id_comes_last(deliver):
         (3, 3, 3, False),
         (3, 3, 3, True),
     ]
+    kept = ExactDeduplicator(spark, f"{tmp_path}/the source", f"{tmp_path}/work").kept_documents()
+    assert sorted_rows(kept, "doc_id", "_metadata") == [(None, "other"), (3, "other")]
 
 
 def test_texts_with_one_digest_are_told_apart_by_their_bytes(deliver, monkeypatch):
