@@ -54,12 +54,12 @@ class Sentences:
         ends = pc.match_substring_regex(encoded.dictionary, r"[.!?]$").to_numpy(False)
         starts = np.append(True, ends[indices])
         starts[line_offsets] = True
+        positions = np.arange(len(starts))
+        starts = (positions - np.maximum.accumulate(positions * starts)) % _LONGEST_SENTENCE == 0
+
         letters = pc.replace_substring_regex(encoded.dictionary, r"[^\pL\pM]+", "")
         vocabulary = _join_spaced_letters(pc.utf8_lower(letters), indices, starts)
-
-        positions = np.arange(len(starts))
-        into_sentence = positions - np.maximum.accumulate(positions * starts)
-        word_offsets = np.flatnonzero(into_sentence % _LONGEST_SENTENCE == 0)
+        word_offsets = np.flatnonzero(starts)
         text_offsets = line_offsets[lines.offsets.to_numpy()]
         return cls(vocabulary, indices, word_offsets, np.searchsorted(word_offsets, text_offsets))
 

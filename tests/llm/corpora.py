@@ -15,7 +15,7 @@ CLASHING_NAMES = """
     digest owner quality weight target delivery col _run _group _metadata
 """.split()
 
-ODD_TEXTS = [None, "", " \t\r\n\f\v", "\n\n", "x", "\x00  ", "İ ẞ Σ 😀 é ́"]
+ODD_TEXTS = [None, "", " \t\r\n\f\v", "\n\n", "x", "\x00\u00a0\u2028", "İ ẞ Σ 😀 e\u0301 \u0301"]
 
 
 def corpus(spark: SparkSession, rows, ddl: str = "doc_id bigint, text string") -> DataFrame:

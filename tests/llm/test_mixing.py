@@ -45,7 +45,7 @@ def test_the_job_meets_its_targets(spark, sample_dir):
 
 
 def test_caps_cascade_and_the_draw_does_not_depend_on_partitioning(spark, settings):
-    counts = {"Z": 2, "a": 500, "b": 9, "￿": 60, "😀": 150, None: 40}
+    counts = {"Z": 2, "a": 500, "b": 9, "\uffff": 60, "😀": 150, None: 40}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(n, prose(n, n % 23), source) for n, source in enumerate(sources)]
     rows += [(-1, None, ""), (-2, " \n", ""), (-3, prose(0, 5000), "a")]

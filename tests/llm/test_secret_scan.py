@@ -40,7 +40,7 @@ def test_the_job_lists_exactly_the_patterns_spans(spark, sample_dir, tmp_path):
     texts = [text for (text,) in sample_rows(sample_dir, "documents", "text")] + ODD_TEXTS
     texts += [
         f"😀 'API_Key' : \"{'ab12' * 6}\", passwd=12345 Secret:123456",
-        "token=token = abcdefgh toKen=abcdefgh ſecret=abcdefgh token\t=abcdefgh",
+        "token=token = abcdefgh to\u212aen=abcdefgh ſecret=abcdefgh token\t=abcdefgh",
         f"AKIA{'Z' * 15} AKIAAKIA{'1' * 24} apikey=AKIA{'Q' * 16} {'f' * 23}",
         f"{prose(1, 200_000)} {'0' * 100_000}",
     ]

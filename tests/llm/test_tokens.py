@@ -22,7 +22,7 @@ from tests.builders import sorted_rows
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, sample_rows
 
 # Pieces that normalizing joins, splits, reorders or takes for white space.
-TRICKY = [*" \t\n\v\x1c\x85 aJİΣ1.'ṣ́̌̈́가Åשּׁ😀"]
+TRICKY = [*" \t\n\v\x1c\x85\u00a0aJİΣ1.'s\u0301\u030c\u0323\u0344\u1100\u1161\u212b\ufb2c😀"]
 TRICKY.append("<|endoftext|>")
 
 
