@@ -28,8 +28,10 @@ def _features(sentences: pa.Array, landmarks: Landmarks, whitening: np.ndarray)
     for first in range(0, len(sentences), _SENTENCES_AT_ONCE):
         some = sentences.slice(first, _SENTENCES_AT_ONCE)
         words, offsets = some.flatten().dictionary_encode(), some.offsets.to_numpy()
-        per_word = landmarks.project(words.dictionary, whitening)[words.indices.to_numpy()]
-        features[first : first + len(some)] = np.add.reduceat(per_word, offsets[:-1] - offsets[0])
+        per_word = landmarks.kernel(words.dictionary).astype(whitening.dtype)
+        by_sentence = np.split(words.indices.to_numpy(), offsets[1:-1] - offsets[0])
+        sums = np.array([per_word[indices].sum(axis=0) for indices in by_sentence])
+        features[first : first + len(some)] = sums @ whitening
     return features
 
 
@@ -42,11 +44,15 @@ def _solve(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
     def loss(weights: np.ndarray) -> float:
         return np.sum(slack(weights) ** 2) + _REGULARIZATION * weights @ weights
 
-    weights = np.zeros(features.shape[1])
+    weights, support = np.zeros(features.shape[1]), np.zeros(len(features), bool)
+    curvature = _REGULARIZATION * np.eye(len(weights))
     for _ in range(_MOST_NEWTON_STEPS):
         slacks, before = slack(weights), loss(weights)
-        support = features[slacks > 0]
-        curvature = support.T @ support + _REGULARIZATION * np.eye(len(weights))
+        # Only the sentences that have crossed their margin change the curvature.
+        crossed, support = np.flatnonzero(support != (slacks > 0)), slacks > 0
+        for some in np.array_split(crossed, len(crossed) // _SENTENCES_AT_ONCE + 1):
+            rows = features[some].astype(float)
+            curvature += (rows.T * np.where(support[some], 1, -1)) @ rows
         descent = (signs * slacks).astype(features.dtype) @ features - _REGULARIZATION * weights
         step = np.linalg.solve(curvature, descent)
         weights = min((weights + size * step for size in (1, 0.5, 0.25, 0.1, 0.01, 0)), key=loss)

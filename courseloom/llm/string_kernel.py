@@ -70,20 +70,27 @@ class Landmarks:
         known, counts = np.unique(subsequences, return_counts=True)
         self._known, self._offsets = np.append(known, np.iinfo(np.int64).max), offsets_of(counts)
 
-    def project(self, words: pa.Array, onto: np.ndarray) -> np.ndarray:
-        """``K(words, landmarks) @ onto``, without ever holding all of the kernel matrix."""
-        projected = np.zeros((len(words), *onto.shape[1:]), onto.dtype)
+    def kernel(self, words: pa.Array) -> np.ndarray:
+        """``K(words, landmarks)``."""
+        matrix = np.zeros((len(words), len(self.words)))
         for indices, texts in _of_equal_length(words):
-            projected[indices] = self._kernel(texts).astype(onto.dtype, copy=False) @ onto
+            matrix[indices] = self._kernel_rows(texts)
+        return matrix
+
+    def project(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
+        """``K(words, landmarks) @ coefficients``, without ever holding all of the matrix."""
+        projected = np.zeros(len(words))
+        for indices, texts in _of_equal_length(words):
+            projected[indices] = self._kernel_rows(texts) @ coefficients
         return projected
 
     def whitening(self) -> np.ndarray:
-        """The matrix to project words onto for features whose products approximate the kernel."""
-        values, vectors = np.linalg.eigh(self.project(self.words, np.eye(len(self.words))))
+        """What turns kernel rows into features whose products approximate the kernel."""
+        values, vectors = np.linalg.eigh(self.kernel(self.words))
         stable = values > 1e-6
         return vectors[:, stable] / np.sqrt(values[stable])
 
-    def _kernel(self, texts: np.ndarray) -> np.ndarray:
+    def _kernel_rows(self, texts: np.ndarray) -> np.ndarray:
         rows, subsequences, weights = _subsequences(texts)
         slots = np.searchsorted(self._known, subsequences)
         shared = np.flatnonzero(self._known[slots] == subsequences)

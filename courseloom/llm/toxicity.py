@@ -43,7 +43,7 @@ _SHARE_OF_USUAL_GUILT = 0.6
 
 
 def _word_scores(landmarks: list[str], coefficients: list[float]) -> WordCache:
-    project = partial(Landmarks(landmarks).project, onto=np.array(coefficients, float))
+    project = partial(Landmarks(landmarks).project, coefficients=np.array(coefficients, float))
     return WordCache(lambda words: pa.array(project(words)))
 
 

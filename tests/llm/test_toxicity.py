@@ -45,8 +45,9 @@ def test_the_kernel_is_as_defined_and_exact_against_its_landmarks():
     chosen = ["idiot", "a", "aaaa", "banana", "čudo", "𝒜𝒜b"]
     words, landmarks = pa.array([*chosen, "idiiot", "ananas", "zz"]), Landmarks(chosen)
     wanted = [[kernel_by_definition(word, other) for other in chosen] for word in words.to_pylist()]
-    assert np.allclose(landmarks.project(words, np.eye(len(chosen))), wanted)
-    features = landmarks.project(words, landmarks.whitening())
+    assert np.allclose(landmarks.kernel(words), wanted)
+    assert np.allclose(landmarks.project(words, np.arange(6)), wanted @ np.arange(6))
+    features = landmarks.kernel(words) @ landmarks.whitening()
     assert np.allclose(features @ features[: len(chosen)].T, wanted)
 
 
