@@ -25,7 +25,7 @@ from courseloom.llm.sentences import Sentences
 from courseloom.llm.string_kernel import Landmarks
 from courseloom.llm.tasks import WordCache, per_worker, text_slices
 from courseloom.operators.joins import summarize_for_join
-from courseloom.workspace import materialize
+from courseloom.workspace import materialize, materialize_observed
 
 THRESHOLD = 0.5
 
@@ -36,6 +36,8 @@ _STEEPNESS = 3.0
 _STEM_LETTERS = 5
 # Evidence is discounted as if every word had been seen in so many more clean documents.
 _DOUBT = 3
+# By so much must a word's log-odds exceed those of any word, which depend on the sample's balance.
+_GUILT_ABOVE_CHANCE = 1.0
 # A toxic text is blamed on a few words only, or one with many near copies would taint all its
 # rare words. They need this share of the log-odds by which nine in ten toxic texts are explained.
 _WORDS_BLAMED = 3
@@ -111,9 +113,11 @@ def _guilt(uses: DataFrame) -> DataFrame:
 def _blamed_words(sentences: DataFrame) -> DataFrame:
     """Each toxic ``example`` with each ``word`` that its label is put down to."""
     uses = sentences.select("example", "toxic", F.explode("words").alias("word")).distinct()
-    uses = materialize(uses.where("word != ''"), "word-uses")
+    odds = (F.count_if("toxic") + 1) / (F.count_if(~F.col("toxic")) + 1)
+    uses, seen = materialize_observed(uses.where("word != ''"), "word-uses", chance=F.log(odds))
+    guilty = _guilt(uses).where(F.col("guilt") > max(0, seen["chance"] + _GUILT_ABOVE_CHANCE))
     guiltiest = Window.partitionBy("example").orderBy(F.desc("guilt"), "word")
-    ranked = uses.where("toxic").join(_guilt(uses).where("guilt > 0"), "word")
+    ranked = uses.where("toxic").join(guilty, "word")
     ranked = ranked.withColumn("rank", F.row_number().over(guiltiest))
     accused = materialize(ranked.where(F.col("rank") <= _WORDS_BLAMED), "accused")
     (usual,) = accused.where("rank = 1").agg(F.percentile("guilt", 0.1)).first()
@@ -150,8 +154,9 @@ def train_toxicity(
     if not suspects or all_clean.isEmpty():
         return ToxicityModel([], [])
 
-    witnesses = sentences.where("toxic").join(blamed.where(F.col("word").isin(suspects)), "example")
-    by_word = witnesses.where(F.array_contains("words", F.col("word"))).groupBy("example", "word")
+    suspect = F.explode(F.array_intersect("words", F.lit(suspects)))
+    witnesses = sentences.where("toxic").withColumn("word", suspect)
+    by_word = witnesses.join(blamed, blamed.columns, "semi").groupBy(blamed.columns)
     toxic = _collect(by_word.agg(F.min("words").alias("words")).select("words").distinct())
 
     spark = documents.sparkSession
