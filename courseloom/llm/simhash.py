@@ -87,20 +87,18 @@ def _tiles(fingerprints: DataFrame, radius: int, strip_size: int) -> DataFrame:
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / strip_size).alias("strips"))
     crowded = materialize(sizes.where("strips > 1"), "crowded")
 
-    strips = F.coalesce("strips", F.lit(1))
-    placed = entries.join(crowded, "bucket", "left").select(
-        "bucket",
-        "fingerprint",
-        F.pmod(F.xxhash64("fingerprint"), strips).alias("own"),
-        F.explode(F.sequence(F.lit(0), strips - 1)).alias("other"),
-    )
-    is_left = F.col("own") <= F.col("other")
-    tiles = placed.groupBy("bucket", F.least("own", "other"), F.greatest("own", "other")).agg(
-        F.collect_list(F.when(is_left, F.col("fingerprint"))).alias("left"),
-        F.collect_list(F.when(~is_left, F.col("fingerprint"))).alias("right"),
-    )
-    tiles = tiles.select(F.concat("left", "right").alias("members"), F.size("left").alias("n_left"))
-    return tiles.where(F.size("members") > 1)
+    own = F.pmod(F.xxhash64("fingerprint"), "strips").alias("own")
+    placed = entries.join(crowded, "bucket", "left").fillna(1, ["strips"])
+    members = {"all": F.collect_list("fingerprint")}
+    strips = summarize_for_join(placed.select("*", own), ["bucket", "strips", "own"], **members)
+    within = strips.where(F.size("all") > 1).select("all", F.size("all"))
+
+    other = F.explode(F.array_remove(F.sequence(F.lit(0), F.col("strips") - 1), F.col("own")))
+    copies = strips.where("strips > 1").withColumn("other", other)
+    pairs = copies.groupBy("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    both = pairs.agg(F.collect_list("all").alias("both"))
+    across = both.select(F.flatten("both"), F.size(F.get("both", 0)))
+    return within.union(across).toDF("members", "n_left")
 
 
 def _spanning_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
