@@ -14,7 +14,7 @@ from courseloom.sources.catalog import Catalog
 _KEY = ("table_no", "first", "second")
 
 # The keys of so many new rows are broadcast, and then no other stored key is shuffled.
-_BROADCAST_ROWS = 200_000
+_BROADCAST_ROWS = 50_000
 
 
 class IntegrityError(Exception):

@@ -30,6 +30,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan after every stage, for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
+    # Every hash table and sorter takes at least one page, of up to 64 MB by default.
+    "spark.buffer.pageSize": "4m",
 }
 
 
