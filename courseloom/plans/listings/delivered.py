@@ -86,7 +86,7 @@ def programme_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the values that a load would take for each course and year."""
     placements = _placements(spark, data_dir, *shape.COURSE_VALUES)
-    return rules.course_rows(rules.first_placements(placements))
+    return rules.course_rows(rules.first_placements(placements)).drop("doc_seq")
 
 
 def first_mandatory_placements(spark: SparkSession, data_dir: str) -> DataFrame:
