@@ -4,6 +4,9 @@ After Lodhi et al., "Text classification using string kernels" (JMLR 2002), and
 "Using the Nyström method to speed up kernel machines" (NIPS 2000). Two words are alike if they
 share subsequences of three characters, their ends counting as characters. Each character that a
 subsequence skips discounts it, so "idiot" is still close to "idiiot" and "iddiot".
+
+Short subsequences alone hardly tell "idixot" from an innocent neighbour such as "idiom". So each
+landmark is one more subsequence, shared by the words that hold all its letters from end to end.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,17 +21,18 @@ from courseloom.llm.tasks import offsets_of, ranges_of
 DECAY = 0.7
 DEGREE = 3
 
+# A whole landmark is seldom spelt out by chance, so its gaps are discounted less.
+WHOLE_DECAY = 0.9
+
 # A subsequence that skips more than this weighs too little to be worth counting.
 MOST_SKIPPED = 2
 
 _WORDS_AT_ONCE = 256
 
 
-def _subsequences(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _subsequences(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The unit feature vectors of words of one length, as row, subsequence and weight."""
-    marked = "<" + "><".join(words) + ">"
-    codes = np.frombuffer(marked.encode("utf-32-le"), "<u4").reshape(len(words), -1)
-    codes, width = codes.astype(np.int64), codes.shape[1]
+    width = codes.shape[1]
 
     # Three code points of 20 bits each, then the number skipped, so that one sort groups them.
     keys = [
@@ -47,12 +51,49 @@ def _subsequences(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _of_equal_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The indices and texts of a few equally long words at a time. Empty words are left out."""
+    """A few equally long words at a time: their indices, and their code points between two marks.
+
+    Empty words are left out.
+    """
     lengths = pc.utf8_length(words).to_numpy()
     for length in np.unique(lengths[lengths > 0]):
         alike = np.flatnonzero(lengths == length)
         for some in np.split(alike, range(_WORDS_AT_ONCE, len(alike), _WORDS_AT_ONCE)):
-            yield some, words.take(some).to_numpy(zero_copy_only=False)
+            marked = "<" + "><".join(words.take(some).to_numpy(zero_copy_only=False)) + ">"
+            codes = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.int64)
+            yield some, codes.reshape(len(some), -1)
+
+
+class _WholeWords:
+    """Finds some words inside others that have the same ends and a few more letters."""
+
+    def __init__(self, words: pa.Array):
+        self._lengths = pc.utf8_length(words).to_numpy()
+        self._codes = np.zeros((len(words), self._lengths.max(initial=0) + 2), np.int64)
+        ends = np.zeros(len(words), np.int64)
+        for indices, codes in _of_equal_length(words):
+            self._codes[indices, : codes.shape[1]], ends[indices] = codes, self._ends_of(codes)
+        self._by_ends, self._ends = np.argsort(ends, kind="stable"), np.sort(ends)
+
+    @staticmethod
+    def _ends_of(codes: np.ndarray) -> np.ndarray:
+        return codes[:, 1] << 32 | codes[:, -2]
+
+    def inside(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For words of one length: the row, the word that it holds, and the weight of that."""
+        ends = self._ends_of(codes)
+        starts = np.searchsorted(self._ends, ends)
+        counts = np.searchsorted(self._ends, ends, "right") - starts
+        rows, held = np.arange(len(codes)).repeat(counts), self._by_ends[ranges_of(starts, counts)]
+        skipped = codes.shape[1] - 2 - self._lengths[held]
+        fitting = (skipped >= 0) & (skipped <= MOST_SKIPPED)
+        rows, held, skipped = rows[fitting], held[fitting], skipped[fitting]
+
+        awaited = np.ones(len(held), np.int64)
+        for letters in codes[rows, 1:-1].T:
+            awaited += letters == self._codes[held, awaited]
+        complete = awaited > self._lengths[held]
+        return rows[complete], held[complete], WHOLE_DECAY ** skipped[complete]
 
 
 class Landmarks:
@@ -61,8 +102,8 @@ class Landmarks:
     def __init__(self, words: Sequence[str]):
         self.words = pa.array(words, pa.string())
         parts = [(np.zeros(0, np.int64),) * 3]
-        for indices, texts in _of_equal_length(self.words):
-            rows, subsequences, weights = _subsequences(texts)
+        for indices, codes in _of_equal_length(self.words):
+            rows, subsequences, weights = _subsequences(codes)
             parts.append((indices[rows], subsequences, weights))
         owners, subsequences, weights = map(np.concatenate, zip(*parts))
         order = np.argsort(subsequences, kind="stable")
@@ -70,18 +111,23 @@ class Landmarks:
         known, counts = np.unique(subsequences, return_counts=True)
         self._known, self._offsets = np.append(known, np.iinfo(np.int64).max), offsets_of(counts)
 
+        self._whole, self._held_by = _WholeWords(self.words), np.zeros((len(words), len(words)))
+        for indices, codes in _of_equal_length(self.words):
+            rows, held, weights = self._whole.inside(codes)
+            self._held_by[held, indices[rows]] = weights
+
     def kernel(self, words: pa.Array) -> np.ndarray:
         """``K(words, landmarks)``."""
         matrix = np.zeros((len(words), len(self.words)))
-        for indices, texts in _of_equal_length(words):
-            matrix[indices] = self._kernel_rows(texts)
+        for indices, codes in _of_equal_length(words):
+            matrix[indices] = self._kernel_rows(codes)
         return matrix
 
     def project(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         """``K(words, landmarks) @ coefficients``, without ever holding all of the matrix."""
         projected = np.zeros(len(words))
-        for indices, texts in _of_equal_length(words):
-            projected[indices] = self._kernel_rows(texts) @ coefficients
+        for indices, codes in _of_equal_length(words):
+            projected[indices] = self._kernel_rows(codes) @ coefficients
         return projected
 
     def whitening(self) -> np.ndarray:
@@ -90,8 +136,14 @@ class Landmarks:
         stable = values > 1e-6
         return vectors[:, stable] / np.sqrt(values[stable])
 
-    def _kernel_rows(self, texts: np.ndarray) -> np.ndarray:
-        rows, subsequences, weights = _subsequences(texts)
+    def _kernel_rows(self, codes: np.ndarray) -> np.ndarray:
+        matrix = self._short_subsequence_rows(codes)
+        for row, held, weight in zip(*self._whole.inside(codes)):
+            matrix[row] += weight * self._held_by[held]
+        return matrix
+
+    def _short_subsequence_rows(self, codes: np.ndarray) -> np.ndarray:
+        rows, subsequences, weights = _subsequences(codes)
         slots = np.searchsorted(self._known, subsequences)
         shared = np.flatnonzero(self._known[slots] == subsequences)
         starts = self._offsets[slots[shared]]
@@ -100,8 +152,8 @@ class Landmarks:
 
         cells = for_each(rows[shared] * len(self.words)) + self._owners[postings]
         products = for_each(weights[shared]) * self._weights[postings]
-        cosines = np.bincount(cells, products, len(texts) * len(self.words))
+        cosines = np.bincount(cells, products, len(codes) * len(self.words))
         powered = cosines.astype(float)
         for _ in range(DEGREE - 1):
             powered *= cosines
-        return powered.reshape(len(texts), len(self.words))
+        return powered.reshape(len(codes), len(self.words))

@@ -1,6 +1,7 @@
 """The kernel against its definition, and the model on held-out labels. The insults are made up."""
 
 import math
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 from courseloom.llm import jobs, toxicity
 from courseloom.llm.corpus import read_table
 from courseloom.llm.sentences import Sentences
-from courseloom.llm.string_kernel import DECAY, DEGREE, MOST_SKIPPED, Landmarks
+from courseloom.llm.string_kernel import DECAY, DEGREE, MOST_SKIPPED, WHOLE_DECAY, Landmarks
 from tests.builders import sorted_rows, table
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
 
-def kernel_by_definition(one, other):
+def kernel_by_definition(one, other, landmarks):
     def features(word):
         marked, weights = f"<{word}>", Counter()
         for places in combinations(range(len(marked)), 3):
@@ -25,9 +26,14 @@ def kernel_by_definition(one, other):
                 weights["".join(marked[place] for place in places)] += DECAY**skipped
         return weights
 
+    def holding(word, landmark):
+        skipped, held = len(word) - len(landmark), re.fullmatch(".*".join(landmark), word)
+        return WHOLE_DECAY**skipped if held and skipped <= MOST_SKIPPED else 0
+
+    whole = sum(holding(one, landmark) * holding(other, landmark) for landmark in landmarks)
     one, other = features(one), features(other)
     product = sum(weight * other[subsequence] for subsequence, weight in one.items())
-    return (product / math.hypot(*one.values()) / math.hypot(*other.values())) ** DEGREE
+    return whole + (product / math.hypot(*one.values()) / math.hypot(*other.values())) ** DEGREE
 
 
 @pytest.fixture(scope="module")
@@ -42,11 +48,12 @@ def predictions(spark, model, texts):
 
 
 def test_the_kernel_is_as_defined_and_exact_against_its_landmarks():
-    chosen = ["idiot", "a", "aaaa", "banana", "čudo", "𝒜𝒜b"]
-    words, landmarks = pa.array([*chosen, "idiiot", "ananas", "zz"]), Landmarks(chosen)
-    wanted = [[kernel_by_definition(word, other) for other in chosen] for word in words.to_pylist()]
+    chosen = ["idiot", "idot", "a", "aaaa", "banana", "čudo", "𝒜𝒜b"]
+    asked = [*chosen, "idiiot", "ixdiozt", "ixdxioxt", "iodit", "aaaaa", "𝒜č𝒜b", "ananas", "zz"]
+    words, landmarks = pa.array(asked), Landmarks(chosen)
+    wanted = [[kernel_by_definition(word, other, chosen) for other in chosen] for word in asked]
     assert np.allclose(landmarks.kernel(words), wanted)
-    assert np.allclose(landmarks.project(words, np.arange(6)), wanted @ np.arange(6))
+    assert np.allclose(landmarks.project(words, np.arange(7)), wanted @ np.arange(7))
     features = landmarks.kernel(words) @ landmarks.whitening()
     assert np.allclose(features @ features[: len(chosen)].T, wanted)
 
@@ -81,6 +88,14 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     assert predictions(spark, model, texts) == [1] * 7 + [0] * (1 + len(ODD_TEXTS))
 
 
+def test_any_letter_put_into_an_insult_is_seen_through(spark, model):
+    insults = ["idiot", "loser", "stupid", "worthless"]
+    gaps = [(word[:gap], word[gap:]) for word in insults for gap in range(1, len(word))]
+    padded = [f"you {letter.join(halves)}" for halves in gaps for letter in "xeé"]
+    assert set(predictions(spark, model, padded)) == {1}
+    assert set(predictions(spark, model, ["idiom", "closer", "lower", "studio", "moon"])) == {0}
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1), (None, 0), (3, None)]])
 def test_without_both_labels_nothing_is_toxic(spark, labels):
     documents = corpus(spark, [(1, "vile a"), (2, "vile b"), (2, "vile b"), (3, None), (None, "x")])
