@@ -9,14 +9,12 @@ then no longer begins with the one before. That one becomes a training example o
 turn is learned once, in the very context in which a model would produce it.
 """
 
-from collections.abc import Callable, Collection, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Collection, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
 
 from courseloom.llm.chat_template import Turn, render_chatml
 from courseloom.llm.corpus import text_or_empty
@@ -26,7 +24,6 @@ from courseloom.workspace import materialize
 Template = Callable[[Sequence[Turn]], str]
 
 _STAND_INS = ("x", "y")
-_SEGMENTS_AT_ONCE = 100
 
 _OFFSETS = dict.fromkeys(["start", "end", "text_start", "text_end"], pa.int64())
 _SPAN = pa.struct({"role": pa.string(), **_OFFSETS, "loss": pa.bool_()})
@@ -76,7 +73,7 @@ def render_incrementally(
 
 
 def _segments(conversations: DataFrame, segment_turns: int) -> DataFrame:
-    """``conv_id``, ``segment`` and its sorted ``turns``. Only long conversations are numbered."""
+    """``conv_id``, ``cut``, ``segment`` and its sorted ``turns``. Only those cut are numbered."""
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
@@ -87,29 +84,28 @@ def _segments(conversations: DataFrame, segment_turns: int) -> DataFrame:
     sizes = turns.groupBy("conversation").count()
     long = materialize(sizes.where(F.col("count") > segment_turns), "long-conversations")
 
-    placed = turns.join(long, "conversation", "anti").withColumn("segment", F.lit(0).cast("bigint"))
+    whole = {"cut": F.lit(False), "segment": F.lit(0).cast("bigint")}
+    placed = turns.join(long, "conversation", "anti").withColumns(whole)
     if not long.isEmpty():
         crowded = turns.join(long, "conversation", "semi")
         crowded = materialize(crowded.withColumn("row", F.monotonically_increasing_id()), "turns")
         numbered = number_rows_per(crowded, ["conversation"], ["turn", "row"], "number")
         segment = F.expr(f"(number - 1) div {segment_turns}")
-        placed = placed.union(numbered.select("conversation", "turn", segment))
-    by_segment = placed.groupBy(F.col("conversation.conv_id").alias("conv_id"), "segment")
+        placed = placed.union(numbered.select("conversation", "turn", F.lit(True), segment))
+    by_segment = placed.groupBy(F.col("conversation.conv_id").alias("conv_id"), "cut", "segment")
     return by_segment.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
 
-def _render_segments(
-    batches: Iterator[pa.RecordBatch], render: Callable[[list[Turn]], list[dict]]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), _SEGMENTS_AT_ONCE):
-            segments = batch.slice(first, _SEGMENTS_AT_ONCE)
-            examples = [
-                render([Turn(turn["role"], turn["text"]) for turn in turns])
-                for turns in segments["turns"].to_pylist()
-            ]
-            keys = segments.drop_columns("turns")
-            yield keys.append_column("examples", pa.array(examples, _EXAMPLES))
+def _examples(turns: Column, template: Template, loss_roles: Collection[str]) -> Column:
+    """As a column expression, so that filters on the segments are applied before any rendering."""
+
+    @F.arrow_udf(from_arrow_type(_EXAMPLES))
+    def render(segments: pa.Array) -> pa.Array:
+        talks = ([Turn(turn["role"], turn["text"]) for turn in row.as_py()] for row in segments)
+        examples = (render_incrementally(talk, template, loss_roles) for talk in talks)
+        return pa.array(examples, _EXAMPLES)
+
+    return render(turns)
 
 
 def format_conversations(
@@ -118,22 +114,21 @@ def format_conversations(
     loss_roles: Collection[str] = ("assistant",),
     segment_turns: int = 128,
 ) -> DataFrame:
-    """Per training example: ``conv_id``, ``segment``, ``example``, the formatted ``text``, its
-    ``spans``, and ``rewrites_history``.
+    """Per training example: ``conv_id``, ``cut``, ``segment``, ``example``, the formatted ``text``,
+    its ``spans``, and ``rewrites_history``.
 
     ``conversations`` has a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Each row has
     exactly one span, in code points: the turn from ``start`` to before ``end``, its text from
     ``text_start`` to before ``text_end``, and ``loss`` if its role is one of the ``loss_roles``.
 
-    A conversation of more than ``segment_turns`` is cut into segments that are rendered on their
-    own. That loses no turn, and bounds a task's memory and the cost of rendering every prefix.
+    A conversation of more than ``segment_turns`` is ``cut`` into segments that are rendered on
+    their own. That loses no turn, and bounds a task's memory and the cost of rendering prefixes.
+    The examples of a segment come out side by side, in order.
+
     Rows go by ``turn``, null last, then by role and text; repeated rows are all rendered. A null
     role or text is empty, and rows with a null ``conv_id`` are one conversation.
     """
+    examples = F.posexplode(_examples(F.col("turns"), template, loss_roles))
     segments = _segments(conversations, segment_turns)
-    render = partial(render_incrementally, template=template, loss_roles=loss_roles)
-    keys = segments.drop("turns").schema.fields
-    schema = StructType(list(keys)).add("examples", from_arrow_type(_EXAMPLES))
-    rendered = segments.mapInArrow(partial(_render_segments, render=render), schema)
-    examples = rendered.select("*", F.posexplode("examples").alias("example", "content"))
-    return examples.select("conv_id", "segment", "example", "content.*")
+    rendered = segments.select("*", examples.alias("example", "content"))
+    return rendered.select("conv_id", "cut", "segment", "example", "content.*")

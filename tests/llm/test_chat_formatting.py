@@ -79,3 +79,14 @@ def test_a_long_conversation_is_cut_into_segments_that_lose_no_turn(spark):
     found = sorted_rows(formatted, "conv_id", "segment", "text")
     assert [row[:2] for row in found] == [*[(7, segment) for segment in range(10)], (8, 0)]
     assert "".join(text for *_, text in found) == render_chatml([row[2:] for row in rows])
+
+
+def test_conversations_that_a_later_filter_rejects_are_never_rendered(spark):
+    def refusing_long_ones(turns):
+        if any(turn.text == "long" for turn in turns):
+            raise ValueError(turns)
+        return render_chatml(turns)
+
+    rows = [(7, n, "user", "long") for n in range(3)] + [(8, 0, "user", "short")]
+    formatted = format_conversations(corpus(spark, rows, DDL), refusing_long_ones, segment_turns=2)
+    assert sorted_rows(formatted.where("NOT cut"), "conv_id", "segment") == [(8, 0)]
