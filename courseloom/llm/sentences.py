@@ -18,7 +18,10 @@ _FEWEST_SPACED_LETTERS = 4
 
 
 def _join_spaced_letters(vocabulary: pa.Array, indices: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """Let the first of each row of single letters point to their word, in a longer vocabulary."""
+    """Let the first of each row of single letters point to their word, in a longer vocabulary.
+
+    The first may be a word itself, as in "a l o s e r", so the second points to the rest.
+    """
     single = (pc.utf8_length(vocabulary).to_numpy() == 1)[indices]
     goes_on = single[1:] & single[:-1] & ~starts[1:-1]
     firsts, lasts = np.flatnonzero(np.diff(goes_on, prepend=False, append=False)).reshape(-1, 2).T
@@ -26,8 +29,8 @@ def _join_spaced_letters(vocabulary: pa.Array, indices: np.ndarray, starts: np.n
     firsts, sizes = firsts[spaced], (lasts - firsts + 1)[spaced]
     letters = vocabulary.take(indices[ranges_of(firsts, sizes)])
     joined = pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), letters), "")
-    indices[firsts] = len(vocabulary) + np.arange(len(firsts))
-    return pa.concat_arrays([vocabulary, joined])
+    indices[np.append(firsts, firsts + 1)] = len(vocabulary) + np.arange(2 * len(firsts))
+    return pa.concat_arrays([vocabulary, joined, pc.utf8_slice_codeunits(joined, 1)])
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ share subsequences of three characters, their ends counting as characters. Each
 subsequence skips discounts it, so "idiot" is still close to "idiiot" and "iddiot".
 
 Short subsequences alone hardly tell "idixot" from an innocent neighbour such as "idiom". So each
-landmark is one more subsequence, shared by the words that hold all its letters from end to end.
+landmark is one more subsequence, shared by the words that start with it if gaps are allowed.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,6 +28,7 @@ WHOLE_DECAY = 0.9
 MOST_SKIPPED = 2
 
 _WORDS_AT_ONCE = 256
+_LENGTHS_PER_LETTER = 2**32
 
 
 def _subsequences(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,35 +66,30 @@ def _of_equal_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 class _WholeWords:
-    """Finds some words inside others that have the same ends and a few more letters."""
+    """Finds some words inside others that have the same first letter and a few more letters."""
 
     def __init__(self, words: pa.Array):
         self._lengths = pc.utf8_length(words).to_numpy()
         self._codes = np.zeros((len(words), self._lengths.max(initial=0) + 2), np.int64)
-        ends = np.zeros(len(words), np.int64)
         for indices, codes in _of_equal_length(words):
-            self._codes[indices, : codes.shape[1]], ends[indices] = codes, self._ends_of(codes)
-        self._by_ends, self._ends = np.argsort(ends, kind="stable"), np.sort(ends)
-
-    @staticmethod
-    def _ends_of(codes: np.ndarray) -> np.ndarray:
-        return codes[:, 1] << 32 | codes[:, -2]
+            self._codes[indices, : codes.shape[1]] = codes
+        shapes = self._codes[:, 1] * _LENGTHS_PER_LETTER + self._lengths
+        self._order, self._shapes = np.argsort(shapes, kind="stable"), np.sort(shapes)
 
     def inside(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For words of one length: the row, the word that it holds, and the weight of that."""
-        ends = self._ends_of(codes)
-        starts = np.searchsorted(self._ends, ends)
-        counts = np.searchsorted(self._ends, ends, "right") - starts
-        rows, held = np.arange(len(codes)).repeat(counts), self._by_ends[ranges_of(starts, counts)]
-        skipped = codes.shape[1] - 2 - self._lengths[held]
-        fitting = (skipped >= 0) & (skipped <= MOST_SKIPPED)
-        rows, held, skipped = rows[fitting], held[fitting], skipped[fitting]
+        length = codes.shape[1] - 2
+        shapes = codes[:, 1] * _LENGTHS_PER_LETTER + length
+        starts = np.searchsorted(self._shapes, shapes - MOST_SKIPPED)
+        counts = np.searchsorted(self._shapes, shapes, "right") - starts
+        rows, held = np.arange(len(codes)).repeat(counts), self._order[ranges_of(starts, counts)]
 
         awaited = np.ones(len(held), np.int64)
         for letters in codes[rows, 1:-1].T:
             awaited += letters == self._codes[held, awaited]
         complete = awaited > self._lengths[held]
-        return rows[complete], held[complete], WHOLE_DECAY ** skipped[complete]
+        rows, held = rows[complete], held[complete]
+        return rows, held, WHOLE_DECAY ** (length - self._lengths[held])
 
 
 class Landmarks:

@@ -62,7 +62,7 @@ def test_sentences_undo_disguises_and_leave_nothing_out():
     texts = ["", "You I.d.i.o.t! f o o l\nÉ 42", "x" * 50 + " ab" * 23]
     assert Sentences.of(pa.array(["skipped", *texts])[1:]).nested().to_pylist() == [
         [[""]],
-        [["you", "idiot"], ["fool", "o", "o", "l"], ["é", ""]],
+        [["you", "idiot"], ["fool", "ool", "o", "l"], ["é", ""]],
         [["x" * 40, "x" * 10, *["ab"] * 22], ["ab"]],
     ]
 
@@ -92,7 +92,7 @@ def test_any_letter_put_into_an_insult_is_seen_through(spark, model):
     insults = ["idiot", "loser", "stupid", "worthless"]
     gaps = [(word[:gap], word[gap:]) for word in insults for gap in range(1, len(word))]
     padded = [f"you {letter.join(halves)}" for halves in gaps for letter in "xeé"]
-    assert set(predictions(spark, model, padded)) == {1}
+    assert set(predictions(spark, model, [*padded, "idiots", "losers", "a l o s e r"])) == {1}
     assert set(predictions(spark, model, ["idiom", "closer", "lower", "studio", "moon"])) == {0}
 
 
