@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courseloom.operators.multisets import union_all
+from courseloom.workspace import materialize
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of a corpus folder's tables: documents, labels, benchmark or conversations."""
@@ -13,6 +16,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def single_spaced() -> Column:
+    """Each run of ASCII white space as one space. A lone space is not matched, to save time."""
+    return F.regexp_replace(text_or_empty(), r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " ")
+
+
 def document_key(*traits: str) -> Column:
     """A small, never null value that identifies a document and sorts by ``doc_id``.
 
@@ -34,6 +42,26 @@ def spread(documents: DataFrame) -> DataFrame:
     return documents.repartition(cores, document_key())
 
 
+def labelled_texts(
+    documents: DataFrame, labels: DataFrame, label: str, most: int, per_label: bool = False
+) -> DataFrame:
+    """The distinct pairs of ``text`` and boolean ``label`` of at most so many labelled ids.
+
+    The ids are chosen by hash, so reruns agree. Null labels and ids are ignored, and an id with
+    several labels is true if any of them is.
+    """
+    verdicts = labels.where("doc_id IS NOT NULL").groupBy("doc_id")
+    verdicts = verdicts.agg(F.max(F.col(label).cast("boolean")).alias("label")).dropna()
+    known = verdicts.join(documents.select("doc_id").distinct(), "doc_id", "semi")
+    shuffled = materialize(known, "labels").orderBy(F.xxhash64("doc_id"), "doc_id")
+    strata = [shuffled.where("label"), shuffled.where("NOT label")] if per_label else [shuffled]
+    chosen = F.broadcast(union_all(stratum.limit(most) for stratum in strata))
+
+    texts = documents.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return texts.select("text", "label").distinct().repartition(cores, F.xxhash64("text"))
+
+
 def take_documents(documents: DataFrame, chosen: DataFrame, *traits: str) -> DataFrame:
     """Each document whose ``key`` is among the ``chosen``, as often as its ``copies`` there say.
 

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courseloom.llm.corpus import text_or_empty
+from courseloom.llm.corpus import single_spaced
 from courseloom.operators.joins import summarize_for_join
 from courseloom.sources import filesystem
 from courseloom.streaming.inbox import drain, read_inbox, stream_session
@@ -32,11 +32,6 @@ _BROADCAST_LOCATORS = 1_000_000
 _NAMED_FILES = 10_000
 
 
-def _normalized_text() -> Column:
-    """Each run of ASCII white space as one space. A lone space is not matched, to save time."""
-    return F.regexp_replace(text_or_empty(), r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " ")
-
-
 def _locator(metadata: Column | None = None) -> Column:
     metadata = F.col("_metadata") if metadata is None else metadata
     file, row = metadata["file_path"].alias("file"), metadata["row_index"].alias("row")
@@ -64,7 +59,7 @@ class ExactDeduplicator:
         session = stream_session(self.spark, partitions)
         identifier = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _locator())
         entries = read_inbox(session, self.source, _DOCUMENTS_DDL, bytes_per_batch).select(
-            self._digest(_normalized_text()), identifier.alias("document"), F.now().alias("seen_at")
+            self._digest(single_spaced()), identifier.alias("document"), F.now().alias("seen_at")
         )
         ledger = f"{self.folder}/ledger"
         drain(entries.writeStream.option("path", ledger), f"{self.folder}/hashing")
@@ -150,7 +145,7 @@ class ExactDeduplicator:
                 hashes = F.broadcast(hashes)
         located = documents.select(_locator(), "text")
         found = located.join(hashes, F.xxhash64("locator") == F.col("wanted"), "semi")
-        return found.select("locator", _normalized_text().alias("text"))
+        return found.select("locator", single_spaced().alias("text"))
 
     def _completed(self, pattern: str) -> list[str]:
         """The folders of the attempts that recorded their batch in full: one for each batch."""

@@ -57,6 +57,13 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     pa.default_memory_pool().release_unused()
 
 
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """What stands between ASCII white space in each text. A blank text has no words."""
+    trimmed = pc.ascii_trim_whitespace(texts.cast(pa.string()))
+    worded = pc.greater(pc.binary_length(trimmed), 0)
+    return pc.ascii_split_whitespace(pc.if_else(worded, trimmed, None)).fill_null([])
+
+
 class WordCache:
     """Apply a costly function of words once per distinct word, remembering the most used ones."""
 
