@@ -8,7 +8,15 @@ A corpus folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``s
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courseloom.llm import decontamination, line_dedup, mixing, secret_scan, simhash, toxicity
+from courseloom.llm import (
+    decontamination,
+    line_dedup,
+    mixing,
+    quality,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 from courseloom.llm.corpus import read_table
 from courseloom.llm.exact_dedup import ExactDeduplicator
 from courseloom.llm.token_store import TokenStore
@@ -19,12 +27,15 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 POOR_QUALITY_WEIGHT = 0.25
-FOLDS = 5
 
+# For each label: into how many folds the documents are dealt, and which of them is held out.
+FOLDS = {"toxic": (5, 0), "quality": (3, 1)}
 
-def is_held_out() -> Column:
+
+def is_held_out(label: str = "toxic") -> Column:
     """Whether a document's label is kept from training, to measure the model on."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
+    folds, held_out = FOLDS[label]
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == held_out, F.lit(False))
 
 
 def toxicity_model(documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
@@ -132,3 +143,12 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     scored = toxicity.score_toxicity(documents, toxicity_model(documents, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let two thirds of the labelled documents vote on the quality of every document."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = is_held_out("quality")
+    model = quality.train_quality(documents, labels.where(~held_out))
+    scored = quality.score_quality(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
