@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from courseloom.workspace import fresh_path
+from courseloom.workspace import fresh_path, fresh_paths_in
 
 # Writer options that mark a folder when a write completes, whatever the cluster's default is.
 MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match the pattern, sorted."""
     file_system, hadoop_path = _resolve(spark, pattern)
@@ -35,6 +41,13 @@ def last_completed(spark: SparkSession, pattern: str) -> str | None:
     return markers[-1].removesuffix("/_SUCCESS") if markers else None
 
 
+def next_version(spark: SparkSession, folder: str) -> str:
+    """The path ``v<number>`` in the folder that comes after all there, completed or not."""
+    versions = glob(spark, f"{folder}/v[0-9]*")
+    number = int(versions[-1].rpartition("/v")[2]) + 1 if versions else 1
+    return f"{folder}/v{number:06d}"
+
+
 def total_bytes(spark: SparkSession, pattern: str) -> int:
     """The size of all files at or below the matching paths."""
     file_system, hadoop_path = _resolve(spark, pattern)
@@ -65,3 +78,10 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield path
     finally:
         file_system.delete(hadoop_path, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, label: str) -> Iterator[None]:
+    """Remove, on leaving the block, all intermediate results that were written inside it."""
+    with scratch_folder(spark, label) as folder, fresh_paths_in(spark, folder):
+        yield

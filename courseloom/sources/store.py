@@ -151,10 +151,8 @@ class ParquetStore(Store):
         return {folder: f"NOT ({_filed_under(latest)})" if latest else None, **years}
 
     def _write_version(self, name: str, rows: DataFrame, parent: str | None = None) -> None:
-        parent = parent or f"{self.root}/{name}"
-        versions = filesystem.glob(self.spark, f"{parent}/v[0-9]*")
-        number = int(versions[-1].rpartition("/v")[2]) + 1 if versions else 1
-        _writer(name, _filed(name, rows)).parquet(f"{parent}/v{number:06d}")
+        version = filesystem.next_version(self.spark, parent or f"{self.root}/{name}")
+        _writer(name, _filed(name, rows)).parquet(version)
 
     def _current_folder(self, name: str) -> str | None:
         return filesystem.last_completed(self.spark, f"{self.root}/{name}/v[0-9]*")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _MOST_THREADS = 32
+_SCOPE_PROPERTY = "courseloom.scratch"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -34,8 +35,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet, grouped by application."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/courseloom-{application}/{label}-{uuid.uuid4().hex}"
+    context = spark.sparkContext
+    folder = f"{shared_folder(spark)}/courseloom-{context.applicationId}"
+    return f"{context.getLocalProperty(_SCOPE_PROPERTY) or folder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def fresh_paths_in(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Until the end of the block, this thread and those it starts get their fresh paths there."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def materialize(rows: DataFrame, label: str, folder: str | None = None) -> DataFrame:
