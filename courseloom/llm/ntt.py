@@ -40,9 +40,10 @@ def _halves(values: np.ndarray, half: int) -> np.ndarray:
 
 def _forward(values: np.ndarray, prime: int) -> np.ndarray:
     """Transform the columns in place. The frequencies come out in bit-reversed order."""
-    for level in reversed(range(len(values).bit_length() - 1)):
+    roots = _roots(len(values) // 2, prime, 1)
+    for level in reversed(range(len(roots).bit_length())):
         low, high = _halves(values, 2**level)
-        turned = (low + prime - high) * _roots(2**level, prime, 1)
+        turned = (low + prime - high) * roots[:: len(roots) >> level]
         _folded(low + high, prime, out=low)
         high[...] = _reduced(turned, prime)
     return values
@@ -50,9 +51,10 @@ def _forward(values: np.ndarray, prime: int) -> np.ndarray:
 
 def _backward(values: np.ndarray, prime: int) -> np.ndarray:
     """Undo :func:`_forward`."""
-    for level in range(len(values).bit_length() - 1):
+    roots = _roots(len(values) // 2, prime, -1)
+    for level in range(len(roots).bit_length()):
         low, high = _halves(values, 2**level)
-        turned = _reduced(high * _roots(2**level, prime, -1), prime)
+        turned = _reduced(high * roots[:: len(roots) >> level], prime)
         _folded(low + prime - turned, prime, out=high)
         _folded(low + turned, prime, out=low)
     return _reduced(values * pow(len(values), -1, prime), prime)
