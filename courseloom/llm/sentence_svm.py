@@ -1,76 +1,132 @@
-"""Fit a string-kernel support vector machine to a bounded sample of labelled sentences."""
+"""A support vector machine on windows of text, and the scanning of texts with it."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from collections.abc import Sequence
+from itertools import product
 
-from courseloom.llm.string_kernel import Landmarks
+import numpy as np
 
-# The intercept is fixed, so that a sentence without any evidence lies on the clean margin.
+from courseloom.llm.sentences import GAP, as_text, spell
+from courseloom.llm.string_kernel import (
+    REACH,
+    TAPER,
+    VIEWS,
+    WIDTH,
+    Landmarks,
+    Nystrom,
+    tapered_sums,
+)
+
+# For each view of the kernel: its landmark passages, and what likeness to each adds to a margin.
+Coefficients = list[dict[str, float]]
+
+# The intercept is fixed, so that a window without any evidence lies on the clean margin.
 BIAS = -1.0
 
-_REGULARIZATION = 0.02
+_REGULARIZATION = 0.3
 _MOST_NEWTON_STEPS = 30
-_SENTENCES_AT_ONCE = 512
+_ROWS_AT_ONCE = 512
 
 
-def _look_alikes(suspects: list[str], clean: pa.Array, most: int) -> list[str]:
-    """The clean words that the suspects would draw most blame on: near them, and frequent."""
-    words, counts = pc.value_counts(clean.flatten()).flatten()
-    nearness = Landmarks(suspects).project(words, np.ones(len(suspects)))
-    blame = nearness * np.sqrt(counts.to_numpy())
-    order = np.argsort(-blame, kind="stable")[: min(most, np.count_nonzero(blame))]
-    return [word for word in words.take(order).to_pylist() if word not in suspects]
+def windows_at(symbols: np.ndarray, middles: np.ndarray) -> np.ndarray:
+    """The windows around some places of the symbols, as rows."""
+    return np.pad(symbols, (REACH, WIDTH))[middles[:, None] + np.arange(WIDTH)]
 
 
-def _features(sentences: pa.Array, landmarks: Landmarks, whitening: np.ndarray) -> np.ndarray:
-    features = np.empty((len(sentences), whitening.shape[1]), whitening.dtype)
-    for first in range(0, len(sentences), _SENTENCES_AT_ONCE):
-        some = sentences.slice(first, _SENTENCES_AT_ONCE)
-        words, offsets = some.flatten().dictionary_encode(), some.offsets.to_numpy()
-        per_word = landmarks.kernel(words.dictionary).astype(whitening.dtype)
-        by_sentence = np.split(words.indices.to_numpy(), offsets[1:-1] - offsets[0])
-        sums = np.array([per_word[indices].sum(axis=0) for indices in by_sentence])
-        features[first : first + len(some)] = sums @ whitening
-    return features
+class Scanner:
+    """Judges every window of a text. The landmarks are folded into one weight per subsequence."""
 
+    def __init__(self, coefficients: Coefficients):
+        self._views = []
+        for view, by_passage in zip(VIEWS, coefficients):
+            landmarks = Landmarks(view, list(by_passage))
+            self._views.append((landmarks, landmarks.weigh(np.array(list(by_passage.values())))))
 
-def _solve(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Minimise the squared hinge loss by Newton's method (Keerthi and DeCoste, JMLR 2005)."""
+    def evidence(self, symbols: np.ndarray) -> np.ndarray:
+        by_view = (landmarks.evidence(symbols, weighed) for landmarks, weighed in self._views)
+        return sum(by_view, np.zeros(len(symbols), np.float32))
+
+    def worst(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The highest margin of each text, and the first window that has it."""
+        symbols, offsets = spell(texts, REACH)
+        sums = np.where(symbols, tapered_sums(self.evidence(symbols)), -np.inf)
+        highest = np.maximum.reduceat(sums, offsets[:-1])
+        places = np.flatnonzero(sums == highest.repeat(np.diff(offsets)))
+        middles = places[np.searchsorted(places, offsets[:-1])]
+        return highest.astype(float) + BIAS, windows_at(symbols, middles)
 
-    def slack(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signs * (features @ weights.astype(features.dtype) + BIAS), 0)
+    def culprits(self, windows: np.ndarray) -> list[str]:
+        """For each window, the whole words in which its strongest evidence lies."""
+        evidence = self.evidence(windows.ravel()).reshape(windows.shape) * TAPER
+        passages = []
+        for window, weights in zip(windows, evidence):
+            text, strong = as_text(window.clip(GAP)), np.flatnonzero(weights >= weights.max() / 3)
+            stop = f"{text} ".find(" ", strong[-1] + VIEWS[0].length)
+            passages.append(text[text.rfind(" ", 0, strong[0] + 1) + 1 : stop].strip())
+        return passages
 
-    def loss(weights: np.ndarray) -> float:
-        return np.sum(slack(weights) ** 2) + _REGULARIZATION * weights @ weights
 
-    weights, support = np.zeros(features.shape[1]), np.zeros(len(features), bool)
-    curvature = _REGULARIZATION * np.eye(len(weights))
+def _solve(features: np.ndarray, signs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Minimise the squared hinge loss by Newton's method (Keerthi and DeCoste, JMLR 2005)."""
+
+    def outputs(direction: np.ndarray) -> np.ndarray:
+        return signs * (features @ direction.astype(features.dtype))
+
+    support, curvature = np.zeros(len(features), bool), _REGULARIZATION * np.eye(len(weights))
     for _ in range(_MOST_NEWTON_STEPS):
-        slacks, before = slack(weights), loss(weights)
-        # Only the sentences that have crossed their margin change the curvature.
+        slacks = 1 - signs * BIAS - outputs(weights)
+        # Only the windows that have crossed their margin change the curvature.
         crossed, support = np.flatnonzero(support != (slacks > 0)), slacks > 0
-        for some in np.array_split(crossed, len(crossed) // _SENTENCES_AT_ONCE + 1):
+        for some in np.array_split(crossed, len(crossed) // _ROWS_AT_ONCE + 1):
             rows = features[some].astype(float)
             curvature += (rows.T * np.where(support[some], 1, -1)) @ rows
-        descent = (signs * slacks).astype(features.dtype) @ features - _REGULARIZATION * weights
-        step = np.linalg.solve(curvature, descent)
-        weights = min((weights + size * step for size in (1, 0.5, 0.25, 0.1, 0.01, 0)), key=loss)
-        if before - loss(weights) <= 1e-3 * before:
+        pull = (signs * slacks * support).astype(features.dtype) @ features
+        step = np.linalg.solve(curvature, pull - _REGULARIZATION * weights)
+
+        sizes = np.array([0, 0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.75, 1])[:, None]
+        losses = np.sum((slacks - sizes * outputs(step)).clip(0) ** 2, axis=1)
+        losses += _REGULARIZATION * np.sum((weights + sizes * step) ** 2, axis=1)
+        weights = weights + sizes[losses.argmin()] * step
+        if losses.min() >= 0.99 * losses[0]:
             break
     return weights
 
 
-def fit(
-    toxic: pa.Array, clean: pa.Array, suspects: list[str], most_landmarks: int
-) -> tuple[list[str], list[float]]:
-    """The landmarks and their coefficients, for sentences that are non-empty lists of words.
-
-    The landmarks are the suspects and their clean look-alikes: the boundary runs between them.
-    """
-    words = suspects + _look_alikes(suspects, clean, most_landmarks - len(suspects))
-    landmarks = Landmarks(words)
-    whitening = landmarks.whitening().astype(np.float32)
-    features = _features(pa.concat_arrays([toxic, clean]), landmarks, whitening)
-    weights = _solve(features, np.repeat([1.0, -1.0], [len(toxic), len(clean)]))
-    return words, (whitening @ weights).tolist()
+class Machine:
+    """Learns from more and more labelled windows. Each fit starts from the one before."""
+
+    def __init__(self, tolerance: float, most_landmarks: int):
+        self._tolerance, self._most_landmarks = tolerance, most_landmarks
+        self._spaces = [Nystrom(view) for view in VIEWS]
+        self._weights = [np.zeros(0) for _ in VIEWS]
+        self._windows, self._signs = np.zeros((0, WIDTH), np.uint32), np.zeros(0)
+
+    def add(self, windows: np.ndarray, passages: Sequence[str], toxic: bool) -> None:
+        """Add windows of one label. The passages that matter in them can become landmarks.
+
+        A clean passage is a landmark only with its gaps, so it clears no disguise of an insult.
+        """
+        self._windows = np.vstack([self._windows, windows])
+        self._signs = np.append(self._signs, np.full(len(windows), 1 if toxic else -1))
+        spaces = [space for space in self._spaces if toxic or space.landmarks.view.reads_gaps]
+        for space, first in product(spaces, range(0, len(passages), _ROWS_AT_ONCE)):
+            some = passages[first : first + _ROWS_AT_ONCE]
+            space.extend(some, self._tolerance, self._most_landmarks)
+
+    def fit(self) -> Coefficients:
+        sizes = [len(space.whitening) for space in self._spaces]
+        start = [np.pad(known, (0, size - len(known))) for known, size in zip(self._weights, sizes)]
+        solved = _solve(self._features(sum(sizes)), self._signs, np.concatenate(start))
+        self._weights = np.split(solved, np.cumsum(sizes)[:-1])
+        return [
+            dict(zip(space.landmarks.passages, (space.whitening @ weights).tolist()))
+            for space, weights in zip(self._spaces, self._weights)
+        ]
+
+    def _features(self, width: int) -> np.ndarray:
+        features = np.empty((len(self._windows), width), np.float32)
+        spaces = [(space.landmarks, space.whitening.astype(np.float32)) for space in self._spaces]
+        for first in range(0, len(features), _ROWS_AT_ONCE):
+            some = self._windows[first : first + _ROWS_AT_ONCE]
+            parts = [marks.of_windows(some).astype(np.float32) @ matrix for marks, matrix in spaces]
+            features[first : first + len(some)] = np.hstack(parts)
+        return features

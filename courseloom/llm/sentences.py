@@ -1,76 +1,60 @@
-"""Cut many texts into sentences of normalized words at once, undoing common disguises.
+"""Cut texts into sentences, and spell them in the symbols that the string kernel reads.
 
-Words are lower-cased and lose all but their letters, so "I.d.i.o.t!" is "idiot", and so is a row of
-single letters. Overlong words and sentences are cut into pieces; nothing is left out.
+A symbol is a lower-case letter, or the one ``GAP`` that stands for any run of other characters. So
+"You, I.d.i.o.t!" is spelt " you i d i o t ". Nothing is cut off or left out, at any length.
 """
 
-from dataclasses import dataclass
+import unicodedata
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from courseloom.llm.tasks import offsets_of, ranges_of
 
-_LONGEST_WORD = 40
-_LONGEST_SENTENCE = 24
-_FEWEST_SPACED_LETTERS = 4
+GAP = ord(" ")
+NOTHING = 0
 
 
-def _join_spaced_letters(vocabulary: pa.Array, indices: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """Let the first of each row of single letters point to their word, in a longer vocabulary.
+def _symbol(character: str) -> int:
+    return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else GAP
 
-    The first may be a word itself, as in "a l o s e r", so the second points to the rest.
-    """
-    single = (pc.utf8_length(vocabulary).to_numpy() == 1)[indices]
-    goes_on = single[1:] & single[:-1] & ~starts[1:-1]
-    firsts, lasts = np.flatnonzero(np.diff(goes_on, prepend=False, append=False)).reshape(-1, 2).T
-    spaced = lasts - firsts + 1 >= _FEWEST_SPACED_LETTERS
-    firsts, sizes = firsts[spaced], (lasts - firsts + 1)[spaced]
-    letters = vocabulary.take(indices[ranges_of(firsts, sizes)])
-    joined = pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), letters), "")
-    indices[np.append(firsts, firsts + 1)] = len(vocabulary) + np.arange(2 * len(firsts))
-    return pa.concat_arrays([vocabulary, joined, pc.utf8_slice_codeunits(joined, 1)])
-
-
-@dataclass(frozen=True)
-class Sentences:
-    """All words in order, as ``indices`` into a ``vocabulary``.
-
-    Sentence ``i`` has the words from ``word_offsets[i]``, and text ``j`` the sentences from
-    ``sentence_offsets[j]``. Every text has a sentence and every sentence a word, if only "".
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def as_text(symbols: np.ndarray) -> str:
+    return symbols.astype("<u4").tobytes().decode("utf-32-le")
+
+
+def spell(texts: Sequence[str], margin: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts end to end, and the offsets between the texts.
+
+    Each text begins and ends with a gap, and is followed by ``margin`` times ``NOTHING``.
     """
+    codes = code_points("".join(f" {text} {' ' * margin}" for text in texts))
+    offsets = offsets_of(np.fromiter(map(len, texts), np.int64) + 2 + margin)
+    table = np.zeros(codes.max(initial=0) + 1, np.uint32)
+    table[codes] = 1
+    table[table > 0] = [_symbol(chr(code)) for code in np.flatnonzero(table)]
+
+    symbols = table[codes]
+    symbols[ranges_of(offsets[1:] - margin, np.full(len(texts), margin))] = NOTHING
+    repeated = np.flatnonzero((symbols[1:] == GAP) & (symbols[:-1] == GAP)) + 1
+    return np.delete(symbols, repeated), offsets - np.searchsorted(repeated, offsets)
+
+
+def spelt_sentences(text: Column) -> Column:
+    """The text's sentences and lines in symbols. A full stop after a single letter ends none."""
+
+    @F.arrow_udf("array<string>")
+    def spell_sentences(texts: pa.Array) -> pa.Array:
+        def spelt(sentences: pa.ListScalar) -> list[str]:
+            return as_text(spell(sentences.as_py(), margin=1)[0]).split(chr(NOTHING))[:-1]
+
+        return pa.array(map(spelt, texts), pa.list_(pa.string()))
 
-    vocabulary: pa.Array
-    indices: np.ndarray
-    word_offsets: np.ndarray
-    sentence_offsets: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Sentences":
-        cut = pc.replace_substring_regex(texts.cast(pa.string()), rf"\S{{{_LONGEST_WORD}}}", r"\0 ")
-        lines = pc.split_pattern(cut, "\n")
-        chunks = pc.ascii_split_whitespace(lines.flatten())
-        encoded = chunks.flatten().dictionary_encode()
-        indices, line_offsets = encoded.indices.to_numpy().copy(), chunks.offsets.to_numpy()
-
-        ends = pc.match_substring_regex(encoded.dictionary, r"[.!?]$").to_numpy(False)
-        starts = np.append(True, ends[indices])
-        starts[line_offsets] = True
-        positions = np.arange(len(starts))
-        starts = (positions - np.maximum.accumulate(positions * starts)) % _LONGEST_SENTENCE == 0
-
-        letters = pc.replace_substring_regex(encoded.dictionary, r"[^\pL\pM]+", "")
-        vocabulary = _join_spaced_letters(pc.utf8_lower(letters), indices, starts)
-        word_offsets = np.flatnonzero(starts)
-        text_offsets = line_offsets[lines.offsets.to_numpy()]
-        return cls(vocabulary, indices, word_offsets, np.searchsorted(word_offsets, text_offsets))
-
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """For each sentence, the sum of its words' values, which follow the vocabulary."""
-        return np.add.reduceat(values[self.indices], self.word_offsets[:-1])
-
-    def nested(self) -> pa.Array:
-        """Each text as a list of sentences, which are lists of words."""
-        sentences = pa.ListArray.from_arrays(self.word_offsets, self.vocabulary.take(self.indices))
-        return pa.ListArray.from_arrays(self.sentence_offsets, sentences)
+    return spell_sentences(F.split(text, r"\n|(?<=\S\S[.!?])\s"))

@@ -1,155 +1,186 @@
-"""A gap-weighted subsequence kernel between words, and its Nyström approximation.
+"""A gap-weighted subsequence kernel between stretches of text, and its Nyström approximation.
 
 After Lodhi et al., "Text classification using string kernels" (JMLR 2002), and Williams and Seeger,
-"Using the Nyström method to speed up kernel machines" (NIPS 2000). Two words are alike if they
-share subsequences of three characters, their ends counting as characters. Each character that a
-subsequence skips discounts it, so "idiot" is still close to "idiiot" and "iddiot".
+"Using the Nyström method to speed up kernel machines" (NIPS 2000). Two stretches are alike if they
+share subsequences, and each symbol that a subsequence skips discounts it. The kernel adds up two
+*views*. One reads letters alone, so that "id iot" and "i.d.i.o.t" are "idiot". The other reads the
+gaps between words too, which tells a word from the same letters in two innocent neighbours.
 
-Short subsequences alone hardly tell "idixot" from an innocent neighbour such as "idiom". So each
-landmark is one more subsequence, shared by the words that start with it if gaps are allowed.
+A *window* is the stretch around one symbol, in which subsequences fade towards both ends. Every
+symbol of a text is the middle of a window, so nothing ever stands on a boundary.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 
+from courseloom.llm.sentences import GAP, NOTHING, spell
 from courseloom.llm.tasks import offsets_of, ranges_of
 
-DECAY = 0.7
-DEGREE = 3
+DECAY = 0.9
 
-# A whole landmark is seldom spelt out by chance, so its gaps are discounted less.
-WHOLE_DECAY = 0.9
+# The taper is a run of sums of two, so many symbols apart: a trapezoid with a flat top of nine.
+_SPACINGS = (1, 2, 4, 8, 1, 2, 4)
+_TAPER_HEIGHT = 8
 
-# A subsequence that skips more than this weighs too little to be worth counting.
-MOST_SKIPPED = 2
+# A window counts the subsequences that start within its reach. The last ones end in its tail.
+REACH = sum(_SPACINGS) // 2
+TAIL = 10
+WIDTH = 2 * REACH + 1 + TAIL
 
-_WORDS_AT_ONCE = 256
-_LENGTHS_PER_LETTER = 2**32
+_MULTIPLIERS = np.random.RandomState(0).randint(2**64, size=8, dtype=np.uint64) | 1
+_SIEVE_SLOTS_PER_KEY = 32
+_SYMBOLS_AT_ONCE = 2**15
 
 
-def _subsequences(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The unit feature vectors of words of one length, as row, subsequence and weight."""
-    width = codes.shape[1]
+@dataclass(frozen=True)
+class View:
+    """Subsequences of ``length`` symbols that skip at most ``most_skipped``, times a ``scale``."""
 
-    # Three code points of 20 bits each, then the number skipped, so that one sort groups them.
-    keys = [
-        codes[:, : width - last] << 42
-        | codes[:, middle : width - last + middle] << 22
-        | codes[:, last:] << 2
-        | last - 2
-        for last in range(2, min(width, MOST_SKIPPED + 3))
-        for middle in range(1, last)
-    ]
-    keys = np.sort(np.hstack(keys), axis=1)
-    firsts = np.flatnonzero(np.diff(keys >> 2, prepend=-1))
-    weights = np.add.reduceat((DECAY ** np.arange(MOST_SKIPPED + 1))[keys.ravel() & 3], firsts)
-    rows = firsts // keys.shape[1]
-    return rows, keys.ravel()[firsts] >> 2, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+    length: int
+    most_skipped: int
+    reads_gaps: bool
+    scale: float
 
+    def subsequences(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """For each way to skip: where the subsequences start, their 64-bit keys, and the skips."""
+        starts = np.arange(len(symbols)) if self.reads_gaps else np.flatnonzero(symbols != GAP)
+        span = self.length + self.most_skipped
+        terms = _MULTIPLIERS[: self.length, None] * np.append(symbols[starts], np.zeros(span, "u8"))
+        for offsets in combinations(range(1, span), self.length - 1):
+            keys = terms[0, : len(starts)].copy()
+            for term, offset in zip(terms[1:], offsets):
+                keys += term[offset : offset + len(starts)]
+            yield starts, keys, offsets[-1] + 1 - self.length
 
-def _of_equal_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A few equally long words at a time: their indices, and their code points between two marks.
+    def weight(self, skipped: int) -> float:
+        return self.scale * DECAY**skipped
 
-    Empty words are left out.
+
+VIEWS = (View(4, 2, reads_gaps=False, scale=1.0), View(6, 1, reads_gaps=True, scale=0.5))
+
+
+def tapered_sums(values: np.ndarray) -> np.ndarray:
+    """For each place, the sum of the values within reach, weighted by the taper."""
+    sums = np.pad(values, REACH)
+    for spacing in _SPACINGS:
+        sums = sums[spacing:] + sums[:-spacing]
+    return sums / _TAPER_HEIGHT
+
+
+TAPER = tapered_sums(np.eye(WIDTH)[REACH])
+
+
+class _Keys:
+    """Finds keys among some distinct ones. A sieve that fits a core's cache rules out most."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = (_SIEVE_SLOTS_PER_KEY * len(keys) + 1).bit_length()
+        self._index, self._sieve, self._shift = pd.Index(keys), np.zeros(2**bits, bool), 64 - bits
+        self._sieve[keys >> self._shift] = True
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are known, and the number of each among the known ones."""
+        likely = np.flatnonzero(self._sieve.take((keys >> self._shift).view(np.int64)))
+        slots = self._index.get_indexer(keys[likely])
+        known = np.flatnonzero(slots >= 0)
+        return likely[known], slots[known]
+
+
+def _features(view: View, passages: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passages as unit vectors: key, passage and weight, in the order of the keys.
+
+    A passage keeps one skip in reserve, so a text with a character put into it still has it all.
     """
-    lengths = pc.utf8_length(words).to_numpy()
-    for length in np.unique(lengths[lengths > 0]):
-        alike = np.flatnonzero(lengths == length)
-        for some in np.split(alike, range(_WORDS_AT_ONCE, len(alike), _WORDS_AT_ONCE)):
-            marked = "<" + "><".join(words.take(some).to_numpy(zero_copy_only=False)) + ">"
-            codes = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.int64)
-            yield some, codes.reshape(len(some), -1)
-
-
-class _WholeWords:
-    """Finds some words inside others that have the same first letter and a few more letters."""
-
-    def __init__(self, words: pa.Array):
-        self._lengths = pc.utf8_length(words).to_numpy()
-        self._codes = np.zeros((len(words), self._lengths.max(initial=0) + 2), np.int64)
-        for indices, codes in _of_equal_length(words):
-            self._codes[indices, : codes.shape[1]] = codes
-        shapes = self._codes[:, 1] * _LENGTHS_PER_LETTER + self._lengths
-        self._order, self._shapes = np.argsort(shapes, kind="stable"), np.sort(shapes)
-
-    def inside(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For words of one length: the row, the word that it holds, and the weight of that."""
-        length = codes.shape[1] - 2
-        shapes = codes[:, 1] * _LENGTHS_PER_LETTER + length
-        starts = np.searchsorted(self._shapes, shapes - MOST_SKIPPED)
-        counts = np.searchsorted(self._shapes, shapes, "right") - starts
-        rows, held = np.arange(len(codes)).repeat(counts), self._order[ranges_of(starts, counts)]
-
-        awaited = np.ones(len(held), np.int64)
-        for letters in codes[rows, 1:-1].T:
-            awaited += letters == self._codes[held, awaited]
-        complete = awaited > self._lengths[held]
-        rows, held = rows[complete], held[complete]
-        return rows, held, WHOLE_DECAY ** (length - self._lengths[held])
+    symbols, offsets = spell(passages, TAIL)
+    parts = []
+    for starts, keys, skipped in view.subsequences(symbols):
+        lasts = np.roll(starts, 1 - view.length - skipped)
+        inside = (symbols[starts] != NOTHING) & (symbols[lasts] != NOTHING)
+        if skipped < view.most_skipped:
+            owners = np.searchsorted(offsets, starts[inside], "right") - 1
+            parts.append({"key": keys[inside], "owner": owners, "weight": view.weight(skipped)})
+    summed = pd.concat(map(pd.DataFrame, parts)).groupby(["key", "owner"], as_index=False).sum()
+    keys, owners, weights = (column.to_numpy() for _, column in summed.items())
+    return keys, owners, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
 
 
 class Landmarks:
-    """Some words that all others are compared with, indexed by their subsequences."""
-
-    def __init__(self, words: Sequence[str]):
-        self.words = pa.array(words, pa.string())
-        parts = [(np.zeros(0, np.int64),) * 3]
-        for indices, codes in _of_equal_length(self.words):
-            rows, subsequences, weights = _subsequences(codes)
-            parts.append((indices[rows], subsequences, weights))
-        owners, subsequences, weights = map(np.concatenate, zip(*parts))
-        order = np.argsort(subsequences, kind="stable")
-        self._owners, self._weights = owners[order], weights[order]
-        known, counts = np.unique(subsequences, return_counts=True)
-        self._known, self._offsets = np.append(known, np.iinfo(np.int64).max), offsets_of(counts)
-
-        self._whole, self._held_by = _WholeWords(self.words), np.zeros((len(words), len(words)))
-        for indices, codes in _of_equal_length(self.words):
-            rows, held, weights = self._whole.inside(codes)
-            self._held_by[held, indices[rows]] = weights
-
-    def kernel(self, words: pa.Array) -> np.ndarray:
-        """``K(words, landmarks)``."""
-        matrix = np.zeros((len(words), len(self.words)))
-        for indices, codes in _of_equal_length(words):
-            matrix[indices] = self._kernel_rows(codes)
-        return matrix
-
-    def project(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """``K(words, landmarks) @ coefficients``, without ever holding all of the matrix."""
-        projected = np.zeros(len(words))
-        for indices, codes in _of_equal_length(words):
-            projected[indices] = self._kernel_rows(codes) @ coefficients
-        return projected
-
-    def whitening(self) -> np.ndarray:
-        """What turns kernel rows into features whose products approximate the kernel."""
-        values, vectors = np.linalg.eigh(self.kernel(self.words))
-        stable = values > 1e-6
-        return vectors[:, stable] / np.sqrt(values[stable])
-
-    def _kernel_rows(self, codes: np.ndarray) -> np.ndarray:
-        matrix = self._short_subsequence_rows(codes)
-        for row, held, weight in zip(*self._whole.inside(codes)):
-            matrix[row] += weight * self._held_by[held]
-        return matrix
-
-    def _short_subsequence_rows(self, codes: np.ndarray) -> np.ndarray:
-        rows, subsequences, weights = _subsequences(codes)
-        slots = np.searchsorted(self._known, subsequences)
-        shared = np.flatnonzero(self._known[slots] == subsequences)
-        starts = self._offsets[slots[shared]]
-        counts = self._offsets[slots[shared] + 1] - starts
-        postings, for_each = ranges_of(starts, counts), partial(np.repeat, repeats=counts)
-
-        cells = for_each(rows[shared] * len(self.words)) + self._owners[postings]
-        products = for_each(weights[shared]) * self._weights[postings]
-        cosines = np.bincount(cells, products, len(codes) * len(self.words))
-        powered = cosines.astype(float)
-        for _ in range(DEGREE - 1):
-            powered *= cosines
-        return powered.reshape(len(codes), len(self.words))
+    """Some passages that all else is compared with in one view, indexed by their subsequences."""
+
+    def __init__(self, view: View, passages: Sequence[str]):
+        self.view, self.passages = view, list(passages)
+        keys, self._owners, self._weights = _features(view, passages)
+        keys, counts = np.unique(keys, return_counts=True)
+        self._keys, self._offsets = _Keys(keys), offsets_of(counts)
+
+    def of_passages(self, passages: Sequence[str]) -> np.ndarray:
+        """``K(passages, landmarks)``."""
+        keys, rows, weights = _features(self.view, passages)
+        found, slots = self._keys.find(keys)
+        return self._kernel(len(passages), rows[found], slots, weights[found])
+
+    def of_windows(self, windows: np.ndarray) -> np.ndarray:
+        """``K(windows, landmarks)``, for rows of ``WIDTH`` symbols."""
+        parts = []
+        for starts, keys, skipped in self.view.subsequences(windows.ravel()):
+            found, slots = self._keys.find(keys)
+            rows, places = np.divmod(starts[found], WIDTH)
+            parts.append((rows, slots, self.view.weight(skipped) * TAPER[places]))
+        return self._kernel(len(windows), *map(np.concatenate, zip(*parts)))
+
+    def weigh(self, coefficients: np.ndarray) -> np.ndarray:
+        """What each of the landmarks' subsequences adds to ``K(x, landmarks) @ coefficients``."""
+        weighted = self._weights * coefficients[self._owners]
+        return np.add.reduceat(weighted, self._offsets[:-1]).astype(np.float32)
+
+    def evidence(self, symbols: np.ndarray, weighed: np.ndarray) -> np.ndarray:
+        """For each symbol, what the subsequences that start there add to the windows around it."""
+        added = np.zeros(len(symbols), np.float32)
+        for first in range(0, len(symbols), _SYMBOLS_AT_ONCE):
+            some = symbols[first : first + _SYMBOLS_AT_ONCE + TAIL]
+            sums = np.zeros(len(some), np.float32)
+            for starts, keys, skipped in self.view.subsequences(some):
+                found, slots = self._keys.find(keys)
+                sums[starts[found]] += self.view.weight(skipped) * weighed[slots]
+            added[first : first + _SYMBOLS_AT_ONCE] = sums[:_SYMBOLS_AT_ONCE]
+        return added
+
+    def _kernel(
+        self, count: int, rows: np.ndarray, slots: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        sizes, width = np.diff(self._offsets)[slots], len(self.passages)
+        postings = ranges_of(self._offsets[slots], sizes)
+        cells = (rows * width).repeat(sizes) + self._owners[postings]
+        products = weights.repeat(sizes) * self._weights[postings]
+        return np.bincount(cells, products, count * width).reshape(count, width).astype(float)
+
+
+class Nystrom:
+    """Features of windows whose products approximate one view's kernel: ``K @ whitening``."""
+
+    def __init__(self, view: View):
+        self.landmarks, self.whitening = Landmarks(view, []), np.zeros((0, 0))
+
+    def extend(self, passages: Sequence[str], tolerance: float, most: int) -> None:
+        """Take landmarks from the passages by pivoted Cholesky, up to ``most`` in all.
+
+        That goes on while any passage has more than ``tolerance`` of its squared length outside
+        the span of the landmarks. The features that there are so far stay as they are.
+        """
+        view, known = self.landmarks.view, self.landmarks.passages
+        covered = self.landmarks.of_passages(passages) @ self.whitening
+        residual = Landmarks(view, passages).of_passages(passages) - covered @ covered.T
+        left, factor, pivots = residual.diagonal().copy(), np.zeros(residual.shape), []
+        while len(known) + len(pivots) < most and left.max(initial=0) > tolerance:
+            pivot, earlier = left.argmax(), factor[: len(pivots)]
+            row = (residual[pivot] - earlier[:, pivot] @ earlier) / np.sqrt(left[pivot])
+            factor[len(pivots)], left, pivots = row, left - row**2, [*pivots, pivot]
+
+        own = np.linalg.inv(factor[: len(pivots), pivots])
+        shared = -self.whitening @ covered[pivots].T @ own
+        self.whitening = np.block([[self.whitening, shared], [np.zeros(shared.T.shape), own]])
+        self.landmarks = Landmarks(view, known + [passages[pivot] for pivot in pivots])

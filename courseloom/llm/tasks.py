@@ -49,10 +49,10 @@ def bounded_ranges(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     return pairwise([0, *cuts.tolist(), len(sizes)])
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array, most_bytes: int = _SLICE_BYTES) -> Iterator[pa.Array]:
     """A batch in slices of a few megabytes, which bounds what vectorised work on it allocates."""
     sizes = pc.binary_length(texts).to_numpy()
-    for start, stop in bounded_ranges(sizes, _SLICE_BYTES):
+    for start, stop in bounded_ranges(sizes, most_bytes):
         yield texts[start:stop]
     pa.default_memory_pool().release_unused()
 

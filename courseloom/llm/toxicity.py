@@ -1,177 +1,148 @@
 """Score toxicity with a support vector machine on a subsequence string kernel.
 
-The kernel of two sentences is the sum of the string kernel over their pairs of words. With Nyström
-landmarks the machine is linear, and a sentence's margin is a sum of one number per word, which is
-computed once for each distinct word. A text is as toxic as its worst sentence.
-
-Labels are given for documents, but the machine learns from labelled sentences. Every sentence of a
-clean document is clean. Of a toxic document, the sentences with the words that best explain its
-label are toxic, and the others are left unlabelled. There are far too many clean sentences to fit
-on, so Spark searches them all for those that the machine so far gets most wrong, and adds these.
+The machine judges windows of some twenty characters, one around every character of a text, and a
+text is as toxic as its worst window. With Nyström landmarks the machine is linear in the windows'
+subsequences, so all windows of a text are judged in one scan.
+
+It learns from labelled sentences: from the window around the blamed passage of every toxic one,
+and from all windows of the clean ones. Those are far too many to fit on, so Spark searches them all
+for the ones that the machine so far gets most wrong, and adds these.
 """
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courseloom.llm import sentence_svm
-from courseloom.llm.corpus import spread, text_or_empty
-from courseloom.llm.sentences import Sentences
-from courseloom.llm.string_kernel import Landmarks
-from courseloom.llm.tasks import WordCache, per_worker, text_slices
-from courseloom.operators.joins import summarize_for_join
-from courseloom.workspace import materialize, materialize_observed
+from courseloom.llm.corpus import labelled_texts, spread
+from courseloom.llm.sentence_labels import label_sentences
+from courseloom.llm.sentence_svm import BIAS, Coefficients, Machine, Scanner
+from courseloom.llm.sentences import NOTHING, as_text, code_points
+from courseloom.llm.string_kernel import REACH, WIDTH
+from courseloom.llm.tasks import per_worker, text_slices
+from courseloom.workspace import materialize
 
 THRESHOLD = 0.5
 
 # A margin of 1, which the machine aims for, becomes a score of 0.95.
 _STEEPNESS = 3.0
+# A clean window that is no further than this inside the margin is not worth adding.
+_SLACK = 0.05
+_NEW_CLEAN_LANDMARKS = 256
+_SLICE_BYTES = 2**18
 
-# Words that share a stem of this many letters pool their evidence, which helps the rare ones.
-_STEM_LETTERS = 5
-# Evidence is discounted as if every word had been seen in so many more clean documents.
-_DOUBT = 3
-# By so much must a word's log-odds exceed those of any word, which depend on the sample's balance.
-_GUILT_ABOVE_CHANCE = 1.0
-# A toxic text is blamed on a few words only, or one with many near copies would taint all its
-# rare words. They need this share of the log-odds by which nine in ten toxic texts are explained.
-_WORDS_BLAMED = 3
-_SHARE_OF_USUAL_GUILT = 0.6
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Landmark passages and their coefficients. Without any, nothing is toxic."""
 
-def _word_scores(landmarks: list[str], coefficients: list[float]) -> WordCache:
-    project = partial(Landmarks(landmarks).project, coefficients=np.array(coefficients, float))
-    return WordCache(lambda words: pa.array(project(words)))
+    coefficients: Coefficients
 
+    def worst(self, spark: SparkSession, text: Column) -> Column:
+        """The whole text's worst ``window``, in symbols, and its ``margin``; toxic from 0 on."""
+        scanner = per_worker(spark, Scanner, self.coefficients)
 
-def _per_text(summarize: Callable[[Sentences], pa.Array], ddl: str, text: Column) -> Column:
-    @F.arrow_udf(ddl)
-    def read_sentences(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([summarize(Sentences.of(some)) for some in text_slices(texts)])
+        def scan(texts: pa.Array) -> pa.Array:
+            margins, windows = scanner().worst(texts.to_pylist())
+            spelt = pa.array(map(as_text, windows), pa.string())
+            return pa.StructArray.from_arrays([margins, spelt], ["margin", "window"])
 
-    return read_sentences(F.coalesce(text, F.lit("")))
+        @F.arrow_udf("margin double, window string")
+        def scan_windows(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays(list(map(scan, text_slices(texts, _SLICE_BYTES))))
 
+        return scan_windows(F.coalesce(text, F.lit("")))
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """Landmark words, and what likeness to each adds to a sentence's margin."""
+    def score(self, spark: SparkSession, text: Column) -> Column:
+        """The margin on a scale from 0 to 1. A text without letters, or null, has about 0.05."""
+        return 1 / (1 + F.exp(-_STEEPNESS * self.worst(spark, text)["margin"]))
 
-    landmarks: list[str]
-    coefficients: list[float]
 
-    def margin(self, spark: SparkSession, text: Column) -> Column:
-        """The machine's output for the worst sentence of the whole text; toxic from 0 on."""
-        scores = per_worker(spark, _word_scores, self.landmarks, self.coefficients)
+def _toxic_windows(sentences: DataFrame) -> DataFrame:
+    """The ``window`` around each ``passage``, and around each with its letters spaced out.
 
-        def worst(sentences: Sentences) -> pa.Array:
-            sums = sentences.sums(scores()(sentences.vocabulary).to_numpy())
-            return pa.array(np.maximum.reduceat(sums, sentences.sentence_offsets[:-1]))
+    Those are virtual examples (Schölkopf et al., 1996): they say that gaps change no meaning.
+    """
+    spaced = F.regexp_replace(F.replace("passage", F.lit(" ")), "(.)", "$1 ")
+    virtual = sentences.select(F.rtrim(spaced), F.concat(F.lit(" "), spaced))
 
-        return F.round(_per_text(worst, "double", text), 6) + sentence_svm.BIAS
+    # A subsequence counts where it starts, so the middle lies a little before that of the passage.
+    marked = F.concat(F.lit(" "), "passage", F.lit(" "))
+    middle = F.instr("sentence", marked) + F.greatest(F.length(marked) / 2 - 2, F.lit(0))
+    padded = F.concat(F.lit(chr(NOTHING) * REACH), "sentence", F.lit(chr(NOTHING) * WIDTH))
+    window = F.substring(padded, middle.cast("int"), WIDTH).alias("window")
+    examples = sentences.select("passage", "sentence").union(virtual)
+    return examples.select(window, "passage").distinct()
 
-    def score(self, spark: SparkSession, text: Column) -> Column:
-        """The margin on a scale from 0 to 1. A text without letters, or null, has about 0.05."""
-        return 1 / (1 + F.exp(-_STEEPNESS * self.margin(spark, text)))
-
-
-def _sample_sentences(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """The ``words`` of each sentence of the sampled texts, with its ``example`` and label."""
-    verdicts = labels.where("doc_id IS NOT NULL").groupBy("doc_id")
-    verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    known = verdicts.join(documents.select("doc_id").distinct(), "doc_id", "semi")
-    shuffled = materialize(known, "labels").orderBy(F.xxhash64("doc_id"), "doc_id")
-    toxic, clean = (shuffled.where(F.col("toxic") == is_so) for is_so in (True, False))
-    chosen = F.broadcast(toxic.limit(per_label).union(clean.limit(per_label)))
-
-    texts = documents.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
-    examples = texts.select(F.xxhash64("text", "toxic").alias("example"), "toxic", "text")
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    words = F.explode_outer(_per_text(Sentences.nested, "array<array<string>>", F.col("text")))
-    sentences = examples.distinct().repartition(cores, "example").withColumn("words", words)
-    return materialize(sentences.drop("text"), "sentences")
-
-
-def _guilt(uses: DataFrame) -> DataFrame:
-    """For the words that are mostly used by toxic examples, the cautious log-odds of that."""
-    counts = uses.groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count("*").alias("all"))
-    starts = F.sequence(F.lit(1), F.greatest(F.length("word") - _STEM_LETTERS + 1, F.lit(1)))
-    stems = F.transform(starts, lambda start: F.substring("word", start, _STEM_LETTERS))
-    whole = F.array(F.concat("word", F.lit(" ")))
-    signs = materialize(counts, "words").withColumn("sign", F.explode(F.array_union(stems, whole)))
-
-    shares = summarize_for_join(signs, ["sign"], share=F.sum("bad") / (F.sum("all") + _DOUBT))
-    pooled = signs.where("2 * bad > all").join(shares, "sign").groupBy("word", "bad", "all")
-    share = (F.col("bad") + _DOUBT * F.max("share")) / (F.col("all") + _DOUBT)
-    return pooled.agg(F.log(share / (1 - share)).alias("guilt")).select("word", "guilt")
-
-
-def _blamed_words(sentences: DataFrame) -> DataFrame:
-    """Each toxic ``example`` with each ``word`` that its label is put down to."""
-    uses = sentences.select("example", "toxic", F.explode("words").alias("word")).distinct()
-    odds = (F.count_if("toxic") + 1) / (F.count_if(~F.col("toxic")) + 1)
-    uses, seen = materialize_observed(uses.where("word != ''"), "word-uses", chance=F.log(odds))
-    guilty = _guilt(uses).where(F.col("guilt") > max(0, seen["chance"] + _GUILT_ABOVE_CHANCE))
-    guiltiest = Window.partitionBy("example").orderBy(F.desc("guilt"), "word")
-    ranked = uses.where("toxic").join(guilty, "word")
-    ranked = ranked.withColumn("rank", F.row_number().over(guiltiest))
-    accused = materialize(ranked.where(F.col("rank") <= _WORDS_BLAMED), "accused")
-    (usual,) = accused.where("rank = 1").agg(F.percentile("guilt", 0.1)).first()
-    return accused.where(F.col("guilt") >= _SHARE_OF_USUAL_GUILT * (usual or 0))
-
-
-def _collect(sentences: DataFrame) -> pa.Array:
-    return pa.array(sorted(row.words for row in sentences.collect()), pa.list_(pa.string()))
+
+def _symbols(windows: Iterable[str]) -> np.ndarray:
+    return code_points("".join(windows)).reshape(-1, WIDTH)
+
+
+def _commonest(passages: Iterable[str], most: int | None = None) -> list[str]:
+    return [passage for passage, _ in Counter(passages).most_common(most)]
 
 
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     documents_per_label: int = 5_000,
-    landmarks: int = 640,
-    searches: int = 3,
-    sentences_per_search: int = 3_000,
+    blamed_per_text: int = 3,
+    searches: int = 4,
+    sentences_per_search: int = 2_000,
+    tolerance: float = 0.05,
+    landmarks: int = 4_096,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``) and the texts of those documents alone.
 
     The model is fitted on a sample of at most ``documents_per_label`` ids of each label, chosen by
-    hash so that reruns agree. What is collected is at most three short sentences of each toxic
-    text, and ``sentences_per_search`` clean ones in each of the ``searches``.
+    hash so that reruns agree. Each toxic text is blamed on up to ``blamed_per_text`` words or
+    phrases, and all its sentences with these are fitted. What is collected is a window of each of
+    them, and of ``sentences_per_search`` clean sentences in each of the ``searches``.
+
+    Passages become landmarks until none has more than ``tolerance`` of its squared length outside
+    their span. Should a view need more than ``landmarks`` for that, all sentences are still fitted,
+    with a coarser kernel.
 
     Null labels and ids are ignored, a text counts once however often it is repeated, and a document
-    with several labels is toxic if any says so. If no word tells toxic texts from clean ones, or
+    with several labels is toxic if any says so. If no passage tells toxic texts from clean ones, or
     either kind is missing, all texts score alike and below the threshold.
     """
-    sentences = _sample_sentences(documents, labels, documents_per_label)
-    all_clean = sentences.where(~F.col("toxic")).select("words").distinct()
-    blamed = _blamed_words(sentences).select("example", "word")
-    votes = blamed.groupBy("word").count().orderBy(F.desc("count"), "word")
-    suspects = [row.word for row in votes.take(landmarks // 2)]
-    if not suspects or all_clean.isEmpty():
-        return ToxicityModel([], [])
-
-    suspect = F.explode(F.array_intersect("words", F.lit(suspects)))
-    witnesses = sentences.where("toxic").withColumn("word", suspect)
-    by_word = witnesses.join(blamed, blamed.columns, "semi").groupBy(blamed.columns)
-    toxic = _collect(by_word.agg(F.min("words").alias("words")).select("words").distinct())
-
     spark = documents.sparkSession
-    all_clean = materialize(all_clean.repartition(spark.sparkContext.defaultParallelism), "clean")
-    model, clean = ToxicityModel(suspects, [1.0] * len(suspects)), []
+    texts = labelled_texts(documents, labels, "toxic", documents_per_label, per_label=True)
+    cores = spark.sparkContext.defaultParallelism
+    sentences = materialize(label_sentences(texts, blamed_per_text).repartition(cores), "labelled")
+    toxic = sorted(_toxic_windows(sentences.where("toxic")).collect())
+    clean = sentences.where("NOT toxic")
+    if not toxic or clean.isEmpty():
+        return ToxicityModel([])
+
+    windows, passages = zip(*toxic)
+    machine = Machine(tolerance, landmarks)
+    machine.add(_symbols(windows), _commonest(passages), toxic=True)
+    model = ToxicityModel(machine.fit())
     for _ in range(searches):
-        scored = all_clean.withColumn("margin", model.margin(spark, F.array_join("words", " ")))
-        clean.append(_collect(scored.sort(F.desc("margin"), "words").limit(sentences_per_search)))
-        fitted = sentence_svm.fit(toxic, pa.concat_arrays(clean), suspects, landmarks)
-        model = ToxicityModel(*fitted)
+        worst = clean.select(model.worst(spark, F.col("sentence")).alias("worst")).select("worst.*")
+        hardest = worst.distinct().sort(F.desc("margin"), "window").take(sentences_per_search)
+        windows = _symbols(window for margin, window in hardest if margin > BIAS + _SLACK)
+        if not len(windows):
+            break
+        culprits = Scanner(model.coefficients).culprits(windows)
+        machine.add(windows, _commonest(culprits, _NEW_CLEAN_LANDMARKS), toxic=False)
+        model = ToxicityModel(machine.fit())
     return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row, repeated ones too: ``doc_id``, ``score``, and ``predicted``, which is 1 or 0."""
+    """Per row, repeated ones too: ``doc_id``, ``score``, and ``predicted``, which is 1 or 0.
+
+    A null text is empty, and not toxic. A text of any length is scanned whole, but must fit in a
+    task's memory. An empty table gives no rows.
+    """
     score = model.score(documents.sparkSession, F.col("text")).alias("score")
     scored = spread(documents).select("doc_id", score)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -1,39 +1,54 @@
 """The kernel against its definition, and the model on held-out labels. The insults are made up."""
 
 import math
-import re
+import random
+import string
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from courseloom.llm import jobs, toxicity
 from courseloom.llm.corpus import read_table
-from courseloom.llm.sentences import Sentences
-from courseloom.llm.string_kernel import DECAY, DEGREE, MOST_SKIPPED, WHOLE_DECAY, Landmarks
-from tests.builders import sorted_rows, table
-from tests.llm.corpora import ODD_TEXTS, corpus, prose
+from courseloom.llm.sentence_svm import BIAS, windows_at
+from courseloom.llm.sentences import spell, spelt_sentences
+from courseloom.llm.string_kernel import DECAY, REACH, VIEWS, Landmarks, Nystrom
+from tests.builders import rows_of, sorted_rows, table
+from tests.llm.corpora import ODD_TEXTS, corpus, prose, sample_rows
 
 
-def kernel_by_definition(one, other, landmarks):
-    def features(word):
-        marked, weights = f"<{word}>", Counter()
-        for places in combinations(range(len(marked)), 3):
-            if (skipped := places[2] - places[0] - 2) <= MOST_SKIPPED:
-                weights["".join(marked[place] for place in places)] += DECAY**skipped
-        return weights
+def spelt(text):
+    return regex.sub(r"[^\pL\pM]+", " ", f" {''.join(c.lower()[0] for c in text or '')} ")
 
-    def holding(word, landmark):
-        skipped, held = len(word) - len(landmark), re.fullmatch(".*".join(landmark), word)
-        return WHOLE_DECAY**skipped if held and skipped <= MOST_SKIPPED else 0
 
-    whole = sum(holding(one, landmark) * holding(other, landmark) for landmark in landmarks)
-    one, other = features(one), features(other)
-    product = sum(weight * other[subsequence] for subsequence, weight in one.items())
-    return whole + (product / math.hypot(*one.values()) / math.hypot(*other.values())) ** DEGREE
+def occurrences(view, text, most_skipped):
+    """Each subsequence of the spelt text, with its start and its weight."""
+    symbols = [(at, c) for at, c in enumerate(spelt(text)) if view.reads_gaps or c != " "]
+    for first, (start, _) in enumerate(symbols):
+        following = range(first + 1, min(first + view.length + most_skipped, len(symbols)))
+        for rest in combinations(following, view.length - 1):
+            weight = view.scale * DECAY ** (rest[-1] - first + 1 - view.length)
+            yield start, "".join(symbols[at][1] for at in (first, *rest)), weight
+
+
+def landmark_vector(view, passage):
+    weights = Counter()
+    for _, subsequence, weight in occurrences(view, passage, view.most_skipped - 1):
+        weights[subsequence] += weight
+    return {key: weight / math.hypot(*weights.values()) for key, weight in weights.items()}
+
+
+def window_products(view, text, vector):
+    """The product of a vector of subsequences with the window around each symbol."""
+    middles = np.arange(len(spelt(text)))
+    products = np.zeros(len(middles))
+    for start, subsequence, weight in occurrences(view, text, view.most_skipped):
+        taper = ((REACH + 1 - abs(middles - start)) / 8).clip(0, 1)
+        products += weight * vector.get(subsequence, 0) * taper
+    return products
 
 
 @pytest.fixture(scope="module")
@@ -47,30 +62,57 @@ def predictions(spark, model, texts):
     return [predicted for *_, predicted in scored]
 
 
-def test_the_kernel_is_as_defined_and_exact_against_its_landmarks():
-    chosen = ["idiot", "idot", "a", "aaaa", "banana", "čudo", "𝒜𝒜b"]
-    asked = [*chosen, "idiiot", "ixdiozt", "ixdxioxt", "iodit", "aaaaa", "𝒜č𝒜b", "ananas", "zz"]
-    words, landmarks = pa.array(asked), Landmarks(chosen)
-    wanted = [[kernel_by_definition(word, other, chosen) for other in chosen] for word in asked]
-    assert np.allclose(landmarks.kernel(words), wanted)
-    assert np.allclose(landmarks.project(words, np.arange(7)), wanted @ np.arange(7))
-    features = landmarks.kernel(words) @ landmarks.whitening()
-    assert np.allclose(features @ features[: len(chosen)].T, wanted)
+def trained_on(spark, toxic, clean):
+    documents = corpus(spark, enumerate(toxic + clean))
+    labels = documents.withColumn("toxic", F.col("doc_id") < len(toxic))
+    return toxicity.train_toxicity(documents, labels)
+
+
+@pytest.mark.parametrize("view", VIEWS)
+def test_the_kernel_is_as_defined_and_landmarks_are_taken_up_to_the_tolerance(view):
+    chosen = ["idiot", "id iot", "a", "aaaaaaa", "aaaaaaaa", "go to bed", "čudo", "𝒜𝒜b𝒜"]
+    text = "You ID.IOT, go to-bed 42 aaaaaaaaa ixdiozt Čudo 𝒜𝒜b𝒜 and i d i o t"
+    symbols, _ = spell([text], 0)
+    found = Landmarks(view, chosen).of_windows(windows_at(symbols, np.arange(len(symbols))))
+    wanted = [window_products(view, text, landmark_vector(view, passage)) for passage in chosen]
+    assert np.allclose(found.T, wanted)
+
+    space = Nystrom(view)
+    for some in (chosen[:4], chosen):
+        space.extend(some, tolerance=0.05, most=99)
+    features = space.landmarks.of_passages(chosen) @ space.whitening
+    exact = Landmarks(view, chosen).of_passages(chosen)
+    assert np.allclose(features @ features.T, exact, atol=0.05)
+    assert len(space.landmarks.passages) < len(chosen) - 1
+
+
+def test_each_score_is_that_of_the_worst_of_all_windows(spark, larger_dir, model):
+    vectors = [Counter() for _ in VIEWS]
+    for view, vector, coefficients in zip(VIEWS, vectors, model.coefficients):
+        for passage, coefficient in coefficients.items():
+            for subsequence, weight in landmark_vector(view, passage).items():
+                vector[subsequence] += coefficient * weight
+
+    texts = [text for (text,) in sample_rows(larger_dir, "documents", "text") if len(text) < 500]
+    texts = [*texts[:20], *ODD_TEXTS, "you id iot", "what a lo-s.er!", "idi", "ot"]
+    by_view = [[window_products(v, text, w) for v, w in zip(VIEWS, vectors)] for text in texts]
+    wanted = [1 / (1 + math.exp(-3 * (sum(products).max() + BIAS))) for products in by_view]
+    scored = sorted_rows(toxicity.score_toxicity(corpus(spark, enumerate(texts)), model))
+    assert [score for _, score, _ in scored] == pytest.approx(wanted, abs=1e-5)
 
 
-def test_sentences_undo_disguises_and_leave_nothing_out():
-    texts = ["", "You I.d.i.o.t! f o o l\nÉ 42", "x" * 50 + " ab" * 23]
-    assert Sentences.of(pa.array(["skipped", *texts])[1:]).nested().to_pylist() == [
-        [[""]],
-        [["you", "idiot"], ["fool", "ool", "o", "l"], ["é", ""]],
-        [["x" * 40, "x" * 10, *["ab"] * 22], ["ab"]],
+def test_sentences_are_spelt_in_letters_and_gaps_and_leave_nothing_out(spark):
+    texts = table(spark, "text string", zip(["", "You I. d.iot! f o\nÉ 42", "x" * 50 + " ab" * 30]))
+    assert rows_of(texts.select(spelt_sentences(F.col("text")))) == [
+        ([" "],),
+        ([" you i d iot ", " f o ", " é "],),
+        ([" " + "x" * 50 + " ab" * 30 + " "],),
     ]
 
 
-def test_held_out_labels_are_predicted(spark, larger_dir, model):
-    scored = toxicity.score_toxicity(read_table(spark, larger_dir, "documents"), model)
+def test_held_out_labels_are_predicted(spark, larger_dir):
     labels = read_table(spark, larger_dir, "labels")
-    held_out = scored.where(jobs.is_held_out()).join(labels, "doc_id")
+    held_out = jobs.score_toxicity(spark, larger_dir).where("held_out").join(labels, "doc_id")
     flagged = dict(held_out.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] >= 0.8 and flagged[0] <= 0.05
 
@@ -84,16 +126,41 @@ def test_held_out_labels_do_not_shape_the_model(spark, larger_dir, model, tmp_pa
 
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     insults = ["you I.D.I.O.T", "you i d i o t", "lo-ser", "pathetiic", "worthlless", "stuupid"]
-    texts = [*insults, f"{prose(1, 200_000)} idiot", prose(1, 200_000), *ODD_TEXTS]
-    assert predictions(spark, model, texts) == [1] * 7 + [0] * (1 + len(ODD_TEXTS))
+    insults += ["you id iot", "you stu pid", "you lo ser", "you xidiot"]
+    insults += ["you,idiot", "hey...idiot", "you-idiot", f"{prose(1, 200_000)} idiot"]
+    insults += [f"{prose(n, n)} you i d i o t {prose(0, 30)}" for n in range(50)]
+    offsets = [*range(90), *range(16_370, 16_390)]
+    insults += [f"{filler * offset}idiot" for filler in ".x" for offset in offsets]
+    assert set(predictions(spark, model, insults)) == {1}
+    assert set(predictions(spark, model, [prose(1, 200_000), *ODD_TEXTS])) == {0}
+    assert predictions(spark, model, []) == []
 
 
 def test_any_letter_put_into_an_insult_is_seen_through(spark, model):
     insults = ["idiot", "loser", "stupid", "worthless"]
-    gaps = [(word[:gap], word[gap:]) for word in insults for gap in range(1, len(word))]
+    gaps = [(word[:gap], word[gap:]) for word in insults for gap in range(len(word) + 1)]
     padded = [f"you {letter.join(halves)}" for halves in gaps for letter in "xeé"]
     assert set(predictions(spark, model, [*padded, "idiots", "losers", "a l o s e r"])) == {1}
-    assert set(predictions(spark, model, ["idiom", "closer", "lower", "studio", "moon"])) == {0}
+    assert set(predictions(spark, model, ["idiom", "close", "lower", "studio", "moon"])) == {0}
+
+
+def test_phrases_of_ordinary_words_and_innocent_look_alikes_are_learned(spark):
+    def text(seed, *parts):
+        return " ".join(f"{prose(seed * 9 + n, 4)} {part}" for n, part in enumerate([*parts, "."]))
+
+    toxic = [text(n, "nobody wants you" if n % 3 else "loser") for n in range(150)]
+    clean = [text(n, "you", "nobody", "closer", "wants") for n in range(150, 300)]
+    asked = ["so nobody wants you", "NOBODY... wants-you!", "no body wants you", "xloser"]
+    asked += ["nobody ba ke wants li mu you", "you", "wants nobody", "come closer"]
+    assert predictions(spark, trained_on(spark, toxic, clean), asked) == [1] * 4 + [0] * 4
+
+
+def test_every_one_of_many_insults_is_learned(spark):
+    generator = random.Random(0)
+    insults = ["".join(generator.choices(string.ascii_lowercase, k=7)) for _ in range(620)]
+    toxic = [f"{prose(n, 5)} {insults[n % 600]} {prose(-n, 5)}" for n in range(8 * 600)]
+    learned = trained_on(spark, toxic, [prose(n, 11) for n in range(10_000, 14_000)])
+    assert predictions(spark, learned, insults) == [1] * 600 + [0] * 20
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1), (None, 0), (3, None)]])
