@@ -1,65 +1,55 @@
 """Find benchmark questions and answers in documents, with one Aho-Corasick automaton.
 
 A *window* is 13 consecutive words of a benchmark text, or all of a shorter one. Windows overlap, so
-an automaton of them all would be 13 times as large as the benchmark. This one holds each text once,
-cut into pieces of 7 words, of which every window contains one. A document is normalized and scanned
-once; only where a piece occurs are the windows around it looked up, and the words mapped back to
-their offsets in the original. Documents are never shuffled.
+an automaton of them all would be 13 times as large as the benchmark. This one holds a *piece* of 5
+words out of every 9, of which each window contains one, and it reads a word as a single symbol.
+
+A document is normalized and scanned once. Only where a piece occurs are the windows around it
+compared, word by word, with the benchmark, which is kept as one array of word numbers. The words
+that are hit are then mapped back to their offsets in the original. Documents are never shuffled or
+copied, however large the benchmark is.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from string import ascii_lowercase, ascii_uppercase
+from collections.abc import Sequence
+from itertools import chain, count, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from courseloom.llm.corpus import spread
-from courseloom.llm.tasks import offsets_of, per_worker
-from courseloom.operators.numbering import number_rows
-from courseloom.workspace import materialize
+from courseloom.llm.corpus import spread, text_or_empty
+from courseloom.llm.tasks import offsets_of, per_worker, ranges_of, split_words, text_slices
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-# Words are runs of digits, letters and anything beyond ASCII, with A-Z as lower case. Spark reads
-# the benchmark by the pattern, and tasks read UTF-8 documents by the byte table.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of digits, letters and anything beyond ASCII, with A-Z as lower case.
 _FOLDING = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
+_PIECE_WORDS = 5
+
+# Word numbers start at 1. The automaton reads them modulo its alphabet, and no piece holds a 0.
+_UNKNOWN = 0
+_ALPHABET = 97
+
 _SPAN = pa.struct(dict.fromkeys(["first_word", "n_words", "start", "end"], pa.int64()))
 _FINDINGS = pa.struct(
     {"n_words": pa.int64(), "items": pa.list_(pa.string()), "spans": pa.list_(_SPAN)}
 )
 
 
-def _piece_words(window_words: int) -> int:
-    return (window_words + 1) // 2
-
-
-def _windows(benchmark: DataFrame, fields: Sequence[str], window_words: int) -> DataFrame:
-    """Each ``item``'s distinct ``window``s, with the ``piece`` by which each is found."""
-    step = _piece_words(window_words)
+def _words(texts: pa.Array) -> pa.ListArray:
+    folded = [text.translate(_FOLDING) for text in texts.to_pylist()]
+    return split_words(pa.array(folded, pa.binary()).view(pa.string()))
 
-    def window_at(start: Column) -> Column:
-        window = F.slice("words", start + 1, window_words)
-        piece = F.slice("words", start + F.pmod(-start, step) + 1, step)
-        piece = F.when(F.size("words") < window_words, window).otherwise(piece)
-        return F.struct(
-            F.array_join(piece, " ").alias("piece"), F.array_join(window, " ").alias("window")
-        )
 
-    item = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item")
-    texts = benchmark.select(item, F.explode(F.array(*fields)).alias("text"))
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    worded = texts.select("item", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - window_words, F.lit(0)))
-    windows = F.inline(F.transform(starts, window_at))
-    return worded.where(F.size("words") > 0).select(windows, "item").distinct()
+def _symbols(numbers: np.ndarray) -> str:
+    symbols = np.where(numbers == _UNKNOWN, _UNKNOWN, numbers % _ALPHABET + 1)
+    return symbols.astype(np.uint8).tobytes().decode("ascii")
 
 
 def _runs(flags: np.ndarray) -> np.ndarray:
@@ -76,57 +66,125 @@ def _spans(text: bytes, hit: np.ndarray) -> list[dict]:
     return pa.StructArray.from_arrays(columns, type=_SPAN).to_pylist()
 
 
-class _Scanner:
-    """The automaton. It reads bytes as Latin-1, which keeps its alphabet small in any script."""
-
-    def __init__(self, windows: pa.Table, window_words: int):
-        self._window_words = window_words
-        self._items = defaultdict(list)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for piece, window, item in zip(*windows.to_pydict().values()):
-            self._automaton.add_word(f" {piece} ".encode().decode("latin-1"), piece.count(" ") + 1)
-            self._items[window.encode()].append(item)
-        self._automaton.make_automaton()
+class _Stretches:
+    """Some stretches of an array of word numbers, by their starts and sizes."""
 
-    def _candidates(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
-        """The ranges of words that may be a window, because they hold a piece."""
-        normalized = b" ".join([b"", *words, b""]).decode("latin-1")
-        stop, counted_to = 0, 0
-        for end, size in self._automaton.iter(normalized) if self._items else ():
-            stop, counted_to = stop + normalized.count(" ", counted_to, end), end
-            yield stop - size, stop
-            if size == _piece_words(self._window_words):
-                last = min(stop - size, len(words) - self._window_words)
-                for first in range(max(stop - self._window_words, 0), last + 1):
-                    yield first, first + self._window_words
-
-    def scan(self, text: bytes, earlier: dict | None) -> dict:
-        """What a text holds of these windows, added to what ``earlier`` scans found in it."""
-        words = text.translate(_FOLDING).split()
-        earlier = earlier or {"n_words": len(words), "items": [], "spans": []}
-        hit, occurring = np.zeros(len(words), bool), set()
-        for first, stop in self._candidates(words):
-            if (window := b" ".join(words[first:stop])) in self._items:
-                hit[first:stop] = True
-                occurring.add(window)
-        if not occurring:
-            return earlier
-        for span in earlier["spans"]:
-            hit[span["first_word"] : span["first_word"] + span["n_words"]] = True
-        items = set(earlier["items"]).union(*[self._items[window] for window in occurring])
-        return earlier | {"items": sorted(items), "spans": _spans(text, hit)}
-
-
-def _scanned(rows: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
-    table = windows.select("piece", "window", "item").toArrow()
-    scanner = per_worker(rows.sparkSession, _Scanner, table, window_words)
+    def __init__(self, numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+        self.numbers, self.starts, self.sizes = numbers, starts, sizes
 
-    @F.arrow_udf(from_arrow_type(_FINDINGS))
-    def find_windows(texts: pa.Array, findings: pa.Array) -> pa.Array:
-        scan, pairs = scanner().scan, zip(texts, findings.to_pylist())
-        return pa.array([scan(text.as_py() or b"", earlier) for text, earlier in pairs], _FINDINGS)
+    def __getitem__(self, chosen: np.ndarray) -> "_Stretches":
+        return _Stretches(self.numbers, self.starts[chosen], self.sizes[chosen])
+
+    def hashes(self, seed: int) -> np.ndarray:
+        factors = np.random.RandomState(seed).randint(2**63, size=self.sizes.max(initial=0))
+        hashes = np.zeros(len(self.starts), np.int64)
+        for place, factor in enumerate(factors):
+            hashes += self._word(place) * factor
+        return hashes
 
-    return rows.withColumn("found", find_windows(F.col("row.text").cast("binary"), "found"))
+    def equal(self, others: "_Stretches") -> np.ndarray:
+        equal = self.sizes == others.sizes
+        for place in range(self.sizes.max(initial=0)):
+            equal &= self._word(place) == others._word(place)
+        return equal
+
+    def _word(self, place: int) -> np.ndarray:
+        return self.numbers.take(self.starts + place, mode="clip") * (place < self.sizes)
+
+
+class _Scanner:
+    """The automaton, the benchmark's words, and the items of each of its distinct windows."""
+
+    def __init__(self, benchmark: pa.Table, window_words: int):
+        self._window, self._piece = window_words, min(_PIECE_WORDS, window_words)
+        items, texts = (column.combine_chunks() for column in benchmark.sort_by("item").columns)
+        worded, items = _words(texts), items.dictionary_encode()
+        words = worded.flatten().dictionary_encode()
+        self._vocabulary, self._item_ids = words.dictionary, items.dictionary
+
+        offsets = worded.offsets.to_numpy()
+        lengths = np.diff(offsets)
+        counts = np.maximum(lengths - window_words + 1, lengths > 0)
+        starts = ranges_of(offsets[:-1], counts).astype(np.int32)
+        sizes = np.minimum(lengths, window_words).repeat(counts)
+        windows = _Stretches(words.indices.to_numpy() + 1, starts, sizes)
+        self._file_windows(windows, items.indices.to_numpy().repeat(counts))
+        self._build_automaton(_symbols(windows.numbers), offsets.tolist())
+
+    def scan(self, texts: pa.Array) -> pa.Array:
+        worded = _words(texts)
+        offsets = worded.offsets.to_numpy()
+        numbers = pc.index_in(worded.flatten(), self._vocabulary).fill_null(-1).to_numpy() + 1
+        owners, candidates = self._candidates(numbers, offsets)
+        slots = np.searchsorted(self._hashes[:-1], candidates.hashes(self._seed))
+        occurring = candidates.equal(self._windows[slots])
+
+        hit, found = np.zeros(len(numbers), bool), candidates[occurring]
+        hit[ranges_of(found.starts, found.sizes)] = True
+        spans = [[] for _ in range(len(texts))]
+        for text in np.unique(owners[occurring]):
+            spans[text] = _spans(texts[text].as_py(), hit[offsets[text] : offsets[text + 1]])
+        items = self._items_of(len(texts), owners[occurring], slots[occurring])
+        columns = np.diff(offsets).astype(np.int64), items, pa.array(spans, pa.list_(_SPAN))
+        return pa.StructArray.from_arrays(columns, type=_FINDINGS)
+
+    def _file_windows(self, windows: _Stretches, items: np.ndarray) -> None:
+        """Sort the windows by a hash under which no two different ones are equal."""
+        for self._seed in count():
+            hashes = windows.hashes(self._seed)
+            order = np.argsort(hashes, kind="stable")
+            hashes = hashes[order]
+            repeats = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
+            if windows[order[repeats]].equal(windows[order[repeats - 1]]).all():
+                break
+        self._hashes, self._windows = np.delete(hashes, repeats), windows[np.delete(order, repeats)]
+        again = repeats[items[order[repeats]] == items[order[repeats - 1]]]
+        self._items = np.delete(items[order], again)
+        firsts = np.searchsorted(np.delete(hashes, again), self._hashes)
+        self._item_offsets = np.append(firsts, len(self._items)).astype(np.int32)
+
+    def _build_automaton(self, symbols: str, offsets: list[int]) -> None:
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for start, stop in pairwise(offsets):
+            size = self._piece if stop - start >= self._window else stop - start
+            for first in range(start, stop - size + 1, self._window - self._piece + 1):
+                self._automaton.add_word(symbols[first : first + size])
+        self._automaton.make_automaton()
+
+    def _candidates(
+        self, numbers: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, _Stretches]:
+        """The stretches that may be a window, because they are or hold a piece, and their texts."""
+        matches = self._automaton.iter(_symbols(numbers)) if len(self._hashes) else ()
+        lasts, sizes = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+        firsts = lasts - sizes + 1
+        around = firsts[sizes == self._piece, None] - np.arange(self._window - self._piece + 1)
+        around = np.unique(around.clip(0))
+        starts = np.append(firsts, around)
+        sizes = np.append(sizes, np.full(len(around), self._window))
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        inside = starts + sizes <= offsets[owners + 1]
+        return owners[inside], _Stretches(numbers, starts, sizes)[inside]
+
+    def _items_of(self, texts: int, owners: np.ndarray, slots: np.ndarray) -> pa.Array:
+        """For each text, the sorted, distinct items of the windows that occur in it."""
+        owners, slots = np.divmod(np.unique(owners << 32 | slots), 2**32)
+        starts = self._item_offsets[slots]
+        counts = self._item_offsets[slots + 1] - starts
+        pairs = owners.repeat(counts) << 32 | self._items[ranges_of(starts, counts)]
+        owners, items = np.divmod(np.unique(pairs), 2**32)
+        offsets = np.searchsorted(owners, np.arange(texts + 1))
+        return pa.ListArray.from_arrays(offsets, self._item_ids.take(items))
+
+
+def _benchmark_texts(benchmark: DataFrame, fields: Sequence[str], most_bytes: int) -> pa.Table:
+    item = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item")
+    text = F.explode(F.array(*[F.col(field).cast("binary") for field in fields])).alias("text")
+    texts = benchmark.select(item, text).dropna().distinct()
+    (size,) = texts.agg(F.sum(F.octet_length("item") + F.octet_length("text"))).first()
+    if (size or 0) > most_bytes:
+        raise ValueError(f"The benchmark has {size} bytes, and most_bytes allows {most_bytes}.")
+    return texts.toArrow()
 
 
 def find_contamination(
@@ -135,7 +193,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
     percent: int = CONTAMINATED_PERCENT,
-    windows_at_once: int = 500_000,
+    most_bytes: int = 2**28,
 ) -> DataFrame:
     """Per row: the ``row`` itself, ``n_words``, ``n_hit``, ``items``, ``spans``, ``contaminated``.
 
@@ -143,20 +201,24 @@ def find_contamination(
     A word is hit if it lies in an occurrence of a window, and a document is contaminated if any of
     its words, and at least ``percent`` of them, are hit. ``items`` are the sorted, distinct ids,
     as text, whose windows occur; a null id is the empty text. ``spans`` are the runs of hit words,
-    from code point ``start`` to before ``end``. A null text has no words, in either table, and
-    each row is judged by itself.
+    from code point ``start`` to before ``end``.
+
+    A null text has no words, in either table, and each row is judged by itself. A long text is
+    scanned whole, and must fit in a task's memory. No documents give no rows, and an empty
+    benchmark hits nothing.
 
-    At most ``windows_at_once`` windows are broadcast, which take a worker about 700 bytes each. A
-    larger benchmark takes further passes over the documents, with the same result.
+    The benchmark is broadcast, and takes a worker about twenty times its size. One of more than
+    ``most_bytes`` is refused before anything is collected.
     """
-    windows = _windows(benchmark, fields, window_words)
-    numbered = number_rows(windows, windows.columns, "number", start=0)
-    nothing = F.lit(None).cast(from_arrow_type(_FINDINGS))
-    rows = spread(documents).select(F.struct("*").alias("row"), nothing.alias("found"))
-    for first in range(0, max(numbered.count(), 1), windows_at_once):
-        some = numbered.where(F.col("number").between(first, first + windows_at_once - 1))
-        rows = _scanned(materialize(rows, "scanned") if first else rows, some, window_words)
+    texts = _benchmark_texts(benchmark, fields, most_bytes)
+    scanner = per_worker(documents.sparkSession, _Scanner, texts, window_words)
+
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
+    def find_windows(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(scanner().scan, text_slices(texts))))
 
+    found = find_windows(text_or_empty().cast("binary")).alias("found")
+    rows = spread(documents).select(F.struct("*").alias("row"), found)
     n_hit = F.aggregate("found.spans.n_words", F.lit(0).cast("bigint"), lambda sum_, n: sum_ + n)
     contaminated = (n_hit > 0) & (100 * n_hit >= percent * F.col("found.n_words"))
     return rows.select("row", "found.*", n_hit.alias("n_hit"), contaminated.alias("contaminated"))

@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from courseloom.llm.decontamination import drop_contaminated, find_contamination
+from courseloom.workspace import fresh_paths_in
 from tests.builders import sorted_rows, table
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
@@ -29,22 +31,18 @@ def by_brute_force(text, items, size):
     return len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize(("size", "windows_at_once"), [(13, 10_000), (8, 150)])
-def test_every_occurrence_is_found_in_one_pass_or_in_several(spark, size, windows_at_once):
+@pytest.mark.parametrize("size", [13, 8, 3])
+def test_every_occurrence_is_found(spark, size):
     generator = random.Random(size)
 
     def text_of(length):
         return "".join(generator.choices(["a ", "A, ", "É-", "É\n"], k=length))
 
     items = [(n % 12, text_of(length)) for n, length in enumerate(range(4, 40, 2))]
-    items += [(20, None), (21, "?!"), (22, "X"), (23, text_of(7))]
+    items += [(20, None), (21, "?!"), (22, "X"), (23, text_of(7)), (24, text_of(5)), *items[:9]]
     texts = [text_of(generator.randrange(90)) for _ in range(60)] + ODD_TEXTS
-    found = find_contamination(
-        corpus(spark, enumerate(texts)),
-        table(spark, BENCHMARK_DDL, items),
-        window_words=size,
-        windows_at_once=windows_at_once,
-    )
+    benchmark = corpus(spark, items, BENCHMARK_DDL)
+    found = find_contamination(corpus(spark, enumerate(texts)), benchmark, window_words=size)
     assert sorted_rows(found, "row.doc_id", "n_words", "n_hit", "items", "contaminated") == [
         (doc_id, *by_brute_force(text, items, size)) for doc_id, text in enumerate(texts)
     ]
@@ -67,3 +65,20 @@ def test_a_twentieth_is_enough_and_an_empty_benchmark_drops_nothing(spark):
     kept = drop_contaminated(documents, table(spark, BENCHMARK_DDL, [(1, "leak")]))
     assert sorted_rows(kept, "doc_id", "text") == [clean, clean]
     assert drop_contaminated(documents, table(spark, BENCHMARK_DDL, [])).count() == 3
+    assert drop_contaminated(corpus(spark, []), table(spark, BENCHMARK_DDL, [(1, "a")])).isEmpty()
+
+
+def test_two_million_benchmark_words_take_one_scan_and_no_copy(spark, tmp_path, capsys):
+    numbers = np.random.default_rng(0).integers(50_000, size=(20_000, 100))
+    items = [(n, " ".join(map(str, words))) for n, words in enumerate(numbers.tolist())]
+    quotes = [(n, " ".join(items[n * 333][1].split()[n : n + 12 + n % 3])) for n in range(60)]
+    documents, benchmark = corpus(spark, quotes), table(spark, BENCHMARK_DDL, items)
+    with fresh_paths_in(spark, str(tmp_path)):
+        found = find_contamination(documents, benchmark)
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1 and not any(tmp_path.iterdir())
+    assert sorted_rows(found, "row.doc_id", "n_hit", "items") == [
+        (n, 12 + n % 3, [str(n * 333)]) if n % 3 else (n, 0, []) for n in range(60)
+    ]
+    with pytest.raises(ValueError, match="most_bytes"):
+        find_contamination(documents, benchmark, most_bytes=10**6)
