@@ -7,12 +7,16 @@ for the turn's text, show which part of that span is the text and which the temp
 Some templates rewrite history: they drop the reasoning of earlier answers, for example. A rendering
 then no longer begins with the one before. That one becomes a training example of its own, so every
 turn is learned once, in the very context in which a model would produce it.
+
+Rendering every prefix takes time by the square of the turns. So the prefixes of a long conversation
+are dealt out to several tasks, each with all the history before them, and only the few offsets that
+they observe are brought together again.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -23,8 +27,14 @@ from courseloom.workspace import materialize
 
 Template = Callable[[Sequence[Turn]], str]
 
+# What a prefix shows: how much of the one before it begins with, its length, and its last text.
+Observation = tuple[int, int, int, int]
+
 _STAND_INS = ("x", "y")
 
+# Each share of a conversation takes a copy of its history.
+_MOST_SHARES = 64
+
 _OFFSETS = dict.fromkeys(["start", "end", "text_start", "text_end"], pa.int64())
 _SPAN = pa.struct({"role": pa.string(), **_OFFSETS, "loss": pa.bool_()})
 _EXAMPLES = pa.list_(
@@ -50,85 +60,114 @@ def _last_text_span(template: Template, turns: list[Turn], rendered: str) -> tup
     return start, len(rendered) - _common_prefix(one[::-1][:footer], rendered[start:][::-1])
 
 
+def _observe(turns: list[Turn], template: Template, skipped: int = 0) -> Iterator[Observation]:
+    """Render the prefixes that have more than the ``skipped`` turns, and compare them in turn."""
+    previous = template(turns[:skipped]) if skipped else ""
+    for count in range(skipped + 1, len(turns) + 1):
+        rendered = template(turns[:count])
+        text_span = _last_text_span(template, turns[:count], rendered)
+        yield _common_prefix(previous, rendered), len(rendered), *text_span
+        previous = rendered
+
+
 def render_incrementally(
-    turns: list[Turn], template: Template, loss_roles: Collection[str]
+    turns: list[Turn],
+    template: Template,
+    loss_roles: Collection[str],
+    observed: Sequence[Observation] | None = None,
 ) -> list[dict]:
     """The training examples of some turns: one, unless the template rewrites history."""
-    examples, spans, previous, settled = [], [], "", 0
-    for count, (role, _) in enumerate(turns, 1):
-        rendered = template(turns[:count])
-        text_start, text_end = _last_text_span(template, turns[:count], rendered)
-        start = min(_common_prefix(previous, rendered), text_start)
+    examples, spans, settled = [], [], 0
+    for count, observation in enumerate(observed or _observe(turns, template)):
+        kept, end, text_start, text_end = observation
+        role, start = turns[count].role, min(kept, text_start)
         if start < settled:
-            examples.append({"text": previous, "spans": spans})
+            examples.append({"text": template(turns[:count]), "spans": spans})
             spans, start, settled = [], text_start, text_start
         for span in spans[-1:]:
             # A closing mark that only the last turn gets has moved on, which rewrites no text.
             span |= {offset: min(span[offset], start) for offset in _OFFSETS}
-        offsets = dict(zip(_OFFSETS, (start, len(rendered), text_start, text_end)))
+        offsets = dict(zip(_OFFSETS, (start, end, text_start, text_end)))
         spans.append({"role": role, **offsets, "loss": role in loss_roles})
-        previous, settled = rendered, text_end if text_end > text_start else settled
-    examples.append({"text": previous, "spans": spans})
+        settled = text_end if text_end > text_start else settled
+    examples.append({"text": template(turns), "spans": spans})
     return [example | {"rewrites_history": len(examples) > 1} for example in examples]
 
 
-def _segments(conversations: DataFrame, segment_turns: int) -> DataFrame:
-    """``conv_id``, ``cut``, ``segment`` and its sorted ``turns``. Only those cut are numbered."""
+def _talk(turns: pa.ListScalar) -> list[Turn]:
+    return [Turn(turn["role"], turn["text"]) for turn in turns.as_py()]
+
+
+def _talks(conversations: DataFrame, segment_turns: int | None) -> DataFrame:
+    """The sorted ``turns`` of each ``talk``, which is a ``conv_id`` and a ``segment``."""
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         text_or_empty().alias("text"),
     )
-    turns = conversations.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
-    sizes = turns.groupBy("conversation").count()
-    long = materialize(sizes.where(F.col("count") > segment_turns), "long-conversations")
+    turns, segment = conversations.select("conv_id", turn.alias("turn")), F.lit(0).cast("bigint")
+    if segment_turns:
+        turns = materialize(turns.withColumn("row", F.monotonically_increasing_id()), "turns")
+        turns = number_rows_per(turns, ["conv_id"], ["turn", "row"], "number")
+        segment = F.expr(f"(number - 1) div {segment_turns:d}")
+    by_talk = turns.groupBy(F.struct("conv_id", segment.alias("segment")).alias("talk"))
+    return by_talk.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
-    whole = {"cut": F.lit(False), "segment": F.lit(0).cast("bigint")}
-    placed = turns.join(long, "conversation", "anti").withColumns(whole)
-    if not long.isEmpty():
-        crowded = turns.join(long, "conversation", "semi")
-        crowded = materialize(crowded.withColumn("row", F.monotonically_increasing_id()), "turns")
-        numbered = number_rows_per(crowded, ["conversation"], ["turn", "row"], "number")
-        segment = F.expr(f"(number - 1) div {segment_turns}")
-        placed = placed.union(numbered.select("conversation", "turn", F.lit(True), segment))
-    by_segment = placed.groupBy(F.col("conversation.conv_id").alias("conv_id"), "cut", "segment")
-    return by_segment.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
+def _observed_in_shares(talks: DataFrame, template: Template, prefixes_per_task: int) -> DataFrame:
+    """What is ``observed`` of each ``talk`` that has more prefixes than one task should render."""
 
-def _examples(turns: Column, template: Template, loss_roles: Collection[str]) -> Column:
-    """As a column expression, so that filters on the segments are applied before any rendering."""
+    @F.arrow_udf("array<array<bigint>>")
+    def observe(histories: pa.Array, skipped: pa.Array) -> pa.Array:
+        pairs = zip(map(_talk, histories), skipped.to_pylist())
+        shares = [list(_observe(turns, template, count)) for turns, count in pairs]
+        return pa.array(shares, pa.list_(pa.list_(pa.int64())))
 
-    @F.arrow_udf(from_arrow_type(_EXAMPLES))
-    def render(segments: pa.Array) -> pa.Array:
-        talks = ([Turn(turn["role"], turn["text"]) for turn in row.as_py()] for row in segments)
-        examples = (render_incrementally(talk, template, loss_roles) for talk in talks)
-        return pa.array(examples, _EXAMPLES)
+    size = F.size("turns")
+    step = F.greatest(F.lit(prefixes_per_task), F.ceil(size / _MOST_SHARES).cast("int"))
+    skipped = F.explode(F.sequence(F.lit(0), size - 1, step))
+    shares = talks.where(size > prefixes_per_task).withColumn("skipped", skipped)
+    shares = shares.withColumn("turns", F.slice("turns", 1, F.col("skipped") + step))
 
-    return render(turns)
+    # The number of tasks is stated, or Spark would merge them for how little they read.
+    tasks = int(talks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.struct("skipped", observe("turns", "skipped").alias("observed")).alias("share")
+    by_talk = shares.repartition(tasks, "talk", "skipped").select("talk", share).groupBy("talk")
+    return by_talk.agg(F.flatten(F.sort_array(F.collect_list("share")).observed).alias("observed"))
 
 
 def format_conversations(
     conversations: DataFrame,
     template: Template = render_chatml,
     loss_roles: Collection[str] = ("assistant",),
-    segment_turns: int = 128,
+    segment_turns: int | None = None,
+    prefixes_per_task: int = 512,
 ) -> DataFrame:
-    """Per training example: ``conv_id``, ``cut``, ``segment``, ``example``, the formatted ``text``,
-    its ``spans``, and ``rewrites_history``.
+    """Per training example: ``conv_id``, ``segment``, ``example``, the formatted ``text``, its
+    ``spans``, and ``rewrites_history``.
 
     ``conversations`` has a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Each row has
     exactly one span, in code points: the turn from ``start`` to before ``end``, its text from
     ``text_start`` to before ``text_end``, and ``loss`` if its role is one of the ``loss_roles``.
 
-    A conversation of more than ``segment_turns`` is ``cut`` into segments that are rendered on
-    their own. That loses no turn, and bounds a task's memory and the cost of rendering prefixes.
-    The examples of a segment come out side by side, in order.
+    A conversation is rendered whole, as segment 0, however many and long its turns are. As it ends
+    up in one text, it must fit in a task's memory. ``prefixes_per_task`` only divides the work.
+    Ask for ``segment_turns`` to cut conversations to a context window instead: each segment is then
+    rendered as if it were the start. The examples of a segment come out side by side, in order.
 
     Rows go by ``turn``, null last, then by role and text; repeated rows are all rendered. A null
-    role or text is empty, and rows with a null ``conv_id`` are one conversation.
+    role or text is empty, and rows with a null ``conv_id`` are one conversation. An empty table
+    gives no rows.
     """
-    examples = F.posexplode(_examples(F.col("turns"), template, loss_roles))
-    segments = _segments(conversations, segment_turns)
-    rendered = segments.select("*", examples.alias("example", "content"))
-    return rendered.select("conv_id", "cut", "segment", "example", "content.*")
+
+    @F.arrow_udf(from_arrow_type(_EXAMPLES))
+    def render(talks: pa.Array, observations: pa.Array) -> pa.Array:
+        pairs = zip(map(_talk, talks), observations)
+        found = (render_incrementally(t, template, loss_roles, seen.as_py()) for t, seen in pairs)
+        return pa.array(found, _EXAMPLES)
+
+    talks = _talks(conversations, segment_turns)
+    talks = talks.join(_observed_in_shares(talks, template, prefixes_per_task), "talk", "left")
+    examples = F.posexplode(render("turns", "observed")).alias("example", "content")
+    return talks.select("talk", examples).select("talk.*", "example", "content.*")

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from courseloom.llm.chat_formatting import format_conversations
+from courseloom.llm.chat_template import parse_chatml, unescape
 from courseloom.llm.corpus import single_spaced
 from courseloom.llm.periodic_runs import find_runs
 from courseloom.llm.prefix_trie import PrefixTrie
@@ -20,14 +22,55 @@ from courseloom.llm.prefix_trie import PrefixTrie
 _ROWS_AT_ONCE = 1000
 _ID_BITS_PER_PIECE = 12
 
+_CHAT_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+        "rewrites_history": pa.bool_(),
+    }
+)
 _END_DIGESTS = pa.schema({"node": pa.binary(), "ends_sha256": pa.string()})
 
 
-def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, _ROWS_AT_ONCE)):
         yield pa.RecordBatch.from_pylist(some, schema)
 
 
+def _read_back(example: dict) -> dict:
+    text, turns = example["text"], parse_chatml(example["text"])
+    said = "".join(f"{turn.role}\n{turn.text}\n" for turn in turns)
+    masked = filter(itemgetter("loss"), example["spans"])
+    learned = "".join(unescape(text[span["text_start"] : span["text_end"]]) for span in masked)
+    return {
+        "conv_id": example["conv_id"],
+        "n_turns": len(turns),
+        "turns_sha256": hashlib.sha256(said.encode()).hexdigest(),
+        "loss_chars": len(learned),
+        "loss_sha256": hashlib.sha256(learned.encode()).hexdigest(),
+        "formatted_chars": len(text),
+        "rewrites_history": example["rewrites_history"],
+    }
+
+
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Format each conversation as ChatML, and describe what can be read back from that alone.
+
+    The turns are parsed from the formatted text, and the loss text is cut from it by the mask.
+    """
+
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        return _batches(map(_read_back, examples), _CHAT_DIGESTS)
+
+    formatted = format_conversations(conversations)
+    return formatted.mapInArrow(read_back, from_arrow_schema(_CHAT_DIGESTS))
+
+
 def _hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digest(node: bytes, pieces: Iterable[dict]) -> dict:
         state = hashlib.sha256()

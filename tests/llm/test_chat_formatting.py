@@ -1,15 +1,18 @@
 """Spans and loss masks under several templates. All conversations are made up."""
 
+import hashlib
 import json
 import re
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings, strategies
 
+from courseloom.llm import reports
 from courseloom.llm.chat_formatting import format_conversations, render_incrementally
 from courseloom.llm.chat_template import Turn, parse_chatml, render_chatml, unescape
 from tests.builders import sorted_rows
-from tests.llm.corpora import corpus, prose
+from tests.llm.corpora import corpus, prose, sample_rows
 
 DDL = "conv_id bigint, turn bigint, role string, text string"
 PIECES = [*"<|>\\\nxy %😀", "<|im_start|>", "<|im_end|>", "assistant"]
@@ -73,7 +76,7 @@ def test_nulls_ties_and_repeats_each_have_their_place(spark):
     assert format_conversations(corpus(spark, [], DDL)).collect() == []
 
 
-def test_a_long_conversation_is_cut_into_segments_that_lose_no_turn(spark):
+def test_on_request_a_conversation_is_cut_into_segments_that_lose_no_turn(spark):
     rows = [(7, n**3, "user", str(n)) for n in range(-50, 45)] + [(8, 0, "user", "short")]
     formatted = format_conversations(corpus(spark, rows, DDL), segment_turns=10)
     found = sorted_rows(formatted, "conv_id", "segment", "text")
@@ -88,5 +91,41 @@ def test_conversations_that_a_later_filter_rejects_are_never_rendered(spark):
         return render_chatml(turns)
 
     rows = [(7, n, "user", "long") for n in range(3)] + [(8, 0, "user", "short")]
-    formatted = format_conversations(corpus(spark, rows, DDL), refusing_long_ones, segment_turns=2)
-    assert sorted_rows(formatted.where("NOT cut"), "conv_id", "segment") == [(8, 0)]
+    formatted = format_conversations(corpus(spark, rows, DDL), refusing_long_ones)
+    assert sorted_rows(formatted.where("conv_id = 8"), "conv_id", "segment") == [(8, 0)]
+
+
+@pytest.mark.parametrize("prefixes_per_task", [512, 37])
+def test_a_long_conversation_is_rendered_with_all_its_history(spark, prefixes_per_task):
+    turns = [Turn("assistant" if n % 2 else "user", f"said {n}") for n in range(300)]
+    rows = corpus(spark, [(None, n, *turn) for n, turn in enumerate(turns)], DDL)
+
+    def examples(template):
+        formatted = format_conversations(rows, template, prefixes_per_task=prefixes_per_task)
+        return [row.asDict(recursive=True) for row in formatted.collect()]
+
+    def whole(turns):
+        return "<s>" + "".join(f"[{n}] {role}: {text}\n" for n, (role, text) in enumerate(turns))
+
+    (example,) = examples(whole)
+    assert example["text"] == whole(turns) and not example["rewrites_history"]
+    assert texts_of(example) == [turn.text for turn in turns]
+
+    forgetful = examples(lambda turns: whole(turns[-290:]))
+    assert len(forgetful) == 11 and all(example["rewrites_history"] for example in forgetful)
+    assert sum(map(texts_of, forgetful), []) == [turn.text for turn in turns]
+
+
+def test_what_is_read_back_is_what_was_given(spark, sample_dir):
+    rows = sample_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
+    rows += [(-2, n, "assistant" if n % 2 else "user", f"<\\|{n}") for n in range(600)]
+    talks, wanted = defaultdict(list), []
+    for conv_id, _, *turn in sorted(rows):
+        talks[conv_id].append(turn)
+    for conv_id, turns in talks.items():
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        said_sha256, loss_sha256 = (hashlib.sha256(t.encode()).hexdigest() for t in (said, loss))
+        size = len(render_chatml(turns))
+        wanted.append((conv_id, len(turns), said_sha256, len(loss), loss_sha256, size, False))
+    assert sorted_rows(reports.chat_round_trip(corpus(spark, rows, DDL))) == wanted
