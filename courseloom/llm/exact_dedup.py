@@ -11,12 +11,15 @@ sends one row per task. Every step can be replayed after a failure.
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.llm.corpus import single_spaced
 from courseloom.operators.joins import summarize_for_join
+from courseloom.operators.multisets import union_all
+from courseloom.operators.numbering import number_and_count
 from courseloom.sources import filesystem
 from courseloom.streaming.inbox import drain, read_inbox, stream_session
 from courseloom.workspace import materialize
@@ -27,10 +30,13 @@ _IDENTIFIER = f"struct<unnamed: boolean, doc_id: bigint, locator: {_LOCATOR}>"
 _CHANGES_DDL = f"digest binary, document {_IDENTIFIER}, keeper {_IDENTIFIER}, copies bigint"
 _COLLISIONS_DDL = f"digest binary, document {_IDENTIFIER}, text string"
 
-# The most locators that are broadcast, as 8-byte hashes, and the most files named in a filter.
+# The most locators that one fetch broadcasts, as 8-byte hashes, and the most files that it names.
 _BROADCAST_LOCATORS = 1_000_000
 _NAMED_FILES = 10_000
 
+# A ledger entry takes at most about this share of the document that it stands for.
+_LEDGER_SHARE = 16
+
 
 def _locator(metadata: Column | None = None) -> Column:
     metadata = F.col("_metadata") if metadata is None else metadata
@@ -38,18 +44,33 @@ def _locator(metadata: Column | None = None) -> Column:
     return F.struct(file, row).alias("locator")
 
 
+def _bounded_groups(wanted: DataFrame) -> Iterator[tuple[list[str], DataFrame]]:
+    """Cut the locators, in their order, into groups that can be broadcast. Each has its files."""
+    numbered, count = number_and_count(wanted, ["locator"], "number")
+    number, last = F.col("number"), 0
+    while True:
+        ahead = numbered.where(number.between(last + 1, last + _BROADCAST_LOCATORS))
+        ends = dict(ahead.groupBy("locator.file").max("number").sort("file").take(_NAMED_FILES))
+        last = max(ends.values(), default=0)
+        yield list(ends), ahead.where(number <= last)
+        if last == count:
+            return
+
+
 class ExactDeduplicator:
     """Deduplicates the Parquet file or folder ``source``, keeping its state in ``folder``.
 
     Texts are equal if they are identical after each run of ASCII white space has become one space;
-    null counts as empty. Files may be added to the source at any time, but must then stay as they
-    are. ``digest_bytes`` shortens the SHA-256 digests; the result is exact with any length.
+    null counts as empty. A text of any length is compared whole, and a source without rows gives
+    no decisions. The folder may be partitioned. Files may be added to it at any time, but must then
+    stay as they are. ``digest_bytes`` shortens the SHA-256 digests; the result is exact anyway.
     """
 
     def __init__(self, spark: SparkSession, source: str, folder: str, digest_bytes: int = 32):
         self.spark = spark
-        # As a pattern, the path can be streamed whether it names a folder or a single file.
-        self.source = re.sub(r"([^/]+)/?\Z", r"{\1}", source)
+        # A single file can be streamed only as a pattern, and a partitioned folder only as a path.
+        is_file = filesystem.is_file(spark, source)
+        self.source = re.sub(r"([^/]+)\Z", r"{\1}", source) if is_file else source
         self.folder = folder
         self.digest_bytes = digest_bytes
 
@@ -64,7 +85,8 @@ class ExactDeduplicator:
         ledger = f"{self.folder}/ledger"
         drain(entries.writeStream.option("path", ledger), f"{self.folder}/hashing")
 
-        arrivals = read_inbox(session, ledger, entries.schema)
+        ledger_bytes = bytes_per_batch and bytes_per_batch // _LEDGER_SHARE + 1
+        arrivals = read_inbox(session, ledger, entries.schema, ledger_bytes)
         state = arrivals.groupBy("digest").agg(
             F.min(F.struct("seen_at", "document"))["document"]["locator"].alias("original"),
             F.min("document").alias("keeper"),
@@ -118,13 +140,13 @@ class ExactDeduplicator:
         originals = changes.where("copies > 1").select("digest", "original")
         hits = arrivals.join(originals, "digest").withColumn("locator", F.col("document.locator"))
 
-        with filesystem.scratch_folder(self.spark, "byte-check") as scratch:
-            hits = materialize(hits.where("locator != original"), "hits", scratch)
+        with filesystem.scratch_scope(self.spark, "byte-check"):
+            hits = materialize(hits.where("locator != original"), "hits")
             # Grouping by the bytes compares the copies within each task, and shuffles only one.
             variants = self._fetch(hits).select("text").distinct()
             shared = variants.groupBy(self._digest(F.col("text"))).count().where("count > 1")
-            doubtful = hits.join(materialize(shared, "shared", scratch), "digest", "semi")
-            texts = materialize(self._fetch(doubtful), "texts", scratch)
+            doubtful = hits.join(materialize(shared, "shared"), "digest", "semi")
+            texts = materialize(self._fetch(doubtful), "texts")
             known = texts.toDF("original", "known")
             compared = doubtful.join(texts, "locator").join(known, "original")
             collisions = compared.where("text != known").select("digest", "document", "text")
@@ -134,17 +156,20 @@ class ExactDeduplicator:
         return F.substring(F.unhex(F.sha2(text, 256)), 1, self.digest_bytes).alias("digest")
 
     def _fetch(self, hits: DataFrame) -> DataFrame:
-        """``locator`` and normalized ``text`` of at least the hits and their originals."""
-        wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
+        """``locator`` and normalized ``text`` of at least the hits and their originals.
+
+        Each group of locators is broadcast to a scan of its own files, so no other text moves.
+        """
         documents = self.spark.read.schema(_DOCUMENTS_DDL).parquet(self.source)
-        per_file = dict(wanted.groupBy("locator.file").count().take(_NAMED_FILES + 1))
-        hashes = wanted.select(F.xxhash64("locator").alias("wanted")).distinct()
-        if len(per_file) <= _NAMED_FILES:
-            documents = documents.where(F.col("_metadata.file_path").isin(*per_file))
-            if sum(per_file.values()) <= _BROADCAST_LOCATORS:
-                hashes = F.broadcast(hashes)
-        located = documents.select(_locator(), "text")
-        found = located.join(hashes, F.xxhash64("locator") == F.col("wanted"), "semi")
+
+        def fetch(files: list[str], wanted: DataFrame) -> DataFrame:
+            hashes = F.broadcast(wanted.select(F.xxhash64("locator").alias("wanted")))
+            located = documents.where(F.col("_metadata.file_path").isin(files))
+            located = located.select(_locator(), "text")
+            return located.join(hashes, F.xxhash64("locator") == F.col("wanted"), "semi")
+
+        wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator")).distinct()
+        found = union_all(fetch(*group) for group in _bounded_groups(wanted))
         return found.select("locator", single_spaced().alias("text"))
 
     def _completed(self, pattern: str) -> list[str]:

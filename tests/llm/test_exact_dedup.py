@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from courseloom.llm import exact_dedup
 from courseloom.llm.exact_dedup import ExactDeduplicator
@@ -65,3 +66,28 @@ def test_texts_with_one_digest_are_told_apart_by_their_bytes(deliver, monkeypatc
     deliver(rows[200:], digest_bytes=1)
     monkeypatch.setattr(exact_dedup, "_NAMED_FILES", 1)
     assert deliver(rows[:200], digest_bytes=1) == sorted(wanted)
+
+
+def test_a_partitioned_source_is_read_across_a_restart(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": 2})
+    ddl, source = "doc_id bigint, text string, lang string", f"{tmp_path}/source"
+    for rows in [(3, "a b", "en"), (4, "c", None)], [(1, "a  b", "hr"), (5, "c", "en")]:
+        corpus(spark, rows, ddl).write.partitionBy("lang").mode("append").parquet(source)
+        deduplicator = ExactDeduplicator(spark, source, f"{tmp_path}/work")
+        deduplicator.catch_up(bytes_per_batch=2**20)
+    decided = sorted_rows(deduplicator.decisions(), "doc_id", "keep_id")
+    assert decided == [(1, 1), (3, 1), (4, 4), (5, 4)]
+    assert sorted_rows(deduplicator.kept_documents(), "doc_id", "lang") == [(1, "hr"), (4, None)]
+
+
+def test_hits_beyond_both_bounds_are_fetched_with_no_shuffle(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(exact_dedup, "_NAMED_FILES", 1)
+    monkeypatch.setattr(exact_dedup, "_BROADCAST_LOCATORS", 3)
+    corpus(spark, [(n, str(n)) for n in range(100)]).write.parquet(f"{tmp_path}/source")
+    tens = spark.read.parquet(f"{tmp_path}/source").where("doc_id % 10 = 0")
+    locator = exact_dedup._locator(tens.metadataColumn("_metadata"))
+    hits = tens.select(locator).withColumn("original", F.col("locator"))
+    fetched = ExactDeduplicator(spark, f"{tmp_path}/source", f"{tmp_path}/work")._fetch(hits)
+    fetched.explain()
+    assert not re.search(r"\bExchange", capsys.readouterr().out)
+    assert sorted_rows(fetched, "text") == [(str(n),) for n in range(0, 100, 10)]
