@@ -2,14 +2,19 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder with
 the labels and the benchmark. All but the last return the documents' own columns, whatever they are.
-A null text counts as empty, and no documents give no rows.
+In every stage a null text counts as empty, no documents give no rows, and a text of any length is
+judged and kept whole, as long as it fits in a task's memory.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.llm import decontamination, jobs, mixing, simhash, toxicity
 from courseloom.llm.corpus import read_table
-from courseloom.workspace import materialize
+from courseloom.llm.token_store import TokenStore
+from courseloom.sources import filesystem
+from courseloom.workspace import fresh_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +37,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.apply_mix(docs, jobs.mix_plan(docs, sf_dir))
 
 
-def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_tokens(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    folder: str | None = None,
+    epoch_seed: int | None = None,
+) -> DataFrame:
     """Write every row's token ids, and return each row's place and checksum in the files."""
-    return jobs.packed_checksums(docs)
+    return jobs.checksums(jobs.packed(docs, folder, epoch_seed))
 
 
 STAGES = [
@@ -46,9 +57,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared folder."""
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, epoch_seed: int | None = None
+) -> DataFrame:
+    """Apply the stages to the folder's documents, and return what the last one does.
+
+    Each result is written to ``stages/<name>`` in the ``output`` folder, by default a new one in
+    the shared folder, and :func:`token_store` opens the token files there. A stage removes its own
+    intermediate tables when it ends. Run again with the same ``output``, the pipeline takes the
+    stages that are complete as they are, and goes on with the first that is not.
+
+    The tokens are in the order of ``doc_id``, or with an ``epoch_seed`` shuffled epoch by epoch.
+    """
+    output = output or fresh_path(spark, "corpus")
+    tokens = filesystem.next_version(spark, f"{output}/tokens")
+    bound = {pack_tokens: partial(pack_tokens, folder=tokens, epoch_seed=epoch_seed)}
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = filesystem.last_completed(spark, f"{output}/stages/{name}/v*")
+        if folder is None:
+            folder = filesystem.next_version(spark, f"{output}/stages/{name}")
+            with filesystem.scratch_scope(spark, name):
+                result = bound.get(stage, stage)(spark, docs, sf_dir)
+                result.write.options(**filesystem.MARK_COMPLETION).parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def token_store(spark: SparkSession, output: str) -> TokenStore:
+    """The token files that :func:`run` has written to its ``output``, in any session."""
+    index = filesystem.last_completed(spark, f"{output}/tokens/v*/index")
+    if index is None:
+        raise FileNotFoundError(f"No pipeline has written its tokens to {output}.")
+    return TokenStore(spark, index.removesuffix("/index"))

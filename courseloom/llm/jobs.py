@@ -19,12 +19,15 @@ from courseloom.llm import (
 )
 from courseloom.llm.corpus import read_table
 from courseloom.llm.exact_dedup import ExactDeduplicator
+from courseloom.llm.flat_files import write_flat_files
+from courseloom.llm.token_counts import count_tokens
 from courseloom.llm.token_store import TokenStore
 from courseloom.llm.tokenizer import Vocabulary
 from courseloom.workspace import fresh_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+END_OF_TEXT_ID = 49407
 SOURCE_WEIGHTS = (5, 2, 1)
 POOR_QUALITY_WEIGHT = 0.25
 
@@ -51,12 +54,17 @@ def mix_plan(documents: DataFrame, data_dir: str) -> DataFrame:
     return mixing.plan_mix(documents, mixing.cyclic_weights(documents, SOURCE_WEIGHTS), poor)
 
 
-def packed_checksums(documents: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write a token store, by default in the shared folder, and describe what is read back."""
-    spark = documents.sparkSession
+def checksums(store: TokenStore) -> DataFrame:
+    """Read a token store back, and give each document's place in it and the checksum of its ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return store.documents().select("doc_id", "start", "n_tokens", checksum)
+
+
+def packed(documents: DataFrame, folder: str | None, epoch_seed: int | None = None) -> TokenStore:
+    """Write a token store, without a ``folder`` in the shared one."""
+    spark, vocabulary = documents.sparkSession, Vocabulary.named(TOKENIZER_FILE, END_ID)
     store = TokenStore(spark, folder or fresh_path(spark, "tokens"))
-    stored = store.write(documents, Vocabulary.named(TOKENIZER_FILE, END_ID)).documents()
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return store.write(documents, vocabulary, epoch_seed=epoch_seed)
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +79,15 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the documents as flat token files, and count each one's tokens from those files."""
+    folder = fresh_path(spark, "flat-tokens")
+    vocabulary = Vocabulary.named(TOKENIZER_FILE, END_OF_TEXT_ID, parse_special=False)
+    names = write_flat_files(read_table(spark, data_dir, "documents"), folder, vocabulary)
+    counts = count_tokens(spark, folder, END_OF_TEXT_ID)
+    return counts.join(names, "document_no", "left").select("doc_id", "n_tokens", "terminated")
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets. A source is an owner, with a repository for each language."""
     documents = read_table(spark, data_dir, "documents")
@@ -122,7 +139,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Tokenize the documents into a store, and list each one's place and checksum in it."""
-    return packed_checksums(read_table(spark, data_dir, "documents"), folder)
+    return checksums(packed(read_table(spark, data_dir, "documents"), folder))
 
 
 def check_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

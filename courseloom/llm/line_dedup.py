@@ -150,7 +150,8 @@ def remove_repeated_lines(
     lines do not count, and go only from inside a deleted run.
 
     A null text is one empty line, and a document that loses every line stays, with an empty text.
-    Repeated rows are one document and all get the same result.
+    Repeated rows are one document and all get the same result. A long text is searched whole, and
+    an empty table gives no rows.
     """
     if min_lines < 2:
         raise ValueError("A window has at least two lines.")

@@ -73,7 +73,8 @@ def plan_mix(
 
     ``qualities`` (``doc_id``, ``quality``) weigh the documents within a source. One without a
     quality has 1, and one of 0 or less is drawn last. Of several weights or qualities the highest
-    counts. Rows that agree in id, source and text are one document, and give one row.
+    counts. Rows that agree in id, source and text are one document, and give one row. Draws that
+    tie go by id. A long text counts in full, and an empty table gives no rows.
     """
     origin = F.struct("source").alias("origin")
     size = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("bigint").alias("size")

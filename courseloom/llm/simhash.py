@@ -137,7 +137,7 @@ def near_duplicates(
     Documents are linked if their fingerprints differ in at most ``radius`` bits. A component is all
     that links lead to; its first document is kept and gives it its id, which is null only if no
     member has one. Null and blank texts have the fingerprint 0 and link like any other. Repeated
-    rows all get the same result.
+    rows all get the same result. A long text is hashed whole, and an empty table gives no rows.
     """
     fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
     hashed = materialize(spread(documents).select(document_key().alias("key"), fingerprint), "bits")

@@ -1,4 +1,4 @@
-"""A tokenized corpus as binary files of bit-packed ids, in ascending order of ``doc_id``.
+"""A tokenized corpus as binary files of bit-packed ids, by ``doc_id`` or shuffled by epoch.
 
 ``shards/*.bin`` hold nothing but *blocks*: the ids of some whole documents, each followed by the
 end id, in the fewest bits that the vocabulary needs. ``index`` is a Parquet table with one row per
@@ -102,6 +102,14 @@ def _read_blocks(batches: Iterator[pa.RecordBatch], shards_uri: str) -> Iterator
             )
 
 
+def _keyed_by_epoch(texts: DataFrame, seed: int) -> DataFrame:
+    """A document's n-th copy belongs to epoch n. Copies are counted, so many make no hot key."""
+    counted = texts.groupBy("key", "text").count()
+    copies = counted.withColumn("epoch", F.explode(F.sequence(F.lit(1), "count")))
+    draw = F.xxhash64(F.lit(seed), "epoch", "key").alias("draw")
+    return copies.select(F.struct("epoch", draw, "key.*").alias("key"), "text")
+
+
 class TokenStore:
     """The store in a ``folder`` that Spark and PyArrow both reach, such as HDFS or S3."""
 
@@ -110,12 +118,20 @@ class TokenStore:
         self.folder = folder
 
     def write(
-        self, documents: DataFrame, vocabulary: Vocabulary, block_tokens: int = 2**18
+        self,
+        documents: DataFrame,
+        vocabulary: Vocabulary,
+        block_tokens: int = 2**18,
+        epoch_seed: int | None = None,
     ) -> "TokenStore":
         """Fill the folder, which must be new, with every row's whole text.
 
-        A null or empty text is the end id alone. Repeated rows are each written, side by side, and
-        rows without an id come last.
+        A null or empty text is the end id alone, and a long one makes a block larger than
+        ``block_tokens``. An empty table gives a store without blocks. Rows go by ``doc_id``, null
+        last, and repeated rows are each written, side by side.
+
+        With an ``epoch_seed`` the order is for reading from start to end instead: every document
+        once, shuffled; then those that have a second copy, shuffled anew; and so on.
         """
         if filesystem.exists(self.spark, self.folder):
             raise FileExistsError(self.folder)
@@ -125,11 +141,13 @@ class TokenStore:
         write = partial(_write_shard, blocks=blocks, shards_uri=shards_uri, bits=bits)
 
         texts = documents.select(document_key().alias("key"), text_or_empty().alias("text"))
+        texts = texts if epoch_seed is None else _keyed_by_epoch(texts, epoch_seed)
         ordered = texts.repartitionByRange("key").sortWithinPartitions("key")
         ordered = ordered.select(F.col("key.doc_id").cast("bigint").alias("doc_id"), "text")
         written = materialize(ordered.mapInArrow(write, from_arrow_schema(_BLOCK)), "blocks")
         index = exclusive_scan(written, ["task", "offset"], start=(F.sum, "n_tokens"))
-        index.drop("task").write.parquet(f"{self.folder}/index")
+        writer = index.drop("task").write.options(**filesystem.MARK_COMPLETION)
+        writer.parquet(f"{self.folder}/index")
         return self
 
     def index(self) -> DataFrame:

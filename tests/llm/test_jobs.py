@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from courseloom.llm import decontamination, jobs, toxicity
 from courseloom.llm.corpus import document_key, read_table, take_documents
-from courseloom.workspace import materialize
+from courseloom.workspace import fresh_paths_in, materialize
 from tests.builders import sorted_rows
 from tests.comparison import assert_same_table, expected
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, sample_rows
@@ -45,7 +45,7 @@ def test_filters_shuffle_no_text_and_choosing_documents_shuffles_it_once(
     documents, benchmark = (read_table(spark, sample_dir, t) for t in ("documents", "benchmark"))
     chosen = documents.select(document_key().alias("key"), F.lit(1).alias("copies"))
     results = [
-        toxicity.drop_toxic(documents, toxicity.ToxicityModel([], [])),
+        toxicity.drop_toxic(documents, toxicity.ToxicityModel([])),
         decontamination.drop_contaminated(documents, benchmark),
         take_documents(documents, materialize(chosen, "chosen")),
     ]
@@ -93,3 +93,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, larger_dir):
 
 def test_no_documents_pass_through_all_stages(spark, sample_dir):
     assert not any(run_stages(spark, corpus(spark, [], DDL), sample_dir))
+
+
+def test_a_stopped_run_resumes_and_hands_over_its_tokens(spark, sample_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    stages, output = corpus_pipeline.STAGES, f"{tmp_path}/output"
+    stopping = [(name, stop) for name, _ in stages]
+    with fresh_paths_in(spark, f"{tmp_path}/scratch"):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:3] + stopping[3:])
+        with pytest.raises(InterruptedError):
+            corpus_pipeline.run(spark, sample_dir, output)
+        with pytest.raises(FileNotFoundError):
+            corpus_pipeline.token_store(spark, output)
+        Path(output, "stages", "source_mixing", "v000001").mkdir(parents=True)
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:3] + stages[3:])
+        packed = sorted_rows(corpus_pipeline.run(spark, sample_dir, output, epoch_seed=1))
+    assert not any((tmp_path / "scratch").iterdir())
+    store = corpus_pipeline.token_store(spark.newSession(), output)
+    assert sorted_rows(jobs.checksums(store)) == packed
+
+    doc_ids = [doc_id for doc_id, *_ in sorted(packed, key=lambda row: row[1])]
+    epochs = [doc_ids[:place].count(doc_id) for place, doc_id in enumerate(doc_ids)]
+    assert epochs == sorted(epochs) and epochs[-1] > 0 and doc_ids[:20] != sorted(doc_ids[:20])

@@ -1,8 +1,10 @@
 """Targets against resharing step by step, and the draw against what it promises."""
 
+import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from courseloom.llm import jobs, mixing
 from tests.builders import sorted_rows, table
@@ -75,3 +77,27 @@ def test_repeated_rows_count_once_and_unweighted_sources_give_nothing(spark):
     weights = table(spark, "source string, weight int", [("s", 1), ("s", None), ("absent", 9)])
     mixed = mixing.apply_mix(documents, mixing.plan_mix(documents, weights))
     assert sorted_rows(mixed, "doc_id", "text") == [(None, "c")] * 2 + [(1, "a b")] * 2
+
+
+def test_the_draw_is_a_plain_sort_and_running_sum(spark):
+    rows = [(n, prose(n, n % 17), "ab"[n % 2]) for n in range(200)]
+    documents = corpus(spark, rows, DDL)
+    weights = documents.withColumn("weight", F.when(F.col("source") == "a", 4.0).otherwise(1.0))
+    qualities = documents.withColumn("quality", F.col("doc_id") % 5 + 0.5)
+    plan = mixing.plan_mix(documents, weights, qualities, seed=7)
+    plan = plan.withColumn("hash", F.xxhash64(F.lit(7), "key")).collect()
+
+    def key(row):
+        return -math.log(((row.hash % 2**64 >> 12) + 0.5) / 2**52) / (row.doc_id % 5 + 0.5)
+
+    for source, share in ("a", 0.8), ("b", 0.2):
+        own = sorted((row for row in plan if row.source == source), key=key)
+        epochs, rest = divmod(share * sum(row.size for row in plan), sum(row.size for row in own))
+        for row in own:
+            assert row.copies == epochs + (row.size / 2 < rest)
+            rest -= row.size
+
+
+def test_no_documents_give_an_empty_plan(spark):
+    documents = corpus(spark, [], DDL)
+    assert mixing.plan_mix(documents, mixing.cyclic_weights(documents, [1])).isEmpty()

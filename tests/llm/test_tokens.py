@@ -132,3 +132,19 @@ def test_no_tokens_give_no_rows_and_half_an_id_names_its_file(spark, tmp_path):
     (tmp_path / "torn.bin").write_bytes(b"\x02\x00\x01")
     with pytest.raises(PySparkException, match="torn.bin is no sequence of 2-byte ids"):
         count_tokens(spark, str(tmp_path), 2)
+
+
+def test_counts_from_exported_files_are_those_of_encoding_each_text(spark, sample_dir, tmp_path):
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    rows += [(-2, None), (-1, "a <|endoftext|> b")] * 2
+    corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer = tokenizer_of()
+    tokenizer.encode_special_tokens = True
+    wanted = [(doc_id, len(ids_of(tokenizer, text)), True) for doc_id, text in rows]
+    assert sorted_rows(jobs.count_document_tokens(spark, str(tmp_path))) == sorted(wanted)
+
+
+@pytest.mark.parametrize("job", [jobs.count_document_tokens, jobs.pack_tokens])
+def test_no_documents_give_no_tokens(spark, tmp_path, job):
+    corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert job(spark, str(tmp_path)).collect() == []
