@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TEXTS_AT_ONCE = 100
 
-_KINDS = {dict: "object", list: "array", str: "string", bytes: "number", bool: "boolean"}
+KINDS = {dict: "object", list: "array", str: "string", bytes: "number", bool: "boolean"}
 
 Pairs = Iterable[tuple[str | None, object]]
 _Reached = tuple[list, pa.RecordBatch]
@@ -108,7 +108,7 @@ def _census(root: dict) -> Pairs:
         keys = chain.from_iterable(n if type(n) is dict else repeat(None, len(n)) for n in level)
         values = list(chain.from_iterable(n.values() if type(n) is dict else n for n in level))
         for (key, kind), count in Counter(zip(keys, map(type, values))).items():
-            yield key, {"depth": str(depth), "kind": _KINDS.get(kind, "null"), "count": str(count)}
+            yield key, {"depth": str(depth), "kind": KINDS.get(kind, "null"), "count": str(count)}
         depth, level = depth + 1, [value for value in values if type(value) in (dict, list)]
 
 
@@ -128,7 +128,7 @@ def _leaves(root: dict) -> Pairs:
 def _having(keys: tuple[str, ...], text: str, parent: dict) -> Pairs:
     for key, child in parent.items():
         value = reduce(lambda node, k: node.get(k) if type(node) is dict else None, keys, child)
-        if _text(value) == text.encode():
+        if text_of(value) == text.encode():
             yield key, child
 
 
@@ -162,7 +162,7 @@ def outermost(key: str) -> Step:
     return Step(partial(_outermost, key))
 
 
-def _decode(text: bytes | None) -> tuple[dict, str | None]:
+def decode_document(text: bytes | None) -> tuple[dict, str | None]:
     """The root object, empty if the text is rejected, and the reason for that."""
     if not text or not text.strip(b" \t\r\n"):
         return {}, "empty"
@@ -173,7 +173,7 @@ def _decode(text: bytes | None) -> tuple[dict, str | None]:
     return (root, None) if type(root) is dict else ({}, "not_object")
 
 
-def _text(value: object) -> bytes | None:
+def text_of(value: object) -> bytes | None:
     if type(value) is str:
         return value.encode(errors="replace")
     if type(value) is bool:
@@ -182,7 +182,7 @@ def _text(value: object) -> bytes | None:
 
 
 _DESCRIPTIONS = {
-    "_kind": lambda value: _KINDS.get(type(value), "null"),
+    "_kind": lambda value: KINDS.get(type(value), "null"),
     "_text": lambda value: value,
     "_size": lambda value: str(len(value)) if type(value) is dict else None,
     "_json": lambda value: encode(value).encode(errors="backslashreplace"),
@@ -195,7 +195,7 @@ def _conform(values: list, shape: pa.DataType) -> pa.Array:
         try:
             return pa.array(values, TEXT)
         except (TypeError, UnicodeError):
-            return pa.array(map(_text, values), TEXT)
+            return pa.array(map(text_of, values), TEXT)
     nothing: dict = {}
     nodes = [value if type(value) is dict else nothing for value in values]
     if pa.types.is_list(shape):
@@ -234,7 +234,7 @@ def _follow(path: Path, reached: dict[Path, _Reached]) -> _Reached:
 
 
 def _read(texts: list[bytes | None], paths: dict[str, Path]) -> pa.Array:
-    decoded = [_decode(text) for text in texts]
+    decoded = [decode_document(text) for text in texts]
     rejection = pa.array([reason for _, reason in decoded], TEXT)
     start = [root for root, _ in decoded], pa.record_batch({"_text_no": np.arange(len(texts))})
     reached, columns = {(): start}, {"rejection": rejection}

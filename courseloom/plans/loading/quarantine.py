@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courseloom.functions.json_errors import locate_error
 from courseloom.operators.constraints import any_null
 from courseloom.operators.joins import lookup
 from courseloom.operators.multisets import union_all
@@ -88,7 +89,10 @@ class Quarantine:
         return cls(store.spark, f"{store.root}/quarantine")
 
     def documents(self) -> DataFrame:
-        """The invalid documents as they were delivered, with the ``rejection`` reason."""
+        """The invalid documents as they were delivered, with the ``rejection`` reason.
+
+        A malformed one also has its ``fault``, where that stands, and an ``error_message``.
+        """
         return self.spark.read.parquet(self._documents, mergeSchema=True)
 
     def findings(self) -> DataFrame:
@@ -111,7 +115,9 @@ class Quarantine:
     def keep_rejected(self, documents: DataFrame) -> None:
         """Keep those of the documents that have a ``rejection``."""
         rejected = _identified(documents.dropna(subset="rejection"))
-        append_if_absent(rejected, self._documents, _DOCUMENT_KEY)
+        error = locate_error(F.when(F.col("rejection") == "malformed", F.col("doc")))
+        located = rejected.withColumn("_error", error).select(*rejected.columns, "_error.*")
+        append_if_absent(located, self._documents, _DOCUMENT_KEY)
 
     def keep_findings(self, incoming: Incoming, tables: Sequence[str]) -> None:
         findings = list(_findings(incoming, tables))
