@@ -30,9 +30,14 @@ def load_folder(
 
 def contributions(documents: DataFrame, added: Mapping[str, Added], **tables: str) -> DataFrame:
     """Add to each document, under each keyword, how many rows it added to that table."""
+    rows = {column: added[table].rows for column, table in tables.items()}
+    return count_per_document(documents, **rows)
+
+
+def count_per_document(documents: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Add to each document, under each keyword, how many of those rows come from it."""
     sources = union_all(
-        added[table].rows.select(*DOCUMENT, F.lit(column).alias("column"))
-        for column, table in tables.items()
+        rows.select(*DOCUMENT, F.lit(column).alias("column")) for column, rows in tables.items()
     )
     counts = [F.count_if(F.col("column") == column).alias(column) for column in tables]
     counted = documents.join(sources.groupBy(*DOCUMENT).agg(*counts), list(DOCUMENT), "left")

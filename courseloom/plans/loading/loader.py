@@ -6,16 +6,21 @@ load adds nothing, and a load that stopped anywhere is completed by running it a
 
 Offerings, taught semesters and their links are compared with the delivered years only, so the
 years that a store has gathered do not weigh on the next load.
+
+Loads of one store may run at once. They stage their documents side by side, and take turns from
+reading the largest ids to their last append.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.operators.numbering import next_ids, number_and_count
 from courseloom.plans.loading import rules
+from courseloom.plans.loading.assigned_ids import append_with_assigned_ids
 from courseloom.plans.loading.integrity import Added, check_new_rows
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.plans.loading.staging import SOURCE_OF, Incoming, stage
@@ -43,6 +48,9 @@ _RULES = {
 # These rules take only each offering's first placement, which is worked out once for all of them.
 _FROM_FIRST_PLACEMENTS = {"course", "course_year", "course_hours", "course_holder"}
 
+# These rules compare the names of levels or teaching types.
+_BY_NAME = {"level", "teaching_type", "programme", "course_hours"}
+
 
 class _Planned(Catalog):
     """The store as it will be. Reading a table waits until its new rows are worked out."""
@@ -62,14 +70,26 @@ class _Planned(Catalog):
 class Load:
     """One load of some ``tables``. Making it creates them and notes the ids that are taken."""
 
-    def __init__(self, store: Store, tables: Sequence[str], work_folder: str | None = None):
+    def __init__(
+        self,
+        store: Store,
+        tables: Sequence[str],
+        work_folder: str | None = None,
+        collation: str | None = None,
+    ):
         self._store = store
+        self._collation = collation
         self._work_folder = work_folder
         self._tables = sorted(set(tables), key=TABLE_NAMES.index)
         store.create(self._tables)
         self._first_ids = self._find_first_ids()
 
-    def add(self, incoming: Incoming, quarantine: Quarantine | None = None) -> dict[str, Added]:
+    def add(
+        self,
+        incoming: Incoming,
+        quarantine: Quarantine | None = None,
+        before_append: Callable[[Mapping[str, Added]], None] | None = None,
+    ) -> dict[str, Added]:
         """Work out, check and append the new rows, and quarantine what could not be used."""
         stored = YearSlice(self._store, incoming.years)
         added = self._plan(incoming, stored)
@@ -79,6 +99,10 @@ class Load:
                 start(quarantine.keep_rejected, incoming.documents)
                 start(quarantine.keep_findings, incoming, self._tables)
             check_new_rows(added, stored)
+            if before_append:
+                before_append(added)
+            if self._store.assigns_ids:
+                return append_with_assigned_ids(self._store, added, incoming.years)
             self._append(added)
         return added
 
@@ -107,7 +131,8 @@ class Load:
         def plan_table(name: str, offerings: Future | None) -> Added:
             from_offerings = name in _FROM_FIRST_PLACEMENTS
             source = offerings.result() if from_offerings else getattr(incoming, SOURCE_OF[name])
-            return self._write_down(name, _RULES[name](source, stored, planned))
+            options = {"collation": self._collation} if name in _BY_NAME else {}
+            return self._write_down(name, _RULES[name](source, stored, planned, **options))
 
         with scratch_folder(spark, "planning") as scratch, background(spark) as start:
             offerings = None
@@ -128,6 +153,26 @@ class Load:
         return Added(*number_and_count(rows, rows.columns, id_column, first_id, self._work_folder))
 
 
+@contextmanager
+def prepared_load(
+    store: Store,
+    tables: Sequence[str] = TABLE_NAMES,
+    folder: str | None = None,
+    collation: str | None = None,
+) -> Iterator[Callable[[], Load]]:
+    """Wait for the turn to write while the block stages its documents, and hold it to the end.
+
+    The function that is yielded returns the :class:`Load` once it is the store's only writer.
+    """
+    with ExitStack() as turn, background(store.spark) as start:
+
+        def prepare() -> Load:
+            turn.enter_context(store.writing())
+            return Load(store, tables, folder, collation)
+
+        yield start(prepare).result
+
+
 def load_documents(
     documents: DataFrame,
     store: Store,
@@ -135,6 +180,7 @@ def load_documents(
     tables: Sequence[str] = TABLE_NAMES,
     work_folder: str | None = None,
     strict: bool = False,
+    collation: str | None = None,
 ) -> dict[str, Added]:
     """Load documents of any number of years, the earlier years first.
 
@@ -145,14 +191,18 @@ def load_documents(
     A ``strict`` load refuses whole, and quarantines, each document that lacks a required key or
     breaks a key, type or width rule. The others load as if it had never been delivered.
 
+    Names of levels and teaching types are compared exactly, or under a ``collation``.
+
     The added rows that are returned are kept in the shared folder, or in an empty ``work_folder``.
     """
     if not tables or not set(tables) <= set(TABLE_NAMES):
         raise ValueError(f"Expected some of the tables {TABLE_NAMES}, got {tuple(tables)}.")
-    with scratch_folder(store.spark, "staging") as scratch, background(store.spark) as start:
-        load = start(Load, store, tables, work_folder)
+    with (
+        scratch_folder(store.spark, "staging") as scratch,
+        prepared_load(store, tables, work_folder, collation) as load,
+    ):
         incoming = stage(with_refusals(documents) if strict else documents, tables, scratch)
-        return load.result().add(incoming, quarantine)
+        return load().add(incoming, quarantine)
 
 
 def dry_run(documents: DataFrame, quarantine: Quarantine) -> None:

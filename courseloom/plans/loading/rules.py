@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from courseloom.operators.dedup import descending, keep_first, keep_last
 from courseloom.operators.joins import absent_from, lookup_or_fail, new_keys
+from courseloom.operators.spellings import distinct_names, respell
 from courseloom.plans import views
 from courseloom.plans.documents import flatten, shape
 from courseloom.plans.quality.misfits import fits, null_if_too_long
 from courseloom.plans.views import OFFERING_KEY, PLACEMENT_KEY, SEMESTER_KEY, TAUGHT_SEMESTER_KEY
 from courseloom.sources.catalog import Catalog, YearSlice
 
+# The names that a load looks up, each with the id that it finds.
+_LEVEL = ("level_name", "level_id")
+_TYPE = ("type_acronym", "teaching_type_id")
+
 
 def first_placements(placements: DataFrame) -> DataFrame:
     """The ``course`` record that describes each offering: its first placement of the year."""
@@ -41,25 +46,35 @@ def new_years(documents: DataFrame, stored: Catalog, planned: Catalog) -> DataFr
     return years.join(stored.read("academic_year"), "academic_year", "anti")
 
 
-def new_levels(levels: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
+def new_levels(
+    levels: DataFrame, stored: Catalog, planned: Catalog, collation: str | None = None
+) -> DataFrame:
     """A level without a name is a level too, and there is at most one."""
-    named = levels.select("level_name").where(fits("level_name")).distinct()
+    named = distinct_names(levels.where(fits("level_name")), "level_name", collation)
+    named = respell(named, stored.read("level"), *_LEVEL, collation)
     return absent_from(named, stored.read("level"), ["level_name"])
 
 
-def new_teaching_types(types: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
+def new_teaching_types(
+    types: DataFrame, stored: Catalog, planned: Catalog, collation: str | None = None
+) -> DataFrame:
     """Documents give a type's acronym but never its name."""
-    acronyms = types.select("type_acronym").where(fits("type_acronym")).distinct()
+    acronyms = distinct_names(types.where(fits("type_acronym")), "type_acronym", collation)
+    acronyms = respell(acronyms, stored.read("teaching_type"), *_TYPE, collation)
     absent = acronyms.join(stored.read("teaching_type"), "type_acronym", "anti")
     return absent.withColumn("type_name", F.lit(None).cast("string"))
 
 
-def new_programmes(programmes: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
+def new_programmes(
+    programmes: DataFrame, stored: Catalog, planned: Catalog, collation: str | None = None
+) -> DataFrame:
     """A programme is described by its first occurrence in its earliest year."""
     identified = programmes.dropna(subset="programme_id")
     firsts = keep_first(identified, ["programme_id"], [*flatten.DOCUMENT, "programme_no"])
     absent = null_if_too_long(firsts.join(stored.read("programme"), "programme_id", "anti"))
-    return lookup_or_fail(absent, planned.read("level"), ["level_name"], "level_id")
+    levels = planned.read("level")
+    absent = respell(absent, levels, *_LEVEL, collation)
+    return lookup_or_fail(absent, levels, ["level_name"], "level_id")
 
 
 def new_semesters(semesters: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
@@ -95,11 +110,18 @@ def new_staff(holders: DataFrame, stored: Catalog, planned: Catalog) -> DataFram
     return null_if_too_long(described.join(stored.read("staff"), "staff_id", "anti"))
 
 
-def new_hours(offerings: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
+def new_hours(
+    offerings: DataFrame, stored: Catalog, planned: Catalog, collation: str | None = None
+) -> DataFrame:
+    """Of two entries that a collation takes for one type, the first by code point counts."""
     hours = flatten.hours(offerings, *OFFERING_KEY, "doc_seq").where(fits("type_acronym"))
     known = stored.read("course_hours").join(stored.read("course_year"), "course_year_id")
-    absent = new_keys(hours, known, [*OFFERING_KEY, "type_acronym"])
-    types = planned.read("teaching_type")
+    key, types = [*OFFERING_KEY, "type_acronym"], planned.read("teaching_type")
+    if collation:
+        written = hours.withColumn("written", F.col("type_acronym"))
+        hours = keep_first(respell(written, types, *_TYPE, collation), key, ["written"])
+        known = respell(known, types, *_TYPE, collation)
+    absent = new_keys(hours, known, key)
     return lookup_or_fail(
         _with_offering_id(absent, planned), types, ["type_acronym"], "teaching_type_id"
     )

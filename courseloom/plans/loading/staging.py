@@ -4,8 +4,8 @@ The n-th programme, semester, placement and so on of a document share a row, eac
 column of its own. So a single pass writes them all, and each step reads only the leaves it needs.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,13 @@ class Incoming:
     placements: DataFrame | None = None
     holders: DataFrame | None = None
 
+    def without_years(self, years: Sequence[int]) -> "Incoming":
+        """The rows as if those years had not been delivered."""
+        others = ~F.col("academic_year").isin(list(years))
+        tables = {name: rows for name, rows in vars(self).items() if isinstance(rows, DataFrame)}
+        kept = {name: rows.where(others) for name, rows in tables.items()}
+        return replace(self, years=[year for year in self.years if year not in years], **kept)
+
 
 # The incoming rows that each table is filled from.
 SOURCE_OF = {
@@ -130,30 +137,34 @@ def _arrays(paths: dict[str, Path], tables: Sequence[str]) -> dict[str, Column]:
     return arrays
 
 
-def _receipt(documents: DataFrame, refusal: Column) -> Column:
+def _receipt(documents: DataFrame, refusal: Column, noted: Iterable[str]) -> Column:
     """What is kept of a parsed document itself. A refusal counts as a rejection."""
     rejection = F.coalesce(refusal, "rejection")
     return F.struct(
         *documents.drop(*DOCUMENT, "doc", "refusal", "part_no").columns,
+        *noted,
         rejection.alias("rejection"),
         F.when(rejection.isNotNull(), F.col("doc")).alias("doc"),
     )
 
 
-def stage(documents: DataFrame, tables: Sequence[str], folder: str | None = None) -> Incoming:
+def stage(
+    documents: DataFrame, tables: Sequence[str], folder: str | None = None, **noted: Path
+) -> Incoming:
     """Flatten and write down what the tables need. Only rejected documents keep their text.
 
     A document that comes with a ``refusal`` is rejected for that reason. One that has been cut up
-    comes as several rows, whose order is their ``part_no``.
+    comes as several rows, whose order is their ``part_no``. What the ``noted`` paths reach is kept
+    in the rows of the documents.
     """
     paths = _paths(tables)
     refusal = F.col("refusal") if "refusal" in documents.columns else F.lit(None).cast("string")
     arrays = {name: F.when(refusal.isNull(), rows) for name, rows in _arrays(paths, tables).items()}
-    arrays["documents"] = F.array(_receipt(documents, refusal))
+    arrays["documents"] = F.array(_receipt(documents, refusal, noted))
     side_by_side = F.arrays_zip(
         *[F.coalesce(array, F.array()).alias(name) for name, array in arrays.items()]
     )
-    parsed = flatten.parse(documents, **paths)
+    parsed = flatten.parse(documents, **paths, **noted)
     if "part_no" in documents.columns:
         nodes = unnest(parsed, side_by_side, "node_no", *DOCUMENT, "part_no")
         nodes = nodes.withColumn("node_no", F.expr("shiftleft(bigint(part_no), 32) + node_no"))

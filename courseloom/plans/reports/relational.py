@@ -2,11 +2,14 @@
 
 Every sort ends in ids that are not shown. They make the order repeatable, and they let the range
 sort split the long runs of ties that would otherwise fall to one task.
+
+Names are compared and sorted by code point, unless a ``collation`` such as ``hr_CI`` is given.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courseloom.operators.spellings import collated
 from courseloom.plans import views
 from courseloom.plans.views import of_year
 from courseloom.sources.catalog import Catalog
@@ -37,9 +40,11 @@ def courses_per_holder(catalog: Catalog, year: int) -> DataFrame:
     return ranked.select("first_name", "last_name", "course_count")
 
 
-def holder_courses(catalog: Catalog, year: int, surname: str) -> DataFrame:
+def holder_courses(
+    catalog: Catalog, year: int, surname: str, collation: str | None = None
+) -> DataFrame:
     """One row for each lecturer with the surname and each offering that they hold."""
-    lecturers = catalog.read("staff").where(F.col("last_name") == surname)
+    lecturers = catalog.read("staff").where(collated("last_name", collation) == surname)
     return (
         lecturers.join(catalog.read_for_years("course_holder", year), "staff_id")
         .join(of_year(catalog.read("course_year"), year), "course_year_id")
@@ -62,21 +67,17 @@ def hours_per_credit(catalog: Catalog, year: int, credits: float) -> DataFrame:
     )
 
 
-def programme_curriculum(catalog: Catalog, year: int, acronym: str) -> DataFrame:
+def programme_curriculum(
+    catalog: Catalog, year: int, acronym: str, collation: str | None = None
+) -> DataFrame:
     """The placements of all programmes with the acronym, by semester, mandatory first."""
-    placements = views.curriculum(catalog, year).where(F.col("acronym") == acronym)
+    placements = views.curriculum(catalog, year).where(collated("acronym", collation) == acronym)
     return placements.orderBy(_semester_order()).select(_PLACEMENT_COLUMNS)
 
 
 def full_curriculum(catalog: Catalog, year: int, collation: str | None = None) -> DataFrame:
-    """All placements by level, programme, module and semester, mandatory first.
-
-    Names sort by code point unless a ``collation`` such as ``hr_CI`` is given.
-    """
-    names = [
-        F.collate(name, collation) if collation else name
-        for name in ("level_name", "programme_name", "module_name")
-    ]
+    """All placements by level, programme, module and semester, mandatory first."""
+    names = [collated(name, collation) for name in ("level_name", "programme_name", "module_name")]
     placements = views.curriculum(catalog, year).orderBy(*names, *_semester_order())
     return placements.select(*_PLACEMENT_COLUMNS, "programme_name", "module_name", "level_name")
 

@@ -27,16 +27,17 @@ class Parameters:
     surname: str
     acronym: str
     credits: float
+    collation: str | None = None
 
 
 def relational_forms(catalog: Catalog, parameters: Parameters) -> dict[str, Report]:
-    year = parameters.year
+    year, collation = parameters.year, parameters.collation
     reports = (
         partial(relational.courses_per_holder, catalog, year),
-        partial(relational.holder_courses, catalog, year, parameters.surname),
+        partial(relational.holder_courses, catalog, year, parameters.surname, collation),
         partial(relational.hours_per_credit, catalog, year, parameters.credits),
-        partial(relational.programme_curriculum, catalog, year, parameters.acronym),
-        partial(relational.full_curriculum, catalog, year),
+        partial(relational.programme_curriculum, catalog, year, parameters.acronym, collation),
+        partial(relational.full_curriculum, catalog, year, collation),
     )
     return dict(zip(NAMES, reports, strict=True))
 

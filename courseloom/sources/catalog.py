@@ -1,6 +1,7 @@
 """What jobs expect of any place that holds the catalogue's tables."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import cache
 from typing import Protocol
 
@@ -27,7 +28,13 @@ class Catalog(Protocol):
 
 
 class Store(Catalog, Protocol):
-    """The twelve tables, for loading into. There is one writer at a time."""
+    """The twelve tables, for loading into. One that ``assigns_ids`` ignores those it is given."""
+
+    assigns_ids: bool = False
+
+    def writing(self) -> AbstractContextManager:
+        """A block in which no one else writes. Unless a store sees to that, its users must."""
+        return nullcontext()
 
     def create(self, names: Sequence[str] = TABLE_NAMES) -> None:
         """Create missing tables, so that all can be read and those in ``names`` written."""

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from courseloom.workspace import fresh_path, fresh_paths_in
@@ -35,10 +36,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(hadoop_path) or [])
 
 
+def all_completed(spark: SparkSession, pattern: str) -> list[str]:
+    """The matching folders into which a write has completed, sorted."""
+    return [marker.removesuffix("/_SUCCESS") for marker in glob(spark, f"{pattern}/_SUCCESS")]
+
+
 def last_completed(spark: SparkSession, pattern: str) -> str | None:
     """The last of the matching folders into which a write has completed."""
-    markers = glob(spark, f"{pattern}/_SUCCESS")
-    return markers[-1].removesuffix("/_SUCCESS") if markers else None
+    return max(all_completed(spark, pattern), default=None)
 
 
 def next_version(spark: SparkSession, folder: str) -> str:
@@ -55,6 +60,42 @@ def total_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(file_system.getContentSummary(found.getPath()).getLength() for found in matches)
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of one file, whose name is no pattern."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).getLen()
+
+
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When the file was last written, in milliseconds, if it exists."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    return file_system.getFileStatus(hadoop_path).getModificationTime()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty file anew."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.create(hadoop_path, True).close()
+
+
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists. Of several that try at once, just one gets True."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        # On local and mounted folders Hadoop first looks and then creates, which is not atomic.
+        local = file_system.makeQualified(hadoop_path).toUri().getPath()
+        return getattr(spark._jvm, "java.io.File")(local).createNewFile()
+    try:
+        file_system.create(hadoop_path, False).close()
+    except Py4JJavaError:
+        if file_system.exists(hadoop_path):
+            return False
+        raise
+    return True
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, escaped."""
     file_system, hadoop_path = _resolve(spark, path)

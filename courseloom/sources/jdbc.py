@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager, suppress
+from functools import partial
 from itertools import pairwise
 from urllib.parse import urlparse
 
@@ -68,6 +69,7 @@ class JdbcStore(Store):
         self.properties = dict(properties or {})
         self.connections = connections
         self.rows_per_move = rows_per_move
+        self._is_sql_server = url.startswith("jdbc:sqlserver:")
 
     def create(self, names: Sequence[str] = TABLE_NAMES) -> None:
         existing = self._table_names()
@@ -75,7 +77,7 @@ class JdbcStore(Store):
         self._execute(*map(self._definition, missing))
 
     def read(self, name: str) -> DataFrame:
-        return self._fetch(name, f'"{name}"')
+        return self._fetch(name, self._source(name))
 
     def read_for_years(self, name: str, *years: int) -> DataFrame:
         dated = TABLES[name].year_from
@@ -84,14 +86,14 @@ class JdbcStore(Store):
         if not years:
             return no_rows(self.spark, name)
         listed = ", ".join(f"{year:d}" for year in years)
-        source = f'"{dated}" WHERE "academic_year" IN ({listed})'
+        source = f'{self._source(dated)} WHERE "academic_year" IN ({listed})'
         if dated != name:
             key = _quoted(TABLES[dated].primary_key)
-            source = f'"{name}" WHERE {key} IN (SELECT {key} FROM {source})'
+            source = f"{self._source(name)} WHERE {key} IN (SELECT {key} FROM {source})"
         return self._fetch(name, source)
 
     def read_largest(self, name: str, column: str) -> DataFrame:
-        return self._query(f'SELECT MAX("{column}") AS "{column}" FROM "{name}"')
+        return self._query(f'SELECT MAX("{column}") AS "{column}" FROM {self._source(name)}')
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add the rows, by ranges of keys that are each added whole or not at all.
@@ -102,12 +104,8 @@ class JdbcStore(Store):
         table = TABLES[name]
         staging, key = f"staging_{uuid.uuid4().hex[:16]}", table.primary_key[0]
         staged = as_table(rows, name)
-        values = ", ".join(f'CAST("{f.name}" AS {self._sql_type(f)})' for f in table.fields)
-        moves = [
-            f'INSERT INTO "{name}" ({_quoted(table.columns)}) '
-            f'SELECT DISTINCT {values} FROM "{staging}" WHERE {condition}'
-            for condition in _key_ranges(staged, key, self.rows_per_move)
-        ]
+        ranges = _key_ranges(staged, key, self.rows_per_move)
+        moves = [self._move(table, f'"{staging}" WHERE {condition}') for condition in ranges]
         staged.limit(0).write.jdbc(self.url, f'"{staging}"', properties=self.properties)
         try:
             writer = staged.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_TRIP)
@@ -119,6 +117,29 @@ class JdbcStore(Store):
         finally:
             self._execute(f'DROP TABLE "{staging}"')
 
+    def _table(self, name: str) -> str:
+        return f'"{name}"'
+
+    def _columns(self, name: str, *columns: str) -> str:
+        return _quoted(columns)
+
+    def _stored_fields(self, table: Table) -> Sequence[Field]:
+        return table.fields
+
+    def _source(self, name: str) -> str:
+        """What to select from to get the table under its names in the schema."""
+        return self._table(name)
+
+    def _move(self, table: Table, source: str) -> str:
+        """Rows are made distinct with their ids, or a database could take two names for one."""
+        values = [f'CAST("{f.name}" AS {self._sql_type(f)}) AS "{f.name}"' for f in table.fields]
+        assigned = table.primary_key if self.assigns_ids and table.generated_id else ()
+        given = [field.name for field in self._stored_fields(table) if field.name not in assigned]
+        return (
+            f"INSERT INTO {self._table(table.name)} ({self._columns(table.name, *given)}) "
+            f"SELECT {_quoted(given)} FROM (SELECT DISTINCT {', '.join(values)} FROM {source}) once"
+        )
+
     def _query(self, statement: str, **options: object) -> DataFrame:
         reader = self.spark.read.options(fetchsize=_ROWS_PER_TRIP, **options)
         return reader.jdbc(self.url, f"({statement}) answer", properties=self.properties)
@@ -135,26 +156,28 @@ class JdbcStore(Store):
         return as_table(rows, name)
 
     def _sql_type(self, field: Field) -> str:
-        is_sql_server = self.url.startswith("jdbc:sqlserver:")
         if field.data_type == "string":
             size = field.width * _UNITS_PER_CHARACTER
-            return f"NVARCHAR({size})" if is_sql_server else f"VARCHAR({size})"
-        if field.data_type == "boolean" and is_sql_server:
+            return f"NVARCHAR({size})" if self._is_sql_server else f"VARCHAR({size})"
+        if field.data_type == "boolean" and self._is_sql_server:
             return "BIT"
         return field.data_type.upper()
 
-    def _definition(self, table: Table) -> str:
+    def _definition(self, table: Table, identity: str = "") -> str:
+        own = partial(self._columns, table.name)
+        of_key = f" NOT NULL {identity}" if table.generated_id else " NOT NULL"
         parts = [
-            f'"{field.name}" {self._sql_type(field)}'
-            + (" NOT NULL" if field.name in table.primary_key else "")
-            for field in table.fields
+            f"{own(field.name)} {self._sql_type(field)}"
+            + (of_key if field.name in table.primary_key else "")
+            for field in self._stored_fields(table)
         ]
-        parts.append(f"PRIMARY KEY ({_quoted(table.primary_key)})")
+        parts.append(f"PRIMARY KEY ({own(*table.primary_key)})")
         parts += [
-            f'FOREIGN KEY ("{column}") REFERENCES "{parent}" ("{column}")'
+            f"FOREIGN KEY ({own(column)}) "
+            f"REFERENCES {self._table(parent)} ({self._columns(parent, column)})"
             for column, parent in table.references.items()
         ]
-        return f'CREATE TABLE "{table.name}" ({", ".join(parts)})'
+        return f"CREATE TABLE {self._table(table.name)} ({', '.join(parts)})"
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:

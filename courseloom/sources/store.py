@@ -1,6 +1,7 @@
 """The catalogue's tables as Parquet folders."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -10,6 +11,7 @@ from courseloom.operators.multisets import union_all
 from courseloom.schema import TABLE_NAMES, TABLES, Table
 from courseloom.sources import filesystem
 from courseloom.sources.catalog import Catalog, Store, as_table, no_rows
+from courseloom.sources.lease import Lease
 from courseloom.sources.snapshot import Snapshot
 from courseloom.workspace import background, fresh_path
 
@@ -26,17 +28,26 @@ def _filed_under(labels: Iterable[str]) -> str:
     return " OR ".join(f"{_YEAR} <=> {label}" for label in labels)
 
 
+def filed_under_years(years: Iterable[int]) -> str:
+    """The condition for a partition to hold rows of the years; those without a year may too."""
+    return _filed_under([*map("{:d}".format, years), _NO_YEAR])
+
+
+def _of_year(rows: DataFrame, year: int | None) -> DataFrame:
+    return rows.where(F.col(_YEAR).eqNullSafe(year))
+
+
 def _where(rows: DataFrame, condition: str | None) -> DataFrame:
     return rows.where(condition) if condition else rows
 
 
-def _filed(name: str, rows: DataFrame) -> DataFrame:
+def filed(name: str, rows: DataFrame) -> DataFrame:
     """The rows as the table's files hold them. A link that has not been given a year has none."""
     year = _YEAR if _YEAR in rows.columns else f"CAST(NULL AS int) AS {_YEAR}"
     return as_table(rows, name, year) if _is_link(TABLES[name]) else as_table(rows, name)
 
 
-def _with_year(name: str, rows: DataFrame, catalog: Catalog) -> DataFrame:
+def with_year(name: str, rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Give links the year of their parent in the catalogue."""
     table = TABLES[name]
     if not _is_link(table):
@@ -51,7 +62,28 @@ def _writer(name: str, rows: DataFrame) -> DataFrameWriter:
     return writer.partitionBy(_YEAR) if TABLES[name].year_from else writer
 
 
-class ParquetStore(Store):
+class FolderStore(Store):
+    """A store under a ``root`` folder, whose writers take turns by a lease in that folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._lease: Lease | None = None
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        with Lease(self.spark, f"{self.root}/_lease") as self._lease:
+            try:
+                yield
+            finally:
+                self._lease = None
+
+    def _confirm_turn(self) -> None:
+        if self._lease:
+            self._lease.confirm()
+
+
+class ParquetStore(FolderStore):
     """Tables under ``root/<table>/v<number>``; the highest completed version is the table.
 
     The five yearly tables are partitioned by year, also those that have no year among their
@@ -63,8 +95,7 @@ class ParquetStore(Store):
     """
 
     def __init__(self, spark: SparkSession, root: str, base: Catalog | None = None):
-        self.spark = spark
-        self.root = root
+        super().__init__(spark, root)
         self.base = base
         self.created_with: dict[str, int] = {}
 
@@ -72,7 +103,7 @@ class ParquetStore(Store):
         def first_version(name: str) -> None:
             rows, counter = no_rows(self.spark, name), Observation()
             if self.base:
-                rows = _with_year(name, self.base.read(name), self.base)
+                rows = with_year(name, self.base.read(name), self.base)
             self._write_version(name, rows.observe(counter, F.count("*").alias("rows")))
             self.created_with[name] = counter.get["rows"]
 
@@ -87,18 +118,19 @@ class ParquetStore(Store):
     def read_for_years(self, name: str, *years: int) -> DataFrame:
         if TABLES[name].year_from is None:
             return self.read(name)
-        return self._read(name, _filed_under([*map("{:d}".format, years), _NO_YEAR]))
+        return self._read(name, filed_under_years(years))
 
     def append(self, name: str, rows: DataFrame) -> None:
+        self._confirm_turn()
         for folder, belongs in self._parts(name).items():
-            _writer(name, _where(_filed(name, rows), belongs)).mode("append").parquet(folder)
+            _writer(name, _where(filed(name, rows), belongs)).mode("append").parquet(folder)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Write the rows as the table's next version. Earlier versions stay where they are.
 
         The rows may be derived from the table itself, and a failed write changes nothing.
         """
-        self._write_version(name, _with_year(name, rows, self))
+        self._write_version(name, with_year(name, rows, self))
 
     def rewrite(
         self, name: str, change: Callable[[DataFrame], DataFrame], touching: DataFrame
@@ -112,15 +144,25 @@ class ParquetStore(Store):
                 self.replace(name, change(self.read(name)))
             return
         for (year,) in touching.select(_YEAR).distinct().collect():
-            rows = change(self.read_as_filed(name).where(F.col(_YEAR).eqNullSafe(year)))
-            label = _NO_YEAR if year is None else year
-            self._write_version(name, rows, f"{self._existing_folder(name)}/_years/{label}")
+            self._write_year(name, change(_of_year(self.read_as_filed(name), year)), year)
+
+    def replace_years(self, name: str, rows: DataFrame, touching: DataFrame) -> None:
+        """Like :meth:`rewrite`, given all the ``rows`` that the table should have, as filed.
+
+        Rows without a year go last, so one that moves from there into a year is never lost.
+        """
+        if TABLES[name].year_from is None:
+            self.rewrite(name, lambda _: rows, touching)
+            return
+        years = touching.select(_YEAR).distinct().collect()
+        for (year,) in sorted(years, key=lambda row: row[0] is None):
+            self._write_year(name, _of_year(rows, year), year)
 
     def compact(self, name: str) -> None:
         """Rewrite the table as few files in key order, with each row filed under its year."""
         table = TABLES[name]
         order = [_YEAR, *table.primary_key] if table.year_from else table.primary_key
-        self._write_version(name, _with_year(name, self.read(name), self).orderBy(*order))
+        self._write_version(name, with_year(name, self.read(name), self).orderBy(*order))
 
     def read_as_filed(self, name: str) -> DataFrame:
         """The written table; a yearly one has the ``academic_year`` that a row is filed under."""
@@ -150,9 +192,14 @@ class ParquetStore(Store):
         years = {path: _filed_under([label]) for label, path in latest.items()}
         return {folder: f"NOT ({_filed_under(latest)})" if latest else None, **years}
 
+    def _write_year(self, name: str, rows: DataFrame, year: int | None) -> None:
+        label = _NO_YEAR if year is None else year
+        self._write_version(name, rows, f"{self._existing_folder(name)}/_years/{label}")
+
     def _write_version(self, name: str, rows: DataFrame, parent: str | None = None) -> None:
+        self._confirm_turn()
         version = filesystem.next_version(self.spark, parent or f"{self.root}/{name}")
-        _writer(name, _filed(name, rows)).parquet(version)
+        _writer(name, filed(name, rows)).parquet(version)
 
     def _current_folder(self, name: str) -> str | None:
         return filesystem.last_completed(self.spark, f"{self.root}/{name}/v[0-9]*")

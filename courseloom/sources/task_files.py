@@ -2,6 +2,7 @@
 
 import sys
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
@@ -12,3 +13,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def file_system_of(uri: str) -> tuple[FileSystem, str]:
     """The PyArrow file system and path of a Hadoop URI."""
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def open_file(uri: str) -> NativeFile:
+    """The file, for reading at any offset."""
+    file_system, path = file_system_of(uri)
+    return file_system.open_input_file(path)
