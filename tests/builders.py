@@ -58,6 +58,14 @@ def copy_folder(source: str, target: Path, extra_rows: dict) -> str:
     return str(target)
 
 
+def folder_of(path: Path, contents: dict) -> str:
+    """Write each text or dictionary as a file of that name."""
+    path.mkdir(parents=True, exist_ok=True)
+    for name, content in contents.items():
+        (path / name).write_text(content if isinstance(content, str) else json.dumps(content))
+    return str(path)
+
+
 def holder(user_id, first_name="Ana", last_name="Horvat", teaching_title="doc.") -> dict:
     return {
         "userID": user_id,
@@ -91,6 +99,10 @@ def catalog(*programmes) -> dict:
     return {"section": {f"p{key}": value for key, value in enumerate(programmes)}}
 
 
+def placing(*courses, programme_id=1) -> dict:
+    return catalog(programme(programme_id, semester(1, dict(enumerate(courses)))))
+
+
 _ANA, _SIME = holder(7), holder(8, "Šime", teaching_title="pred.")
 _ANA_PROMOTED = holder(7, teaching_title="prof.")
 

@@ -64,6 +64,17 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def plan_of(capsys):
+    """A function that returns the physical plan of a result as text."""
+
+    def explain(result, mode="formatted"):
+        result.explain(mode)
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture(scope="session")
 def loaded_store(spark, tmp_path_factory):
     """A store with the two-programme catalogue as 2023. Tests that write work on a copy."""

@@ -5,7 +5,6 @@ The broken files and lines are made up for the tests.
 
 import json
 from collections import Counter
-from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -16,29 +15,10 @@ from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.schema import TABLE_NAMES
 from courseloom.sources.json_files import read_document_files, read_document_lines
 from courseloom.sources.store import ParquetStore
-from tests.builders import (
-    TWO_PROGRAMMES,
-    catalog,
-    copy_folder,
-    course,
-    programme,
-    semester,
-    sorted_rows,
-)
+from tests.builders import TWO_PROGRAMMES, copy_folder, course, folder_of, placing, sorted_rows
 from tests.comparison import assert_same_table, expected
 
 
-def folder_of(path: Path, contents: dict) -> str:
-    path.mkdir()
-    for name, content in contents.items():
-        (path / name).write_text(content if isinstance(content, str) else json.dumps(content))
-    return str(path)
-
-
-def placing(*courses, programme_id=1):
-    return catalog(programme(programme_id, semester(1, dict(enumerate(courses)))))
-
-
 def test_every_file_has_a_number_of_its_own(spark, tmp_path):
     names = ["plan.json", "-5.json", "5.json", "x-5.json", ".6", "_7.json", "100 %+ć.json.gz"]
     names += ["arts2023.json", "physics2023.json", f"{10**30}.json"]

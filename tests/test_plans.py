@@ -14,15 +14,6 @@ from courseloom.registry import JOBS
 from tests.builders import catalog, course, documents, programme, semester, sorted_rows
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result, mode="formatted"):
-        result.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize(
     "transform", [flatten.placements, flatten.identified_holders, deliveries.assess]
 )
