@@ -3,14 +3,13 @@
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from courseloom.operators.numbering import number_rows_per
 from courseloom.operators.prefix_scan import exclusive_scan
 from courseloom.sources import filesystem
+from courseloom.sources.listing import list_files, with_sizes
 from courseloom.sources.task_files import file_system_of
 from courseloom.workspace import materialize, materialize_observed
 
@@ -20,25 +19,6 @@ _BYTES_PER_TASK = 128 * 2**20
 # So many splits of JSON Lines, hundreds of terabytes, are broadcast as two numbers each.
 _BROADCAST_SPLITS = 2_000_000
 
-_LISTING = pa.schema(
-    {"academic_year": pa.int32(), "uri": pa.string(), "file_name": pa.string(), "size": pa.int64()}
-)
-
-
-def _list_files(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
-    """Tasks list the folders, since Spark would hide empty files and names like ``_7.json``."""
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (row for batch in batches for row in batch.to_pylist()):
-            file_system, path = file_system_of(folder["uri"])
-            files = [info for info in file_system.get_file_info(FileSelector(path)) if info.is_file]
-            rows = [folder | {"file_name": file.base_name, "size": file.size} for file in files]
-            yield pa.RecordBatch.from_pylist(rows, _LISTING)
-
-    uris = [filesystem.full_uri(spark, folder) for folder in folders.values()]
-    wanted = pa.table([list(folders), uris], schema=pa.schema(list(_LISTING)[:2]))
-    return spark.createDataFrame(wanted).mapInArrow(list_folders, from_arrow_schema(_LISTING))
-
 
 def read_document_folders(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
     """One row per file, whatever its name: ``doc_seq``, ``academic_year``, ``file_name``, ``doc``.
@@ -47,6 +27,12 @@ def read_document_folders(spark: SparkSession, folders: Mapping[int, str]) -> Da
     folder's files from 1, by the last number in their name and then by name. A minus sign counts
     only at the start of a name, and files without a number come first.
     """
+    return read_listed_files(with_sizes(list_files(spark, folders)))
+
+
+def read_listed_files(files: DataFrame) -> DataFrame:
+    """:func:`read_document_folders` for a listing of files that has their sizes."""
+    spark = files.sparkSession
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,7 +43,7 @@ def read_document_folders(spark: SparkSession, folders: Mapping[int, str]) -> Da
                     yield batch.slice(index, 1).append_column("content", pa.array([file.read()]))
 
     enough = F.greatest(F.count("*") / _FILES_PER_TASK, F.sum("size") / _BYTES_PER_TASK)
-    listing, needs = materialize_observed(_list_files(spark, folders), "files", tasks=enough)
+    listing, needs = materialize_observed(files, "files", tasks=enough)
     number = F.regexp_extract("file_name", r"((?:\A-)?[0-9]+)[^0-9]*\z", 1).try_cast("decimal(38)")
     numbered = number_rows_per(listing, ["academic_year"], [number, "file_name"], "doc_seq")
 
@@ -112,15 +98,20 @@ def read_document_lines(spark: SparkSession, folder: str, year: int) -> DataFram
 
 
 def write_document_files(documents: DataFrame, folder: str, path: Column | None = None) -> None:
-    """Write each ``doc`` to its ``path``, by default ``<doc_seq>.json``, in a new folder.
+    """Write each ``doc`` to its ``path``, by default ``<doc_seq>.json``, in a new folder."""
+    if filesystem.exists(documents.sparkSession, folder):
+        raise FileExistsError(folder)
+    path = F.concat("doc_seq", F.lit(".json")) if path is None else path
+    add_document_files(documents, folder, path)
+
+
+def add_document_files(documents: DataFrame, folder: str, path: Column) -> None:
+    """Write each ``doc`` to its ``path`` in a folder that may hold other files.
 
     A null text is an empty file. Spark's writers cannot name files, so the tasks write them. A
     retry writes the same bytes.
     """
-    spark = documents.sparkSession
-    if filesystem.exists(spark, folder):
-        raise FileExistsError(folder)
-    uri = filesystem.make_folder(spark, folder)
+    uri = filesystem.make_folder(documents.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = file_system_of(uri)
@@ -133,7 +124,6 @@ def write_document_files(documents: DataFrame, folder: str, path: Column | None
                     file.write(content.as_buffer())
             yield batch.select(["path"])
 
-    path = F.concat("doc_seq", F.lit(".json")) if path is None else path
     content = F.coalesce("doc", F.lit("")).cast("binary")
     contents = documents.select(path.alias("path"), content.alias("content"))
     contents.mapInArrow(write_files, "path string").count()
