@@ -14,19 +14,24 @@ def has_statement(name: str) -> bool:
     return name in _FILES
 
 
-def _collect(name: str, texts: dict[str, str]) -> None:
-    """Add the statement to ``texts``, after those that it uses."""
-    text = _FILES[name].read_text(encoding="utf-8")
+def _collect(text: str, texts: dict[str, str]) -> None:
+    """Add the statements that the text uses to ``texts``, each after those that it uses."""
     for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
-        for used in line.split(", "):
-            if used not in texts:
-                _collect(used, texts)
-    texts[name] = text
+        for name in line.split(", "):
+            if name not in texts:
+                _collect(used := _FILES[name].read_text(encoding="utf-8"), texts)
+                texts[name] = used
 
 
-def statement(name: str) -> str:
-    """The self-contained statement for a job."""
+def expand(text: str) -> str:
+    """A statement made self-contained, with all that it uses."""
     texts: dict[str, str] = {}
-    _collect(name, texts)
+    _collect(text, texts)
+    texts["answer"] = text
     tables = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in texts.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    return f"WITH {tables}\nSELECT * FROM answer"
+
+
+def statement(name: str) -> str:
+    """The self-contained statement for a job."""
+    return expand(_FILES[name].read_text(encoding="utf-8"))

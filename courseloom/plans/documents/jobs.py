@@ -1,16 +1,31 @@
-"""Entry points that screen, flatten and search the documents of a data folder."""
+"""Entry points that screen, flatten and search the documents of a data folder.
+
+A search that is given the folder of a node table as ``nodes`` reads that and not the documents.
+"""
 
 from collections.abc import Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.operators.numbering import number_rows_per
-from courseloom.plans.documents import changes, flatten, screening, search, shape
+from courseloom.plans.documents import changes, flatten, node_search, screening, search, shape
+from courseloom.plans.documents.node_table import NodeTable
+from courseloom.plans.loading.quarantine import Quarantine
+from courseloom.plans.views import of_year, years_of
 from courseloom.sources.snapshot import read_documents
 from courseloom.workspace import fresh_path
 
 
+def _searchable(
+    spark: SparkSession, data_dir: str, nodes: str | None
+) -> tuple[ModuleType, DataFrame]:
+    if nodes:
+        return node_search, NodeTable(spark, nodes).read()
+    return search, read_documents(spark, data_dir)
+
+
 def scan_json_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the deliveries that are not one sound JSON object, and say why for each."""
     rejected = screening.screen(read_documents(spark, data_dir), fresh_path(spark, "screened"))
@@ -18,6 +33,33 @@ def scan_json_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("doc_seq", "academic_year", "reason", doc_bytes)
 
 
+def locate_json_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the malformed deliveries, and tell each sender what is wrong and where."""
+    quarantine = Quarantine(spark, fresh_path(spark, "quarantine"))
+    quarantine.keep_rejected(flatten.parse(read_documents(spark, data_dir)))
+    malformed = quarantine.documents().where("rejection = 'malformed'")
+    return malformed.select(
+        "doc_seq", "faculty_code", "fault", "char_offset", "line_no", "column_no", "error_message"
+    )
+
+
+def build_node_table(spark: SparkSession, data_dir: str, nodes: str | None = None) -> DataFrame:
+    """Extend a table of all the documents' values year by year, and read it back."""
+    documents = read_documents(spark, data_dir)
+    table = NodeTable(spark, nodes or fresh_path(spark, "nodes"))
+    for year in years_of(documents):
+        table.extend(of_year(documents, year))
+    places = "doc_seq", "node_no", "academic_year", "parent_no", "node_path", "node_key"
+    return table.read().select(*places, "value_kind", "value_text", "in_array")
+
+
+def search_node_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the documents into a node table, and merge each year's holder lists from that."""
+    table = NodeTable(spark, fresh_path(spark, "nodes"))
+    table.extend(read_documents(spark, data_dir))
+    return json_merge_children(spark, data_dir, nodes=table.folder)
+
+
 def split_catalog_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the deliveries as one JSON line per programme, so tasks can share a large file."""
     folder = fresh_path(spark, "programme-lines")
@@ -101,23 +143,31 @@ def unnest_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_deep_values(
-    spark: SparkSession, data_dir: str, keys: Sequence[str] = ("razina", "lastName")
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = ("razina", "lastName"),
+    nodes: str | None = None,
 ) -> DataFrame:
     """Count the distinct values of some keys, wherever they stand in the documents."""
-    return search.deep_values(read_documents(spark, data_dir), keys)
+    searches, rows = _searchable(spark, data_dir, nodes)
+    return searches.deep_values(rows, keys)
 
 
 def json_child_keys(
-    spark: SparkSession, data_dir: str, keys: Sequence[str] = ("satnica", "predmeti")
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = ("satnica", "predmeti"),
+    nodes: str | None = None,
 ) -> DataFrame:
     """Count the distinct keys of the objects under some keys, wherever they stand."""
-    return search.child_keys(read_documents(spark, data_dir), keys)
+    searches, rows = _searchable(spark, data_dir, nodes)
+    return searches.child_keys(rows, keys)
 
 
-def json_merge_children(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_merge_children(spark: SparkSession, data_dir: str, nodes: str | None = None) -> DataFrame:
     """Merge all of a year's holder lists into one directory; the last entry for a key wins."""
-    documents = read_documents(spark, data_dir)
-    merged = search.merge_children(documents, shape.HOLDERS, shape.HOLDER_KEYS)
+    searches, rows = _searchable(spark, data_dir, nodes)
+    merged = searches.merge_children(rows, shape.HOLDERS, shape.HOLDER_KEYS)
     return merged.withColumns(shape.holder_columns(F.col("value"))).select(
         "academic_year",
         F.col("key").alias("child_key"),
@@ -129,11 +179,14 @@ def json_merge_children(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def json_entries_at_depth(spark: SparkSession, data_dir: str, depth: int = 8) -> DataFrame:
+def json_entries_at_depth(
+    spark: SparkSession, data_dir: str, depth: int = 8, nodes: str | None = None
+) -> DataFrame:
     """Merge a year's objects at one depth, by default that of hours maps and holder lists."""
     kind = F.col("value._kind")
     rough_kind = F.when(kind.isin(*search.NESTED_KINDS, "null"), kind).otherwise("scalar")
-    return search.merge_at_depth(read_documents(spark, data_dir), depth).select(
+    searches, rows = _searchable(spark, data_dir, nodes)
+    return searches.merge_at_depth(rows, depth).select(
         "academic_year",
         F.col("key").alias("entry_key"),
         "doc_seq",
@@ -143,10 +196,11 @@ def json_entries_at_depth(spark: SparkSession, data_dir: str, depth: int = 8) ->
     )
 
 
-def json_collect_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_collect_records(spark: SparkSession, data_dir: str, nodes: str | None = None) -> DataFrame:
     """Index each year's course records by key: the last content, at the first position."""
     content = ["copies", "doc_seq", "course_id", "course_name"]
-    index = search.course_index(read_documents(spark, data_dir), "naziv")
+    searches, rows = _searchable(spark, data_dir, nodes)
+    index = searches.course_index(rows, "naziv")
     index = index.withColumn("course_name", F.col("course.naziv"))
     index = index.select("academic_year", "course_key", "first_seen", *content)
     numbered = number_rows_per(index, ["academic_year"], ["first_seen"], "row_no")
