@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courseloom.defaults import ACRONYM, CREDITS, SURNAME, YEAR
 from courseloom.operators.multisets import union_all
+from courseloom.plans.documents.archive import IndexedArchive
 from courseloom.plans.loading.loader import load_documents
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.plans.reports import differences, from_documents, relational, timings
@@ -12,6 +13,7 @@ from courseloom.plans.reports.standard import Parameters
 from courseloom.sources.snapshot import Snapshot, read_documents, read_timings
 from courseloom.sources.sql import CatalogSql
 from courseloom.sources.store import empty_store
+from courseloom.workspace import fresh_path
 
 
 def report_courses_per_holder(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -20,10 +22,14 @@ def report_courses_per_holder(spark: SparkSession, data_dir: str, year: int = YE
 
 
 def report_holder_courses(
-    spark: SparkSession, data_dir: str, year: int = YEAR, surname: str = SURNAME
+    spark: SparkSession,
+    data_dir: str,
+    year: int = YEAR,
+    surname: str = SURNAME,
+    collation: str | None = None,
 ) -> DataFrame:
     """List the courses that everyone with a surname holds in a year."""
-    return relational.holder_courses(Snapshot(spark, data_dir), year, surname)
+    return relational.holder_courses(Snapshot(spark, data_dir), year, surname, collation)
 
 
 def report_hours_per_credit(
@@ -34,10 +40,14 @@ def report_hours_per_credit(
 
 
 def report_programme_curriculum(
-    spark: SparkSession, data_dir: str, year: int = YEAR, acronym: str = ACRONYM
+    spark: SparkSession,
+    data_dir: str,
+    year: int = YEAR,
+    acronym: str = ACRONYM,
+    collation: str | None = None,
 ) -> DataFrame:
     """List a year's courses of the programmes with an acronym, by semester, mandatory first."""
-    return relational.programme_curriculum(Snapshot(spark, data_dir), year, acronym)
+    return relational.programme_curriculum(Snapshot(spark, data_dir), year, acronym, collation)
 
 
 def report_full_curriculum(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -89,6 +99,15 @@ def doc_programme_curriculum(
     return from_documents.programme_curriculum(read_documents(spark, data_dir), acronym)
 
 
+def indexed_programme_curriculum(
+    spark: SparkSession, data_dir: str, acronym: str = ACRONYM
+) -> DataFrame:
+    """Archive and index the documents, and list an acronym's courses from its row groups alone."""
+    archive = IndexedArchive(spark, fresh_path(spark, "archive"))
+    archive.add(read_documents(spark, data_dir))
+    return from_documents.programme_curriculum(archive.with_acronym(acronym), acronym)
+
+
 def doc_full_curriculum(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every placement by programme name and semester, straight from the documents."""
     return from_documents.full_curriculum(read_documents(spark, data_dir))
