@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from courseloom import defaults
 from courseloom.functions.arrays import map_of
 from courseloom.operators.joins import lookup_or_fail, summarize_for_join
+from courseloom.operators.multisets import union_all
 from courseloom.plans import views
 from courseloom.plans.documents.flatten import DOCUMENT
 from courseloom.plans.loading import lookups
@@ -28,11 +29,13 @@ from courseloom.plans.loading.staging import stage
 from courseloom.plans.quality.stored import rows_per_year
 from courseloom.plans.views import OFFERING_KEY, PLACEMENT_KEY, SEMESTER_KEY, TAUGHT_SEMESTER_KEY
 from courseloom.schema import TABLE_NAMES, TABLES
+from courseloom.sources.existing_database import ExistingDatabase
 from courseloom.sources.jdbc import open_database
 from courseloom.sources.json_files import write_document_files
 from courseloom.sources.snapshot import Snapshot, read_documents
+from courseloom.sources.sql import CROATIAN_NAMES
 from courseloom.sources.store import ParquetStore, empty_store, row_counts, working_copy
-from courseloom.workspace import fresh_path, materialize
+from courseloom.workspace import background, fresh_path, materialize
 
 
 def _load(
@@ -131,6 +134,54 @@ def load_catalog_to_database(
         return materialize(views.offered_courses(database).select(columns), "offerings")
 
 
+def load_database_assigned_ids(
+    spark: SparkSession, data_dir: str, url: str | None = None
+) -> DataFrame:
+    """Set up a database that has Croatian names and gives out ids, and load it year by year.
+
+    Returns each placement with its offering's hours, read back through the database's references.
+    """
+    documents = read_documents(spark, data_dir)
+    quarantine = Quarantine(spark, fresh_path(spark, "quarantine"))
+    with open_database(spark, url) as empty:
+        database = ExistingDatabase(spark, empty.url, CROATIAN_NAMES)
+        database.set_up()
+        for year in views.years_of(documents):
+            load_documents(views.of_year(documents, year), database, quarantine)
+
+        placed = views.curriculum(database)
+        placed = placed.join(database.read("course_hours"), "course_year_id", "left")
+        described = ["type_acronym", "mandatory", "level_name", "contact_hours"]
+        ids = ["semester_year_id", "course_year_id", "teaching_type_id"]
+        return materialize(placed.select(*PLACEMENT_KEY, *described, *ids), "placements")
+
+
+def load_concurrent_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all years at once, each on its own, and list the ids that they gave out.
+
+    Those are of semesters, semester-years and offerings, each with the rows that refer to it.
+    """
+    documents, store = read_documents(spark, data_dir), working_copy(spark, data_dir)
+    with background(spark) as start:
+        for year in views.years_of(documents):
+            own = ParquetStore(spark, store.root, Snapshot(spark, data_dir))
+            start(_load, views.of_year(documents, year), own)
+
+    def added(name: str, rows: DataFrame, child: str) -> DataFrame:
+        key = list(TABLES[name].primary_key)
+        children = summarize_for_join(store.read(child), key, children=F.count("*"))
+        new = rows.join(store.base.read(name), key, "anti").join(children, key, "left")
+        natural = [column if column in rows.columns else F.lit(None) for column in PLACEMENT_KEY]
+        return new.select(F.lit(name), *natural, *key, F.zeroifnull("children"))
+
+    tables = (
+        added("semester", store.read("semester"), "semester_year"),
+        added("semester_year", views.taught_semesters(store), "semester_course"),
+        added("course_year", store.read("course_year"), "semester_course"),
+    )
+    return union_all(t.toDF("table_name", *PLACEMENT_KEY, "new_id", "child_rows") for t in tables)
+
+
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for each sender the documents, rows and values that a load would set aside."""
     documents = read_documents(spark, data_dir)
