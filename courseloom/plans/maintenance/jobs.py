@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courseloom.defaults import YEAR
-from courseloom.plans.maintenance import compaction, export, reload, repair, updates, withdrawal
+from courseloom.defaults import SURNAME, YEAR
+from courseloom.plans.maintenance import (
+    compaction,
+    erasure,
+    export,
+    reload,
+    repair,
+    updates,
+    withdrawal,
+)
 from courseloom.sources.snapshot import DUMPED_TABLES, Snapshot, read_documents
 from courseloom.sources.store import working_copy
 from courseloom.workspace import fresh_path, materialize
@@ -34,6 +42,14 @@ def withdraw_academic_year(spark: SparkSession, data_dir: str, year: int = YEAR)
     return dumped.withColumn("table_name", F.concat(F.lit("db_"), "table_name"))
 
 
+def erase_lecturers(spark: SparkSession, data_dir: str, surname: str = SURNAME) -> DataFrame:
+    """Take everyone with a surname out of the store and the documents, and list the documents."""
+    documents, store = read_documents(spark, data_dir), working_copy(spark, data_dir)
+    lecturers = store.read("staff").where(F.col("last_name") == surname)
+    cleaned = erasure.erase_lecturers(store, documents, lecturers, fresh_path(spark, "archive"))
+    return cleaned.select("doc_seq", "outcome", "entries_removed", "doc")
+
+
 def merge_duplicate_semester_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the semester-years that are stored twice, and return the repaired placements."""
     return repair.merge_duplicate_semester_years(working_copy(spark, data_dir))

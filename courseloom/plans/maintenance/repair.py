@@ -1,6 +1,7 @@
 """Repair what loads without an existence check, and dumps taken table by table, leave behind.
 
-Each repair can be run again after a failure, and changes nothing once it has succeeded.
+Each repair can be run again after a failure, and changes nothing once it has succeeded. Of a yearly
+table it rewrites only the years in which something changes.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from courseloom.sources.appending import append_if_absent
 from courseloom.sources.store import ParquetStore
 from courseloom.workspace import background, materialize
 
+_LOSES_YEAR = "array_contains(broken, 'academic_year')"
+
 
 def _duplicates(store: ParquetStore, table: Table) -> DataFrame:
     """The ids whose natural key, if it holds no null, a smaller ``survivor`` has too."""
@@ -25,15 +28,22 @@ def _duplicates(store: ParquetStore, table: Table) -> DataFrame:
 
 
 def _moved_to_survivors(rows: DataFrame, table: Table, duplicates: DataFrame) -> DataFrame:
-    """Where rows come to share a key, the one with the smallest original id gives the values."""
+    """Where rows come to share a key, the one with the smallest original id gives the values.
+
+    A row that has changed lists the ``former_years`` that its source rows were filed under.
+    """
     id_column = duplicates.columns[0]
+    year = F.col("academic_year") if table.year_from else F.lit(None).cast("int")
     moved = rows.join(duplicates, id_column, "left").withColumns(
         {id_column: F.coalesce("survivor", id_column), "original": F.col(id_column)}
     )
-    values = [column for column in table.columns if column not in table.primary_key]
+    values = [name for name in table.columns if name not in (*table.primary_key, "academic_year")]
+    has_changed = (F.count("survivor") > 0) | (F.count("*") > 1)
     merged = moved.groupBy(*table.primary_key).agg(
         *[F.min_by(column, "original").alias(column) for column in values],
         F.count("*").alias("source_rows"),
+        F.max(year).alias("academic_year"),
+        F.when(has_changed, F.flatten(F.collect_set(F.array(year)))).alias("former_years"),
     )
     return materialize(merged, table.name)
 
@@ -42,13 +52,16 @@ def _merge(store: ParquetStore, name: str, duplicates: DataFrame) -> dict[str, D
     """Rewrite and return the table's children, and only then remove their former parents."""
 
     def rewrite(child: str) -> DataFrame:
-        rows = _moved_to_survivors(store.read(child), TABLES[child], duplicates)
-        store.replace(child, rows)
-        return rows
+        rows = _moved_to_survivors(store.read_as_filed(child), TABLES[child], duplicates)
+        store.replace_years(child, rows, rows.selectExpr("explode(former_years) AS academic_year"))
+        return rows.select(*TABLES[child].columns, "source_rows")
 
+    store.create([name, *children_of(name)])
     with background(store.spark) as start:
         children = {child: start(rewrite, child) for child in children_of(name)}
-    store.replace(name, store.read(name).join(duplicates, duplicates.columns[0], "anti"))
+    id_column = duplicates.columns[0]
+    merged = store.read(name).join(duplicates, id_column, "semi")
+    store.rewrite(name, lambda rows: rows.join(duplicates, id_column, "anti"), touching=merged)
     return {child: rows.result() for child, rows in children.items()}
 
 
@@ -78,12 +91,13 @@ def merge_duplicate_keys(store: ParquetStore) -> DataFrame:
 
 def _with_broken_columns(rows: DataFrame, table: Table, missing: DataFrame) -> DataFrame:
     """Add the names of the columns whose reference is ``broken``."""
+    columns = rows.columns
     for column in table.references:
         is_own = (F.col("table_name") == table.name) & (F.col("column_name") == column)
         ids = missing.where(is_own).select("missing_id", "column_name").toDF(column, f"_{column}")
         rows = rows.join(ids, column, "left")
     broken = F.array_compact(F.array(*[f"_{column}" for column in table.references]))
-    return rows.select(*table.columns, broken.alias("broken"))
+    return rows.select(*columns, broken.alias("broken"))
 
 
 def _orphan_log(marked: DataFrame, table: Table) -> DataFrame:
@@ -117,8 +131,18 @@ def set_aside_orphans(store: ParquetStore) -> DataFrame:
     damaged = [name for (name,) in missing.select("table_name").distinct().collect()]
     log = materialize(log.where(F.col("table_name").isin(damaged)), "orphans")
     append_if_absent(log, f"{store.root}/quarantine/orphans", ["table_name", "row_json"])
+
+    def mend(table: Table) -> None:
+        rows = _with_broken_columns(store.read_as_filed(table.name), table, missing)
+        touched = rows.where(F.array_size("broken") > 0)
+        # A row that loses its year moves to another partition, and must do so in one step.
+        if table.year_from == table.name and touched.where(_LOSES_YEAR).first():
+            store.replace(table.name, _mended(rows, table))
+        else:
+            store.replace_years(table.name, _mended(rows, table), touched)
+
+    store.create(damaged)
     with background(store.spark) as start:
-        for table, rows in marked.items():
-            if table.name in damaged:
-                start(store.replace, table.name, _mended(rows, table))
+        for name in damaged:
+            start(mend, TABLES[name])
     return log

@@ -152,6 +152,20 @@ def test_repair_rewrites_both_tables(spark, tmp_path):
         assert sorted_rows(store.read("semester_course")) == repaired
 
 
+def test_repairing_one_year_leaves_the_files_of_the_others_in_place(spark, tmp_path):
+    damaged = two_years(spark)
+    damaged.rows["course_year"].append((4, 2, 2023, 0))
+    damaged.rows["course_holder"] += [(4, 8), (4, 404)]
+    store = ParquetStore(spark, str(tmp_path), base=damaged)
+    store.create()
+    store.append("course_holder", table(spark, "course_year_id bigint, staff_id bigint", [(4, 8)]))
+    other_years = sorted(tmp_path.glob("**/academic_year=2022/*"))
+    repair.merge_duplicate_keys(store)
+    repair.set_aside_orphans(store)
+    assert sorted_rows(store.read("course_holder")) == [(1, 7), (2, 8), (3, 7)]
+    assert sorted(tmp_path.glob("**/academic_year=2022/*")) == other_years != []
+
+
 def test_merging_semesters_and_offerings_carries_through_to_their_links(spark, tmp_path):
     damaged = Tables(
         spark,
