@@ -140,28 +140,50 @@ def similar_pairs(
     )
 
 
-def count_partners(
-    rows: DataFrame, group: str, member: str, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """For each ``member`` that has any, the number of distinct others (``partners``) in its groups.
+def _reach(members: DataFrame, block_rows: int) -> DataFrame:
+    """For each ``member``, the total ``weight`` of all in its groups, its own included.
 
-    A member's largest group, its home, is counted by its size and makes no pairs. Its other groups
-    add those whom it meets there and who are not in its home.
+    A member's heaviest group, its home, is counted by its total and makes no pairs. Its other
+    groups add those whom it meets there and who are not in its home.
     """
-    members = materialize(rows.select(group, member).toDF("group", "member").distinct(), "members")
-    sized = _with_count(members, members, ["group"], "size")
+    sized = members.join(summarize_for_join(members, ["group"], size=F.sum("weight")), "group")
     homes = sized.groupBy("member").agg(F.max(F.struct("size", "group")).alias("home"))
     homes = materialize(homes, "homes")
     visits = members.join(homes.select("member", F.col("home.group").alias("home")), "member")
-    visits = materialize(visits.where(F.col("group") != F.col("home")), "visits")
+    visits = materialize(visits.where(F.col("group") != F.col("home")).drop("weight"), "visits")
 
-    met = join_in_blocks(visits, members.toDF("group", "other"), ["group"], block_rows)
-    met = met.select("member", "home", "other").distinct()
-    elsewhere = met.join(members.toDF("home", "other"), ["home", "other"], "anti")
-    return (
-        homes.select("member", (F.col("home.size") - 1).alias("partners"))
-        .union(elsewhere.select("member", F.lit(1)))
-        .groupBy(F.col("member").alias(member))
-        .agg(F.sum("partners").alias("partners"))
-        .where(F.col("partners") > 0)
-    )
+    met = join_in_blocks(visits, members.toDF("group", "other", "weight"), ["group"], block_rows)
+    met = met.select("member", "home", "other", "weight").distinct()
+    elsewhere = met.join(members.toDF("home", "other", "weight"), ["home", "other"], "anti")
+    parts = homes.select("member", "home.size").union(elsewhere.select("member", "weight"))
+    return parts.groupBy("member").agg(F.sum("size").alias("reach"))
+
+
+def count_partners(
+    rows: DataFrame, group: str, member: str, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """For each ``member`` that has any, the number of distinct others (``partners``) in its groups.
+
+    Members that have the same groups of more than ``block_rows`` are one weighted class, and only
+    classes are paired there. In the smaller groups, those count who share no large one.
+    """
+    members = rows.select(group, member).toDF("group", "member").distinct()
+    sized = materialize(_with_count(members, members, ["group"], "size"), "members")
+    is_large = F.col("size") > block_rows
+    large = F.sort_array(F.collect_list(F.when(is_large, F.col("group")))).alias("large")
+    profiles = materialize(sized.groupBy("member").agg(large), "profiles")
+
+    in_small, others = _sides(sized.where(~is_large).join(profiles, "member"), "group")
+    met = in_small.join(others, "group").where("member_a != member_b")
+    met = met.where(~F.arrays_overlap("large_a", "large_b")).select("member_a", "member_b")
+    counted = met.distinct().select("member_a", F.lit(1))
+
+    classes = profiles.where(F.size("large") > 0).groupBy("large")
+    classes = classes.agg(F.min("member").alias("first"), F.count("*").alias("weight"))
+    classes, seen = materialize_observed(classes, "classes", count=F.count("*"))
+    if seen["count"]:
+        weighted = classes.selectExpr("explode(large) AS group", "first AS member", "weight")
+        reach = classes.join(_reach(weighted, block_rows).toDF("first", "reach"), "first")
+        counted = counted.union(profiles.join(reach, "large").selectExpr("member", "reach - 1"))
+    totals = counted.toDF(member, "partners").groupBy(member).agg(F.sum("partners"))
+    return totals.toDF(member, "partners")

@@ -150,9 +150,8 @@ def test_a_join_in_blocks_is_an_inner_join(spark):
     [
         lambda rows: overlaps.pairs_sharing(rows, "m", "g", 3),
         lambda rows: overlaps.similar_pairs(rows, "m", "g", 0.9),
-        lambda rows: overlaps.count_partners(rows.where("g < 2"), "g", "m"),
     ],
-    ids=["sharing", "similar", "partners"],
+    ids=["sharing", "similar"],
 )
 def test_no_task_makes_most_of_a_hot_groups_pairs(spark, settings, monkeypatch, find_pairs):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 16})
@@ -167,3 +166,16 @@ def test_no_task_makes_most_of_a_hot_groups_pairs(spark, settings, monkeypatch,
     find_pairs(spark.range(4500).selectExpr("id % 3 AS g", "id div 3 AS m"))
     assert sum(made) == 1500**2
     assert max(made) < sum(made) / 4
+
+
+def test_two_groups_with_the_same_many_members_make_one_pair(spark, monkeypatch):
+    made = []
+
+    def counting_join(*arguments):
+        made.append((pairs := joins.join_in_blocks(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(overlaps, "join_in_blocks", counting_join)
+    rows = spark.range(100_000).selectExpr("explode(array(-1, -2, id div 2)) AS g", "id AS m")
+    found = overlaps.count_partners(rows, "g", "m").groupBy("partners").count()
+    assert sorted_rows(found) == [(99_999, 100_000)] and made == [1]
