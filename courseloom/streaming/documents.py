@@ -25,6 +25,9 @@ _PLACEMENT_KEYS = (*without_columns(shape.COURSE_LISTS), EACH.key_as("course_key
 _COPY_KEY = ["academic_year", "doc_sha256"]
 _COPY_SALTS = 64
 
+# The locators of so many documents are broadcast, and then no text is shuffled.
+_BROADCAST_LOCATORS = 250_000
+
 
 def loader(
     documents: DataFrame, store: Store, quarantine: Quarantine, tables: Sequence[str] = TABLE_NAMES
@@ -88,7 +91,10 @@ def drop_redeliveries(documents: DataFrame, output: str) -> DataStreamWriter:
             if exists(spark, folder):
                 passed = spark.read.schema(firsts.schema).parquet(folder)
                 firsts = firsts.join(passed, _COPY_KEY, "anti")
-            files = [unquote(file) for (file,) in firsts.select("file").distinct().collect()]
+            per_file = dict(firsts.groupBy("file").count().collect())
+            files = list(map(unquote, per_file))
+            if sum(per_file.values()) <= _BROADCAST_LOCATORS:
+                firsts = F.broadcast(firsts)
             if files:
                 texts = spark.read.schema(documents.schema).parquet(*files).select("*", *_locator())
                 found = texts.join(firsts, ["academic_year", "file", "row"]).drop("file", "row")

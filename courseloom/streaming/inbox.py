@@ -11,6 +11,7 @@ from courseloom.session import STATE_SETTINGS
 from courseloom.sources.filesystem import make_folder
 
 _CUT_POINT_ERROR = 0.01
+_FILES_PER_BATCH = 2_000
 
 # A slice of a sorted archive is written by few tasks. Small row groups let many tasks read it.
 _ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
@@ -19,11 +20,11 @@ _ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType | str, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the folder's files, oldest first, with the declared schema."""
+    """Stream the folder's files, oldest first, in batches of so many bytes or of 2,000 files."""
     reader = spark.readStream.schema(schema)
     if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(folder)
+        return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
+    return reader.option("maxFilesPerTrigger", _FILES_PER_BATCH).parquet(folder)
 
 
 def stream_session(spark: SparkSession, partitions: int) -> SparkSession:
