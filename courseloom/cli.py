@@ -4,15 +4,19 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courseloom import defaults
 from courseloom.plans.documents import screening
 from courseloom.plans.loading.files import split_documents
+from courseloom.plans.loading.large_files import load_large_files
 from courseloom.plans.loading.loader import load_documents
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.plans.maintenance import compaction, reload, repair, updates, withdrawal
+from courseloom.plans.maintenance.erasure import erase_lecturers
 from courseloom.plans.maintenance.export import export_documents
 from courseloom.plans.quality.deliveries import assess
 from courseloom.plans.quality.stored import broken_references
@@ -20,13 +24,15 @@ from courseloom.plans.reports import standard, timings
 from courseloom.registry import JOBS
 from courseloom.session import build_session
 from courseloom.sources.catalog import Store
+from courseloom.sources.existing_database import ExistingDatabase, Naming
 from courseloom.sources.jdbc import JdbcStore
 from courseloom.sources.json_files import read_document_files, read_document_lines
 from courseloom.sources.snapshot import DOCUMENTS_DDL
-from courseloom.sources.sql import CatalogSql
+from courseloom.sources.sql import CROATIAN_NAMES, CatalogSql
 from courseloom.sources.store import ParquetStore, row_counts
 from courseloom.streaming.documents import loader
 from courseloom.streaming.inbox import drain, read_inbox
+from courseloom.streaming.watched_folder import WatchedFolder
 
 Action = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -35,6 +41,7 @@ _STORE_HELP = f"{_PARQUET_HELP}, or a jdbc: address"
 _YEAR_HELP = "the calendar year in which the academic year starts"
 _FILES_HELP = "a folder with one academic year's JSON files"
 _LINES_HELP = "the files hold one document per line"
+_COLLATION_HELP = "compare names under this collation, such as hr_CI_RTRIM, and not exactly"
 
 
 def _value(text: str) -> object:
@@ -56,6 +63,16 @@ def _store(spark: SparkSession, location: str) -> Store:
     return (JdbcStore if location.startswith("jdbc:") else ParquetStore)(spark, location)
 
 
+def _naming(text: str) -> Naming:
+    return CROATIAN_NAMES if text == "croatian" else json.loads(Path(text).read_text("utf-8"))
+
+
+def _target(spark: SparkSession, options: argparse.Namespace) -> Store:
+    if options.existing is not None:
+        return ExistingDatabase(spark, options.store, options.existing)
+    return _store(spark, options.store)
+
+
 def _documents(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     read = read_document_lines if options.lines else read_document_files
     return read(spark, options.files, options.year)
@@ -70,16 +87,36 @@ def _quarantine(store: Store, folder: str | None) -> Quarantine:
 
 
 def _report_parameters(options: argparse.Namespace) -> standard.Parameters:
-    return standard.Parameters(options.year, options.surname, options.acronym, options.credits)
+    return standard.Parameters(
+        options.year, options.surname, options.acronym, options.credits, options.collation
+    )
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    store = _store(spark, options.store)
+    store, documents = _target(spark, options), _documents(spark, options)
     quarantine = _quarantine(store, options.quarantine)
-    load_documents(_documents(spark, options), store, quarantine, strict=options.strict)
+    load_documents(documents, store, quarantine, strict=options.strict, collation=options.collation)
     return row_counts(store).orderBy("table_name")
 
 
+def _load_large(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    programmes = load_large_files(spark, {options.year: options.file}, options.store)
+    return programmes.orderBy("byte_offset")
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    watched = WatchedFolder(spark, options.folder, options.store)
+    if options.every:
+        watched.start(options.every).awaitTermination()
+    else:
+        watched.catch_up()
+    return watched.receipts()
+
+
+def _rejected(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return Quarantine(spark, options.quarantine).documents().drop("doc", "doc_sha256")
+
+
 def _split(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     quarantine = Quarantine(spark, options.quarantine)
     split_documents(_documents(spark, options), options.to, quarantine)
@@ -87,7 +124,7 @@ def _split(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _load_split(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    store = _store(spark, options.store)
+    store = _target(spark, options)
     parts = screening.read_programme_parts(spark, options.split)
     load_documents(parts, store, _quarantine(store, options.quarantine))
     return row_counts(store).orderBy("table_name")
@@ -99,8 +136,9 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    store = _store(spark, options.store)
-    store.create()
+    store = _target(spark, options)
+    with store.writing():
+        store.create()
     arriving = read_inbox(spark, options.inbox, DOCUMENTS_DDL, options.bytes_per_batch)
     drain(loader(arriving, store, _quarantine(store, options.quarantine)), options.progress)
     return row_counts(store).orderBy("table_name")
@@ -127,24 +165,44 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return broken_references(_store(spark, options.store))
 
 
+def _in_turn(change: Callable[[ParquetStore, argparse.Namespace], DataFrame]) -> Action:
+    """An action that waits until no other load or change is writing to the store."""
+
+    def action(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+        store = ParquetStore(spark, options.store)
+        with store.writing():
+            return change(store, options)
+
+    return action
+
+
 def _upkeep(change: Callable[[ParquetStore], DataFrame]) -> Action:
-    return lambda spark, options: change(ParquetStore(spark, options.store))
+    return _in_turn(lambda store, _: change(store))
 
 
-def _reload(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    store = ParquetStore(spark, options.store)
-    return reload.replace_placements(_documents(spark, options), store, options.year)
+@_in_turn
+def _reload(store: ParquetStore, options: argparse.Namespace) -> DataFrame:
+    return reload.replace_placements(_documents(store.spark, options), store, options.year)
 
 
-def _withdraw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return withdrawal.withdraw_year(ParquetStore(spark, options.store), options.year)
+@_in_turn
+def _withdraw(store: ParquetStore, options: argparse.Namespace) -> DataFrame:
+    return withdrawal.withdraw_year(store, options.year)
 
 
-def _upsert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    merged = updates.upsert_courses(_documents(spark, options), ParquetStore(spark, options.store))
+@_in_turn
+def _upsert(store: ParquetStore, options: argparse.Namespace) -> DataFrame:
+    merged = updates.upsert_courses(_documents(store.spark, options), store)
     return merged.where("outcome != 'unchanged'")
 
 
+def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store, documents = ParquetStore(spark, options.store), spark.read.parquet(options.archive)
+    ids = spark.range(1).select(F.explode(F.lit(options.staff_ids)).alias("staff_id"))
+    cleaned = erase_lecturers(store, documents, ids, options.to)
+    return cleaned.where("outcome != 'unchanged'").drop("doc")
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return CatalogSql(_store(spark, options.store)).run(options.statement, options.values)
 
@@ -161,6 +219,12 @@ def _add_files(command: argparse.ArgumentParser) -> None:
 def _add_target(command: argparse.ArgumentParser) -> None:
     command.add_argument("--store", required=True, help=_STORE_HELP)
     command.add_argument("--quarantine", help="folder for dirty input; by default in the store")
+    command.add_argument(
+        "--existing",
+        type=_naming,
+        metavar="NAMES",
+        help="the database gives out the ids, and has the names 'croatian' or those of a JSON file",
+    )
 
 
 def _add_report_parameters(command: argparse.ArgumentParser) -> None:
@@ -168,6 +232,7 @@ def _add_report_parameters(command: argparse.ArgumentParser) -> None:
     command.add_argument("--surname", default=defaults.SURNAME)
     command.add_argument("--acronym", default=defaults.ACRONYM)
     command.add_argument("--credits", type=float, default=defaults.CREDITS)
+    command.add_argument("--collation", help=f"in a store, {_COLLATION_HELP}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -191,6 +256,20 @@ def _parser() -> argparse.ArgumentParser:
     _add_target(load)
     load.add_argument("--year", required=True, type=int, help=_YEAR_HELP)
     load.add_argument("--strict", action="store_true", help="refuse each faulty document whole")
+    load.add_argument("--collation", help=_COLLATION_HELP)
+
+    large = add_command("load-large", _load_large, "load one JSON file of any size with many tasks")
+    large.add_argument("--file", required=True)
+    large.add_argument("--year", required=True, type=int, help=_YEAR_HELP)
+    large.add_argument("--store", required=True, help=_PARQUET_HELP)
+
+    watch = add_command("watch", _watch, "load each JSON file that has not been loaded yet")
+    watch.add_argument("--folder", required=True, help="holds a folder for each academic year")
+    watch.add_argument("--store", required=True, help=_PARQUET_HELP)
+    watch.add_argument("--every", type=int, metavar="SECONDS", help="keep watching, so often")
+
+    rejected = add_command("rejected", _rejected, "say why and where documents were rejected")
+    rejected.add_argument("--quarantine", required=True, help="such as <store>/quarantine")
 
     split = add_command("split", _split, "cut large files into one line per programme")
     _add_files(split)
@@ -249,6 +328,12 @@ def _parser() -> argparse.ArgumentParser:
     withdraw.add_argument("--store", required=True, help=_PARQUET_HELP)
     withdraw.add_argument("--year", required=True, type=int, help=_YEAR_HELP)
 
+    erase = add_command("erase", _erase, "take lecturers out of a store and an archive")
+    erase.add_argument("staff_ids", nargs="+", type=int, metavar="staff_id")
+    erase.add_argument("--store", required=True, help=_PARQUET_HELP)
+    erase.add_argument("--archive", required=True, help="a Parquet table of documents")
+    erase.add_argument("--to", required=True, help="a new folder for the cleaned documents")
+
     sql = add_command("sql", _sql, "run SQL over a store's tables")
     sql.add_argument("statement")
     sql.add_argument("values", nargs="*", type=_value, help="values for its ? markers")
