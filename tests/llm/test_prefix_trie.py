@@ -17,7 +17,8 @@ from tests.llm.corpora import corpus, prose
 
 DDL = "conv_id bigint, turn bigint, role string, text string"
 COUNTS = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved"]
-SEQUENCES = strategies.lists(strategies.lists(strategies.sampled_from([0, 1, 2, 7, 90]), max_size=5))
+CODES = strategies.sampled_from([0, 1, 2, 7, 90])
+SEQUENCES = strategies.lists(strategies.lists(CODES, max_size=5))
 
 
 def nodes_by_brute_force(talks):

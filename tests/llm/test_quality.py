@@ -57,7 +57,8 @@ def test_the_sketch_keeps_nearly_as_much_as_the_best_space_however_it_is_divided
     rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
     best = np.linalg.svd(terms * rarity, compute_uv=False)[:32]
     assert np.sum((terms @ model.space.projection) ** 2) > 0.97 * np.sum(best**2)
-    assert (LatentSpace.of(corpus(spark, rows[::-1]), 32).projection == model.space.projection).all()
+    divided = LatentSpace.of(corpus(spark, rows[::-1]), 32)
+    assert (divided.projection == model.space.projection).all()
 
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, larger_dir, tmp_path):
