@@ -59,7 +59,8 @@ def test_a_file_has_a_fault_exactly_if_it_is_not_valid(spark, tmp_path):
     generator = random.Random(0)
     sound = '{"a":{"a":{"a":1,"b":[2]},"b":"\\",","c":3},"b":[1,{"a":2},3],"c":4}'
     texts = ["", " ", "{}", "{},{}", "[1,2]", "5", "{,}", '{"a":1,}', '{"a":[,1]}', '{"a":[1,]}']
-    texts += [sound, sound + "}", sound.replace('c":3', '\\u0061":3'), sound.replace('c":4', 'b":4')]
+    texts += [sound, sound + "}"]
+    texts += [sound.replace('c":3', '\\u0061":3'), sound.replace('c":4', 'b":4')]
     for _ in range(500):
         at, put = generator.randrange(len(sound)), generator.choice(["", *'{}[],:"\\ab '])
         texts.append(sound[:at] + put + sound[at + generator.randrange(2) :])

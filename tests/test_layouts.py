@@ -15,7 +15,16 @@ from courseloom.schema import TABLE_NAMES, TABLES
 from courseloom.sources.filtered_table import FilteredTable
 from courseloom.sources.offering_buckets import OfferingBuckets
 from courseloom.sources.session_tables import SessionTables
-from tests.builders import Tables, catalog, course, documents, placing, programme, sorted_rows, table
+from tests.builders import (
+    Tables,
+    catalog,
+    course,
+    documents,
+    placing,
+    programme,
+    sorted_rows,
+    table,
+)
 
 
 def test_a_small_delivery_reads_a_small_share_of_the_stored_keys(spark, tmp_path):
@@ -61,7 +70,8 @@ def test_bucketed_joins_need_no_exchange_and_a_hot_offering_fills_no_task(
 ):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     links = [(n % 500 if n % 3 else 7, n, True) for n in range(9_000)]
-    stored = Tables(spark, course_year=[(n, -n, 2023, 0) for n in range(490)], semester_course=links)
+    offerings = [(n, -n, 2023, 0) for n in range(490)]
+    stored = Tables(spark, course_year=offerings, semester_course=links)
     buckets = OfferingBuckets(spark, "bucketed").write(stored, str(tmp_path), buckets=16)
     joined, orphans = buckets.with_offerings("semester_course"), buckets.orphans("semester_course")
     assert "Exchange" not in plan_of(joined) + plan_of(orphans)

@@ -24,6 +24,7 @@ from tests.builders import (
     programme,
     semester,
     sorted_rows,
+    table,
 )
 from tests.comparison import assert_same_table, expected
 
