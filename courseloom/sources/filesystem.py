@@ -69,9 +69,12 @@ def file_bytes(spark: SparkSession, path: str) -> int:
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When the file was last written, in milliseconds, if it exists."""
     file_system, hadoop_path = _resolve(spark, path)
-    if not file_system.exists(hadoop_path):
-        return None
-    return file_system.getFileStatus(hadoop_path).getModificationTime()
+    try:
+        return file_system.getFileStatus(hadoop_path).getModificationTime()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "FileNotFoundException":
+            return None
+        raise
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -96,6 +99,12 @@ def create_new(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def remove_own_file(spark: SparkSession, path: str) -> None:
+    """Remove a file that the caller has made with :func:`create_new`."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.delete(hadoop_path, False)
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, escaped."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -1,13 +1,13 @@
 """Let writers that share nothing but a folder take turns.
 
-Turns are numbered. Whoever creates the file of the next number has the turn, and the file system
-lets only one succeed. The holder renews a second file to show that it is alive, and leaves a third
-when it is done. Nothing is ever removed, so no writer can undo another's turn by mistake. A waiter
-times the holder's silence on its own clock, and the machines' clocks need not agree.
+Whoever creates the lease file has the turn, and the file system lets only one succeed. The holder
+renews the file to show that it is alive, and removes it when it is done. No writer ever removes
+another's file, which could undo a turn that has just begun. A waiter that has timed a long silence,
+on its own clock, marks the file's number as expired for good, and all go on with the next number.
 """
 
 import time
-from bisect import bisect_left
+from itertools import count, filterfalse
 from threading import Event, Thread
 
 from pyspark.sql import SparkSession
@@ -36,48 +36,42 @@ class Lease:
         self.spark = spark
         self.folder = folder
         self.seconds = float(spark.conf.get(SECONDS_SETTING, "120"))
-        self._turn = 0
+        self._file = ""
         self._ended = Event()
         self._renewer = Thread(target=self._keep_renewing, daemon=True)
 
     def __enter__(self) -> "Lease":
         filesystem.make_folder(self.spark, self.folder)
-        self._turn = self._await_turn()
+        self._file = self._await_turn()
         self._renewer.start()
         return self
 
     def __exit__(self, *_: object) -> None:
         self._ended.set()
         self._renewer.join()
-        filesystem.create_new(self.spark, f"{self.folder}/{self._turn}.done")
+        filesystem.remove_own_file(self.spark, self._file)
 
     def confirm(self) -> None:
-        """Raise :class:`LeaseLost` if the next turn has been taken. Call it before each write."""
-        if self._has(self._turn + 1):
+        """Raise :class:`LeaseLost` if the turn has expired. Call it before each write."""
+        if self._has_expired(self._file):
             raise LeaseLost(f"Another writer has taken over {self.folder}. Run this job again.")
 
-    def _has(self, name: object) -> bool:
-        return filesystem.exists(self.spark, f"{self.folder}/{name}")
+    def _has_expired(self, file: str) -> bool:
+        return filesystem.exists(self.spark, f"{file}.expired")
 
-    def _last_turn(self) -> int:
-        """Turns have no gaps, so the last is found by doubling and halving, without a listing."""
-        bound = 1
-        while self._has(bound):
-            bound *= 2
-        return bisect_left(range(1, bound), True, key=lambda turn: not self._has(turn))
-
-    def _await_turn(self) -> int:
+    def _await_turn(self) -> str:
         last_sign, began = None, time.monotonic()
         while True:
-            turn, now = self._last_turn(), time.monotonic()
-            sign = turn, filesystem.modified_at(self.spark, f"{self.folder}/{turn}.alive")
-            if sign != last_sign:
-                last_sign, silent_since = sign, now
-            is_over = not turn or self._has(f"{turn}.done") or now - silent_since > self.seconds
-            if is_over and filesystem.create_new(self.spark, f"{self.folder}/{turn + 1}"):
-                return turn + 1
+            file = next(filterfalse(self._has_expired, (f"{self.folder}/{n}" for n in count(1))))
+            if filesystem.create_new(self.spark, file) and not self._has_expired(file):
+                return file
+            renewed_at, now = filesystem.modified_at(self.spark, file), time.monotonic()
+            if renewed_at is None or (file, renewed_at) != last_sign:
+                last_sign, silent_since = (file, renewed_at), now
+            elif now - silent_since > self.seconds:
+                filesystem.create_new(self.spark, f"{file}.expired")
             time.sleep(min(_SHORTEST_PAUSE + (now - began) / 50, _LONGEST_PAUSE))
 
     def _keep_renewing(self) -> None:
         while not self._ended.wait(self.seconds / _RENEWALS_PER_TERM):
-            filesystem.touch(self.spark, f"{self.folder}/{self._turn}.alive")
+            filesystem.touch(self.spark, self._file)
