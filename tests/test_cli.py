@@ -9,7 +9,15 @@ from courseloom.cli import main
 from courseloom.registry import JOBS
 from courseloom.schema import TABLE_NAMES
 from courseloom.sources.store import ParquetStore
-from tests.builders import TWO_PROGRAMMES, catalog, course, programme, semester, sorted_rows
+from tests.builders import (
+    TWO_PROGRAMMES,
+    catalog,
+    course,
+    documents,
+    programme,
+    semester,
+    sorted_rows,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -63,6 +71,20 @@ def test_corrections_and_upkeep_change_the_named_store(spark, loaded_store, tmp_
     assert sizes == [2, 4, 5]
 
 
+def test_a_rejected_file_is_explained_and_a_lecturer_erased(spark, loaded_store, tmp_path, capsys):
+    root = str(shutil.copytree(loaded_store.root, tmp_path / "store"))
+    # The file is deliberately cut off.
+    (tmp_path / "all.json").write_text('{"a": {"b": 1, "c": "d')
+    main(["load-large", "--file", f"{tmp_path}/all.json", "--year", "2024", "--store", root])
+    main(["rejected", "--quarantine", f"{root}/quarantine"])
+    assert "The text ends inside this string." in capsys.readouterr().out
+
+    documents(spark, TWO_PROGRAMMES).write.parquet(f"{tmp_path}/old")
+    main(["erase", "7", "--store", root, "--archive", f"{tmp_path}/old", "--to", f"{tmp_path}/new"])
+    assert "|erased " in capsys.readouterr().out
+    assert sorted_rows(ParquetStore(spark, root).read("staff"), "staff_id") == [(8,)]
+
+
 def test_run_passes_parameters_and_writes_the_result(spark, sample_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["run", "top_exchange_courses", sample_dir, "top=1", "--output", output])
