@@ -5,6 +5,9 @@ filter (Putze, Sanders and Singler, 2007) that is itself a table. A key's hash c
 eight words, and one bit in each word. A block names the file that its keys are in, so probing is a
 join that yields the few files that may hold a delivered key. Only those are read and compared
 exactly. The filter has a row for 8 to 16 keys, and fewer than one absent key in 10,000 passes it.
+
+Segments of like size are merged, so the filters to probe grow with the logarithm of the table and
+not with the number of deliveries. The merged ones stay on disk for readers that are under way.
 """
 
 from collections.abc import Sequence
@@ -32,25 +35,39 @@ def _with_bits(hashed: DataFrame, shift: Column) -> DataFrame:
     return shifted.withColumns({"block": F.expr("shiftright(hash, shift)"), **bits})
 
 
+def _rows_beside(filter_path: str) -> str:
+    return f"{filter_path.rpartition('/')[0]}/rows"
+
+
+def _oldest_covered(filter_path: str) -> str:
+    """The name of the first segment whose rows are in this filter's segment."""
+    return filter_path.split("-")[-2]
+
+
 class FilteredTable:
     """The table in a ``folder``, with filters of its ``keys``, in which null matches null.
 
     The first append fixes the columns and their types. A segment is seen whole or not at all, and
-    writers take turns.
+    writers take turns. The newest segments become one when ``segments_per_merge`` are of like size.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], rows_per_file: int = 2**20
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        rows_per_file: int = 2**20,
+        segments_per_merge: int = 8,
     ):
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.rows_per_file = rows_per_file
+        self.segments_per_merge = segments_per_merge
 
     def read(self) -> DataFrame:
         """All rows. The table must have been appended to, if only with none."""
-        segments = [path.rpartition("/")[0] for path in self._filters()]
-        return self.spark.read.parquet(*[f"{segment}/rows" for segment in segments])
+        return self.spark.read.parquet(*map(_rows_beside, self._filters()))
 
     def candidates(self, batch: DataFrame) -> DataFrame:
         """The stored rows of the files that may hold a key of the batch.
@@ -75,15 +92,31 @@ class FilteredTable:
     def append_if_absent(self, batch: DataFrame) -> int:
         """Append the :meth:`absent` rows and return their number. Stored rows never change."""
         spark = self.spark
-        with Lease(spark, f"{self.folder}/_lease"), filesystem.scratch_scope(spark, "batch"):
+        with Lease(spark, f"{self.folder}/_lease") as lease, filesystem.scratch_scope(spark, "new"):
             absent = self.absent(materialize(batch, "delivered"))
             rows, seen = materialize_observed(absent, "absent", size=F.count("*"))
             if seen["size"] or not self._filters():
-                self._add_segment(rows, seen["size"])
+                self._add_segment(rows, seen["size"], lease)
+                self._merge_newest(lease)
         return seen["size"]
 
-    def _add_segment(self, rows: DataFrame, size: int) -> None:
+    def _merge_newest(self, lease: Lease) -> None:
+        """A segment is rewritten only with newer ones that have at least half its bytes."""
+        alike, newer_bytes = [], 0
+        for path in reversed(self._filters()):
+            own_bytes = filesystem.total_bytes(self.spark, _rows_beside(path))
+            if alike and own_bytes > 2 * newer_bytes:
+                break
+            alike.append(path)
+            newer_bytes += own_bytes
+        if len(alike) >= max(self.segments_per_merge, 2):
+            rows = self.spark.read.parquet(*map(_rows_beside, alike))
+            self._add_segment(rows, rows.count(), lease, _oldest_covered(alike[-1]))
+
+    def _add_segment(self, rows: DataFrame, size: int, lease: Lease, oldest: str = "") -> None:
+        """Write a segment. It takes the place of all from the ``oldest`` on, if one is named."""
         segment = filesystem.next_version(self.spark, self.folder)
+        oldest = oldest or segment.rpartition("/")[2]
         # A key with very many rows goes on over several files, each of which gets its block.
         order = self._hash(), F.xxhash64("_metadata.file_path", "_metadata.row_index")
         placed = rows.select(F.struct(*order).alias("place"), F.struct("*").alias("row"))
@@ -95,7 +128,8 @@ class FilteredTable:
         hashed = self.spark.read.parquet(f"{segment}/rows").select(file, self._hash())
         by_block = _with_bits(hashed, F.lit(shift)).groupBy("shift", "block", "file")
         writer = by_block.agg(*[F.bit_or(word).alias(word) for word in _WORDS]).write
-        writer.options(**filesystem.MARK_COMPLETION).parquet(f"{segment}/filter-{shift}")
+        lease.confirm()
+        writer.options(**filesystem.MARK_COMPLETION).parquet(f"{segment}/filter-{oldest}-{shift}")
 
     def _hash(self) -> Column:
         return F.shiftrightunsigned(F.xxhash64(*self.keys), 64 - _HASH_BITS).alias("hash")
@@ -104,7 +138,11 @@ class FilteredTable:
         """The batch in the table's types, since equal numbers of other types hash differently."""
         if not (filters := self._filters()):
             return batch
-        return batch.to(self.spark.read.parquet(f"{filters[0].rpartition('/')[0]}/rows").schema)
+        return batch.to(self.spark.read.parquet(_rows_beside(filters[0])).schema)
 
     def _filters(self) -> list[str]:
-        return filesystem.all_completed(self.spark, f"{self.folder}/v*/filter-*")
+        """The filters of the segments that no later one has replaced, oldest first."""
+        live: list[str] = []
+        for path in filesystem.all_completed(self.spark, f"{self.folder}/v*/filter-*"):
+            live = [old for old in live if _oldest_covered(old) < _oldest_covered(path)] + [path]
+        return live

@@ -4,24 +4,33 @@ Hours, holders and placements are the largest tables, and nearly every question
 offering. Bucketed by its id alone, an offering that stands in every semester would fill one bucket
 and so one task. Its links are therefore dealt into *shares*, the offering has a row for each share,
 and the buckets go by id and share.
+
+Each later load adds an *edition*, a partition of every table, and moves no stored row. An offering
+that has grown hot just gains rows for more shares. An edition ends by noting its links and shares
+per offering, and only then do readers see it.
 """
 
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courseloom.operators.joins import new_keys
 from courseloom.operators.multisets import union_all
 from courseloom.schema import TABLES, children_of
-from courseloom.sources.catalog import Catalog
-from courseloom.sources.filesystem import make_folder
-from courseloom.sources.session_tables import create_database
-from courseloom.workspace import background, materialize_observed
+from courseloom.sources import filesystem
+from courseloom.sources.catalog import Catalog, as_table, no_rows
+from courseloom.sources.lease import Lease
+from courseloom.sources.session_tables import create_database, sql_literal
+from courseloom.workspace import background, materialize, materialize_observed
 
 LINKS = tuple(children_of("course_year"))
 
+_NAMES = ("course_year", *LINKS)
 _ID = "course_year_id"
 _KEY = [_ID, "share"]
+_SIZES_DDL = f"{_ID} bigint, links bigint, shares int"
 _SHARES_PER_BUCKET = 8
 _ROWS_PER_BUCKET = 5_000_000
 
@@ -29,7 +38,7 @@ _ROWS_PER_BUCKET = 5_000_000
 class OfferingBuckets:
     """Bucketed copies of four tables, in a ``database`` of the session's catalog.
 
-    They are for reading, and do not follow later loads. Use a database apart from other tables.
+    Use a database apart from other tables. Writers take turns.
     """
 
     def __init__(self, spark: SparkSession, database: str):
@@ -38,43 +47,120 @@ class OfferingBuckets:
 
     def write(self, catalog: Catalog, root: str, buckets: int | None = None) -> "OfferingBuckets":
         """Copy the tables into a new folder. This is the one time that they are shuffled."""
-        links = union_all(catalog.read(name).select(_ID) for name in LINKS)
-        sizes, seen = materialize_observed(links.groupBy(_ID).count(), "sizes", all=F.sum("count"))
-        total, root = seen["all"] or 0, unquote(make_folder(self.spark, root))
-        cores = self.spark.sparkContext.defaultParallelism
-        buckets = buckets or max(cores, total // _ROWS_PER_BUCKET)
-
-        # No more offerings than there are shares in all can have more links than fit in one.
-        shares = F.ceil(F.col("count") / (total // (buckets * _SHARES_PER_BUCKET) + 1))
-        hot = F.broadcast(sizes.select(_ID, shares.cast("int").alias("shares")).where("shares > 1"))
-        own = F.coalesce("shares", F.lit(1))
-        share_of = {name: F.pmod(F.hash(*TABLES[name].primary_key), own) for name in LINKS}
-        share_of["course_year"] = F.explode(F.sequence(F.lit(0), own - 1))
-
-        def save(name: str) -> None:
-            dealt = catalog.read(name).join(hot, _ID, "left").withColumn("share", share_of[name])
-            writer = dealt.drop("shares").repartition(buckets, *_KEY).write
-            writer = writer.bucketBy(buckets, *_KEY).sortBy(*_KEY)
-            writer.saveAsTable(self._name(name), "parquet", path=f"{root}/{name}")
-
-        create_database(self.spark, self.database, root)
-        with background(self.spark) as start:
-            for name in share_of:
-                start(save, name)
+        if buckets is None:
+            links = union_all(catalog.read(name).select(_ID) for name in LINKS).count()
+            buckets = max(self.spark.sparkContext.defaultParallelism, links // _ROWS_PER_BUCKET)
+        filesystem.make_folder(self.spark, f"{root}/buckets-{buckets}")
+        return self.attach(root).extend({name: catalog.read(name) for name in _NAMES})
+
+    def attach(self, root: str) -> "OfferingBuckets":
+        """Make the tables that any application has written to the folder known to this one."""
+        layouts = filesystem.glob(self.spark, f"{root}/buckets-*")
+        if len(layouts) != 1:
+            raise FileNotFoundError(f"Expected one set of buckets in {root}, found {len(layouts)}.")
+        self._folder, self._buckets = layouts[0], int(layouts[0].rpartition("-")[2])
+        create_database(self.spark, self.database, self._folder)
+        for name in _NAMES:
+            folder = unquote(filesystem.make_folder(self.spark, f"{self._folder}/{name}"))
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._name(name)} "
+                f"({TABLES[name].ddl}, share int, edition string) USING parquet "
+                f"PARTITIONED BY (edition) CLUSTERED BY ({_ID}, share) SORTED BY ({_ID}, share) "
+                f"INTO {self._buckets} BUCKETS LOCATION {sql_literal(folder)}"
+            )
+            self.spark.catalog.recoverPartitions(self._name(name))
+        return self
+
+    def extend(self, new_rows: Mapping[str, DataFrame]) -> "OfferingBuckets":
+        """Add the rows that a load has added, by table, all or none. Other tables are ignored."""
+        with Lease(self.spark, f"{self._folder}/_lease") as lease:
+            self._add_edition(new_rows, lease)
+        return self
+
+    def catch_up(self, catalog: Catalog, *years: int) -> "OfferingBuckets":
+        """Add what the buckets lack of those years, or of all. Repeating this adds nothing.
+
+        It serves where a load's own list of new rows is lost, at the price of shuffling the keys.
+        Rows that were changed or removed are not followed.
+        """
+
+        def lacking(name: str) -> DataFrame:
+            rows = catalog.read_for_years(name, *years) if years else catalog.read(name)
+            return new_keys(rows, self._table(name), TABLES[name].primary_key)
+
+        with Lease(self.spark, f"{self._folder}/_lease") as lease:
+            self.attach(self._folder.rpartition("/")[0])
+            with filesystem.scratch_scope(self.spark, "lacking"):
+                self._add_edition({n: materialize(lacking(n), n) for n in _NAMES}, lease)
         return self
 
     def with_offerings(self, name: str) -> DataFrame:
         """Each row of one of the ``LINKS`` with its offering's columns, null if ``is_orphan``."""
-        offerings = self._table("course_year").withColumn("is_orphan", F.lit(False))
-        joined = self._table(name).join(offerings, _KEY, "left")
+        editions = self._editions()
+        offerings = self._table("course_year", editions).withColumn("is_orphan", F.lit(False))
+        joined = self._table(name, editions).join(offerings, _KEY, "left")
         return joined.drop("share").fillna(True, ["is_orphan"])
 
     def orphans(self, name: str) -> DataFrame:
         """The rows of one of the ``LINKS`` whose offering is missing."""
         return self._table(name).join(self._table("course_year"), _KEY, "anti").drop("share")
 
-    def _table(self, name: str) -> DataFrame:
-        return self.spark.table(self._name(name))
+    def _add_edition(self, new_rows: Mapping[str, DataFrame], lease: Lease) -> None:
+        spark = self.spark
+        new = {name: as_table(new_rows.get(name, no_rows(spark, name)), name) for name in _NAMES}
+        edition = filesystem.next_version(spark, f"{self._folder}/editions")
+        filesystem.make_folder(spark, edition)
+
+        def save(name: str, dealt: DataFrame) -> None:
+            rows = dealt.select(*TABLES[name].columns, "share", F.lit(edition.rpartition("/")[2]))
+            rows.repartition(self._buckets, *_KEY).write.insertInto(self._name(name))
+
+        with filesystem.scratch_scope(spark, "edition"):
+            sizes = self._sizes(new)
+            # No more offerings than there are shares in all can have more links than fit in one.
+            hot = F.broadcast(sizes.where("shares > 1").select(_ID, "shares"))
+            with background(spark) as start:
+                start(save, "course_year", self._offering_shares(new["course_year"], sizes))
+                for name in LINKS:
+                    own = F.pmod(F.hash(*TABLES[name].primary_key), F.coalesce("shares", F.lit(1)))
+                    start(save, name, new[name].join(hot, _ID, "left").withColumn("share", own))
+            lease.confirm()
+            sizes.write.options(**filesystem.MARK_COMPLETION).parquet(f"{edition}/sizes")
+
+    def _sizes(self, new: Mapping[str, DataFrame]) -> DataFrame:
+        """Per offering that is named: its new ``links``, its ``shares``, and those it ``had``."""
+        named = union_all(new[n].select(_ID, F.lit(int(n in LINKS)).alias("links")) for n in _NAMES)
+        counted = named.groupBy(_ID).agg(F.sum("links").alias("links"))
+        counted, seen = materialize_observed(counted, "counted", links=F.sum("links"))
+        noted = self.spark.read.schema(_SIZES_DDL).parquet(*self._editions())
+        total = (seen["links"] or 0) + (noted.agg(F.sum("links")).first()[0] or 0)
+
+        before = noted.join(counted, _ID, "semi").groupBy(_ID)
+        before = before.agg(F.sum("links").alias("stored"), F.max("shares").alias("had"))
+        per_share = total // (self._buckets * _SHARES_PER_BUCKET) + 1
+        shares = F.ceil((F.col("links") + F.zeroifnull("stored")) / per_share).cast("int")
+        sizes = counted.join(before, _ID, "left").select(
+            _ID, "links", shares.alias("shares"), F.greatest("had", F.lit(1)).alias("had")
+        )
+        return materialize(sizes, "sizes")
+
+    def _offering_shares(self, offerings: DataFrame, sizes: DataFrame) -> DataFrame:
+        """A row for each share of a new offering, and for each that a stored one has gained."""
+        split = sizes.select(_ID, F.greatest("shares", "had").alias("shares")).where("shares > 1")
+        every = F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1)
+        new = offerings.join(split, _ID, "left").withColumn("share", F.explode(every))
+
+        stored = self._table("course_year").where("share = 0").drop("share")
+        grown = stored.join(F.broadcast(sizes.where("shares > had")), _ID)
+        gained = grown.withColumn("share", F.explode(F.sequence("had", F.col("shares") - 1)))
+        return new.union(gained.select(new.columns))
+
+    def _editions(self) -> list[str]:
+        return filesystem.all_completed(self.spark, f"{self._folder}/editions/v*/sizes")
+
+    def _table(self, name: str, editions: list[str] | None = None) -> DataFrame:
+        complete = F.col("edition").isin([p.split("/")[-2] for p in editions or self._editions()])
+        return self.spark.table(self._name(name)).where(complete).drop("edition")
 
     def _name(self, name: str) -> str:
         return f"`{self.database}`.{name}"

@@ -12,13 +12,14 @@ from courseloom.sources.store import FolderStore, filed, filed_under_years, with
 from courseloom.workspace import background
 
 
-def _literal(text: str) -> str:
+def sql_literal(text: str) -> str:
+    """The text in quotes, for the statements that take no bound parameters."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_database(spark: SparkSession, database: str, folder: str) -> None:
     """Make the database known to the session's catalog, unless it is."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(folder)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_literal(folder)}")
 
 
 class SessionTables(FolderStore):
@@ -43,7 +44,7 @@ class SessionTables(FolderStore):
             filesystem.make_folder(self.spark, folder := f"{root}/{name}")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._name(name)} ({columns}) USING parquet "
-                f"{partitions} LOCATION {_literal(folder)}"
+                f"{partitions} LOCATION {sql_literal(folder)}"
             )
             # Another application may have written since this one last looked.
             self.spark.catalog.refreshTable(self._name(name))

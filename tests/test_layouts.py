@@ -4,6 +4,7 @@ import re
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from courseloom.operators.joins import absent_from
@@ -13,6 +14,7 @@ from courseloom.plans.loading.loader import load_documents
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.schema import TABLE_NAMES, TABLES
 from courseloom.sources.filtered_table import FilteredTable
+from courseloom.sources.lease import Lease, LeaseLost
 from courseloom.sources.offering_buckets import OfferingBuckets
 from courseloom.sources.session_tables import SessionTables
 from tests.builders import (
@@ -44,6 +46,22 @@ def test_a_small_delivery_reads_a_small_share_of_the_stored_keys(spark, tmp_path
     assert sorted_rows(register.read().where("note != 'old'")) == wanted
 
 
+def test_small_segments_are_merged_and_a_large_one_stays_in_place(spark, tmp_path):
+    register = FilteredTable(spark, str(tmp_path), ["id"], segments_per_merge=2)
+    register.append_if_absent(spark.range(50_000))
+    for new in -1, -2, -3:
+        batch = table(spark, "id bigint", [(7,), (-1,), (new,), (None,), (None,)])
+        assert register.append_if_absent(batch) == (4 if new == -1 else 1)
+
+    added = sorted_rows(register.read().where("id < 0 OR id IS NULL"))
+    assert added == [(None,), (None,), (-3,), (-2,), (-1,), (-1,)]
+    assert {file.split("/")[-3] for file in register.read().inputFiles()} == {"v000001", "v000006"}
+
+    # Without its completion mark, the merge is one that was interrupted.
+    next(tmp_path.glob("v000006/filter-*/_SUCCESS")).unlink()
+    assert sorted_rows(register.read().where("id < 0 OR id IS NULL")) == added
+
+
 def test_catalog_tables_are_loaded_pruned_by_year_and_found_again(
     spark, loaded_store, tmp_path, plan_of
 ):
@@ -84,6 +102,36 @@ def test_bucketed_joins_need_no_exchange_and_a_hot_offering_fills_no_task(
     assert max(count for _, count in per_task) < len(links) / 8
 
 
+def test_buckets_follow_loads_in_which_offerings_grow_hot_or_arrive_late(
+    spark, settings, tmp_path, plan_of, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    links = [(n % 500 if n % 3 else 495, n, True) for n in range(1_500)]
+    offerings = [(n, -n, 2023, 0) for n in range(500)]
+    stored = Tables(spark, course_year=offerings[:490], semester_course=links)
+    buckets = OfferingBuckets(spark, "followed").write(stored, f"{tmp_path}/a b", buckets=16)
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+
+    def lose(_):
+        raise LeaseLost
+
+    later = [(n % 500 if n % 2 else 7, n, False) for n in range(1_500, 9_000)]
+    with monkeypatch.context() as patch, pytest.raises(LeaseLost):
+        patch.setattr(Lease, "confirm", lose)
+        buckets.extend({"semester_course": table(spark, TABLES["semester_course"].ddl, later)})
+    assert buckets.with_offerings("semester_course").count() == len(links)
+
+    loaded = Tables(spark, course_year=offerings, semester_course=links + later)
+    OfferingBuckets(spark, "attached").attach(f"{tmp_path}/a b").catch_up(loaded)
+    joined = buckets.catch_up(loaded, 2023).with_offerings("semester_course")
+    assert "Exchange" not in plan_of(joined)
+    wanted = [(n, -offering, False) for offering, n, _ in links + later]
+    assert sorted_rows(joined, "semester_year_id", "course_id", "is_orphan") == wanted
+    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in per_task) < len(wanted) / 6
+    assert {path: path.stat().st_mtime_ns for path in written} == written
+
+
 def test_an_acronym_is_found_without_reading_any_other_row_group(spark, tmp_path):
     acronyms = ["PD-I" if n % 50 == 7 else f"A{n}" for n in range(200)]
     contents = [catalog(*[programme(n, acronym=name)] * 2) for n, name in enumerate(acronyms)]
