@@ -11,7 +11,7 @@ from courseloom.schema import TABLE_NAMES
 from courseloom.sources.snapshot import DOCUMENTS_DDL, TIMINGS_DDL
 from courseloom.sources.store import ParquetStore, row_counts
 from courseloom.streaming import documents as streams
-from courseloom.streaming import jobs, timings
+from courseloom.streaming import inbox, jobs, timings
 from courseloom.streaming.inbox import drain, read_inbox
 from courseloom.streaming.keyed_table import KeyedTable
 from tests.builders import (
@@ -127,6 +127,19 @@ def test_copies_are_remembered_across_restarts(spark, harness):
     ]
 
 
+def test_a_backlog_passes_in_bounded_batches_also_without_a_broadcast(spark, harness, monkeypatch):
+    monkeypatch.setattr(inbox, "_FILES_PER_BATCH", 2)
+    monkeypatch.setattr(streams, "_BROADCAST_LOCATORS", 1)
+    for number in range(3):
+        backlog = documents(spark, "again", str(number), first_seq=2 * number)
+        backlog.coalesce(1).write.mode("append").parquet(harness.inbox)
+    writer = streams.drop_redeliveries(harness.stream(DOCUMENTS_DDL), harness.output)
+    drain(writer, str(harness.progress))
+    written = spark.read.parquet(harness.output)
+    assert sorted_rows(written, "doc") == [("0",), ("1",), ("2",), ("again",)]
+    assert sorted_rows(written.groupBy("batch").count()) == [(0, 3), (1, 1)]
+
+
 def test_one_real_copy_of_every_text_is_passed(spark, odd_dir):
     copies = {tuple(row.values()) for row in expected(odd_dir, "document_digests").to_pylist()}
     passed = sorted_rows(jobs.stream_drop_redeliveries(spark, odd_dir))
