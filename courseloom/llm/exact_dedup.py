@@ -7,6 +7,9 @@ hit, both texts are fetched by their locators and compared byte for byte.
 
 Copies are aggregated before they are shuffled to their state, so a text with very many copies
 sends one row per task. Every step can be replayed after a failure.
+
+The records of sixteen batches are folded into one, sixteen of those into one again, and so on. So
+the history of a million batches is read from a few dozen folders, and was rewritten four times.
 """
 
 import re
@@ -37,6 +40,8 @@ _NAMED_FILES = 10_000
 # A ledger entry takes at most about this share of the document that it stands for.
 _LEDGER_SHARE = 16
 
+_RECORDS_PER_FOLD = 16
+
 
 def _locator(metadata: Column | None = None) -> Column:
     metadata = F.col("_metadata") if metadata is None else metadata
@@ -93,7 +98,7 @@ class ExactDeduplicator:
             F.count("*").alias("copies"),
         )
         changes = arrivals.drop("seen_at").unionByName(state, allowMissingColumns=True)
-        writer = changes.writeStream.outputMode("update").foreachBatch(self._record_batch)
+        writer = changes.writeStream.outputMode("update").foreachBatch(self._finish_batch)
         drain(writer, f"{self.folder}/state")
 
     def decisions(self) -> DataFrame:
@@ -102,13 +107,8 @@ class ExactDeduplicator:
         Of equal texts exactly one row is kept: that with the smallest id, however late it came. A
         null id comes last, and among repeated rows the first in the files is kept.
         """
-        changes = self._recorded("changes", _CHANGES_DDL)
-        arrivals = changes.where("document IS NOT NULL").select("digest", "document")
-        latest = F.max(F.struct("copies", "keeper"))
-        state = summarize_for_join(changes.where("copies > 0"), ["digest"], group=latest)
+        arrivals, state, collisions = self._recorded(self._history())
         decided = arrivals.join(state, "digest")
-
-        collisions = self._recorded("collisions", _COLLISIONS_DDL)
         if not collisions.isEmpty():
             decided = self._part_collisions(decided, collisions)
         return decided.select(
@@ -127,13 +127,32 @@ class ExactDeduplicator:
         rows = documents.select(locator, F.struct("*").alias("row"))
         return rows.join(self.decisions().where("kept"), "locator", "semi").select("row.*")
 
+    def _finish_batch(self, batch: DataFrame, number: int) -> None:
+        """Record the batch, and fold every span of batches that ends with it."""
+        self._record_batch(batch, number)
+        span = _RECORDS_PER_FOLD
+        while (number + 1) % span == 0:
+            if not self._record_of(number + 1 - span, span):
+                self._fold(number + 1 - span, span)
+            span *= _RECORDS_PER_FOLD
+
+    def _fold(self, first: int, span: int) -> None:
+        """Write one record for so many batches, with only the last state of each digest."""
+        step = span // _RECORDS_PER_FOLD
+        parts = [self._record_of(start, step) for start in range(first, first + span, step)]
+        arrivals, state, collisions = self._recorded(parts)
+        changes = arrivals.unionByName(state.select("digest", "group.*"), allowMissingColumns=True)
+        attempt = self._attempt(first, span, uuid.uuid4().hex)
+        changes.write.parquet(f"{attempt}/changes")
+        collisions.write.options(**filesystem.MARK_COMPLETION).parquet(f"{attempt}/collisions")
+
     def _record_batch(self, batch: DataFrame, number: int) -> None:
         """Save a batch's arrivals and state updates, then the hits that fail the byte check."""
-        if self._completed(f"{number}-*"):
+        if self._record_of(number, 1):
             # A replayed batch has been recorded, but must run again for its state to be committed.
             batch.write.format("noop").mode("append").save()
             return
-        attempt = f"{self.folder}/batches/{number}-{uuid.uuid4().hex}"
+        attempt = self._attempt(number, 1, uuid.uuid4().hex)
         batch.write.parquet(f"{attempt}/changes")
         changes = self.spark.read.schema(batch.schema).parquet(f"{attempt}/changes")
         arrivals = changes.where("document IS NOT NULL").select("digest", "document")
@@ -172,15 +191,34 @@ class ExactDeduplicator:
         found = union_all(fetch(*group) for group in _bounded_groups(wanted))
         return found.select("locator", single_spaced().alias("text"))
 
-    def _completed(self, pattern: str) -> list[str]:
-        """The folders of the attempts that recorded their batch in full: one for each batch."""
-        marker = "/collisions/_SUCCESS"
-        found = filesystem.glob(self.spark, f"{self.folder}/batches/{pattern}{marker}")
-        return [path.removesuffix(marker) for path in found]
+    def _attempt(self, first: int, span: int, name: str) -> str:
+        return f"{self.folder}/records/{span}/{first}/{name}"
 
-    def _recorded(self, table: str, ddl: str) -> DataFrame:
-        paths = [f"{attempt}/{table}" for attempt in self._completed("*")]
-        return self.spark.read.schema(ddl).parquet(*paths)
+    def _record_of(self, first: int, span: int) -> str | None:
+        """The folder of the attempt that recorded so many batches in full, if one has."""
+        found = filesystem.last_completed(self.spark, self._attempt(first, span, "*/collisions"))
+        return found and found.removesuffix("/collisions")
+
+    def _history(self) -> list[str]:
+        """The fewest records that hold every batch once."""
+        folders = filesystem.glob(self.spark, f"{self.folder}/records/*")
+        records, first = [], 0
+        for span in sorted((int(path.rpartition("/")[2]) for path in folders), reverse=True):
+            while record := self._record_of(first, span):
+                records.append(record)
+                first += span
+        return records
+
+    def _recorded(self, records: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The records' arrivals, each digest's latest state as its ``group``, and collisions."""
+
+        def read(table: str, ddl: str) -> DataFrame:
+            return self.spark.read.schema(ddl).parquet(*[f"{path}/{table}" for path in records])
+
+        changes, latest = read("changes", _CHANGES_DDL), F.max(F.struct("copies", "keeper"))
+        arrivals = changes.where("document IS NOT NULL").select("digest", "document")
+        state = summarize_for_join(changes.where("copies > 0"), ["digest"], group=latest)
+        return arrivals, state, read("collisions", _COLLISIONS_DDL)
 
     @staticmethod
     def _part_collisions(decided: DataFrame, collisions: DataFrame) -> DataFrame:

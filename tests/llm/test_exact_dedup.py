@@ -91,3 +91,18 @@ def test_hits_beyond_both_bounds_are_fetched_with_no_shuffle(spark, tmp_path, mo
     fetched.explain()
     assert not re.search(r"\bExchange", capsys.readouterr().out)
     assert sorted_rows(fetched, "text") == [(str(n),) for n in range(0, 100, 10)]
+
+
+def test_a_folded_history_decides_alike_from_fewer_records(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_RECORDS_PER_FOLD", 2)
+    for first in range(160, -1, -40):
+        decided = deliver([(n, str(n % 50)) for n in range(first, first + 40)], digest_bytes=1)
+    assert decided == [(n, n % 50, 4, n < 50) for n in range(200)]
+
+    deduplicator = ExactDeduplicator(spark, f"{tmp_path}/the source", f"{tmp_path}/work", 1)
+    files = " ".join(deduplicator.decisions().inputFiles())
+    assert set(re.findall(r"/records/(\d+/\d+)/", files)) == {"4/0", "1/4"}
+
+    # Without its completion mark, the fold is one that was interrupted.
+    next((tmp_path / "work/records/4/0").glob("*/collisions/_SUCCESS")).unlink()
+    assert sorted_rows(deduplicator.decisions().drop("digest", "locator")) == decided
