@@ -25,6 +25,11 @@ _BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_ROW = 160
 
 
+def _line_hash(line: Column) -> Column:
+    """128 bits, from two seeds. With 64, two of some billion distinct lines would collide."""
+    return F.struct(F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low"))
+
+
 def _stretch(values: str, left: Column, right: Column) -> Column:
     """The seed's value with those of so many lines to its left and right."""
     return F.slice(values, F.col("at") - left + 1, left + right + 1)
@@ -69,7 +74,7 @@ class _Winnowing:
         reach = self.min_lines - 1
 
         def describe(line: Column, number: Column) -> Column:
-            hashed, size = F.xxhash64(line).alias("hash"), F.length(line).alias("size")
+            hashed, size = _line_hash(line).alias("hash"), F.length(line).alias("size")
             return F.struct(number.alias("number"), hashed, size)
 
         def neighbourhood(line: Column, index: Column) -> Column:
@@ -146,7 +151,7 @@ def remove_repeated_lines(
 
     A run of lines is deleted if it has at least ``min_lines`` lines or ``min_chars`` characters
     and also starts earlier, in the same document or in one with a smaller id. So the first copy of
-    a line always stays. Lines are compared without their outer blanks, by a 64-bit hash. Blank
+    a line always stays. Lines are compared without their outer blanks, by a 128-bit hash. Blank
     lines do not count, and go only from inside a deleted run.
 
     A null text is one empty line, and a document that loses every line stays, with an empty text.

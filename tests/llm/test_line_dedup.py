@@ -3,6 +3,7 @@
 import random
 
 import pytest
+import xxhash
 
 from courseloom.llm import line_dedup
 from courseloom.llm.line_dedup import remove_repeated_lines
@@ -54,3 +55,11 @@ def test_very_long_texts_and_no_texts(spark):
     found = remove_repeated_lines(corpus(spark, enumerate(texts)))
     assert sorted_rows(found, "doc_id", "text") == [(0, counting), (1, ""), (2, "again\n")]
     assert remove_repeated_lines(corpus(spark, [])).collect() == []
+
+
+def test_lines_that_share_a_64_bit_hash_both_stay(spark):
+    # The second line is made up for the test, so that it collides with the first.
+    texts = ["an ordinary line", "001591477h0zbCiN", "an ordinary line"]
+    assert len({xxhash.xxh64(text.encode(), seed=42).digest() for text in texts}) == 1
+    found = remove_repeated_lines(corpus(spark, enumerate(texts)), min_chars=16)
+    assert sorted_rows(found, "doc_id", "text") == [(0, texts[0]), (1, texts[1]), (2, "")]
