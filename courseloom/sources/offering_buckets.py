@@ -10,7 +10,8 @@ that has grown hot just gains rows for more shares. An edition ends by noting it
 per offering, and only then do readers see it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ _NAMES = ("course_year", *LINKS)
 _ID = "course_year_id"
 _KEY = [_ID, "share"]
 _SIZES_DDL = f"{_ID} bigint, links bigint, shares int"
+_FOLDER_PROPERTY = "courseloom.folder"
 _SHARES_PER_BUCKET = 8
 _ROWS_PER_BUCKET = 5_000_000
 
@@ -38,7 +40,8 @@ _ROWS_PER_BUCKET = 5_000_000
 class OfferingBuckets:
     """Bucketed copies of four tables, in a ``database`` of the session's catalog.
 
-    Use a database apart from other tables. Writers take turns.
+    Use a database apart from other tables, and begin with :meth:`write` or :meth:`attach`. Writers
+    take turns. A reader sees what another application has added when it attaches again.
     """
 
     def __init__(self, spark: SparkSession, database: str):
@@ -47,6 +50,8 @@ class OfferingBuckets:
 
     def write(self, catalog: Catalog, root: str, buckets: int | None = None) -> "OfferingBuckets":
         """Copy the tables into a new folder. This is the one time that they are shuffled."""
+        if filesystem.all_completed(self.spark, f"{root}/buckets-*/editions/v*/sizes"):
+            raise FileExistsError(f"There are buckets in {root} already. Attach and extend them.")
         if buckets is None:
             links = union_all(catalog.read(name).select(_ID) for name in LINKS).count()
             buckets = max(self.spark.sparkContext.defaultParallelism, links // _ROWS_PER_BUCKET)
@@ -66,14 +71,18 @@ class OfferingBuckets:
                 f"CREATE TABLE IF NOT EXISTS {self._name(name)} "
                 f"({TABLES[name].ddl}, share int, edition string) USING parquet "
                 f"PARTITIONED BY (edition) CLUSTERED BY ({_ID}, share) SORTED BY ({_ID}, share) "
-                f"INTO {self._buckets} BUCKETS LOCATION {sql_literal(folder)}"
+                f"INTO {self._buckets} BUCKETS LOCATION {sql_literal(folder)} "
+                f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {sql_literal(self._folder)})"
             )
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._name(name)}").collect())
+            if properties.get(_FOLDER_PROPERTY) != self._folder:
+                raise ValueError(f"The table {self._name(name)} does not belong to {root}.")
             self.spark.catalog.recoverPartitions(self._name(name))
         return self
 
     def extend(self, new_rows: Mapping[str, DataFrame]) -> "OfferingBuckets":
         """Add the rows that a load has added, by table, all or none. Other tables are ignored."""
-        with Lease(self.spark, f"{self._folder}/_lease") as lease:
+        with self._turn() as lease:
             self._add_edition(new_rows, lease)
         return self
 
@@ -88,10 +97,8 @@ class OfferingBuckets:
             rows = catalog.read_for_years(name, *years) if years else catalog.read(name)
             return new_keys(rows, self._table(name), TABLES[name].primary_key)
 
-        with Lease(self.spark, f"{self._folder}/_lease") as lease:
-            self.attach(self._folder.rpartition("/")[0])
-            with filesystem.scratch_scope(self.spark, "lacking"):
-                self._add_edition({n: materialize(lacking(n), n) for n in _NAMES}, lease)
+        with self._turn() as lease, filesystem.scratch_scope(self.spark, "lacking"):
+            self._add_edition({name: materialize(lacking(name), name) for name in _NAMES}, lease)
         return self
 
     def with_offerings(self, name: str) -> DataFrame:
@@ -105,6 +112,14 @@ class OfferingBuckets:
         """The rows of one of the ``LINKS`` whose offering is missing."""
         return self._table(name).join(self._table("course_year"), _KEY, "anti").drop("share")
 
+    @contextmanager
+    def _turn(self) -> Iterator[Lease]:
+        """Wait for the turn to write, and learn of the editions that others have added."""
+        with Lease(self.spark, f"{self._folder}/_lease") as lease:
+            for name in _NAMES:
+                self.spark.catalog.recoverPartitions(self._name(name))
+            yield lease
+
     def _add_edition(self, new_rows: Mapping[str, DataFrame], lease: Lease) -> None:
         spark = self.spark
         new = {name: as_table(new_rows.get(name, no_rows(spark, name)), name) for name in _NAMES}

@@ -101,6 +101,21 @@ def test_bucketed_joins_need_no_exchange_and_a_hot_offering_fills_no_task(
     per_task = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(count for _, count in per_task) < len(links) / 8
 
+    with pytest.raises(FileExistsError):
+        OfferingBuckets(spark, "other").write(stored, str(tmp_path), buckets=16)
+    with pytest.raises(ValueError, match="does not belong"):
+        OfferingBuckets(spark, "bucketed").write(stored, f"{tmp_path}/other", buckets=16)
+
+
+def test_links_find_the_offering_that_another_writer_has_added(spark, tmp_path):
+    first = OfferingBuckets(spark, "first_writer").write(Tables(spark), str(tmp_path), buckets=2)
+    links = [(1, n, True) for n in range(100)]
+    new = Tables(spark, course_year=[(1, 5, 2023, 0)], semester_course=links)
+    second = OfferingBuckets(spark, "second_writer").attach(str(tmp_path))
+    second.extend({"course_year": new.read("course_year")})
+    first.extend({"semester_course": new.read("semester_course")})
+    assert sorted_rows(first.with_offerings("semester_course"), "course_id") == [(5,)] * 100
+
 
 def test_buckets_follow_loads_in_which_offerings_grow_hot_or_arrive_late(
     spark, settings, tmp_path, plan_of, monkeypatch
