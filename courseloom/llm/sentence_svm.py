@@ -8,6 +8,7 @@ import numpy as np
 from courseloom.llm.sentences import GAP, as_text, spell
 from courseloom.llm.string_kernel import (
     REACH,
+    TAIL,
     TAPER,
     VIEWS,
     WIDTH,
@@ -46,8 +47,11 @@ class Scanner:
         return sum(by_view, np.zeros(len(symbols), np.float32))
 
     def worst(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The highest margin of each text, and the first window that has it."""
-        symbols, offsets = spell(texts, REACH)
+        """The highest margin of each text, and the first window that has it.
+
+        No window reaches into the next text, so neither depends on the order of the texts.
+        """
+        symbols, offsets = spell(texts, REACH + TAIL)
         sums = np.where(symbols, tapered_sums(self.evidence(symbols)), -np.inf)
         highest = np.maximum.reduceat(sums, offsets[:-1])
         places = np.flatnonzero(sums == highest.repeat(np.diff(offsets)))

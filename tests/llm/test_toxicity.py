@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courseloom.llm import jobs, toxicity
 from courseloom.llm.corpus import read_table
-from courseloom.llm.sentence_svm import BIAS, windows_at
+from courseloom.llm.sentence_svm import BIAS, Scanner, windows_at
 from courseloom.llm.sentences import spell, spelt_sentences
 from courseloom.llm.string_kernel import DECAY, REACH, VIEWS, Landmarks, Nystrom
 from tests.builders import rows_of, sorted_rows, table
@@ -101,6 +101,14 @@ def test_each_score_is_that_of_the_worst_of_all_windows(spark, larger_dir, model
     assert [score for _, score, _ in scored] == pytest.approx(wanted, abs=1e-5)
 
 
+def test_a_window_holds_nothing_of_the_neighbouring_texts():
+    scanner, texts = Scanner([{"idiot": 1.0} for _ in VIEWS]), ["well you idiot", "", "hi", "idiot"]
+    margins, windows = scanner.worst(texts)
+    for text, margin, window in zip(texts, margins, windows):
+        (own_margin,), (own_window,) = scanner.worst([text])
+        assert (margin, window.tolist()) == (own_margin, own_window.tolist())
+
+
 def test_sentences_are_spelt_in_letters_and_gaps_and_leave_nothing_out(spark):
     texts = table(spark, "text string", zip(["", "You I. d.iot! f o\nÉ 42", "x" * 50 + " ab" * 30]))
     assert rows_of(texts.select(spelt_sentences(F.col("text")))) == [
