@@ -1,19 +1,14 @@
 """Find benchmark questions and answers in documents, with one Aho-Corasick automaton.
 
-A *window* is 13 consecutive words of a benchmark text, or all of a shorter one. Windows overlap, so
-an automaton of them all would be 13 times as large as the benchmark. This one holds a *piece* of 5
-words out of every 9, of which each window contains one, and it reads a word as a single symbol.
-
-A document is normalized and scanned once. Only where a piece occurs are the windows around it
-compared, word by word, with the benchmark, which is kept as one array of word numbers. The words
-that are hit are then mapped back to their offsets in the original. Documents are never shuffled or
-copied, however large the benchmark is.
+A document is normalized and scanned once. Only where one of the automaton's pieces occurs are the
+windows around it compared, word by word, with the benchmark, which every worker keeps as one array
+of word numbers. The words that are hit are then mapped back to their offsets in the original, and
+nothing is shuffled. With a benchmark too large for that, the comparison is a join.
 """
 
 from collections.abc import Sequence
-from itertools import chain, count, pairwise
+from itertools import count
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,30 +16,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from courseloom.llm.benchmark_windows import (
+    SPANS,
+    PieceAutomaton,
+    pieces_of,
+    spans_of,
+    windows_of,
+    words_of,
+)
 from courseloom.llm.corpus import spread, text_or_empty
-from courseloom.llm.tasks import offsets_of, per_worker, ranges_of, split_words, text_slices
+from courseloom.llm.tasks import per_worker, ranges_of, text_slices
+from courseloom.llm.window_join import join_windows
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-# Words are runs of digits, letters and anything beyond ASCII, with A-Z as lower case.
-_FOLDING = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
-
-_PIECE_WORDS = 5
-
 # Word numbers start at 1. The automaton reads them modulo its alphabet, and no piece holds a 0.
 _UNKNOWN = 0
 _ALPHABET = 97
 
-_SPAN = pa.struct(dict.fromkeys(["first_word", "n_words", "start", "end"], pa.int64()))
-_FINDINGS = pa.struct(
-    {"n_words": pa.int64(), "items": pa.list_(pa.string()), "spans": pa.list_(_SPAN)}
-)
-
-
-def _words(texts: pa.Array) -> pa.ListArray:
-    folded = [text.translate(_FOLDING) for text in texts.to_pylist()]
-    return split_words(pa.array(folded, pa.binary()).view(pa.string()))
+_FINDINGS = pa.struct({"n_words": pa.int64(), "items": pa.list_(pa.string()), "spans": SPANS})
 
 
 def _symbols(numbers: np.ndarray) -> str:
@@ -52,20 +43,6 @@ def _symbols(numbers: np.ndarray) -> str:
     return symbols.astype(np.uint8).tobytes().decode("ascii")
 
 
-def _runs(flags: np.ndarray) -> np.ndarray:
-    """The start and the end of each run of true values, as two rows."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).T
-
-
-def _spans(text: bytes, hit: np.ndarray) -> list[dict]:
-    """The runs of hit words, with their offsets in code points of the original text."""
-    starts, ends = _runs(np.frombuffer(text.translate(_FOLDING), np.uint8) != 0x20)
-    code_points = offsets_of(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
-    firsts, stops = _runs(hit)
-    columns = firsts, stops - firsts, code_points[starts[firsts]], code_points[ends[stops - 1]]
-    return pa.StructArray.from_arrays(columns, type=_SPAN).to_pylist()
-
-
 class _Stretches:
     """Some stretches of an array of word numbers, by their starts and sizes."""
 
@@ -96,26 +73,22 @@ class _Scanner:
     """The automaton, the benchmark's words, and the items of each of its distinct windows."""
 
     def __init__(self, benchmark: pa.Table, window_words: int):
-        self._window, self._piece = window_words, min(_PIECE_WORDS, window_words)
         items, texts = (column.combine_chunks() for column in benchmark.sort_by("item").columns)
-        worded, items = _words(texts), items.dictionary_encode()
-        words = worded.flatten().dictionary_encode()
+        words, offsets = words_of(texts)
+        words, items = words.dictionary_encode(), items.dictionary_encode()
         self._vocabulary, self._item_ids = words.dictionary, items.dictionary
 
-        offsets = worded.offsets.to_numpy()
-        lengths = np.diff(offsets)
-        counts = np.maximum(lengths - window_words + 1, lengths > 0)
-        starts = ranges_of(offsets[:-1], counts).astype(np.int32)
-        sizes = np.minimum(lengths, window_words).repeat(counts)
+        owners, starts, sizes = windows_of(offsets, window_words)
         windows = _Stretches(words.indices.to_numpy() + 1, starts, sizes)
-        self._file_windows(windows, items.indices.to_numpy().repeat(counts))
-        self._build_automaton(_symbols(windows.numbers), offsets.tolist())
+        self._file_windows(windows, items.indices.to_numpy()[owners])
+        pieces = pieces_of(_symbols(windows.numbers), offsets, window_words)
+        self._automaton = PieceAutomaton(pieces, window_words)
 
     def scan(self, texts: pa.Array) -> pa.Array:
-        worded = _words(texts)
-        offsets = worded.offsets.to_numpy()
-        numbers = pc.index_in(worded.flatten(), self._vocabulary).fill_null(-1).to_numpy() + 1
-        owners, candidates = self._candidates(numbers, offsets)
+        words, offsets = words_of(texts)
+        numbers = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy() + 1
+        owners, starts, sizes = self._automaton.candidates(_symbols(numbers), offsets)
+        candidates = _Stretches(numbers, starts, sizes)
         slots = np.searchsorted(self._hashes[:-1], candidates.hashes(self._seed))
         occurring = candidates.equal(self._windows[slots])
 
@@ -123,9 +96,9 @@ class _Scanner:
         hit[ranges_of(found.starts, found.sizes)] = True
         spans = [[] for _ in range(len(texts))]
         for text in np.unique(owners[occurring]):
-            spans[text] = _spans(texts[text].as_py(), hit[offsets[text] : offsets[text + 1]])
+            spans[text] = spans_of(texts[text].as_py(), hit[offsets[text] : offsets[text + 1]])
         items = self._items_of(len(texts), owners[occurring], slots[occurring])
-        columns = np.diff(offsets).astype(np.int64), items, pa.array(spans, pa.list_(_SPAN))
+        columns = np.diff(offsets).astype(np.int64), items, pa.array(spans, SPANS)
         return pa.StructArray.from_arrays(columns, type=_FINDINGS)
 
     def _file_windows(self, windows: _Stretches, items: np.ndarray) -> None:
@@ -143,29 +116,6 @@ class _Scanner:
         firsts = np.searchsorted(np.delete(hashes, again), self._hashes)
         self._item_offsets = np.append(firsts, len(self._items)).astype(np.int32)
 
-    def _build_automaton(self, symbols: str, offsets: list[int]) -> None:
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for start, stop in pairwise(offsets):
-            size = self._piece if stop - start >= self._window else stop - start
-            for first in range(start, stop - size + 1, self._window - self._piece + 1):
-                self._automaton.add_word(symbols[first : first + size])
-        self._automaton.make_automaton()
-
-    def _candidates(
-        self, numbers: np.ndarray, offsets: np.ndarray
-    ) -> tuple[np.ndarray, _Stretches]:
-        """The stretches that may be a window, because they are or hold a piece, and their texts."""
-        matches = self._automaton.iter(_symbols(numbers)) if len(self._hashes) else ()
-        lasts, sizes = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-        firsts = lasts - sizes + 1
-        around = firsts[sizes == self._piece, None] - np.arange(self._window - self._piece + 1)
-        around = np.unique(around.clip(0))
-        starts = np.append(firsts, around)
-        sizes = np.append(sizes, np.full(len(around), self._window))
-        owners = np.searchsorted(offsets, starts, "right") - 1
-        inside = starts + sizes <= offsets[owners + 1]
-        return owners[inside], _Stretches(numbers, starts, sizes)[inside]
-
     def _items_of(self, texts: int, owners: np.ndarray, slots: np.ndarray) -> pa.Array:
         """For each text, the sorted, distinct items of the windows that occur in it."""
         owners, slots = np.divmod(np.unique(owners << 32 | slots), 2**32)
@@ -177,14 +127,21 @@ class _Scanner:
         return pa.ListArray.from_arrays(offsets, self._item_ids.take(items))
 
 
-def _benchmark_texts(benchmark: DataFrame, fields: Sequence[str], most_bytes: int) -> pa.Table:
+def _benchmark_texts(benchmark: DataFrame, fields: Sequence[str]) -> DataFrame:
     item = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item")
     text = F.explode(F.array(*[F.col(field).cast("binary") for field in fields])).alias("text")
-    texts = benchmark.select(item, text).dropna().distinct()
-    (size,) = texts.agg(F.sum(F.octet_length("item") + F.octet_length("text"))).first()
-    if (size or 0) > most_bytes:
-        raise ValueError(f"The benchmark has {size} bytes, and most_bytes allows {most_bytes}.")
-    return texts.toArrow()
+    return benchmark.select(item, text).dropna().distinct()
+
+
+def _compare_in_workers(documents: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    scanner = per_worker(documents.sparkSession, _Scanner, items.toArrow(), window_words)
+
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
+    def find_windows(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(scanner().scan, text_slices(texts))))
+
+    found = find_windows(text_or_empty().cast("binary")).alias("found")
+    return spread(documents).select(F.struct("*").alias("row"), found).select("row", "found.*")
 
 
 def find_contamination(
@@ -193,7 +150,8 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
     percent: int = CONTAMINATED_PERCENT,
-    most_bytes: int = 2**28,
+    most_bytes: int = 2**25,
+    most_pieces: int = 2**22,
 ) -> DataFrame:
     """Per row: the ``row`` itself, ``n_words``, ``n_hit``, ``items``, ``spans``, ``contaminated``.
 
@@ -207,21 +165,19 @@ def find_contamination(
     scanned whole, and must fit in a task's memory. No documents give no rows, and an empty
     benchmark hits nothing.
 
-    The benchmark is broadcast, and takes a worker about twenty times its size. One of more than
-    ``most_bytes`` is refused before anything is collected.
+    A benchmark of up to ``most_bytes`` is broadcast, and takes a worker about twenty times its
+    size. Of a larger one only the automaton's pieces are, ``most_pieces`` for one scan, and their
+    matches are joined to its windows. These bounds affect the cost, never the result.
     """
-    texts = _benchmark_texts(benchmark, fields, most_bytes)
-    scanner = per_worker(documents.sparkSession, _Scanner, texts, window_words)
-
-    @F.arrow_udf(from_arrow_type(_FINDINGS))
-    def find_windows(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(map(scanner().scan, text_slices(texts))))
-
-    found = find_windows(text_or_empty().cast("binary")).alias("found")
-    rows = spread(documents).select(F.struct("*").alias("row"), found)
-    n_hit = F.aggregate("found.spans.n_words", F.lit(0).cast("bigint"), lambda sum_, n: sum_ + n)
-    contaminated = (n_hit > 0) & (100 * n_hit >= percent * F.col("found.n_words"))
-    return rows.select("row", "found.*", n_hit.alias("n_hit"), contaminated.alias("contaminated"))
+    items = _benchmark_texts(benchmark, fields)
+    (size,) = items.agg(F.sum(F.octet_length("item") + F.octet_length("text"))).first()
+    if (size or 0) <= most_bytes:
+        rows = _compare_in_workers(documents, items, window_words)
+    else:
+        rows = join_windows(documents, items, window_words, most_pieces)
+    n_hit = F.aggregate("spans.n_words", F.lit(0).cast("bigint"), lambda sum_, n: sum_ + n)
+    contaminated = (n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))
+    return rows.withColumns({"n_hit": n_hit, "contaminated": contaminated})
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:

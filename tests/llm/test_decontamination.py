@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,6 +14,10 @@ from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
 BENCHMARK_DDL = "item_id bigint, text string"
 
+# Bounds under which a small benchmark is too large to broadcast, and too large for one automaton.
+JOINED = {"most_bytes": 0}
+IN_SHARES = {"most_bytes": 0, "most_pieces": 20}
+
 
 def words_of(text):
     lowered = re.sub("[A-Z]", lambda match: match[0].lower(), text or "")
@@ -31,8 +36,8 @@ def by_brute_force(text, items, size):
     return len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("size", [13, 8, 3])
-def test_every_occurrence_is_found(spark, size):
+@pytest.mark.parametrize("size, bounds", [(13, {}), (8, {}), (3, {}), (13, JOINED), (8, IN_SHARES)])
+def test_every_occurrence_is_found(spark, size, bounds):
     generator = random.Random(size)
 
     def text_of(length):
@@ -41,19 +46,20 @@ def test_every_occurrence_is_found(spark, size):
     items = [(n % 12, text_of(length)) for n, length in enumerate(range(4, 40, 2))]
     items += [(20, None), (21, "?!"), (22, "X"), (23, text_of(7)), (24, text_of(5)), *items[:9]]
     texts = [text_of(generator.randrange(90)) for _ in range(60)] + ODD_TEXTS
-    benchmark = corpus(spark, items, BENCHMARK_DDL)
-    found = find_contamination(corpus(spark, enumerate(texts)), benchmark, window_words=size)
+    documents, benchmark = corpus(spark, enumerate(texts)), corpus(spark, items, BENCHMARK_DDL)
+    found = find_contamination(documents, benchmark, window_words=size, **bounds)
     assert sorted_rows(found, "row.doc_id", "n_words", "n_hit", "items", "contaminated") == [
         (doc_id, *by_brute_force(text, items, size)) for doc_id, text in enumerate(texts)
     ]
 
 
-def test_spans_of_questions_and_answers_point_into_the_original(spark):
+@pytest.mark.parametrize("bounds", [{}, JOINED])
+def test_spans_of_questions_and_answers_point_into_the_original(spark, bounds):
     items = [("q1", "who wrote čarobni brijeg", "Thomas Mann"), (None, None, "the end")]
     benchmark = table(spark, "item_id string, question string, answer string", items)
     text = f"😀 WHO  wrote: 'čarobni\nbrijeg'? {prose(1, 100_000)} (thomas-MANN) ba the end"
     fields = ["question", "answer"]
-    found = find_contamination(corpus(spark, [(1, text)]), benchmark, fields).first()
+    found = find_contamination(corpus(spark, [(1, text)]), benchmark, fields, **bounds).first()
     passages = [text[span.start : span.end] for span in found.spans]
     assert passages == ["WHO  wrote: 'čarobni\nbrijeg", "thomas-MANN", "the end"]
     assert (found.n_hit, found["items"], found.contaminated) == (8, ["", "q1"], False)
@@ -68,6 +74,17 @@ def test_a_twentieth_is_enough_and_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(corpus(spark, []), table(spark, BENCHMARK_DDL, [(1, "a")])).isEmpty()
 
 
+def test_a_joined_benchmark_keeps_repeated_rows_and_may_have_no_words(spark):
+    clean = [(None, "leak" + " ba" * 20)] * 2 + [(2, None)]
+    documents = corpus(spark, [*clean, *[(1, "leak" + " ba" * 19)] * 2])
+    leak, wordless = (corpus(spark, [(1, text)], BENCHMARK_DDL) for text in ("leak", "?!"))
+    kept = drop_contaminated(documents, leak, **JOINED)
+    assert kept.columns == documents.columns
+    assert Counter(sorted_rows(kept, "doc_id", "text")) == Counter(clean)
+    assert drop_contaminated(documents, wordless, **JOINED).count() == 5
+    assert drop_contaminated(corpus(spark, []), leak, **JOINED).isEmpty()
+
+
 def test_two_million_benchmark_words_take_one_scan_and_no_copy(spark, tmp_path, capsys):
     numbers = np.random.default_rng(0).integers(50_000, size=(20_000, 100))
     items = [(n, " ".join(map(str, words))) for n, words in enumerate(numbers.tolist())]
@@ -77,8 +94,7 @@ def test_two_million_benchmark_words_take_one_scan_and_no_copy(spark, tmp_path,
         found = find_contamination(documents, benchmark)
     found.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1 and not any(tmp_path.iterdir())
-    assert sorted_rows(found, "row.doc_id", "n_hit", "items") == [
-        (n, 12 + n % 3, [str(n * 333)]) if n % 3 else (n, 0, []) for n in range(60)
-    ]
-    with pytest.raises(ValueError, match="most_bytes"):
-        find_contamination(documents, benchmark, most_bytes=10**6)
+    wanted = [(n, 12 + n % 3, [str(n * 333)]) if n % 3 else (n, 0, []) for n in range(60)]
+    assert sorted_rows(found, "row.doc_id", "n_hit", "items") == wanted
+    joined = find_contamination(documents, benchmark, most_bytes=10**6)
+    assert sorted_rows(joined, "row.doc_id", "n_hit", "items") == wanted
