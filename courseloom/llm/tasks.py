@@ -1,5 +1,7 @@
 """Helpers for the Python side of a task: bounded slices, and state per worker."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -15,6 +17,13 @@ _SLICE_BYTES = 4 * 2**20
 _CACHE_BYTES = 64 * 2**20
 
 
+def _return_freed_memory() -> None:
+    """Hand back what Arrow and glibc would keep for reuse. A worker outlives many jobs."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def per_worker(spark: SparkSession, build: Callable[..., Built], *data) -> Callable[[], Built]:
     """A function for tasks that returns ``build(*data)``, built once in each Python worker.
 
@@ -27,6 +36,7 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *data) -> Calla
         slot = shared.value
         if "built" not in slot:
             slot["built"] = build(*slot["data"])
+            _return_freed_memory()
         return slot["built"]
 
     return built
