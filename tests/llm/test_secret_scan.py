@@ -22,7 +22,7 @@ PATTERNS = {
 
 def by_plain_patterns(text):
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, length)) in enumerate(PATTERNS.items())
         for match in pattern.finditer(text or "")
         if len(match[group]) >= length
@@ -50,6 +50,17 @@ def test_the_job_lists_exactly_the_patterns_spans(spark, sample_dir, tmp_path):
     assert [row[1:6] for row in found] == list(map(by_plain_patterns, texts))
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark):
+    value = "ab12cd34" * 3
+    rows = [(1, f'😀 token = "{value}"', "a", "x"), (2, f"PASSWD:{value}", "b", "x")]
+    assert sorted_rows(findings_of(spark, rows), "doc_id", "kind", "start", "end", "owners") == [
+        (1, "assign", 2, 35, 2),
+        (1, "hex", 11, 35, 2),
+        (2, "assign", 0, 31, 2),
+        (2, "hex", 7, 31, 2),
+    ]
+
+
 def test_owners_and_repositories_decide_what_is_an_example(spark):
     holders = {
         "tutorial1": ["a/x", "b/x", "c/x"],
