@@ -2,6 +2,9 @@
 
 They give the same rows, but decode nothing. Each starts from a filter that Parquet applies while it
 reads, and none leaves the JVM. Contents are fetched last, and only for the entries that win.
+
+The winners are never broadcast. They grow with the table, and Spark would judge them by the size of
+their compressed numbers, without counting the values inside them.
 """
 
 from collections.abc import Sequence
@@ -22,13 +25,9 @@ def _quoted(text: str) -> Column:
     return F.when(F.col(text).isNotNull(), F.substring(listed, 2, F.length(listed) - 2))
 
 
-def _json_texts(nodes: DataFrame, tops: DataFrame) -> DataFrame:
-    """Each of the ``tops`` as ``_json``. A value opens at its number, and closes after its last."""
+def _json_text() -> Column:
+    """A group's ``top`` value as JSON. A value opens at its number, and closes after its last."""
     number, kind = F.col("node_no"), F.col("value_kind")
-    members = F.explode(F.sequence("node_no", "last_no")).alias("member")
-    wanted = tops.select("doc_seq", members, number).toDF(*_NODE, "top")
-    inside = nodes.join(wanted, _NODE)
-
     is_member = number > F.col("top")
     opening = F.concat_ws(
         "",
@@ -46,28 +45,47 @@ def _json_texts(nodes: DataFrame, tops: DataFrame) -> DataFrame:
         return F.collect_list(F.when(text.isNotNull(), F.struct(*order, text.alias("text"))))
 
     tokens = F.concat(token("node_no", False, opening), token("last_no", True, closing))
-    text = F.array_join(F.sort_array(tokens)["text"], "")
-    return inside.groupBy("doc_seq", "top").agg(text).toDF(*_NODE, "_json")
+    return F.array_join(F.sort_array(tokens)["text"], "")
 
 
 def _with_fields(nodes: DataFrame, tops: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add a column with the text of each of these fields of the ``tops``."""
     if not fields:
         return tops
-    places = tops.select("doc_seq", F.col("node_no").alias("parent_no"))
+    places = tops.select("doc_seq", F.col("node_no").alias("parent_no")).hint("merge")
     found = nodes.where(F.col("node_key").isin(*fields)).join(places, places.columns, "semi")
     texts = [F.max(F.when(F.col("node_key") == field, F.col("value_text"))) for field in fields]
-    return tops.join(found.groupBy(places.columns).agg(*texts).toDF(*_NODE, *fields), _NODE, "left")
+    by_top = found.groupBy(places.columns).agg(*texts).toDF(*_NODE, *fields)
+    return tops.join(by_top.hint("merge"), _NODE, "left")
 
 
-def _merged(nodes: DataFrame, entries: Column, order: str, fields: Sequence[str]) -> DataFrame:
-    found = nodes.where(entries & ~F.col("in_array")).drop("node_path")
-    last = keep_last(found, ["academic_year", "node_key"], ["doc_seq", order])
-    last = materialize(last, "entries")
-    filled = _with_fields(nodes, last, fields).join(_json_texts(nodes, last), _NODE)
-    described = F.col("value_kind").alias("_kind"), F.col("value_text").alias("_text"), "_json"
-    value = F.struct(*described, *fields).alias("value")
-    return filled.select("academic_year", F.col("node_key").alias("key"), "doc_seq", value)
+def _merged(
+    nodes: DataFrame, entries: Column, contents: Column, order: str, fields: Sequence[str]
+) -> DataFrame:
+    """The last of the ``entries`` per year and key. They and all inside them are ``contents``."""
+    number = F.col("node_no")
+    found = nodes.where(entries & ~F.col("in_array")).selectExpr(
+        "academic_year", "node_key AS key", *_NODE, "last_no", f"{order} AS position"
+    )
+    last = keep_last(found, ["academic_year", "key"], ["doc_seq", "position"])
+    members = F.explode(F.sequence("node_no", "last_no"))
+    wanted = materialize(last, "entries").select("doc_seq", members, number).toDF(*_NODE, "top")
+    inside = nodes.where(contents).join(wanted.hint("merge"), _NODE)
+
+    def of_node(which: Column, column: str) -> Column:
+        return F.max(F.when(which, F.col(column)))
+
+    is_top, is_field = number == F.col("top"), F.col("parent_no") == F.col("top")
+    value = F.struct(
+        of_node(is_top, "value_kind").alias("_kind"),
+        of_node(is_top, "value_text").alias("_text"),
+        _json_text().alias("_json"),
+        *[of_node(is_field & (F.col("node_key") == f), "value_text").alias(f) for f in fields],
+    )
+    merged = inside.groupBy("academic_year", "doc_seq", "top").agg(
+        of_node(is_top, "node_key").alias("key"), value.alias("value")
+    )
+    return merged.select("academic_year", "key", "doc_seq", "value")
 
 
 def deep_values(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,12 +105,14 @@ def child_keys(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def merge_children(nodes: DataFrame, key: str, fields: Sequence[str] = ()) -> DataFrame:
     """Merge each year's objects under ``key``; the entry whose owner opens last wins."""
-    return _merged(nodes, F.col("parent_key") == key, "owner_no", fields)
+    below_key = F.col("node_path").contains(f"/{key.replace('~', '~0').replace('/', '~1')}/")
+    return _merged(nodes, F.col("parent_key") == key, below_key, "owner_no", fields)
 
 
 def merge_at_depth(nodes: DataFrame, depth: int, fields: Sequence[str] = ()) -> DataFrame:
     """Merge each year's objects at one depth; the last entry wins. The root has depth 0."""
-    return _merged(nodes, F.col("node_depth") == depth + 1, "node_no", fields)
+    node_depth = F.col("node_depth")
+    return _merged(nodes, node_depth == depth + 1, node_depth > depth, "node_no", fields)
 
 
 def course_index(nodes: DataFrame, *keys: str) -> DataFrame:

@@ -41,6 +41,31 @@ def test_a_search_needs_neither_the_documents_nor_python(
     assert sorted_rows(found) == sorted_rows(job(spark, odd_dir))
 
 
+@pytest.mark.parametrize(
+    ("search", "argument"),
+    [
+        (node_search.merge_children, "nositelji"),
+        (node_search.merge_at_depth, 8),
+        (node_search.course_index, "naziv"),
+    ],
+)
+def test_the_winners_of_a_search_are_not_broadcast(spark, nodes, plan_of, search, argument):
+    found = search(NodeTable(spark, nodes).read(), argument)
+    assert found.collect()
+    assert "Broadcast" not in plan_of(found)
+
+
+def test_entries_inside_one_another_keep_their_own_fields(spark, tmp_path):
+    table, outer = NodeTable(spark, str(tmp_path)), '{"f":1,"~/":{"b":{"f":2},"c":null}}'
+    table.extend(documents(spark, f'{{"~/":{{"a":{outer}}}}}'))
+    merged = node_search.merge_children(table.read(), "~/", ["f"])
+    assert sorted_rows(merged, "key", "value._kind", "value.f", "value._json") == [
+        ("a", "object", "1", outer),
+        ("b", "object", "2", '{"f":2}'),
+        ("c", "null", None, "null"),
+    ]
+
+
 def test_a_delivery_counts_once_and_an_unfinished_one_not_at_all(spark, tmp_path):
     table = NodeTable(spark, str(tmp_path))
     assert table.read().isEmpty()
