@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from courseloom.functions.json_reader import TEXT, Step
 from courseloom.plans.documents import flatten
 from courseloom.session import BATCH_BYTES_SETTING
+from courseloom.sources.json_files import write_document_files
 
 MEGABYTE = 2**20
 
@@ -18,6 +19,14 @@ def bulky(spark):
     return numbers.select(F.col("id").alias("doc_seq"), doc.alias("doc"))
 
 
+def largest_batch(documents):
+    def sizes(batches):
+        for batch in batches:
+            yield batch.from_pydict({"size": [batch.nbytes]})
+
+    return documents.mapInArrow(sizes, "size bigint").agg(F.max("size")).first()[0]
+
+
 def test_a_worker_holds_few_decoded_documents_at_a_time(bulky):
     class Held:
         count = 0
@@ -41,3 +50,9 @@ def test_a_batch_limit_of_the_session_is_kept(bulky):
     bulky.sparkSession.conf.set(BATCH_BYTES_SETTING, "9m")
     flatten.parse(bulky)
     assert bulky.sparkSession.conf.get(BATCH_BYTES_SETTING) == "9m"
+
+
+def test_documents_are_written_as_files_in_small_batches(bulky, tmp_path):
+    write_document_files(bulky, f"{tmp_path}/files")
+    assert len(list(tmp_path.glob("files/*.json"))) == 80
+    assert largest_batch(bulky) < 3 * MEGABYTE
