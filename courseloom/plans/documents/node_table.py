@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from courseloom.functions.json_reader import KINDS, decode_document, text_of
+from courseloom.session import bound_python_batches
 from courseloom.sources import filesystem
 from courseloom.sources.lease import Lease
 from courseloom.workspace import materialize_observed
@@ -39,38 +40,52 @@ _NODES = pa.schema(
     }
 )
 
-_BATCH_BYTES = 4 * 2**20
-_ROW_GROUPS = {"parquet.block.size": 16 * 2**20}
+_FILE_ORDER = ("node_key", "parent_key", "doc_seq", "node_no")
 
+# A task sorts the values of its documents, which take about 15 times the size of their text.
+_TEXT_BYTES_PER_TASK = 16 * 2**20
 
-def _in_text_order(root: dict) -> list[tuple[int, str | int | None, object]]:
-    """The root and each value below it: the number of its parent, its key or index, and itself."""
-    nodes, pending = [], [(0, None, root)]
-    while pending:
-        nodes.append(pending.pop())
-        number, value = len(nodes) - 1, nodes[-1][2]
-        if type(value) in (dict, list):
-            children = value.items() if type(value) is dict else list(enumerate(value))
-            pending += [(number, step, child) for step, child in reversed(children)]
-    return nodes
+_BATCH_BYTES = 4 * 2**20
+_ROW_GROUPS = {"parquet.block.size": 16 * 2**20}
 
 
 def _rows(root: dict) -> Iterator[tuple]:
-    """The columns from ``node_no`` on. Only one path is held at a time, however deep they go."""
-    nodes = _in_text_order(root)
-    lasts = list(range(len(nodes)))
-    for number, (parent, _, _) in reversed(list(enumerate(nodes))):
-        lasts[parent] = max(lasts[parent], lasts[number])
-
-    path, known = b"", [(0, 0, False, None)]
-    for number, (parent, step, value) in enumerate(nodes[1:], 1):
-        path_end, depth, in_array, parent_key = known[parent]
-        key = text_of(step)
-        token = b"%d" % step if key is None else key.replace(b"~", b"~0").replace(b"/", b"~1")
-        path, depth, in_array = path[:path_end] + b"/" + token, depth + 1, in_array or key is None
-        known.append((len(path), depth, in_array, key))
-        place = number, parent, nodes[parent][0], lasts[number], depth, in_array
-        yield *place, parent_key, key, KINDS.get(type(value), "null"), path, text_of(value)
+    """The columns from ``node_no`` on. Only one path is held at a time, however deep they go.
+
+    A collection comes after its contents, when the number of its last value is known.
+    """
+    number, path, enclosing = 0, b"", []
+    children, parent, owner, parent_key, in_array = iter(root.items()), 0, 0, None, False
+    while True:
+        depth = len(enclosing) + 1
+        for step, value in children:
+            number += 1
+            key, kind = text_of(step), KINDS.get(type(value), "null")
+            token = b"%d" % step if key is None else key.replace(b"~", b"~0").replace(b"/", b"~1")
+            pointer = path + b"/" + token
+            if kind == "object" or kind == "array":
+                enclosing.append((children, parent, owner, parent_key, in_array, kind, len(path)))
+                children = iter(value.items()) if kind == "object" else enumerate(value)
+                parent, owner, parent_key, path = number, parent, key, pointer
+                in_array = in_array or kind == "array"
+                break
+            place = number, parent, owner, number, depth, in_array
+            yield place + (parent_key, key, kind, pointer, text_of(value))
+        else:
+            if not enclosing:
+                return
+            closed, key = parent, parent_key
+            children, parent, owner, parent_key, in_array, kind, path_end = enclosing.pop()
+            place = closed, parent, owner, number, depth - 1, in_array
+            yield place + (parent_key, key, kind, path, None)
+            path = path[:path_end]
+
+
+def _sorted_run(rows: list[tuple]) -> pa.RecordBatch:
+    """A batch in the order of the files, which leaves Spark's sort only runs to merge."""
+    batch = pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_NODES)))
+    order = [(column, "ascending") for column in _FILE_ORDER]
+    return batch.sort_by(order, null_placement="at_start")
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,18 +96,22 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((doc_seq, year, *row))
             size += len(row[-2]) + len(row[-1] or b"")
             if size > _BATCH_BYTES:
-                yield pa.record_batch(list(zip(*rows)), schema=_NODES)
+                yield _sorted_run(rows)
                 rows, size = [], 0
     if rows:
-        yield pa.record_batch(list(zip(*rows)), schema=_NODES)
+        yield _sorted_run(rows)
 
 
 class NodeTable:
-    """The table in a ``folder``. A delivery is seen whole or not at all, and writers take turns."""
+    """The table in a ``folder``. A delivery is seen whole or not at all, and writers take turns.
+
+    However large a delivery is, each task decodes and sorts about ``task_bytes`` of its text.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, task_bytes: int = _TEXT_BYTES_PER_TASK):
         self.spark = spark
         self.folder = folder
+        self.task_bytes = task_bytes
 
     def read(self) -> DataFrame:
         """One row for each value below the root of each valid document, collections included.
@@ -114,23 +133,29 @@ class NodeTable:
         spark = self.spark
         with Lease(spark, f"{self.folder}/_lease"), filesystem.scratch_scope(spark, "nodes"):
             known = spark.read.schema("doc_seq bigint").parquet(*self._registers())
-            counted = documents.groupBy("doc_seq").count()
+            counted = documents.groupBy("doc_seq").agg(
+                F.count("*").alias("count"), F.sum(F.octet_length("doc")).alias("size")
+            )
             marked = counted.join(known.withColumn("known", F.lit(True)), "doc_seq", "left")
             totals = {"all": F.count("*"), "known": F.count("known"), "most": F.max("count")}
-            marked, seen = materialize_observed(marked, "numbers", **totals)
+            new_bytes = F.zeroifnull(F.sum(F.when(F.isnull("known"), F.col("size"))))
+            marked, seen = materialize_observed(marked, "numbers", new_bytes=new_bytes, **totals)
             if seen["all"] == seen["known"]:
                 return 0
             if seen["most"] > 1:
                 raise ValueError("Several documents of the delivery have the same doc_seq.")
             new = marked.where("known IS NULL").select(F.col("doc_seq").cast("bigint"))
-            self._write(documents.join(new, "doc_seq", "semi") if seen["known"] else documents, new)
+            added = documents.join(new, "doc_seq", "semi") if seen["known"] else documents
+            self._write(added, new, seen["new_bytes"])
         return seen["all"] - seen["known"]
 
-    def _write(self, documents: DataFrame, numbers: DataFrame) -> None:
+    def _write(self, documents: DataFrame, numbers: DataFrame, text_bytes: int) -> None:
+        bound_python_batches(self.spark)
         delivery = filesystem.next_version(self.spark, self.folder)
         texts = documents.select("doc_seq", "academic_year", F.col("doc").cast("binary"))
-        nodes = texts.mapInArrow(_decode, from_arrow_schema(_NODES))
-        clustered = nodes.sortWithinPartitions("node_key", "parent_key", "doc_seq", "node_no")
+        tasks = max(self.spark.sparkContext.defaultParallelism, text_bytes // self.task_bytes + 1)
+        nodes = texts.repartition(tasks, "doc_seq").mapInArrow(_decode, from_arrow_schema(_NODES))
+        clustered = nodes.sortWithinPartitions(*_FILE_ORDER)
         clustered.write.options(**_ROW_GROUPS).parquet(f"{delivery}/nodes")
         numbers.write.options(**filesystem.MARK_COMPLETION).parquet(f"{delivery}/documents")
 

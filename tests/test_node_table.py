@@ -1,5 +1,6 @@
 """The node table, and its searches against those that decode the documents."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from courseloom.plans.documents import jobs, node_search
@@ -92,3 +93,15 @@ def test_values_of_any_depth_are_stored_and_put_together_again(spark, tmp_path):
     table, deep = NodeTable(spark, str(tmp_path)), '{"k":[' * 1500 + '"\\n",{}' + "]}" * 1500
     table.extend(documents(spark, f'{{"top":{deep}}}'))
     assert sorted_rows(node_search.merge_at_depth(table.read(), 0), "value._json") == [(deep,)]
+
+
+def test_a_larger_delivery_is_sorted_by_more_tasks_and_not_by_larger_ones(spark, tmp_path):
+    count, text = 100 * spark.sparkContext.defaultParallelism, '{"b": [1], "a": 2}'
+    table = NodeTable(spark, str(tmp_path), task_bytes=20 * len(text))
+    assert table.extend(documents(spark, *[text] * count).coalesce(1)) == count
+    files = [pq.read_table(file) for file in tmp_path.glob("v*/nodes/*.parquet")]
+    assert sum(map(len, files)) == 3 * count
+    for file in files:
+        held = len(file) // 3
+        assert held < 50
+        assert file["node_key"].to_pylist() == [None] * held + ["a"] * held + ["b"] * held
