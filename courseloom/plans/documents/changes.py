@@ -1,11 +1,12 @@
 """What each new delivery of a programme changed, which an insert-only load does not show."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions.json_reader import LEAVES, read_json, record
+from courseloom.functions.json_changes import changed_leaves
 from courseloom.operators.dedup import keep_first
 from courseloom.operators.numbering import number_rows_per
+from courseloom.operators.unnest import unnest
 from courseloom.plans.documents.flatten import DOCUMENT
 from courseloom.plans.documents.screening import programme_lines
 from courseloom.workspace import materialize
@@ -25,24 +26,12 @@ def _successions(lines: DataFrame) -> DataFrame:
     return newer.join(older, ["programme_id", "delivery"]).where("new.digest != old.digest")
 
 
-def _leaves(text: str) -> Column:
-    """A programme's leaves, each as one text, since Spark subtracts arrays of texts by hashing."""
-
-    def as_text(leaf: Column) -> Column:
-        kind = leaf["value"]["_kind"]
-        value = F.when(kind == "object", "{}").when(kind == "array", "[]")
-        return F.to_json(F.array(leaf["path"], value.otherwise(leaf["value"]["_text"])))
-
-    step = LEAVES.key_as("path").value_as("value", record("_kind", "_text"))
-    return F.transform(read_json(F.col(text), leaves=(step,))["leaves"], as_text)
-
-
 def delivery_changes(documents: DataFrame) -> DataFrame:
     """Each value that was ``added``, ``removed`` or ``changed`` since a programme's last delivery.
 
     A value is found by its JSON Pointer and compared by its text, so layout, escapes and the order
     of keys do not matter. Within a document only a programme id's first occurrence counts. Two
-    deliveries are compared inside one row, and only the leaves that differ are shuffled.
+    deliveries are compared inside one row, and only the leaves that differ are listed.
     """
     lines = programme_lines(documents).dropna(subset="programme_id")
     lines = materialize(lines.withColumn("digest", F.sha2("programme_json", 256)), "programmes")
@@ -50,18 +39,10 @@ def delivery_changes(documents: DataFrame) -> DataFrame:
     for side in ("new", "old"):
         texts = lines.select(F.struct(*_LINE, "digest"), "programme_json")
         pairs = pairs.join(texts.toDF(side, f"{side}_json"), side)
-    leaves = pairs.select(
-        "programme_id", "new.doc_seq", "old.doc_seq", _leaves("new_json"), _leaves("old_json")
-    ).toDF(*_PAIR, "new", "old")
-
-    surplus = F.array(F.array_except("old", "new"), F.array_except("new", "old"))
-    sides = leaves.select(*_PAIR, F.posexplode(surplus).alias("is_new", "leaves"))
-    differing = sides.select(*_PAIR, "is_new", F.explode("leaves").alias("leaf"))
-    path, value = (F.from_json("leaf", "array<string>")[index] for index in range(2))
-    is_new = F.col("is_new") == 1
-    kind = F.when(F.every(is_new), "added").when(F.every(~is_new), "removed").otherwise("changed")
-    return differing.groupBy(*_PAIR, path.alias("value_path")).agg(
-        kind.alias("change_kind"),
-        F.max(F.when(~is_new, value)).alias("old_value"),
-        F.max(F.when(is_new, value)).alias("new_value"),
-    )
+    compared = pairs.select(
+        "programme_id",
+        "new.doc_seq",
+        "old.doc_seq",
+        changed_leaves(F.col("old_json"), F.col("new_json")),
+    ).toDF(*_PAIR, "changes")
+    return unnest(compared, "changes", "change_no", *_PAIR).drop("change_no")

@@ -35,3 +35,24 @@ def test_deliveries_follow_by_year_and_only_first_copies_in_valid_documents_coun
     changes = delivery_changes(earlier.union(documents(spark, delivery('"a": 2'), year=2024)))
     found = sorted_rows(changes, "doc_seq", "previous_doc_seq", *CHANGE)
     assert found == [(1, 6, "/a", "changed", "1", "2")]
+
+
+def test_a_leaf_is_known_by_its_pointer_whatever_encloses_it_and_however_deep(spark):
+    def body(members, innermost):
+        return members + ', "d": ' + '{"k":' * 3000 + innermost + "}" * 3000
+
+    old = body('"a": [1, true], "b": {"x": 1}, "c": "{}"', "1")
+    new = body('"a": {"0": "1", "1": false}, "b": 1, "c": {}', "2")
+    changes = delivery_changes(documents(spark, delivery(old), delivery(new)))
+    assert sorted_rows(changes, *CHANGE) == [
+        ("/a/1", "changed", "true", "false"),
+        ("/b", "added", None, "1"),
+        ("/b/x", "removed", "1", None),
+        ("/d" + "/k" * 3000, "changed", "1", "2"),
+    ]
+
+
+def test_a_pair_is_compared_in_one_call_and_its_leaves_are_not_shuffled(spark, plan_of):
+    changes = delivery_changes(documents(spark, delivery('"a": 1'), delivery('"a": 2')))
+    after_comparing, _ = plan_of(changes, "simple").split("ArrowEvalPython")
+    assert "Exchange" not in after_comparing
