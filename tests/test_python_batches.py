@@ -46,6 +46,23 @@ def test_a_worker_holds_few_decoded_documents_at_a_time(bulky):
     assert len(counts) == 80 and max(counts) <= 12
 
 
+def test_few_documents_are_decoded_at_once_even_if_the_session_has_large_batches(bulky):
+    def number_in_group(root):
+        waiting.append(root["id"])
+        return [(None, {"number": str(len(waiting))})]
+
+    def end_group(node):
+        waiting.clear()
+        return node.items()
+
+    waiting = []
+    bulky.sparkSession.conf.set(BATCH_BYTES_SETTING, "64m")
+    path = Step(number_in_group), Step(end_group, any_kind=True).value_as("n", TEXT)
+    parsed = flatten.parse(bulky, held=path)
+    numbers = [int(number) for (number,) in parsed.select(F.explode("held.n")).collect()]
+    assert len(numbers) == 80 and max(numbers) <= 4
+
+
 def test_a_batch_limit_of_the_session_is_kept(bulky):
     bulky.sparkSession.conf.set(BATCH_BYTES_SETTING, "9m")
     flatten.parse(bulky)
