@@ -69,19 +69,37 @@ def _mentions(added: Mapping[str, Added], growing: Sequence[str], stored: Catalo
     return new.union(known)
 
 
+def _are_sound(mentions: DataFrame) -> bool:
+    """Whether no key is broken. Sixty-four neighbouring ids travel as the bits of one number."""
+    bit = F.expr("shiftleft(1L, int(first & 63))")
+    words = mentions.groupBy("table_no", F.shiftright("first", 6).alias("word"), "second").agg(
+        F.sum("new").alias("new_rows"),
+        F.bit_or(bit * F.col("new")).alias("new"),
+        F.bit_or(bit * F.col("stored")).alias("stored"),
+        F.bit_or(bit).alias("mentioned"),
+    )
+    broken = F.when(any_null(["word", "second"]), F.col("new_rows") > 0).otherwise(
+        F.expr("new_rows > bit_count(new & ~stored) OR mentioned != (new | stored)")
+    )
+    return words.where(broken).count() == 0
+
+
 def check_new_rows(added: Mapping[str, Added], stored: Catalog) -> None:
     """Raise :class:`IntegrityError` if any key of the new rows is unsound.
 
     New primary keys must be complete and unused, and references between the given tables must
     have a parent. Flaws among stored rows are not held against the load, and a table that neither
     grows nor is referred to is not read. The keys of all tables meet in one aggregation, where a
-    join for each constraint would take two dozen shuffles.
+    join for each constraint would take two dozen shuffles. Only if it finds a fault are the keys
+    counted one by one, for the message.
     """
     growing = [name for name in added if added[name].count]
     if not growing:
         return
-    mentions = _mentions(added, growing, stored).groupBy(*_KEY)
-    per_key = mentions.agg(F.sum("new").alias("new"), F.sum("stored").alias("stored"))
+    mentions = _mentions(added, growing, stored)
+    if _are_sound(mentions):
+        return
+    per_key = mentions.groupBy(*_KEY).agg(F.sum("new").alias("new"), F.sum("stored").alias("stored"))
     new, owners = F.col("new"), F.col("new") + F.col("stored")
     incomplete = any_null(["first", "second"])
     per_table = per_key.groupBy("table_no").agg(

@@ -28,7 +28,7 @@ from courseloom.plans.quality.deliveries import with_refusals
 from courseloom.schema import TABLE_NAMES, TABLES, children_of, generations
 from courseloom.sources.catalog import Catalog, Store, YearSlice
 from courseloom.sources.filesystem import scratch_folder
-from courseloom.workspace import background, materialize, materialize_observed
+from courseloom.workspace import SMALL_DICTIONARIES, background, materialize, materialize_observed
 
 _RULES = {
     "academic_year": rules.new_years,
@@ -138,7 +138,7 @@ class Load:
             offerings = None
             if _FROM_FIRST_PLACEMENTS.intersection(self._tables):
                 firsts = rules.first_placements(incoming.placements)
-                offerings = start(materialize, firsts, "offerings", scratch)
+                offerings = start(materialize, firsts, "offerings", scratch, SMALL_DICTIONARIES)
             for name in self._tables:
                 new_rows[name] = start(plan_table, name, offerings)
         return {name: rows.result() for name, rows in new_rows.items()}

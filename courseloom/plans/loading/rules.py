@@ -6,6 +6,8 @@ what the load adds to the rule's parents. It returns the new rows with their nat
 generated id. A row that one programme or placement supplies has that document's ``doc_seq`` too.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,17 @@ _LEVEL = ("level_name", "level_id")
 _TYPE = ("type_acronym", "teaching_type_id")
 
 
+def _year_last(key: Sequence[str]) -> list[str]:
+    """The key to group or join by. Spark sorts fast only if the first column tells rows apart."""
+    return sorted(key, key=lambda column: column == "academic_year")
+
+
 def first_placements(placements: DataFrame) -> DataFrame:
     """The ``course`` record that describes each offering: its first placement of the year."""
     identified = placements.dropna(subset="course_id")
     records = identified.select(*flatten.LOAD_ORDER, "course_id", "course")
-    return keep_first(records, OFFERING_KEY, flatten.LOAD_ORDER).drop("placement_no")
+    firsts = keep_first(records, _year_last(OFFERING_KEY), flatten.LOAD_ORDER)
+    return firsts.select(*OFFERING_KEY, "doc_seq", "course")
 
 
 def course_rows(records: DataFrame) -> DataFrame:
@@ -37,7 +45,8 @@ def course_rows(records: DataFrame) -> DataFrame:
 
 
 def _with_offering_id(rows: DataFrame, planned: Catalog) -> DataFrame:
-    return lookup_or_fail(rows, planned.read("course_year"), OFFERING_KEY, "course_year_id")
+    offerings = planned.read("course_year")
+    return lookup_or_fail(rows, offerings, _year_last(OFFERING_KEY), "course_year_id")
 
 
 def new_years(documents: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
@@ -104,7 +113,7 @@ def new_offerings(offerings: DataFrame, stored: Catalog, planned: Catalog) -> Da
 
 def new_staff(holders: DataFrame, stored: Catalog, planned: Catalog) -> DataFrame:
     """Each year keeps the last entry per holder key. The earliest year describes the lecturer."""
-    survivors = keep_last(holders, ["academic_year", "holder_key"], ["doc_seq", "entry_no"])
+    survivors = keep_last(holders, ["holder_key", "academic_year"], ["doc_seq", "entry_no"])
     order = [descending("academic_year"), "doc_seq", "entry_no"]
     described = keep_last(survivors.dropna(subset="staff_id"), ["staff_id"], order)
     return null_if_too_long(described.join(stored.read("staff"), "staff_id", "anti"))
@@ -121,7 +130,7 @@ def new_hours(
         written = hours.withColumn("written", F.col("type_acronym"))
         hours = keep_first(respell(written, types, *_TYPE, collation), key, ["written"])
         known = respell(known, types, *_TYPE, collation)
-    absent = new_keys(hours, known, key)
+    absent = new_keys(hours, known, _year_last(key))
     return lookup_or_fail(
         _with_offering_id(absent, planned), types, ["type_acronym"], "teaching_type_id"
     )
@@ -132,22 +141,20 @@ def new_holders(offerings: DataFrame, stored: Catalog, planned: Catalog) -> Data
     key = [*OFFERING_KEY, "staff_id"]
     staff_ids = shape.staff_ids_of(F.col("course"))
     named = offerings.select(*OFFERING_KEY, F.explode(staff_ids).alias("staff_id"), "doc_seq")
-    absent = new_keys(named, views.held_offerings(stored), key)
+    absent = new_keys(named, views.held_offerings(stored), _year_last(key))
     return _with_offering_id(absent.join(planned.read("staff"), "staff_id", "semi"), planned)
 
 
 def new_placements(placements: DataFrame, stored: YearSlice, planned: Catalog) -> DataFrame:
     """A course that stands twice in a semester takes the flag of its first placement."""
     keyed = placements.select(*PLACEMENT_KEY, "doc_seq", "placement_no", "mandatory").dropna()
-    firsts = keep_first(keyed, PLACEMENT_KEY, flatten.LOAD_ORDER).drop("placement_no")
+    firsts = keep_first(keyed, _year_last(PLACEMENT_KEY), flatten.LOAD_ORDER).drop("placement_no")
     # A stored placement has the year of its semester, even if its offering is of another year.
     known = (
         stored.read("semester_course")
         .join(views.taught_semesters(stored), "semester_year_id")
         .join(stored.whole.read("course_year").drop("academic_year"), "course_year_id")
     )
-    absent = new_keys(firsts, known, PLACEMENT_KEY)
+    absent = _with_offering_id(new_keys(firsts, known, _year_last(PLACEMENT_KEY)), planned)
     semesters = views.taught_semesters(planned)
-    return lookup_or_fail(
-        _with_offering_id(absent, planned), semesters, TAUGHT_SEMESTER_KEY, "semester_year_id"
-    )
+    return lookup_or_fail(absent, semesters, _year_last(TAUGHT_SEMESTER_KEY), "semester_year_id")

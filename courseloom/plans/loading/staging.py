@@ -17,7 +17,7 @@ from courseloom.plans.documents import flatten, shape
 from courseloom.plans.documents.flatten import DOCUMENT
 from courseloom.plans.documents.search import NESTED_KINDS
 from courseloom.plans.quality import misfits
-from courseloom.workspace import materialize_observed
+from courseloom.workspace import SMALL_DICTIONARIES, materialize_observed
 
 
 @dataclass(frozen=True)
@@ -176,7 +176,8 @@ def stage(
         if name in arrays
     }
     years = F.sort_array(F.collect_set("academic_year"))
-    staged, seen = materialize_observed(nodes.withColumns(typed), "nodes", folder, years=years)
+    nodes = nodes.withColumns(typed)
+    staged, seen = materialize_observed(nodes, "nodes", folder, SMALL_DICTIONARIES, years=years)
 
     def rows(name: str) -> DataFrame:
         position = [F.col("node_no").alias(_POSITIONS[name])] if name in _POSITIONS else []

@@ -14,9 +14,12 @@ from pyspark import cloudpickle
 # Executors receive this module with each task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_IS_MARK = bytes(byte in b'"{}[],' for byte in range(256))
+_NO_MARKS = bytes(byte for byte in range(256) if byte not in b'"{}[],')
 _LOOK_BACK = 256
 
+# The arrays for so many bytes stay in the processor's cache.
+_BYTES_AT_ONCE = 2**17
+
 
 class Nesting(NamedTuple):
     """What is open at some place of a text."""
@@ -47,27 +50,47 @@ def is_escaped(file: pa.NativeFile, offset: int) -> bool:
     return offset % 2 == 1
 
 
-class Marks:
-    """The unescaped quotes, the brackets and the commas of a stretch that starts at ``offset``."""
+class _ShortMarks:
+    """:class:`Marks` for bytes whose escaped quotes have been blanked out."""
 
-    def __init__(self, stretch: bytes, offset: int = 0, escaped: bool = False):
-        plain = (b"\\" if escaped else b" ") + stretch
-        plain = plain.replace(b"\\\\", b"  ").replace(b'\\"', b"  ")
-        places = np.flatnonzero(np.frombuffer(plain.translate(_IS_MARK), bool))
-        self._positions, self._marks = places + offset - 1, np.frombuffer(plain, np.uint8)[places]
+    def __init__(self, plain: bytes, offset: int):
+        marks = np.frombuffer(plain.translate(None, _NO_MARKS), np.uint8)
+        others = np.flatnonzero(marks != ord('"'))
+        self._marks, self._quotes = marks[others], len(marks) - len(others)
+        self._after_odd_quotes = ((others - np.arange(len(others))) & 1).astype(bool)
+        self._comma_positions = np.flatnonzero(np.frombuffer(plain, np.uint8) == ord(",")) + offset
 
     def follow(self, start: Nesting) -> tuple[Commas, Nesting]:
-        """The commas, and what is open at the end, given what is open at the start."""
-        quotes = self._marks == ord('"')
-        outside = np.logical_xor.accumulate(quotes) == start.in_string
-        marks, positions = self._marks[outside], self._positions[outside]
+        outside = self._after_odd_quotes == bool(start.in_string)
+        marks = self._marks * outside
 
         def depths(opener: str, closer: str, before: int) -> np.ndarray:
             steps = (marks == ord(opener)).astype(np.int8) - (marks == ord(closer))
             return np.cumsum(np.append(before, steps))
 
         objects, arrays = depths("{", "}", start.objects), depths("[", "]", start.arrays)
-        commas = np.flatnonzero(marks == ord(","))
-        in_string = (start.in_string + np.count_nonzero(quotes)) % 2
-        end = Nesting(int(in_string), int(objects[-1]), int(arrays[-1]))
-        return Commas(positions[commas], objects[commas], arrays[commas]), end
+        commas = np.flatnonzero(self._marks == ord(","))
+        counted = outside[commas]
+        positions, commas = self._comma_positions[counted], commas[counted]
+        end = Nesting((start.in_string + self._quotes) % 2, int(objects[-1]), int(arrays[-1]))
+        return Commas(positions, objects[commas], arrays[commas]), end
+
+
+class Marks:
+    """The unescaped quotes, the brackets and the commas of a stretch that starts at ``offset``."""
+
+    def __init__(self, stretch: bytes, offset: int = 0, escaped: bool = False):
+        self._parts = []
+        for start in range(0, max(len(stretch), 1), _BYTES_AT_ONCE):
+            plain = (b"\\" if escaped else b" ") + stretch[start : start + _BYTES_AT_ONCE]
+            plain = plain.replace(b"\\\\", b"  ").replace(b'\\"', b"  ")
+            escaped = plain.endswith(b"\\")
+            self._parts.append(_ShortMarks(plain, offset + start - 1))
+
+    def follow(self, start: Nesting) -> tuple[Commas, Nesting]:
+        """The commas, and what is open at the end, given what is open at the start."""
+        found, nesting = [], start
+        for part in self._parts:
+            commas, nesting = part.follow(nesting)
+            found.append(commas)
+        return Commas(*map(np.concatenate, zip(*found))), nesting

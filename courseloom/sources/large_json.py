@@ -8,6 +8,7 @@ brackets that are open around it, which makes it a small document with one progr
 """
 
 import json
+import math
 import re
 import sys
 from collections.abc import Iterator, Mapping
@@ -213,7 +214,8 @@ def read_pieces(
     }
 
     def dealt(blocks: DataFrame) -> DataFrame:
-        return blocks.repartition(max(cores, total // _BYTES_PER_TASK))
+        # The tasks are equally long, so a few more than a multiple of the cores would idle most.
+        return blocks.repartition(cores * max(math.ceil(total / cores / _BYTES_PER_TASK), 1))
 
     offset = F.explode(F.expr(f"sequence(0L, greatest(size - 1, 0), {block_bytes:d})"))
     blocks = spark.createDataFrame(pa.table(listed)).withColumn("offset", offset)
