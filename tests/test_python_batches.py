@@ -3,10 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from courseloom.functions import json_reader
 from courseloom.functions.json_reader import TEXT, Step
 from courseloom.plans.documents import flatten
+from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.session import BATCH_BYTES_SETTING
 from courseloom.sources.json_files import write_document_files
+from courseloom.sources.store import ParquetStore
+from courseloom.streaming.documents import loader
+from courseloom.streaming.inbox import drain, read_inbox
 
 MEGABYTE = 2**20
 
@@ -19,6 +24,20 @@ def bulky(spark):
     return numbers.select(F.col("id").alias("doc_seq"), doc.alias("doc"))
 
 
+@pytest.fixture
+def decoded_batches(monkeypatch, tmp_path):
+    """A function that returns the size of each batch that has reached the decoder."""
+    log, in_groups = tmp_path / "batches", json_reader._in_groups
+
+    def noted(batch):
+        with log.open("a") as file:
+            file.write(f"{batch.nbytes}\n")
+        return batch
+
+    monkeypatch.setattr(json_reader, "_in_groups", lambda batches: in_groups(map(noted, batches)))
+    return lambda: [int(size) for size in log.read_text().split()]
+
+
 def largest_batch(documents):
     def sizes(batches):
         for batch in batches:
@@ -73,3 +92,13 @@ def test_documents_are_written_as_files_in_small_batches(bulky, tmp_path):
     write_document_files(bulky, f"{tmp_path}/files")
     assert len(list(tmp_path.glob("files/*.json"))) == 80
     assert largest_batch(bulky) < 3 * MEGABYTE
+
+
+def test_a_stream_decodes_small_batches_in_its_own_session(spark, bulky, decoded_batches, tmp_path):
+    documents, inbox = bulky.withColumn("academic_year", F.lit(2023)), f"{tmp_path}/inbox"
+    documents.write.parquet(inbox)
+    stream = read_inbox(spark.newSession(), inbox, documents.schema)
+    store = ParquetStore(bulky.sparkSession, f"{tmp_path}/store")
+    drain(loader(stream, store, Quarantine.beside(store), ["level"]), f"{tmp_path}/progress")
+    sizes = decoded_batches()
+    assert sum(sizes) >= 20 * MEGABYTE and max(sizes) < 3 * MEGABYTE
