@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from courseloom.functions import json_reader
 from courseloom.functions.json_reader import TEXT, Step
 from courseloom.plans.documents import flatten
+from courseloom.plans.loading.loader import load_documents
 from courseloom.plans.loading.quarantine import Quarantine
 from courseloom.session import BATCH_BYTES_SETTING
 from courseloom.sources.json_files import write_document_files
@@ -102,3 +103,11 @@ def test_a_stream_decodes_small_batches_in_its_own_session(spark, bulky, decoded
     drain(loader(stream, store, Quarantine.beside(store), ["level"]), f"{tmp_path}/progress")
     sizes = decoded_batches()
     assert sum(sizes) >= 20 * MEGABYTE and max(sizes) < 3 * MEGABYTE
+
+
+def test_a_strict_load_decodes_small_batches(bulky, decoded_batches, tmp_path):
+    documents = bulky.withColumn("academic_year", F.lit(2023))
+    store = ParquetStore(bulky.sparkSession, f"{tmp_path}/store")
+    load_documents(documents, store, Quarantine.beside(store), ["level"], strict=True)
+    sizes = decoded_batches()
+    assert sum(sizes) >= 20 * MEGABYTE and max(sizes) < 3 * MEGABYTE
