Parse the documents once in load_catalog_resume

Symptom: The stopped load, its restart and the repeat each read and parsed all documents and picked the first placements again.
Evidence: On 0.01 GB the three costliest stages were the same parse of 3,272 documents; the run was ended at 1,500 MB of Spark driver memory late in the third load.
Fix: load_documents takes a staging_folder that keeps the parsed rows and first placements on disk for a restart; what is missing is still worked out from the store for every table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4442 -> 3169 s, shuffle 10.61 -> 8.79 GB, spill 0.00 -> 0.00 GB, read 9.20 -> 6.28 GB, longest task 62 -> 69 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 18866 -> 10970 s, shuffle 69.11 -> 58.13 GB, spill 0.37 -> 0.38 GB, read 55.28 -> 37.56 GB, longest task 114 -> 101 s, peak JVM execution memory of a task 1325 -> 1325 MB; with hot keys, at 1 GB of input CPU 4514 -> 2996 s, shuffle 10.70 -> 8.88 GB, spill 0.00 -> 0.00 GB, read 9.28 -> 6.34 GB, longest task 63 -> 65 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -30,6 +30,7 @@ from courseloom.plans.quality.stored import rows_per_year
 from courseloom.plans.views import OFFERING_KEY, PLACEMENT_KEY, SEMESTER_KEY, TAUGHT_SEMESTER_KEY
 from courseloom.schema import TABLE_NAMES, TABLES
 from courseloom.sources.existing_database import ExistingDatabase
+from courseloom.sources.filesystem import scratch_folder
 from courseloom.sources.jdbc import open_database
 from courseloom.sources.json_files import write_document_files
 from courseloom.sources.snapshot import Snapshot, read_documents
@@ -39,9 +40,13 @@ from courseloom.workspace import background, fresh_path, materialize
 
 
 def _load(
-    documents: DataFrame, store: ParquetStore, tables: Sequence[str] = TABLE_NAMES
+    documents: DataFrame,
+    store: ParquetStore,
+    tables: Sequence[str] = TABLE_NAMES,
+    staging_folder: str | None = None,
 ) -> dict[str, Added]:
-    return load_documents(documents, store, Quarantine.beside(store), tables)
+    quarantine = Quarantine.beside(store)
+    return load_documents(documents, store, quarantine, tables, staging_folder=staging_folder)
 
 
 def _added_rows(spark: SparkSession, data_dir: str, table: str, *parents: str) -> DataFrame:
@@ -112,12 +117,15 @@ def load_catalog_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_catalog_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: stop a load before the holders, finish it, and run it once more.
 
+    Each restart takes up the tables and the parsed documents that were written before it.
     Returns what the written tables then hold for each year's offerings.
     """
     documents, store = read_documents(spark, data_dir), working_copy(spark, data_dir)
-    _load(documents, store, TABLE_NAMES[: TABLE_NAMES.index("course_holder")])
-    _load(documents, store)
-    grown = [name for name, added in _load(documents, store).items() if added.count]
+    with scratch_folder(spark, "staging") as staging:
+        _load(documents, store, TABLE_NAMES[: TABLE_NAMES.index("course_holder")], staging)
+        _load(documents, store, TABLE_NAMES, staging)
+        repeated = _load(documents, store, TABLE_NAMES, staging)
+    grown = [name for name, added in repeated.items() if added.count]
     if grown:
         raise RuntimeError(f"A repeated load added rows to {grown}.")
     return rows_per_year(store)

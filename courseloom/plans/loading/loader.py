@@ -14,6 +14,7 @@ reading the largest ids to their last append.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,16 @@ from courseloom.plans.loading import rules
 from courseloom.plans.loading.assigned_ids import append_with_assigned_ids
 from courseloom.plans.loading.integrity import Added, check_new_rows
 from courseloom.plans.loading.quarantine import Quarantine
-from courseloom.plans.loading.staging import SOURCE_OF, Incoming, stage
+from courseloom.plans.loading.staging import SOURCE_OF, Incoming, read_staged, stage
 from courseloom.plans.quality.deliveries import with_refusals
 from courseloom.schema import TABLE_NAMES, TABLES, children_of, generations
 from courseloom.sources.catalog import Catalog, Store, YearSlice
-from courseloom.sources.filesystem import scratch_folder
+from courseloom.sources.filesystem import (
+    MARK_COMPLETION,
+    last_completed,
+    next_version,
+    scratch_folder,
+)
 from courseloom.workspace import SMALL_DICTIONARIES, background, materialize, materialize_observed
 
 _RULES = {
@@ -52,6 +58,13 @@ _FROM_FIRST_PLACEMENTS = {"course", "course_year", "course_hours", "course_holde
 _BY_NAME = {"level", "teaching_type", "programme", "course_hours"}
 
 
+def _offerings(incoming: Incoming, folder: str) -> DataFrame:
+    if incoming.offerings is not None:
+        return incoming.offerings
+    firsts = rules.first_placements(incoming.placements)
+    return materialize(firsts, "offerings", folder, SMALL_DICTIONARIES | MARK_COMPLETION)
+
+
 class _Planned(Catalog):
     """The store as it will be. Reading a table waits until its new rows are worked out."""
 
@@ -137,8 +150,7 @@ class Load:
         with scratch_folder(spark, "planning") as scratch, background(spark) as start:
             offerings = None
             if _FROM_FIRST_PLACEMENTS.intersection(self._tables):
-                firsts = rules.first_placements(incoming.placements)
-                offerings = start(materialize, firsts, "offerings", scratch, SMALL_DICTIONARIES)
+                offerings = start(_offerings, incoming, scratch)
             for name in self._tables:
                 new_rows[name] = start(plan_table, name, offerings)
         return {name: rows.result() for name, rows in new_rows.items()}
@@ -173,6 +185,18 @@ def prepared_load(
         yield start(prepare).result
 
 
+def _stage_once(documents: DataFrame, folder: str) -> Incoming:
+    """Stage the documents for all tables, unless an earlier attempt in the folder has finished."""
+    spark = documents.sparkSession
+    finished = last_completed(spark, f"{folder}/v[0-9]*/offerings")
+    if finished:
+        incoming = read_staged(spark, finished.removesuffix("/offerings"))
+        return replace(incoming, offerings=spark.read.parquet(finished))
+    attempt = next_version(spark, folder)
+    incoming = stage(documents, TABLE_NAMES, attempt)
+    return replace(incoming, offerings=_offerings(incoming, attempt))
+
+
 def load_documents(
     documents: DataFrame,
     store: Store,
@@ -181,6 +205,7 @@ def load_documents(
     work_folder: str | None = None,
     strict: bool = False,
     collation: str | None = None,
+    staging_folder: str | None = None,
 ) -> dict[str, Added]:
     """Load documents of any number of years, the earlier years first.
 
@@ -194,6 +219,10 @@ def load_documents(
     Names of levels and teaching types are compared exactly, or under a ``collation``.
 
     The added rows that are returned are kept in the shared folder, or in an empty ``work_folder``.
+
+    A ``staging_folder`` keeps the parsed documents, so that a load which is restarted with it need
+    not parse them again. It serves one delivery: use a new one if the documents or ``strict``
+    change. What is left to add is always worked out from the store.
     """
     if not tables or not set(tables) <= set(TABLE_NAMES):
         raise ValueError(f"Expected some of the tables {TABLE_NAMES}, got {tuple(tables)}.")
@@ -201,7 +230,11 @@ def load_documents(
         scratch_folder(store.spark, "staging") as scratch,
         prepared_load(store, tables, work_folder, collation) as load,
     ):
-        incoming = stage(with_refusals(documents) if strict else documents, tables, scratch)
+        judged = with_refusals(documents) if strict else documents
+        if staging_folder:
+            incoming = _stage_once(judged, staging_folder)
+        else:
+            incoming = stage(judged, tables, scratch)
         return load().add(incoming, quarantine)
 
 

@@ -52,7 +52,7 @@ def _repeated_placements(placements: DataFrame) -> DataFrame:
 def _findings(incoming: Incoming, tables: Sequence[str]) -> Iterator[DataFrame]:
     once = F.lit(1).alias("occurrences")
     if incoming.misfits is not None:
-        yield incoming.misfits.select(*_FINDING, once)
+        yield incoming.misfits.where(F.col("table_name").isin(*tables)).select(*_FINDING, once)
     for table, (key, details) in _KEYS_AND_DETAILS.items():
         if table in tables:
             rows = getattr(incoming, SOURCE_OF[table]).where(any_null(key))

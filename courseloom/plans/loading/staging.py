@@ -7,7 +7,7 @@ column of its own. So a single pass writes them all, and each step reads only th
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.functions.arrays import struct_of
@@ -17,12 +17,16 @@ from courseloom.plans.documents import flatten, shape
 from courseloom.plans.documents.flatten import DOCUMENT
 from courseloom.plans.documents.search import NESTED_KINDS
 from courseloom.plans.quality import misfits
+from courseloom.plans.views import years_of
 from courseloom.workspace import SMALL_DICTIONARIES, materialize_observed
 
 
 @dataclass(frozen=True)
 class Incoming:
-    """The flattened rows of a load. Those that none of its tables needs may be left out."""
+    """The flattened rows of a load. Those that none of its tables needs may be left out.
+
+    ``offerings`` holds each offering's first placement, if those are worked out already.
+    """
 
     years: list[int]
     documents: DataFrame
@@ -33,6 +37,7 @@ class Incoming:
     semesters: DataFrame | None = None
     placements: DataFrame | None = None
     holders: DataFrame | None = None
+    offerings: DataFrame | None = None
 
     def without_years(self, years: Sequence[int]) -> "Incoming":
         """The rows as if those years had not been delivered."""
@@ -178,9 +183,19 @@ def stage(
     years = F.sort_array(F.collect_set("academic_year"))
     nodes = nodes.withColumns(typed)
     staged, seen = materialize_observed(nodes, "nodes", folder, SMALL_DICTIONARIES, years=years)
+    return _incoming(staged, seen["years"])
+
+
+def read_staged(spark: SparkSession, folder: str) -> Incoming:
+    """The rows that :func:`stage` has written into a folder."""
+    staged = spark.read.parquet(f"{folder}/nodes")
+    return _incoming(staged, years_of(staged))
+
 
+def _incoming(staged: DataFrame, years: list[int]) -> Incoming:
     def rows(name: str) -> DataFrame:
         position = [F.col("node_no").alias(_POSITIONS[name])] if name in _POSITIONS else []
         return staged.where(F.col(name).isNotNull()).select(*DOCUMENT, *position, f"{name}.*")
 
-    return Incoming(seen["years"], **{name: rows(name) for name in arrays})
+    kinds = staged.drop(*DOCUMENT, "part_no", "node_no").columns
+    return Incoming(years, **{name: rows(name) for name in kinds})
