@@ -2,6 +2,9 @@
 
 The n-th programme, semester, placement and so on of a document share a row, each kind in a struct
 column of its own. So a single pass writes them all, and each step reads only the leaves it needs.
+
+Most of those rows hold only a placement or a holder. The few others form an *outline*, which a load
+of many tables writes down as well, so that its steps do not each search the whole table for them.
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,23 +15,27 @@ from pyspark.sql import functions as F
 
 from courseloom.functions.arrays import struct_of
 from courseloom.functions.json_reader import EACH, Path, owners_of, record, under
+from courseloom.operators.constraints import any_null
 from courseloom.operators.unnest import unnest
 from courseloom.plans.documents import flatten, shape
 from courseloom.plans.documents.flatten import DOCUMENT
 from courseloom.plans.documents.search import NESTED_KINDS
 from courseloom.plans.quality import misfits
-from courseloom.plans.views import years_of
-from courseloom.workspace import SMALL_DICTIONARIES, materialize_observed
+from courseloom.plans.views import SEMESTER_KEY, years_of
+from courseloom.workspace import SMALL_DICTIONARIES, materialize, materialize_observed
 
 
 @dataclass(frozen=True)
 class Incoming:
     """The flattened rows of a load. Those that none of its tables needs may be left out.
 
+    The ``outline`` has the kinds of rows side by side, each in a struct column, to be searched in
+    one pass. It may lack the holders, and the placements whose key is complete.
     ``offerings`` holds each offering's first placement, if those are worked out already.
     """
 
     years: list[int]
+    outline: DataFrame
     documents: DataFrame
     misfits: DataFrame | None = None
     levels: DataFrame | None = None
@@ -107,6 +114,9 @@ _POSITIONS = {
     "holders": "entry_no",
 }
 
+# A document has many more of these than of the other kinds.
+_NUMEROUS = ("placements", "holders")
+
 
 def _paths(tables: Sequence[str]) -> dict[str, Path]:
     # Levels, teaching types and staff count wherever they stand, also in drafts and prerequisites.
@@ -183,19 +193,41 @@ def stage(
     years = F.sort_array(F.collect_set("academic_year"))
     nodes = nodes.withColumns(typed)
     staged, seen = materialize_observed(nodes, "nodes", folder, SMALL_DICTIONARIES, years=years)
-    return _incoming(staged, seen["years"])
+    outline = staged
+    # Without placements there is little to skip, and without semesters few steps would gain.
+    if "placements" in paths and "semesters" in paths:
+        outline = materialize(_outline(staged).hint("rebalance"), "outline", folder)
+    return _incoming(staged, outline, seen["years"])
 
 
 def read_staged(spark: SparkSession, folder: str) -> Incoming:
-    """The rows that :func:`stage` has written into a folder."""
+    """The rows that :func:`stage` has written into a folder for all tables."""
     staged = spark.read.parquet(f"{folder}/nodes")
-    return _incoming(staged, years_of(staged))
+    outline = spark.read.schema(_outline(staged).schema).parquet(f"{folder}/outline")
+    return _incoming(staged, outline, years_of(outline))
+
+
+def _kinds(staged: DataFrame) -> list[str]:
+    return [name for name in staged.columns if name not in (*DOCUMENT, "part_no", "node_no")]
 
 
-def _incoming(staged: DataFrame, years: list[int]) -> Incoming:
+def _outline(staged: DataFrame) -> DataFrame:
+    """What is left without the holders and without the placements whose key is complete."""
+    keyless = any_null([f"placements.{name}" for name in (*SEMESTER_KEY, "course_id")])
+    rows = staged.drop("holders").withColumn("placements", F.when(keyless, F.col("placements")))
+    return rows.dropna("all", subset=_kinds(rows))
+
+
+def _incoming(staged: DataFrame, outline: DataFrame, years: list[int]) -> Incoming:
     def rows(name: str) -> DataFrame:
+        table = staged if name in _NUMEROUS else outline
         position = [F.col("node_no").alias(_POSITIONS[name])] if name in _POSITIONS else []
-        return staged.where(F.col(name).isNotNull()).select(*DOCUMENT, *position, f"{name}.*")
+        return table.where(F.col(name).isNotNull()).select(*DOCUMENT, *position, f"{name}.*")
 
-    kinds = staged.drop(*DOCUMENT, "part_no", "node_no").columns
-    return Incoming(years, **{name: rows(name) for name in kinds})
+    numbered = {
+        name: F.col(name).withField(position, F.col("node_no"))
+        for name, position in _POSITIONS.items()
+        if name in outline.columns
+    }
+    flattened = {name: rows(name) for name in _kinds(staged)}
+    return Incoming(years, outline.withColumns(numbered), **flattened)
